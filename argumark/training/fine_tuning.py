@@ -1,0 +1,116 @@
+"""Fine-tuning whole checkpoints, embeddings and head together, on human ratings.
+
+Training is by iterative parameter mixing (McDonald, Hall and Mann, 2010): in each epoch every task runs
+mini-batch updates over its own rows, and Spark averages the results. That takes one pass and one exchange of
+parameters per epoch. It needs the encoder's gradient, which only ``EmbeddingEncoder`` provides.
+"""
+
+from collections.abc import Iterator
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from argumark.functions.scores import log_loss, score_of, top_class
+from argumark.models.encoders import EmbeddingEncoder
+from argumark.models.model import Checkpoint, Head, Model, softmax
+from argumark.models.store import as_stored, save_model
+from argumark.models.tokens import TokenBatch
+from argumark.operators import inference
+from argumark.operators.ratings import labelled, with_holdout
+from argumark.schemas import CLASSES
+from argumark.session import materialize, task_count
+from argumark.sources.outputs import Output
+from argumark.training.solver import sum_tasks
+
+
+def fine_tune(
+    rated: DataFrame, essays: DataFrame, model: Model, output: Output, *, epochs: int = 3, rate: float = 0.03
+) -> DataFrame:
+    """Tune each checkpoint on all essays but its own share, and save the new checkpoints to ``model``.
+
+    Returns, per ``fold``, log loss and accuracy on that share before and after.
+    """
+    n_folds = len(model.checkpoints)
+    if n_folds < 2 or not all(isinstance(checkpoint.encoder, EmbeddingEncoder) for checkpoint in model.checkpoints):
+        raise ValueError("Fine-tuning needs at least two checkpoints, all with embedding encoders.")
+    rows = materialize(
+        with_holdout(labelled(rated), essays, model, n_folds)
+        .select("label", "holdout_fold", "discourse_text", "context", F.xxhash64("pos").alias("draw"))
+        .repartition(task_count(rated.sparkSession), "draw")
+        .sortWithinPartitions("draw")
+    )
+    tuned = model
+    for _ in range(epochs):
+        tuned = _train_epoch(rows, tuned, rate)
+    save_model(tuned, output / "model")
+
+    stages = {"before": model, "after": tuned}
+    scored = rows.withColumns({stage: inference.fold_scores(version) for stage, version in stages.items()})
+    unseen = {stage: F.get(stage, "holdout_fold") for stage in stages}
+    label = F.col("label")
+    return scored.groupBy(F.col("holdout_fold").alias("fold")).agg(
+        F.count("*").alias("n_held_out"),
+        *(F.avg(log_loss(score_of(label, scores))).alias(f"loss_{stage}") for stage, scores in unseen.items()),
+        *(F.avg((top_class(scores) == label).cast("double")).alias(f"accuracy_{stage}") for stage, scores in unseen.items()),
+    )
+
+
+def parameters(checkpoint: Checkpoint) -> np.ndarray:
+    """Embeddings, weights and bias as one vector."""
+    head = checkpoint.head
+    return np.concatenate([checkpoint.encoder.embeddings.ravel("F"), head.weights.ravel(), head.bias])
+
+
+def with_parameters(checkpoint: Checkpoint, vector: np.ndarray) -> Checkpoint:
+    """The inverse of ``parameters``. The new checkpoint is a view of ``vector`` and follows its changes."""
+    encoder, head = checkpoint.encoder, checkpoint.head
+    embeddings, weights, bias = np.split(vector, [encoder.embeddings.size, len(vector) - len(head.bias)])
+    return replace(
+        checkpoint,
+        encoder=EmbeddingEncoder(encoder.token_ids, embeddings.reshape(encoder.embeddings.shape, order="F"), encoder.batch_size),
+        head=Head(weights.reshape(head.weights.shape), bias, head.classes, head.temperature),
+    )
+
+
+def loss_gradient(checkpoint: Checkpoint, inputs: TokenBatch, labels: np.ndarray) -> np.ndarray:
+    """The gradient of the mean log loss by ``parameters``; ``labels`` are places in ``CLASSES``."""
+    encoder, head = checkpoint.encoder, checkpoint.head
+    states = encoder.states(inputs)
+    pooled = inputs.mean(states).T
+    errors = np.empty((len(inputs), len(CLASSES)))
+    errors[:, head.result_order] = softmax(head.logits(pooled)) - np.eye(len(CLASSES))[labels]
+    errors /= len(inputs) * head.temperature
+    by_embedding = encoder.gradient(inputs, states, errors @ head.weights)
+    return np.concatenate([by_embedding.ravel("F"), (errors.T @ pooled).ravel(), errors.sum(axis=0)])
+
+
+def _train_epoch(rows: DataFrame, model: Model, rate: float) -> Model:
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    start = np.array([parameters(checkpoint) for checkpoint in model.checkpoints])
+    sums = sum_tasks(rows, lambda batches: _train_task(shared.value, batches, rate), start.size + len(start))
+    shared.unpersist()
+    n_rows, changes = sums[: len(start), None], sums[len(start) :].reshape(start.shape)
+    mixed = as_stored(start + changes / np.maximum(n_rows, 1))
+    return replace(model, checkpoints=tuple(map(with_parameters, model.checkpoints, mixed)))
+
+
+def _train_task(model: Model, batches: Iterator[pa.RecordBatch], rate: float) -> np.ndarray:
+    """AdaGrad over one task's rows. Gives each fold's row count, then its change of parameters times that count."""
+    start = np.array([parameters(checkpoint) for checkpoint in model.checkpoints])
+    vectors, squares, n_rows = start.copy(), np.zeros_like(start), np.zeros(len(start))
+    checkpoints = list(map(with_parameters, model.checkpoints, vectors))
+    for batch in batches:
+        inputs = inference.model_inputs(model, *(inference.narrowed(batch[name]) for name in ("discourse_text", "context")))
+        labels = np.array([CLASSES.index(label) for label in batch["label"].to_pylist()])
+        for fold, checkpoint in enumerate(checkpoints):
+            seen = batch["holdout_fold"].to_numpy() != fold
+            seen_labels = labels[seen]
+            n_rows[fold] += len(seen_labels)
+            for rows, chunk in inputs.select(seen).chunks(checkpoint.encoder.batch_size):
+                gradient = loss_gradient(checkpoint, chunk, seen_labels[rows])
+                squares[fold] += gradient**2
+                vectors[fold] -= rate * gradient / (np.sqrt(squares[fold]) + 1e-4)
+    return np.concatenate([n_rows, ((vectors - start) * n_rows[:, None]).ravel()])
