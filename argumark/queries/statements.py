@@ -12,17 +12,10 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """``sql/<name>.sql`` over views named like the tables, led by the relations of ``sql/shared`` that it uses."""
-    shared = {item.name.removesuffix(".sql"): item.read_text("utf-8") for item in (_FOLDER / "shared").iterdir()}
-    body = (_FOLDER / f"{name}.sql").read_text("utf-8")
-    needed: dict[str, str] = {}
-
-    def include_relations_of(text: str) -> None:
-        for relation in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if relation in shared and relation not in needed:
-                include_relations_of(shared[relation])
-                needed[relation] = shared[relation]
-
-    include_relations_of(body)
-    clauses = ",\n".join(f"{relation} AS MATERIALIZED (\n{text})" for relation, text in needed.items())
-    return f"WITH {clauses}\nSELECT * FROM (\n{body})" if needed else body
+    """``sql/<name>.sql``, ready to run over views that are named like the tables."""
+    return expand((_FOLDER / f"{name}.sql").read_text("utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Replace each ``@name`` with the fragment ``sql/shared/<name>.sql``."""
+    return re.sub(r"@(\w+)", lambda match: statement(f"shared/{match[1]}").rstrip(), sql)
