@@ -1 +1 @@
-"""Column expressions built from Spark functions; they all run inside the JVM."""
+"""Column expressions. They are built from Spark functions, except where Arrow batches are many times faster."""

@@ -1,55 +1,58 @@
 """CSV that lies in a column, where every value is a whole file with a header of its own.
 
-Spark's CSV reader applies one header to all files and accepts a quote that is never closed, so it can
-neither read nor check such files. The rules here: a field that starts with a quote runs to its closing quote,
-with ``""`` for a quote inside, and text after the closing quote is appended. LF, CRLF or CR ends a line.
+Spark's CSV reader applies one header to all files and accepts a quote that is never closed, so it can neither
+read nor check such files. Python's reader can: a field that starts with a quote runs to its closing quote, with
+``""`` for a quote inside; LF, CRLF or CR ends a line; and empty lines are skipped.
 """
 
+import csv
+import io
+import sys
 from collections.abc import Sequence
+from itertools import chain
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The quantifiers are possessive: matching takes linear time and no stack, however long a field is.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_BARE = r"[^,\r\n]*+"
-_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+{_BARE}'
-_LINE = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+from argumark.functions.arrow import arrow_column, offsets_of, struct_array
 
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-def lines(content: Column) -> Column:
-    """The header and the records of a file, without a leading byte order mark and without empty lines."""
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return F.regexp_extract_all(text, F.lit(_LINE), 0)
 
+class _File(NamedTuple):
+    header: list[str]
+    records: list[list[str]]
+    problem: str | None = None
+    bad_record_no: int | None = None
 
-def fields(line: Column) -> Column:
-    """A line's fields, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
 
+def parsed_csv(content: Column | str, texts: Sequence[str], numbers: Sequence[str] = ()) -> Column:
+    """A struct that describes each file:
 
-def field_value(field: Column) -> Column:
-    """A field's text without its quoting; null if that is empty."""
-    quoted = rf'\A"({_IN_QUOTES})"'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, quoted, "")))
-        .otherwise(field)
-    )
-
+    - ``header``: its column names;
+    - ``records``: structs of ``record_no`` (from 1) and the named columns, null where absent or empty. Those in
+      ``numbers`` are null too unless the whole field is a finite decimal number;
+    - ``problem`` and ``bad_record_no``: the first defect, ``open_quote`` or ``long_record``, and the record that
+      has it (0 for the header). Such a file gives no records; for any other, both are null.
+    """
 
-def has_open_quote(line: Column) -> Column:
-    return line.rlike(_ENDS_IN_QUOTES)
+    def parse(contents: pa.StringArray) -> pa.Array:
+        csv.field_size_limit(sys.maxsize)
+        files = [_read(text) for text in contents.to_pylist()]
+        return struct_array(
+            header=pa.array([file.header for file in files], pa.list_(pa.string())),
+            records=_records(files, texts, numbers),
+            problem=pa.array([file.problem for file in files], pa.string()),
+            bad_record_no=pa.array([file.bad_record_no for file in files], pa.int64()),
+        )
 
-
-def decimal_value(text: Column) -> Column:
-    """The number that the whole of ``text`` spells in decimal notation; null for anything else or on overflow."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    fields = ["record_no bigint", *(f"{name} string" for name in texts), *(f"{name} double" for name in numbers)]
+    schema = f"header array<string>, records array<struct<{', '.join(fields)}>>, problem string, bad_record_no bigint"
+    return arrow_column("parse_csv", parse, schema, content)
 
 
 def format_line(values: Sequence[Column]) -> Column:
@@ -60,3 +63,41 @@ def format_line(values: Sequence[Column]) -> Column:
 def _format_field(text: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
+def _read(content: str) -> _File:
+    lines = io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+    # One more line end comes back as an empty row, unless an open quote swallows it.
+    rows = list(csv.reader(chain(lines, ["\n"])))
+    ends_in_quotes = bool(rows.pop())
+    rows = list(filter(None, rows))
+    header = rows[0] if rows else []
+    if max(map(len, rows), default=0) > len(header):
+        return _File(header, [], "long_record", next(no for no, row in enumerate(rows) if len(row) > len(header)))
+    if ends_in_quotes:
+        return _File(header, [], "open_quote", len(rows))
+    return _File(header, rows[1:])
+
+
+def _records(files: Sequence[_File], texts: Sequence[str], numbers: Sequence[str]) -> pa.ListArray:
+    sizes = np.array([len(file.records) for file in files], int)
+    rows = pa.array(list(chain.from_iterable(file.records for file in files)), pa.list_(pa.string()))
+
+    def column(name: str) -> pa.Array:
+        places = np.array([file.header.index(name) if name in file.header else -1 for file in files], int).repeat(sizes)
+        absent = (places < 0) | (places >= rows.value_lengths().to_numpy())
+        fields = rows.values.take(pa.array(rows.offsets.to_numpy()[:-1] + places, mask=absent))
+        return pc.if_else(pc.equal(fields, ""), None, fields)
+
+    starts = offsets_of(sizes)
+    records = struct_array(
+        record_no=np.arange(1, len(rows) + 1) - starts[:-1].repeat(sizes),
+        **{name: column(name) for name in texts},
+        **{name: _decimals(column(name)) for name in numbers},
+    )
+    return pa.ListArray.from_arrays(starts, records)
+
+
+def _decimals(fields: pa.StringArray) -> pa.Array:
+    values = pc.if_else(pc.match_substring_regex(fields, _DECIMAL), fields, None).cast(pa.float64())
+    return pc.if_else(pc.is_finite(values), values, None)

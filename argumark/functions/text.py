@@ -9,14 +9,6 @@ from argumark.schemas import DISCOURSE_TYPES, SEPARATOR
 TOKEN = r"[A-Za-z0-9]+|\[SEP\]|[^ \t\r\n]"
 
 
-def tokens(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
-
-
-def token_count(text: Column | str) -> Column:
-    return F.regexp_count(text, F.lit(TOKEN)).cast("long")
-
-
 def has_token(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(r"[^ \t\r\n]"))
 
@@ -28,7 +20,9 @@ def unify_line_ends(text: Column | str) -> Column:
 
 def squeeze_white_space(text: Column | str) -> Column:
     """Turn every run of white space into one space, and remove it at both ends."""
-    return F.trim(F.regexp_replace(text, r"[ \t\r\n]{2,}|[\t\r\n]", " "))
+    for character in "\t\r\n":
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.trim(F.regexp_replace(text, "  +", " "))
 
 
 def text_digest(text: Column | str) -> Column:

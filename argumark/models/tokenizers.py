@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from argumark.functions.arrow import run_totals
+from argumark.functions.words import split_tokens
 from argumark.models.tokens import TokenBatch
 from argumark.schemas import SEPARATOR
 
@@ -62,16 +64,13 @@ class WordTokenizer(Tokenizer):
 
     def __init__(self, vocabulary: Mapping[str, int]):
         super().__init__(vocabulary, SpecialTokens())
-        # The empty strings that splitting leaves between tokens take the last place but one, and unknown words the last.
-        self._words = pa.array([*filter(None, vocabulary), ""])
-        self._ids = np.array([*map(vocabulary.get, filter(None, vocabulary)), 0, self.unknown_id], self.dtype)
+        self._words = pa.array(list(vocabulary))
+        self._ids = np.array([*vocabulary.values(), self.unknown_id], self.dtype)
 
     def encode(self, texts: pa.StringArray) -> TokenBatch:
-        words = _split(texts)
-        found = pc.index_in(words.flatten(), self._words).fill_null(len(self._words))
-        places = TokenBatch(found.to_numpy(), words.value_lengths().to_numpy())
-        is_token = places.ids != len(self._words) - 1
-        return TokenBatch(self._ids[places.ids[is_token]], places.total(is_token))
+        words = split_tokens(texts)
+        places = pc.index_in(words.values, self._words).fill_null(len(self._words))
+        return TokenBatch(self._ids[places.to_numpy()], words.value_lengths().to_numpy())
 
 
 class WordPieceTokenizer(WordTokenizer):
@@ -82,12 +81,12 @@ class WordPieceTokenizer(WordTokenizer):
         self._longest_piece = max(map(len, vocabulary))
 
     def encode(self, texts: pa.StringArray) -> TokenBatch:
-        words = _split(texts)
-        distinct = words.flatten().dictionary_encode()
+        words = split_tokens(texts)
+        distinct = words.values.dictionary_encode()
         splits = pa.array(map(self._pieces, distinct.dictionary.to_pylist()), pa.list_(pa.from_numpy_dtype(self.dtype)))
         pieces = splits.take(distinct.indices)
-        counts = TokenBatch(pieces.value_lengths().to_numpy(), words.value_lengths().to_numpy())
-        return TokenBatch(pieces.flatten().to_numpy(), counts.total(counts.ids))
+        lengths = run_totals(pieces.value_lengths().to_numpy(), words.offsets.to_numpy())
+        return TokenBatch(pieces.flatten().to_numpy(), lengths)
 
     def _pieces(self, word: str) -> list[int]:
         ids, start = [], 0
@@ -102,12 +101,6 @@ class WordPieceTokenizer(WordTokenizer):
         return ids
 
 
-def _split(texts: pa.StringArray) -> pa.ListArray:
-    """The tokens of ``functions.text.TOKEN``, with some empty strings between them."""
-    spaced = pc.replace_substring_regex(texts, r"[\t\r\n]|(\[SEP\]|[^A-Za-z0-9 ])", r" \1 ")
-    return pc.split_pattern(spaced, " ")
-
-
 def _narrowest_dtype(lowest: int, highest: int) -> np.dtype:
     limits = map(np.iinfo, ("<u2", "<i4", "<i8"))
     return next(limit.dtype for limit in limits if limit.min <= lowest and highest <= limit.max)

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from argumark.functions.arrow import offsets_of
+
 
 @dataclass(frozen=True)
 class TokenBatch:
@@ -34,8 +36,7 @@ class TokenBatch:
 
     @cached_property
     def offsets(self) -> np.ndarray:
-        """Where each sequence starts in ``ids``, and then where the last one ends."""
-        return np.concatenate([[0], np.cumsum(self.lengths)])
+        return offsets_of(self.lengths)
 
     def pack(self, dtype: np.dtype) -> pa.BinaryArray:
         """One byte string per sequence: the compact form in which Spark shuffles and slices tokens."""
@@ -71,6 +72,6 @@ class TokenBatch:
         """Each sequence's mean along the last axis. No sequence may be empty."""
         return np.add.reduceat(per_position, self.offsets[:-1], axis=-1, dtype=np.float64) / self.lengths
 
-    def total(self, per_position: np.ndarray) -> np.ndarray:
-        """Each sequence's sum of whole numbers or flags."""
-        return np.diff(np.concatenate([[0], np.cumsum(per_position)])[self.offsets])
+    def count(self, token_id: int) -> np.ndarray:
+        """How often each sequence holds this id."""
+        return np.diff(np.searchsorted(np.flatnonzero(self.ids == token_id), self.offsets))

@@ -5,43 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from argumark.functions import csv
-from argumark.operators.staging import computed_once
+from argumark.functions.csv import parsed_csv
+from argumark.operators.staging import with_fields
 
 
-def parse_csv_content(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse each row's ``content``, within the row and so without a shuffle. Adds:
-
-    - ``header``: the file's column names;
-    - ``records``: structs of ``record_no`` (from 1), ``n_fields`` and the given ``columns``, null where absent or empty;
-    - ``problem`` and ``bad_record_no``: the first defect, ``open_quote`` or ``long_record``, and the record that
-      has it (0 for the header). Both are null for a well-formed file, and only then can ``records`` be trusted.
-    """
-    lines, header = F.col("_lines"), F.col("header")
-
-    def record(fields: Column, index: Column) -> Column:
-        places = {name: F.array_position(header, name).cast("int") - 1 for name in columns}
-        return F.struct(
-            (index + 1).cast("long").alias("record_no"),
-            F.size(fields).alias("n_fields"),
-            *(csv.field_value(F.get(fields, place)).alias(name) for name, place in places.items()),
-        )
-
-    names = F.transform(csv.fields(F.get(lines, 0)), csv.field_value)
-    parsed = computed_once(files, _lines=csv.lines(F.col("content")))
-    parsed = computed_once(parsed, header=F.coalesce(names, F.array()))
-    parsed = computed_once(
-        parsed,
-        records=F.transform(F.transform(F.slice(lines, 2, F.size(lines)), csv.fields), record),
-        # A quote that is never closed swallows the rest of the file, so only the last line can have one.
-        _open_at=F.when(csv.has_open_quote(F.try_element_at(lines, F.lit(-1))), F.size(lines) - 1),
-    )
-    too_long = F.transform("records.n_fields", lambda n_fields: n_fields > F.size(header))
-    parsed = computed_once(parsed, bad_record_no=F.least("_open_at", F.nullifzero(F.array_position(too_long, True))))
-    problem = F.when(F.col("bad_record_no") == F.col("_open_at"), "open_quote").when(
-        F.col("bad_record_no").isNotNull(), "long_record"
-    )
-    return parsed.withColumn("problem", problem).drop("_lines", "_open_at")
+def parse_csv_content(files: DataFrame, texts: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
+    """Add the fields of ``parsed_csv`` for each row's ``content``, within the row and so without a shuffle."""
+    return with_fields(files, parsed_csv("content", texts, numbers))
 
 
 def well_formed() -> Column:

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from argumark.functions import vectors
+from argumark.functions.pooling import masked_mean
 from argumark.functions.scores import top_class
 from argumark.models.model import Head, Model
 from argumark.operators import inference
-from argumark.operators.scoring import scorable, with_fields
-from argumark.operators.staging import computed_once
+from argumark.operators.scoring import scorable
+from argumark.operators.staging import computed_once, with_fields
 
 
 def tokenize(discourses: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
@@ -47,14 +48,8 @@ def pool_states(outputs: DataFrame, width: int) -> DataFrame:
 
     A row that cannot be pooled gets nulls, and ``problem`` says why.
     """
-    states, mask = F.col("hidden_states"), F.col("attention_mask")
-    checked = computed_once(outputs, problem=_state_problem(states, mask, width))
-    usable = F.col("problem").isNull()
-    return computed_once(
-        checked,
-        vector=F.when(usable, vectors.masked_mean(states, mask, width)),
-        n_tokens=F.when(usable, F.size(F.array_remove(mask, 0)).cast("long")),
-    )
+    pooled = with_fields(outputs, masked_mean("hidden_states", "attention_mask", width))
+    return pooled.withColumn("problem", F.when(F.col("vector").isNull(), F.coalesce("problem", F.lit("null_list"))))
 
 
 def with_logits(rows: DataFrame, head: Head) -> DataFrame:
@@ -68,17 +63,3 @@ def classify_vectors(rows: DataFrame, head: Head) -> DataFrame:
     rows = computed_once(with_logits(rows, head), probabilities=vectors.softmax(F.col("logits")))
     named = rows.select("*", *vectors.named_scores(F.col("probabilities"), head.classes))
     return named.withColumn("top_class", top_class())
-
-
-def _state_problem(states: Column, mask: Column, width: int) -> Column:
-    values = F.flatten(states)
-    # NaN sorts above infinity, and looking for an absent value gives null if the array holds a null.
-    finite = (F.coalesce(F.array_max(values), F.lit(0.0)) < float("inf")) & ~F.array_contains(values, float("-inf"))
-    checks = {
-        "unequal_lengths": F.array_size(states) == F.array_size(mask),
-        "wrong_width": F.forall(states, lambda state: F.array_size(state) == width),
-        "not_finite": finite,
-        "bad_mask": F.forall(mask, lambda flag: flag.isin(0, 1)),
-    }
-    failures = (F.when(~passed.eqNullSafe(True), name) for name, passed in checks.items())
-    return F.coalesce(F.when(states.isNull() | mask.isNull(), "null_list"), *failures)

@@ -13,36 +13,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from argumark.models.model import Model
+from argumark.functions.arrow import arrow_column, as_matrix, equal_lists, struct_array, vector_array
+from argumark.models.model import Model, softmax
 from argumark.models.tokens import TokenBatch
 from argumark.schemas import SCORE_FIELDS, SCORES
-from argumark.session import ship_package
 
 SCORE_STRUCT = f"struct<{SCORE_FIELDS}>"
 
-# An Arrow batch is worked off in slices of this many rows, which keeps the temporary arrays small.
-_SLICE_ROWS = 1024
-
 _broadcasts = weakref.WeakKeyDictionary()
 
 
 def model_udf(model: Model, step: Callable[..., pa.Array], return_type: str, *columns: Column | str) -> Column:
     """Apply ``step(model, *arrays)`` to the rows in which none of ``columns`` is null."""
     shared = _broadcast(model)
-
-    def apply(*arrays: pa.Array) -> pa.Array:
-        present = np.logical_and.reduce([np.asarray(array.is_valid()) for array in arrays])
-        arrays = [narrowed(array).filter(present) for array in arrays]
-        starts = range(0, max(present.sum(), 1), _SLICE_ROWS)
-        results = [step(shared.value, *(array.slice(start, _SLICE_ROWS) for array in arrays)) for start in starts]
-        result = pa.concat_arrays(results)
-        return result if present.all() else result.take(pa.array(np.cumsum(present) - 1, mask=~present))
-
-    apply.__name__ = step.__name__
-    # The result is deterministic, but saying so would let Spark run the model again for each filter on it.
-    return F.arrow_udf(apply, return_type).asNondeterministic()(*columns)
+    return arrow_column(step.__name__, lambda *arrays: step(shared.value, *arrays), return_type, *columns)
 
 
 def discourse_udf(
@@ -77,7 +62,7 @@ def encoded_essay(model: Model, essay_text: Column | str, *, whole: bool = False
         return struct_array(
             context=context if whole else pc.binary_slice(context, 0, model.max_length * tokenizer.dtype.itemsize),
             essay_tokens=essays.lengths.astype(np.int64),
-            essay_unknown=essays.total(essays.ids == tokenizer.unknown_id),
+            essay_unknown=essays.count(tokenizer.unknown_id),
         )
 
     return model_udf(model, encode_essay, "context binary, essay_tokens bigint, essay_unknown bigint", essay_text)
@@ -92,7 +77,7 @@ def encoded_discourse(model: Model) -> Column:
         return struct_array(
             ids=tokenizer.frame(own.pack(tokenizer.dtype), contexts, max_length=model.max_length).to_lists(),
             own_tokens=own.lengths.astype(np.int64),
-            own_unknown=own.total(own.ids == tokenizer.unknown_id),
+            own_unknown=own.count(tokenizer.unknown_id),
         )
 
     fields = "ids array<bigint>, own_tokens bigint, own_unknown bigint"
@@ -164,42 +149,30 @@ def text_vector(model: Model, text: Column | str) -> Column:
     return model_udf(model, embed_text, "array<double>", text)
 
 
-def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def score_array(matrix: np.ndarray) -> pa.StructArray:
-    return struct_array(**dict(zip(SCORES, matrix.T, strict=True)))
+def vector_scores(model: Model, vector: Column | str, fold: Column | str) -> Column:
+    """The scores that the head of checkpoint ``fold`` gives to a pooled ``vector`` which was computed earlier."""
 
+    def apply_heads(model: Model, vectors: pa.Array, folds: pa.Array) -> pa.Array:
+        logits = np.empty((len(vectors), len(SCORES)))
+        for fold in np.unique(folds):
+            rows = folds.to_numpy() == fold
+            logits[rows] = model.heads[fold].logits(as_matrix(vectors)[rows])
+        return score_array(softmax(logits))
 
-def vector_array(matrix: np.ndarray) -> pa.ListArray:
-    return _lists(pa.array(matrix.ravel()), matrix.shape[1])
+    return model_udf(model, apply_heads, SCORE_STRUCT, vector, fold)
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long vectors as a matrix with one row each."""
-    values = np.asarray(pc.list_flatten(vectors, recursive=True))
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
-def narrowed(array: pa.Array) -> pa.Array:
-    """Text and bytes with 32-bit offsets, also in sessions that hand Python the large Arrow types."""
-    narrow = {pa.large_string(): pa.string(), pa.large_binary(): pa.binary()}.get(array.type)
-    return array if narrow is None else array.cast(narrow)
+def score_array(matrix: np.ndarray) -> pa.StructArray:
+    return struct_array(**dict(zip(SCORES, matrix.T, strict=True)))
 
 
 def _per_fold(matrices: Sequence[np.ndarray], convert: Callable[[np.ndarray], pa.Array]) -> pa.ListArray:
-    return _lists(convert(np.stack(matrices, axis=1).reshape(-1, matrices[0].shape[1])), len(matrices))
-
-
-def _lists(values: pa.Array, size: int) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, size), values)
+    return equal_lists(convert(np.stack(matrices, axis=1).reshape(-1, matrices[0].shape[1])), len(matrices))
 
 
 def _broadcast(model: Model) -> Broadcast:
     """Send a model to the executors once per Spark context, however many columns use it."""
     spark = SparkSession.active()
-    ship_package(spark)
     context, shared = _broadcasts.get(model, (None, None))
     if context is not spark.sparkContext:
         shared = spark.sparkContext.broadcast(model)

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from argumark.functions.arrow import as_matrix, cheapest_columns, offsets_of, struct_array
 from argumark.functions.sampling import uniform
 from argumark.functions.scores import comparable
-from argumark.operators.inference import as_matrix, struct_array
 from argumark.operators.ordering import top_per_group
 from argumark.operators.skew import SALT, salt_hot_keys
 from argumark.schemas import DISCOURSE_TYPES
@@ -149,25 +149,16 @@ def _search_cell(queries: pa.Table, examples: pa.Table, count: int) -> pa.Table:
         points, targets = as_matrix(queries["vector"]), as_matrix(examples["vector"])
         essays = examples["essay_id"].unique()
         own, theirs = (pc.index_in(side["essay_id"], essays).fill_null(-1).to_numpy() for side in (queries, examples))
-        step = max(_DISTANCES_AT_ONCE // len(targets), 1)
+        squares, step = (targets**2).sum(axis=1), max(_DISTANCES_AT_ONCE // len(targets), 1)
         for start in range(0, len(points), step):
             rows = slice(start, start + step)
-            chosen[rows] = _nearest_targets(points[rows], targets, own[rows, None] == theirs, count)
+            # Squared distances, less the square of the point itself, which does not change their order.
+            costs = -2 * points[rows] @ targets.T
+            costs += squares
+            costs[own[rows, None] == theirs] = np.inf
+            chosen[rows] = cheapest_columns(costs, count)
         distances = np.linalg.norm(points[:, None, :] - targets[chosen], axis=2)
     found = chosen >= 0
     matches = struct_array(example_pos=examples["pos"].to_numpy()[chosen[found]], distance=distances[found])
-    offsets = np.concatenate([[0], np.cumsum(found.sum(axis=1))])
+    offsets = offsets_of(found.sum(axis=1))
     return queries.select([*_COLUMNS, "cell"]).append_column("matches", pa.ListArray.from_arrays(offsets, matches))
-
-
-def _nearest_targets(points: np.ndarray, targets: np.ndarray, barred: np.ndarray, count: int) -> np.ndarray:
-    """For each point, the numbers of its ``count`` nearest targets that are not barred; -1 where they run out."""
-    # Squared distances, less the square of the point itself, which does not change their order.
-    costs = (targets**2).sum(axis=1) - 2 * points @ targets.T
-    costs[barred] = np.inf
-    rows, nearest = np.arange(len(points)), []
-    for _ in range(count):
-        best = costs.argmin(axis=1)
-        nearest.append(np.where(costs[rows, best] < np.inf, best, -1))
-        costs[rows, best] = np.inf
-    return np.stack(nearest, axis=1)

@@ -7,12 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from argumark.functions.csv import decimal_value
 from argumark.functions.text import without_suffix
 from argumark.operators.csv_content import parse_csv_content, well_formed
 from argumark.operators.essays import in_essays
 from argumark.operators.ordering import last_per_key, number_within
-from argumark.operators.staging import computed_once
 from argumark.schemas import CLASSES, RESULT_SUFFIX, SCORES
 
 RESULT_COLUMNS = ("discourse_id", *CLASSES)
@@ -21,7 +19,7 @@ WRITE_ORDER = ("written_at", "write_id")
 
 def parse_result_files(files: DataFrame) -> DataFrame:
     """Parse each file and add the ``essay_id`` in its name, if it has one. Only malformed files keep ``content``."""
-    return parse_csv_content(files, RESULT_COLUMNS).withColumns(
+    return parse_csv_content(files, ["discourse_id"], CLASSES).withColumns(
         {"essay_id": without_suffix("file_name", RESULT_SUFFIX), "content": F.when(~well_formed(), F.col("content"))}
     )
 
@@ -46,12 +44,7 @@ def latest_results(parsed: DataFrame, key: Sequence[str] = ("essay_id",)) -> Dat
 def result_records(files: DataFrame) -> DataFrame:
     """One row per record: the file's columns, ``record_no``, ``discourse_id`` and the scores as numbers."""
     carried = [name for name in files.columns if name != "records"]
-    record = F.col("record")
-    records = computed_once(
-        files.select(*carried, F.explode("records").alias("record")),
-        **{score: decimal_value(record[title]) for score, title in zip(SCORES, CLASSES, strict=True)},
-    )
-    return records.select(*carried, "record.record_no", "record.discourse_id", *SCORES)
+    return files.select(*carried, F.inline("records").alias("record_no", "discourse_id", *SCORES))
 
 
 def complete() -> Column:
@@ -61,7 +54,7 @@ def complete() -> Column:
 
 def all_complete() -> Column:
     """Whether every one of a file's ``records`` is complete."""
-    return F.forall("records", lambda record: _all_probabilities(decimal_value(record[name]) for name in CLASSES))
+    return F.forall("records", lambda record: _all_probabilities(record[name] for name in CLASSES))
 
 
 def expected_records(discourses: DataFrame) -> DataFrame:

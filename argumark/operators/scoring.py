@@ -11,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from argumark.functions.arrow import struct_array
 from argumark.functions.text import has_token
 from argumark.models.model import Model
 from argumark.models.tokens import TokenBatch
 from argumark.operators import inference
 from argumark.operators.essays import assemble_essays, attach_essays, with_text
 from argumark.operators.ordering import top_per_group
+from argumark.operators.staging import with_fields
 from argumark.schemas import SCORE_FIELDS, SCORES
 from argumark.session import task_count
 
@@ -26,11 +28,6 @@ ENTRIES_PER_RUN = 128
 PAGE_TOKENS = 2048
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of ``struct`` as columns, evaluating it once."""
-    return rows.withColumn("_fields", struct).select("*", "_fields.*").drop("_fields")
-
-
 def essay_contexts(essays: DataFrame, model: Model, *, keep: Sequence[str] = (), whole: bool = False) -> DataFrame:
     """``essay_id, context, essay_tokens, essay_unknown`` and the ``keep`` columns of each essay."""
     encoded = inference.encoded_essay(model, "essay_text", whole=whole)
@@ -69,15 +66,15 @@ def score_discourses(discourses: DataFrame, essays: DataFrame, model: Model) ->
 
 
 def score_nested(essays: DataFrame, key: Sequence[str], model: Model) -> DataFrame:
-    """Score essays that hold their ``essay_text`` and their ``entries``, structs with a ``discourse_text``.
+    """Score essays that hold their ``essay_text`` and their ``entries``: one or more structs with a ``discourse_text``.
 
     Gives one row per entry: the essay's other columns, the entry's fields and the scores. There is no join,
     so streams can use it too. The entries of a long essay are spread over all tasks.
     """
     carried = [name for name in essays.columns if name not in ("essay_text", "entries")]
-    encoded = with_fields(essays.where(F.size("entries") > 0), inference.encoded_essay(model, "essay_text"))
     runs = (
-        encoded.withColumn("_start", F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(ENTRIES_PER_RUN))))
+        with_fields(essays, inference.encoded_essay(model, "essay_text"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(ENTRIES_PER_RUN))))
         .select(*carried, "context", "_start", F.slice("entries", "_start", ENTRIES_PER_RUN).alias("entries"))
         .repartition(task_count(essays.sparkSession), *key, "_start")
     )
@@ -112,7 +109,7 @@ def with_cascade_scores(rows: DataFrame, model: Model, sure_from: float = 0.6) -
         opinions = [scores[unsure], *(checkpoint.scores(unsure_inputs) for checkpoint in others)]
         scores[unsure] = sum(share * opinion for share, opinion in zip(model.blend, opinions, strict=True))
         n_models = np.where(unsure, len(model.checkpoints), 1).astype(np.int32)
-        return inference.struct_array(n_models=n_models, **dict(zip(SCORES, scores.T, strict=True)))
+        return struct_array(n_models=n_models, **dict(zip(SCORES, scores.T, strict=True)))
 
     cascade = inference.discourse_udf(model, score_cascade, f"n_models int, {SCORE_FIELDS}")
     return with_fields(rows, cascade).drop("context")

@@ -11,3 +11,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct that ``arrow_column`` computes, as columns of their own."""
+    return rows.withColumn("_fields", struct).select("*", "_fields.*").drop("_fields")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from argumark.queries.data import DataFolder
-from argumark.reports import audits, diagnostics, estimates, examples, feedback, profiles
+from argumark.reports import audits, diagnostics, estimates, examples, explanations, feedback, profiles
 
 
 def audit_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def fold_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three pieces that push each discourse most towards its rating."""
     data = DataFolder(spark, data_dir)
-    return diagnostics.explain_scores(*data.corpus(), data.first_fold())
+    return explanations.explain_scores(*data.corpus(), data.first_fold())
 
 
 def estimate_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:

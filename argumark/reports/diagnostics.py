@@ -1,22 +1,17 @@
-"""What a rating depends on: the context, the checkpoint, and the words."""
+"""What a rating depends on: the context and the checkpoint."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from argumark.functions.scores import SCORE_STEPS, blended, score_columns, top_class
-from argumark.models.model import Checkpoint, Model, softmax
-from argumark.models.tokens import TokenBatch
+from argumark.functions.scores import blended, score_columns, top_class
+from argumark.models.model import Model
 from argumark.operators import inference
 from argumark.operators.essays import used_by
 from argumark.operators.results import scores_by_run
 from argumark.operators.scoring import assembled_contexts, scorable, with_scores
-from argumark.schemas import CLASSES, SCORES
+from argumark.schemas import SCORES
 from argumark.session import materialize
 
-_EXPLANATION = "array<struct<piece_rank int, top_class string, piece string, contribution double>>"
-
 
 def compare_context_origins(discourses: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
     """Each discourse scored three times: with its essay's ``file``, with the essay ``assembled``, and with ``none``."""
@@ -73,56 +68,3 @@ def rescoring_drift(discourses: DataFrame, essays: DataFrame, result_files: Data
             F.avg("effective").alias("mean_new_effective"),
         )
     )
-
-
-def explain_scores(discourses: DataFrame, essays: DataFrame, model: Model, n_pieces: int = 3) -> DataFrame:
-    """For each discourse, the vocabulary pieces that add most to the logit of its top class in the first checkpoint.
-
-    Pooling and head are linear, so a logit splits exactly into the bias and one contribution per position.
-    """
-
-    def explain(model: Model, inputs: TokenBatch) -> pa.Array:
-        checkpoint = model.checkpoints[0]
-        # Pieces go by their place in code point order from here on, which settles ties.
-        pieces = sorted(model.tokenizer.vocabulary)
-        ids = np.array([model.tokenizer.vocabulary[piece] for piece in pieces])
-        by_id = np.argsort(ids)
-        classes, contributions = _contributions(checkpoint, inputs)
-        rows, ranks, places, totals = _largest_totals(
-            TokenBatch(by_id[np.searchsorted(ids[by_id], inputs.ids)], inputs.lengths), contributions, n_pieces
-        )
-        items = inference.struct_array(
-            piece_rank=ranks.astype(np.int32),
-            top_class=pa.array(CLASSES).take(classes[rows]),
-            piece=pa.array(pieces).take(places),
-            contribution=totals,
-        )
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(inputs) + 1)), items)
-
-    explained = scorable(discourses, essays, model).withColumn("pieces", inference.discourse_udf(model, explain, _EXPLANATION))
-    return explained.select("pos", F.inline_outer("pieces"))
-
-
-def _contributions(checkpoint: Checkpoint, inputs: TokenBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each input's top class, and what each position adds to that class's logit."""
-    head = checkpoint.head
-    weights = head.weights[head.result_order] / head.temperature
-    classes, contributions = np.empty(len(inputs), int), np.empty(len(inputs.ids))
-    for rows, chunk in inputs.chunks(checkpoint.encoder.batch_size):
-        states = checkpoint.encoder.states(chunk)
-        classes[rows] = np.rint(softmax(head.logits(chunk.mean(states).T)) * SCORE_STEPS).argmax(axis=1)
-        per_position = np.take_along_axis(weights @ states, chunk.spread(classes[rows])[None], axis=0)[0]
-        contributions[inputs.offsets[rows.start] : inputs.offsets[rows.stop]] = per_position / chunk.spread(chunk.lengths)
-    return classes, contributions
-
-
-def _largest_totals(pieces: TokenBatch, values: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """Sum ``values`` per sequence and piece, and keep each sequence's largest sums: row, rank, piece and sum."""
-    n_pieces = pieces.ids.max(initial=0) + 1
-    keys, inverse = np.unique(pieces.spread(np.arange(len(pieces))) * n_pieces + pieces.ids, return_inverse=True)
-    rows, places = np.divmod(keys, n_pieces)
-    totals = np.bincount(inverse, values)
-    order = np.lexsort((-np.rint(totals * SCORE_STEPS), rows))
-    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
-    kept = order[ranks <= count]
-    return rows[kept], ranks[ranks <= count], places[kept], totals[kept]

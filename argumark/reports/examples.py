@@ -4,13 +4,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from argumark.functions.arrow import struct_array, vector_array
 from argumark.functions.scores import top_class
 from argumark.models.model import Model, softmax
 from argumark.models.tokens import TokenBatch
 from argumark.operators import inference
 from argumark.operators.neighbours import nearest_examples
 from argumark.operators.ratings import rated_rows
-from argumark.operators.scoring import scorable, with_fields
+from argumark.operators.scoring import scorable
+from argumark.operators.staging import with_fields
 from argumark.schemas import DISCOURSE_TYPES, LABEL
 
 
@@ -26,7 +28,7 @@ def nearest_effective_examples(
         checkpoint = model.checkpoints[0]
         pooled = checkpoint.encoder.pool(inputs)
         scores = softmax(checkpoint.head.logits(pooled))
-        return inference.struct_array(vector=inference.vector_array(pooled), scores=inference.score_array(scores))
+        return struct_array(vector=vector_array(pooled), scores=inference.score_array(scores))
 
     typed = F.col("discourse_type").isin(*DISCOURSE_TYPES)
     both = inference.discourse_udf(model, embed_and_score, f"vector array<double>, scores {inference.SCORE_STRUCT}")

@@ -1,15 +1,18 @@
 """What a corpus looks like: its lengths, labels, vocabulary gaps and argument structure."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from argumark.functions.text import token_count, tokens, type_group
+from argumark.functions.arrow import narrowed
+from argumark.functions.text import type_group
+from argumark.functions.words import split_tokens, token_count
 from argumark.operators.essays import attach_essays, in_essays, with_text
 from argumark.operators.ordering import number_rows
 from argumark.schemas import CLASSES, LABEL, MAX_LENGTH
-from argumark.session import materialize
+from argumark.session import materialize, ship_package
 
 
 def truncation_report(discourses: DataFrame, essays: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
@@ -52,7 +55,8 @@ def label_profile(rated: DataFrame) -> DataFrame:
     label = F.when(F.col(LABEL).isin(*CLASSES), F.col(LABEL)).otherwise("Other").alias("label")
     length, count = F.col("n_tokens"), F.col("count")
     return (
-        rated.groupBy(type_group(), label, token_count("discourse_text").alias("n_tokens"))
+        rated.withColumn("n_tokens", token_count("discourse_text"))
+        .groupBy(type_group(), label, length)
         .count()
         .groupBy("type_group", "label")
         .agg(
@@ -70,7 +74,9 @@ def frequent_unknown_tokens(essays: DataFrame, model_tokens: DataFrame, one_in:
 
     Each task counts its own tokens first, so what is shuffled grows with the distinct tokens and the counts are exact.
     """
-    counts = essays.select(F.explode(tokens("essay_text")).alias("token")).groupBy("token").count()
+    ship_package(essays.sparkSession)
+    partial_counts = essays.select("essay_text").mapInArrow(_count_tokens, "token string, count bigint")
+    counts = partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
     unknown = materialize(counts.join(model_tokens.select(F.col("piece").alias("token")), "token", "left_anti"))
     total = F.lit(unknown.agg(F.sum("count")).first()[0]).cast("long")
     return unknown.where(F.col("count") * one_in >= total).select(
@@ -95,6 +101,12 @@ def argument_transitions(discourses: DataFrame) -> DataFrame:
     )
 
 
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = split_tokens(narrowed(batch["essay_text"]).drop_null()).values.value_counts()
+        yield pa.record_batch(counts.flatten(), ["token", "count"])
+
+
 def _lengths(discourses: DataFrame, essays: DataFrame) -> DataFrame:
     """The token counts of each scorable row: of the discourse, of its essay, and of both with the separator."""
     own = token_count("discourse_text").alias("discourse_tokens")

@@ -13,10 +13,9 @@ from argumark.sources.keyed_table import KeyedTable
 from argumark.sources.outputs import Output
 from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, cached, follow, start
 
-_RECORD_FIELDS = ", ".join(f"{name} string" for name in results.RESULT_COLUMNS)
 _CURRENT_FILES = (
     "essay_id string, run_id bigint, write_id bigint, written_at timestamp, "
-    f"records array<struct<record_no bigint, n_fields int, {_RECORD_FIELDS}>>"
+    "records array<struct<record_no bigint, discourse_id string, Ineffective double, Adequate double, Effective double>>"
 )
 _FINISHES = "run_id bigint, essay_id string, n_rows bigint, finished_at timestamp"
 _PROGRESS = "run_id bigint, hour_start timestamp, n_essays bigint, n_rows bigint, essays_left bigint"

@@ -4,10 +4,15 @@ The model is naive Bayes over the presence of hashed, lower-case tokens. Trainin
 sum, so both are plain aggregations, and the models of all folds come from the same pass.
 """
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from argumark.functions.text import tokens
+from argumark.functions.arrow import arrow_column
+from argumark.functions.words import split_tokens
 from argumark.operators.essays import attach_essays, with_text
 from argumark.operators.ratings import deal_essays
 from argumark.schemas import DISCOURSE_TYPES
@@ -35,8 +40,17 @@ def suggest_discourse_types(discourses: DataFrame, output: Output) -> DataFrame:
 
 
 def text_features(text: Column | str) -> Column:
-    hashed = F.transform(tokens(F.lower(text)), lambda token: F.pmod(F.hash(token), F.lit(N_FEATURES)))
-    return F.array_append(F.array_distinct(hashed), _PRIOR)
+    """The distinct features of a text."""
+
+    def hash_tokens(texts: pa.StringArray) -> pa.Array:
+        tokens = split_tokens(texts)
+        distinct = tokens.values.dictionary_encode()
+        hashes = np.array([zlib.crc32(token.lower().encode()) for token in distinct.dictionary.to_pylist()], int)
+        pairs = np.sort(tokens.value_parent_indices().to_numpy() * N_FEATURES + hashes[distinct.indices] % N_FEATURES)
+        rows, features = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], N_FEATURES)
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), features.astype(np.int32))
+
+    return F.array_append(arrow_column("hash_tokens", hash_tokens, "array<int>", text), _PRIOR)
 
 
 def predict_types(rows: DataFrame, models: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from argumark.functions.arrow import narrowed
 from argumark.functions.scores import log_loss, score_of, top_class
 from argumark.models.encoders import EmbeddingEncoder
 from argumark.models.model import Checkpoint, Head, Model, softmax
@@ -103,7 +104,7 @@ def _train_task(model: Model, batches: Iterator[pa.RecordBatch], rate: float) ->
     vectors, squares, n_rows = start.copy(), np.zeros_like(start), np.zeros(len(start))
     checkpoints = list(map(with_parameters, model.checkpoints, vectors))
     for batch in batches:
-        inputs = inference.model_inputs(model, *(inference.narrowed(batch[name]) for name in ("discourse_text", "context")))
+        inputs = inference.model_inputs(model, *(narrowed(batch[name]) for name in ("discourse_text", "context")))
         labels = np.array([CLASSES.index(label) for label in batch["label"].to_pylist()])
         for fold, checkpoint in enumerate(checkpoints):
             seen = batch["holdout_fold"].to_numpy() != fold

@@ -11,15 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from argumark.functions.arrow import as_matrix, struct_array, vector_array
 from argumark.functions.scores import SMALLEST_PROBABILITY
 from argumark.models.model import Head, Model, softmax
 from argumark.models.store import as_stored, save_model
 from argumark.models.tokens import TokenBatch
 from argumark.operators import inference
-from argumark.operators.encoding import classify_vectors
 from argumark.operators.ratings import labelled, rated_rows, with_holdout
-from argumark.operators.scoring import with_fields
-from argumark.operators.templates import append_tables
+from argumark.operators.staging import with_fields
 from argumark.schemas import CLASSES, HEAD_CLASSES, SCORES
 from argumark.session import materialize
 from argumark.sources.outputs import Output
@@ -83,10 +82,10 @@ def train_fold_models(
     per_head = rows.select(*columns, F.posexplode("vectors").alias("head_no", "vector"))
     seen = per_head.where(F.col("head_no") != F.col("holdout_fold")).select("head_no", "vector", _label_target())
     heads, _ = fit_heads(seen, len(encoders), encoders[0].width, penalty)
-    save_model(model.with_heads(heads), output / "model")
-    unseen = rows.select(*columns, F.get("vectors", "holdout_fold").alias("vector"))
-    scored = (classify_vectors(unseen.where(F.col("holdout_fold") == fold), head) for fold, head in enumerate(heads))
-    return append_tables(*scored).select(*columns, *_positive_scores())
+    trained = model.with_heads(heads)
+    save_model(trained, output / "model")
+    unseen = inference.vector_scores(trained, F.get("vectors", "holdout_fold"), "holdout_fold")
+    return with_fields(rows, unseen).select(*columns, *_positive_scores())
 
 
 def distill_ensemble(
@@ -101,7 +100,7 @@ def distill_ensemble(
         pooled = [checkpoint.encoder.pool(inputs) for checkpoint in model.checkpoints]
         scores = [softmax(part.head.logits(vectors)) for part, vectors in zip(model.checkpoints, pooled, strict=True)]
         target = np.tensordot(model.blend, scores, 1)[:, [CLASSES.index(name) for name in HEAD_CLASSES]]
-        return inference.struct_array(vector=inference.vector_array(pooled[0]), target=inference.vector_array(target))
+        return struct_array(vector=vector_array(pooled[0]), target=vector_array(target))
 
     lesson = inference.discourse_udf(model, embed_and_teach, "vector array<double>, target array<double>")
     rows = with_fields(with_holdout(discourses, essays, model, hold_out_one_in), lesson)
@@ -110,8 +109,10 @@ def distill_ensemble(
     encoder = model.checkpoints[0].encoder
     seen = rows.where(~F.col("held_out")).select(F.lit(0).alias("head_no"), "vector", "target")
     (head,), _ = fit_heads(seen, 1, encoder.width, penalty=1e-7)
-    save_model(model.folds(0).with_heads([head]), output / "model")
-    return classify_vectors(rows, head).select("pos", "essay_id", "held_out", *_positive_scores())
+    student = model.folds(0).with_heads([head])
+    save_model(student, output / "model")
+    scored = with_fields(rows, inference.vector_scores(student, "vector", F.lit(0)))
+    return scored.select("pos", "essay_id", "held_out", *_positive_scores())
 
 
 def _label_target() -> Column:
@@ -125,8 +126,8 @@ def _positive_scores() -> list[Column]:
 
 def _cross_entropy_sums(coefficients: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Per head: the row count, then the sums of the loss, of its gradient and of its Hessian."""
-    features = np.column_stack([inference.as_matrix(batch["vector"]), np.ones(batch.num_rows)])
-    targets, head_nos = inference.as_matrix(batch["target"]), batch["head_no"].to_numpy()
+    features = np.column_stack([as_matrix(batch["vector"]), np.ones(batch.num_rows)])
+    targets, head_nos = as_matrix(batch["target"]), batch["head_no"].to_numpy()
     sums = []
     for number, terms in enumerate(coefficients):
         x, target = features[head_nos == number], targets[head_nos == number]

@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from argumark.functions.arrow import as_matrix, struct_array, vector_array
 from argumark.functions.sampling import uniform
 from argumark.functions.text import has_token
 from argumark.models.model import Model
 from argumark.operators import inference
-from argumark.operators.scoring import with_fields
+from argumark.operators.staging import with_fields
 from argumark.session import materialize
 from argumark.sources.outputs import Output
 from argumark.training.solver import sum_batches
@@ -32,14 +33,14 @@ def cluster_essays(essays: DataFrame, model: Model, output: Output, n_clusters:
     vector = inference.text_vector(model, "essay_text").alias("vector")
     points = materialize(essays.where(has_token("essay_text")).select("essay_id", vector))
     anchors, centres = _refine(points.select("vector"), *_weighted_sample(points), n_clusters)
-    table = pa.table({"cluster_no": np.arange(len(centres), dtype=np.int32), "centre": inference.vector_array(centres)})
+    table = pa.table({"cluster_no": np.arange(len(centres), dtype=np.int32), "centre": vector_array(centres)})
     (output / "centres").replace(essays.sparkSession.createDataFrame(table).coalesce(1))
 
     @F.arrow_udf("cluster_no int, distance double")
     def place(vectors: pa.Array) -> pa.Array:
-        matrix = inference.as_matrix(vectors)
+        matrix = as_matrix(vectors)
         members = _nearest(matrix, anchors).astype(np.int32)
-        return inference.struct_array(cluster_no=members, distance=np.linalg.norm(matrix - centres[members], axis=1))
+        return struct_array(cluster_no=members, distance=np.linalg.norm(matrix - centres[members], axis=1))
 
     return with_fields(points, place("vector")).drop("vector")
 
@@ -50,7 +51,7 @@ def _weighted_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     counted = points.groupBy("vector").count().select("*", priority)
     sample = counted.orderBy(F.desc("priority"), "vector").limit(_SAMPLE_SIZE).toArrow()
     threshold = sample["priority"][-1].as_py() if sample.num_rows == _SAMPLE_SIZE else 0.0
-    return inference.as_matrix(sample["vector"]), np.maximum(sample["count"].to_numpy(), threshold)
+    return as_matrix(sample["vector"]), np.maximum(sample["count"].to_numpy(), threshold)
 
 
 def _refine(points: DataFrame, sample: np.ndarray, weights: np.ndarray, n_clusters: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +86,7 @@ def _fit_sample(sample: np.ndarray, weights: np.ndarray, n_clusters: int, random
 
 def _pass_sums(anchors: np.ndarray | None, centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """How many points ``centres`` places otherwise than ``anchors`` did, then the member sums under ``centres``."""
-    points = inference.as_matrix(batch["vector"])
+    points = as_matrix(batch["vector"])
     members = _nearest(points, centres)
     n_moved = len(points) if anchors is None else (members != _nearest(points, anchors)).sum()
     return np.append(n_moved, _member_sums(points, np.ones(len(points)), members, len(centres)))
