@@ -52,6 +52,11 @@ def attach_essays(discourses: DataFrame, essays: DataFrame, how: str = "left") -
     return salted_join(discourses, essays, ["essay_id"], "pos", how)
 
 
+def attach_to_texts(discourses: DataFrame, essays: DataFrame, how: str = "inner") -> DataFrame:
+    """``attach_essays`` for the rows ``with_text``. Filtering last keeps the search for large essays off the texts."""
+    return with_text(attach_essays(in_essays(discourses), essays, how))
+
+
 def assemble_essays(discourses: DataFrame) -> DataFrame:
     """Join each essay's non-null texts in ``pos`` order.
 

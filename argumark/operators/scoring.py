@@ -16,7 +16,7 @@ from argumark.functions.text import has_token
 from argumark.models.model import Model
 from argumark.models.tokens import TokenBatch
 from argumark.operators import inference
-from argumark.operators.essays import assemble_essays, attach_essays, with_text
+from argumark.operators.essays import assemble_essays, attach_essays, attach_to_texts, with_text
 from argumark.operators.ordering import top_per_group
 from argumark.operators.staging import with_fields
 from argumark.schemas import SCORE_FIELDS, SCORES
@@ -46,7 +46,7 @@ def assembled_contexts(discourses: DataFrame, model: Model) -> DataFrame:
 
 def scorable(discourses: DataFrame, essays: DataFrame, model: Model, *, keep: Sequence[str] = ()) -> DataFrame:
     """The discourses that have both a text and an essay, with the columns of ``essay_contexts``."""
-    return attach_essays(with_text(discourses), essay_contexts(essays, model, keep=keep), "inner")
+    return attach_to_texts(discourses, essay_contexts(essays, model, keep=keep))
 
 
 def with_scores(rows: DataFrame, model: Model) -> DataFrame:
@@ -122,7 +122,7 @@ def score_windows(discourses: DataFrame, essays: DataFrame, model: Model, least_
     averaged by their length. With less room than ``least_window``, the row is scored once in the ordinary way.
     """
     pages = _pages(essay_contexts(essays, model, whole=True), model)
-    rows = attach_essays(with_text(discourses).select("pos", "essay_id", "discourse_text"), pages, "inner")
+    rows = attach_to_texts(discourses.select("pos", "essay_id", "discourse_text"), pages)
     rows = rows.repartition(task_count(rows.sparkSession), "pos", "page_start")
     rows = rows.withColumn("room", model.max_length - 3 - inference.discourse_length(model))
 

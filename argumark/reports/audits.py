@@ -7,7 +7,7 @@ from argumark.functions.scores import score_columns
 from argumark.functions.text import has_token, squeeze_white_space, text_digest, type_group
 from argumark.operators import results
 from argumark.operators.csv_content import well_formed
-from argumark.operators.essays import attach_essays, essay_manifest, in_essays, with_text
+from argumark.operators.essays import attach_to_texts, essay_manifest, in_essays
 from argumark.operators.skew import salted_join
 from argumark.session import materialize
 
@@ -60,8 +60,8 @@ def repeated_discourse_ids(discourses: DataFrame) -> DataFrame:
 
 def locate_discourses(discourses: DataFrame, essays: DataFrame) -> DataFrame:
     """Where each discourse first occurs in its essay, in characters from 1, once both have their white space squeezed."""
-    passages = with_text(discourses).select("pos", "essay_id", squeeze_white_space("discourse_text").alias("passage"))
-    rows = attach_essays(passages, essays.select("essay_id", squeeze_white_space("essay_text").alias("essay")), "inner")
+    rows = attach_to_texts(discourses, essays.select("essay_id", squeeze_white_space("essay_text").alias("essay")))
+    rows = rows.withColumn("passage", squeeze_white_space("discourse_text"))
     start = F.when(F.col("passage") != "", F.instr("essay", F.col("passage"))).otherwise(0).cast("long")
     found = F.col("start") > 0
     return rows.withColumn("start", start).select(

@@ -11,7 +11,7 @@ from argumark.functions.scores import mean_scores
 from argumark.functions.text import type_group
 from argumark.functions.times import utc_day
 from argumark.models.model import Model
-from argumark.operators.essays import attach_essays, used_by, with_text
+from argumark.operators.essays import attach_to_texts, used_by
 from argumark.operators.ordering import top_per_group
 from argumark.operators.scoring import scorable, with_scores
 from argumark.operators.submissions import parse_submissions
@@ -25,8 +25,8 @@ _SKETCH_BITS = 15
 
 def estimate_mean_scores(discourses: DataFrame, essays: DataFrame, model: Model, sample_size: int = 2000) -> DataFrame:
     """Each type's mean scores from a uniform, repeatable sample of its scorable rows. Only the sample is scored."""
-    keys = with_text(discourses).select("pos", "essay_id", type_group())
-    population = materialize(attach_essays(keys, essays.select("essay_id"), "left_semi").drop("essay_id"))
+    population = attach_to_texts(discourses, essays.select("essay_id"), "left_semi")
+    population = materialize(population.select("pos", type_group()))
     sizes = F.broadcast(population.groupBy("type_group").agg(F.count("*").alias("n_rows")))
     # The sample is each type's smallest draws. Larger ones are dropped early, with a margin of ten standard deviations.
     enough = sample_size + 10 * math.sqrt(sample_size) + 100

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from argumark.functions.arrow import narrowed
 from argumark.functions.text import type_group
 from argumark.functions.words import split_tokens, token_count
-from argumark.operators.essays import attach_essays, in_essays, with_text
+from argumark.operators.essays import attach_essays, in_essays
 from argumark.operators.ordering import number_rows
 from argumark.schemas import CLASSES, LABEL, MAX_LENGTH
 from argumark.session import materialize, ship_package
@@ -111,8 +111,8 @@ def _lengths(discourses: DataFrame, essays: DataFrame) -> DataFrame:
     """The token counts of each scorable row: of the discourse, of its essay, and of both with the separator."""
     own = token_count("discourse_text").alias("discourse_tokens")
     rows = attach_essays(
-        with_text(discourses).select("pos", "essay_id", type_group(), own),
+        in_essays(discourses).select("pos", "essay_id", type_group(), own),
         essays.select("essay_id", token_count("essay_text").alias("essay_tokens")),
         "inner",
     )
-    return rows.withColumn("n_tokens", F.col("discourse_tokens") + 1 + F.col("essay_tokens"))
+    return rows.withColumn("n_tokens", F.col("discourse_tokens") + 1 + F.col("essay_tokens")).dropna(subset="n_tokens")

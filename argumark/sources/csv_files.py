@@ -19,7 +19,8 @@ def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> Da
     ``pos`` numbers the records from 1, over the files in name order. Values may span lines, so a file
     cannot be split between tasks: a large input should come as many files.
     """
-    rows = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
+    # Left at its default, the escape of the escape is NUL, and that character would vanish from quoted values.
+    rows = spark.read.csv(path, multiLine=True, enforceSchema=False, charToEscapeQuoteEscaping='"', **_DIALECT)
     if missing := [name for name in required if name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
     if "pos" in map(str.lower, rows.columns):

@@ -11,7 +11,7 @@ from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from argumark.schemas import ESSAY_SUFFIX
@@ -51,6 +51,12 @@ def read_upload_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     return files.select("upload_id", "file_name", F.col("modified_at").alias("received_at"), "content")
 
 
+def read_submission_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """JSON files with one typed essay each, in the layout of the ``submissions`` table."""
+    files = read_text_files(spark, paths, ".json").withColumn("submission_id", _file_id())
+    return files.select("submission_id", F.col("modified_at").alias("received_at"), F.col("content").alias("body"))
+
+
 def read_result_files(spark: SparkSession, paths: str | Sequence[str], run_id: int) -> DataFrame:
     """The CSV files of one scoring run, in the layout of the ``result_files`` table."""
     return read_text_files(spark, paths, ".csv").select(
@@ -86,7 +92,7 @@ def file_stem(key: str) -> str:
     return "%%" + hashlib.sha256(key.encode()).hexdigest()
 
 
-def _file_id():
+def _file_id() -> Column:
     return F.shiftrightunsigned(F.xxhash64("path", "modified_at"), 1)
 
 

@@ -7,6 +7,7 @@ import itertools
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,40 +26,33 @@ TEMPERATURE_RANGE = (0.05, 20.0)
 
 def fit_temperature(rated: DataFrame, essays: DataFrame, model: Model, output: Output) -> DataFrame:
     """Per checkpoint, the divisor of its logits that gives the least log loss. It never changes a top class."""
-    n_folds = len(model.checkpoints)
-    untempered = _with_temperatures(model, np.ones(n_folds))
-    logits = rated_rows(rated, essays, untempered).select("label", inference.fold_logits(untempered).alias("logits"))
-
-    def above_label(fold: Column) -> Column:
-        own = score_of(F.col("label"), fold)
-        return F.struct(*((fold[name] - own).alias(name) for name in SCORES))
+    ones = np.ones(len(model.checkpoints))
+    untempered = _with_temperatures(model, ones)
+    rows = rated_rows(rated, essays, untempered).select("label", inference.fold_logits(untempered).alias("folds"))
+    logits = rows.select("label", F.posexplode("folds").alias("fold", "logits")).select("label", "fold", "logits.*")
+    gaps = materialize(logits.select("fold", *((F.col(name) - score_of(F.col("label"))).alias(name) for name in SCORES)))
 
-    gaps = materialize(logits.select(F.transform("logits", above_label).alias("gaps")))
+    # The search is for the factors 1 / temperature, in which the loss is convex.
+    limits = 1 / TEMPERATURE_RANGE[1], 1 / TEMPERATURE_RANGE[0]
 
-    # The search is for the inverse temperatures, in which the loss is convex.
     def evaluate(factors: np.ndarray) -> Curvature:
-        terms = [_tempered_loss(F.col("gaps")[fold], factor) for fold, factor in enumerate(factors)]
-        loss, slope, bend = _means(gaps, list(itertools.chain(*terms))).reshape(n_folds, 3).T
+        _, loss, slope, bend = _tempered_losses(gaps, factors[:, None])[..., 0]
         return Curvature(loss.sum(), slope, np.diag(bend))
 
-    def within_range(factors: np.ndarray, at: Curvature) -> np.ndarray:
-        lowest = factors - at.gradient / np.maximum(at.hessian.diagonal(), 1e-30)
-        return lowest.clip(1 / TEMPERATURE_RANGE[1], 1 / TEMPERATURE_RANGE[0])
+    def within_limits(factors: np.ndarray, at: Curvature) -> np.ndarray:
+        return (factors - at.gradient / np.maximum(at.hessian.diagonal(), 1e-30)).clip(*limits)
+
+    # It starts from the last of a few trials at which the loss is not yet rising.
+    trials = np.geomspace(*limits, 7)
+    slopes = _tempered_losses(gaps, np.outer(ones, trials))[2]
+    start = np.where(slopes.any(axis=1), np.where(slopes <= 0, trials, limits[0]).max(axis=1), 1.0)
+    temperatures = (1 / minimize(evaluate, start, within_limits)[0]).clip(*TEMPERATURE_RANGE)
 
-    factors, _ = minimize(evaluate, np.ones(n_folds), within_range)
-    temperatures = (1 / factors).clip(*TEMPERATURE_RANGE)
     save_model(_with_temperatures(model, temperatures), output / "model")
-    folds = [
-        F.struct(
-            F.lit(fold).cast("long").alias("fold"),
-            F.count("*").alias("n_rows"),
-            F.lit(float(temperature)).alias("temperature"),
-            F.avg(_tempered_loss(F.col("gaps")[fold], 1)[0]).alias("loss_before"),
-            F.avg(_tempered_loss(F.col("gaps")[fold], 1 / temperature)[0]).alias("loss_after"),
-        )
-        for fold, temperature in enumerate(temperatures)
-    ]
-    return gaps.agg(F.array(*folds).alias("folds")).select(F.inline("folds"))
+    counts, losses, _, _ = _tempered_losses(gaps, np.column_stack([ones, 1 / temperatures]))
+    before, after = (pa.array(loss, mask=counts[:, 0] == 0) for loss in losses.T)
+    columns = [np.arange(len(ones)), counts[:, 0].astype(np.int64), temperatures, before, after]
+    return rated.sparkSession.createDataFrame(pa.table(columns, ["fold", "n_rows", "temperature", "loss_before", "loss_after"]))
 
 
 def fit_fold_weights(rated: DataFrame, essays: DataFrame, model: Model, output: Output) -> DataFrame:
@@ -93,18 +87,21 @@ def _with_temperatures(model: Model, temperatures: np.ndarray) -> Model:
     return model.with_heads(replace(head, temperature=temperature) for head, temperature in pairs)
 
 
-def _tempered_loss(gaps: Column, factor: float) -> tuple[Column, Column, Column]:
-    """A row's loss when its logits are multiplied by ``factor``, and the first two derivatives by that factor.
+def _tempered_losses(gaps: DataFrame, factors: np.ndarray) -> np.ndarray:
+    """What multiplying a fold's logits by each factor in its row of ``factors`` gives, as four matrices of that shape.
 
-    ``gaps`` holds each class's logit less that of the row's label.
+    They hold the row count, the mean loss, and its first two derivatives by the factor. ``gaps`` has each class's
+    logit less that of the row's label.
     """
-    largest = F.greatest(*score_columns(gaps))
-    shifted = [gap - largest for gap in score_columns(gaps)]
-    powers = [F.exp(gap * float(factor)) for gap in shifted]
-    total = sum(powers)
-    mean = sum(power * gap for power, gap in zip(powers, shifted, strict=True)) / total
-    mean_square = sum(power * gap * gap for power, gap in zip(powers, shifted, strict=True)) / total
-    return largest * float(factor) + F.ln(total), largest + mean, mean_square - mean * mean
+    factor, largest = F.col("factor"), F.greatest(*SCORES)
+    shifted = [gap - largest for gap in score_columns()]
+    total, first, second = (sum(F.exp(gap * factor) * gap**power for gap in shifted) for power in range(3))
+    terms = largest * factor + F.ln(total), largest + first / total, second / total - (first / total) ** 2
+    trials = gaps.select("*", F.posexplode(F.get(F.lit(factors.tolist()), "fold")).alias("trial", "factor"))
+    table = np.zeros((4, *factors.shape))
+    for fold, trial, *values in trials.groupBy("fold", "trial").agg(F.count("*"), *map(F.avg, terms)).collect():
+        table[:, fold, trial] = values
+    return table
 
 
 def _means(rows: DataFrame, terms: list[Column]) -> np.ndarray:

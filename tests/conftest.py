@@ -3,14 +3,20 @@ from pathlib import Path
 
 import pytest
 
+from argumark.models.model import Model
+from argumark.queries.data import DataFolder
 from argumark.session import build_session
 from argumark.sources.outputs import Output
+from tests.plain import PlainModel
+from tests.samples import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run many small plans once each, which the quick compiler alone serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
@@ -26,6 +32,55 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, data_root, tmp_path_factory) -> DataFolder:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(data_root / "sf0.001", folder)
+    return DataFolder(spark, str(folder))
+
+
+@pytest.fixture(scope="session")
+def medium(spark, data_root) -> DataFolder:
+    """Enough rows to learn from."""
+    return DataFolder(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def ensemble(awkward) -> Model:
+    return awkward.ensemble()
+
+
+@pytest.fixture(scope="session")
+def model(ensemble) -> Model:
+    return ensemble.folds(0)
+
+
+@pytest.fixture(scope="session")
+def plain(awkward) -> PlainModel:
+    return PlainModel(awkward.path)
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Output:
-    return Output(spark, str(tmp_path / "output"))
+    return Output(spark, str(tmp_path / "job output"))
+
+
+@pytest.fixture
+def fail_commit(monkeypatch):
+    """``fail_commit(name, n)`` makes the n-th next commit to that output stop after writing, before it counts."""
+    commit = Output.commit
+
+    def arm(name: str, attempt: int = 1) -> None:
+        countdown = iter(range(attempt - 1, -1, -1))
+
+        def failing(self, write, **options):
+            def write_then_stop(folder: str) -> None:
+                write(f"{folder}/unfinished")
+                raise OSError("stopped for the test")
+
+            stops = self.path.endswith(f"/{name}") and next(countdown, None) == 0
+            return commit(self, write_then_stop if stops else write, **options)
+
+        monkeypatch.setattr(Output, "commit", failing)
+
+    return arm
