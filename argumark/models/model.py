@@ -91,7 +91,8 @@ class Model:
     def with_heads(self, heads: Iterable[Head]) -> "Model":
         """The same encoders under other heads, one for each."""
         checkpoints = tuple(replace(part, head=head) for part, head in zip(self.checkpoints, heads, strict=True))
-        return replace(self, name=digest(self.name, [astuple(part.head) for part in checkpoints]), checkpoints=checkpoints)
+        name = digest(self.name, [astuple(checkpoint.head) for checkpoint in checkpoints])
+        return replace(self, name=name, checkpoints=checkpoints)
 
     @property
     def heads(self) -> list[Head]:

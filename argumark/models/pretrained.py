@@ -74,6 +74,12 @@ class OnnxEncoder(Encoder):
             raise FileNotFoundError(uri)
         self.uri, self.revision, self.pad_id = uri, f"{file.size}-{file.mtime_ns}", pad_id
 
+    def pool(self, inputs: TokenBatch) -> np.ndarray:
+        """A batch is padded to its longest input, so inputs of a like length are batched together."""
+        order = np.argsort(inputs.lengths, kind="stable")
+        by_length = TokenBatch.unpack(inputs.pack(inputs.ids.dtype).take(order), inputs.ids.dtype)
+        return super().pool(by_length)[np.argsort(order)]
+
     def states(self, inputs: TokenBatch) -> np.ndarray:
         session = _onnx_session(self.uri, self.revision)
         ids, mask = inputs.padded(self.pad_id)

@@ -39,7 +39,8 @@ def load_model(
     vectors = tokens["embeddings"].combine_chunks().flatten()
     embeddings = vectors.flatten().to_numpy().reshape(len(ids), len(vectors) // len(ids), -1)
     checkpoints = tuple(Checkpoint(EmbeddingEncoder(ids, table)) for table in embeddings.swapaxes(0, 1))
-    model = Model(digest(embeddings, vocabulary, tokenizer.__name__, max_length), tokenizer(vocabulary), checkpoints, max_length)
+    name = digest(embeddings, vocabulary, tokenizer.__name__, max_length)
+    model = Model(name, tokenizer(vocabulary), checkpoints, max_length)
     return model.with_heads(read_heads(spark, folder)) if with_heads else model
 
 

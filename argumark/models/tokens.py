@@ -54,6 +54,11 @@ class TokenBatch:
         ids[mask] = self.ids
         return ids, mask.astype(np.int64)
 
+    def distinct(self) -> tuple["TokenBatch", pa.Array]:
+        """The different sequences, and the place of each of this batch's sequences among them."""
+        encoded = self.pack(self.ids.dtype).dictionary_encode()
+        return TokenBatch.unpack(encoded.dictionary, self.ids.dtype), encoded.indices
+
     def select(self, keep: np.ndarray) -> "TokenBatch":
         """The sequences for which the boolean array ``keep`` is true."""
         return TokenBatch(self.ids[self.spread(keep)], self.lengths[keep])

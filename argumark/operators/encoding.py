@@ -40,7 +40,8 @@ def with_padding(tokenized: DataFrame, model: Model) -> DataFrame:
 
 def embed_discourses(discourses: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
     """The scorable discourses with ``vector``, the first checkpoint's pooled vector."""
-    return scorable(discourses, essays, model).select(*discourses.columns, inference.pooled_vector(model).alias("vector"))
+    rows = scorable(discourses, essays, model)
+    return rows.select(*discourses.columns, inference.pooled_vector(model).alias("vector"))
 
 
 def pool_states(outputs: DataFrame, width: int) -> DataFrame:

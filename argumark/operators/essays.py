@@ -57,6 +57,11 @@ def attach_to_texts(discourses: DataFrame, essays: DataFrame, how: str = "inner"
     return with_text(attach_essays(in_essays(discourses), essays, how))
 
 
+def orphans(discourses: DataFrame, essays: DataFrame) -> DataFrame:
+    """The rows ``with_text`` whose essay is missing."""
+    return attach_to_texts(discourses, essays.select("essay_id"), "left_anti")
+
+
 def assemble_essays(discourses: DataFrame) -> DataFrame:
     """Join each essay's non-null texts in ``pos`` order.
 

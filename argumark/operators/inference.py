@@ -33,10 +33,14 @@ def model_udf(model: Model, step: Callable[..., pa.Array], return_type: str, *co
 def discourse_udf(
     model: Model, step: Callable[[Model, TokenBatch], pa.Array], return_type: str, context: Column | str = "context"
 ) -> Column:
-    """Apply ``step(model, inputs)`` to the model inputs of ``discourse_text`` and ``context``."""
+    """Apply ``step(model, inputs)`` to the model inputs of ``discourse_text`` and ``context``.
+
+    An essay's rows arrive together, so copies of a row mostly share a batch. The model sees only one of them.
+    """
 
     def on_inputs(model: Model, texts: pa.Array, contexts: pa.Array) -> pa.Array:
-        return step(model, model_inputs(model, texts, contexts))
+        distinct, places = model_inputs(model, texts, contexts).distinct()
+        return step(model, distinct).take(places)
 
     on_inputs.__name__ = step.__name__
     return model_udf(model, on_inputs, return_type, "discourse_text", context)

@@ -16,7 +16,7 @@ from argumark.functions.text import has_token
 from argumark.models.model import Model
 from argumark.models.tokens import TokenBatch
 from argumark.operators import inference
-from argumark.operators.essays import assemble_essays, attach_essays, attach_to_texts, with_text
+from argumark.operators.essays import assemble_essays, attach_essays, attach_to_texts, orphans, with_text
 from argumark.operators.ordering import top_per_group
 from argumark.operators.staging import with_fields
 from argumark.schemas import SCORE_FIELDS, SCORES
@@ -41,7 +41,8 @@ def assembled_contexts(discourses: DataFrame, model: Model) -> DataFrame:
     """
     texts = with_text(discourses).where(has_token("discourse_text")).select("essay_id", "pos", "discourse_text")
     essays = assemble_essays(top_per_group(texts, ["essay_id"], ["pos"], model.max_length, "text_no"))
-    return essay_contexts(essays.withColumnRenamed("text_terminated", "essay_text"), model).select("essay_id", "context")
+    contexts = essay_contexts(essays.withColumnRenamed("text_terminated", "essay_text"), model)
+    return contexts.select("essay_id", "context")
 
 
 def scorable(discourses: DataFrame, essays: DataFrame, model: Model, *, keep: Sequence[str] = ()) -> DataFrame:
@@ -65,6 +66,19 @@ def score_discourses(discourses: DataFrame, essays: DataFrame, model: Model) ->
     return with_scores(rows.withColumn("status", status), model)
 
 
+def score_with_fallback(discourses: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
+    """Score every discourse that has a text and an essay id, even if the essay's file is missing.
+
+    ``context_kind`` says whether it was read with the ``file`` or with the essay ``assembled`` from its discourses.
+    """
+    stored = essay_contexts(essays, model).select("essay_id", "context", F.lit("file").alias("context_kind"))
+    assembled = assembled_contexts(orphans(discourses, essays), model)
+    rows = attach_to_texts(discourses, stored.unionByName(assembled, allowMissingColumns=True), "left")
+    # An essay of blank texts only has no assembled context, which is the same as an empty one.
+    rows = rows.withColumn("context", F.coalesce("context", F.lit(b""))).fillna({"context_kind": "assembled"})
+    return with_scores(rows, model)
+
+
 def score_nested(essays: DataFrame, key: Sequence[str], model: Model) -> DataFrame:
     """Score essays that hold their ``essay_text`` and their ``entries``: one or more structs with a ``discourse_text``.
 

@@ -38,7 +38,8 @@ def salt_hot_keys(
         marked = side.select("*", key_hash).join(hot_keys, "_key", "left").withColumn(SALT, salt)
         return marked.drop("_key", "_salts").repartition(tasks, *keys, SALT)
 
-    return salted(rows, F.pmod(F.xxhash64(spread_by), salts)), salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    one_salt, every_salt = F.pmod(F.xxhash64(spread_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, one_salt), salted(lookup, every_salt)
 
 
 def salted_join(

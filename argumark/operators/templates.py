@@ -69,8 +69,11 @@ def combine_tables(tables: Mapping[str, DataFrame], copies: Mapping[str, int] |
         count = (copies or {}).get(origin, 1)
         if count < 1:
             raise ValueError(f"The number of copies of {origin} must be at least 1.")
-        marked = table.withColumnRenamed("pos", "origin_pos").withColumns({"origin": F.lit(origin), "_table": F.lit(number)})
-        parts.append(marked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(count)))))
+        parts.append(
+            table.withColumnRenamed("pos", "origin_pos")
+            .withColumns({"origin": F.lit(origin), "_table": F.lit(number)})
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        )
     return number_rows(append_tables(*parts), ["_table", "_copy", "origin_pos"], "out_pos").drop("_table", "_copy")
 
 

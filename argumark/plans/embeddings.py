@@ -16,7 +16,7 @@ def store_embeddings(discourses: DataFrame, essays: DataFrame, model: Model, out
 
 
 def pool_encoder_outputs(encoder_outputs: DataFrame, width: int, output: Output) -> DataFrame:
-    """``output_id, vector, n_tokens`` of an outside encoder's states. Rows that cannot be pooled go to ``quarantine``."""
+    """``output_id, vector, n_tokens`` of an outside encoder's states. Unusable rows go to ``quarantine``."""
     failed = F.col("problem").isNotNull()
     evidence = {name: F.when(failed, F.col(name)) for name in ("hidden_states", "attention_mask")}
     pooled = materialize(pool_states(encoder_outputs, width).withColumns(evidence))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from argumark.functions.text import model_text
-from argumark.operators.essays import assemble_essays, attach_essays, attach_to_texts, essays_from_files, missing_essays
+from argumark.operators.essays import assemble_essays, attach_essays, essays_from_files, missing_essays, orphans
 from argumark.operators.ordering import last_per_key
 from argumark.operators.submissions import parse_submissions, submission_essays, without_redeliveries
 from argumark.operators.uploads import DEFAULT_RULES, UploadRules, upload_essays, validate_uploads
@@ -19,7 +19,8 @@ ESSAY_WRITES = "essay_id string, essay_text string, origin string, origin_id big
 def import_essay_files(files: DataFrame, output: Output) -> DataFrame:
     """Turn many small essay files into the one table ``essays``, which later jobs read far faster."""
     n_chars = F.length("essay_text").cast("long").alias("n_chars")
-    return (output / "essays").replace(essays_from_files(files).select("essay_id", "essay_text", n_chars, "modified_at"))
+    essays = essays_from_files(files).select("essay_id", "essay_text", n_chars, "modified_at")
+    return (output / "essays").replace(essays)
 
 
 def export_essays(essays: DataFrame, output: Output, text: str = "essay_text") -> str:
@@ -29,8 +30,7 @@ def export_essays(essays: DataFrame, output: Output, text: str = "essay_text") -
 
 def rebuild_missing_essays(discourses: DataFrame, essays: DataFrame, output: Output) -> DataFrame:
     """Assemble the essays that have no file from their own discourses, and write them to ``essay_files``."""
-    orphans = attach_to_texts(discourses, missing_essays(discourses, essays).select("essay_id"), "left_semi")
-    rebuilt = materialize(assemble_essays(orphans))
+    rebuilt = materialize(assemble_essays(orphans(discourses, essays)))
     export_essays(rebuilt, output / "essay_files", "text_terminated")
     return rebuilt
 

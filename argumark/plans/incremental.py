@@ -70,12 +70,15 @@ def resume_corpus_scoring(
     missing = results.skip_scored(with_text(rows), reused.union(own_scores()))
     _score_in_commits(missing, essays, model, store, math.ceil(discourses.count() / rows_per_commit))
 
-    status = F.when(F.col("reused").isNotNull(), "reused").when(F.col("own").isNotNull(), "scored").otherwise("unscorable")
+    def outcome(scores: DataFrame, status: str) -> DataFrame:
+        return scores.select("pos", F.struct(F.lit(status).alias("status"), *SCORES).alias(status))
+
     merged = materialize(
-        rows.join(reused.select("pos", F.struct(*SCORES).alias("reused")), "pos", "left")
-        .join(own_scores().select("pos", F.struct(*SCORES).alias("own")), "pos", "left")
-        .withColumn("scores", F.coalesce("reused", "own"))
-        .select("pos", "essay_id", "discourse_id", status.alias("status"), "scores.*")
+        rows.join(outcome(reused, "reused"), "pos", "left")
+        .join(outcome(own_scores(), "scored"), "pos", "left")
+        .withColumn("outcome", F.coalesce("reused", "scored"))
+        .select("pos", "essay_id", "discourse_id", "outcome.*")
+        .fillna({"status": "unscorable"})
     )
     write_predictions(in_order(merged, ["essay_id", "pos"]), output / "predictions")
     return merged
@@ -91,26 +94,10 @@ def rescore_changed_essays(
     """
     table = output / "results"
     known = _versions(table.read(RESULT_TABLE))
-    files = results.latest_results(results.parse_result_files(result_files))
-    unseen = materialize(
-        files.select("essay_id", F.struct(F.col("written_at").alias("as_of"), "write_id").alias("version"), "records")
-        .join(known, "essay_id", "left")
-        .where(F.col("current").isNull() | (F.col("version") > F.col("current")))
-        .drop("current")
-    )
-    last_results = _versions(unseen.select("essay_id", "version").union(known))
-    due = (
-        essays.join(last_results, "essay_id", "left")
-        .where(F.col("current").isNull() | (F.col("modified_at") > F.col("current.as_of")))
-        .select(
-            "essay_id",
-            "essay_text",
-            F.when(F.col("current").isNull(), "new").otherwise("changed").alias("reason"),
-            F.struct(F.col("modified_at").alias("as_of"), F.lit(None).cast("long").alias("write_id")).alias("version"),
-        )
-    )
-    rows = scorable(discourses, used_by(due, discourses), model, keep=("reason", "version"))
-    scored = materialize(with_scores(rows, model).select("pos", "essay_id", "discourse_id", "reason", *SCORES, "version"))
+    unseen = materialize(_newer_files(result_files, known))
+    due = _due_essays(essays, _versions(unseen.select("essay_id", "version").union(known)))
+    scored = with_scores(scorable(discourses, used_by(due, discourses), model, keep=("reason", "version")), model)
+    scored = materialize(scored.select("pos", "essay_id", "discourse_id", "reason", *SCORES, "version"))
     changes = append_tables(
         scored.withColumnRenamed("pos", "place").drop("reason"),
         due.where(F.col("reason") == "changed").select("essay_id", "version"),
@@ -133,6 +120,28 @@ def _versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("essay_id").agg(F.max("version").alias("current"))
 
 
+def _newer_files(result_files: DataFrame, versions: DataFrame) -> DataFrame:
+    """``essay_id, version, records`` of the current files that are newer than their essay's entry in ``versions``."""
+    version = F.struct(F.col("written_at").alias("as_of"), "write_id")
+    return (
+        results.latest_results(results.parse_result_files(result_files))
+        .join(versions, "essay_id", "left")
+        .where(F.col("current").isNull() | (version > F.col("current")))
+        .select("essay_id", version.alias("version"), "records")
+    )
+
+
+def _due_essays(essays: DataFrame, versions: DataFrame) -> DataFrame:
+    """The essays that ``versions`` lacks or that were edited since, with the ``reason`` and their new ``version``."""
+    is_new = F.col("current").isNull()
+    version = F.struct(F.col("modified_at").alias("as_of"), F.lit(None).cast("long").alias("write_id"))
+    return (
+        essays.join(versions, "essay_id", "left")
+        .where(is_new | (F.col("modified_at") > F.col("current.as_of")))
+        .withColumns({"reason": F.when(is_new, "new").otherwise("changed"), "version": version})
+    )
+
+
 def _score_in_commits(missing: DataFrame, essays: DataFrame, model: Model, store: Output, n_commits: int) -> None:
     """Lay the work out by commit, so that each reads only its own share; commits with nothing to score do not occur."""
     spark = missing.sparkSession

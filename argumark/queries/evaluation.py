@@ -46,3 +46,14 @@ def bootstrap_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error bars on each model's log loss."""
     data = DataFolder(spark, data_dir)
     return evaluation.bootstrap_log_loss(*data.rated_corpus(), data.ensemble())
+
+
+def cascade_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating quality against model cost for several thresholds of the cascade."""
+    data = DataFolder(spark, data_dir)
+    return evaluation.cascade_tradeoff(*data.rated_corpus(), data.ensemble())
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How consistently humans rated the passages that they saw more than once."""
+    return evaluation.rater_agreement(DataFolder(spark, data_dir)["rated_discourses"])

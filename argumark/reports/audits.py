@@ -43,7 +43,11 @@ def repeated_discourse_ids(discourses: DataFrame) -> DataFrame:
 
     The counts build up from variants over essays to ids, so that a frequent id is reduced before it meets in one task.
     """
-    totals = [F.sum("n_rows").alias("n_rows"), F.min("first_pos").alias("first_pos"), F.max("last_pos").alias("last_pos")]
+    totals = [
+        F.sum("n_rows").alias("n_rows"),
+        F.min("first_pos").alias("first_pos"),
+        F.max("last_pos").alias("last_pos"),
+    ]
     return (
         discourses.where(F.col("discourse_id").isNotNull())
         .groupBy("discourse_id", "essay_id", text_digest("discourse_text"))
@@ -59,17 +63,18 @@ def repeated_discourse_ids(discourses: DataFrame) -> DataFrame:
 
 
 def locate_discourses(discourses: DataFrame, essays: DataFrame) -> DataFrame:
-    """Where each discourse first occurs in its essay, in characters from 1, once both have their white space squeezed."""
+    """Where each discourse first occurs in its essay, in characters from 1, with white space squeezed in both."""
     rows = attach_to_texts(discourses, essays.select("essay_id", squeeze_white_space("essay_text").alias("essay")))
     rows = rows.withColumn("passage", squeeze_white_space("discourse_text"))
-    start = F.when(F.col("passage") != "", F.instr("essay", F.col("passage"))).otherwise(0).cast("long")
-    found = F.col("start") > 0
-    return rows.withColumn("start", start).select(
+    # Testing for a passage is several times faster than counting the characters up to it.
+    occurs = (F.col("passage") != "") & F.contains("essay", "passage")
+    start = F.when(occurs, F.instr("essay", F.col("passage")).cast("long"))
+    return rows.withColumn("start_char", start).select(
         "pos",
         "essay_id",
-        found.alias("found"),
-        F.when(found, F.col("start")).alias("start_char"),
-        F.when(found, F.col("start") + F.length("passage") - 1).alias("end_char"),
+        F.col("start_char").isNotNull().alias("found"),
+        "start_char",
+        (F.col("start_char") + F.length("passage") - 1).alias("end_char"),
     )
 
 

@@ -45,7 +45,8 @@ def fold_disagreement(discourses: DataFrame, essays: DataFrame, model: Model) ->
         .withColumn("folds", inference.fold_scores(model))
         .withColumns({**classes, "blend": blended(folds, model.blend)})
         .where(F.size(F.array_distinct(F.array(*classes))) > 1)
-        .select("pos", "essay_id", *classes, top_class(F.col("blend")).alias("ensemble_class"), F.greatest(*gaps).alias("spread"))
+        .withColumns({"ensemble_class": top_class(F.col("blend")), "spread": F.greatest(*gaps)})
+        .select("pos", "essay_id", *classes, "ensemble_class", "spread")
     )
 
 

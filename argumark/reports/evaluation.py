@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from argumark.functions.scores import comparable, log_loss, score_columns, score_of, top_class
-from argumark.functions.text import type_group
+from argumark.functions.scores import blended, comparable, log_loss, score_columns, score_of, top_class
+from argumark.functions.text import text_digest, type_group
 from argumark.models.model import Model
 from argumark.operators import inference
 from argumark.operators.ordering import top_per_group, with_total_below
-from argumark.operators.ratings import ENSEMBLE, model_names, per_model_scores, rated_rows
+from argumark.operators.ratings import ENSEMBLE, labelled, model_names, per_model_scores, rated_rows
 from argumark.operators.scoring import with_scores
 from argumark.schemas import CLASSES
 from argumark.session import grid, materialize
@@ -31,7 +31,7 @@ def evaluate_models(rated: DataFrame, essays: DataFrame, model: Model) -> DataFr
         _predictions(rated, essays, model)
         .withColumn("type_group", F.explode(F.array(type_group(), F.lit("All"))))
         .groupBy("model", "type_group")
-        .agg(F.count("*").alias("n_rows"), *quality())
+        .agg(F.count("*").alias("n_rows"), *_quality())
     )
 
 
@@ -112,7 +112,7 @@ def compare_max_lengths(
         (inference.discourse_length(model) + 1 + F.col("essay_tokens")).alias("n_tokens"),
         *(inference.scores(limited).alias(f"at_{length}") for length, limited in models.items()),
     )
-    variants = [F.struct(F.lit(length).alias("max_length"), *score_columns(F.col(f"at_{length}"))) for length in lengths]
+    variants = [F.col(f"at_{length}").withField("max_length", F.lit(length)) for length in lengths]
     n_positions = F.col("n_tokens") + 2
     totals = (
         scored.withColumn("longest_class", top_class(F.col(f"at_{max(lengths)}")))
@@ -122,13 +122,59 @@ def compare_max_lengths(
             F.count_if(n_positions > F.col("max_length")).alias("n_truncated"),
             F.sum(F.least(n_positions, "max_length")).alias("n_positions"),
             F.count_if(top_class() != F.col("longest_class")).alias("n_changed"),
-            *quality(),
+            *_quality(),
         )
     )
     limits = grid(rated.sparkSession, max_length=lengths).select(F.col("max_length").cast("int"))
     return limits.join(totals, "max_length", "left").fillna(0, ["n_truncated", "n_positions", "n_changed"])
 
 
+def cascade_tradeoff(
+    rated: DataFrame, essays: DataFrame, model: Model, percents: Sequence[int] = (0, 50, 60, 70, 80, 90, 100)
+) -> DataFrame:
+    """Quality against cost of a cascade that trusts the first checkpoint from each of these top scores upwards."""
+    folds = F.col("folds")
+    sure = F.greatest(*score_columns(folds[0])) >= F.col("sure_from_pct") / 100
+    return (
+        rated_rows(rated, essays, model)
+        .select("label", inference.fold_scores(model).alias("folds"))
+        .withColumn("sure_from_pct", F.explode(F.lit(list(percents))))
+        .withColumns({"sure": sure, "scores": F.when(sure, folds[0]).otherwise(blended(folds, model.blend))})
+        .select("sure_from_pct", "label", "sure", "scores.*")
+        .groupBy("sure_from_pct")
+        .agg(F.avg(F.when(F.col("sure"), 1).otherwise(len(model.checkpoints))).alias("models_per_row"), *_quality())
+    )
+
+
+def rater_agreement(rated: DataFrame) -> DataFrame:
+    """How often two ratings of one passage agree, per type and over 'All': about the best that a model can reach.
+
+    The pairs are counted from the number of ratings per passage and class; none is formed.
+    """
+
+    def pairs(count: Column) -> Column:
+        return count.cast("double") * (count - 1) / 2
+
+    passages = (
+        labelled(rated)
+        .groupBy(type_group(), "essay_id", text_digest("discourse_text"))
+        .agg(
+            pairs(F.count("*")).alias("n_pairs"),
+            sum(pairs(F.count_if(F.col("label") == name)) for name in CLASSES).alias("n_agreeing"),
+        )
+    )
+    return (
+        passages.where(F.col("n_pairs") > 0)
+        .withColumn("type_group", F.explode(F.array("type_group", F.lit("All"))))
+        .groupBy("type_group")
+        .agg(
+            F.count("*").alias("n_passages"),
+            F.count_if(F.col("n_agreeing") < F.col("n_pairs")).alias("n_disputed"),
+            F.avg(F.col("n_agreeing") / F.col("n_pairs")).alias("agreement"),
+        )
+    )
+
+
 def bootstrap_log_loss(rated: DataFrame, essays: DataFrame, model: Model, n_resamples: int = 1000) -> DataFrame:
     """Each model's log loss with its standard error and 95% interval, from resampling whole essays.
 
@@ -166,7 +212,7 @@ def bootstrap_log_loss(rated: DataFrame, essays: DataFrame, model: Model, n_resa
     return grid(rated.sparkSession, model=names).join(summary, "model", "left").fillna(0, ["n_essays"])
 
 
-def quality() -> list[Column]:
+def _quality() -> list[Column]:
     """The aggregates ``log_loss`` and ``accuracy`` over rows with a ``label`` and scores."""
     return [
         F.avg(log_loss(score_of(F.col("label")))).alias("log_loss"),
@@ -179,8 +225,9 @@ def _predictions(rated: DataFrame, essays: DataFrame, model: Model) -> DataFrame
 
 
 def _per_class(predictions: DataFrame) -> DataFrame:
+    name = F.col("class_name")
     classes = predictions.withColumn("class_name", F.explode(F.lit(list(CLASSES))))
-    return classes.withColumns({"score": score_of(F.col("class_name")), "positive": F.col("label") == F.col("class_name")})
+    return classes.withColumns({"score": score_of(name), "positive": F.col("label") == name})
 
 
 def _resampled_sums(

@@ -57,7 +57,7 @@ def _contributions(checkpoint: Checkpoint, inputs: TokenBatch) -> tuple[np.ndarr
 
 
 def _largest_totals(pieces: TokenBatch, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sum ``values`` per sequence and piece. Gives each sequence's best pieces, -1 where they run out, and their sums."""
+    """Each sequence's pieces with the largest sums of ``values``, -1 where they run out, and those sums."""
     occurs = np.bincount(pieces.ids) > 0
     shape = len(pieces), occurs.sum()
     cells = pieces.spread(np.arange(shape[0]) * shape[1]) + (np.cumsum(occurs) - 1)[pieces.ids]

@@ -25,6 +25,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording a call site for every column expression doubles the time that building a plan takes.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

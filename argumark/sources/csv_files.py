@@ -4,27 +4,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from argumark.operators.ordering import number_rows
+from argumark.operators.staging import computed_once
 from argumark.schemas import CLASSES, SCORES
+from argumark.sources.large_csv import read_records
 from argumark.sources.outputs import Output
 
 # Standard CSV doubles its quotes and keeps outer white space; Spark's defaults do neither.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left at its default, the escape of the escape is NUL, and that character would vanish from quoted values.
+_READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
 
+# Spark's CSV reader gives each file to one task. If a file is larger than this, the records are found in parallel.
+LARGE_FILE_BYTES = 512 << 20
 
-def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, as text columns.
 
-    ``pos`` numbers the records from 1, over the files in name order. Values may span lines, so a file
-    cannot be split between tasks: a large input should come as many files.
+def read_csv(
+    spark: SparkSession, path: str, required: Sequence[str] = (), large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """Read a CSV file, or a folder of files with one header, as text columns. Values may span lines.
+
+    ``pos`` numbers the records from 1, over the files in name order.
     """
-    # Left at its default, the escape of the escape is NUL, and that character would vanish from quoted values.
-    rows = spark.read.csv(path, multiLine=True, enforceSchema=False, charToEscapeQuoteEscaping='"', **_DIALECT)
+    rows = spark.read.csv(path, multiLine=True, enforceSchema=False, **_READING)
     if missing := [name for name in required if name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
     if "pos" in map(str.lower, rows.columns):
         raise ValueError(f"{path} has a column named pos, which is reserved for the row order.")
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > large_file_bytes).count():
+        return _read_in_parallel(spark, path, rows.schema)
     placed = rows.withColumns({"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()})
     return number_rows(placed, ["_file", "_place"], "pos").drop("_file", "_place")
 
@@ -42,3 +52,13 @@ def write_csv_partitions(rows: DataFrame, output: Output, column: str) -> str:
 def titled_scores() -> list[Column]:
     """The score columns under the names that they carry in files: Ineffective, Adequate, Effective."""
     return [F.col(score).alias(title) for score, title in zip(SCORES, CLASSES, strict=True)]
+
+
+def _read_in_parallel(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    # The parser would take U+FEFF at the very start of a record for a byte order mark, so a field goes before it.
+    options = {name: str(value) for name, value in _READING.items()}
+    padded = F.from_csv(F.concat(F.lit(","), "text"), f"_lead string, {schema.toDDL()}", options)
+    headers, records = (computed_once(rows, fields=padded) for rows in read_records(spark, path))
+    if other := headers.where(F.col("fields").dropFields("_lead") != F.struct(*map(F.lit, schema.names))).first():
+        raise ValueError(f"{path} has a file whose header is not {','.join(schema.names)} but {other.text}.")
+    return records.select("fields.*", "pos").drop("_lead")

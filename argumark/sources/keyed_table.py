@@ -8,34 +8,36 @@ from pyspark.sql import functions as F
 from argumark.operators.ordering import last_per_key
 from argumark.sources.outputs import Output
 
+# How many appends a lasting table collects before its superseded rows are folded away.
+COMPACT_AFTER = 100
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Upserts over plain Parquet: of a key's rows, the one with the greatest ``version`` is current.
 
     ``version`` lists SQL expressions over the row. An upsert only appends, so its cost follows the new rows
-    and their order of arrival is irrelevant. Every ``compact_after`` upserts, superseded rows are folded away.
+    and their order of arrival is irrelevant.
     """
 
     output: Output
     schema: str
     key: tuple[str, ...]
     version: tuple[str, ...]
-    compact_after: int = 100
+    compact_after: int = COMPACT_AFTER
 
     def upsert(self, rows: DataFrame) -> None:
         if len(self.output.folders()) < self.compact_after:
             self.output.append(rows)
         else:
-            self.output.replace(self.current(self.output.read(self.schema).unionByName(rows)))
+            self.output.replace(self._current(self.output.read(self.schema).unionByName(rows)))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``matching``."""
         rows = self.output.read(self.schema)
         if matching is not None:
             rows = rows.join(matching.select(*self.key).distinct(), list(self.key), "left_semi")
-        return self.current(rows)
+        return self._current(rows)
 
-    def current(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that no other of them supersedes."""
+    def _current(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, [F.expr(term) for term in self.version])

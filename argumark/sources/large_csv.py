@@ -1,0 +1,143 @@
+"""Finding the records of a CSV file that is too large for one task.
+
+A quoted value may span lines, so Spark's CSV reader cannot start in the middle of a file: it would not know
+whether it is inside quotes. Its text reader can. A first pass works out, for each split of the file and for both
+possible starts, how the split ends and how many records begin in it. Chaining those few numbers tells each split
+how it really starts, and a second pass joins its lines into numbered records.
+"""
+
+from collections.abc import Iterator
+from itertools import accumulate, groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from argumark.functions.arrow import narrowed, offsets_of
+from argumark.functions.text import separated
+from argumark.operators.ordering import collect_in_order
+from argumark.session import collect_bounded, materialize, scratch_folder, ship_package
+
+# One row per split is gathered and broadcast. At Spark's default split size, this many are half a petabyte.
+_MAX_SPLITS = 4_000_000
+
+_IN_QUOTES = r'(?:[^"]|"")*'
+_UNQUOTED = r'(?:[^",][^,]*)?'
+_OPENS_A_QUOTE = rf'(?:(?:"{_IN_QUOTES}")?{_UNQUOTED},)*"{_IN_QUOTES}'
+# The lines that end inside quotes if they start outside, and those that do if they start inside.
+_ENDS_INSIDE = (rf"\A{_OPENS_A_QUOTE}\z", rf'\A{_IN_QUOTES}(?:"{_UNQUOTED},{_OPENS_A_QUOTE})?\z')
+
+_OUTLINE = "split bigint, file string, start bigint, ends_inside array<boolean>, n_records array<bigint>"
+_PARTS = "file_no bigint, start bigint, piece_no bigint, pos bigint, text string, kind string"
+
+
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The ``text`` of each file's header, and ``pos, text`` of all records. Line ends inside a value become LF."""
+    ship_package(spark)
+    file, start = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
+    lines = spark.read.text(path).select(
+        F.xxhash64(file, start).alias("split"), file, start, F.make_valid_utf8("value").alias("line")
+    )
+    outlines = collect_bounded(materialize(lines.mapInArrow(_outline, _OUTLINE)), _MAX_SPLITS, "The list of splits")
+    starts = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(list(_chain(outlines)))))
+    parts = lines.drop("file").join(starts, "split").mapInArrow(_join_lines, _PARTS)
+
+    # Only headers and the few records that cross a boundary take the way through a shuffle.
+    folder = scratch_folder(spark, "records")
+    parts.write.partitionBy("kind").parquet(folder)
+    parts = spark.read.schema(_PARTS).parquet(folder)
+    mended = (
+        parts.where(F.col("kind") != "record")
+        .withColumn("order", F.struct("start", "piece_no"))
+        .groupBy("kind", "file_no", "pos")
+        .agg(separated(collect_in_order(F.col("text"), "order")).alias("text"))
+    )
+    records = parts.where(F.col("kind") == "record").select("pos", "text")
+    return (
+        mended.where(F.col("kind") == "header").select("text"),
+        records.union(mended.where(F.col("kind") == "fragment").select("pos", "text")),
+    )
+
+
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split, for a start outside and inside quotes: how it ends, and how many records begin in it."""
+    for pieces in _splits(batches):
+        ends_inside, n_records = [False, True], [0, 0]
+        for piece in pieces:
+            endings = _endings(piece)
+            for guess in range(2):
+                states = _states(endings, ends_inside[guess])
+                ends_inside[guess] = bool(states[-1])
+                n_records[guess] += int((~states[:-1] & _filled(piece)).sum())
+        (place,) = piece.select(["split", "file", "start"])[:1].to_pylist()
+        yield pa.RecordBatch.from_pylist([{**place, "ends_inside": ends_inside, "n_records": n_records}])
+
+
+def _chain(outlines: pa.Table) -> Iterator[dict]:
+    """Per split: whether it starts ``inside`` quotes, and the ``last_pos`` given out before it.
+
+    A file's header takes the ``header_pos`` just before the file's first record.
+    """
+    in_order = outlines.sort_by([("file", "ascending"), ("start", "ascending")]).to_pylist()
+    header_pos = 0
+    for file_no, (_, splits) in enumerate(groupby(in_order, key=lambda split: split["file"])):
+        file = {"file_no": file_no, "header_pos": header_pos}
+        inside, last_pos = False, header_pos - 1
+        for split in splits:
+            yield {"split": split["split"], **file, "inside": inside, "last_pos": last_pos}
+            inside, last_pos = split["ends_inside"][inside], last_pos + split["n_records"][inside]
+        header_pos = max(header_pos, last_pos)
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each piece as whole records, fragments of records, and (fragments of) headers."""
+    for pieces in _splits(batches):
+        for piece_no, piece in enumerate(pieces):
+            if piece_no == 0:
+                inside, last_pos = piece["inside"][0].as_py(), piece["last_pos"][0].as_py()
+            states = _states(_endings(piece), inside)
+            numbers = last_pos + np.cumsum(~states[:-1] & _filled(piece))
+            inside, last_pos = bool(states[-1]), numbers[-1]
+
+            kept = np.flatnonzero(states[:-1] | _filled(piece))
+            pos, firsts, sizes = np.unique(numbers[kept], return_index=True, return_counts=True)
+            cut = states[kept[firsts]] | states[kept[firsts + sizes - 1] + 1]
+            kind = np.select([pos == piece["header_pos"][0].as_py(), cut], ["header", "fragment"], "record")
+            text = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), narrowed(piece["line"]).take(kept)), "\n")
+            yield pa.record_batch(
+                {
+                    "file_no": piece["file_no"][: len(pos)],
+                    "start": piece["start"][: len(pos)],
+                    "piece_no": np.full(len(pos), piece_no),
+                    "pos": pos,
+                    "text": text,
+                    "kind": kind,
+                }
+            )
+
+
+def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """A task's lines split by split, each as the pieces of batches that it lies in."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
+            yield from (batch[first:end] for first, end in pairwise([0, *changes, batch.num_rows]))
+
+    return (group for _, group in groupby(pieces(), key=lambda piece: piece["split"][0].as_py()))
+
+
+def _endings(piece: pa.RecordBatch) -> list[tuple[bool, bool]]:
+    matches = (pc.match_substring_regex(piece["line"], pattern) for pattern in _ENDS_INSIDE)
+    return list(zip(*(np.asarray(flags).tolist() for flags in matches), strict=True))
+
+
+def _states(endings: list[tuple[bool, bool]], inside: bool) -> np.ndarray:
+    """Whether a quote is open before each line, and then after the last."""
+    return np.fromiter(accumulate(endings, lambda is_open, ending: ending[is_open], initial=inside), bool)
+
+
+def _filled(piece: pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(piece["line"]).to_numpy() > 0

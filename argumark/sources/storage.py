@@ -10,7 +10,8 @@ class Storage:
     """The Hadoop file system of ``root``, with the session's configuration and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self, path: str) -> str:
@@ -24,7 +25,11 @@ class Storage:
         """What ``folder`` holds; nothing if it does not exist."""
         if not self.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+        # The array comes over as the one text "{path,path}", where a loop would call the JVM several times per entry.
+        parent = self._system.makeQualified(self._path(folder))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(parent))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{parent.toString()}/")[1:]
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file; an existing one is an error."""

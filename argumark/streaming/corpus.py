@@ -1,7 +1,7 @@
 """Scoring a corpus while its discourses and essay files are still being delivered.
 
 Either may come first, by any margin. A stream-stream join would therefore keep every discourse in its state for
-ever, and all of one essay in one task. Here a discourse is kept only until its essay arrives.
+ever, and all of one essay in one task. Here only a discourse that comes early is kept, and only until its essay does.
 """
 
 from pyspark.sql import DataFrame
@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from argumark.models.model import Model
-from argumark.operators.essays import attach_essays, essays_from_files, with_text
+from argumark.operators.essays import attach_essays, essays_from_files, used_by, with_text
+from argumark.operators.ordering import last_per_key
 from argumark.operators.scoring import essay_contexts, with_scores
 from argumark.operators.templates import append_tables
 from argumark.schemas import SCORE_FIELDS, SCORES
-from argumark.sources.keyed_table import KeyedTable
+from argumark.sources.keyed_table import COMPACT_AFTER
 from argumark.sources.outputs import Output
 from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, cached, follow, start
 
-_KEY_COLUMNS = ("pos", "essay_id", "discourse_id")
-_WAITING = "pos bigint, essay_id string, discourse_id string, discourse_text string"
+_ROW = ("pos", "essay_id", "discourse_id", "discourse_text")
+_EARLY = "pos bigint, essay_id string, discourse_id string, discourse_text string"
 _SCORED = f"pos bigint, essay_id string, discourse_id string, {SCORE_FIELDS}"
-_CONTEXTS = "essay_id string, modified_at timestamp, context binary"
+_CONTEXTS = "essay_id string, context binary"
 
 
 def stream_corpus_scoring(
@@ -33,32 +34,19 @@ def stream_corpus_scoring(
 ) -> StreamingQuery:
     """Score each discourse once its essay is there; see ``read_corpus_scores`` and ``read_waiting``.
 
-    The sources receive files in the layouts of the ``discourses`` and ``essay_files`` tables. Essays are kept
-    tokenized, so a restart must use the same tokenizer.
+    The sources receive files in the layouts of the ``discourses`` and ``essay_files`` tables. An essay that is
+    delivered again in a later batch is ignored. Essays are kept tokenized, so a restart must use the same tokenizer.
     """
+    discourses = with_text(follow(output.spark, discourse_source, "discourses", settings))
+    essays = essays_from_files(follow(output.spark, essay_source, "essay_files", settings))
+    contexts = essay_contexts(essays, model, keep=["modified_at"]).select("essay_id", "context", "modified_at")
 
     def handle(arrivals: DataFrame, output: Output) -> None:
         is_essay = F.col("pos").isNull()
-        table = KeyedTable(output / "contexts", _CONTEXTS, key=("essay_id",), version=("modified_at",))
-        new_contexts = arrivals.where(is_essay).select("essay_id", "modified_at", "context")
-        table.upsert(new_contexts)
-        open_rows = read_waiting(output).union(arrivals.where(~is_essay).select(*_KEY_COLUMNS, "discourse_text"))
-        contexts = table.current(table.read(matching=open_rows).unionByName(new_contexts))
-        is_scored = F.col("effective").isNotNull()
-        outcomes = with_scores(attach_essays(open_rows, contexts), model).select(
-            *_KEY_COLUMNS, F.when(~is_scored, F.col("discourse_text")).alias("discourse_text"), *SCORES
-        )
-        with cached(outcomes):
-            (output / "scores").append(outcomes.where(is_scored).drop("discourse_text"))
-            (output / "waiting").replace(outcomes.where(~is_scored).drop(*SCORES))
+        new_contexts = last_per_key(arrivals.where(is_essay).select(*contexts.columns), ["essay_id"], ["modified_at"])
+        _match(arrivals.where(~is_essay).select(*_ROW), new_contexts.drop("modified_at"), model, output)
 
-    discourses = with_text(follow(output.spark, discourse_source, "discourses", settings))
-    essays = essays_from_files(follow(output.spark, essay_source, "essay_files", settings))
-    arrivals = append_tables(
-        discourses.select(*_KEY_COLUMNS, "discourse_text"),
-        essay_contexts(essays, model, keep=["modified_at"]).select("essay_id", "modified_at", "context"),
-    )
-    return start(arrivals, handle, output, checkpoint, settings)
+    return start(append_tables(discourses.select(*_ROW), contexts), handle, output, checkpoint, settings)
 
 
 def read_corpus_scores(output: Output) -> DataFrame:
@@ -67,4 +55,19 @@ def read_corpus_scores(output: Output) -> DataFrame:
 
 def read_waiting(output: Output) -> DataFrame:
     """The discourses whose essay file has not arrived yet."""
-    return (output / "waiting").read(_WAITING)
+    return (output / "early").read(_EARLY).join((output / "contexts").read(_CONTEXTS), "essay_id", "left_anti")
+
+
+def _match(new_rows: DataFrame, new_contexts: DataFrame, model: Model, output: Output) -> None:
+    """Score a batch's discourses whose essay is known, and the earlier ones that its essays release."""
+    known, early = (output / "contexts").read(_CONTEXTS), output / "early"
+    new_contexts = (output / "contexts").append(new_contexts.join(known, "essay_id", "left_anti"))
+    released = early.read(_EARLY).join(new_contexts, "essay_id", "left_semi")
+    with cached(used_by(known, new_rows).union(new_contexts)) as contexts:
+        scored = with_scores(attach_essays(released.unionByName(new_rows), contexts, "inner"), model)
+        (output / "scores").append(scored.select("pos", "essay_id", "discourse_id", *SCORES))
+        unmatched = attach_essays(new_rows, contexts, "left_anti")
+        if len(early.folders()) < COMPACT_AFTER:
+            early.append(unmatched)
+        else:
+            early.replace(read_waiting(output).join(new_contexts, "essay_id", "left_anti").unionByName(unmatched))

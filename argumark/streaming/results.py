@@ -15,7 +15,8 @@ from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, cached,
 
 _CURRENT_FILES = (
     "essay_id string, run_id bigint, write_id bigint, written_at timestamp, "
-    "records array<struct<record_no bigint, discourse_id string, Ineffective double, Adequate double, Effective double>>"
+    "records array<struct<record_no bigint, discourse_id string, "
+    "Ineffective double, Adequate double, Effective double>>"
 )
 _FINISHES = "run_id bigint, essay_id string, n_rows bigint, finished_at timestamp"
 _PROGRESS = "run_id bigint, hour_start timestamp, n_essays bigint, n_rows bigint, essays_left bigint"

@@ -31,9 +31,8 @@ def stream_revision_sessions(
         stored = table.read(matching=submissions).select("essay_id", F.inline("sessions"))
         sessions = _merge_spans(_spans(submissions, gap).unionByName(stored), gap)
         session = F.struct("started_at", "ended_at", "n_submissions", "last_submission_id")
-        table.upsert(
-            sessions.groupBy("essay_id").agg(F.sum("n_submissions").alias("n_seen"), F.collect_list(session).alias("sessions"))
-        )
+        per_essay = F.sum("n_submissions").alias("n_seen"), F.collect_list(session).alias("sessions")
+        table.upsert(sessions.groupBy("essay_id").agg(*per_essay))
 
     parsed = parse_submissions(follow(output.spark, source, "submissions", settings))
     submissions = without_redeliveries(parsed.where(valid()).select("submission_id", "essay_id", "received_at"))

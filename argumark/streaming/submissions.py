@@ -103,16 +103,15 @@ def read_hourly_scores(output: Output) -> DataFrame:
 
 def _with_type_groups(parsed: DataFrame) -> DataFrame:
     """Mark a submission's first entry of each type group. Counting the marks replaces a count of distinct values."""
+    groups = F.transform("entries.discourse_type", known_type_or_other)
+    first_entries = F.transform(F.array_distinct("_groups"), lambda group: F.array_position("_groups", group))
 
-    def marked(entry: Column, index: Column) -> Column:
-        group = known_type_or_other(entry["discourse_type"])
-        first = F.get("_first_places", F.array_position("_groups", group).cast("int") - 1) == index + 1
+    def marked(entry: Column, group: Column) -> Column:
+        first = F.array_contains("_first_entries", entry["entry_no"])
         return entry.withField("type_group", group).withField("first_of_group", first)
 
-    all_groups = F.transform("entries.discourse_type", known_type_or_other)
-    grouped = computed_once(parsed, _groups=F.array_distinct(all_groups))
-    placed = computed_once(grouped, _first_places=F.transform("_groups", lambda group: F.array_position(all_groups, group)))
-    return placed.withColumn("entries", F.transform("entries", marked))
+    grouped = computed_once(computed_once(parsed, _groups=groups), _first_entries=first_entries)
+    return grouped.withColumn("entries", F.zip_with("entries", "_groups", marked))
 
 
 def _latest_table(output: Output) -> KeyedTable:

@@ -4,7 +4,9 @@ Both jobs run the model once, search on its stored outputs, and save the adjuste
 """
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,61 +25,45 @@ from argumark.training.solver import Curvature, minimize
 
 TEMPERATURE_RANGE = (0.05, 20.0)
 
+# Where a loss runs straight, dividing by this in place of its curvature steps to the end of the allowed range.
+_LEAST_BEND = 1e-30
+
 
 def fit_temperature(rated: DataFrame, essays: DataFrame, model: Model, output: Output) -> DataFrame:
     """Per checkpoint, the divisor of its logits that gives the least log loss. It never changes a top class."""
     ones = np.ones(len(model.checkpoints))
-    untempered = _with_temperatures(model, ones)
-    rows = rated_rows(rated, essays, untempered).select("label", inference.fold_logits(untempered).alias("folds"))
-    logits = rows.select("label", F.posexplode("folds").alias("fold", "logits")).select("label", "fold", "logits.*")
-    gaps = materialize(logits.select("fold", *((F.col(name) - score_of(F.col("label"))).alias(name) for name in SCORES)))
-
-    # The search is for the factors 1 / temperature, in which the loss is convex.
-    limits = 1 / TEMPERATURE_RANGE[1], 1 / TEMPERATURE_RANGE[0]
-
-    def evaluate(factors: np.ndarray) -> Curvature:
-        _, loss, slope, bend = _tempered_losses(gaps, factors[:, None])[..., 0]
-        return Curvature(loss.sum(), slope, np.diag(bend))
-
-    def within_limits(factors: np.ndarray, at: Curvature) -> np.ndarray:
-        return (factors - at.gradient / np.maximum(at.hessian.diagonal(), 1e-30)).clip(*limits)
-
-    # It starts from the last of a few trials at which the loss is not yet rising.
-    trials = np.geomspace(*limits, 7)
-    slopes = _tempered_losses(gaps, np.outer(ones, trials))[2]
-    start = np.where(slopes.any(axis=1), np.where(slopes <= 0, trials, limits[0]).max(axis=1), 1.0)
-    temperatures = (1 / minimize(evaluate, start, within_limits)[0]).clip(*TEMPERATURE_RANGE)
-
+    gaps = materialize(_logit_gaps(rated, essays, _with_temperatures(model, ones)))
+    temperatures = (1 / _best_factors(gaps, len(ones))).clip(*TEMPERATURE_RANGE)
     save_model(_with_temperatures(model, temperatures), output / "model")
+
     counts, losses, _, _ = _tempered_losses(gaps, np.column_stack([ones, 1 / temperatures]))
-    before, after = (pa.array(loss, mask=counts[:, 0] == 0) for loss in losses.T)
-    columns = [np.arange(len(ones)), counts[:, 0].astype(np.int64), temperatures, before, after]
-    return rated.sparkSession.createDataFrame(pa.table(columns, ["fold", "n_rows", "temperature", "loss_before", "loss_after"]))
+    n_rows = counts[:, 0].astype(np.int64)
+    table = {
+        "fold": np.arange(len(ones)),
+        "n_rows": n_rows,
+        "temperature": temperatures,
+        "loss_before": pa.array(losses[:, 0], mask=n_rows == 0),
+        "loss_after": pa.array(losses[:, 1], mask=n_rows == 0),
+    }
+    return rated.sparkSession.createDataFrame(pa.table(table))
 
 
 def fit_fold_weights(rated: DataFrame, essays: DataFrame, model: Model, output: Output) -> DataFrame:
     """The shares in which the checkpoints' scores blend to the least log loss."""
-    n_folds = len(model.checkpoints)
     scored = rated_rows(rated, essays, model).select("label", inference.fold_scores(model).alias("folds"))
-    hits = materialize(scored.select(F.transform("folds", lambda fold: score_of(F.col("label"), fold)).alias("hits")))
-
-    def blend(weights: np.ndarray) -> Column:
-        return sum(F.col("hits")[fold] * float(weight) for fold, weight in enumerate(weights))
-
-    def evaluate(weights: np.ndarray) -> Curvature:
-        mixed = F.col("mixed")
-        ratios = [F.when(mixed >= SMALLEST_PROBABILITY, F.col("hits")[fold] / mixed).otherwise(0.0) for fold in range(n_folds)]
-        terms = [log_loss(mixed), *ratios, *(a * b for a, b in itertools.product(ratios, ratios))]
-        means = _means(hits.withColumn("mixed", blend(weights)), terms)
-        return Curvature(means[0], -means[1 : n_folds + 1], means[n_folds + 1 :].reshape(n_folds, n_folds))
-
-    equal = np.full(n_folds, 1 / n_folds)
-    weights = minimize(evaluate, equal, _lowest_blend)[0].clip(0, 1)
-    weighted = (replace(head, blend_weight=weight) for head, weight in zip(model.heads, weights.tolist(), strict=True))
-    save_model(model.with_heads(weighted), output / "model")
+    folds = range(len(model.checkpoints))
+    label_scores = materialize(
+        scored.select(*(score_of(F.col("label"), F.col("folds")[fold]).alias(f"fold_{fold}") for fold in folds))
+    )
+    equal = np.full(len(folds), 1 / len(folds))
+    weights = minimize(partial(_blend_loss, label_scores), equal, _lowest_blend)[0].clip(0, 1).tolist()
+    heads = (replace(head, blend_weight=weight) for head, weight in zip(model.heads, weights, strict=True))
+    save_model(model.with_heads(heads), output / "model")
+
+    blends = {"loss_equal": equal, "loss_fitted": weights}
     return (
-        hits.agg(F.avg(log_loss(blend(equal))).alias("loss_equal"), F.avg(log_loss(blend(weights))).alias("loss_fitted"))
-        .select(F.posexplode(F.lit(weights.tolist())).alias("fold", "weight"), "loss_equal", "loss_fitted")
+        label_scores.agg(*(F.avg(log_loss(_blend(shares))).alias(name) for name, shares in blends.items()))
+        .select(F.posexplode(F.lit(weights)).alias("fold", "weight"), *blends)
         .withColumn("fold", F.col("fold").cast("long"))
     )
 
@@ -87,11 +73,36 @@ def _with_temperatures(model: Model, temperatures: np.ndarray) -> Model:
     return model.with_heads(replace(head, temperature=temperature) for head, temperature in pairs)
 
 
+def _logit_gaps(rated: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
+    """One row per rated row and ``fold``, with each class's logit less that of the row's label."""
+    rows = rated_rows(rated, essays, model).select("label", inference.fold_logits(model).alias("folds"))
+    logits = F.col("logits")
+    gaps = ((logits[name] - score_of(F.col("label"), logits)).alias(name) for name in SCORES)
+    return rows.select("label", F.posexplode("folds").alias("fold", "logits")).select("fold", *gaps)
+
+
+def _best_factors(gaps: DataFrame, n_folds: int) -> np.ndarray:
+    """Each fold's best 1 / temperature. In these factors the loss is convex."""
+    limits = 1 / TEMPERATURE_RANGE[1], 1 / TEMPERATURE_RANGE[0]
+
+    def evaluate(factors: np.ndarray) -> Curvature:
+        _, loss, slope, bend = _tempered_losses(gaps, factors[:, None])[..., 0]
+        return Curvature(loss.sum(), slope, np.diag(bend))
+
+    def within_limits(factors: np.ndarray, at: Curvature) -> np.ndarray:
+        return (factors - at.gradient / np.maximum(at.hessian.diagonal(), _LEAST_BEND)).clip(*limits)
+
+    # The search starts from the last of a few trials at which the loss is not yet rising, or from 1 if it is flat.
+    trials = np.tile(np.geomspace(*limits, 7), (n_folds, 1))
+    _, _, slopes, _ = _tempered_losses(gaps, trials)
+    start = np.where(slopes <= 0, trials, limits[0]).max(axis=1)
+    return minimize(evaluate, np.where(slopes.any(axis=1), start, 1.0), within_limits)[0]
+
+
 def _tempered_losses(gaps: DataFrame, factors: np.ndarray) -> np.ndarray:
     """What multiplying a fold's logits by each factor in its row of ``factors`` gives, as four matrices of that shape.
 
-    They hold the row count, the mean loss, and its first two derivatives by the factor. ``gaps`` has each class's
-    logit less that of the row's label.
+    They hold the row count, the mean loss, and its first two derivatives by the factor.
     """
     factor, largest = F.col("factor"), F.greatest(*SCORES)
     shifted = [gap - largest for gap in score_columns()]
@@ -104,8 +115,17 @@ def _tempered_losses(gaps: DataFrame, factors: np.ndarray) -> np.ndarray:
     return table
 
 
-def _means(rows: DataFrame, terms: list[Column]) -> np.ndarray:
-    return np.array([mean or 0.0 for mean in rows.agg(*map(F.avg, terms)).first()])
+def _blend(weights: Sequence[float]) -> Column:
+    return sum(F.col(f"fold_{fold}") * float(weight) for fold, weight in enumerate(weights))
+
+
+def _blend_loss(label_scores: DataFrame, weights: np.ndarray) -> Curvature:
+    mixed = F.col("mixed")
+    ratios = [F.when(mixed >= SMALLEST_PROBABILITY, F.col(name) / mixed).otherwise(0) for name in label_scores.columns]
+    terms = [log_loss(mixed), *ratios, *(a * b for a, b in itertools.product(ratios, ratios))]
+    means = label_scores.withColumn("mixed", _blend(weights)).agg(*map(F.avg, terms)).first()
+    (loss,), slopes, bends = np.split(np.array([mean or 0.0 for mean in means]), [1, 1 + len(weights)])
+    return Curvature(loss, -slopes, bends.reshape(len(weights), -1))
 
 
 def _lowest_blend(weights: np.ndarray, at: Curvature) -> np.ndarray:
@@ -120,6 +140,6 @@ def _lowest_blend(weights: np.ndarray, at: Curvature) -> np.ndarray:
         if slopes[giver] - slopes[taker] < 1e-14:
             break
         bend = at.hessian[giver, giver] + at.hessian[taker, taker] - 2 * at.hessian[giver, taker]
-        moved = min(target[giver], (slopes[giver] - slopes[taker]) / max(bend, 1e-30))
+        moved = min(target[giver], (slopes[giver] - slopes[taker]) / max(bend, _LEAST_BEND))
         target[[giver, taker]] += -moved, moved
     return target

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from argumark.functions.arrow import arrow_column
 from argumark.functions.words import split_tokens
-from argumark.operators.essays import attach_essays, with_text
+from argumark.operators.essays import attach_to_texts, with_text
 from argumark.operators.ratings import deal_essays
 from argumark.schemas import DISCOURSE_TYPES
 from argumark.session import materialize
@@ -29,12 +29,11 @@ _WEIGHTS = tuple(name.lower().replace(" ", "_") for name in DISCOURSE_TYPES)
 
 def suggest_discourse_types(discourses: DataFrame, output: Output) -> DataFrame:
     """Suggest a type for every passage, from a model that has not seen its essay. Saves ``type_models``."""
-    rows = with_text(discourses)
     given = F.when(F.col("discourse_type").isin(*DISCOURSE_TYPES), F.col("discourse_type"))
     rows = materialize(
-        attach_essays(rows, deal_essays(rows, N_FOLDS), "inner").select(
-            "pos", "essay_id", given.alias("given_type"), "holdout_fold", text_features("discourse_text").alias("features")
-        )
+        attach_to_texts(discourses, deal_essays(with_text(discourses), N_FOLDS))
+        .withColumns({"given_type": given, "features": text_features("discourse_text")})
+        .select("pos", "essay_id", "given_type", "holdout_fold", "features")
     )
     return predict_types(rows, (output / "type_models").replace(_train(rows)))
 
@@ -48,9 +47,11 @@ def text_features(text: Column | str) -> Column:
         hashes = np.array([zlib.crc32(token.lower().encode()) for token in distinct.dictionary.to_pylist()], int)
         pairs = np.sort(tokens.value_parent_indices().to_numpy() * N_FEATURES + hashes[distinct.indices] % N_FEATURES)
         rows, features = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], N_FEATURES)
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), features.astype(np.int32))
+        starts = np.searchsorted(rows, np.arange(len(texts) + 1))
+        with_prior = np.insert(features.astype(np.int32), starts[:-1], _PRIOR)
+        return pa.ListArray.from_arrays(starts + np.arange(len(starts)), with_prior)
 
-    return F.array_append(arrow_column("hash_tokens", hash_tokens, "array<int>", text), _PRIOR)
+    return arrow_column("hash_tokens", hash_tokens, "array<int>", text)
 
 
 def predict_types(rows: DataFrame, models: DataFrame) -> DataFrame:

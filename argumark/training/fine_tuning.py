@@ -10,13 +10,13 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from argumark.functions.arrow import narrowed
 from argumark.functions.scores import log_loss, score_of, top_class
 from argumark.models.encoders import EmbeddingEncoder
-from argumark.models.model import Checkpoint, Head, Model, softmax
+from argumark.models.model import Checkpoint, Model, softmax
 from argumark.models.store import as_stored, save_model
 from argumark.models.tokens import TokenBatch
 from argumark.operators import inference
@@ -49,13 +49,13 @@ def fine_tune(
     save_model(tuned, output / "model")
 
     stages = {"before": model, "after": tuned}
-    scored = rows.withColumns({stage: inference.fold_scores(version) for stage, version in stages.items()})
-    unseen = {stage: F.get(stage, "holdout_fold") for stage in stages}
-    label = F.col("label")
+    scored = rows.withColumns({stage: _held_out_scores(version) for stage, version in stages.items()})
+    losses = {stage: log_loss(score_of(F.col("label"), F.col(stage))) for stage in stages}
+    hits = {stage: (top_class(F.col(stage)) == F.col("label")).cast("double") for stage in stages}
     return scored.groupBy(F.col("holdout_fold").alias("fold")).agg(
         F.count("*").alias("n_held_out"),
-        *(F.avg(log_loss(score_of(label, scores))).alias(f"loss_{stage}") for stage, scores in unseen.items()),
-        *(F.avg((top_class(scores) == label).cast("double")).alias(f"accuracy_{stage}") for stage, scores in unseen.items()),
+        *(F.avg(loss).alias(f"loss_{stage}") for stage, loss in losses.items()),
+        *(F.avg(hit).alias(f"accuracy_{stage}") for stage, hit in hits.items()),
     )
 
 
@@ -69,10 +69,10 @@ def with_parameters(checkpoint: Checkpoint, vector: np.ndarray) -> Checkpoint:
     """The inverse of ``parameters``. The new checkpoint is a view of ``vector`` and follows its changes."""
     encoder, head = checkpoint.encoder, checkpoint.head
     embeddings, weights, bias = np.split(vector, [encoder.embeddings.size, len(vector) - len(head.bias)])
-    return replace(
-        checkpoint,
-        encoder=EmbeddingEncoder(encoder.token_ids, embeddings.reshape(encoder.embeddings.shape, order="F"), encoder.batch_size),
-        head=Head(weights.reshape(head.weights.shape), bias, head.classes, head.temperature),
+    embeddings = embeddings.reshape(encoder.embeddings.shape, order="F")
+    return Checkpoint(
+        EmbeddingEncoder(encoder.token_ids, embeddings, encoder.batch_size),
+        replace(head, weights=weights.reshape(head.weights.shape), bias=bias),
     )
 
 
@@ -88,6 +88,20 @@ def loss_gradient(checkpoint: Checkpoint, inputs: TokenBatch, labels: np.ndarray
     return np.concatenate([by_embedding.ravel("F"), (errors.T @ pooled).ravel(), errors.sum(axis=0)])
 
 
+def _held_out_scores(model: Model) -> Column:
+    """Each row's scores by the one checkpoint that does not train on it."""
+
+    def score_held_out(model: Model, texts: pa.Array, contexts: pa.Array, folds: pa.Array) -> pa.Array:
+        inputs, scores = inference.model_inputs(model, texts, contexts), np.empty((len(texts), len(CLASSES)))
+        for fold, checkpoint in enumerate(model.checkpoints):
+            own = folds.to_numpy() == fold
+            scores[own] = checkpoint.scores(inputs.select(own))
+        return inference.score_array(scores)
+
+    columns = "discourse_text", "context", "holdout_fold"
+    return inference.model_udf(model, score_held_out, inference.SCORE_STRUCT, *columns)
+
+
 def _train_epoch(rows: DataFrame, model: Model, rate: float) -> Model:
     shared = rows.sparkSession.sparkContext.broadcast(model)
     start = np.array([parameters(checkpoint) for checkpoint in model.checkpoints])

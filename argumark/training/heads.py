@@ -50,7 +50,7 @@ def fit_heads(examples: DataFrame, n_heads: int, width: int, penalty: float) ->
 
 
 def refit_head(rated: DataFrame, essays: DataFrame, model: Model, output: Output, penalty: float = 5e-6) -> DataFrame:
-    """Fit a new head for the first encoder to the human ratings. Returns its coefficients; the last term is the bias."""
+    """Fit the first encoder a new head on the human ratings. Returns its coefficients; the last term is the bias."""
     encoder = model.checkpoints[0].encoder
     examples = rated_rows(rated, essays, model).select(
         F.lit(0).alias("head_no"), inference.pooled_vector(model).alias("vector"), _label_target()

@@ -54,7 +54,9 @@ def _weighted_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return as_matrix(sample["vector"]), np.maximum(sample["count"].to_numpy(), threshold)
 
 
-def _refine(points: DataFrame, sample: np.ndarray, weights: np.ndarray, n_clusters: int) -> tuple[np.ndarray, np.ndarray]:
+def _refine(
+    points: DataFrame, sample: np.ndarray, weights: np.ndarray, n_clusters: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's passes over all points. Gives the anchors that decide membership, and their members' means."""
     if not len(sample):
         return np.empty((0, 1)), np.empty((0, 1))

@@ -25,8 +25,8 @@ class PlainModel:
 
     def logits(self, text: str, fold: int = 0, max_length: int = 512) -> np.ndarray:
         """In result order."""
-        head = self.heads[fold]
-        adequate, effective, ineffective = np.array(head["weights"]) @ self.pooled(text, fold, max_length) + head["bias"]
+        head, pooled = self.heads[fold], self.pooled(text, fold, max_length)
+        adequate, effective, ineffective = np.array(head["weights"]) @ pooled + head["bias"]
         return np.array([ineffective, adequate, effective])
 
     def scores(self, discourse: str, essay: str, fold: int = 0, max_length: int = 512) -> np.ndarray:

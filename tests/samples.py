@@ -89,7 +89,9 @@ def _arrow(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 
 def _awkward_rows() -> dict[str, list[tuple]]:
     essay_ids = ["007", "7", "", "../up", "_x", "\N{SLIGHTLY SMILING FACE}", "\N{REPLACEMENT CHARACTER}", "a.txt", None]
-    crowd = [(10**12 + 70_001 * n, f"c{n % 250}", "crowd", prose(3, n % 40), DISCOURSE_TYPES[n % 3]) for n in range(560)]
+    crowd = [
+        (10**12 + 70_001 * n, f"c{n % 250}", "crowd", prose(3, n % 40), DISCOURSE_TYPES[n % 3]) for n in range(560)
+    ]
     edges = [(-1 - n, f"e{n}", "long", text, "Claim") for n, text in enumerate([*AWKWARD_TEXTS, None])]
     named = [(-(2**63) + n, None, essay_id, prose(4, n), None) for n, essay_id in enumerate(essay_ids)]
     labels = ["Effective", "Ineffective", "Adequate", "effective", None]
@@ -167,12 +169,13 @@ def _awkward_submissions() -> list[tuple]:
 
 def _awkward_results(crowd: list[tuple]) -> list[tuple]:
     full = RESULT_HEADER + "".join(f"{row[1]},0.25,.25,5e-1\n" for row in crowd)
+    odd_numbers = "e15,+1.,0,-0\ne14,1e999,nan,0x1\ne13, 0.5,0.5,0\ne0,1,0,0\ne11,1d,2,-1\n"
     files = [
         (1, "crowd_sample.csv", 130, full),
         (1, "crowd_sample.csv", 10, full),
         (2, "crowd_sample.csv", 130, full[: len(full) // 2]),
         (2, "crowd_sample.csv", 500, full + '"'),
-        (1, "long_sample.csv", 5, RESULT_HEADER + "e0,+1.,0,-0\ne1,1e999,nan,0x1\ne2, 0.5,0.5,0\ne9,1,0,0\ne4,1d,2,-1\n"),
+        (1, "long_sample.csv", 5, RESULT_HEADER + odd_numbers),
         (1, "007_sample.csv", 8, "Effective,Adequate,Ineffective,discourse_id\n0.2,0.2,0.2,\n"),
         (3, "_sample.csv", 8, ""),
         (3, "final.csv", 8, full),

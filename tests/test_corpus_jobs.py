@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import numpy as np
 import pytest
 
 from argumark.cli import main
@@ -71,11 +70,12 @@ def test_the_ensemble_fills_the_template_in_input_order(run, output, plain):
     run("score-ensemble", discourses=UPLOAD_HEADER + SCORABLE, template=RESULT_HEADER + "t1,0,0,0\nt2,0,0,0\n")
     _, *records = csv_rows((output / "predictions").latest())
     assert [record[0] for record in records] == ["t1", "t2", "d3"]
-    assert numbers(records[1][1:]) == pytest.approx(np.mean([plain.scores("NA", "", fold) for fold in range(3)], axis=0))
+    assert numbers(records[1][1:]) == pytest.approx(sum(plain.scores("NA", "", fold) for fold in range(3)) / 3)
 
 
 def test_a_template_keeps_its_other_columns_and_their_order(run, output, plain):
-    files = {"discourses": UPLOAD_HEADER + SCORABLE, "template": "status,Effective,discourse_id,a.b\nx,9,t1,y\n,9,t2,z\n"}
+    template = "status,Effective,discourse_id,a.b\nx,9,t1,y\n,9,t2,z\n"
+    files = {"discourses": UPLOAD_HEADER + SCORABLE, "template": template}
     run("score-table", **files)
     header, first, second = csv_rows((output / "predictions").latest())
     assert header == ["status", "Effective", "discourse_id", "a.b", "Ineffective", "Adequate"]

@@ -106,7 +106,8 @@ def test_daily_sketches_estimate_days_weeks_and_any_range(awkward, output):
 
 def test_the_bootstrap_agrees_with_the_standard_error_over_essays(medium, ensemble):
     sql = """WITH @predictions SELECT model, list([n_rows, loss])
-             FROM (SELECT model, count(*) AS n_rows, sum(-ln(label_score)) AS loss FROM predictions GROUP BY model, essay_id)
+             FROM (SELECT model, count(*) AS n_rows, sum(-ln(label_score)) AS loss
+                   FROM predictions GROUP BY model, essay_id)
              GROUP BY model"""
     totals = dict(zip(*run_sql(medium.path, sql).to_pydict().values(), strict=True))
     result = evaluation.bootstrap_log_loss(*medium.rated_corpus(), ensemble)

@@ -67,6 +67,7 @@ def test_a_salted_join_gives_every_task_a_like_share(spark, skewed):
 
 def test_entry_ids_are_distinct_and_well_formed_for_any_submission_id(spark):
     ids = [0, 1, 2**41 - 1, 2**41, -1, 2**63 - 1, -(2**63)]
-    pairs = frame(spark, "id bigint, entry bigint", [(id_, entry) for id_ in ids for entry in (1, 2**20 - 1, 2**20 + 1)])
+    entries = [1, 2**20 - 1, 2**20 + 1]
+    pairs = frame(spark, "id bigint, entry bigint", [(id_, entry) for id_ in ids for entry in entries])
     assigned = pairs.select(entry_id(F.col("id"), F.col("entry")).alias("id"))
     assert assigned.where(F.col("id").rlike("^[a-z0-9]{12}$")).distinct().count() == 21

@@ -68,7 +68,8 @@ def test_a_sentence_piece_tokenizer_puts_one_separator_between_the_sides():
     name = "piece_bpe_32k.model"
     tokenizer = SentencePieceTokenizer(tokenizer_file(name).read_bytes(), SPECIAL[name])
     encode = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(name))).encode
-    assert framed(tokenizer, "Cars pollute.", "Buses help.") == [1, *encode("Cars pollute."), 2, *encode("Buses help."), 2]
+    discourse, essay = "Cars pollute.", "Buses help."
+    assert framed(tokenizer, discourse, essay) == [1, *encode(discourse), 2, *encode(essay), 2]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])

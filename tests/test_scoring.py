@@ -37,10 +37,14 @@ def test_scores_equal_those_of_one_text_at_a_time(corpus, model, plain, max_leng
 
 
 def test_batching_changes_no_bit_of_a_score(spark, corpus, model):
-    encoder, head = model.checkpoints[0].encoder, model.heads[0]
-    one_by_one = replace(model, checkpoints=(Checkpoint(EmbeddingEncoder(encoder.token_ids, encoder.embeddings, 1), head),))
+    given = model.checkpoints[0].encoder
+    encoder = EmbeddingEncoder(given.token_ids, given.embeddings, batch_size=1)
+    one_by_one = replace(model, checkpoints=(Checkpoint(encoder, model.heads[0]),))
     usual = scores_of(corpus, model)
-    options = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.execution.arrow.useLargeVarTypes": "true"}
+    options = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+        "spark.sql.execution.arrow.useLargeVarTypes": "true",
+    }
     with configured(spark, options):
         np.testing.assert_array_equal(scores_of(corpus, one_by_one), usual)
 
@@ -93,7 +97,8 @@ def test_an_oversized_model_is_refused(spark, awkward, monkeypatch):
 def test_softmax_survives_large_logits_and_classes_get_their_names(spark):
     probabilities = vectors.softmax(F.lit([1000.0, 999.0, 998.0]))
     row = spark.range(1).select(*vectors.named_scores(probabilities)).first()
-    assert row.asDict() == pytest.approx({"ineffective": 0.090031, "adequate": 0.665241, "effective": 0.244728}, abs=1e-6)
+    expected = {"ineffective": 0.090031, "adequate": 0.665241, "effective": 0.244728}
+    assert row.asDict() == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_tie_at_nine_decimals_goes_to_the_earlier_class(spark):

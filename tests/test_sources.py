@@ -1,3 +1,4 @@
+import csv
 import os
 import random
 from pathlib import Path
@@ -11,9 +12,12 @@ from argumark.session import shared_folder
 from argumark.sources.csv_files import read_csv, write_csv
 from argumark.sources.folders import file_stem, read_essay_files, read_result_files, read_upload_files
 from argumark.sources.keyed_table import KeyedTable
+from argumark.sources.large_csv import read_records
 from argumark.sources.outputs import Output
-from tests.plain import csv_rows
-from tests.samples import AWKWARD_TEXTS, at, frame
+from tests.plain import csv_rows, plain_csv
+from tests.samples import AWKWARD_TEXTS, at, configured, frame
+
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
 
 
 def values(output: Output) -> list[int]:
@@ -79,6 +83,31 @@ def test_exported_csv_keeps_text_and_order_for_spark_and_for_other_readers(spark
     assert read_csv(spark, folder).collect() == [(a or None, b or None, n + 1) for n, (a, b) in enumerate(expected)]
 
 
+def test_a_large_csv_is_read_by_many_tasks_with_the_same_result(spark, tmp_path):
+    rows = [[(cell or "").replace("\r", "\n") for cell in row] for row in [*awkward_cells(), ("a\n\n" * 2000, "b")]]
+    for name, part in (("1.csv", rows[::-1]), ("2.csv", []), ("3.csv", rows)):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file).writerows([["a", "b.c"], *part])
+    with configured(spark, TINY_SPLITS):
+        read = read_csv(spark, str(tmp_path), large_file_bytes=0).orderBy("pos").collect()
+    assert read == [(a or None, b or None, n + 1) for n, (a, b) in enumerate(rows[::-1] + rows)]
+    assert read == read_csv(spark, str(tmp_path)).collect()
+
+    (tmp_path / "4.csv").write_text("b.c,a\n1,2\n")
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, str(tmp_path), large_file_bytes=0)
+
+
+def test_stray_quotes_do_not_shift_the_records_of_a_large_csv(spark, tmp_path):
+    # Made-up content in which quotes stand anywhere.
+    content = "".join(random.Random(4).choices(['"', ",", "\n", "a", " "], k=30_000)) + 'a",a"\n'
+    (tmp_path / "table.csv").write_text(content)
+    with configured(spark, TINY_SPLITS):
+        headers, records = read_records(spark, str(tmp_path))
+    found = [plain_csv(row.text)[0] for row in headers.collect() + records.orderBy("pos").collect()]
+    assert found == [[line] for line in plain_csv(content)[0]]
+
+
 def test_a_carriage_return_in_a_value_does_not_break_a_written_record(spark, output):
     rows = awkward_cells()
     written = csv_rows(write_csv(frame(spark, "a string, b string", rows), output))
@@ -93,7 +122,13 @@ def test_a_csv_with_the_wrong_header_is_refused(spark, tmp_path, header, message
 
 
 def test_an_essay_folder_is_read_whole_whatever_the_names(spark, tmp_path):
-    files = {"007.txt": "a\r\nb\n", "a b+c%20.v2.txt": "\N{BYTE ORDER MARK}x", "_x.txt": "y", "a:[b].txt": "z", "e.txt": ""}
+    files = {
+        "007.txt": "a\r\nb\n",
+        "a b+c%20.v2.txt": "\N{BYTE ORDER MARK}x",
+        "_x.txt": "y",
+        "a:[b].txt": "z",
+        "empty.txt": "",
+    }
     for name, content in {**files, "other.TXT": "no", "old.txt.bak": "no"}.items():
         (tmp_path / name).write_bytes(content.encode())
         os.utime(tmp_path / name, (0, at(5).timestamp()))
@@ -104,10 +139,11 @@ def test_an_essay_folder_is_read_whole_whatever_the_names(spark, tmp_path):
 
 def test_no_essay_id_leads_outside_the_target_folder(spark, output, tmp_path):
     ids = ["../up", "..%2Fup", "/tmp/absolute", "..", ".", "", "a\\b", "nul\0", "plain id+1.v2", "x" * 300, "x" * 301]
-    essays = frame(spark, "essay_id string, essay_text string", [(essay_id, f"{n}\n") for n, essay_id in enumerate(ids)])
+    texts = {essay_id: f"{number}\n" for number, essay_id in enumerate(ids)}
+    essays = frame(spark, "essay_id string, essay_text string", list(texts.items()))
     folder = Path(export_essays(essays, output))
     assert {file.parent for file in tmp_path.rglob("*.txt")} == {folder}
-    assert [(folder / f"{file_stem(essay_id)}.txt").read_text() for essay_id in ids] == [f"{n}\n" for n in range(len(ids))]
+    assert {essay_id: (folder / f"{file_stem(essay_id)}.txt").read_text() for essay_id in ids} == texts
     assert (folder / "plain id+1.v2.txt").exists()
 
 
@@ -117,4 +153,5 @@ def test_files_can_be_given_as_a_list_or_a_folder_and_keep_their_ids(spark, tmp_
         path.write_text("discourse_id\n")
     listed = read_result_files(spark, [str(path) for path in paths], run_id=4).collect()
     assert {(row.run_id, row.file_name) for row in listed} == {(4, path.name) for path in paths}
-    assert {row.write_id for row in listed} == {row.upload_id for row in read_upload_files(spark, str(tmp_path)).collect()}
+    in_folder = read_upload_files(spark, str(tmp_path)).collect()
+    assert {row.write_id for row in listed} == {row.upload_id for row in in_folder}

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from argumark.operators.essays import with_text
 from argumark.queries.statements import statement
 from argumark.streaming import corpus, results, sessions, submissions, uploads
 from argumark.streaming.runner import StreamSettings
@@ -87,10 +88,12 @@ def test_progress_does_not_depend_on_the_order_of_arrival(feed, expect, awkward,
     expect(results.read_run_progress(output), "stream_run_progress")
 
 
-def test_discourses_wait_for_their_essays(feed, expect, awkward, model, output):
-    feed(corpus.stream_corpus_scoring, ["discourses", "essay_files"], model, failing_at="waiting")
+@pytest.mark.parametrize("compact_after", [1, 100])
+def test_discourses_wait_for_their_essays(feed, expect, awkward, model, output, monkeypatch, compact_after):
+    monkeypatch.setattr(corpus, "COMPACT_AFTER", compact_after)
+    feed(corpus.stream_corpus_scoring, ["discourses", "essay_files"], model, failing_at="early")
     expect(corpus.read_corpus_scores(output), "stream_corpus_scoring")
-    orphans = awkward["discourses"].dropna(subset=["essay_id", "discourse_text"]).join(awkward.essays(), "essay_id", "anti")
+    orphans = with_text(awkward["discourses"]).join(awkward.essays(), "essay_id", "anti")
     assert_same_rows(corpus.read_waiting(output), orphans.drop("discourse_type"))
 
 

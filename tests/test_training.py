@@ -114,7 +114,8 @@ def test_the_student_is_nearer_to_the_ensemble_than_the_first_checkpoint_is(medi
     sizes, held_out = groups_of_essays(rows, "held_out"), np.array([row.held_out for row in rows])
     assert sizes[True] == sizes.total() // 5
     teacher, student = scores_by(ensemble), np.array([row[-3:] for row in rows])
-    learnt, first = ((teacher * np.log(teacher / scores)).sum(axis=1) for scores in (student, scores_by(ensemble.folds(0))))
+    learnt = (teacher * np.log(teacher / student)).sum(axis=1)
+    first = (teacher * np.log(teacher / scores_by(ensemble.folds(0)))).sum(axis=1)
     assert learnt[held_out].mean() < 0.5 * first[held_out].mean()
     assert learnt.mean() < 0.5 * first.mean()
     np.testing.assert_array_equal(scores_by(saved(output)), student)
@@ -157,7 +158,8 @@ def test_a_type_model_never_learns_from_its_own_essay(spark, output):
 def test_clusters_are_settled_tight_and_repeatable(medium, model, plain, output):
     result = topics.cluster_essays(medium.essays(), model, output)
     rows = result.join(medium.essays(), "essay_id").collect()
-    points, members = np.array([plain.pooled(row.essay_text) for row in rows]), np.array([row.cluster_no for row in rows])
+    points = np.array([plain.pooled(row.essay_text) for row in rows])
+    members = np.array([row.cluster_no for row in rows])
 
     def distances(members: np.ndarray) -> np.ndarray:
         centres = np.array([points[members == number].mean(axis=0) for number in np.unique(members)])
