@@ -1,5 +1,7 @@
 """Twelve-character ids. They are computed, not drawn, so that retries and replays agree."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ _HASHED = 1 << (_SUBMISSION_BITS + _ENTRY_BITS)
 
 def discourse_id_of(number: Column) -> Column:
     """A number below 36**12, spelt with a-z and 0-9."""
-    return F.lower(_digits(number, 36))
+    # ``lower`` would spend seconds in every new JVM on loading Unicode's case tables.
+    return F.translate(_digits(number, 36), string.ascii_uppercase, string.ascii_lowercase)
 
 
 def essay_id_of(number: Column) -> Column:

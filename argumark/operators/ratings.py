@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from argumark.functions.scores import blended, score_columns
 from argumark.models.model import Model
 from argumark.operators import inference
-from argumark.operators.essays import used_by, with_text
+from argumark.operators.essays import essay_manifest, used_by, with_text
 from argumark.operators.ordering import number_rows
 from argumark.operators.scoring import scorable
 from argumark.schemas import CLASSES, LABEL
@@ -41,17 +41,18 @@ def per_model_scores(rows: DataFrame, model: Model) -> DataFrame:
     return scored.select("*", F.inline(F.array(*variants))).drop("_folds", "context")
 
 
-def deal_essays(rows: DataFrame, n_groups: int) -> DataFrame:
-    """``essay_id, holdout_fold``: the essays of ``rows``, shuffled repeatably and dealt out like cards.
+def deal_essays(manifest: DataFrame, n_groups: int) -> DataFrame:
+    """``essay_id, holdout_fold``: the essays of a manifest dealt out like cards, the same way on every run.
 
     All rows of an essay read the same context, so only holding out whole essays keeps a test honest.
+    The largest go first, which evens out the rows of the groups as well.
     """
-    essays = rows.select("essay_id").distinct().withColumn("draw", F.xxhash64("essay_id"))
-    dealt = number_rows(essays, ["draw", "essay_id"], "turn")
+    order = manifest.select("essay_id", (-F.col("n_rows")).alias("size"), F.xxhash64("essay_id").alias("draw"))
+    dealt = number_rows(order, ["size", "draw", "essay_id"], "turn")
     return dealt.select("essay_id", F.pmod(F.col("turn") - 1, F.lit(n_groups)).cast("int").alias("holdout_fold"))
 
 
 def with_holdout(discourses: DataFrame, essays: DataFrame, model: Model, n_groups: int) -> DataFrame:
     """The scorable discourses with their contexts and the ``holdout_fold`` that their essay was dealt."""
-    dealt = deal_essays(used_by(essays, with_text(discourses)), n_groups)
+    dealt = deal_essays(essay_manifest(with_text(discourses)).join(essays, "essay_id", "left_semi"), n_groups)
     return scorable(discourses, essays.join(dealt, "essay_id"), model, keep=["holdout_fold"])

@@ -35,8 +35,9 @@ def salt_hot_keys(
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(hot_keys, "_key", "left").withColumn(SALT, salt)
-        return marked.drop("_key", "_salts").repartition(tasks, *keys, SALT)
+        marked = side.select("*", key_hash).join(hot_keys, "_key", "left").withColumn("_dealt", salt)
+        # Were the shuffle the last step, a join on top would raise its task count to Spark's default of 200.
+        return marked.drop("_key", "_salts").repartition(tasks, *keys, "_dealt").withColumnRenamed("_dealt", SALT)
 
     one_salt, every_salt = F.pmod(F.xxhash64(spread_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     return salted(rows, one_salt), salted(lookup, every_salt)

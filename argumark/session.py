@@ -1,6 +1,5 @@
 """What the jobs need from a Spark session: shared scratch space, a task count, and their own code."""
 
-import io
 import itertools
 import tempfile
 import uuid
@@ -9,12 +8,12 @@ import zipfile
 from collections.abc import Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from argumark.sources.storage import Storage
-
 _shipped_to = weakref.WeakSet()
 
 
@@ -86,13 +85,12 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context in _shipped_to:
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    # Spark serves the archive to the executors from the application's own folder, for as long as it runs.
+    path = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{__package__}-modules.zip")
+    path.parent.mkdir()
+    with zipfile.ZipFile(path, "w") as archive:
         _add_modules(archive, resources.files(__package__), __package__)
-    path = scratch_folder(spark, __package__) + ".zip"
-    storage = Storage(spark, path)
-    storage.write_bytes(path, content.getvalue())
-    context.addPyFile(storage.uri(path))
+    context.addPyFile(str(path))
     _shipped_to.add(context)
 
 

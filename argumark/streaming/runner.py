@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from argumark.schemas import TABLES
+from argumark.session import task_count
 from argumark.sources.outputs import Output
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -53,7 +54,9 @@ def start(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    with _state_on_disk(stream.sparkSession):
+    # No input is ever too late for these jobs, so their state never expires and does not belong on the heap.
+    defaults = {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": str(task_count(stream.sparkSession))}
+    with _with_defaults(stream.sparkSession, defaults):
         return writer.trigger(**trigger).start()
 
 
@@ -68,13 +71,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No input is ever too late for these jobs, so their state never expires and does not belong on the heap."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """For a while, set the options that the session leaves open. A stream keeps the options that it starts with."""
+    open_options = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
+        for name in open_options:
+            spark.conf.set(name, defaults[name])
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in open_options:
+            spark.conf.unset(name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from argumark.functions.arrow import arrow_column
 from argumark.functions.words import split_tokens
-from argumark.operators.essays import attach_to_texts, with_text
+from argumark.operators.essays import attach_to_texts, essay_manifest, with_text
 from argumark.operators.ratings import deal_essays
 from argumark.schemas import DISCOURSE_TYPES
 from argumark.session import materialize
@@ -31,7 +31,7 @@ def suggest_discourse_types(discourses: DataFrame, output: Output) -> DataFrame:
     """Suggest a type for every passage, from a model that has not seen its essay. Saves ``type_models``."""
     given = F.when(F.col("discourse_type").isin(*DISCOURSE_TYPES), F.col("discourse_type"))
     rows = materialize(
-        attach_to_texts(discourses, deal_essays(with_text(discourses), N_FOLDS))
+        attach_to_texts(discourses, deal_essays(essay_manifest(with_text(discourses)), N_FOLDS))
         .withColumns({"given_type": given, "features": text_features("discourse_text")})
         .select("pos", "essay_id", "given_type", "holdout_fold", "features")
     )
