@@ -28,11 +28,6 @@ def with_text(discourses: DataFrame) -> DataFrame:
     return in_essays(discourses).where(F.col("discourse_text").isNotNull())
 
 
-def used_by(essays: DataFrame, discourses: DataFrame) -> DataFrame:
-    """The essays that some discourse names: worth a join when those are few, as it spares tokenizing the rest."""
-    return essays.join(discourses.select("essay_id").distinct(), "essay_id", "left_semi")
-
-
 def essay_manifest(discourses: DataFrame) -> DataFrame:
     """One row per essay, with its ``n_rows`` and their ``first_pos`` and ``last_pos``."""
     return (

@@ -18,7 +18,7 @@ from argumark.functions.arrow import as_matrix, cheapest_columns, offsets_of, st
 from argumark.functions.sampling import uniform
 from argumark.functions.scores import comparable
 from argumark.operators.ordering import top_per_group
-from argumark.operators.skew import SALT, salt_hot_keys
+from argumark.operators.skew import TASK, salt_hot_keys
 from argumark.schemas import DISCOURSE_TYPES
 from argumark.session import collect_bounded, materialize, ship_package
 
@@ -92,7 +92,7 @@ def nearest_examples(queries: DataFrame, examples: DataFrame, count: int, cell_r
 
     def search(probes: DataFrame) -> DataFrame:
         sides = salt_hot_keys(probes, placed, ["discourse_type", "cell"], "pos", rows_per_salt=8 * cell_rows)
-        left, right = (side.groupBy("discourse_type", "cell", SALT) for side in sides)
+        left, right = (side.groupBy("discourse_type", "cell", TASK) for side in sides)
         return left.cogroup(right).applyInArrow(lambda asked, held: _search_cell(asked, held, count), _SEARCHED)
 
     placed = materialize(in_own_cell(examples))

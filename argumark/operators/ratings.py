@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from argumark.functions.scores import blended, score_columns
 from argumark.models.model import Model
 from argumark.operators import inference
-from argumark.operators.essays import essay_manifest, used_by, with_text
+from argumark.operators.essays import essay_manifest, with_text
 from argumark.operators.ordering import number_rows
+from argumark.operators.pruning import pruned_to
 from argumark.operators.scoring import scorable
 from argumark.schemas import CLASSES, LABEL
 
@@ -22,7 +23,7 @@ def labelled(rated: DataFrame) -> DataFrame:
 def rated_rows(rated: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
     """The labelled rows that can be scored, with their contexts."""
     rows = labelled(rated)
-    return scorable(rows, used_by(essays, rows), model)
+    return scorable(rows, pruned_to(essays, rows), model)
 
 
 def model_names(model: Model) -> list[str]:

@@ -7,40 +7,43 @@ from pyspark.sql import functions as F
 
 from argumark.session import task_count
 
-SALT = "_salt"
-# Hot keys are cut, and all others stay, below this fraction of an average task.
-_PIECES_PER_TASK = 8
+TASK = "_task"
+# The list of hot keys has this many places per task. A key that misses it is as small a fraction of a task.
+_HOT_KEYS_PER_TASK = 16
 
 
 def salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, rows_per_salt: int = 256
 ) -> tuple[DataFrame, DataFrame]:
-    """Both tables with a ``SALT`` column, partitioned alike by key and salt into tasks of a like size.
+    """Both tables dealt to tasks of a like size, with the task's number in the column ``TASK``.
 
-    The ``rows`` of a frequent key are dealt over several salts by the column ``spread_by``, and its ``lookup``
-    rows are copied to each of them. Other keys are not copied. The key columns of ``rows`` are read twice.
+    Every key has a home task. The ``rows`` of a frequent key go, by the column ``spread_by``, to that task and the
+    ones after it, and its ``lookup`` rows are copied to each of them. The key columns of ``rows`` are read twice.
     """
     tasks = task_count(rows.sparkSession)
-    pieces = tasks * _PIECES_PER_TASK
     key_hash = F.xxhash64(*keys).alias("_key")
-    # The limit bounds the broadcast. A key that misses the list has less than 1/pieces of the rows and needs no salt.
     hot_keys = F.broadcast(
         rows.groupBy(key_hash)
         .count()
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key")
-        .limit(pieces)
-        .select("_key", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(pieces)).alias("_salts"))
+        .limit(tasks * _HOT_KEYS_PER_TASK)
+        .select("_key", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(tasks)).alias("_salts"))
     )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(hot_keys, "_key", "left").withColumn("_dealt", salt)
-        # Were the shuffle the last step, a join on top would raise its task count to Spark's default of 200.
-        return marked.drop("_key", "_salts").repartition(tasks, *keys, "_dealt").withColumnRenamed("_dealt", SALT)
+    home, salts = F.pmod("_key", F.lit(tasks)), F.coalesce("_salts", F.lit(1))
+
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        return (
+            side.select("*", key_hash)
+            .join(hot_keys, "_key", "left")
+            .withColumn("_salt", salt)
+            .withColumn(TASK, ((home + F.col("_salt")) % tasks).cast("int"))
+            .drop("_key", "_salts", "_salt")
+            .repartitionById(tasks, TASK)
+        )
 
     one_salt, every_salt = F.pmod(F.xxhash64(spread_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
-    return salted(rows, one_salt), salted(lookup, every_salt)
+    return dealt(rows, one_salt), dealt(lookup, every_salt)
 
 
 def salted_join(
@@ -52,4 +55,4 @@ def salted_join(
     goes through a model. The merge hint keeps either side from being broadcast on the strength of an estimate.
     """
     left, right = salt_hot_keys(rows, lookup, keys, spread_by)
-    return left.join(right.hint("merge"), [*keys, SALT], how).drop(SALT)
+    return left.join(right.hint("merge"), [*keys, TASK], how).drop(TASK)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from argumark.functions.text import unify_line_ends
-from argumark.operators.essays import attach_essays, in_essays
+from argumark.operators.essays import in_essays
 from argumark.operators.ordering import in_order, number_rows
+from argumark.operators.skew import salted_join
 from argumark.operators.templates import combine_tables, drop_label, null_template, quoted, zero_template
 from argumark.plans.corpus import write_predictions
 from argumark.schemas import DISCOURSE_COLUMNS, SCORE_FIELDS, SCORES, TABLES
@@ -16,7 +17,7 @@ from argumark.sources.outputs import Output
 _SHARD_BITS = 24
 _EXPORT_TABLES = {
     "chunks": f"{TABLES['discourses']}, export_pos bigint, shard bigint",
-    "templates": f"discourse_id string, {SCORE_FIELDS}, export_pos bigint, shard bigint",
+    "templates": f"essay_id string, discourse_id string, {SCORE_FIELDS}, export_pos bigint, shard bigint",
     "manifest": "essay_id string, chunk_start bigint, chunk_rows bigint",
 }
 
@@ -33,7 +34,7 @@ def split_corpus_by_essay(discourses: DataFrame, output: Output) -> DataFrame:
 
     def write(folder: str) -> None:
         chunks.write.partitionBy("shard").parquet(f"{folder}/chunks")
-        templates = null_template(chunks, keep=("shard", "export_pos", "discourse_id"))
+        templates = null_template(chunks, keep=("shard", "export_pos", "essay_id", "discourse_id"))
         templates.write.partitionBy("shard").parquet(f"{folder}/templates")
         manifest.orderBy("essay_id").write.parquet(f"{folder}/manifest")
 
@@ -48,7 +49,8 @@ def read_manifest(output: Output) -> DataFrame:
 
 def read_chunks(output: Output) -> DataFrame:
     """Every exported row beside its template's scores, with ``row_no`` counting from 1 in each essay."""
-    return _chunk_view(attach_essays(_export_table(output, "chunks"), read_manifest(output), "inner"), output)
+    templates = salted_join(_export_table(output, "templates"), read_manifest(output), ["essay_id"], "export_pos")
+    return _side_by_side(_export_table(output, "chunks"), templates)
 
 
 def fetch_chunk(output: Output, essay_id: str) -> DataFrame:
@@ -57,12 +59,10 @@ def fetch_chunk(output: Output, essay_id: str) -> DataFrame:
     if entry is None:
         raise KeyError(essay_id)
     first, last = F.lit(entry.chunk_start).cast("long"), F.lit(entry.chunk_start + entry.chunk_rows - 1).cast("long")
-    chunk = (
-        _export_table(output, "chunks")
-        .where(F.col("shard").between(_shard(first), _shard(last)) & F.col("export_pos").between(first, last))
-        .withColumns({"chunk_start": first, "chunk_rows": last - first + 1})
-    )
-    return _chunk_view(chunk, output).orderBy("row_no")
+    own = F.col("shard").between(_shard(first), _shard(last)) & F.col("export_pos").between(first, last)
+    chunk, template = (_export_table(output, name).where(own) for name in ("chunks", "templates"))
+    template = template.withColumns({"chunk_start": first, "chunk_rows": last - first + 1})
+    return _side_by_side(chunk, template).orderBy("row_no")
 
 
 def build_load_corpus(
@@ -106,9 +106,8 @@ def _export_table(output: Output, name: str) -> DataFrame:
     return output.spark.read.schema(_EXPORT_TABLES[name]).parquet(output.latest(name))
 
 
-def _chunk_view(chunks: DataFrame, output: Output) -> DataFrame:
-    templates = _export_table(output, "templates").drop("discourse_id")
+def _side_by_side(chunks: DataFrame, templates: DataFrame) -> DataFrame:
     row_no = (F.col("export_pos") - F.col("chunk_start") + 1).alias("row_no")
-    return chunks.join(templates, ["shard", "export_pos"]).select(
+    return chunks.join(templates.drop("essay_id", "discourse_id"), "export_pos").select(
         "essay_id", row_no, "chunk_rows", "pos", "discourse_id", "discourse_text", "discourse_type", *SCORES
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from argumark.models.model import Model
 from argumark.operators import results
-from argumark.operators.essays import attach_essays, in_essays, used_by, with_text
+from argumark.operators.essays import attach_essays, in_essays, with_text
 from argumark.operators.ordering import in_order, number_rows, restart_numbers
+from argumark.operators.pruning import pruned_to
 from argumark.operators.scoring import essay_contexts, scorable, with_scores
 from argumark.operators.skew import salted_join
 from argumark.operators.templates import append_tables
@@ -95,8 +96,9 @@ def rescore_changed_essays(
     table = output / "results"
     known = _versions(table.read(RESULT_TABLE))
     unseen = materialize(_newer_files(result_files, known))
-    due = _due_essays(essays, _versions(unseen.select("essay_id", "version").union(known)))
-    scored = with_scores(scorable(discourses, used_by(due, discourses), model, keep=("reason", "version")), model)
+    due = materialize(_due_essays(essays, _versions(unseen.select("essay_id", "version").union(known))))
+    due_texts = pruned_to(essays, due).join(due, "essay_id")
+    scored = with_scores(scorable(pruned_to(discourses, due), due_texts, model, keep=("reason", "version")), model)
     scored = materialize(scored.select("pos", "essay_id", "discourse_id", "reason", *SCORES, "version"))
     changes = append_tables(
         scored.withColumnRenamed("pos", "place").drop("reason"),
@@ -132,13 +134,13 @@ def _newer_files(result_files: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _due_essays(essays: DataFrame, versions: DataFrame) -> DataFrame:
-    """The essays that ``versions`` lacks or that were edited since, with the ``reason`` and their new ``version``."""
+    """``essay_id, reason`` and the new ``version`` of the essays that ``versions`` lacks or that were edited since."""
     is_new = F.col("current").isNull()
     version = F.struct(F.col("modified_at").alias("as_of"), F.lit(None).cast("long").alias("write_id"))
     return (
         essays.join(versions, "essay_id", "left")
         .where(is_new | (F.col("modified_at") > F.col("current.as_of")))
-        .withColumns({"reason": F.when(is_new, "new").otherwise("changed"), "version": version})
+        .select("essay_id", F.when(is_new, "new").otherwise("changed").alias("reason"), version.alias("version"))
     )
 
 
@@ -153,7 +155,8 @@ def _score_in_commits(missing: DataFrame, essays: DataFrame, model: Model, store
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     missing = by_commit(missing, "discourses")
-    contexts = by_commit(essay_contexts(used_by(essays, missing), model), "contexts")
+    needed = essays.join(missing.select("essay_id").distinct(), "essay_id", "left_semi")
+    contexts = by_commit(essay_contexts(needed, model), "contexts")
     shares = [name for name in Storage(spark, folder).names(f"{folder}/contexts") if name.startswith("commit_no=")]
     for share in sorted(shares):
         rows = attach_essays(missing.where(share), contexts.where(share).drop("commit_no"), "inner")

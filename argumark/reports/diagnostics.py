@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from argumark.functions.scores import blended, score_columns, top_class
 from argumark.models.model import Model
 from argumark.operators import inference
-from argumark.operators.essays import used_by
+from argumark.operators.pruning import pruned_to
 from argumark.operators.results import scores_by_run
 from argumark.operators.scoring import assembled_contexts, scorable, with_scores
 from argumark.schemas import SCORES
@@ -57,7 +57,7 @@ def rescoring_drift(discourses: DataFrame, essays: DataFrame, result_files: Data
             "pos", "essay_id", "run_id", top_class().alias("old_class"), F.col("effective").alias("old_effective")
         )
     )
-    rows = scorable(discourses.join(stored.select("pos"), "pos", "left_semi"), used_by(essays, stored), model)
+    rows = scorable(discourses.join(stored.select("pos"), "pos", "left_semi"), pruned_to(essays, stored), model)
     return (
         with_scores(rows, model)
         .select("pos", top_class().alias("new_class"), "effective")

@@ -11,8 +11,9 @@ from argumark.functions.scores import mean_scores
 from argumark.functions.text import type_group
 from argumark.functions.times import utc_day
 from argumark.models.model import Model
-from argumark.operators.essays import attach_to_texts, used_by
+from argumark.operators.essays import attach_to_texts
 from argumark.operators.ordering import top_per_group
+from argumark.operators.pruning import pruned_to
 from argumark.operators.scoring import scorable, with_scores
 from argumark.operators.submissions import parse_submissions
 from argumark.operators.uploads import DEFAULT_RULES, UploadRules, validate_uploads
@@ -34,7 +35,7 @@ def estimate_mean_scores(discourses: DataFrame, essays: DataFrame, model: Model,
     sample = top_per_group(drawn, ["type_group"], [uniform("pos"), "pos"], sample_size, "draw_no")
     rows = materialize(discourses.join(F.broadcast(sample), "pos"))
     return (
-        with_scores(scorable(rows, used_by(essays, rows), model), model)
+        with_scores(scorable(rows, pruned_to(essays, rows), model), model)
         .groupBy("type_group", "n_rows")
         .agg(F.count("*").alias("n_sampled"), *mean_scores())
     )

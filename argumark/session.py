@@ -62,8 +62,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a heavy stage gets: the configured shuffle partitions, and at least one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 1), spark.sparkContext.defaultParallelism)
+    options = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 1) for name in options))
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:

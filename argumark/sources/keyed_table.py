@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from argumark.operators.ordering import last_per_key
+from argumark.operators.pruning import pruned_to
 from argumark.sources.outputs import Output
 
 # How many appends a lasting table collects before its superseded rows are folded away.
@@ -36,7 +37,8 @@ class KeyedTable:
         """The current rows: all of them, or those whose key occurs in ``matching``."""
         rows = self.output.read(self.schema)
         if matching is not None:
-            rows = rows.join(matching.select(*self.key).distinct(), list(self.key), "left_semi")
+            keys = matching.select(*self.key).distinct()
+            rows = pruned_to(rows, matching, self.key).join(keys, list(self.key), "left_semi")
         return self._current(rows)
 
     def _current(self, rows: DataFrame) -> DataFrame:

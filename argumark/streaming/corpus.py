@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from argumark.models.model import Model
-from argumark.operators.essays import attach_essays, essays_from_files, used_by, with_text
+from argumark.operators.essays import attach_essays, essays_from_files, with_text
 from argumark.operators.ordering import last_per_key
+from argumark.operators.pruning import pruned_to
 from argumark.operators.scoring import essay_contexts, with_scores
 from argumark.operators.templates import append_tables
 from argumark.schemas import SCORE_FIELDS, SCORES
@@ -61,9 +62,10 @@ def read_waiting(output: Output) -> DataFrame:
 def _match(new_rows: DataFrame, new_contexts: DataFrame, model: Model, output: Output) -> None:
     """Score a batch's discourses whose essay is known, and the earlier ones that its essays release."""
     known, early = (output / "contexts").read(_CONTEXTS), output / "early"
-    new_contexts = (output / "contexts").append(new_contexts.join(known, "essay_id", "left_anti"))
-    released = early.read(_EARLY).join(new_contexts, "essay_id", "left_semi")
-    with cached(used_by(known, new_rows).union(new_contexts)) as contexts:
+    first_seen = new_contexts.join(pruned_to(known, new_contexts), "essay_id", "left_anti")
+    new_contexts = (output / "contexts").append(first_seen)
+    released = pruned_to(early.read(_EARLY), new_contexts).join(new_contexts, "essay_id", "left_semi")
+    with cached(pruned_to(known, new_rows).union(new_contexts)) as contexts:
         scored = with_scores(attach_essays(released.unionByName(new_rows), contexts, "inner"), model)
         (output / "scores").append(scored.select("pos", "essay_id", "discourse_id", *SCORES))
         unmatched = attach_essays(new_rows, contexts, "left_anti")

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from argumark.functions.ids import entry_id
+from argumark.operators import pruning
 from argumark.operators.ordering import number_rows, number_within, top_per_group, with_total_below
 from argumark.operators.skew import salted_join
 from tests.comparison import assert_same_rows
@@ -65,6 +66,13 @@ def test_a_salted_join_gives_every_task_a_like_share(spark, skewed):
     assert max(sizes) < 1.3 * sum(sizes) / len(sizes)
 
 
+def test_pruning_broadcasts_the_wanted_keys_only_while_they_are_few(spark, skewed, monkeypatch):
+    wanted = frame(spark, "key string", [("2",), ("2",), ("4",), ("unused",)])
+    assert sorted(pruning.pruned_to(skewed, wanted, ["key"]).collect()) == [(2, "2"), (4, "4")]
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_KEYS", 2)
+    assert pruning.pruned_to(skewed, wanted, ["key"]) is skewed
+
+
 def test_entry_ids_are_distinct_and_well_formed_for_any_submission_id(spark):
     ids = [0, 1, 2**41 - 1, 2**41, -1, 2**63 - 1, -(2**63)]
     entries = [1, 2**20 - 1, 2**20 + 1]
