@@ -1,4 +1,4 @@
-"""Joining when one key may hold a large share of all rows."""
+"""Giving every task a like share of the work, also when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -56,3 +56,11 @@ def salted_join(
     """
     left, right = salt_hot_keys(rows, lookup, keys, spread_by)
     return left.join(right.hint("merge"), [*keys, TASK], how).drop(TASK)
+
+
+def spread_over_cores(table: DataFrame, key: str) -> DataFrame:
+    """Shuffle a freshly read table by its unique ``key`` if its few row groups would leave most cores idle."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() > cores or 2 * table.select(F.spark_partition_id()).distinct().count() > cores:
+        return table
+    return table.repartition(cores, key)

@@ -2,6 +2,7 @@
 
 import itertools
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -15,6 +16,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _shipped_to = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -83,15 +85,16 @@ def grid(spark: SparkSession, **axes: Sequence) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per Spark context."""
     context = spark.sparkContext
-    if context in _shipped_to:
-        return
-    # Spark serves the archive to the executors from the application's own folder, for as long as it runs.
-    path = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{__package__}-modules.zip")
-    path.parent.mkdir()
-    with zipfile.ZipFile(path, "w") as archive:
-        _add_modules(archive, resources.files(__package__), __package__)
-    context.addPyFile(str(path))
-    _shipped_to.add(context)
+    with _shipping:
+        if context in _shipped_to:
+            return
+        # Spark serves the archive to the executors from the application's own folder, for as long as it runs.
+        path = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{__package__}-{uuid.uuid4().hex}.zip")
+        path.parent.mkdir()
+        with zipfile.ZipFile(path, "w") as archive:
+            _add_modules(archive, resources.files(__package__), __package__)
+        context.addPyFile(str(path))
+        _shipped_to.add(context)
 
 
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
