@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from argumark.session import ship_package
+from argumark.shipping import ship_package
 
 # An Arrow batch is worked off in slices of this many rows, which keeps a step's temporary arrays small.
 _SLICE_ROWS = 1024

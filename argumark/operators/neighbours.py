@@ -20,7 +20,8 @@ from argumark.functions.scores import comparable
 from argumark.operators.ordering import top_per_group
 from argumark.operators.skew import TASK, salt_hot_keys
 from argumark.schemas import DISCOURSE_TYPES
-from argumark.session import collect_bounded, materialize, ship_package
+from argumark.session import collect_bounded, materialize
+from argumark.shipping import ship_package
 
 # The cuts are placed on a sample of this many examples per cell, and of at most this many numbers per type.
 _SAMPLE_PER_CELL = 32

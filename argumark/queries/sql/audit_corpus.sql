@@ -1,6 +1,7 @@
 WITH @essays,
 used AS (
-    SELECT * FROM (SELECT *, false AS is_rated FROM discourses UNION ALL BY NAME SELECT *, true AS is_rated FROM rated_discourses)
+    SELECT * FROM (SELECT *, false AS is_rated FROM discourses
+                   UNION ALL BY NAME SELECT *, true AS is_rated FROM rated_discourses)
     WHERE essay_id IS NOT NULL
 )
 SELECT essay_id,

@@ -6,6 +6,7 @@ ranked AS (
     FROM class_scores
 )
 SELECT model, class_name, count(*) FILTER (positive) AS n_positive, count(*) FILTER (NOT positive) AS n_negative,
-       (sum(middle_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+       (sum(middle_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0)
+           AS auc
 FROM ranked
 GROUP BY model, class_name

@@ -1,7 +1,9 @@
 WITH @rated,
 model_inputs AS (
-    SELECT pos || ':' || max_length AS item, pos, label, max_length, len(whole) AS n_tokens, whole[1:max_length - 2] AS tokens
-    FROM (SELECT pos, label, regexp_extract_all(model_text, @token) AS whole, unnest([64, 128, 256, 512]) AS max_length FROM rated)
+    SELECT pos || ':' || max_length AS item,
+           pos, label, max_length, len(whole) AS n_tokens, whole[1:max_length - 2] AS tokens
+    FROM (SELECT pos, label, regexp_extract_all(model_text, @token) AS whole,
+                 unnest([64, 128, 256, 512]) AS max_length FROM rated)
 ),
 @pooled,
 @classified,

@@ -1,2 +1,3 @@
 WITH @entry_scores
-SELECT submission_id, entry_no, essay_id, discourse_id, discourse_text, ineffective, adequate, effective FROM entry_scores
+SELECT submission_id, entry_no, essay_id, discourse_id, discourse_text, ineffective, adequate, effective
+FROM entry_scores

@@ -5,4 +5,5 @@ model_texts AS (
     FROM discourses JOIN assembled USING (essay_id) LEFT JOIN essays USING (essay_id)
 ),
 @scores
-SELECT item AS pos, essay_id, context_kind, ineffective, adequate, effective FROM model_texts JOIN first_fold USING (item)
+SELECT item AS pos, essay_id, context_kind, ineffective, adequate, effective
+FROM model_texts JOIN first_fold USING (item)

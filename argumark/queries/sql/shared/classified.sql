@@ -2,7 +2,8 @@
 head AS (
     SELECT fold, class_no, bias[class_no + 1]::DOUBLE AS bias,
            generate_subscripts(vector, 1) - 1 AS dim, unnest(vector)::DOUBLE AS weight
-    FROM (SELECT fold, bias, generate_subscripts(weights, 1) - 1 AS class_no, unnest(weights) AS vector FROM model_heads)
+    FROM (SELECT fold, bias, generate_subscripts(weights, 1) - 1 AS class_no,
+                 unnest(weights) AS vector FROM model_heads)
 ),
 logits AS (
     SELECT item, fold, class_no, sum(pooled * weight) + any_value(bias) AS logit

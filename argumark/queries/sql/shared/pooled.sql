@@ -1,7 +1,8 @@
 -- From model_inputs(item, tokens) to each fold's states and pooled vector.
 piece_counts AS (
     SELECT item, coalesce(piece, '[UNK]') AS piece, count(*) / any_value(n_positions) AS share
-    FROM (SELECT item, len(tokens) + 2 AS n_positions, unnest(['[CLS]'] || tokens || ['[SEP]']) AS token FROM model_inputs)
+    FROM (SELECT item, len(tokens) + 2 AS n_positions,
+                 unnest(['[CLS]'] || tokens || ['[SEP]']) AS token FROM model_inputs)
     LEFT JOIN model_tokens ON token = piece
     GROUP BY 1, 2
 ),

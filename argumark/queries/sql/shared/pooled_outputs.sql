@@ -8,7 +8,8 @@ usable_outputs AS (
 ),
 pooled AS (
     SELECT output_id AS item, 0 AS fold, dim, n_tokens,
-           coalesce(list_sum(list_transform(hidden_states, lambda state, place: state[dim + 1]::DOUBLE * attention_mask[place])), 0)
+           coalesce(list_sum(list_transform(hidden_states,
+               lambda state, place: state[dim + 1]::DOUBLE * attention_mask[place])), 0)
                / greatest(n_tokens, 1e-9) AS pooled
     FROM (SELECT *, unnest(range(8)) AS dim FROM usable_outputs)
 )

@@ -7,7 +7,8 @@ checked_files AS (
 essay_results AS (
     SELECT essay_id, run_id, write_id, written_at, n_records,
            row_number() OVER (PARTITION BY essay_id ORDER BY written_at DESC, write_id DESC) = 1 AS is_current,
-           row_number() OVER (PARTITION BY essay_id, run_id ORDER BY written_at DESC, write_id DESC) = 1 AS is_last_of_run
+           row_number() OVER (PARTITION BY essay_id, run_id ORDER BY written_at DESC, write_id DESC) = 1
+               AS is_last_of_run
     FROM checked_files
     WHERE essay_id IS NOT NULL AND bad_record_no IS NULL
 ),

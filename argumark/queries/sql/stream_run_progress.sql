@@ -6,6 +6,7 @@ finishes AS (
     GROUP BY run_id, essay_id, n_rows
 )
 SELECT run_id, hour_start, count(*) AS n_essays, sum(n_rows)::BIGINT AS n_rows,
-       ((SELECT count(*) FROM essay_sizes) - sum(count(*)) OVER (PARTITION BY run_id ORDER BY hour_start))::BIGINT AS essays_left
+       ((SELECT count(*) FROM essay_sizes) - sum(count(*)) OVER (PARTITION BY run_id ORDER BY hour_start))::BIGINT
+           AS essays_left
 FROM finishes
 GROUP BY run_id, hour_start

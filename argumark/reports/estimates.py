@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from argumark.functions.sampling import uniform
@@ -22,6 +22,7 @@ from argumark.sources.outputs import Output
 
 # 2**15 registers give a standard error of about 0.6% in at most 32 kB per day.
 _SKETCH_BITS = 15
+_SKETCHES = "seen_on date, sketch binary"
 
 
 def estimate_mean_scores(discourses: DataFrame, essays: DataFrame, model: Model, sample_size: int = 2000) -> DataFrame:
@@ -46,7 +47,8 @@ def daily_essays(
 ) -> DataFrame:
     """Estimate the distinct essays sent in on each UTC day and in the week up to it.
 
-    Writes ``daily_sketches``, one HyperLogLog sketch per day, from which ``essays_between`` estimates any range.
+    Adds one HyperLogLog sketch per day to ``daily_sketches``, from which ``essays_between`` estimates any range.
+    Sketches merge without counting an essay twice, so a later run may bring new input, the same again, or both.
     """
     typed = parse_submissions(submissions).select("received_at", "essay_id")
     validated = validate_uploads(uploads, rules, ("essay_id", "discourse_type"))
@@ -54,19 +56,23 @@ def daily_essays(
     # Sketches pass over empty strings, so the ids go in as hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("essay_id"), _SKETCH_BITS).alias("sketch")
     seen = typed.union(uploaded).where(F.col("essay_id").isNotNull())
-    days = (output / "daily_sketches").replace(seen.groupBy(utc_day("received_at").alias("seen_on")).agg(sketch))
+    sketches = output / "daily_sketches"
+    sketches.append(seen.groupBy(utc_day("received_at").alias("seen_on")).agg(sketch))
+    that_day = F.when(F.col("days_ago") == 0, F.col("sketch"))
     return (
-        days.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        sketches.read(_SKETCHES)
+        .withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy(F.date_add("seen_on", "days_ago").alias("seen_on"))
-        .agg(
-            F.max(F.when(F.col("days_ago") == 0, F.hll_sketch_estimate("sketch"))).alias("essays_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("essays_week"),
-        )
-        .where(F.col("essays_day").isNotNull())
+        .agg(_distinct_in(that_day).alias("essays_day"), _distinct_in("sketch").alias("essays_week"))
+        .where(F.col("essays_day") > 0)
     )
 
 
 def essays_between(output: Output, first_day: date, last_day: date) -> int:
     """Estimate the distinct essays of a range of days from the sketches that ``daily_essays`` wrote."""
-    days = (output / "daily_sketches").read().where(F.col("seen_on").between(first_day, last_day))
-    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0]
+    days = (output / "daily_sketches").read(_SKETCHES).where(F.col("seen_on").between(first_day, last_day))
+    return days.agg(_distinct_in("sketch")).first()[0]
+
+
+def _distinct_in(sketch: Column | str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))

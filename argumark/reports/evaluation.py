@@ -1,12 +1,13 @@
 """How well the checkpoints and their blend agree with human ratings."""
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from argumark.functions.scores import blended, comparable, log_loss, score_columns, score_of, top_class
@@ -17,7 +18,7 @@ from argumark.operators.ordering import top_per_group, with_total_below
 from argumark.operators.ratings import ENSEMBLE, labelled, model_names, per_model_scores, rated_rows
 from argumark.operators.scoring import with_scores
 from argumark.schemas import CLASSES
-from argumark.session import grid, materialize
+from argumark.session import materialize
 
 # The two ways in which a model is served: its first checkpoint alone, or all of them.
 SERVED_MODELS = ("fold_0", ENSEMBLE)
@@ -39,7 +40,7 @@ def confusion_matrix(rated: DataFrame, essays: DataFrame, model: Model) -> DataF
     """Rows by human and predicted class. On the diagonal, the two shares are recall and precision."""
     cell = ["model", "label", "predicted"]
     counts = _predictions(rated, essays, model).withColumn("predicted", top_class()).groupBy(*cell).count()
-    cells = grid(rated.sparkSession, model=SERVED_MODELS, label=CLASSES, predicted=CLASSES).join(counts, cell, "left")
+    cells = _grid(rated.sparkSession, model=SERVED_MODELS, label=CLASSES, predicted=CLASSES).join(counts, cell, "left")
     n_rows = F.zeroifnull("count")
     shares = [
         F.try_divide(n_rows, F.sum(n_rows).over(Window.partitionBy("model", side))).alias(f"share_of_{side}")
@@ -83,7 +84,7 @@ def class_auc(rated: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
         )
     )
     return (
-        grid(rated.sparkSession, model=model_names(model), class_name=CLASSES)
+        _grid(rated.sparkSession, model=model_names(model), class_name=CLASSES)
         .join(totals, group, "left")
         .fillna(0, ["n_positive", "n_negative"])
         .withColumn("auc", F.try_divide("wins", F.col("n_positive").cast("double") * F.col("n_negative")))
@@ -125,7 +126,7 @@ def compare_max_lengths(
             *_quality(),
         )
     )
-    limits = grid(rated.sparkSession, max_length=lengths).select(F.col("max_length").cast("int"))
+    limits = _grid(rated.sparkSession, max_length=lengths).select(F.col("max_length").cast("int"))
     return limits.join(totals, "max_length", "left").fillna(0, ["n_truncated", "n_positions", "n_changed"])
 
 
@@ -209,7 +210,7 @@ def bootstrap_log_loss(rated: DataFrame, essays: DataFrame, model: Model, n_resa
         F.percentile(resampled, 0.025).alias("ci_low"),
         F.percentile(resampled, 0.975).alias("ci_high"),
     )
-    return grid(rated.sparkSession, model=names).join(summary, "model", "left").fillna(0, ["n_essays"])
+    return _grid(rated.sparkSession, model=names).join(summary, "model", "left").fillna(0, ["n_essays"])
 
 
 def _quality() -> list[Column]:
@@ -220,6 +221,12 @@ def _quality() -> list[Column]:
     ]
 
 
+def _grid(spark: SparkSession, **axes: Sequence) -> DataFrame:
+    """Every combination of a few fixed values: the rows that a report shows even when no data falls in them."""
+    combinations = [dict(zip(axes, values, strict=True)) for values in itertools.product(*axes.values())]
+    return spark.createDataFrame(pa.Table.from_pylist(combinations))
+
+
 def _predictions(rated: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
     return per_model_scores(rated_rows(rated, essays, model), model)
 

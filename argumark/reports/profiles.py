@@ -12,7 +12,8 @@ from argumark.functions.words import split_tokens, token_count
 from argumark.operators.essays import attach_essays, in_essays
 from argumark.operators.ordering import number_rows
 from argumark.schemas import CLASSES, LABEL, MAX_LENGTH
-from argumark.session import materialize, ship_package
+from argumark.session import materialize
+from argumark.shipping import ship_package
 
 
 def truncation_report(discourses: DataFrame, essays: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:

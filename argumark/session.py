@@ -1,23 +1,11 @@
-"""What the jobs need from a Spark session: shared scratch space, a task count, and their own code."""
+"""What the jobs need from a Spark session: shared scratch space and a task count."""
 
-import itertools
 import tempfile
-import threading
 import uuid
-import weakref
-import zipfile
-from collections.abc import Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-_shipped_to = weakref.WeakSet()
-_shipping = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs expect; ``master`` defaults to that of spark-submit."""
@@ -74,32 +62,3 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     if table.num_rows > max_rows:
         raise ValueError(f"{what} has more than {max_rows:,} rows.")
     return table
-
-
-def grid(spark: SparkSession, **axes: Sequence) -> DataFrame:
-    """Every combination of a few fixed values: the rows that a report shows even when no data falls in them."""
-    combinations = [dict(zip(axes, values, strict=True)) for values in itertools.product(*axes.values())]
-    return spark.createDataFrame(pa.Table.from_pylist(combinations))
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per Spark context."""
-    context = spark.sparkContext
-    with _shipping:
-        if context in _shipped_to:
-            return
-        # Spark serves the archive to the executors from the application's own folder, for as long as it runs.
-        path = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{__package__}-{uuid.uuid4().hex}.zip")
-        path.parent.mkdir()
-        with zipfile.ZipFile(path, "w") as archive:
-            _add_modules(archive, resources.files(__package__), __package__)
-        context.addPyFile(str(path))
-        _shipped_to.add(context)
-
-
-def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
-    for item in folder.iterdir():
-        if item.is_dir():
-            _add_modules(archive, item, f"{prefix}/{item.name}")
-        elif item.name.endswith(".py"):
-            archive.writestr(f"{prefix}/{item.name}", item.read_bytes())

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from argumark.schemas import ESSAY_SUFFIX
-from argumark.session import materialize, ship_package, task_count
+from argumark.session import materialize, task_count
+from argumark.shipping import ship_package
 from argumark.sources.outputs import Output
 from argumark.sources.storage import Storage, task_file_system
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from argumark.functions.arrow import narrowed, offsets_of
 from argumark.functions.text import separated
 from argumark.operators.ordering import collect_in_order
-from argumark.session import collect_bounded, materialize, scratch_folder, ship_package
+from argumark.session import collect_bounded, materialize, scratch_folder
+from argumark.shipping import ship_package
 
 # One row per split is gathered and broadcast. At Spark's default split size, this many are half a petabyte.
 _MAX_SPLITS = 4_000_000

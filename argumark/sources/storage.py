@@ -23,13 +23,14 @@ class Storage:
 
     def names(self, folder: str) -> list[str]:
         """What ``folder`` holds; nothing if it does not exist."""
-        if not self.exists(folder):
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        if not entries:
             return []
         # The array comes over as the one text "{path,path}", where a loop would call the JVM several times per entry.
-        parent = self._system.makeQualified(self._path(folder))
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(parent))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        return f",{listing[1:-1]}".split(f",{parent.toString()}/")[1:]
+        parent = paths[0].toString().removesuffix(paths[0].getName())
+        return f",{listing[1:-1]}".split(f",{parent}")[1:]
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file; an existing one is an error."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from argumark.session import ship_package
+from argumark.shipping import ship_package
 
 _MAX_PASSES = 200
 # The search ends when a step promises less than this.

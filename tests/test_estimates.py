@@ -98,6 +98,7 @@ def test_daily_sketches_estimate_days_weeks_and_any_range(awkward, output):
     def distinct(first: date, last: date):
         return pytest.approx(len({id_ for day, ids in seen.items() if first <= day <= last for id_ in ids}), rel=0.02)
 
+    estimates.daily_essays(awkward["submissions"], awkward["uploads"].limit(0), output)
     with configured(awkward.spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         rows = estimates.daily_essays(awkward["submissions"], awkward["uploads"], output).collect()
     assert sorted(rows) == [(day, distinct(day, day), distinct(day - timedelta(6), day)) for day in sorted(seen)]

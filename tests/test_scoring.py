@@ -1,8 +1,10 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ from argumark.models.encoders import EmbeddingEncoder
 from argumark.models.model import Checkpoint, Head
 from argumark.models.tokens import TokenBatch
 from argumark.operators.scoring import scorable, score_discourses, with_cascade_scores, with_scores
+from argumark.plans.corpus import score_corpus
+from argumark.queries.statements import statement
 from argumark.schemas import SCORE_FIELDS, SCORES
+from tests.comparison import assert_same_rows, run_sql
 from tests.samples import AWKWARD_TEXTS, configured, frame, prose
 
 ESSAYS = {"short": prose(30), "long": prose(900, 1), "empty": ""}
@@ -73,6 +78,16 @@ def test_the_cascade_leaves_the_other_checkpoints_alone_where_the_first_is_sure(
         with_cascade_scores(rows, model, sure_from=1).collect()
 
 
+def test_tasks_that_fail_and_run_again_lose_and_repeat_no_row(awkward, model, output):
+    @F.arrow_udf("boolean")
+    def is_second_attempt(pos: pa.Array) -> pa.Array:
+        assert TaskContext.get().attemptNumber() > 0, "failed for the test"
+        return pa.repeat(True, len(pos))
+
+    result = score_corpus(awkward["discourses"].where(is_second_attempt("pos")), awkward.essays(), model, output)
+    assert_same_rows(result, run_sql(awkward.path, statement("score_corpus")))
+
+
 def test_the_model_runs_once_and_no_essay_text_is_shuffled(awkward, model, capsys):
     scored = with_scores(scorable(*awkward.corpus(), model), model)
     scored.where(F.col("effective") > 0.5).select("pos", *SCORES).explain("formatted")
