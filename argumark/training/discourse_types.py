@@ -73,11 +73,16 @@ def predict_types(rows: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _train(rows: DataFrame) -> DataFrame:
-    """``holdout_fold, feature`` and one log-likelihood per type, counted in the other folds with add-one smoothing."""
+    """``holdout_fold, feature`` and one log-likelihood per type, counted in the other folds with add-one smoothing.
+
+    Copies of a passage count once, or a much repeated one would drown out the rest of its type.
+    """
     pairs = zip(_WEIGHTS, DISCOURSE_TYPES, strict=True)
     other_folds = F.array_remove(F.lit(list(range(N_FOLDS))), F.col("holdout_fold"))
     counts = (
         rows.where(F.col("given_type").isNotNull())
+        .select("holdout_fold", "given_type", "features")
+        .distinct()
         .withColumn("feature", F.explode_outer("features"))
         .groupBy("holdout_fold", "feature")
         .agg(*(F.count_if(F.col("given_type") == name).alias(weight) for weight, name in pairs))

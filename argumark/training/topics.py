@@ -4,6 +4,7 @@ One start of k-means often ends in a poor optimum, and every start costs passes
 compete on a small weighted sample, and only the winner is refined on the whole table.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,7 @@ from argumark.training.solver import sum_batches
 
 _SAMPLE_SIZE = 2000
 _N_STARTS = 12
+_N_CANDIDATES = 6
 _MAX_PASSES = 100
 # Refining ends when no more than this share of the essays would still change their cluster.
 _SETTLED = 0.01
@@ -48,10 +50,11 @@ def cluster_essays(essays: DataFrame, model: Model, output: Output, n_clusters:
 def _weighted_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Distinct vectors and the number of essays that each stands for, by priority sampling."""
     priority = (F.col("count") / uniform("vector")).alias("priority")
-    counted = points.groupBy("vector").count().select("*", priority)
+    # Single precision merges vectors that differ only in their last bits, which no centres could separate.
+    counted = points.groupBy(F.col("vector").cast("array<float>").alias("vector")).count().select("*", priority)
     sample = counted.orderBy(F.desc("priority"), "vector").limit(_SAMPLE_SIZE).toArrow()
     threshold = sample["priority"][-1].as_py() if sample.num_rows == _SAMPLE_SIZE else 0.0
-    return as_matrix(sample["vector"]), np.maximum(sample["count"].to_numpy(), threshold)
+    return as_matrix(sample["vector"]).astype(np.float64), np.maximum(sample["count"].to_numpy(), threshold)
 
 
 def _refine(
@@ -62,22 +65,25 @@ def _refine(
         return np.empty((0, 1)), np.empty((0, 1))
     random = np.random.default_rng(0)
     starts = [_fit_sample(sample, weights, min(n_clusters, len(sample)), random) for _ in range(_N_STARTS)]
-    anchors, centres = None, min(starts, key=lambda start: weights @ _squared_gaps(sample, start))
+    anchors, centres = None, _tightest(sample, weights, starts)
     for _ in range(_MAX_PASSES):
         totals = sum_batches(points, partial(_pass_sums, anchors, centres), 1 + centres.size + len(centres))
         n_moved, sums = totals[0], totals[1:].reshape(len(centres), -1)
-        if n_moved <= _SETTLED * sums[:, -1].sum():
+        sizes = sums[:, -1]
+        if n_moved <= _SETTLED * sizes.sum():
             return anchors, centres
-        anchors, centres = centres if sums[:, -1].all() else None, _means(sums, sample)
+        anchors = centres if sizes.all() else None
+        centres = _means(sums, sample)
     raise RuntimeError(f"The clusters did not settle within {_MAX_PASSES} passes.")
 
 
 def _fit_sample(sample: np.ndarray, weights: np.ndarray, n_clusters: int, random: np.random.Generator) -> np.ndarray:
-    """One start of k-means++ (Arthur and Vassilvitskii, 2007)."""
+    """One start of k-means++ (Arthur and Vassilvitskii, 2007) that takes the best of a few draws for each centre."""
     centres = sample[[random.choice(len(sample), p=weights / weights.sum())]]
     while len(centres) < n_clusters:
         odds = weights * _squared_gaps(sample, centres)
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=odds / odds.sum())]])
+        drawn = sample[random.choice(len(sample), _N_CANDIDATES, p=odds / odds.sum())]
+        centres = _tightest(sample, weights, (np.vstack([centres, candidate]) for candidate in drawn))
     for _ in range(_MAX_PASSES):
         moved = _means(_member_sums(sample, weights, _nearest(sample, centres), n_clusters), sample)
         if np.array_equal(moved, centres):
@@ -86,6 +92,10 @@ def _fit_sample(sample: np.ndarray, weights: np.ndarray, n_clusters: int, random
     return centres
 
 
+def _tightest(sample: np.ndarray, weights: np.ndarray, choices: Iterable[np.ndarray]) -> np.ndarray:
+    return min(choices, key=lambda centres: weights @ _squared_gaps(sample, centres))
+
+
 def _pass_sums(anchors: np.ndarray | None, centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """How many points ``centres`` places otherwise than ``anchors`` did, then the member sums under ``centres``."""
     points = as_matrix(batch["vector"])

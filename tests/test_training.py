@@ -178,7 +178,8 @@ def test_clusters_are_settled_tight_and_repeatable(medium, model, plain, output)
 
 
 def test_copies_of_few_essays_make_as_many_clusters_as_there_are_texts(spark, model, output):
-    texts = ["people"] * 30 + ["study", "never", " \n"]
+    reordered = [" ".join(words) for words in itertools.permutations(["people", "should", "reason", "because"])]
+    texts = ["people"] * 30 + ["study", "never", " \n", *reordered]
     essays = frame(spark, "essay_id string, essay_text string", [(str(n), text) for n, text in enumerate(texts)])
     rows = topics.cluster_essays(essays, model, output).collect()
-    assert sorted(Counter(row.cluster_no for row in rows).values()) == [1, 1, 30]
+    assert sorted(Counter(row.cluster_no for row in rows).values()) == [1, 1, 24, 30]
