@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from argumark.functions.arrow import as_matrix, cheapest_columns, offsets_of, struct_array
+from argumark.functions.arrow import as_matrix, cheapest_columns, narrowed, offsets_of, struct_array
 from argumark.functions.sampling import uniform
 from argumark.functions.scores import comparable
 from argumark.operators.ordering import top_per_group
@@ -162,4 +162,5 @@ def _search_cell(queries: pa.Table, examples: pa.Table, count: int) -> pa.Table:
     found = chosen >= 0
     matches = struct_array(example_pos=examples["pos"].to_numpy()[chosen[found]], distance=distances[found])
     offsets = offsets_of(found.sum(axis=1))
-    return queries.select([*_COLUMNS, "cell"]).append_column("matches", pa.ListArray.from_arrays(offsets, matches))
+    asked = {name: narrowed(queries[name].combine_chunks()) for name in (*_COLUMNS, "cell")}
+    return pa.table({**asked, "matches": pa.ListArray.from_arrays(offsets, matches)})

@@ -15,7 +15,7 @@ from argumark.operators.skew import salted_join
 from argumark.operators.templates import append_tables
 from argumark.plans.corpus import write_predictions
 from argumark.schemas import SCORE_FIELDS, SCORES
-from argumark.session import materialize, scratch_folder
+from argumark.session import collect_bounded, materialize, scratch_folder
 from argumark.sources.csv_files import titled_scores, write_csv_partitions
 from argumark.sources.outputs import Output
 from argumark.sources.storage import Storage
@@ -29,6 +29,8 @@ RESULT_TABLE = (
     f"place bigint, discourse_id string, {SCORE_FIELDS}"
 )
 
+_MAX_RUNS = 100_000
+
 
 def merge_result_files(result_files: DataFrame, output: Output) -> DataFrame:
     """Merge each run's latest file per essay into one table, ordered by essay and record.
@@ -41,7 +43,8 @@ def merge_result_files(result_files: DataFrame, output: Output) -> DataFrame:
     files = results.latest_results(parsed, ("run_id", "essay_id")).drop(*results.WRITE_ORDER)
     ordered = number_rows(results.result_records(files), ["run_id", "essay_id", "record_no"], "out_pos")
     final = ordered.sortWithinPartitions("run_id", "out_pos").select("run_id", "discourse_id", *titled_scores())
-    write_csv_partitions(final, output / "final", "run_id")
+    runs = collect_bounded(result_files.select("run_id").distinct(), _MAX_RUNS, "The list of runs")
+    write_csv_partitions(final, output / "final", "run_id", runs["run_id"].to_pylist())
     merged = restart_numbers(ordered, "run_id", "out_pos")
     return merged.select("run_id", "out_pos", "essay_id", "record_no", "discourse_id", *SCORES)
 

@@ -11,6 +11,7 @@ from argumark.operators.staging import computed_once
 from argumark.schemas import CLASSES, SCORES
 from argumark.sources.large_csv import read_records
 from argumark.sources.outputs import Output
+from argumark.sources.storage import Storage
 
 # Standard CSV doubles its quotes and keeps outer white space; Spark's defaults do neither.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -44,9 +45,16 @@ def write_csv(rows: DataFrame, output: Output) -> str:
     return output.commit(lambda folder: rows.write.csv(folder, **_DIALECT))
 
 
-def write_csv_partitions(rows: DataFrame, output: Output, column: str) -> str:
-    """Write a folder ``<column>=<value>`` per value, superseding the earlier folders of those values only."""
-    return output.commit(lambda folder: rows.write.partitionBy(column).csv(folder, **_DIALECT), full=False)
+def write_csv_partitions(rows: DataFrame, output: Output, column: str, values: Sequence[int]) -> str:
+    """Write a folder ``<column>=<value>`` for each of ``values``, superseding the earlier folders of those only."""
+
+    def write(folder: str) -> None:
+        rows.write.partitionBy(column).csv(folder, **_DIALECT)
+        without_rows = {f"{column}={value}" for value in values} - set(Storage(output.spark, folder).names(folder))
+        for name in without_rows:
+            rows.drop(column).limit(0).write.csv(f"{folder}/{name}", **_DIALECT)
+
+    return output.commit(write, full=False)
 
 
 def titled_scores() -> list[Column]:

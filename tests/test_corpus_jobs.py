@@ -9,8 +9,11 @@ from argumark.plans.corpus import CorpusError
 from argumark.plans.embeddings import pool_encoder_outputs
 from argumark.plans.essays import build_model_text, rebuild_missing_essays
 from argumark.plans.exports import fetch_chunk, read_manifest
+from argumark.queries.preparation import write_essay_texts
+from argumark.queries.statements import statement
 from argumark.schemas import CLASSES
 from argumark.sources.folders import file_stem
+from tests.comparison import run_sql
 from tests.plain import csv_rows
 from tests.samples import RESULT_HEADER, UPLOAD_HEADER, body
 
@@ -139,6 +142,12 @@ def test_missing_essays_are_reported_and_rebuilt_as_files(awkward, output):
     assert files == {file_stem(row.essay_id): row.text_terminated for row in rebuilt}
 
 
+def test_assembled_essays_come_back_from_their_files_unchanged(spark, awkward):
+    essays = run_sql(awkward.path, statement("assemble_essay_terminated")).to_pylist()
+    expected = {f"{file_stem(essay['essay_id'])}.txt": essay["text_terminated"] for essay in essays}
+    assert dict(write_essay_texts(spark, awkward.path).collect()) == expected
+
+
 def test_unusable_encoder_outputs_are_quarantined_with_the_reason(awkward, output):
     pool_encoder_outputs(awkward["encoder_outputs"].where("output_id < 0"), 8, output)
     problems = dict((output / "quarantine").read().select("output_id", "problem").collect())
