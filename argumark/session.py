@@ -1,11 +1,15 @@
 """What the jobs need from a Spark session: shared scratch space and a task count."""
 
+import math
 import tempfile
 import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+# A heavy stage gets at least one task for each this many bytes of the files that it reads.
+BYTES_PER_TASK = 32 << 20
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs expect; ``master`` defaults to that of spark-submit."""
@@ -50,12 +54,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: Spark then knows the true size of ``rows``, and reads only what it needs.
+
+    Store an aggregate before joining it back to its input. Both sides of the join are then shuffled afresh, which is
+    what adaptive execution needs in order to split the partition of a hot key.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a heavy stage gets: the configured shuffle partitions, and at least one per core."""
     options = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 1) for name in options))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """``task_count``, or more if the largest file table or materialized result behind ``rows`` calls for it."""
+    tasks = task_count(rows.sparkSession)
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        kind = leaf.nodeName()
+        if kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            tasks = max(tasks, math.ceil(leaf.relation().sizeInBytes() / BYTES_PER_TASK))
+        elif kind == "LogicalRDD":
+            tasks = max(tasks, leaf.rdd().getNumPartitions())
+    return tasks
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a table that is meant to be small, and fail instead of fetching it if it is not."""
     table = rows.limit(max_rows + 1).toArrow()
