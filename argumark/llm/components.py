@@ -8,7 +8,7 @@ minimum per node, aggregated before its shuffle, and a join that adaptive execut
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from argumark.llm.rows import stored
+from argumark.session import stored
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

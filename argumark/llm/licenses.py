@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from argumark.llm.expressions import constant, hashes_of, let, windows_of, words_of
 from argumark.llm.license_templates import TEMPLATES, Template
-from argumark.llm.rows import pack, unpack, whole_text
-from argumark.operators.staging import computed_once
+from argumark.llm.rows import attach, whole_text
 
 # The templates travel inside the plan, so their length is limited.
 MAX_TEMPLATE_CHARS = 2_000_000
@@ -37,28 +36,34 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     or empty text, these three are null and the list is empty. Each row is judged alone, whatever its length.
     """
     compiled = _compile(docs.sparkSession, templates, threshold)
-    vocabulary = ", ".join(f"{bigram}L" for bigram in sorted({b for each in compiled for b in each["bigrams"]}))
-    text, bigrams, known = whole_text("row.text"), F.col("bigrams"), F.col("known")
+    text = whole_text()
+    matches = let(_bigrams(text), lambda bigrams: _matches(text, bigrams, compiled, threshold))
+    return attach(docs, let(matches, _summary))
 
-    rows = computed_once(pack(docs), bigrams=_bigrams(text))
-    rows = computed_once(
-        rows, known=F.expr(f"array_compact(transform(bigrams, (b, i) -> if(b IN ({vocabulary or 'null'}), i, null)))")
-    )
-    shared = F.array_distinct(F.transform(known, lambda place: bigrams[place]))
-    rows = computed_once(rows, candidates=let(shared, lambda own: _within_reach(constant(compiled, _COMPILED), own)))
-    found = F.transform(_passages(text, bigrams, known), lambda passage: _best(passage, F.col("candidates")))
-    matches = F.filter(found, lambda match: match["dice"] >= threshold)
-    rows = computed_once(rows, matches=F.when(F.size("candidates") > 0, matches).otherwise(F.array()))
 
+def _matches(text: Column, bigrams: Column, compiled: list[dict], threshold: float) -> Column:
+    """The best template of each passage that has one. A text with no template in reach is not cut into passages."""
+    vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})
+
+    def among(candidates: Column, known: Column) -> Column:
+        best = F.transform(_passages(text, bigrams, known), lambda passage: _best(passage, candidates))
+        good_enough = F.filter(best, lambda match: match["dice"] >= threshold)
+        return F.when(F.size(candidates) > 0, good_enough).otherwise(F.array())
+
+    def given(known: Column) -> Column:
+        shared = F.array_distinct(F.transform(known, lambda place: bigrams[place]))
+        in_reach = let(shared, lambda own: _within_reach(constant(compiled, _COMPILED), own))
+        return let(in_reach, lambda candidates: among(candidates, known))
+
+    places = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(vocabulary), place))
+    return let(F.filter(places, lambda place: place.isNotNull()), given)
+
+
+def _summary(matches: Column) -> Column:
     order = "shared", "dice", "license", "terms"
-    longest = F.array_max(F.transform("matches", lambda match: F.struct(*(match[name].alias(name) for name in order))))
-    return unpack(
-        rows,
-        license=longest["license"],
-        terms=longest["terms"],
-        dice=longest["dice"],
-        licenses=F.sort_array(F.array_distinct("matches.license")),
-    )
+    longest = F.array_max(F.transform(matches, lambda match: F.struct(*(match[name].alias(name) for name in order))))
+    licenses = F.sort_array(F.array_distinct(matches["license"]))
+    return F.struct(*(longest[name].alias(name) for name in ("license", "terms", "dice")), licenses.alias("licenses"))
 
 
 def _bigrams(text: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from argumark.llm.batches import Batches, map_batches
-from argumark.llm.rows import stored
+from argumark.session import stored
 
 _AGREEING_GROUPS = 3
 _LOCAL_PIVOTS = np.array([0b11 << shift for shift in range(0, 64, 2)], np.uint64)

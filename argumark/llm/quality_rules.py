@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from argumark.llm.expressions import constant, hashes_of, let, windows_of, words_of
-from argumark.llm.rows import pack, unpack, whole_text
-from argumark.operators.staging import computed_once
+from argumark.llm.rows import attach, whole_text
 
 # One number per bucket is gathered and travels inside the plan, so the buckets are limited.
 MAX_BUCKETS = 1 << 20
@@ -65,7 +64,16 @@ def judge_quality(
     good text outside the trusted set adds its rare n-grams to the raw counts alone. A null or empty text has
     counts of 0 and a null ratio, and is not kept. Each row is judged alone, whatever its length.
     """
-    text, words, hashes = whole_text("row.text"), F.col("words"), F.col("hashes")
+    text, n_words = whole_text(), F.col("n_words")
+    measures = let(
+        words_of(text), lambda words: let(hashes_of(words), lambda hashes: _measures(text, words, hashes, log_ratios))
+    )
+    base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
+    kept = ~base_failed & F.coalesce(F.col("log_ratio") >= min_log_ratio, F.lit(False))
+    return attach(docs, measures).withColumns({"base_failed": base_failed, "kept": kept})
+
+
+def _measures(text: Column, words: Column, hashes: Column, log_ratios: Sequence[float]) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counts = {
         "n_words": F.size(words),
@@ -74,21 +82,8 @@ def judge_quality(
         "n_dup_lines": let(lines, _repeats),
         "n_repeat_words": _repeat_words(words, hashes),
     }
-    rows = computed_once(computed_once(pack(docs), words=words_of(text)), hashes=hashes_of(words))
-    rows = computed_once(
-        rows,
-        **{name: count.cast("long") for name, count in counts.items()},
-        log_ratio=let(_ngrams(hashes), lambda ngrams: _mean_ratio(ngrams, log_ratios)),
-    )
-    n_words = F.col("n_words")
-    base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    return unpack(
-        rows,
-        **{name: F.col(name) for name in counts},
-        base_failed=base_failed,
-        kept=~base_failed & F.coalesce(F.col("log_ratio") >= min_log_ratio, F.lit(False)),
-        log_ratio=F.col("log_ratio"),
-    )
+    log_ratio = let(_ngrams(hashes), lambda ngrams: _mean_ratio(ngrams, log_ratios))
+    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), log_ratio.alias("log_ratio"))
 
 
 def _ngrams(hashes: Column) -> Column:

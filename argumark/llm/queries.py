@@ -38,7 +38,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and whether it is kept, with the documents labelled as good for the trusted target."""
     docs, ids = _texts(spark, data_dir), inputs.trusted_ids(spark, data_dir)
     trusted = pruned_to(docs, ids, ["doc_id"]).join(ids, "doc_id", "left_semi")
-    return judge_quality(docs, fit_log_ratios(trusted, docs)).drop("text")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(docs, fit_log_ratios(trusted, docs))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

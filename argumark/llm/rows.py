@@ -1,9 +1,9 @@
-"""Carrying a caller's rows through an operator, and keeping intermediate tables."""
+"""Carrying a caller's rows through an operator."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from argumark.session import scratch_folder
+from argumark.operators.staging import computed_once
 
 
 def pack(docs: DataFrame, **columns: Column) -> DataFrame:
@@ -20,9 +20,12 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
 
 
 def attach(docs: DataFrame, results: Column) -> DataFrame:
-    """``docs`` with the fields of the struct ``results`` as columns."""
-    packed = pack(docs, results=results)
-    return unpack(packed, **{name: F.col("results")[name] for name in packed.schema["results"].dataType.names})
+    """``docs`` with the fields of the struct ``results`` as columns, computed once however often they are used."""
+    name = "_results"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    both = computed_once(docs, **{name: results})
+    return both.withColumns({field: F.col(name)[field] for field in both.schema[name].dataType.names}).drop(name)
 
 
 def whole_text(name: str = "text") -> Column:
@@ -37,15 +40,3 @@ def row_key() -> Column:
     """
     identity = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\n"), whole_text())
     return F.coalesce(F.unhex(F.md5(identity)), F.lit(b""))
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, where they outlast any executor, and read them back.
-
-    Store an aggregate before joining it back to its input. Spark then knows its true size, and shuffles both sides
-    of the join afresh, which is what adaptive execution needs in order to split the partition of a hot key.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)

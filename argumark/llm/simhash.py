@@ -16,7 +16,8 @@ from xxhash import xxh64_intdigest
 from argumark.llm.batches import per_text
 from argumark.llm.components import smallest_reachable
 from argumark.llm.pivot_search import link_fingerprints
-from argumark.llm.rows import pack, row_key, stored, unpack, whole_text
+from argumark.llm.rows import pack, row_key, unpack, whole_text
+from argumark.session import stored
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15

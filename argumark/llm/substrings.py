@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from argumark.llm.batches import arrow_type_of, map_batches, rows_of, to_batches
-from argumark.llm.rows import row_key, stored, whole_text
+from argumark.llm.rows import row_key, whole_text
 from argumark.llm.spans import Span, merge_spans
-from argumark.session import task_count
+from argumark.session import stored, tasks_for
 
 # A shard is closed at the first new route after this many pieces. Small automata stay in the processor's cache.
 _SHARD_PIECES = 32
@@ -76,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowded_above: i
     # In key order, a retried task forms the same batches and so routes its pieces as its first attempt did.
     suspected = texts.join(suspects.hint("merge"), "key").sortWithinPartitions("key")
     pieces = map_batches(suspected, partial(_cut_pieces, window), _PIECES)
-    shards = pieces.repartition(task_count(docs.sparkSession), "route").sortWithinPartitions("route")
+    shards = pieces.repartition(tasks_for(docs), "route").sortWithinPartitions("route")
     covered = (
         map_batches(shards, partial(_locate, window), _OCCURRENCES).groupBy("key").agg(F.collect_set("span").alias("spans"))
     )

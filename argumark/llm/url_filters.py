@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from argumark.llm.batches import Batches, arrow_type_of, map_batches, per_text, rows_of, to_batches
 from argumark.llm.rows import whole_text
-from argumark.session import task_count
+from argumark.session import tasks_for
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -74,7 +74,7 @@ def _reversed_host() -> Column:
 
 def _range_bounds(keys: DataFrame) -> list[bytes]:
     """Keys that cut the sort order into one range of a like size per task."""
-    wanted = task_count(keys.sparkSession) * _KEYS_PER_TASK
+    wanted = tasks_for(keys) * _KEYS_PER_TASK
     draw = F.xxhash64("key")
     sample = (
         keys.where(F.pmod(draw, F.lit(max(keys.count() // (2 * wanted), 1))) == 0)
