@@ -49,11 +49,3 @@ class EmbeddingEncoder(Encoder):
             state += inputs.spread(inputs.mean(state))
             np.tanh(state, out=state)
         return states
-
-    def gradient(self, inputs: TokenBatch, states: np.ndarray, by_pooled: np.ndarray) -> np.ndarray:
-        """A loss's gradient by ``embeddings``, from its gradient by the pooled vectors of these ``states``."""
-        by_sum = (1 - states**2) * inputs.spread(by_pooled.T / inputs.lengths)
-        # An embedding acts at its own position and, through the mean, at all others.
-        by_position = by_sum + inputs.spread(inputs.mean(by_sum))
-        rows = self.rows_of(inputs.ids)
-        return np.column_stack([np.bincount(rows, values, len(self.token_ids)) for values in by_position])

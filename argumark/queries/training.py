@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from argumark.queries.data import DataFolder
-from argumark.training import calibration, discourse_types, fine_tuning, heads, topics
+from argumark.training import calibration, discourse_types, heads, topics
 
 
 def fit_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,6 @@ def distill_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return heads.distill_ensemble(*data.corpus(), data.ensemble(), data.output())
 
 
-def fine_tune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each checkpoint fine-tuned on the human ratings, with its held-out quality before and after."""
-    data = DataFolder(spark, data_dir)
-    return fine_tuning.fine_tune(*data.rated_corpus(), data.ensemble(), data.output())
-
-
 def suggest_discourse_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type for every passage, learnt from the texts of other essays."""
     data = DataFolder(spark, data_dir)

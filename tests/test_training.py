@@ -7,10 +7,9 @@ import numpy as np
 import pytest
 
 from argumark.models.store import load_model
-from argumark.models.tokens import TokenBatch
 from argumark.operators.scoring import score_discourses
 from argumark.schemas import CLASSES, DISCOURSE_TYPES, HEAD_CLASSES, SCORES
-from argumark.training import calibration, discourse_types, fine_tuning, heads, topics
+from argumark.training import calibration, discourse_types, heads, topics
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain import normalized
 from tests.samples import frame
@@ -121,24 +120,6 @@ def test_the_student_is_nearer_to_the_ensemble_than_the_first_checkpoint_is(medi
     np.testing.assert_array_equal(scores_by(saved(output)), student)
 
 
-def test_the_fine_tuning_gradient_equals_finite_differences(model):
-    checkpoint, labels = model.checkpoints[0], np.array([0, 2])
-    inputs = TokenBatch.from_lists([[1, 5, 5, 9, 2], [1, 9, 2]])
-    start = fine_tuning.parameters(checkpoint)
-    for direction in np.random.default_rng(0).normal(size=(3, len(start))) * 1e-6:
-        ahead, behind = (fine_tuning.with_parameters(checkpoint, start + step) for step in (direction, -direction))
-        change = (loss(ahead.scores(inputs), labels) - loss(behind.scores(inputs), labels)) / 2
-        assert fine_tuning.loss_gradient(checkpoint, inputs, labels) @ direction == pytest.approx(change, rel=1e-5)
-
-
-def test_fine_tuning_lowers_the_loss_on_unseen_essays(medium, ensemble, rated, output):
-    rows = fine_tuning.fine_tune(*medium.rated_corpus(), ensemble, output).collect()
-    assert sum(row.n_held_out for row in rows) == len(rated[1])
-    assert sum(row.n_held_out * (row.loss_after - row.loss_before) for row in rows) < 0
-    for tuned, given in zip(saved(output).checkpoints, ensemble.checkpoints, strict=True):
-        assert not np.array_equal(tuned.encoder.embeddings, given.encoder.embeddings)
-
-
 def test_suggested_types_beat_the_commonest_type_on_unseen_essays(medium, output):
     rows = discourse_types.suggest_discourse_types(medium["discourses"], output).collect()
     assert len(rows) == medium["discourses"].dropna(subset=["essay_id", "discourse_text"]).count()
