@@ -1,149 +1,174 @@
-"""Exact nearest neighbours between two large tables, without comparing all pairs.
+"""Nearest neighbours between two large tables, without comparing all pairs.
 
-Median cuts divide the examples' space into cells of a like size. A query first searches its own cell. That gives
-it a radius, and it then searches only the other cells that reach into this radius. The more dimensions the
-vectors really vary in, the more cells that is: reduce wide embeddings first.
+The examples of each type are split by k-means, and every part that is still too large is split again, until each
+*cell* fits in a task. The centres are a table like any other, so their number has no limit. A query descends level
+by level and keeps the ``beam`` cells with the nearest centres. The beam is measured, not guessed: a sample of the
+queries is compared with all examples, and the narrowest beam that finds enough of their true neighbours is taken.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from argumark.functions.arrow import as_matrix, cheapest_columns, narrowed, offsets_of, struct_array
-from argumark.functions.sampling import uniform
+from argumark.functions.arrow import as_matrix, cheapest_columns, narrowed, vector_array
 from argumark.functions.scores import comparable
 from argumark.operators.ordering import top_per_group
 from argumark.operators.skew import TASK, salt_hot_keys
 from argumark.schemas import DISCOURSE_TYPES
-from argumark.session import collect_bounded, materialize
+from argumark.session import materialize
 from argumark.shipping import ship_package
 
-# The cuts are placed on a sample of this many examples per cell, and of at most this many numbers per type.
-_SAMPLE_PER_CELL = 32
-_MAX_SAMPLE_VALUES = 1 << 23
+# A full cell is split into at most this many, by k-means on this many of its examples.
+_BRANCHES = 64
+_SAMPLE_PER_CELL = 1_000
+_MEANS_ROUNDS = 10
+# So many queries are compared with all examples to measure the beam.
+_TRIAL_QUERIES = 200
 # A task holds at most this many distances at a time.
 _DISTANCES_AT_ONCE = 1 << 17
+# Vectors that agree in this many decimals count as copies, which no split can separate.
+_DECIMALS = 9
 
-_COLUMNS = ("pos", "essay_id", "discourse_type", "vector")
-_SEARCHED = (
-    "pos bigint, essay_id string, discourse_type string, vector array<double>, cell bigint, "
-    "matches array<struct<example_pos bigint, distance double>>"
-)
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """A complete binary tree in heap order: node n cuts ``axes[n]`` at ``values[n]`` into nodes 2n and 2n + 1."""
-
-    depth: int
-    axes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> "_Cuts":
-        axes, values = np.zeros(1 << depth, int), np.zeros(1 << depth)
-        pending = [(1, sample)]
-        while pending:
-            node, points = pending.pop()
-            if node < len(axes) and len(points):
-                axes[node] = points.var(axis=0).argmax()
-                values[node] = np.median(points[:, axes[node]])
-                upper = points[:, axes[node]] > values[node]
-                pending += [(2 * node, points[~upper]), (2 * node + 1, points[upper])]
-        return cls(depth, axes, values)
-
-    def cells(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's number and a cell: its own, and each that is nearer than its radius."""
-        owners, nodes, gaps = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros_like(points)
-        for _ in range(self.depth):
-            offsets = points[owners, self.axes[nodes]] - self.values[nodes]
-            near = 2 * nodes + (offsets > 0)
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(owners)), self.axes[nodes]] = offsets
-            reaches = np.linalg.norm(far_gaps, axis=1) < radii[owners]
-            owners = np.concatenate([owners, owners[reaches]])
-            nodes = np.concatenate([near, near[reaches] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[reaches]])
-        return owners, nodes
-
-
-def nearest_examples(queries: DataFrame, examples: DataFrame, count: int, cell_rows: int = 512) -> DataFrame:
-    """``pos, example_rank, example_pos, distance``: each query's ``count`` nearest examples by Euclidean distance.
+# A row in a ``cell``, which it reaches with any beam of ``needs`` or more.
+_PLACED = "pos bigint, essay_id string, discourse_type string, vector array<double>, needs int, cell string"
+_CARRIED = ("pos", "essay_id", "discourse_type", "vector", "needs")
+
+
+def nearest_examples(
+    queries: DataFrame, examples: DataFrame, count: int, cell_rows: int = 2_048, recall: float = 0.97
+) -> DataFrame:
+    """``pos, example_rank, example_pos, distance``: ``count`` near examples for each query, by Euclidean distance.
 
     Both tables have ``pos, essay_id, discourse_type, vector``. An example must have the query's type, which is one
-    of the known ones, and come from another essay.
+    of the known ones, and come from another essay. About the share ``recall`` of the results are true nearest ones,
+    and all are while no type has more than ``cell_rows`` examples. A query gets fewer only if there are no more.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    examples = materialize(_without_spare_copies(examples.where(F.col("discourse_type").isin(*DISCOURSE_TYPES)), count))
-    cuts = _fit_cuts(examples, cell_rows)
-    shared = spark.sparkContext.broadcast(cuts)
-
-    @F.arrow_udf("array<bigint>")
-    def cells_within(types: pa.Array, vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        return _cells_within(shared.value, types, vectors, radii.to_numpy())
-
-    def in_own_cell(rows: DataFrame) -> DataFrame:
-        return rows.select(*_COLUMNS, cells_within("discourse_type", "vector", F.lit(0.0))[0].alias("cell"))
-
-    def search(probes: DataFrame) -> DataFrame:
-        sides = salt_hot_keys(probes, placed, ["discourse_type", "cell"], "pos", rows_per_salt=8 * cell_rows)
-        left, right = (side.groupBy("discourse_type", "cell", TASK) for side in sides)
-        return left.cogroup(right).applyInArrow(lambda asked, held: _search_cell(asked, held, count), _SEARCHED)
-
-    placed = materialize(in_own_cell(examples))
-    at_home = materialize(search(materialize(in_own_cell(queries.where(F.col("discourse_type").isin(list(cuts)))))))
-    radius = F.coalesce(F.get("matches", count - 1)["distance"], F.lit(math.inf))
-    further = (
-        at_home.withColumn("other", F.explode(cells_within("discourse_type", "vector", radius)))
-        .where(F.col("other") != F.col("cell"))
-        .select(*_COLUMNS, F.col("other").alias("cell"))
-    )
-    matches = at_home.union(search(further)).select("pos", F.inline("matches"))
-    nearest = top_per_group(matches, ["pos"], [comparable("distance"), "example_pos"], count, "example_rank")
-    return nearest.select("pos", "example_rank", "example_pos", "distance")
+    ship_package(queries.sparkSession)
+    placed, levels = build_cells(_without_spare_copies(_at_root(examples), count), cell_rows)
+    queries = materialize(_at_root(queries))
+    beam = measure_beam(queries, placed, levels, count, recall) if levels else 1
+    # The cells in the beam may hold the query's own essay alone, so a few examples of each type join every cell.
+    reserve = _first_of_essays(placed, ["discourse_type"], count).toArrow() if levels else None
+    return _search(_descend(queries, levels, beam), placed, count, reserve).drop("needs")
+
+
+def build_cells(placed: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The examples in cells of ``cell_rows`` at most, and each level's table of ``cell, child, centre``."""
+    placed, levels = materialize(placed), []
+    while not (full := placed.groupBy("cell").count().where(F.col("count") > cell_rows)).isEmpty():
+        drawn = placed.select("cell", "vector", F.xxhash64("pos").alias("draw"))
+        sample = top_per_group(drawn, ["cell"], ["draw"], _SAMPLE_PER_CELL, "draw_no").join(full, "cell")
+        centres = sample.groupBy("cell").applyInArrow(
+            lambda rows: _split(rows, cell_rows), "cell string, child string, centre array<double>"
+        )
+        levels.append(materialize(centres))
+        placed = materialize(_step_down(placed, levels[-1], 1).drop("gap"))
+    return placed, levels
+
+
+def measure_beam(queries: DataFrame, placed: DataFrame, levels: Sequence[DataFrame], count: int, recall: float) -> int:
+    """The least beam with which a sample of ``queries`` finds the share ``recall`` of its true nearest examples."""
+    trial = materialize(queries.orderBy(F.xxhash64("pos")).limit(_TRIAL_QUERIES))
+    needs = sorted(row.needs for row in _search(_descend(trial, levels, None), placed, count).collect())
+    return needs[math.ceil(recall * len(needs)) - 1] if needs else 1
+
+
+def _at_root(rows: DataFrame) -> DataFrame:
+    typed = rows.where(F.col("discourse_type").isin(*DISCOURSE_TYPES)).withColumn("needs", F.lit(1))
+    return typed.select(*_CARRIED, F.col("discourse_type").alias("cell"))
+
+
+def _first_of_essays(examples: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+    """As few of each group as leave a query ``count``, or all there are, after its own essay is left out."""
+    per_essay = top_per_group(examples, [*group, "essay_id"], ["pos"], count, "copy_no")
+    return top_per_group(per_essay, group, ["pos"], 2 * count, "copy_no").drop("copy_no")
 
 
 def _without_spare_copies(examples: DataFrame, count: int) -> DataFrame:
-    """No cut separates equal vectors, so keep only as many as a query can need after leaving out its own essay."""
-    same = ["discourse_type", "vector"]
-    per_essay = top_per_group(examples.select(*_COLUMNS), [*same, "essay_id"], ["pos"], count, "copy_no")
-    return top_per_group(per_essay, same, ["pos"], 2 * count, "copy_no").drop("copy_no")
-
-
-def _fit_cuts(examples: DataFrame, cell_rows: int) -> dict[str, _Cuts]:
-    sizes = examples.groupBy("discourse_type").agg(F.count("*"), F.max(F.size("vector"))).collect()
-    depths, share = {}, F.lit(0.0)
-    for name, n_rows, width in sizes:
-        n_cells = min(n_rows / cell_rows, _MAX_SAMPLE_VALUES / width / _SAMPLE_PER_CELL)
-        depths[name] = max(math.ceil(math.log2(n_cells)), 0)
-        share = F.when(F.col("discourse_type") == name, (_SAMPLE_PER_CELL << depths[name]) / n_rows).otherwise(share)
-    drawn = examples.where(uniform("pos") <= share).select("discourse_type", "vector")
-    expected = sum(_SAMPLE_PER_CELL << depth for depth in depths.values())
-    sample = collect_bounded(drawn, 2 * expected + 1000, "The sample of examples")
-    parts = {name: sample.filter(pc.field("discourse_type") == name)["vector"] for name in depths}
-    return {name: _Cuts.fit(as_matrix(vectors), depths[name]) for name, vectors in parts.items()}
-
-
-def _cells_within(cuts: dict[str, _Cuts], types: pa.Array, vectors: pa.Array, radii: np.ndarray) -> pa.ListArray:
-    points, found = as_matrix(vectors), []
-    for name, tree in cuts.items():
-        rows = np.flatnonzero(pc.equal(types, name))
-        owners, cells = tree.cells(points[rows], radii[rows])
-        found.append([rows[owners], cells])
-    owners, cells = np.concatenate(found, axis=1)
-    order = np.argsort(owners, kind="stable")
-    return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(len(points) + 1)), cells[order])
-
-
-def _search_cell(queries: pa.Table, examples: pa.Table, count: int) -> pa.Table:
-    """``queries`` with their ``matches``: the nearest of ``examples`` from other essays, nearest first."""
-    examples = examples.sort_by("pos")
+    rounded = examples.withColumn("rounded", F.transform("vector", lambda value: F.floor(value * 10**_DECIMALS + 0.5)))
+    return _first_of_essays(rounded, ["discourse_type", "rounded"], count).drop("rounded")
+
+
+def _rounded(vectors: pa.ChunkedArray) -> np.ndarray:
+    return np.floor(as_matrix(vectors) * 10**_DECIMALS + 0.5) / 10**_DECIMALS
+
+
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances. Measuring from the first centre keeps them exact enough however small the cell is."""
+    points, centres = points - centres[0], centres - centres[0]
+    return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
+
+
+def _split(sample: pa.Table, cell_rows: int) -> pa.Table:
+    """The centres of a full cell's children, which are meant to come out about half full."""
+    points = _rounded(sample.sort_by("draw_no")["vector"])
+    distinct = points[np.sort(np.unique(points, axis=0, return_index=True)[1])]
+    centres = distinct[: min(math.ceil(2 * sample["count"][0].as_py() / cell_rows), _BRANCHES)]
+    for _ in range(_MEANS_ROUNDS):
+        nearest = _gaps(points, centres).argmin(axis=1)
+        centres = np.array([points[nearest == number].mean(axis=0) for number in np.unique(nearest)])
+    cell = sample["cell"][0].as_py()
+    children = [f"{cell}.{number}" for number in range(len(centres))]
+    return pa.table({"cell": [cell] * len(centres), "child": children, "centre": vector_array(centres)})
+
+
+def _by_cell(rows: DataFrame, held: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """``step`` over a cell's ``rows`` and what is ``held`` for it; the rows of a popular cell go to several tasks."""
+    left, right = (side.groupBy("cell", TASK) for side in salt_hot_keys(rows, held, ["cell"], "pos", 4_096))
+    return left.cogroup(right).applyInArrow(step, schema)
+
+
+def _step_down(rows: DataFrame, level: DataFrame, beam: int | None) -> DataFrame:
+    """Move rows to the ``beam`` nearest children of their cell, if it has any, with the ``gap`` to each."""
+
+    def route(own: pa.Table, children: pa.Table) -> pa.Table:
+        cells, gaps = own["cell"], own["gap"]
+        if own.num_rows and children.num_rows:
+            children = children.sort_by("child")
+            all_gaps = _gaps(_rounded(own["vector"]), as_matrix(children["centre"]))
+            chosen = np.argsort(all_gaps, axis=1, kind="stable")[:, :beam]
+            own = own.take(np.arange(own.num_rows).repeat(chosen.shape[1]))
+            cells, gaps = children["child"].take(chosen.ravel()), np.take_along_axis(all_gaps, chosen, 1).ravel()
+        carried = {name: narrowed(own[name].combine_chunks()) for name in _CARRIED}
+        return pa.table({**carried, "cell": narrowed(cells.combine_chunks()), "gap": gaps})
+
+    rows = rows if "gap" in rows.columns else rows.withColumn("gap", F.lit(0.0))
+    return _by_cell(rows, level, route, f"{_PLACED}, gap double")
+
+
+def _descend(queries: DataFrame, levels: Sequence[DataFrame], beam: int | None) -> DataFrame:
+    """Each query once for every cell in its beam; without a ``beam``, for every cell of its type."""
+    for level in levels:
+        rank = F.row_number().over(Window.partitionBy("pos").orderBy("gap", "cell"))
+        ranked = _step_down(queries, level, beam).withColumn("rank", rank)
+        ranked = ranked if beam is None else ranked.where(F.col("rank") <= beam)
+        queries = materialize(ranked.withColumn("needs", F.greatest("needs", "rank")).drop("rank"))
+    return queries
+
+
+def _search(probes: DataFrame, placed: DataFrame, count: int, reserve: pa.Table | None = None) -> DataFrame:
+    """The nearest examples in the cells that each query has reached."""
+
+    def search_cell(own: pa.Table, held: pa.Table) -> pa.Table:
+        if reserve is not None and own.num_rows:
+            is_missing = ~pc.field("pos").isin(held["pos"]) & (pc.field("discourse_type") == own["discourse_type"][0])
+            held = pa.concat_tables([held, reserve.filter(is_missing)], promote_options="permissive")
+        return _nearest(own, held.sort_by("pos"), count)
+
+    matches = _by_cell(probes, placed, search_cell, "pos bigint, needs int, example_pos bigint, distance double")
+    if reserve is not None:
+        matches = matches.repartition("pos").dropDuplicates(["pos", "example_pos"])
+    nearest = top_per_group(matches, ["pos"], [comparable("distance"), "example_pos"], count, "example_rank")
+    return nearest.select("pos", "example_rank", "example_pos", "distance", "needs")
+
+
+def _nearest(queries: pa.Table, examples: pa.Table, count: int) -> pa.Table:
+    """For each of ``queries``, the nearest of ``examples`` from other essays."""
     chosen = np.full((queries.num_rows, count), -1)
     distances = np.zeros(chosen.shape)
     if queries.num_rows and examples.num_rows:
@@ -158,9 +183,7 @@ def _search_cell(queries: pa.Table, examples: pa.Table, count: int) -> pa.Table:
             costs += squares
             costs[own[rows, None] == theirs] = np.inf
             chosen[rows] = cheapest_columns(costs, count)
-        distances = np.linalg.norm(points[:, None, :] - targets[chosen], axis=2)
+            distances[rows] = np.linalg.norm(points[rows, None, :] - targets[chosen[rows]], axis=2)
     found = chosen >= 0
-    matches = struct_array(example_pos=examples["pos"].to_numpy()[chosen[found]], distance=distances[found])
-    offsets = offsets_of(found.sum(axis=1))
-    asked = {name: narrowed(queries[name].combine_chunks()) for name in (*_COLUMNS, "cell")}
-    return pa.table({**asked, "matches": pa.ListArray.from_arrays(offsets, matches)})
+    asked = {name: queries[name].take(found.nonzero()[0]) for name in ("pos", "needs")}
+    return pa.table({**asked, "example_pos": examples["pos"].to_numpy()[chosen[found]], "distance": distances[found]})

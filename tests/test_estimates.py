@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from argumark.operators import neighbours
 from argumark.operators.neighbours import nearest_examples
 from argumark.reports import estimates, evaluation, examples, profiles
 from argumark.schemas import DISCOURSE_TYPES
@@ -24,20 +25,23 @@ def nearest_distances(queries: list[tuple], candidates: list[tuple], count: int
     return found
 
 
-def assert_nearest(result, queries: list[tuple], candidates: list[tuple]) -> None:
+def assert_nearest(result, queries: list[tuple], candidates: list[tuple], recall: float = 1.0) -> None:
     matches, asked, offered = defaultdict(list), {row[0]: row for row in queries}, {row[0]: row for row in candidates}
     for row in sorted(result.collect()):
         matches[row.pos].append(row)
     expected = nearest_distances(queries, candidates)
     assert matches.keys() == expected.keys()
+    near_enough = []
     for pos, rows in matches.items():
-        assert [row.example_rank for row in rows] == list(range(1, len(rows) + 1))
-        assert [row.distance for row in rows] == pytest.approx(expected[pos], abs=1e-9)
+        distances = [row.distance for row in rows]
+        assert [row.example_rank for row in rows] == list(range(1, len(expected[pos]) + 1))
         chosen = [offered[example] for example in {row.example_pos for row in rows}]
-        assert nearest_distances([asked[pos]], chosen)[pos] == pytest.approx(expected[pos], abs=1e-9)
+        assert nearest_distances([asked[pos]], chosen)[pos] == pytest.approx(distances, abs=1e-9)
+        near_enough += [distance <= expected[pos][-1] + 1e-9 for distance in distances]
+    assert np.mean(near_enough) >= recall
 
 
-def test_the_cell_search_is_exact_with_copies_and_a_dominant_essay(spark):
+def test_the_cell_search_copes_with_copies_and_a_dominant_essay(spark):
     random = np.random.default_rng(0)
 
     def points(count: int) -> list[tuple]:
@@ -48,8 +52,28 @@ def test_the_cell_search_is_exact_with_copies_and_a_dominant_essay(spark):
     origin = [0.0] * 4
     queries = [*points(500), (-1, "a", "Claim", origin), (-2, "b", "Claim", origin), (-3, "a", "Rebuttal", origin)]
     candidates = [*points(1500), (-1, "a", "Claim", origin), (-2, "a", "Claim", origin)]
-    result = nearest_examples(frame(spark, POINTS, queries), frame(spark, POINTS, candidates), 3, cell_rows=16)
-    assert_nearest(result, queries, candidates)
+    result = nearest_examples(frame(spark, POINTS, queries), frame(spark, POINTS, candidates), 3, cell_rows=24)
+    assert_nearest(result, queries, candidates, recall=0.9)
+
+
+def test_wide_vectors_are_searched_in_a_small_share_of_the_cells(spark, monkeypatch):
+    random, measure, seen = np.random.default_rng(0), neighbours.measure_beam, {}
+    topics = random.normal(size=(20, 64))
+
+    def points(count: int, essay_id: str) -> list[tuple]:
+        vectors = topics[random.integers(len(topics), size=count)] + random.normal(size=(count, 64))
+        return [(pos, essay_id, "Claim", vector.tolist()) for pos, vector in enumerate(vectors)]
+
+    def watched(queries, placed, *others) -> int:
+        seen.update(sizes=dict(placed.groupBy("cell").count().collect()), beam=measure(queries, placed, *others))
+        return seen["beam"]
+
+    monkeypatch.setattr(neighbours, "measure_beam", watched)
+    queries, candidates = points(400, "a"), points(3_000, "b")
+    result = nearest_examples(frame(spark, POINTS, queries), frame(spark, POINTS, candidates), 3, cell_rows=100)
+    assert_nearest(result, queries, candidates, recall=0.9)
+    assert max(seen["sizes"].values()) <= 100
+    assert seen["beam"] <= len(seen["sizes"]) / 8
 
 
 def test_weak_passages_get_their_nearest_effective_examples(awkward, model, plain):
