@@ -42,6 +42,11 @@ def missing_essays(discourses: DataFrame, essays: DataFrame) -> DataFrame:
     return essay_manifest(discourses).join(essays, "essay_id", "left_anti")
 
 
+def named_by(essays: DataFrame, discourses: DataFrame) -> DataFrame:
+    """The essays that some discourse names. Spark broadcasts the ids if they are few, and shuffles otherwise."""
+    return essays.join(discourses.select("essay_id").distinct(), "essay_id", "left_semi")
+
+
 def attach_essays(discourses: DataFrame, essays: DataFrame, how: str = "left") -> DataFrame:
     """Give each discourse the columns of its essay. The rows of a large essay are spread over all tasks."""
     return salted_join(discourses, essays, ["essay_id"], "pos", how)

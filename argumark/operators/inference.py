@@ -97,6 +97,15 @@ def discourse_length(model: Model) -> Column:
     return model_udf(model, count_tokens, "bigint", "discourse_text")
 
 
+def inner_tokens(model: Model) -> Column:
+    """How many tokens ``discourse_text`` is sure to add to an essay: its first and last may merge with a neighbour."""
+
+    def count_inner_tokens(model: Model, texts: pa.Array) -> pa.Array:
+        return pa.array((model.tokenizer.encode(pc.utf8_trim_whitespace(texts)).lengths - 2).clip(0), pa.int64())
+
+    return model_udf(model, count_inner_tokens, "bigint", "discourse_text")
+
+
 def scores(model: Model, context: Column | str = "context") -> Column:
     """A struct of the three scores, blended over the model's checkpoints."""
 

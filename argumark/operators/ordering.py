@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from argumark.session import materialize, task_count
+from argumark.session import materialize, tasks_for
 
 # Spark numbers its output files with five digits; with more files, name order would not be row order.
 _MAX_SLICES = 100_000
@@ -18,7 +18,7 @@ BLOCK_BITS = 16
 
 def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort into consecutive slices. Spark samples ``rows`` first, so materialize them if they are costly."""
-    slices = min(task_count(rows.sparkSession), _MAX_SLICES)
+    slices = min(tasks_for(rows), _MAX_SLICES)
     return rows.repartitionByRange(slices, *order).sortWithinPartitions(*order)
 
 
@@ -67,6 +67,21 @@ def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str)
     return restart_numbers(number_rows(rows, [group, *order], name), group, name)
 
 
+def number_by_pos(rows: DataFrame, group: str, name: str, per_group: DataFrame | None = None) -> DataFrame:
+    """Number the rows of each non-null ``group`` from 1 by ``pos``, and add the columns of ``per_group``, if given.
+
+    Each block of positions numbers its own rows, after those of the group's earlier blocks. That spreads a large
+    group over many tasks without a sort of the whole table.
+    """
+    blocked = rows.withColumn("_block", F.shiftright("pos", BLOCK_BITS))
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("_block")) - F.col("count")
+    blocks = blocked.groupBy(group, "_block").count().select(group, "_block", before.alias("_before"))
+    blocks = blocks if per_group is None else blocks.join(per_group.hint("merge"), group, "left")
+    place = F.row_number().over(Window.partitionBy(group, "_block").orderBy("pos"))
+    joined = blocked.join(blocks.hint("merge"), [group, "_block"])
+    return joined.withColumn(name, F.col("_before") + place).drop("_block", "_before")
+
+
 def with_total_below(histogram: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add ``total_below`` and ``group_total``: the group's ``weight`` at smaller values, and in all.
 

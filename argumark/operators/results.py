@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from argumark.functions.text import without_suffix
 from argumark.operators.csv_content import parse_csv_content, well_formed
 from argumark.operators.essays import in_essays
-from argumark.operators.ordering import last_per_key, number_within
+from argumark.operators.ordering import last_per_key, number_by_pos
 from argumark.schemas import CLASSES, RESULT_SUFFIX, SCORES
 
 RESULT_COLUMNS = ("discourse_id", *CLASSES)
@@ -60,7 +60,7 @@ def all_complete() -> Column:
 def expected_records(discourses: DataFrame) -> DataFrame:
     """``pos, essay_id, discourse_id`` and the ``record_no`` at which an essay's result file holds the row."""
     rows = in_essays(discourses).select("pos", "essay_id", "discourse_id")
-    return number_within(rows, "essay_id", ["pos"], "record_no").drop("group_rows")
+    return number_by_pos(rows, "essay_id", "record_no")
 
 
 def stored_scores(files: DataFrame, discourses: DataFrame) -> DataFrame:

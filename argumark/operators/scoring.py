@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from argumark.functions.arrow import struct_array
@@ -16,11 +16,12 @@ from argumark.functions.text import has_token
 from argumark.models.model import Model
 from argumark.models.tokens import TokenBatch
 from argumark.operators import inference
-from argumark.operators.essays import assemble_essays, attach_essays, attach_to_texts, orphans, with_text
-from argumark.operators.ordering import top_per_group
+from argumark.operators.essays import assemble_essays, attach_essays, attach_to_texts, named_by, orphans, with_text
+from argumark.operators.ordering import BLOCK_BITS
 from argumark.operators.staging import with_fields
+from argumark.operators.templates import append_tables
 from argumark.schemas import SCORE_FIELDS, SCORES
-from argumark.session import task_count
+from argumark.session import tasks_for
 
 # A nested essay's entries are dealt to the tasks in runs of this length.
 ENTRIES_PER_RUN = 128
@@ -37,17 +38,27 @@ def essay_contexts(essays: DataFrame, model: Model, *, keep: Sequence[str] = (),
 def assembled_contexts(discourses: DataFrame, model: Model) -> DataFrame:
     """``essay_id, context`` of the essays as assembled from their own discourses, for essays of any size.
 
-    Every text that is not blank adds a token, so no model input reaches past the first ``max_length`` of them.
+    The ids are those of the whole text. A large essay's later blocks of rows are only spared the assembly where the
+    model's own tokenizer has counted enough tokens before them to fill an input.
     """
-    texts = with_text(discourses).where(has_token("discourse_text")).select("essay_id", "pos", "discourse_text")
-    essays = assemble_essays(top_per_group(texts, ["essay_id"], ["pos"], model.max_length, "text_no"))
+    texts = with_text(discourses).select("essay_id", "pos", "discourse_text")
+    texts = texts.withColumn("block", F.shiftright("pos", BLOCK_BITS))
+    before = F.sum("tokens").over(Window.partitionBy("essay_id").orderBy("block")) - F.col("tokens")
+    in_reach = (
+        texts.withColumn("tokens", inference.inner_tokens(model))
+        .groupBy("essay_id", "block")
+        .agg(F.sum("tokens").alias("tokens"))
+        .withColumn("before", before)
+        .where(F.col("before") < model.max_length)
+    )
+    essays = assemble_essays(texts.join(in_reach, ["essay_id", "block"], "left_semi"))
     contexts = essay_contexts(essays.withColumnRenamed("text_terminated", "essay_text"), model)
     return contexts.select("essay_id", "context")
 
 
 def scorable(discourses: DataFrame, essays: DataFrame, model: Model, *, keep: Sequence[str] = ()) -> DataFrame:
     """The discourses that have both a text and an essay, with the columns of ``essay_contexts``."""
-    return attach_to_texts(discourses, essay_contexts(essays, model, keep=keep))
+    return attach_to_texts(discourses, essay_contexts(named_by(essays, discourses), model, keep=keep))
 
 
 def with_scores(rows: DataFrame, model: Model) -> DataFrame:
@@ -57,7 +68,7 @@ def with_scores(rows: DataFrame, model: Model) -> DataFrame:
 
 def score_discourses(discourses: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
     """Every discourse with its ``status`` (no_essay, no_text or scored) and its scores, null unless scored."""
-    rows = attach_essays(discourses, essay_contexts(essays, model).select("essay_id", "context"))
+    rows = attach_essays(discourses, essay_contexts(named_by(essays, discourses), model).select("essay_id", "context"))
     status = (
         F.when(F.col("context").isNull(), "no_essay")
         .when(F.col("discourse_text").isNull(), "no_text")
@@ -71,12 +82,10 @@ def score_with_fallback(discourses: DataFrame, essays: DataFrame, model: Model)
 
     ``context_kind`` says whether it was read with the ``file`` or with the essay ``assembled`` from its discourses.
     """
-    stored = essay_contexts(essays, model).select("essay_id", "context", F.lit("file").alias("context_kind"))
+    stored = essay_contexts(named_by(essays, discourses), model).select("essay_id", "context")
     assembled = assembled_contexts(orphans(discourses, essays), model)
-    rows = attach_to_texts(discourses, stored.unionByName(assembled, allowMissingColumns=True), "left")
-    # An essay of blank texts only has no assembled context, which is the same as an empty one.
-    rows = rows.withColumn("context", F.coalesce("context", F.lit(b""))).fillna({"context_kind": "assembled"})
-    return with_scores(rows, model)
+    kinds = stored.withColumn("context_kind", F.lit("file")), assembled.withColumn("context_kind", F.lit("assembled"))
+    return with_scores(attach_to_texts(discourses, append_tables(*kinds)), model)
 
 
 def score_nested(essays: DataFrame, key: Sequence[str], model: Model) -> DataFrame:
@@ -90,7 +99,7 @@ def score_nested(essays: DataFrame, key: Sequence[str], model: Model) -> DataFra
         with_fields(essays, inference.encoded_essay(model, "essay_text"))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(ENTRIES_PER_RUN))))
         .select(*carried, "context", "_start", F.slice("entries", "_start", ENTRIES_PER_RUN).alias("entries"))
-        .repartition(task_count(essays.sparkSession), *key, "_start")
+        .repartition(tasks_for(essays), *key, "_start")
     )
     return with_scores(runs.select(*carried, "context", F.inline_outer("entries")), model)
 
@@ -135,9 +144,9 @@ def score_windows(discourses: DataFrame, essays: DataFrame, model: Model, least_
     The essay is cut into consecutive windows of the room that the discourse leaves, and the windows' scores are
     averaged by their length. With less room than ``least_window``, the row is scored once in the ordinary way.
     """
-    pages = _pages(essay_contexts(essays, model, whole=True), model)
+    pages = _pages(essay_contexts(named_by(essays, discourses), model, whole=True), model)
     rows = attach_to_texts(discourses.select("pos", "essay_id", "discourse_text"), pages)
-    rows = rows.repartition(task_count(rows.sparkSession), "pos", "page_start")
+    rows = rows.repartition(tasks_for(rows), "pos", "page_start")
     rows = rows.withColumn("room", model.max_length - 3 - inference.discourse_length(model))
 
     # A row that is scored once has a single window that spans its essay, and an empty essay counts as one token.

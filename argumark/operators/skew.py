@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from argumark.session import task_count
+from argumark.session import tasks_for
 
 TASK = "_task"
 # The list of hot keys has this many places per task. A key that misses it is as small a fraction of a task.
@@ -20,7 +20,7 @@ def salt_hot_keys(
     Every key has a home task. The ``rows`` of a frequent key go, by the column ``spread_by``, to that task and the
     ones after it, and its ``lookup`` rows are copied to each of them. The key columns of ``rows`` are read twice.
     """
-    tasks = task_count(rows.sparkSession)
+    tasks = tasks_for(rows)
     key_hash = F.xxhash64(*keys).alias("_key")
     hot_keys = F.broadcast(
         rows.groupBy(key_hash)

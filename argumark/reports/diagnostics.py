@@ -17,8 +17,7 @@ def compare_context_origins(discourses: DataFrame, essays: DataFrame, model: Mod
     """Each discourse scored three times: with its essay's ``file``, with the essay ``assembled``, and with ``none``."""
     assembled = assembled_contexts(discourses, model).withColumnRenamed("context", "assembled")
     rows = scorable(discourses, essays.join(assembled, "essay_id", "left"), model, keep=["assembled"])
-    empty = F.lit(b"")
-    contexts = {"file": F.col("context"), "assembled": F.coalesce("assembled", empty), "none": empty}
+    contexts = {"file": F.col("context"), "assembled": F.col("assembled"), "none": F.lit(b"")}
     scored = rows.select("pos", *(inference.scores(model, context).alias(kind) for kind, context in contexts.items()))
     variants = [
         F.struct(
