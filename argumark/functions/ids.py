@@ -24,16 +24,20 @@ def essay_id_of(number: Column) -> Column:
     return _digits(number, 16)
 
 
+def is_packed(submission_id: Column, entry_no: Column) -> Column:
+    """Whether ``entry_id`` spells the two numbers out, so that no other entry can have the same id."""
+    return submission_id.between(0, (1 << _SUBMISSION_BITS) - 1) & (entry_no < (1 << _ENTRY_BITS))
+
+
 def entry_id(submission_id: Column, entry_no: Column) -> Column:
     """The discourse id of a submission's entry, which needs no other row and so suits streams.
 
     Submission ids up to two trillion with up to a million entries each are packed without collisions.
-    Anything beyond is hashed into the other half of the id space.
+    Anything beyond is hashed into the other half of the id space, where the jobs check that no id is given twice.
     """
-    fits = submission_id.between(0, (1 << _SUBMISSION_BITS) - 1) & (entry_no < (1 << _ENTRY_BITS))
     packed = F.shiftleft(submission_id, _ENTRY_BITS) + entry_no
     hashed = F.pmod(F.xxhash64(submission_id, entry_no), F.lit(_HASHED)) + _HASHED
-    return discourse_id_of(F.when(fits, packed).otherwise(hashed))
+    return discourse_id_of(F.when(is_packed(submission_id, entry_no), packed).otherwise(hashed))
 
 
 def _digits(number: Column, base: int) -> Column:

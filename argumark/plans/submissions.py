@@ -7,8 +7,10 @@ from argumark.models.model import Model
 from argumark.operators.ordering import collect_in_order, in_order
 from argumark.operators.responses import with_response, write_responses
 from argumark.operators.submissions import (
+    hashed_ids,
     invalid_submissions,
     parse_submissions,
+    require_distinct_ids,
     score_entries,
     submission_entries,
     submission_essays,
@@ -33,6 +35,7 @@ def score_submissions(submissions: DataFrame, model: Model, output: Output) -> D
     Writes ``discourses`` (the entries under their new ids), ``essays`` (the contexts) and ``predictions`` (CSV).
     """
     parsed = _admit(submissions, output)
+    require_distinct_ids(hashed_ids(parsed))
     (output / "essays").replace(submission_essays(parsed).select("submission_id", "essay_id", "essay_text"))
     scored = materialize(score_entries(parsed, model))
     (output / "discourses").replace(scored.select(*_ENTRY_KEY, *DISCOURSE_COLUMNS))
@@ -44,6 +47,7 @@ def score_submissions(submissions: DataFrame, model: Model, output: Output) -> D
 def submission_responses(submissions: DataFrame, model: Model, output: Output) -> DataFrame:
     """Answer each submission with its scored entries or the reason why it failed, and write ``responses``."""
     parsed = _admit(submissions, output)
+    require_distinct_ids(hashed_ids(parsed))
     row = F.struct("discourse_id", "discourse_text", *titled_scores())
     rows = score_entries(parsed, model).groupBy("submission_id").agg(collect_in_order(row, "entry_no").alias("rows"))
     answered = with_response(parsed.join(rows, "submission_id", "left"), "essay_id")
