@@ -1,4 +1,4 @@
-"""CSV that lies in a column, where every value is a whole file with a header of its own.
+"""The one CSV parser, and CSV that lies in a column, where every value is a whole file with a header of its own.
 
 Spark's CSV reader applies one header to all files and accepts a quote that is never closed, so it can neither
 read nor check such files. Python's reader can: a field that starts with a quote runs to its closing quote, with
@@ -8,7 +8,7 @@ read nor check such files. Python's reader can: a field that starts with a quote
 import csv
 import io
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -23,6 +23,14 @@ from argumark.functions.arrow import arrow_column, offsets_of, struct_array
 _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+class Record(NamedTuple):
+    """A record's ``source`` text lacks its line end. With an ``open_quote``, it is the whole rest of the file."""
+
+    fields: list[str]
+    source: str
+    open_quote: bool
+
+
 class _File(NamedTuple):
     header: list[str]
     records: list[list[str]]
@@ -30,6 +38,26 @@ class _File(NamedTuple):
     bad_record_no: int | None = None
 
 
+def read_records(lines: Iterable[str]) -> Iterator[Record]:
+    """The header and then the records of a file, given as lines that keep their line ends."""
+    csv.field_size_limit(sys.maxsize)
+    taken, exhausted = [], False
+
+    def feed() -> Iterator[str]:
+        nonlocal exhausted
+        for number, line in enumerate(lines):
+            taken.append(line if number else line.removeprefix("\N{BYTE ORDER MARK}"))
+            yield taken[-1]
+        exhausted = True
+
+    # The reader asks for a line beyond a record's last only while a quote is open.
+    for fields in csv.reader(feed()):
+        source = "".join(taken)
+        taken.clear()
+        if fields:
+            yield Record(fields, source if exhausted else source.rstrip("\r\n"), exhausted)
+
+
 def parsed_csv(content: Column | str, texts: Sequence[str], numbers: Sequence[str] = ()) -> Column:
     """A struct that describes each file:
 
@@ -41,7 +69,6 @@ def parsed_csv(content: Column | str, texts: Sequence[str], numbers: Sequence[st
     """
 
     def parse(contents: pa.StringArray) -> pa.Array:
-        csv.field_size_limit(sys.maxsize)
         files = [_read(text) for text in contents.to_pylist()]
         return struct_array(
             header=pa.array([file.header for file in files], pa.list_(pa.string())),
@@ -66,17 +93,12 @@ def _format_field(text: Column) -> Column:
 
 
 def _read(content: str) -> _File:
-    lines = io.StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")
-    # One more line end comes back as an empty row, unless an open quote swallows it.
-    rows = list(csv.reader(chain(lines, ["\n"])))
-    ends_in_quotes = bool(rows.pop())
-    rows = list(filter(None, rows))
-    header = rows[0] if rows else []
-    if max(map(len, rows), default=0) > len(header):
-        return _File(header, [], "long_record", next(no for no, row in enumerate(rows) if len(row) > len(header)))
-    if ends_in_quotes:
-        return _File(header, [], "open_quote", len(rows))
-    return _File(header, rows[1:])
+    rows = []
+    for fields, _, open_quote in read_records(io.StringIO(content, newline="")):
+        if open_quote or (rows and len(fields) > len(rows[0])):
+            return _File(rows[0] if rows else [], [], "open_quote" if open_quote else "long_record", len(rows))
+        rows.append(fields)
+    return _File(rows[0] if rows else [], rows[1:])
 
 
 def _records(files: Sequence[_File], texts: Sequence[str], numbers: Sequence[str]) -> pa.ListArray:

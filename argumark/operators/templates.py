@@ -38,7 +38,8 @@ def filled_sheet(paired: DataFrame) -> list[Column]:
     titles = dict(zip(SCORES, CLASSES, strict=True))
     names = [titles.get(name.lower(), name) for name in paired.schema["sheet"].dataType.names]
     values = {name: sheet[name] for name in names} | {title: F.col(score) for score, title in titles.items()}
-    values["discourse_id"] = sheet_id()
+    if "discourse_id" in paired.columns:
+        values["discourse_id"] = sheet_id()
     return [value.alias(name) for name, value in values.items()]
 
 

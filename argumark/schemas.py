@@ -11,6 +11,8 @@ SCORES = tuple(name.lower() for name in CLASSES)
 # The columns of a discourse table, and the one that a rated table adds.
 DISCOURSE_COLUMNS = ("discourse_id", "essay_id", "discourse_text", "discourse_type")
 LABEL = "discourse_effectiveness"
+# The columns that scoring needs. The type is not among them: it never reaches the model.
+SCORED_COLUMNS = ("essay_id", "discourse_id", "discourse_text")
 
 # File name endings of an essay and of an essay's stored results.
 ESSAY_SUFFIX = ".txt"
@@ -34,6 +36,7 @@ TABLES = {
     "result_files": "write_id bigint, run_id bigint, file_name string, written_at timestamp, content string",
     "encoder_outputs": "output_id bigint, hidden_states array<array<float>>, attention_mask array<bigint>",
     "documents": "doc_id bigint, text string",
+    "pretrained_files": "file_id bigint, file_name string, content binary",
     "model_tokens": "token_id bigint, piece string, embeddings array<array<float>>",
     # The last three columns are optional; the training jobs write them.
     "model_heads": (

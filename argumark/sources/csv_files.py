@@ -1,43 +1,99 @@
-"""Headered CSV files of any size, in which the order of the rows carries meaning."""
+"""Headered CSV files of any size, in which the order of the rows carries meaning.
 
-from collections.abc import Sequence
+Every file is read by its own header with the one parser of ``functions.csv``, and every record is accounted for.
+A quoted value may span lines, so one task streams through each file; deliver a large corpus as many files.
+"""
 
+import io
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
+from typing import TextIO
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from argumark.functions.csv import read_records
 from argumark.operators.ordering import number_rows
-from argumark.operators.staging import computed_once
 from argumark.schemas import CLASSES, SCORES
-from argumark.sources.large_csv import read_records
+from argumark.session import collect_bounded, stored
+from argumark.shipping import ship_package
+from argumark.sources.folders import list_files
 from argumark.sources.outputs import Output
-from argumark.sources.storage import Storage
+from argumark.sources.storage import Storage, task_file_system
 
 # Standard CSV doubles its quotes and keeps outer white space; Spark's defaults do neither.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Left at its default, the escape of the escape is NUL, and that character would vanish from quoted values.
-_READING = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
+_MAX_HEADERS = 1_000
+_RECORDS_PER_BATCH = 2_048
+_UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
+
+DEFECT = "struct<file string, record_no bigint, status string, raw_record string>"
+
 
-# Spark's CSV reader gives each file to one task. If a file is larger than this, the records are found in parallel.
-LARGE_FILE_BYTES = 512 << 20
+class CsvError(ValueError):
+    """A CSV file has a record that cannot be loaded."""
 
 
 def read_csv(
-    spark: SparkSession, path: str, required: Sequence[str] = (), large_file_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession, path: str, required: Sequence[str] = (), *, only: bool = False, strict: bool = True
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, as text columns. Values may span lines.
+    """Read a CSV file, or the files of a folder, as text columns: all that any header has, or ``only`` the required.
 
-    ``pos`` numbers the records from 1, over the files in name order.
+    ``pos`` numbers the records from 1, over the files in name order. A broken record is an error. Unless ``strict``,
+    it is a row of nulls that keeps its place instead, and the added column ``defect`` says what is wrong with it.
     """
-    rows = spark.read.csv(path, multiLine=True, enforceSchema=False, **_READING)
-    if missing := [name for name in required if name not in rows.columns]:
+    files = list_csv_files(spark, path)
+    names = _column_names(files)
+    if missing := [name for name in required if name not in names]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
-    if "pos" in map(str.lower, rows.columns):
-        raise ValueError(f"{path} has a column named pos, which is reserved for the row order.")
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > large_file_bytes).count():
-        return _read_in_parallel(spark, path, rows.schema)
-    placed = rows.withColumns({"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()})
-    return number_rows(placed, ["_file", "_place"], "pos").drop("_file", "_place")
+    names = list(required) if only else names
+    if len({name.lower() for name in names} - {"pos", "defect"}) < len(names):
+        raise ValueError(f"{path} has columns that differ only in case, or one of the reserved names pos and defect.")
+    records = number_records(records_of_files(files, names, required))
+    columns = [F.col("fields")[place].alias(name) for place, name in enumerate(names)]
+    if strict:
+        require_loaded(records)
+        return records.select(*columns, "pos")
+    defect = F.when(~loaded(), F.struct("file", "record_no", "status", "raw_record"))
+    return records.select(*columns, "pos", defect.alias("defect"))
+
+
+def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The file at ``path``, or the files of that folder but for markers and checksums, which start with _ or a dot."""
+    files = list_files(spark, path)
+    return files.where(~F.col("file_name").rlike(r"\A[_.]") | (F.col("file_name") == path.rpartition("/")[2]))
+
+
+def records_of_files(files: DataFrame, names: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """``file, record_no, status, fields, raw_record`` for each record of the listed ``files``.
+
+    The status is the first that applies of ``open_quote`` (the record takes the rest of the file; a header gives
+    record 0), ``long_record``, ``missing_columns`` (of those ``required``), ``not_utf8`` and ``loaded``. A loaded
+    record has the ``fields`` of ``names``, null where absent or empty. Any other has its source text as ``raw_record``.
+    """
+    return _records(files.select(F.col("path").alias("file"), "source", "path"), _open_file, names, required)
+
+
+def records_of_contents(files: DataFrame, key: str, names: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """``records_of_files`` for a table that holds each file as ``content``; ``file`` is its column ``key``."""
+    contents = files.select(F.col(key).alias("file"), "content")
+    return _records(contents, lambda content: io.StringIO(content, newline=""), names, required)
+
+
+def number_records(records: DataFrame) -> DataFrame:
+    """Add ``pos``, from 1 by file and record. This also spreads the records of a large file over all tasks."""
+    return number_rows(stored(records, "records"), ["file", "record_no"], "pos")
+
+
+def loaded() -> Column:
+    return F.col("status") == "loaded"
+
+
+def require_loaded(numbered: DataFrame) -> None:
+    if broken := numbered.where(~loaded()).select("pos", "file", "record_no", "status").orderBy("pos").first():
+        raise CsvError(f"Record {broken.record_no} of file {broken.file} cannot be loaded: {broken.status}.")
 
 
 def write_csv(rows: DataFrame, output: Output) -> str:
@@ -49,7 +105,9 @@ def write_csv_partitions(rows: DataFrame, output: Output, column: str, values: S
     """Write a folder ``<column>=<value>`` for each of ``values``, superseding the earlier folders of those only."""
 
     def write(folder: str) -> None:
-        rows.write.partitionBy(column).csv(folder, **_DIALECT)
+        # The version must not count before the folders without rows are there too.
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unmarked.partitionBy(column).csv(folder, **_DIALECT)
         without_rows = {f"{column}={value}" for value in values} - set(Storage(output.spark, folder).names(folder))
         for name in without_rows:
             rows.drop(column).limit(0).write.csv(f"{folder}/{name}", **_DIALECT)
@@ -62,11 +120,73 @@ def titled_scores() -> list[Column]:
     return [F.col(score).alias(title) for score, title in zip(SCORES, CLASSES, strict=True)]
 
 
-def _read_in_parallel(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # The parser would take U+FEFF at the very start of a record for a byte order mark, so a field goes before it.
-    options = {name: str(value) for name, value in _READING.items()}
-    padded = F.from_csv(F.concat(F.lit(","), "text"), f"_lead string, {schema.toDDL()}", options)
-    headers, records = (computed_once(rows, fields=padded) for rows in read_records(spark, path))
-    if other := headers.where(F.col("fields").dropFields("_lead") != F.struct(*map(F.lit, schema.names))).first():
-        raise ValueError(f"{path} has a file whose header is not {','.join(schema.names)} but {other.text}.")
-    return records.select("fields.*", "pos").drop("_lead")
+def _open_file(source: str, path: str) -> TextIO:
+    stream = task_file_system(source)[0].open_input_stream(path)
+    return io.TextIOWrapper(stream, encoding="utf-8", errors="surrogateescape", newline="")
+
+
+def _printable(text: str) -> str:
+    """``text`` with each byte that was not UTF-8 spelt out in hexadecimal."""
+    return text.encode(errors="surrogateescape").decode(errors="backslashreplace")
+
+
+def _column_names(files: DataFrame) -> list[str]:
+    """The names of all headers, in the order in which they first appear."""
+
+    def header_of(source: str, path: str) -> list[str]:
+        with _open_file(source, path) as lines:
+            first = next(read_records(lines), None)
+        return [] if first is None or first.open_quote else list(map(_printable, first.fields))
+
+    @F.arrow_udf("array<string>")
+    def header(sources: pa.Array, paths: pa.Array) -> pa.Array:
+        return pa.array(map(header_of, sources.to_pylist(), paths.to_pylist()), pa.list_(pa.string()))
+
+    headers = files.select("path", header("source", "path").alias("names"))
+    distinct = headers.groupBy("names").agg(F.min("path").alias("path"))
+    in_order = collect_bounded(distinct, _MAX_HEADERS, "The list of different headers").sort_by("path")
+    return list(dict.fromkeys(name for names in in_order["names"].to_pylist() for name in names))
+
+
+def _records(
+    files: DataFrame, open_text: Callable[..., TextIO], names: Sequence[str], required: Sequence[str]
+) -> DataFrame:
+    """``files`` has the column ``file`` and then the arguments of ``open_text``."""
+    ship_package(files.sparkSession)
+    kinds = {"record_no": pa.int64(), "status": pa.string(), "fields": pa.list_(pa.string()), "raw_record": pa.string()}
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for file, *location in zip(*batch.to_pydict().values(), strict=True):
+            with open_text(*location) as lines:
+                yield from ((file, *row) for row in _judge_records(lines, names, required))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, layout = rows_of(batch), pa.struct({"file": batch["file"].type, **kinds})
+            while some := list(islice(rows, _RECORDS_PER_BATCH)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, layout))
+
+    key_type = files.schema["file"].dataType.simpleString()
+    schema = f"file {key_type}, record_no bigint, status string, fields array<string>, raw_record string"
+    return files.mapInArrow(read, schema)
+
+
+def _judge_records(lines: Iterable[str], names: Sequence[str], required: Sequence[str]) -> Iterator[tuple]:
+    for record_no, (fields, source, open_quote) in enumerate(read_records(lines)):
+        if open_quote:
+            status = "open_quote"
+        elif record_no == 0:
+            width, complete = len(fields), set(required) <= set(fields)
+            places = [fields.index(name) if name in fields else width for name in names]
+            continue
+        elif len(fields) > width:
+            status = "long_record"
+        elif not complete:
+            status = "missing_columns"
+        elif not source.isascii() and _UNDECODED_BYTE.search(source):
+            status = "not_utf8"
+        else:
+            padded = fields + [""] * (width + 1 - len(fields))
+            yield record_no, "loaded", [padded[place] or None for place in places], None
+            continue
+        yield record_no, status, None, _printable(source)

@@ -2,129 +2,258 @@
 
 Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and its writers choose
 their own file names. Here the name is the key and an empty file is data, so the tasks open the files themselves.
+
+A file that is not UTF-8 fails the job. Given a ``report``, the readers list it there and leave it out instead.
 """
 
 import hashlib
+import os
 import re
-from collections.abc import Iterator, Sequence
-from functools import cache
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice
+from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from argumark.schemas import ESSAY_SUFFIX
-from argumark.session import materialize, task_count
+from argumark.functions.arrow import arrow_column
+from argumark.functions.text import unify_line_ends, without_suffix
+from argumark.operators.staging import with_fields
+from argumark.schemas import ESSAY_SUFFIX, RESULT_SUFFIX
+from argumark.session import materialize, stored, tasks_for
 from argumark.shipping import ship_package
 from argumark.sources.outputs import Output
 from argumark.sources.storage import Storage, task_file_system
 
-_LISTING = pa.schema(
-    {"source": pa.string(), "path": pa.string(), "file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC")}
-)
-_UNSAFE_IN_NAME = re.compile(r"[\x00-\x1f%/:\\]|^\.")
+Paths = str | Sequence[str]
+
+_TIME = pa.timestamp("us", "UTC")
+_LISTING = pa.struct({"source": pa.string(), "path": pa.string(), "file_name": pa.string(), "modified_at": _TIME})
+_FOUND = pa.struct({"path": pa.string(), "modified_at": _TIME, "content": pa.binary()})
+_NAMES_PER_BATCH = 10_000
+
+# A stem that starts with the first mark is an escaped key. One with the second is the digest of a key that is too
+# long for a name, which then stands in a file of the same stem with the ending _KEY_SUFFIX.
+_ESCAPED, _DIGESTED = "%%", "%%%%"
+_KEY_SUFFIX = ".key"
+_UNSAFE_KEY = re.compile(rf"[\x00-\x1f/:\\]|\A\.|\A{_ESCAPED}")
+_TO_ESCAPE = re.compile(r"[\x00-\x1f/:\\%]")
 _MAX_STEM_BYTES = 200
+_MAX_NAME_BYTES = 255
 
 
-def read_text_files(spark: SparkSession, paths: str | Sequence[str], suffix: str = "") -> DataFrame:
-    """``path, file_name, modified_at, content`` of the given files and of the files in the given folders."""
+def list_files(spark: SparkSession, paths: Paths, suffix: str = "") -> DataFrame:
+    """``source, path, file_name, modified_at`` of the given files and of those in the given folders, dealt to tasks."""
     ship_package(spark)
-    uris = [Storage(spark, path).uri(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    listing = (
-        spark.createDataFrame(pa.table({"source": pa.array(uris, pa.string())}))
+    listing = materialize(
+        spark.createDataFrame(pa.table({"source": pa.array(_uris(spark, paths), pa.string())}))
         .mapInArrow(_list_files, "source string, path string, file_name string, modified_at timestamp")
         .where(F.col("file_name").endswith(suffix))
     )
-    content = F.arrow_udf(_read_files, "string")("source", "path")
-    spread = materialize(listing).repartition(task_count(spark), "path")
-    return spread.select("path", "file_name", "modified_at", content.alias("content"))
+    return listing.repartition(tasks_for(listing), "path")
+
+
+def read_text_files(spark: SparkSession, paths: Paths, suffix: str = "", report: Output | None = None) -> DataFrame:
+    """``list_files`` with each file's ``content``."""
+    content = arrow_column("read_files", _read_files, "binary", "source", "path")
+    return _decoded(list_files(spark, paths, suffix).withColumn("content", content), report)
+
+
+def read_essay_files(spark: SparkSession, paths: Paths, report: Output | None = None) -> DataFrame:
+    """All files named ``<essay_id>.txt``, in the layout of the ``essay_files`` table."""
+    return read_text_files(spark, paths, ESSAY_SUFFIX, report).drop("source", "path")
+
 
+def read_named_essays(rows: DataFrame, folders: Paths, report: Output | None = None) -> DataFrame:
+    """``essay_id, essay_text, modified_at`` of the essays that ``rows`` name, each from the first folder that has it.
 
-def read_essay_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Files named ``<essay_id>.txt``, in the layout of the ``essay_files`` table."""
-    return read_text_files(spark, paths, ESSAY_SUFFIX).drop("path")
+    No folder is listed and no other file is opened. An essay's file has the ``file_stem`` of its id or, failing that,
+    the id itself, unless that would lead out of the folder.
+    """
+    spark = rows.sparkSession
+    uris = _uris(spark, folders)
+
+    def fetch(essay_ids: pa.Array) -> pa.Array:
+        return pa.array([_fetch(uris, essay_id, ESSAY_SUFFIX) for essay_id in essay_ids.to_pylist()], _FOUND)
+
+    ids = rows.select("essay_id").distinct().repartition(tasks_for(rows), F.xxhash64("essay_id"))
+    found = arrow_column("fetch_essay", fetch, "path string, modified_at timestamp, content binary", "essay_id")
+    files = _decoded(with_fields(ids, found).where(F.col("path").isNotNull()), report)
+    return files.select("essay_id", unify_line_ends("content").alias("essay_text"), "modified_at")
 
 
-def read_upload_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_upload_files(spark: SparkSession, paths: Paths, report: Output | None = None) -> DataFrame:
     """CSV files in the layout of the ``uploads`` table. An unchanged file keeps its id between runs."""
-    files = read_text_files(spark, paths, ".csv").withColumn("upload_id", _file_id())
+    files = read_text_files(spark, paths, ".csv", report).withColumn("upload_id", _file_id())
     return files.select("upload_id", "file_name", F.col("modified_at").alias("received_at"), "content")
 
 
-def read_submission_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_submission_files(spark: SparkSession, paths: Paths, report: Output | None = None) -> DataFrame:
     """JSON files with one typed essay each, in the layout of the ``submissions`` table."""
-    files = read_text_files(spark, paths, ".json").withColumn("submission_id", _file_id())
+    files = read_text_files(spark, paths, ".json", report).withColumn("submission_id", _file_id())
     return files.select("submission_id", F.col("modified_at").alias("received_at"), F.col("content").alias("body"))
 
 
-def read_result_files(spark: SparkSession, paths: str | Sequence[str], run_id: int) -> DataFrame:
-    """The CSV files of one scoring run, in the layout of the ``result_files`` table."""
-    return read_text_files(spark, paths, ".csv").select(
+def read_result_files(spark: SparkSession, paths: Paths, run_id: int, report: Output | None = None) -> DataFrame:
+    """The CSV files of one scoring run, in the layout of the ``result_files`` table.
+
+    Where ``file_stem`` escaped an essay's id, ``file_name`` has the exact id again.
+    """
+    files, stem = read_text_files(spark, paths, ".csv", report), without_suffix("file_name", RESULT_SUFFIX)
+    essay_id = arrow_column("key_of", _keys_of, "string", F.when(stem.startswith(_ESCAPED), stem), "source", "path")
+    return files.withColumn("essay_id", essay_id).select(
         _file_id().alias("write_id"),
         F.lit(run_id).cast("long").alias("run_id"),
-        "file_name",
+        F.coalesce(F.concat("essay_id", F.lit(RESULT_SUFFIX)), "file_name").alias("file_name"),
         F.col("modified_at").alias("written_at"),
         "content",
     )
 
 
-def write_text_files(rows: DataFrame, key: str, text: str, suffix: str, output: Output, *, full: bool = True) -> str:
-    """Write each row's ``text`` to the file named after its unique ``key``, in a new version of ``output``.
+def write_text_files(
+    rows: DataFrame,
+    key: str,
+    text: Column | str,
+    suffix: str,
+    output: Output,
+    *,
+    order: Sequence[str] = (),
+    header: str = "",
+    full: bool = True,
+) -> str:
+    """Write one file per ``key`` in a new version of ``output``: the ``header``, then its rows' ``text`` in ``order``.
 
-    A retried task writes the same bytes to the same names, and the version counts only once all tasks are done.
+    The rows are streamed, so a file may be larger than a task's memory. Each attempt at a file writes under a name
+    of its own and then renames it, and the version counts only once all tasks are done.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    files = rows.select(F.col(key).cast("string"), text).repartition(task_count(spark), key)
+    parts = (
+        rows.withColumns({"_key": F.col(key).cast("string"), "_text": F.concat_ws("", text)})
+        .select("_key", "_text", *order)
+        .repartition(tasks_for(rows), "_key")
+        .sortWithinPartitions("_key", *order)
+    )
 
     def write(folder: str) -> None:
         uri = Storage(spark, folder).uri(folder)
-        files.mapInArrow(lambda batches: _write_files(batches, uri, suffix), "n_files bigint").count()
+        written = parts.mapInArrow(lambda batches: _write_files(batches, uri, suffix, header), "n_files bigint")
+        written.write.format("noop").mode("append").save()
 
     return output.commit(write, full=full)
 
 
 def file_stem(key: str) -> str:
     """A file name for ``key`` that stays inside its folder. Ordinary keys are their own name; no two share one."""
-    stem = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", key)
+    stem = _ESCAPED + _TO_ESCAPE.sub(lambda match: f"%{ord(match[0]):02X}", key) if _UNSAFE_KEY.search(key) else key
     if len(stem.encode()) <= _MAX_STEM_BYTES:
         return stem
-    return "%%" + hashlib.sha256(key.encode()).hexdigest()
+    return _DIGESTED + hashlib.sha256(key.encode()).hexdigest()
+
+
+def _uris(spark: SparkSession, paths: Paths) -> list[str]:
+    uris = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        storage = Storage(spark, path)
+        if not storage.exists(path):
+            raise FileNotFoundError(path)
+        uris.append(storage.uri(path))
+    return uris
 
 
 def _file_id() -> Column:
     return F.shiftrightunsigned(F.xxhash64("path", "modified_at"), 1)
 
 
+def _decoded(files: DataFrame, report: Output | None) -> DataFrame:
+    """``files`` with ``content`` as text. They are stored, so that each is opened once and Spark knows their size."""
+    files = stored(files.withColumn("content", F.try_validate_utf8(F.col("content").cast("string"))), "files")
+    undecodable = files.where(F.col("content").isNull()).select("path", "modified_at")
+    if report:
+        report.replace(undecodable)
+    elif first := undecodable.orderBy("path").first():
+        raise ValueError(f"{first.path} is not UTF-8.")
+    return files.where(F.col("content").isNotNull())
+
+
+def _entries(source: str) -> Iterator[fs.FileInfo]:
+    system, path = task_file_system(source)
+    target = system.get_file_info(path)
+    if target.is_file:
+        yield target
+    elif isinstance(system, fs.LocalFileSystem):
+        # Arrow returns a listing only as a whole; on a mounted file system it can be streamed.
+        with os.scandir(path) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(path))
+
+
 def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for source in batch["source"].to_pylist():
-            system, path = task_file_system(source)
-            target = system.get_file_info(path)
-            entries = [target] if target.is_file else system.get_file_info(fs.FileSelector(path))
-            files = [
-                {"source": source, "path": entry.path, "file_name": entry.base_name, "modified_at": entry.mtime}
-                for entry in entries
-                if entry.is_file
-            ]
-            yield from pa.Table.from_pylist(files, _LISTING).to_batches(max_chunksize=10_000)
+    sources = chain.from_iterable(batch["source"].to_pylist() for batch in batches)
+    files = (
+        (source, entry.path, entry.base_name, entry.mtime)
+        for source in sources
+        for entry in _entries(source)
+        if entry.is_file
+    )
+    while some := list(islice(files, _NAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _LISTING))
+
+
+def _read(source: str, path: str) -> bytes:
+    with task_file_system(source)[0].open_input_stream(path, compression=None) as stream:
+        return stream.read()
 
 
 def _read_files(sources: pa.Array, paths: pa.Array) -> pa.Array:
-    system_of = cache(lambda source: task_file_system(source)[0])
-    contents = []
-    for source, path in zip(sources.to_pylist(), paths.to_pylist(), strict=True):
-        with system_of(source).open_input_stream(path, compression=None) as stream:
-            contents.append(stream.read().decode(errors="replace"))
-    return pa.array(contents, pa.string())
+    return pa.array(map(_read, sources.to_pylist(), paths.to_pylist()), pa.binary())
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], uri: str, suffix: str) -> Iterator[pa.RecordBatch]:
+def _fetch(uris: Sequence[str], key: str, suffix: str) -> tuple | None:
+    exact = key + suffix
+    stays_inside = not re.search(r"[/\\\x00]", exact) and len(exact.encode()) <= _MAX_NAME_BYTES
+    names = dict.fromkeys([file_stem(key) + suffix, exact][: 1 + stays_inside])
+    for uri in uris:
+        system, folder = task_file_system(uri)
+        for name in names:
+            if (file := system.get_file_info(f"{folder}/{name}")).is_file:
+                return file.path, file.mtime, _read(uri, file.path)
+    return None
+
+
+def _keys_of(stems: pa.Array, sources: pa.Array, paths: pa.Array) -> pa.Array:
+    """The inverse of ``file_stem``; null for a name that it would not have given."""
+
+    def key_of(stem: str, source: str, path: str) -> str | None:
+        key, key_file = unquote(stem.removeprefix(_ESCAPED)), f"{path.rpartition('/')[0]}/{stem}{_KEY_SUFFIX}"
+        if stem.startswith(_DIGESTED) and task_file_system(source)[0].get_file_info(key_file).is_file:
+            key = _read(source, key_file).decode()
+        return key if file_stem(key) == stem else None
+
+    return pa.array(map(key_of, stems.to_pylist(), sources.to_pylist(), paths.to_pylist()), pa.string())
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], uri: str, suffix: str, header: str) -> Iterator[pa.RecordBatch]:
     system, folder = task_file_system(uri)
     system.create_dir(folder)
-    for batch in batches:
-        for key, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            with system.open_output_stream(f"{folder}/{file_stem(key)}{suffix}", compression=None) as stream:
-                stream.write(text.encode())
-        yield pa.record_batch({"n_files": [batch.num_rows]})
+
+    def write(name: str, texts: Iterable[str]) -> None:
+        attempt = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        with system.open_output_stream(attempt, compression=None, buffer_size=1 << 16) as stream:
+            stream.writelines(text.encode() for text in texts)
+        system.move(attempt, f"{folder}/{name}")
+
+    rows = (row for batch in batches for row in zip(batch["_key"].to_pylist(), batch["_text"].to_pylist(), strict=True))
+    n_files = 0
+    for key, parts in groupby(rows, itemgetter(0)):
+        stem = file_stem(key)
+        if stem.startswith(_DIGESTED):
+            write(stem + _KEY_SUFFIX, [key])
+        write(stem + suffix, chain([header], map(itemgetter(1), parts)))
+        n_files += 1
+    yield pa.record_batch({"n_files": [n_files]})

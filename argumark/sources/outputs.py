@@ -1,41 +1,38 @@
 """Job outputs that change atomically and never delete anything.
 
-Every write goes to a new numbered folder, which counts only once it holds ``_SUCCESS``::
+Every write goes to a new folder, which counts only once it holds ``_SUCCESS``::
 
-    predictions/000001-full    superseded by the next
-    predictions/000002-full    replaces everything before it
-    predictions/000003-part    adds to what is there
+    predictions/20300101-080000-000000-full    superseded by the next
+    predictions/20300102-080000-000000-full    replaces everything before it
+    predictions/20300102-093000-000000-part    adds to what is there
 
-So a job that stops midway leaves the earlier content as it was, and can simply be run again.
+So a job that stops midway leaves the earlier content as it was, and can simply be run again. A folder is named
+after the UTC time of its write or after a stream's batch, so a write never looks at the earlier ones.
 An output has one writer at a time. Clearing superseded folders is left to a retention policy.
 """
 
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from datetime import UTC, datetime
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from argumark.sources.storage import Storage
 
 _MARKER = "_SUCCESS"
-_VERSION_NAME = re.compile(r"(\d+)-(full|part)(?:-(.+))?")
-
-
-class _Version(NamedTuple):
-    number: int
-    full: bool
-    batch: str | None
-    folder: str
+# Tells an output from a plain folder of files, without listing either.
+_SIGN = "_VERSIONED"
+_VERSION_NAME = re.compile(r"([0-9-]+|batch-.+)-(full|part)")
 
 
 @dataclass(frozen=True)
 class Output:
     """A versioned dataset at ``path``; ``output / "name"`` is the dataset in a subfolder.
 
-    With a ``batch`` label, a write that this batch has already committed is skipped and reads leave the
-    batch's own writes out. A replayed micro-batch therefore sees and produces what its first attempt did.
+    With a ``batch`` label, a write that this batch has already committed is skipped, as a replay requires.
     """
 
     spark: SparkSession
@@ -48,17 +45,23 @@ class Output:
     def commit(self, write: Callable[[str], None], *, full: bool = True) -> str:
         """Have ``write`` fill a new version's folder, publish it and return the folder."""
         storage = Storage(self.spark, self.path)
-        versions = self._attempts(storage)
-        for version in versions:
-            if self.batch and version.batch == self.batch and storage.exists(f"{version.folder}/{_MARKER}"):
-                return version.folder
-        number = versions[0].number + 1 if versions else 1
-        folder = f"{self.path}/{number:06d}-{'full' if full else 'part'}" + (f"-{self.batch}" if self.batch else "")
+        for attempt in count(1):
+            label = f"batch-{self.batch}-{attempt}" if self.batch else f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+            folder = f"{self.path}/{label}-{'full' if full else 'part'}"
+            if not storage.exists(folder):
+                break
+            if self.batch and storage.exists(f"{folder}/{_MARKER}"):
+                return folder
         write(folder)
-        if not storage.exists(f"{folder}/{_MARKER}"):
-            storage.write_bytes(f"{folder}/{_MARKER}", b"")
+        for marker in (f"{self.path}/{_SIGN}", f"{folder}/{_MARKER}"):
+            if not storage.exists(marker):
+                storage.write_bytes(marker, b"")
         return folder
 
+    def exists(self) -> bool:
+        """Whether a job has written versions to this path."""
+        return Storage(self.spark, self.path).exists(f"{self.path}/{_SIGN}")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, as Parquet, and return them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self.commit(rows.write.parquet))
@@ -76,15 +79,21 @@ class Output:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
         return self.spark.createDataFrame([], schema).limit(0)
 
+    def read_latest(self, key: str) -> DataFrame:
+        """For each ``key``, such as an upload's id, the rows of the newest version that has any."""
+        version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_version")))
+        ranked = self.read().withColumn("_version", version).withColumn("_rank", rank)
+        return ranked.where(F.col("_rank") == 1).drop("_version", "_rank")
+
     def folders(self) -> list[str]:
         """The folders that make up the current content, newest first."""
         storage = Storage(self.spark, self.path)
         current = []
-        for version in self._attempts(storage):
-            own = self.batch and version.batch == self.batch
-            if not own and storage.exists(f"{version.folder}/{_MARKER}"):
-                current.append(version.folder)
-                if version.full:
+        for name in sorted(filter(_VERSION_NAME.fullmatch, storage.names(self.path)), reverse=True):
+            if storage.exists(f"{self.path}/{name}/{_MARKER}"):
+                current.append(f"{self.path}/{name}")
+                if name.endswith("-full"):
                     break
         return current
 
@@ -96,9 +105,3 @@ class Output:
             if storage.exists(path):
                 return path
         raise FileNotFoundError(f"{self.path} holds no committed {name or 'version'}.")
-
-    def _attempts(self, storage: Storage) -> list[_Version]:
-        """All versions, finished or not, newest first."""
-        matches = filter(None, map(_VERSION_NAME.fullmatch, storage.names(self.path)))
-        versions = [_Version(int(m[1]), m[2] == "full", m[3], f"{self.path}/{m[0]}") for m in matches]
-        return sorted(versions, key=lambda version: version.number, reverse=True)

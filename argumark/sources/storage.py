@@ -1,6 +1,7 @@
 """Small file operations on whatever file system a path belongs to."""
 
 import re
+from functools import lru_cache
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -32,6 +33,15 @@ class Storage:
         parent = paths[0].toString().removesuffix(paths[0].getName())
         return f",{listing[1:-1]}".split(f",{parent}")[1:]
 
+    def holds(self, folder: str, suffix: str) -> bool:
+        """Whether the first data file of ``folder``, which has files of one kind, ends in ``suffix``."""
+        entries = self._system.listStatusIterator(self._path(folder))
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name.endswith(suffix)
+        return False
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)
@@ -41,6 +51,7 @@ class Storage:
             stream.close()
 
 
+@lru_cache(maxsize=64)
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of ``uri``, for Python tasks, which cannot reach Hadoop's."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

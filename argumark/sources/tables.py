@@ -1,8 +1,12 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""Input tables: those of a data folder, each stored as ``<name>.parquet``, and those that other jobs wrote."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from argumark.schemas import TABLES
+from argumark.sources.outputs import Output
+from argumark.sources.storage import Storage
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,3 +21,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def table_as_source(folder: str, name: str) -> str:
     """A table's path as a pattern, which a stream can follow whether the table is a folder or one file."""
     return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
+def current_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """``paths``, with each that is a job's output replaced by the folders of its current content, newest first."""
+    outputs = [Output(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
+    return [folder for output in outputs for folder in (output.folders() if output.exists() else [output.path])]
+
+
+def read_if_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame | None:
+    """The table at ``paths``, if the first of them ends in ``.parquet`` or is a job's output that holds Parquet."""
+    first, folders = paths if isinstance(paths, str) else paths[0], current_paths(spark, paths)
+    is_table = first.rstrip("/").endswith(".parquet") or (
+        Output(spark, first).exists() and Storage(spark, first).holds(Output(spark, first).latest(), ".parquet")
+    )
+    return spark.read.parquet(*folders) if is_table else None

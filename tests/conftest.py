@@ -1,4 +1,3 @@
-import os
 from pathlib import Path
 
 import pytest
@@ -8,7 +7,7 @@ from argumark.queries.data import DataFolder
 from argumark.session import build_session
 from argumark.sources.outputs import Output
 from tests.plain import PlainModel
-from tests.samples import write_awkward_tables
+from tests.samples import folder_from_environment, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +28,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at their several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return folder_from_environment("TEST_DATA_DIR", "the sample tables sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")

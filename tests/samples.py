@@ -1,6 +1,7 @@
 """Small inputs for the tests. All texts, ids and damaged files here are made up."""
 
 import json
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +39,12 @@ AWKWARD_TEXTS = [
 _WORDS = "the of and because evidence study people should never reason example opinion".split()
 
 
+def folder_from_environment(variable: str, content: str) -> Path:
+    if variable not in os.environ:
+        pytest.fail(f"Set {variable} to the folder that holds {content}.", pytrace=False)
+    return Path(os.environ[variable])
+
+
 def at(minutes: float) -> datetime:
     return datetime(2030, 1, 1, tzinfo=UTC) + timedelta(minutes=minutes)
 
@@ -80,7 +88,8 @@ def write_awkward_tables(base: Path, folder: Path) -> None:
 def write_empty_tables(base: Path, folder: Path) -> None:
     for name in TABLES:
         table = pq.read_table(base / f"{name}.parquet")
-        pq.write_table(table if name.startswith("model_") else table.slice(0, 0), folder / f"{name}.parquet")
+        is_model = name.startswith(("model_", "pretrained_"))
+        pq.write_table(table if is_model else table.slice(0, 0), folder / f"{name}.parquet")
 
 
 def _arrow(rows: list[tuple], schema: pa.Schema) -> pa.Table:

@@ -13,9 +13,10 @@ from argumark.functions.scores import top_class
 from argumark.models import store
 from argumark.models.encoders import EmbeddingEncoder
 from argumark.models.model import Checkpoint, Head
+from argumark.models.tokenizers import WordTokenizer
 from argumark.models.tokens import TokenBatch
 from argumark.operators.scoring import scorable, score_discourses, with_cascade_scores, with_scores
-from argumark.plans.corpus import score_corpus
+from argumark.plans.corpus import score_corpus, score_table
 from argumark.queries.statements import statement
 from argumark.schemas import SCORE_FIELDS, SCORES
 from tests.comparison import assert_same_rows, run_sql
@@ -25,6 +26,14 @@ ESSAYS = {"short": prose(30), "long": prose(900, 1), "empty": ""}
 PAIRS = [(essay_id, text) for essay_id in ESSAYS for text in AWKWARD_TEXTS]
 
 
+class Watchful(WordTokenizer):
+    """Fails on any text that has the word "wasted"."""
+
+    def encode(self, texts: pa.Array) -> TokenBatch:
+        assert not any("wasted" in text for text in texts.to_pylist())
+        return super().encode(texts)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     discourses = frame(spark, "discourses", [(pos, "same", *pair) for pos, pair in enumerate(PAIRS)])
@@ -97,6 +106,14 @@ def test_the_model_runs_once_and_no_essay_text_is_shuffled(awkward, model, capsy
     assert sum("ReadSchema" in step and "discourse_text:string" in step for step in steps) == 1
 
 
+def test_rows_without_a_template_and_unused_essays_never_reach_the_model(spark, model, output):
+    discourses = frame(spark, "discourses", [(1, "d", "a", "people"), (2, "d", "a", "wasted"), (3, "d", "b", "of")])
+    essays = frame(spark, "essay_id string, essay_text string", [("a", "study"), ("b", "wasted"), ("c", "wasted")])
+    watchful = replace(model, tokenizer=Watchful(model.tokenizer.vocabulary))
+    filled = score_table(discourses, essays, frame(spark, "template_rows", [(1, "d")]), watchful, output)
+    assert dict(filled.select("pos", "status").collect()) == {1: "scored", 2: "no_template", 3: "no_template"}
+
+
 def test_a_saved_model_scores_identically_and_keeps_its_name(spark, corpus, ensemble, output):
     reloaded = store.load_model(spark, store.save_model(ensemble, output))
     assert reloaded.name == ensemble.name != ensemble.folds(0).name

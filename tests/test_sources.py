@@ -1,23 +1,32 @@
-import csv
+import gzip
 import os
 import random
+from itertools import zip_longest
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from argumark import session
 from argumark.plans.essays import export_essays
 from argumark.plans.exports import export_csv
-from argumark.session import shared_folder
-from argumark.sources.csv_files import read_csv, write_csv
-from argumark.sources.folders import file_stem, read_essay_files, read_result_files, read_upload_files
-from argumark.sources.keyed_table import KeyedTable
-from argumark.sources.large_csv import read_records
+from argumark.session import materialize, shared_folder, task_count, tasks_for
+from argumark.sources import folders
+from argumark.sources.bucketed import BucketedTable
+from argumark.sources.csv_files import CsvError, read_csv, write_csv, write_csv_partitions
+from argumark.sources.folders import (
+    file_stem,
+    read_essay_files,
+    read_named_essays,
+    read_result_files,
+    read_upload_files,
+)
 from argumark.sources.outputs import Output
+from argumark.sources.storage import Storage
 from tests.plain import csv_rows, plain_csv
-from tests.samples import AWKWARD_TEXTS, at, configured, frame
-
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+from tests.samples import AWKWARD_TEXTS, at, frame
 
 
 def values(output: Output) -> list[int]:
@@ -38,7 +47,7 @@ def test_an_output_is_replaced_or_added_to_and_nothing_is_deleted(spark, output)
     output.replace(spark.range(1, 2))
     output.append(spark.range(2, 3))
     assert values(output) == [1, 2]
-    assert sorted(os.listdir(output.path)) == ["000001-part", "000002-full", "000003-part"]
+    assert [folder.name[-4:] for folder in sorted(Path(output.path).glob("*/"))] == ["part", "full", "part"]
 
 
 def test_a_write_that_stops_midway_leaves_the_content_as_it_was(spark, output, fail_commit):
@@ -52,20 +61,37 @@ def test_a_write_that_stops_midway_leaves_the_content_as_it_was(spark, output, f
     assert values(table) == [0, 1]
 
 
-def test_a_replayed_batch_writes_once_and_reads_the_state_before_it(spark, output):
-    output.append(spark.range(1))
-    batch = Output(spark, output.path, batch="stream-7")
-    for _ in range(2):
-        assert batch.append(spark.range(1, 3)).count() == 2
-    assert (values(batch), values(output)) == ([0], [0, 1, 2])
+def test_a_replayed_batch_writes_once_and_no_write_lists_the_earlier_ones(spark, output, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(Storage, "names")
+        output.append(spark.range(1))
+        for _ in range(2):
+            assert Output(spark, output.path, batch="stream-7").append(spark.range(1, 3)).count() == 2
+    assert values(output) == [0, 1, 2]
+
+
+def test_csv_partitions_count_only_once_the_empty_ones_are_written(spark, output, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Storage, "names")
+        write_csv_partitions(spark.range(1).withColumn("run", F.lit(1)), output, "run", [1, 2])
+    assert output.folders() == []
+
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, output):
+    table = BucketedTable(spark, output.path, "id bigint", "id", buckets=8)
+    assert table.read().isEmpty()
+    table.append(spark.range(100))
+    found = table.read(matching=spark.range(7, 8))
+    assert found.collect() == [(7,)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
 
-def test_a_keyed_table_keeps_the_greatest_version_across_compaction(spark, output):
-    table = KeyedTable(output, "key string, version int", ("key",), ("version",), compact_after=2)
-    for rows in ([("a", 2)], [("a", 1), ("b", 1)], [("b", 3)], [("b", 2), ("a", 2)]):
-        table.upsert(frame(spark, table.schema, rows))
-    assert sorted(table.read().collect()) == [("a", 2), ("b", 3)]
-    assert len(output.folders()) == 2
+
+def test_the_number_of_tasks_grows_with_the_input(spark, awkward, monkeypatch):
+    discourses = awkward["discourses"].where("pos > 0")
+    assert tasks_for(discourses) == task_count(spark)
+    monkeypatch.setattr(session, "BYTES_PER_TASK", os.path.getsize(f"{awkward.path}/discourses.parquet") / 49.5)
+    assert tasks_for(discourses) == 50
+    assert tasks_for(materialize(spark.range(9, numPartitions=9))) == 9
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -83,29 +109,30 @@ def test_exported_csv_keeps_text_and_order_for_spark_and_for_other_readers(spark
     assert read_csv(spark, folder).collect() == [(a or None, b or None, n + 1) for n, (a, b) in enumerate(expected)]
 
 
-def test_a_large_csv_is_read_by_many_tasks_with_the_same_result(spark, tmp_path):
-    rows = [[(cell or "").replace("\r", "\n") for cell in row] for row in [*awkward_cells(), ("a\n\n" * 2000, "b")]]
-    for name, part in (("1.csv", rows[::-1]), ("2.csv", []), ("3.csv", rows)):
-        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
-            csv.writer(file).writerows([["a", "b.c"], *part])
-    with configured(spark, TINY_SPLITS):
-        read = read_csv(spark, str(tmp_path), large_file_bytes=0).orderBy("pos").collect()
-    assert read == [(a or None, b or None, n + 1) for n, (a, b) in enumerate(rows[::-1] + rows)]
-    assert read == read_csv(spark, str(tmp_path)).collect()
-
-    (tmp_path / "4.csv").write_text("b.c,a\n1,2\n")
-    with pytest.raises(ValueError, match="header"):
-        read_csv(spark, str(tmp_path), large_file_bytes=0)
-
-
-def test_stray_quotes_do_not_shift_the_records_of_a_large_csv(spark, tmp_path):
-    # Made-up content in which quotes stand anywhere.
-    content = "".join(random.Random(4).choices(['"', ",", "\n", "a", " "], k=30_000)) + 'a",a"\n'
-    (tmp_path / "table.csv").write_text(content)
-    with configured(spark, TINY_SPLITS):
-        headers, records = read_records(spark, str(tmp_path))
-    found = [plain_csv(row.text)[0] for row in headers.collect() + records.orderBy("pos").collect()]
-    assert found == [[line] for line in plain_csv(content)[0]]
+def test_line_ends_and_quotes_follow_the_rules_of_uploads_and_each_file_its_own_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'\xef\xbb\xbfa,b\n1,Lead\r\n"x\r\ny",Claim\r"Stop" he said,\n\nNA')
+    (tmp_path / "2.csv").write_bytes(b"")
+    (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"c,a,a\n3,4,5\n"))
+    rows = [("1", "Lead", None), ("x\r\ny", "Claim", None), ("Stop he said", None, None), ("NA", None, None)]
+    rows += [("4", None, "3")]
+    assert read_csv(spark, str(tmp_path)).collect() == [(*row, pos) for pos, row in enumerate(rows, 1)]
+
+
+def test_every_record_of_a_damaged_file_is_loaded_or_reported_in_its_place(spark, tmp_path):
+    # Made-up content in which quotes and line ends stand anywhere, and whose last quote is never closed.
+    content = "a,b\n" + "".join(random.Random(4).choices(['"', ",", "\n", "\r", "é", " "], k=60_000)) + 'a",a"\n'
+    (tmp_path / "table.csv").write_bytes(content.encode() + b'\xff,b\nc,"open\nrest\n')
+    *rows, undecodable, last = read_csv(spark, str(tmp_path), strict=False).collect()
+    for row, fields in zip_longest(rows, plain_csv(content)[0][1:]):
+        if len(fields) > 2:
+            assert (row.defect.status, row.defect.record_no) == ("long_record", row.pos)
+            assert plain_csv(row.defect.raw_record) == ([fields], False)
+        else:
+            assert row[:2] == tuple(field or None for field in [*fields, ""][:2]) and row.defect is None
+    assert undecodable.defect[2:] == ("not_utf8", "\\xff,b")
+    assert last.defect == (str(tmp_path / "table.csv"), len(rows) + 2, "open_quote", 'c,"open\nrest\n')
+    with pytest.raises(CsvError, match=f"Record {next(row.pos for row in rows if row.defect)} of .*table.csv"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_a_carriage_return_in_a_value_does_not_break_a_written_record(spark, output):
@@ -139,12 +166,43 @@ def test_an_essay_folder_is_read_whole_whatever_the_names(spark, tmp_path):
 
 def test_no_essay_id_leads_outside_the_target_folder(spark, output, tmp_path):
     ids = ["../up", "..%2Fup", "/tmp/absolute", "..", ".", "", "a\\b", "nul\0", "plain id+1.v2", "x" * 300, "x" * 301]
+    ids += ["100%", "100%25", file_stem("../up"), file_stem("x" * 300)]
     texts = {essay_id: f"{number}\n" for number, essay_id in enumerate(ids)}
     essays = frame(spark, "essay_id string, essay_text string", list(texts.items()))
     folder = Path(export_essays(essays, output))
     assert {file.parent for file in tmp_path.rglob("*.txt")} == {folder}
     assert {essay_id: (folder / f"{file_stem(essay_id)}.txt").read_text() for essay_id in ids} == texts
     assert (folder / "plain id+1.v2.txt").exists()
+    assert dict(read_named_essays(essays, str(folder)).drop("modified_at").collect()) == texts
+
+
+def test_only_named_essays_are_opened_and_undecodable_ones_are_reported(spark, output, tmp_path):
+    folder = tmp_path / "essays"
+    folder.mkdir()
+    for name, content in {"a:b.txt": b"x\r\ny", "latin.txt": b"caf\xe9", "../outside.txt": b"secret"}.items():
+        (folder / name).write_bytes(content)
+
+    def read(*ids: str | None, report: Output | None = None) -> dict:
+        rows = frame(spark, "essay_id string", [(essay_id,) for essay_id in ids])
+        return dict(read_named_essays(rows, str(folder), report).drop("modified_at").collect())
+
+    assert read("a:b", "a:b", "../outside", "lost", None) == read("a:b", "latin", report=output) == {"a:b": "x\ny"}
+    assert [row.path for row in output.read().collect()] == [str(folder / "latin.txt")]
+    with pytest.raises(ValueError, match=r"latin\.txt is not UTF-8"):
+        read_essay_files(spark, str(folder))
+
+
+def test_a_second_attempt_that_stops_leaves_a_finished_file_whole(tmp_path):
+    def attempt(*, stops: bool):
+        yield pa.record_batch({"_key": ["e"], "_text": ["first "]})
+        if stops:
+            raise OSError("stopped for the test")
+        yield pa.record_batch({"_key": ["e"], "_text": ["second"]})
+
+    list(folders._write_files(attempt(stops=False), tmp_path.as_uri(), ".txt", ""))
+    with pytest.raises(OSError):
+        list(folders._write_files(attempt(stops=True), tmp_path.as_uri(), ".txt", ""))
+    assert (tmp_path / "e.txt").read_text() == "first second"
 
 
 def test_files_can_be_given_as_a_list_or_a_folder_and_keep_their_ids(spark, tmp_path):
