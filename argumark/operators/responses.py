@@ -21,6 +21,6 @@ def with_response(requests: DataFrame, *details: str) -> DataFrame:
 
 
 def write_responses(responses: DataFrame, key: str, output: Output) -> str:
-    """Write JSON lines, one ``{"<key>": ..., "response": {...}}`` per request."""
+    """Add JSON lines to ``output``, one ``{"<key>": ..., "response": {...}}`` per request."""
     lines = responses.select(F.concat(F.lit(f'{{"{key}":'), key, F.lit(',"response":'), "response", F.lit("}")))
-    return output.commit(lines.write.text)
+    return output.commit(lines.write.text, full=False)

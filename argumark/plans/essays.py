@@ -1,15 +1,25 @@
 """Jobs that keep essay texts: importing them, rebuilding lost ones, and storing those that users send in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from argumark.functions.text import model_text
-from argumark.operators.essays import assemble_essays, attach_essays, essays_from_files, missing_essays, orphans
+from argumark.operators.essays import (
+    assemble_essays,
+    attach_essays,
+    essays_from_files,
+    missing_essays,
+    orphans,
+    with_text,
+)
 from argumark.operators.ordering import last_per_key
 from argumark.operators.submissions import parse_submissions, submission_essays, without_redeliveries
 from argumark.operators.uploads import DEFAULT_RULES, UploadRules, upload_essays, validate_uploads
 from argumark.schemas import ESSAY_SUFFIX, SEPARATOR
 from argumark.session import materialize
+from argumark.sources.bucketed import BucketedTable
 from argumark.sources.folders import write_text_files
 from argumark.sources.outputs import Output
 
@@ -23,16 +33,25 @@ def import_essay_files(files: DataFrame, output: Output) -> DataFrame:
     return (output / "essays").replace(essays)
 
 
-def export_essays(essays: DataFrame, output: Output, text: str = "essay_text") -> str:
+def export_essays(essays: DataFrame, output: Output, *, full: bool = True) -> str:
     """Write one ``<essay_id>.txt`` per essay and return the folder. Unsafe ids are escaped by ``file_stem``."""
-    return write_text_files(essays, "essay_id", text, ESSAY_SUFFIX, output)
+    return write_text_files(essays, "essay_id", "essay_text", ESSAY_SUFFIX, output, full=full)
+
+
+def export_assembled_essays(discourses: DataFrame, output: Output) -> str:
+    """``export_essays`` for each essay's non-null texts in ``pos`` order with LF after each, however many they are."""
+    line = F.concat("discourse_text", F.lit("\n"))
+    return write_text_files(with_text(discourses), "essay_id", line, ESSAY_SUFFIX, output, order=["pos"])
 
 
 def rebuild_missing_essays(discourses: DataFrame, essays: DataFrame, output: Output) -> DataFrame:
-    """Assemble the essays that have no file from their own discourses, and write them to ``essay_files``."""
-    rebuilt = materialize(assemble_essays(orphans(discourses, essays)))
-    export_essays(rebuilt, output / "essay_files", "text_terminated")
-    return rebuilt
+    """Assemble the essays that have no file from their own discourses, and write them to ``essay_files``.
+
+    The files may have any size. The result is lazy, and only computing it needs each essay to fit in one value.
+    """
+    texts = materialize(orphans(discourses.select("pos", "essay_id", "discourse_text"), essays))
+    export_assembled_essays(texts, output / "essay_files")
+    return assemble_essays(texts)
 
 
 def build_model_text(discourses: DataFrame, essays: DataFrame, output: Output, separator: str = SEPARATOR) -> DataFrame:
@@ -50,11 +69,12 @@ def build_model_text(discourses: DataFrame, essays: DataFrame, output: Output, s
 
 
 def upsert_essay_store(
-    submissions: DataFrame, uploads: DataFrame, store: Output, rules: UploadRules = DEFAULT_RULES
+    submissions: DataFrame, uploads: DataFrame, output: Output, rules: UploadRules = DEFAULT_RULES, buckets: int = 64
 ) -> DataFrame:
     """Load the essays of valid submissions and accepted uploads into ``store``, and return ``read_essay_store``.
 
-    The store logs each write once, in one commit per load. So loads may come in any order, overlap or be repeated.
+    The store only collects writes, so loads may come in any order, overlap, stop or be repeated. A load reads back
+    just the buckets of its own essays, and adds the current text of just those essays to ``essay_files``.
     """
 
     def writes(essays: DataFrame, origin: str) -> DataFrame:
@@ -63,11 +83,21 @@ def upsert_essay_store(
 
     typed = writes(submission_essays(parse_submissions(without_redeliveries(submissions))), "submission")
     uploaded = writes(upload_essays(validate_uploads(uploads, rules)), "upload")
-    store.append(typed.union(uploaded).join(store.read(ESSAY_WRITES), ["essay_id", "origin", "origin_id"], "left_anti"))
-    return read_essay_store(store)
+    loaded, store = materialize(typed.union(uploaded)), replace(_store(output), buckets=buckets)
+    store.append(loaded)
+    export_essays(_last_writes(store.read(matching=loaded)), output / "essay_files", full=False)
+    return read_essay_store(output)
 
 
-def read_essay_store(store: Output) -> DataFrame:
+def read_essay_store(output: Output) -> DataFrame:
     """Each essay's last write and its ``n_writes``. On a tie an upload wins, as it sorts last, then the greater id."""
-    order = ["received_at", "origin", "origin_id"]
-    return last_per_key(store.read(ESSAY_WRITES), ["essay_id"], order, F.count("*").alias("n_writes"))
+    return _last_writes(_store(output).read())
+
+
+def _store(output: Output) -> BucketedTable:
+    return BucketedTable(output.spark, f"{output.path}/store", ESSAY_WRITES, "essay_id")
+
+
+def _last_writes(writes: DataFrame) -> DataFrame:
+    once = writes.dropDuplicates(["essay_id", "origin", "origin_id"])
+    return last_per_key(once, ["essay_id"], ["received_at", "origin", "origin_id"], F.count("*").alias("n_writes"))

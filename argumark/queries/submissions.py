@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from argumark.operators.submissions import parse_submissions, submission_entries, with_new_ids, without_redeliveries
+from argumark.operators.submissions import (
+    hashed_ids,
+    parse_submissions,
+    require_distinct_ids,
+    submission_entries,
+    with_new_ids,
+    without_redeliveries,
+)
 from argumark.plans import essays, submissions
 from argumark.queries.data import DataFolder
 from argumark.schemas import DISCOURSE_COLUMNS
@@ -17,6 +24,7 @@ def scan_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the valid submissions as a discourse table, under newly assigned ids."""
     parsed = parse_submissions(without_redeliveries(DataFolder(spark, data_dir)["submissions"]))
+    require_distinct_ids(hashed_ids(parsed))
     return with_new_ids(submission_entries(parsed)).select("submission_id", "entry_no", *DISCOURSE_COLUMNS)
 
 
@@ -35,7 +43,4 @@ def submission_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_essay_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last text of every essay that was typed or uploaded, stored and exported as text files."""
     data = DataFolder(spark, data_dir)
-    output = data.output()
-    stored = essays.upsert_essay_store(data["submissions"], data["uploads"], output / "store")
-    essays.export_essays(stored, output / "essay_files")
-    return stored
+    return essays.upsert_essay_store(data["submissions"], data["uploads"], data.output())

@@ -1,7 +1,8 @@
 """Scoring a corpus while its discourses and essay files are still being delivered.
 
 Either may come first, by any margin. A stream-stream join would therefore keep every discourse in its state for
-ever, and all of one essay in one task. Here only a discourse that comes early is kept, and only until its essay does.
+ever, and all of one essay in one task. Here only the essays and the discourses that come early are kept, in two
+tables of which a batch reads just the buckets of its own essays.
 """
 
 from pyspark.sql import DataFrame
@@ -11,18 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from argumark.models.model import Model
 from argumark.operators.essays import attach_essays, essays_from_files, with_text
 from argumark.operators.ordering import last_per_key
-from argumark.operators.pruning import pruned_to
 from argumark.operators.scoring import essay_contexts, with_scores
 from argumark.operators.templates import append_tables
 from argumark.schemas import SCORE_FIELDS, SCORES
-from argumark.sources.keyed_table import COMPACT_AFTER
+from argumark.session import materialize
+from argumark.sources.bucketed import BucketedTable
 from argumark.sources.outputs import Output
-from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, cached, follow, start
+from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, start
 
 _ROW = ("pos", "essay_id", "discourse_id", "discourse_text")
-_EARLY = "pos bigint, essay_id string, discourse_id string, discourse_text string"
+_EARLY = "pos bigint, essay_id string, discourse_id string, discourse_text string, batch string"
 _SCORED = f"pos bigint, essay_id string, discourse_id string, {SCORE_FIELDS}"
-_CONTEXTS = "essay_id string, context binary"
+_CONTEXTS = "essay_id string, context binary, batch string"
 
 
 def stream_corpus_scoring(
@@ -44,8 +45,9 @@ def stream_corpus_scoring(
 
     def handle(arrivals: DataFrame, output: Output) -> None:
         is_essay = F.col("pos").isNull()
-        new_contexts = last_per_key(arrivals.where(is_essay).select(*contexts.columns), ["essay_id"], ["modified_at"])
-        _match(arrivals.where(~is_essay).select(*_ROW), new_contexts.drop("modified_at"), model, output)
+        files = arrivals.where(is_essay).select(*contexts.columns)
+        delivered = last_per_key(files, ["essay_id"], ["modified_at", "context"]).drop("modified_at")
+        _match(arrivals.where(~is_essay).select(*_ROW), delivered, model, output, settings.buckets)
 
     return start(append_tables(discourses.select(*_ROW), contexts), handle, output, checkpoint, settings)
 
@@ -56,20 +58,29 @@ def read_corpus_scores(output: Output) -> DataFrame:
 
 def read_waiting(output: Output) -> DataFrame:
     """The discourses whose essay file has not arrived yet."""
-    return (output / "early").read(_EARLY).join((output / "contexts").read(_CONTEXTS), "essay_id", "left_anti")
-
-
-def _match(new_rows: DataFrame, new_contexts: DataFrame, model: Model, output: Output) -> None:
-    """Score a batch's discourses whose essay is known, and the earlier ones that its essays release."""
-    known, early = (output / "contexts").read(_CONTEXTS), output / "early"
-    first_seen = new_contexts.join(pruned_to(known, new_contexts), "essay_id", "left_anti")
-    new_contexts = (output / "contexts").append(first_seen)
-    released = pruned_to(early.read(_EARLY), new_contexts).join(new_contexts, "essay_id", "left_semi")
-    with cached(pruned_to(known, new_rows).union(new_contexts)) as contexts:
-        scored = with_scores(attach_essays(released.unionByName(new_rows), contexts, "inner"), model)
-        (output / "scores").append(scored.select("pos", "essay_id", "discourse_id", *SCORES))
-        unmatched = attach_essays(new_rows, contexts, "left_anti")
-        if len(early.folders()) < COMPACT_AFTER:
-            early.append(unmatched)
-        else:
-            early.replace(read_waiting(output).join(new_contexts, "essay_id", "left_anti").unionByName(unmatched))
+    early, known = _tables(output, DEFAULT_SETTINGS.buckets)
+    return early.read().join(known.read(), "essay_id", "left_anti").select(*_ROW).distinct()
+
+
+def _tables(output: Output, buckets: int) -> tuple[BucketedTable, BucketedTable]:
+    return (
+        BucketedTable(output.spark, f"{output.path}/early", _EARLY, "essay_id", buckets),
+        BucketedTable(output.spark, f"{output.path}/contexts", _CONTEXTS, "essay_id", buckets),
+    )
+
+
+def _match(new_rows: DataFrame, delivered: DataFrame, model: Model, output: Output, buckets: int) -> None:
+    """Score a batch's discourses whose essay is known, and the earlier ones that its essays release.
+
+    Stored rows carry their batch's label, so a replay leaves out what its first attempt wrote and decides alike.
+    """
+    early, known = _tables(output, buckets)
+    label, is_new = F.lit(output.batch), F.col("batch") == output.batch
+    named = new_rows.select("essay_id").union(delivered.select("essay_id"))
+    either = known.read(named).where(~is_new).unionByName(delivered.withColumn("batch", label))
+    contexts = materialize(last_per_key(either, ["essay_id"], [~is_new]))
+    released = early.read(contexts.where(is_new)).where(~is_new).select(*_ROW).distinct()
+    scored = with_scores(attach_essays(released.union(new_rows), contexts.drop("batch"), "inner"), model)
+    (output / "scores").append(scored.select("pos", "essay_id", "discourse_id", *SCORES))
+    known.append(contexts.where(is_new))
+    early.append(attach_essays(new_rows, contexts, "left_anti").withColumn("batch", label))

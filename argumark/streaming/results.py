@@ -1,25 +1,30 @@
 """Streams of per-essay result files. ``source`` receives files in the layout of the ``result_files`` table."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from argumark.functions.times import utc_hour
 from argumark.operators import results
 from argumark.operators.essays import essay_manifest
+from argumark.operators.ordering import last_per_key
 from argumark.schemas import SCORES
 from argumark.session import materialize
-from argumark.sources.keyed_table import KeyedTable
 from argumark.sources.outputs import Output
-from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, cached, follow, start
+from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, start
 
 _CURRENT_FILES = (
     "essay_id string, run_id bigint, write_id bigint, written_at timestamp, "
     "records array<struct<record_no bigint, discourse_id string, "
     "Ineffective double, Adequate double, Effective double>>"
 )
-_FINISHES = "run_id bigint, essay_id string, n_rows bigint, finished_at timestamp"
-_PROGRESS = "run_id bigint, hour_start timestamp, n_essays bigint, n_rows bigint, essays_left bigint"
+# An essay is counted (+1) or no longer counted (-1) at a time, in microseconds.
+_CORRECTIONS = "run_id bigint, n_rows bigint, at bigint, sign bigint"
+_PROGRESS = "run_id bigint, hour_start timestamp, n_essays bigint, n_rows bigint"
 
 
 def stream_result_upserts(
@@ -29,14 +34,15 @@ def stream_result_upserts(
 
     def handle(parsed: DataFrame, output: Output) -> None:
         (output / "quarantine").append(results.malformed_results(parsed))
-        _current_files(output).upsert(results.latest_results(parsed))
+        (output / "current").append(results.latest_results(parsed))
 
     files = follow(output.spark, source, "result_files", settings)
     return start(results.parse_result_files(files), handle, output, checkpoint, settings)
 
 
 def read_current_records(output: Output) -> DataFrame:
-    records = results.result_records(_current_files(output).read())
+    files = last_per_key((output / "current").read(_CURRENT_FILES), ["essay_id"], results.WRITE_ORDER)
+    records = results.result_records(files)
     return records.select("essay_id", "record_no", "write_id", "run_id", "discourse_id", *SCORES)
 
 
@@ -46,54 +52,48 @@ def stream_run_progress(
     """Keep, for ``read_run_progress``, how many essays each run finished in each UTC hour and how many remain.
 
     An essay is finished by its earliest file that has a complete record for each of its rows. When an earlier one
-    turns up late, the essay is taken out of the hour in which it had been counted.
+    turns up late, the essay is taken out of the hour in which it had been counted. The stream's state has one time
+    per run and essay, and a batch appends only its changes per hour.
     """
     sizes = materialize(essay_manifest(discourses).select("essay_id", "n_rows"))
-    n_essays = sizes.count()
-
-    def handle(files: DataFrame, output: Output) -> None:
-        table = KeyedTable(output / "finishes", _FINISHES, ("run_id", "essay_id"), ("-unix_micros(finished_at)",))
-        known = table.read(matching=files).select(*table.key, F.col("finished_at").alias("counted_at"))
-        earlier = (
-            files.groupBy(*table.key, "n_rows")
-            .agg(F.min("written_at").alias("finished_at"))
-            .join(sizes, ["essay_id", "n_rows"], "left_semi")
-            .join(known, list(table.key), "left")
-            .where(F.col("counted_at").isNull() | (F.col("finished_at") < F.col("counted_at")))
-        )
-        with cached(earlier):
-            table.upsert(earlier.drop("counted_at"))
-            (output / "progress").replace(_advance(read_run_progress(output), earlier, n_essays))
+    (output / "corpus").replace(sizes.select(F.count("*").alias("n_essays")))
+
+    def handle(corrections: DataFrame, output: Output) -> None:
+        hours = corrections.groupBy("run_id", utc_hour(F.timestamp_micros("at")).alias("hour_start"))
+        changes = F.sum("sign").alias("n_essays"), F.sum(F.col("sign") * F.col("n_rows")).alias("n_rows")
+        (output / "progress").append(hours.agg(*changes))
 
     files = results.essay_results(results.parse_result_files(follow(output.spark, source, "result_files", settings)))
-    complete_files = files.where(results.all_complete()).select(
-        "run_id", "essay_id", "written_at", F.size("records").cast("long").alias("n_rows")
+    corrections = (
+        files.where(results.all_complete())
+        .withColumns({"at": F.unix_micros("written_at"), "n_rows": F.size("records").cast("long")})
+        .select("run_id", "essay_id", "n_rows", "at")
+        .join(sizes, ["essay_id", "n_rows"], "left_semi")
+        .groupBy("run_id", "essay_id", "n_rows")
+        .applyInPandasWithState(_correct_finish, _CORRECTIONS, "at bigint", "update", GroupStateTimeout.NoTimeout)
     )
-    return start(complete_files, handle, output, checkpoint, settings)
+    return start(corrections, handle, output, checkpoint, settings)
 
 
 def read_run_progress(output: Output) -> DataFrame:
-    return (output / "progress").read(_PROGRESS)
-
-
-def _current_files(output: Output) -> KeyedTable:
-    return KeyedTable(output / "current", _CURRENT_FILES, key=("essay_id",), version=results.WRITE_ORDER)
-
-
-def _advance(progress: DataFrame, finishes: DataFrame, n_essays: int) -> DataFrame:
-    """The progress table, which has a row per run and hour, after some essays' first or corrected finishes."""
-
-    def change(time: str, sign: int) -> DataFrame:
-        rows = finishes.where(F.col(time).isNotNull())
-        return rows.select("run_id", utc_hour(time), F.lit(sign), F.col("n_rows") * sign)
-
+    """``run_id, hour_start, n_essays, n_rows, essays_left`` for each hour in which a run finished an essay."""
+    in_corpus = (output / "corpus").read("n_essays bigint").scalar()
     so_far = F.sum("n_essays").over(Window.partitionBy("run_id").orderBy("hour_start"))
     return (
-        progress.drop("essays_left")
-        .union(change("finished_at", 1))
-        .union(change("counted_at", -1))
+        (output / "progress")
+        .read(_PROGRESS)
         .groupBy("run_id", "hour_start")
         .agg(F.sum("n_essays").alias("n_essays"), F.sum("n_rows").alias("n_rows"))
         .where(F.col("n_essays") > 0)
-        .withColumn("essays_left", n_essays - so_far)
+        .withColumn("essays_left", in_corpus - so_far)
     )
+
+
+def _correct_finish(key: tuple, files: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count a run's essay at its earliest file so far, and take back the time at which it had been counted."""
+    (run_id, _, n_rows), earliest = key, min(int(some["at"].min()) for some in files)
+    counted = list(state.getOption or ())
+    if not counted or earliest < counted[0]:
+        state.update((earliest,))
+        signs = [1, -1][: 1 + len(counted)]
+        yield pd.DataFrame({"run_id": run_id, "n_rows": n_rows, "at": [earliest, *counted], "sign": signs})

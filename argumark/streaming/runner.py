@@ -13,24 +13,30 @@ from argumark.sources.outputs import Output
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# By default Spark passes over a file that is a week older than the newest one, as those of a backfill are.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Without an ``interval``, such as ``"1 minute"``, a job works off the files that are there and stops."""
+    """Without an ``interval``, such as ``"1 minute"``, a job works off the files that are there and stops.
+
+    Tables in which a job looks keys up have this many ``buckets``, which must stay the same across restarts.
+    """
 
     interval: str | None = None
     max_batch_bytes: int = 64 << 30
     file_format: str = "parquet"
+    buckets: int = 64
 
 
 DEFAULT_SETTINGS = StreamSettings()
 
 
 def follow(spark: SparkSession, source: str, table: str, settings: StreamSettings) -> DataFrame:
-    """The files that arrive at ``source``, read with the schema of ``table``."""
+    """The files that arrive at ``source``, read with the schema of ``table``, however old they are."""
     reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", settings.max_batch_bytes)
-    return reader.format(settings.file_format).load(source)
+    return reader.option("maxFileAge", _ANY_AGE).format(settings.file_format).load(source)
 
 
 def start(
@@ -47,10 +53,13 @@ def start(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+        batch.persist()
+        try:
             # Stateful steps commit their state only when the batch is computed, even if no write needs it.
             batch.count()
-            handle(batch, replace(output, batch=f"{query_id}-{batch_id}"))
+            handle(batch, replace(output, batch=f"{query_id}-{batch_id:09d}"))
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -60,16 +69,6 @@ def start(
         return writer.trigger(**trigger).start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a micro-batch. What a lost executor held is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _with_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """For a while, set the options that the session leaves open. A stream keeps the options that it starts with."""

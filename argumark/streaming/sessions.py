@@ -1,7 +1,8 @@
 """A stream that groups each typed essay's submissions into sittings.
 
 Spark's session windows emit a session only once a watermark has closed it. Here a late submission may always
-extend a session or join two, so each batch merges its submissions into the stored sessions of their essays.
+extend a session or join two, so each batch appends the sessions of its own submissions, and reading joins those that
+meet. A batch neither reads nor rewrites what came before it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from argumark.functions.times import MINUTE_MICROS, period_start
 from argumark.operators.submissions import parse_submissions, valid, without_redeliveries
-from argumark.sources.keyed_table import KeyedTable
 from argumark.sources.outputs import Output
 from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, start
 
+_SESSION_COLUMNS = ("essay_id", "started_at", "ended_at", "n_submissions", "last_submission_id")
+# A submission up to ``open_until``, in microseconds, would continue the session.
 _SESSIONS = (
-    "essay_id string, n_seen bigint, "
-    "sessions array<struct<started_at timestamp, ended_at timestamp, n_submissions bigint, last_submission_id bigint>>"
+    "essay_id string, started_at timestamp, ended_at timestamp, n_submissions bigint, last_submission_id bigint, "
+    "open_until bigint"
 )
 
 
@@ -27,12 +29,7 @@ def stream_revision_sessions(
     gap = gap_minutes * MINUTE_MICROS
 
     def handle(submissions: DataFrame, output: Output) -> None:
-        table = _session_table(output)
-        stored = table.read(matching=submissions).select("essay_id", F.inline("sessions"))
-        sessions = _merge_spans(_spans(submissions, gap).unionByName(stored), gap)
-        session = F.struct("started_at", "ended_at", "n_submissions", "last_submission_id")
-        per_essay = F.sum("n_submissions").alias("n_seen"), F.collect_list(session).alias("sessions")
-        table.upsert(sessions.groupBy("essay_id").agg(*per_essay))
+        (output / "sessions").append(_merge_spans(_spans(submissions, gap)))
 
     parsed = parse_submissions(follow(output.spark, source, "submissions", settings))
     submissions = without_redeliveries(parsed.where(valid()).select("submission_id", "essay_id", "received_at"))
@@ -40,11 +37,7 @@ def stream_revision_sessions(
 
 
 def read_revision_sessions(output: Output) -> DataFrame:
-    return _session_table(output).read().select("essay_id", F.inline("sessions"))
-
-
-def _session_table(output: Output) -> KeyedTable:
-    return KeyedTable(output / "sessions", _SESSIONS, key=("essay_id",), version=("n_seen",))
+    return _merge_spans((output / "sessions").read(_SESSIONS)).select(*_SESSION_COLUMNS)
 
 
 def _spans(submissions: DataFrame, gap: int) -> DataFrame:
@@ -56,14 +49,14 @@ def _spans(submissions: DataFrame, gap: int) -> DataFrame:
     single = submissions.withColumns(
         {"started_at": time, "ended_at": time, "n_submissions": F.lit(1), "last_submission_id": F.col("submission_id")}
     )
-    return _combine(single, period_start(time, gap))
+    return _combine(single.withColumn("open_until", F.unix_micros(time) + gap), period_start(time, gap))
 
 
-def _merge_spans(spans: DataFrame, gap: int) -> DataFrame:
-    """Join the spans that overlap or lie within ``gap`` of each other."""
+def _merge_spans(spans: DataFrame) -> DataFrame:
+    """Join the spans that overlap or lie within the gap of each other."""
     in_time = Window.partitionBy("essay_id").orderBy("started_at")
-    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("after_pause", F.unix_micros("started_at") - F.unix_micros(reached) > gap)
+    reached = F.max("open_until").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("after_pause", F.unix_micros("started_at") > reached)
     return _combine(marked, F.count_if("after_pause").over(in_time))
 
 
@@ -74,7 +67,7 @@ def _combine(spans: DataFrame, part: Column) -> DataFrame:
         .agg(
             F.min("started_at").alias("started_at"),
             F.sum("n_submissions").alias("n_submissions"),
-            F.max(F.struct("ended_at", "last_submission_id")).alias("last"),
+            F.max(F.struct("ended_at", "last_submission_id", "open_until")).alias("last"),
         )
         .select("essay_id", "started_at", "n_submissions", "last.*")
     )

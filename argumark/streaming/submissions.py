@@ -14,14 +14,17 @@ from argumark.models.model import Model
 from argumark.operators.ordering import collect_in_order, last_per_key
 from argumark.operators.staging import computed_once
 from argumark.operators.submissions import (
+    HASHED_IDS,
+    hashed_ids,
     invalid_submissions,
     parse_submissions,
+    require_distinct_ids,
     score_entries,
     valid,
     without_redeliveries,
 )
 from argumark.schemas import SCORE_FIELDS, SCORES
-from argumark.sources.keyed_table import KeyedTable
+from argumark.sources.bucketed import BucketedTable
 from argumark.sources.outputs import Output
 from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, start
 
@@ -46,6 +49,11 @@ def stream_submissions(
     """Score each valid submission exactly once, for ``read_scored_entries``. Invalid ones go to ``quarantine``."""
 
     def handle(parsed: DataFrame, output: Output) -> None:
+        if not (hashed := hashed_ids(parsed)).isEmpty():
+            path = f"{output.path}/hashed_ids"
+            issued = BucketedTable(output.spark, path, HASHED_IDS, "discourse_id", settings.buckets)
+            require_distinct_ids(issued.read(matching=hashed).unionByName(hashed))
+            issued.append(hashed)
         (output / "quarantine").append(invalid_submissions(parsed))
         (output / "scores").append(score_entries(parsed, model))
 
@@ -62,20 +70,21 @@ def stream_latest_submissions(
 ) -> StreamingQuery:
     """Keep the scores of each essay's latest revision, for ``read_latest_submissions``.
 
-    Only a batch's last revision of an essay is scored. The table itself prefers the newer one, so no state is needed.
+    Only a batch's last revision of an essay is scored. Reading prefers the newest one, so no state is needed.
     """
 
     def handle(revisions: DataFrame, output: Output) -> None:
         scored = score_entries(last_per_key(revisions, ["essay_id"], _REVISION_ORDER), model)
         entries = collect_in_order(F.struct("entry_no", "discourse_text", *SCORES), "entry_no").alias("entries")
-        _latest_table(output).upsert(scored.groupBy("essay_id", "submission_id", "received_at").agg(entries))
+        (output / "latest").append(scored.groupBy("essay_id", "submission_id", "received_at").agg(entries))
 
     parsed = parse_submissions(follow(output.spark, source, "submissions", settings))
     return start(parsed.where(valid()), handle, output, checkpoint, settings)
 
 
 def read_latest_submissions(output: Output) -> DataFrame:
-    entries = _latest_table(output).read().select("essay_id", *_REVISION_ORDER, F.inline("entries"))
+    latest = last_per_key((output / "latest").read(_LATEST), ["essay_id"], _REVISION_ORDER)
+    entries = latest.select("essay_id", *_REVISION_ORDER, F.inline("entries"))
     return entries.select("essay_id", "entry_no", "submission_id", "received_at", "discourse_text", *SCORES)
 
 
@@ -94,11 +103,12 @@ def stream_hourly_scores(
             F.avg("effective").alias("mean_effective"),
         )
     )
-    return start(hourly, lambda hours, output: _hourly_table(output).upsert(hours), output, checkpoint, settings)
+    return start(hourly, lambda hours, output: (output / "hourly").append(hours), output, checkpoint, settings)
 
 
 def read_hourly_scores(output: Output) -> DataFrame:
-    return _hourly_table(output).read()
+    """An hour's count of entries grows with every update, so the row with the greatest count is the current one."""
+    return last_per_key((output / "hourly").read(_HOURLY), ["hour_start", "type_group"], ["n_entries"])
 
 
 def _with_type_groups(parsed: DataFrame) -> DataFrame:
@@ -112,12 +122,3 @@ def _with_type_groups(parsed: DataFrame) -> DataFrame:
 
     grouped = computed_once(computed_once(parsed, _groups=groups), _first_entries=first_entries)
     return grouped.withColumn("entries", F.zip_with("entries", "_groups", marked))
-
-
-def _latest_table(output: Output) -> KeyedTable:
-    return KeyedTable(output / "latest", _LATEST, key=("essay_id",), version=_REVISION_ORDER)
-
-
-def _hourly_table(output: Output) -> KeyedTable:
-    """An hour's count of entries grows with every update, so it serves as the version."""
-    return KeyedTable(output / "hourly", _HOURLY, key=("hour_start", "type_group"), version=("n_entries",))

@@ -1,19 +1,26 @@
-"""Each stream gets its table in shuffled deliveries, is restarted between them, and fails once between two commits."""
+"""Each stream gets its table in shuffled deliveries, is restarted between them, and fails once between two commits.
 
+The last delivery is dated a month before the others, as the files of a backfill are.
+"""
+
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from argumark.functions import ids
 from argumark.operators.essays import with_text
 from argumark.queries.statements import statement
+from argumark.sources.bucketed import BucketedTable
 from argumark.streaming import corpus, results, sessions, submissions, uploads
 from argumark.streaming.runner import StreamSettings
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import RESULT_HEADER, at, body, frame
 
-FILE_BY_FILE = StreamSettings(max_batch_bytes=1)
+FILE_BY_FILE = StreamSettings(max_batch_bytes=1, buckets=4)
 
 
 @pytest.fixture
@@ -37,6 +44,7 @@ def feed(awkward, tmp_path, output, fail_commit):
             drain()
         for table in tables:
             deliver(table, 2)
+            os.utime(tmp_path / table / "2.parquet", (0, time.time() - 30 * 86_400))
         drain()
 
     return run
@@ -88,15 +96,34 @@ def test_progress_does_not_depend_on_the_order_of_arrival(feed, expect, awkward,
     expect(results.read_run_progress(output), "stream_run_progress")
 
 
-@pytest.mark.parametrize("compact_after", [1, 100])
-def test_discourses_wait_for_their_essays(feed, expect, awkward, model, output, monkeypatch, compact_after):
-    monkeypatch.setattr(corpus, "COMPACT_AFTER", compact_after)
-    feed(corpus.stream_corpus_scoring, ["discourses", "essay_files"], model, failing_at="early")
+@pytest.mark.parametrize("failing_at", ["scores", "early"])
+def test_discourses_wait_for_their_essays(feed, expect, awkward, model, output, monkeypatch, failing_at):
+    append = BucketedTable.append
+
+    def append_then_commit(table: BucketedTable, rows) -> None:
+        """Gives the batch a place to fail after it has added its rows to a table."""
+        append(table, rows)
+        (output / "written" / os.path.basename(table.path)).commit(lambda folder: None)
+
+    monkeypatch.setattr(BucketedTable, "append", append_then_commit)
+    feed(corpus.stream_corpus_scoring, ["discourses", "essay_files"], model, failing_at=failing_at)
     expect(corpus.read_corpus_scores(output), "stream_corpus_scoring")
     orphans = with_text(awkward["discourses"]).join(awkward.essays(), "essay_id", "anti")
     assert_same_rows(corpus.read_waiting(output), orphans.drop("discourse_type"))
 
 
+def test_a_hashed_id_that_an_earlier_batch_gave_out_stops_the_stream(spark, model, output, tmp_path, monkeypatch):
+    def deliver(submission_id: int) -> None:
+        source = str(tmp_path / "source")
+        frame(spark, "submissions", [(submission_id, at(0), body("e", "a"))]).write.parquet(source, "append")
+        submissions.stream_submissions(source, model, output, str(tmp_path / "checkpoint")).awaitTermination()
+
+    monkeypatch.setattr(ids, "_HASHED", 1)
+    deliver(-1)
+    with pytest.raises(StreamingQueryException, match="would share the discourse id"):
+        deliver(-2)
+
+
 def test_a_late_submission_joins_two_sessions(spark, output, tmp_path):
     def deliver(*minutes: int) -> list[tuple]:
         source = str(tmp_path / "source")

@@ -71,8 +71,9 @@ def test_scanning_quarantines_only_malformed_files(uploads, output):
 
 def test_each_upload_gets_a_result_file_that_later_uploads_leave_alone(uploads, model, plain, output):
     score_uploads(uploads.where("upload_id <> 2"), model, output)
+    score_uploads(uploads.where("upload_id IN (2, 3)"), model, output)
     assert sorted((output / "essays").read().collect()) == [(1, "y", "study\n"), (1, "z", "people\nnever\n")]
-    score_uploads(uploads.where("upload_id = 2"), model, output)
+    assert sorted(row.upload_id for row in (output / "quarantine").read_latest("upload_id").collect()) == [3, 4, 5, 6]
     header, *records = csv_rows((output / "results").latest("1.csv"))
     assert [record[0] for record in records] == ["c", "a,1", "", "e"]
     assert list(map(float, records[1][1:])) == pytest.approx(plain.scores("people", "people\nnever\n"))
