@@ -1,5 +1,7 @@
 """Jobs that reshape a corpus for other tools: chunks per essay, load-test corpora and plain CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,15 @@ def read_chunks(output: Output) -> DataFrame:
     return _side_by_side(_export_table(output, "chunks"), templates)
 
 
+def select_chunks(output: Output, essay_ids: Sequence[str] | None = None, share: tuple[int, int] = (1, 1)) -> DataFrame:
+    """Exported rows for scoring: the chunks of ``essay_ids`` or all, and of those the k-th of n shares, from 1."""
+    number, n_shares = share
+    if not 1 <= number <= n_shares:
+        raise ValueError(f"There is no share {number} of {n_shares}.")
+    chunks = _export_table(output, "chunks").where(F.pmod(F.xxhash64("essay_id"), F.lit(n_shares)) == number - 1)
+    return chunks if essay_ids is None else chunks.where(F.col("essay_id").isin(list(essay_ids)))
+
+
 def fetch_chunk(output: Output, essay_id: str) -> DataFrame:
     """One essay's rows of ``read_chunks``, in order. Only the shards and row groups that hold them are read."""
     entry = read_manifest(output).where(F.col("essay_id") == essay_id).first()

@@ -1,26 +1,32 @@
-"""Jobs that build on stored results: merging them, finishing a stopped run, and following edited essays."""
+"""Jobs around stored results: writing them per essay, merging them, finishing a stopped run, following edits."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from argumark.functions.csv import format_line
+from argumark.functions.scores import score_columns
 from argumark.models.model import Model
 from argumark.operators import results
-from argumark.operators.essays import attach_essays, in_essays, with_text
-from argumark.operators.ordering import in_order, number_rows, restart_numbers
+from argumark.operators.essays import attach_essays, in_essays
+from argumark.operators.ordering import in_order, number_by_pos, number_rows, restart_numbers
 from argumark.operators.pruning import pruned_to
-from argumark.operators.scoring import essay_contexts, scorable, with_scores
+from argumark.operators.scoring import essay_contexts, scorable, score_discourses, with_scores
 from argumark.operators.skew import salted_join
 from argumark.operators.templates import append_tables
 from argumark.plans.corpus import write_predictions
-from argumark.schemas import SCORE_FIELDS, SCORES
-from argumark.session import collect_bounded, materialize, scratch_folder
+from argumark.schemas import RESULT_SUFFIX, SCORE_FIELDS, SCORED_COLUMNS, SCORES
+from argumark.session import collect_bounded, materialize, scratch_folder, tasks_for
 from argumark.sources.csv_files import titled_scores, write_csv_partitions
+from argumark.sources.folders import write_text_files
 from argumark.sources.outputs import Output
 from argumark.sources.storage import Storage
 
-SCORE_STORE = f"model string, pos bigint, essay_id string, discourse_id string, {SCORE_FIELDS}"
+SCORE_STORE = f"model string, pos bigint, input_digest binary, essay_id string, discourse_id string, {SCORE_FIELDS}"
+# Unless told otherwise, a resumed run commits its new scores whenever each task has scored about this many rows.
+ROWS_PER_TASK_AND_COMMIT = 10_000
 
 # An essay's current rows are those of its greatest version, in the order of ``place``.
 # A row without a place only records a version, so that an essay can be left with no rows.
@@ -32,6 +38,20 @@ RESULT_TABLE = (
 _MAX_RUNS = 100_000
 
 
+def score_chunks(chunks: DataFrame, essays: DataFrame, model: Model, result_files: Output) -> str:
+    """Write each chunk's filled template as ``<essay_id>_sample.csv``, with null scores for rows that are not scorable.
+
+    ``chunks`` are any rows of ``exports.select_chunks``. The files go to a new version of ``result_files``, which is
+    returned; they supersede the earlier files of the same essays and no others.
+    """
+    scored = score_discourses(chunks.select("pos", *SCORED_COLUMNS), essays, model)
+    line = F.concat(format_line([F.col("discourse_id"), *score_columns()]), F.lit("\n"))
+    header = ",".join(results.RESULT_COLUMNS) + "\n"
+    return write_text_files(
+        scored, "essay_id", line, RESULT_SUFFIX, result_files, order=["pos"], header=header, full=False
+    )
+
+
 def merge_result_files(result_files: DataFrame, output: Output) -> DataFrame:
     """Merge each run's latest file per essay into one table, ordered by essay and record.
 
@@ -56,34 +76,27 @@ def resume_corpus_scoring(
     model: Model,
     output: Output,
     *,
-    rows_per_commit: int = 1_000_000_000,
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
     """Finish a stopped run: each row's ``status`` is ``reused`` (from ``result_files``), ``scored`` or ``unscorable``.
 
     New scores go to the lasting ``store`` in commits of about ``rows_per_commit`` rows, so this job can be stopped
-    and resumed in turn. The store knows a row by its ``pos``, so the corpus must stay the same between runs.
-    Also writes the merged ``predictions`` (CSV).
+    and resumed in turn. A stored score counts only for the same model, ``pos``, essay id, text and essay text, so
+    a row that was edited or has moved is scored again. Also writes the merged ``predictions`` (CSV).
     """
-    rows = in_essays(discourses).select("pos", "essay_id", "discourse_id", "discourse_text")
-    reused = materialize(results.current_scores(result_files, rows).select("pos", *SCORES))
-    store = output / "store"
-
-    def own_scores() -> DataFrame:
-        return store.read(SCORE_STORE).where(F.col("model") == model.name).select("pos", *SCORES)
-
-    missing = results.skip_scored(with_text(rows), reused.union(own_scores()))
-    _score_in_commits(missing, essays, model, store, math.ceil(discourses.count() / rows_per_commit))
-
-    def outcome(scores: DataFrame, status: str) -> DataFrame:
-        return scores.select("pos", F.struct(F.lit(status).alias("status"), *SCORES).alias(status))
-
-    merged = materialize(
-        rows.join(outcome(reused, "reused"), "pos", "left")
-        .join(outcome(own_scores(), "scored"), "pos", "left")
-        .withColumn("outcome", F.coalesce("reused", "scored"))
-        .select("pos", "essay_id", "discourse_id", "outcome.*")
-        .fillna({"status": "unscorable"})
-    )
+    store, columns = output / "store", ("pos", "essay_id", "discourse_id", "status", *SCORES)
+    known = store.read(SCORE_STORE).where(F.col("model") == model.name)
+    rows = materialize(_with_known_scores(discourses, essays, result_files, known))
+    is_due = F.col("discourse_text").isNotNull()
+    rows_per_commit = rows_per_commit or ROWS_PER_TASK_AND_COMMIT * tasks_for(discourses)
+    commits = [
+        store.commit(scored.withColumn("model", F.lit(model.name)).select(*known.columns).write.parquet, full=False)
+        for scored in _scored_in_shares(rows.where(is_due).drop(*SCORES), essays, model, rows_per_commit)
+    ]
+    merged = rows.where(~is_due).select(*columns)
+    if commits:
+        fresh = output.spark.read.schema(SCORE_STORE).parquet(*commits).withColumn("status", F.lit("scored"))
+        merged = merged.union(fresh.select(*columns))
     write_predictions(in_order(merged, ["essay_id", "pos"]), output / "predictions")
     return merged
 
@@ -147,21 +160,49 @@ def _due_essays(essays: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def _score_in_commits(missing: DataFrame, essays: DataFrame, model: Model, store: Output, n_commits: int) -> None:
-    """Lay the work out by commit, so that each reads only its own share; commits with nothing to score do not occur."""
-    spark = missing.sparkSession
+def _with_known_scores(
+    discourses: DataFrame, essays: DataFrame, result_files: DataFrame, known: DataFrame
+) -> DataFrame:
+    """Each row's final ``status`` and the scores that it already has. Only rows that are due keep their text."""
+
+    def scores_as(name: str) -> Column:
+        return F.struct(*SCORES).alias(name)
+
+    digests = essays.select("essay_id", F.md5("essay_text").alias("essay_digest"))
+    rows = number_by_pos(in_essays(discourses).select("pos", *SCORED_COLUMNS), "essay_id", "record_no", digests)
+    whole_input = F.concat("essay_digest", F.md5("essay_id"), "discourse_text")
+    rows = rows.withColumn("input_digest", F.unhex(F.md5(whole_input)))
+    records = results.result_records(results.latest_results(results.parse_result_files(result_files)))
+    place = ["essay_id", "record_no", "discourse_id"]
+    status = F.when(F.col("reused").isNotNull(), "reused").when(F.col("input_digest").isNotNull(), "scored")
+    return (
+        rows.join(records.where(results.complete()).select(*place, scores_as("reused")).hint("merge"), place, "left")
+        .join(known.select("pos", "input_digest", scores_as("stored")), ["pos", "input_digest"], "left")
+        .withColumns({"status": status.otherwise("unscorable"), "scores": F.coalesce("reused", "stored")})
+        .withColumn("is_due", F.col("scores").isNull() & F.col("input_digest").isNotNull())
+        .withColumn("discourse_text", F.when(F.col("is_due"), F.col("discourse_text")))
+        .select("pos", *SCORED_COLUMNS, "input_digest", "status", "scores.*")
+    )
+
+
+def _scored_in_shares(due: DataFrame, essays: DataFrame, model: Model, rows_per_share: int) -> Iterator[DataFrame]:
+    """The rows ``due`` with their scores, in non-empty shares that are laid out so that each reads only its own."""
+    spark, n_shares = due.sparkSession, math.ceil(due.count() / rows_per_share)
+    if n_shares == 1:
+        yield with_scores(scorable(due, essays, model), model)
+    if n_shares <= 1:
+        return
     folder = scratch_folder(spark, "resume")
 
-    def by_commit(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.withColumn("commit_no", F.pmod(F.xxhash64("essay_id"), F.lit(max(n_commits, 1))))
-        rows.write.partitionBy("commit_no").parquet(f"{folder}/{name}")
+    def laid_out(rows: DataFrame, name: str) -> DataFrame:
+        rows.hint("rebalance", "share").write.partitionBy("share").parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    missing = by_commit(missing, "discourses")
-    needed = essays.join(missing.select("essay_id").distinct(), "essay_id", "left_semi")
-    contexts = by_commit(essay_contexts(needed, model), "contexts")
-    shares = [name for name in Storage(spark, folder).names(f"{folder}/contexts") if name.startswith("commit_no=")]
-    for share in sorted(shares):
-        rows = attach_essays(missing.where(share), contexts.where(share).drop("commit_no"), "inner")
-        scored = with_scores(rows, model)
-        store.append(scored.select(F.lit(model.name).alias("model"), "pos", "essay_id", "discourse_id", *SCORES))
+    # An essay's neighbouring rows stay together, while a large essay is spread over all shares.
+    share = F.pmod(F.xxhash64("essay_id", F.floor(F.col("pos") / rows_per_share)), F.lit(n_shares))
+    due = laid_out(due.withColumn("share", share), "discourses")
+    needed = essays.join(due.select("essay_id", "share").distinct(), "essay_id")
+    contexts = laid_out(essay_contexts(needed, model, keep=["share"]), "contexts")
+    for name in sorted(Storage(spark, folder).names(f"{folder}/discourses")):
+        if name.startswith("share="):
+            yield with_scores(attach_essays(due.where(name), contexts.where(name).drop("share"), "inner"), model)

@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from argumark.operators import identifiers, templates
 from argumark.operators.essays import assemble_essays, attach_essays, essay_manifest
-from argumark.plans import essays, exports
+from argumark.plans import essays, exports, ingest
 from argumark.queries.data import DataFolder
 from argumark.schemas import DISCOURSE_COLUMNS, LABEL
 from argumark.sources.csv_files import read_csv
 from argumark.sources.folders import read_essay_files
 
 
+def ingest_corpus_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the uploaded files, read as one corpus: loaded in its place, or with its defect and source."""
+    data = DataFolder(spark, data_dir)
+    records = ingest.ingest_corpus_csv(data["uploads"], data.output())
+    return records.withColumnsRenamed({"file": "upload_id", "pos": "out_pos"})
+
+
 def scan_essay_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The essay files as one essay table."""
     data = DataFolder(spark, data_dir)
@@ -47,7 +54,7 @@ def assemble_essay_terminated(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_essay_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each assembled essay exported as a text file of its own, read back."""
     data = DataFolder(spark, data_dir)
-    folder = essays.export_essays(assemble_essays(data["discourses"]), data.output(), "text_terminated")
+    folder = essays.export_assembled_essays(data["discourses"], data.output())
     return read_essay_files(spark, folder).select("file_name", "content")
 
 

@@ -17,7 +17,7 @@ csv_lines AS (
     FROM csv_cells
 ),
 csv_values AS (
-    SELECT file_id,
+    SELECT file_id, cell,
            dense_rank() OVER (PARTITION BY file_id ORDER BY line) - 1 AS record_no,
            row_number() OVER (PARTITION BY file_id, line ORDER BY cell_no) AS field_no,
            regexp_full_match(cell, '"(?:[^"]|"")*') AS is_open,

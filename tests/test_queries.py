@@ -34,6 +34,8 @@ def test_query_matches_its_sql(spark, awkward, capsys, name):
         ("score_corpus", 0),
         ("score_uploads", 0),
         ("split_corpus_by_essay", 0),
+        ("split_score_merge", 0),
+        ("ingest_corpus_csv", 0),
         ("export_discourse_csv", 0),
         ("resume_corpus_scoring", 0),
         ("nearest_effective_examples", 0),
