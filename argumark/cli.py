@@ -6,25 +6,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from argumark.models.model import Model
-from argumark.models.pretrained import load_pretrained
+from argumark.models.pretrained import BATCH_SIZE, CONFIG_FILE, load_model_folder, load_pretrained
 from argumark.models.store import load_model
+from argumark.models.tokenizers import SpecialTokens
 from argumark.operators.uploads import DEFAULT_RULES, UploadRules
-from argumark.plans import corpus, exports, incremental, submissions, uploads
+from argumark.plans import corpus, exports, incremental, ingest, submissions, uploads
 from argumark.queries.catalog import QUERIES
-from argumark.schemas import DISCOURSE_COLUMNS, MAX_LENGTH, TABLES
+from argumark.schemas import CLASSES, DISCOURSE_COLUMNS, HEAD_CLASSES, MAX_LENGTH, TABLES
 from argumark.session import build_session
 from argumark.sources import folders
-from argumark.sources.csv_files import read_csv
 from argumark.sources.outputs import Output
+from argumark.sources.storage import Storage
+from argumark.sources.tables import current_paths, read_if_parquet
 from argumark.streaming.runner import StreamSettings
 from argumark.streaming.submissions import stream_submissions
 
 Arguments = argparse.Namespace
 
 _OPTIONS = {
-    "discourses": {"required": True, "help": "a discourse CSV, or a folder of them"},
+    "discourses": {"required": True, "help": "a discourse CSV, a folder of them, or a Parquet table with pos"},
+    "csv": {"required": True, "help": "a discourse CSV, a folder of them, or an uploads table ending in .parquet"},
     "rated": {"required": True, "help": "a discourse CSV with human ratings"},
-    "essays": {"required": True, "help": "a folder of <essay_id>.txt files"},
+    "essays": {"required": True, "nargs": "+", "help": "folders of <essay_id>.txt files, or a Parquet table of essays"},
+    "chunks": {"required": True, "help": "the output of split-corpus"},
+    "essay-ids": {"nargs": "+", "help": "score only these chunks"},
+    "share": {"type": int, "nargs": 2, "default": (1, 1), "metavar": ("K", "N"), "help": "score the K-th of N shares"},
+    "rows-per-commit": {"type": int, "help": "how many new scores a stop can lose (default: 10,000 per task)"},
     "template": {"required": True, "help": "the answer sheet to fill, as CSV"},
     "results": {"required": True, "nargs": "+", "help": "<essay_id>_sample.csv files, or folders of them"},
     "run-id": {"type": int, "default": 1, "help": "the run that wrote the result files"},
@@ -32,11 +39,19 @@ _OPTIONS = {
     "submissions": {"required": True, "help": "a folder of .json files, or a submissions table ending in .parquet"},
     "source": {"required": True, "help": "the folder in which Parquet files of submissions arrive"},
     "output": {"required": True, "help": "the folder to write to"},
-    "model": {"help": "a folder with the tables model_tokens and model_heads"},
+    "model": {"help": "a folder with config.json, a tokenizer and fold_<k>/, or with model_tokens and model_heads"},
     "tokenizer": {"help": "in place of --model: a tokenizer.json or a SentencePiece model"},
-    "checkpoints": {"nargs": "+", "help": "with --tokenizer: folders that hold encoder.onnx and head.npz"},
+    "checkpoints": {"nargs": "+", "help": "with --tokenizer: folders that hold encoder.onnx and a head"},
+    "special-tokens": {
+        "nargs": 4,
+        "default": SpecialTokens(),
+        "metavar": ("PAD", "START", "SEPARATOR", "UNKNOWN"),
+        "help": "with --tokenizer: how its vocabulary spells them",
+    },
+    "classes": {"nargs": 3, "choices": CLASSES, "default": HEAD_CLASSES, "help": "with --tokenizer: the heads' order"},
+    "batch-size": {"type": int, "default": BATCH_SIZE, "help": "inputs per call of a pretrained encoder"},
     "folds": {"type": int, "nargs": "+", "help": "the checkpoints to blend (default: the first; all in an ensemble)"},
-    "max-length": {"type": int, "default": MAX_LENGTH, "help": "positions per model input"},
+    "max-length": {"type": int, "help": f"positions per model input (default: the model's own, or {MAX_LENGTH})"},
     "strict": {"action": "store_true", "help": "fail on a faulty row instead of reporting it"},
     "essay-limit": {"type": int, "default": DEFAULT_RULES.essay_limit, "help": "essays allowed per upload"},
     "copies": {"type": int, "default": 1, "help": "how often to repeat the rated table"},
@@ -45,7 +60,7 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "a folder of <table>.parquet"},
 }
-_MODEL = "model tokenizer checkpoints folds max-length"
+_MODEL = "model tokenizer checkpoints special-tokens classes batch-size folds max-length"
 
 
 def score_corpus(spark: SparkSession, args: Arguments) -> None:
@@ -67,20 +82,38 @@ def score_table(spark: SparkSession, args: Arguments) -> None:
 
 def resume(spark: SparkSession, args: Arguments) -> None:
     """Finish a stopped run: keep its results and score only what is missing."""
-    tables = corpus.read_corpus(spark, args.discourses, args.essays)
-    result_files = folders.read_result_files(spark, args.results, args.run_id)
-    incremental.resume_corpus_scoring(*tables, result_files, _model(spark, args), Output(spark, args.output))
+    output = Output(spark, args.output)
+    discourses, essays = corpus.read_corpus(spark, args.discourses, args.essays, output)
+    corpus.quarantine_broken(discourses, output)
+    inputs = discourses, essays, _result_files(spark, args), _model(spark, args)
+    incremental.resume_corpus_scoring(*inputs, output, rows_per_commit=args.rows_per_commit)
 
 
-def merge_results(spark: SparkSession, args: Arguments) -> None:
-    """Merge a run's per-essay result files into one ordered CSV."""
-    result_files = folders.read_result_files(spark, args.results, args.run_id)
-    incremental.merge_result_files(result_files, Output(spark, args.output))
+def ingest_corpus(spark: SparkSession, args: Arguments) -> None:
+    """Load CSV files into one discourse table, and quarantine the records that are broken."""
+    table = read_if_parquet(spark, args.csv)
+    ingest.ingest_corpus_csv(args.csv if table is None else table, Output(spark, args.output), strict=args.strict)
 
 
 def split_corpus(spark: SparkSession, args: Arguments) -> None:
     """Export a corpus as one chunk and one empty template per essay."""
-    exports.split_corpus_by_essay(read_csv(spark, args.discourses, DISCOURSE_COLUMNS), Output(spark, args.output))
+    output = Output(spark, args.output)
+    discourses = corpus.read_discourses(spark, args.discourses, DISCOURSE_COLUMNS, strict=args.strict)
+    corpus.quarantine_broken(discourses, output)
+    exports.split_corpus_by_essay(discourses, output)
+
+
+def score_chunks(spark: SparkSession, args: Arguments) -> None:
+    """Score exported chunks, each into a result file of its own."""
+    output = Output(spark, args.output)
+    chunks = exports.select_chunks(Output(spark, args.chunks), args.essay_ids, args.share)
+    essays = corpus.read_essays(chunks, args.essays, output / "undecodable_essays")
+    incremental.score_chunks(chunks, essays, _model(spark, args), output)
+
+
+def merge_results(spark: SparkSession, args: Arguments) -> None:
+    """Merge a run's per-essay result files into one ordered CSV."""
+    incremental.merge_result_files(_result_files(spark, args), Output(spark, args.output))
 
 
 def build_load_corpus(spark: SparkSession, args: Arguments) -> None:
@@ -91,13 +124,13 @@ def build_load_corpus(spark: SparkSession, args: Arguments) -> None:
 
 def score_uploads(spark: SparkSession, args: Arguments) -> None:
     """Validate uploaded CSV files and score the accepted ones."""
-    table = _table_or_files(spark, args.uploads, "uploads", folders.read_upload_files)
+    table = _table_or_files(spark, args, args.uploads, "uploads", folders.read_upload_files)
     uploads.score_uploads(table, _model(spark, args), Output(spark, args.output), UploadRules(args.essay_limit))
 
 
 def score_submissions(spark: SparkSession, args: Arguments) -> None:
     """Score typed essays from their JSON."""
-    table = _table_or_files(spark, args.submissions, "submissions", folders.read_submission_files)
+    table = _table_or_files(spark, args, args.submissions, "submissions", folders.read_submission_files)
     submissions.score_submissions(table, _model(spark, args), Output(spark, args.output))
 
 
@@ -116,9 +149,11 @@ _COMMANDS = {
     score_corpus: f"discourses essays output strict {_MODEL}",
     score_ensemble: f"discourses essays template output {_MODEL}",
     score_table: f"discourses essays template output strict {_MODEL}",
-    resume: f"discourses essays results run-id output {_MODEL}",
+    resume: f"discourses essays results run-id output rows-per-commit {_MODEL}",
+    ingest_corpus: "csv output strict",
+    split_corpus: "discourses output strict",
+    score_chunks: f"chunks essay-ids share essays output {_MODEL}",
     merge_results: "results run-id output",
-    split_corpus: "discourses output",
     build_load_corpus: "rated discourses copies output",
     score_uploads: f"uploads essay-limit output {_MODEL}",
     score_submissions: f"submissions output {_MODEL}",
@@ -143,17 +178,25 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _model(spark: SparkSession, args: Arguments, *, all_folds: bool = False) -> Model:
-    if args.model:
-        model = load_model(spark, args.model, max_length=args.max_length)
+    max_length = args.max_length or MAX_LENGTH
+    if not args.model:
+        options = {"special": SpecialTokens(*args.special_tokens), "classes": args.classes, "max_length": max_length}
+        model = load_pretrained(spark, args.tokenizer, args.checkpoints, batch_size=args.batch_size, **options)
+    elif Storage(spark, args.model).exists(f"{args.model}/{CONFIG_FILE}"):
+        model = load_model_folder(spark, args.model, max_length=args.max_length, batch_size=args.batch_size)
     else:
-        model = load_pretrained(spark, args.tokenizer, args.checkpoints, max_length=args.max_length)
+        model = load_model(spark, args.model, max_length=max_length)
     if args.folds:
         return model.folds(*args.folds)
     return model if all_folds else model.folds(0)
 
 
-def _table_or_files(
-    spark: SparkSession, path: str, table: str, read_files: Callable[[SparkSession, str], DataFrame]
-) -> DataFrame:
-    is_table = path.rstrip("/").endswith(".parquet")
-    return spark.read.schema(TABLES[table]).parquet(path) if is_table else read_files(spark, path)
+def _result_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    report = Output(spark, args.output) / "undecodable_results"
+    return folders.read_result_files(spark, current_paths(spark, args.results), args.run_id, report)
+
+
+def _table_or_files(spark: SparkSession, args: Arguments, path: str, table: str, read_files: Callable) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(TABLES[table]).parquet(path)
+    return read_files(spark, path, Output(spark, args.output) / f"undecodable_{table}")

@@ -4,22 +4,26 @@
 """
 
 import io
+import json
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from argumark.models.encoders import Encoder
-from argumark.models.model import Checkpoint, Head, Model
+from argumark.models.model import Checkpoint, Head, Model, digest
 from argumark.models.tokenizers import SpecialTokens, Tokenizer
 from argumark.models.tokens import TokenBatch
 from argumark.schemas import HEAD_CLASSES, MAX_LENGTH
+from argumark.sources.outputs import Output
 from argumark.sources.storage import Storage, read_bytes, task_file_system
 
 BATCH_SIZE = 16
+CONFIG_FILE = "config.json"
 
 
 class JsonTokenizer(Tokenizer):
@@ -101,19 +105,64 @@ def load_pretrained(
     """A model from files that all executors can reach.
 
     ``tokenizer_file`` is a ``tokenizers`` definition if it ends in ``.json``, else a SentencePiece model.
-    Each checkpoint folder holds ``encoder.onnx``, and ``head.npz`` with the arrays ``weight`` and ``bias``.
+    Each checkpoint folder holds ``encoder.onnx`` and its head: ``head.json`` with ``weights`` and ``bias``, or
+    ``head.npz`` with ``weight`` and ``bias``. ``classes`` is the order of the heads' rows.
     """
     kind = JsonTokenizer if tokenizer_file.endswith(".json") else SentencePieceTokenizer
-    tokenizer = kind(read_bytes(Storage(spark, tokenizer_file).uri(tokenizer_file)), special or SpecialTokens())
-    checkpoints = []
+    special = special or SpecialTokens()
+    definition = read_bytes(Storage(spark, tokenizer_file).uri(tokenizer_file))
+    tokenizer, checkpoints = kind(definition, special), []
     for folder in checkpoint_folders:
-        uri = Storage(spark, folder).uri(folder)
-        arrays = np.load(io.BytesIO(read_bytes(f"{uri}/head.npz")))
-        head = Head(arrays["weight"].astype(np.float64), arrays["bias"].astype(np.float64), tuple(classes))
-        encoder = OnnxEncoder(f"{uri}/encoder.onnx", head.weights.shape[1], tokenizer.pad_id, batch_size)
-        checkpoints.append(Checkpoint(encoder, head))
-    name = " ".join(f"{checkpoint.encoder.uri}@{checkpoint.encoder.revision}" for checkpoint in checkpoints)
-    return Model(f"{name} at {max_length}", tokenizer, tuple(checkpoints), max_length)
+        storage = Storage(spark, folder)
+        head = Head(*(np.array(values, np.float64) for values in _read_head(storage, folder)), tuple(classes))
+        graph = storage.uri(f"{folder}/encoder.onnx")
+        checkpoints.append(Checkpoint(OnnxEncoder(graph, head.weights.shape[1], tokenizer.pad_id, batch_size), head))
+    parts = [(part.encoder.uri, part.encoder.revision, part.head.weights, part.head.bias) for part in checkpoints]
+    name = digest(np.frombuffer(definition, np.uint8), special, list(classes), max_length, parts)
+    return Model(name, tokenizer, tuple(checkpoints), max_length)
+
+
+def load_model_folder(
+    spark: SparkSession, folder: str, *, max_length: int | None = None, batch_size: int = BATCH_SIZE
+) -> Model:
+    """The model of a folder with ``config.json``, ``tokenizer.json`` or ``tokenizer.model``, and each ``fold_<k>``.
+
+    The configuration gives ``pad_token``, ``cls_token``, ``sep_token`` and ``unk_token``, the heads' class order as
+    ``labels``, and the ``max_length`` that holds unless another is given here.
+    """
+    storage = Storage(spark, folder)
+    config, names = json.loads(read_bytes(storage.uri(f"{folder}/{CONFIG_FILE}"))), storage.names(folder)
+    folds = sorted((name for name in names if re.fullmatch(r"fold_[0-9]+", name)), key=lambda name: (len(name), name))
+    return load_pretrained(
+        spark,
+        f"{folder}/tokenizer.json" if "tokenizer.json" in names else f"{folder}/tokenizer.model",
+        [f"{folder}/{name}" for name in folds],
+        special=SpecialTokens(*(config[f"{role}_token"] for role in ("pad", "cls", "sep", "unk"))),
+        classes=config.get("labels", HEAD_CLASSES),
+        max_length=max_length or config.get("max_length", MAX_LENGTH),
+        batch_size=batch_size,
+    )
+
+
+def unpack_model_files(files: DataFrame, output: Output) -> str:
+    """Write a model that is kept as a table of ``file_name, content`` as files, and return its folder."""
+
+    def write(folder: str) -> None:
+        storage = Storage(output.spark, folder)
+        for name, content in files.select("file_name", "content").toLocalIterator():
+            if ".." in name.split("/"):
+                raise ValueError(f"The model file {name} lies outside its folder.")
+            storage.write_bytes(f"{folder}/{name}", bytes(content))
+
+    return output.commit(write)
+
+
+def _read_head(storage: Storage, folder: str) -> tuple:
+    if storage.exists(f"{folder}/head.json"):
+        head = json.loads(read_bytes(storage.uri(f"{folder}/head.json")))
+        return head["weights"], head["bias"]
+    arrays = np.load(io.BytesIO(read_bytes(storage.uri(f"{folder}/head.npz"))))
+    return arrays["weight"], arrays["bias"]
 
 
 @lru_cache(maxsize=8)

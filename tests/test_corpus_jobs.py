@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 
 from argumark.cli import main
-from argumark.plans.corpus import CorpusError
+from argumark.plans.corpus import CorpusError, read_essays
 from argumark.plans.embeddings import pool_encoder_outputs
 from argumark.plans.essays import build_model_text, rebuild_missing_essays
 from argumark.plans.exports import fetch_chunk, read_manifest
 from argumark.queries.preparation import write_essay_texts
 from argumark.queries.statements import statement
 from argumark.schemas import CLASSES
+from argumark.sources.csv_files import CsvError
 from argumark.sources.folders import file_stem
 from tests.comparison import run_sql
 from tests.plain import csv_rows
@@ -31,7 +32,7 @@ def run(spark, awkward, tmp_path, output):
     (essays / "000123.txt").write_text("")
 
     def run_command(command: str, *flags: str, **files: str) -> None:
-        arguments = [command, *flags, "--output", output.path]
+        arguments = [command, "--output", output.path, *flags]
         for option, content in files.items():
             (tmp_path / f"{option}.csv").write_text(content)
             arguments += [f"--{option}", str(tmp_path / f"{option}.csv")]
@@ -69,6 +70,47 @@ def test_strict_mode_fails_before_anything_is_written(run, output, row, message)
     assert not Path(output.path).exists()
 
 
+def test_broken_records_are_quarantined_and_fail_a_strict_run(run, output):
+    # Made-up damage: an unquoted comma, and a quote that is never closed.
+    damaged = UPLOAD_HEADER + 'd1,000123,Cars, buses,Lead\r\nd2,000123,people,Claim\r'
+    damaged += 'd3,000123,"open,Claim\nd4,e,x,Lead\n'
+    with pytest.raises(CsvError, match="Record 1 .* long_record"):
+        run("score-corpus", "--strict", discourses=damaged)
+    assert not Path(output.path).exists()
+    run("score-corpus", discourses=damaged)
+    assert [record[0] for record in csv_rows((output / "predictions").latest())[1:]] == ["d2"]
+    assert sorted((output / "quarantine").read().select("record_no", "reason", "raw_record").collect()) == [
+        (1, "long_record", "d1,000123,Cars, buses,Lead"),
+        (3, "open_quote", 'd3,000123,"open,Claim\nd4,e,x,Lead\n'),
+    ]
+    run("score-table", discourses=damaged, template="discourse_id\nt1\nt2\nt3\n")
+    assert [record[0] for record in csv_rows((output / "predictions").latest())[1:] if record[1]] == ["t2"]
+
+
+def test_an_ingested_table_is_scored_against_a_table_of_essays(run, awkward, output, plain):
+    content = UPLOAD_HEADER + "d1,a.txt,a,b,c\nd2,a.txt,study,Lead\n"
+    with pytest.raises(CsvError):
+        run("ingest-corpus", "--strict", csv=content)
+    assert not Path(output.path).exists()
+    run("ingest-corpus", csv=content)
+    assert (output / "quarantine").read().select("record_no", "status").collect() == [(1, "long_record")]
+    run("score-corpus", "--discourses", (output / "discourses").path, "--essays", f"{awkward.path}/essay_files.parquet")
+    _, (discourse_id, *scores) = csv_rows((output / "predictions").latest())
+    assert (discourse_id, numbers(scores)) == ("d2", pytest.approx(plain.scores("study", "people")))
+
+
+def test_chunks_scored_in_several_calls_merge_into_the_result_of_one_run(run, output, tmp_path):
+    content = UPLOAD_HEADER + SCORABLE + FAULTY + f"d7,../up,a,Claim\n,{'x' * 300},b,Claim\n"
+    run("score-corpus", discourses=content)
+    run("split-corpus", discourses=content)
+    results = (output / "results").path
+    for choice in (["--share", "2", "2"], ["--essay-ids", "000123"], ["--share", "1", "2"]):
+        run("score-chunks", "--chunks", output.path, "--essays", str(tmp_path / "essays"), "--output", results, *choice)
+    assert csv_rows((output / "results").latest("lost_sample.csv")) == [["discourse_id", *CLASSES], ["d5", "", "", ""]]
+    run("merge-results", "--results", results)
+    assert csv_rows((output / "final").latest("run_id=1")) == csv_rows((output / "predictions").latest())
+
+
 def test_the_ensemble_fills_the_template_in_input_order(run, output, plain):
     run("score-ensemble", discourses=UPLOAD_HEADER + SCORABLE, template=RESULT_HEADER + "t1,0,0,0\nt2,0,0,0\n")
     _, *records = csv_rows((output / "predictions").latest())
@@ -140,6 +182,8 @@ def test_missing_essays_are_reported_and_rebuilt_as_files(awkward, output):
     assert {"7", "../up"} <= {row.essay_id for row in rebuilt} <= missing
     files = {file.stem: file.read_bytes().decode() for file in Path((output / "essay_files").latest()).glob("*.txt")}
     assert files == {file_stem(row.essay_id): row.text_terminated for row in rebuilt}
+    found = read_essays(awkward["discourses"], (output / "essay_files").path).collect()
+    assert {row.essay_id for row in found} == {row.essay_id for row in rebuilt}
 
 
 def test_assembled_essays_come_back_from_their_files_unchanged(spark, awkward):

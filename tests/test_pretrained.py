@@ -1,18 +1,23 @@
-"""Real subword tokenizers, and an ONNX encoder that is small enough to check by hand."""
+"""Real subword tokenizers, a small transformer, and an ONNX encoder that is simple enough to check by hand."""
 
-import os
+import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from argumark.cli import main
 from argumark.models.pretrained import JsonTokenizer, SentencePieceTokenizer, load_pretrained
 from argumark.models.tokenizers import SpecialTokens
-from argumark.operators.scoring import score_discourses
-from argumark.schemas import SCORES
-from tests.plain import normalized
-from tests.samples import AWKWARD_TEXTS, frame
+from argumark.operators.scoring import assembled_contexts, essay_contexts, score_discourses
+from argumark.queries.corpus import score_corpus_pretrained
+from argumark.queries.statements import statement
+from argumark.schemas import CLASSES, SCORES
+from tests.comparison import assert_same_rows, run_sql
+from tests.plain import csv_rows, normalized
+from tests.samples import AWKWARD_TEXTS, UPLOAD_HEADER, folder_from_environment, frame
 
 tokenizers = pytest.importorskip("tokenizers")
 sentencepiece = pytest.importorskip("sentencepiece")
@@ -27,7 +32,7 @@ SPECIAL = {
 
 
 def tokenizer_file(name: str) -> Path:
-    return Path(os.environ["TOKENIZER_DIR"]) / name
+    return folder_from_environment("TOKENIZER_DIR", "the tokenizer files") / name
 
 
 def framed(tokenizer, discourse: str, essay: str) -> list[int]:
@@ -85,3 +90,67 @@ def test_exported_checkpoints_score_a_corpus_on_the_executors(spark, tmp_path, n
     scored = sorted(score_discourses(discourses, essays, model).select("pos", *SCORES).collect())
     pooled = np.array([table[framed(model.tokenizer, text, "Buses help.")].mean(0, float) for text in AWKWARD_TEXTS])
     np.testing.assert_allclose(np.array(scored)[:, 1:], normalized(pooled @ weight.T + bias)[:, [2, 0, 1]], atol=1e-12)
+
+
+def test_special_tokens_class_order_and_batch_size_come_from_the_command_line(spark, tmp_path, output):
+    name, random = "piece_bpe_32k.model", np.random.default_rng(1)
+    table, weight, bias = (random.normal(size=shape).astype(np.float32) for shape in ((32_000, 5), (3, 5), 3))
+    (tmp_path / "encoder.onnx").write_bytes(lookup_graph(table))
+    (tmp_path / "head.json").write_text(json.dumps({"weights": weight.tolist(), "bias": bias.tolist()}))
+    (tmp_path / "corpus.csv").write_text(UPLOAD_HEADER + "d,e,Cars pollute.,Lead\n")
+    (tmp_path / "e.txt").write_text("Buses help.")
+    paths = {"discourses": tmp_path / "corpus.csv", "essays": tmp_path, "output": output.path}
+    paths |= {"tokenizer": tokenizer_file(name), "checkpoints": tmp_path}
+    options = "--special-tokens", *SPECIAL[name], "--classes", *CLASSES, "--batch-size", "2"
+    main(["score-corpus", *(f"--{option}={path}" for option, path in paths.items()), *options])
+    tokenizer = SentencePieceTokenizer(tokenizer_file(name).read_bytes(), SPECIAL[name])
+    ids = framed(tokenizer, "Cars pollute.", "Buses help.")
+    _, (_, *scores) = csv_rows((output / "predictions").latest())
+    assert list(map(float, scores)) == pytest.approx(normalized(weight @ table[ids].mean(0, float) + bias))
+
+
+def test_assembled_contexts_have_the_ids_of_the_whole_text_with_its_white_space(spark, model):
+    name = "byte_bpe_50k.json"
+    model = replace(model, tokenizer=JsonTokenizer(tokenizer_file(name).read_bytes(), SPECIAL[name]), max_length=24)
+    essays = {"gaps": ["a", " ", "", "b"], "blank": ["", "", " \t"] * 20}
+    essays["long"] = ["one two three ", "", "\n four"] * 40
+    rows = [(essay_id, text) for essay_id, texts in essays.items() for text in texts]
+    discourses = frame(spark, "discourses", [(40_000 * number, "d", *row) for number, row in enumerate(rows)])
+    whole = [(essay_id, "\n".join([*texts, ""])) for essay_id, texts in essays.items()]
+    expected = essay_contexts(frame(spark, "essay_id string, essay_text string", whole), model)
+    assert_same_rows(assembled_contexts(discourses, model), expected.select("essay_id", "context"))
+
+
+def transformer_states(weights: dict[str, np.ndarray], ids: list[int]) -> np.ndarray:
+    """One layer with one attention head, from the weights as lists."""
+
+    def dense(name: str, x: np.ndarray) -> np.ndarray:
+        return x @ weights[f"layer_0.{name}.weight"] + weights[f"layer_0.{name}.bias"]
+
+    def norm(name: str, x: np.ndarray) -> np.ndarray:
+        standard = (x - x.mean(1, keepdims=True)) / np.sqrt(x.var(1, keepdims=True) + 1e-5)
+        return standard * weights[f"{name}.weight"] + weights[f"{name}.bias"]
+
+    x = norm("norm", weights["tokens"][ids] + weights["positions"][: len(ids)])
+    attention = normalized(dense("query", x) @ dense("key", x).T / 4)
+    x = norm("layer_0.attention_norm", x + dense("mix", attention @ dense("value", x)))
+    return norm("layer_0.output_norm", x + dense("down", np.maximum(dense("up", x), 0)))
+
+
+def test_a_model_folder_scores_as_its_transformers_do_one_text_at_a_time(spark, awkward):
+    result = score_corpus_pretrained(spark, awkward.path)
+    assert_same_rows(result.drop(*SCORES), run_sql(awkward.path, statement("score_corpus")).drop_columns(SCORES))
+    scores = {row.pos: list(row[1:]) for row in result.select("pos", *SCORES).collect()}
+    files = dict(awkward["pretrained_files"].select("file_name", "content").collect())
+    tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
+    tokenizer.enable_truncation(512)
+    sql = """WITH @essays SELECT pos, discourse_text || ' </s> ' || essay_text AS text
+             FROM discourses JOIN essays USING (essay_id) WHERE text IS NOT NULL ORDER BY pos LIMIT 30"""
+    rows = run_sql(awkward.path, sql).to_pylist()
+    expected = np.zeros((len(rows), 3))
+    for fold in range(3):
+        weights = {name: np.array(values) for name, values in json.loads(files[f"fold_{fold}/encoder.json"]).items()}
+        head = json.loads(files[f"fold_{fold}/head.json"])
+        pooled = np.array([transformer_states(weights, tokenizer.encode(row["text"]).ids).mean(0) for row in rows])
+        expected += normalized(pooled @ np.array(head["weights"]).T + head["bias"])[:, [2, 0, 1]] / 3
+    np.testing.assert_allclose([scores[row["pos"]] for row in rows], expected, atol=1e-5)
