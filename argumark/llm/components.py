@@ -1,7 +1,7 @@
 """Connected components of a graph that no single task has to hold.
 
 Alternating large-star and small-star steps (Kiveris et al., 2014, "Connected Components in MapReduce and Beyond")
-turn every component into a star around its smallest node, in a few rounds even for long chains. A step is a
+turn every component into a star around its smallest node, in a few steps even for long chains. A step is a
 minimum per node, aggregated before its shuffle, and a join that adaptive execution splits at a hub.
 """
 

@@ -55,7 +55,11 @@ version. """
 _GNU_DISCLAIMER = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You
 should have received a copy of the {name} along with this program."""
-_GNU_WORDINGS = ("This work is licensed under the {name}, version {version}.", _GNU_HEADER, _GNU_HEADER + _GNU_DISCLAIMER)
+_GNU_WORDINGS = (
+    "This work is licensed under the {name}, version {version}.",
+    _GNU_HEADER,
+    _GNU_HEADER + _GNU_DISCLAIMER,
+)
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),

@@ -21,6 +21,7 @@ MAX_TEMPLATE_CHARS = 2_000_000
 # A stretch of licence wording runs on across this many foreign bigrams, such as those of a holder's name.
 _MAX_GAP = 8
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
+_WORDINGS = "array<struct<license string, terms string, text string>>"
 _COMPILED = "array<struct<license string, terms string, bigrams array<bigint>, least int, most int>>"
 
 
@@ -78,7 +79,7 @@ def _compile(spark: SparkSession, templates: Sequence[Template], threshold: floa
         raise ValueError("The threshold must be above 0 and at most 1.")
     if sum(len(template.text or "") for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS:,} characters.")
-    wordings = constant([each._asdict() for each in templates], "array<struct<license string, terms string, text string>>")
+    wordings = constant([each._asdict() for each in templates], _WORDINGS)
     rows = (
         spark.range(1, numPartitions=1)
         .select(F.inline(wordings))

@@ -1,4 +1,4 @@
-"""Linking 64-bit fingerprints within a Hamming radius through their distances to reference fingerprints.
+"""Linking 64-bit fingerprints within a Hamming radius through their distances to fixed fingerprints.
 
 By the triangle inequality, two fingerprints within the radius differ by no more than the radius in their distance
 to any *pivot*. So a pair is discarded when its rows of the distance table differ by more in some coordinate, and
@@ -57,8 +57,9 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, part_size: int = 2_0
 def _cell_members(fingerprints: DataFrame, radius: int) -> DataFrame:
     """``cell, fingerprint`` for each cell of each fingerprint."""
     fingerprint = F.col("fingerprint")
+    to_zero = F.bit_count(fingerprint)
     differences = {
-        f"difference_{number}": F.bit_count(fingerprint.bitwiseXOR(F.lit(pivot).cast("long"))) - F.bit_count(fingerprint)
+        f"difference_{number}": F.bit_count(fingerprint.bitwiseXOR(F.lit(pivot).cast("long"))) - to_zero
         for number, pivot in enumerate(_LOCAL_PIVOTS.view(np.int64).tolist())
     }
     n_groups = radius + _AGREEING_GROUPS

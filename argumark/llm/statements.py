@@ -5,7 +5,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents)
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+          UNION ALL SELECT false, doc_id, text FROM documents)
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS size, array_to_string(words[start:start + 9], ' ') AS phrase
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 8, 2))) AS start FROM texts WHERE is_item AND len(words) > 0)

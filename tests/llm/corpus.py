@@ -43,7 +43,7 @@ ODD_ROWS = (
     (104, prose("same id")),
     (105, LONG_TEXT),
     (106, "x" * 200_000),
-    (107, "Ünï\x00code 😀 a b c İ 中文 12"),
+    (107, "Ünï\x00code 😀 a\xa0b\u2028c İ 中文 12"),
 )
 
 

@@ -35,7 +35,8 @@ def test_the_byte_table_is_one_to_one():
 
 def test_ids_offsets_and_round_trip_also_on_odd_rows(spark, vocabulary, ranked):
     generator = random.Random(1)
-    parts = [*" " * 6, *"\n\t\r\x0b\x1c\x85\xa0 　​«’あ😀中é́a1!'", "the", "'ll", "'S", "aaa", "<|endoftext|>"]
+    parts = [*" " * 6, *"\n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u200b\u0301", *"«’あ😀中éa1!'"]
+    parts += ["the", "'ll", "'S", "aaa", "<|endoftext|>"]
     texts = ["".join(generator.choices(parts, k=generator.randint(0, 30))) for _ in range(1_500)]
     texts += [" ".join(f"a{chr(code)}1" for code in range(start, start + 256)) for start in range(0, 0x3100, 256)]
     rows = [*enumerate(texts), *ODD_ROWS[:-2], ODD_ROWS[-1], (106, "x" * 5_000)]
@@ -55,7 +56,8 @@ def test_ids_offsets_and_round_trip_also_on_odd_rows(spark, vocabulary, ranked):
 
 def test_texts_larger_than_a_slice_and_invalid_bytes_come_back(spark, vocabulary):
     text = F.when(F.col("id") < 3, F.repeat(F.lit("großes wort "), 200_000)).otherwise(F.lit(b"a\xffb").cast("string"))
-    decoded = decode_tokens(encode_texts(spark.range(4, numPartitions=1).withColumn("text", text), vocabulary), vocabulary)
+    docs = spark.range(4, numPartitions=1).withColumn("text", text)
+    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
     assert decoded.where(F.col("decoded_text") == F.make_valid_utf8("text")).count() == 4
 
 

@@ -1,7 +1,13 @@
 import numpy as np
 import pytest
 
-from argumark.llm.quality_classifier import QualityModel, fit_on_measures, fit_quality_model, measure_text, score_quality
+from argumark.llm.quality_classifier import (
+    QualityModel,
+    fit_on_measures,
+    fit_quality_model,
+    measure_text,
+    score_quality,
+)
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, by_id, frame, prose, records, with_clashing_columns, words
 
 
