@@ -26,7 +26,7 @@ from argumark.shipping import ship_package
 # A full cell is split into at most this many, by k-means on this many of its examples.
 _BRANCHES = 64
 _SAMPLE_PER_CELL = 1_000
-_MEANS_ROUNDS = 10
+_MEANS_STEPS = 10
 # So many queries are compared with all examples to measure the beam.
 _TRIAL_QUERIES = 200
 # A task holds at most this many distances at a time.
@@ -109,7 +109,7 @@ def _split(sample: pa.Table, cell_rows: int) -> pa.Table:
     points = _rounded(sample.sort_by("draw_no")["vector"])
     distinct = points[np.sort(np.unique(points, axis=0, return_index=True)[1])]
     centres = distinct[: min(math.ceil(2 * sample["count"][0].as_py() / cell_rows), _BRANCHES)]
-    for _ in range(_MEANS_ROUNDS):
+    for _ in range(_MEANS_STEPS):
         nearest = _gaps(points, centres).argmin(axis=1)
         centres = np.array([points[nearest == number].mean(axis=0) for number in np.unique(nearest)])
     cell = sample["cell"][0].as_py()

@@ -71,7 +71,7 @@ def records_of_files(files: DataFrame, names: Sequence[str], required: Sequence[
 
     The status is the first that applies of ``open_quote`` (the record takes the rest of the file; a header gives
     record 0), ``long_record``, ``missing_columns`` (of those ``required``), ``not_utf8`` and ``loaded``. A loaded
-    record has the ``fields`` of ``names``, null where absent or empty. Any other has its source text as ``raw_record``.
+    record has the ``fields`` of ``names``, null where absent or empty. Any other has its source as ``raw_record``.
     """
     return _records(files.select(F.col("path").alias("file"), "source", "path"), _open_file, names, required)
 
