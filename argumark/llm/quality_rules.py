@@ -20,29 +20,42 @@ REPEAT_WINDOW = 5
 _SYMBOLS = r"[#*$%&|<>]+"
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, smoothing: float = 16.0) -> list[float]:
-    """Per bucket, the logarithm of its probability in ``trusted`` over that in ``raw``, counted over all their texts.
+def mark_trusted(docs: DataFrame, ids: DataFrame, max_broadcast_ids: int = 1_000_000) -> DataFrame:
+    """Add ``trusted``: whether ``ids`` has the row's ``doc_id``, which a null id never is.
 
-    The trusted counts get ``smoothing`` added, and the raw counts as much in proportion to their total, so that a
-    bucket without evidence weighs nothing. If either table has no words, all ratios are 0. Repeated rows count again.
+    The ids are counted first. Up to ``max_broadcast_ids`` are broadcast; only for more are the documents shuffled.
+    """
+    marks = ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    marks = F.broadcast(marks) if ids.count() <= max_broadcast_ids else marks.hint("merge")
+    return docs.drop("trusted").join(marks, "doc_id", "left").fillna({"trusted": False})
+
+
+def fit_log_ratios(
+    docs: DataFrame, trusted: Column, raw: Column | None = None, buckets: int = 1 << 16, smoothing: float = 16.0
+) -> list[float]:
+    """Per bucket, the log of its probability in the ``trusted`` rows over that in the ``raw`` ones, by default all.
+
+    One scan counts both over all their texts. The trusted counts get ``smoothing`` added, and the raw counts as much
+    in proportion to their total, so that a bucket without evidence weighs nothing. If either side has no words, all
+    ratios are 0. A null condition is false, and repeated rows count again.
     """
     if not 0 < buckets <= MAX_BUCKETS or smoothing <= 0:
         raise ValueError(f"There must be from 1 to {MAX_BUCKETS:,} buckets, and the smoothing must be positive.")
-
-    def counts(docs: DataFrame) -> dict[int, int]:
-        ngrams = docs.select(let(hashes_of(words_of(whole_text())), _ngrams).alias("ngrams"))
+    ngrams, raw = let(hashes_of(words_of(whole_text())), _ngrams), F.lit(True) if raw is None else raw
+    counts = (
+        docs.select(trusted.alias("trusted"), raw.alias("raw"), ngrams.alias("ngrams"))
         # A plain explode would have Spark compute each array twice, the first time to see whether it is empty.
-        hashes = ngrams.select(F.explode_outer("ngrams").alias("ngram")).where(F.col("ngram").isNotNull())
-        return dict(hashes.groupBy(F.pmod("ngram", F.lit(buckets))).count().collect())
-
-    target, corpus = counts(trusted), counts(raw)
-    if not target or not corpus:
-        return [0.0] * buckets
-    scale = sum(target.values()) / sum(corpus.values())
-    return [
-        math.log((target.get(bucket, 0) + smoothing) / (corpus.get(bucket, 0) * scale + smoothing))
-        for bucket in range(buckets)
-    ]
+        .select("trusted", "raw", F.explode_outer("ngrams").alias("ngram"))
+        .where(F.col("ngram").isNotNull())
+        .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+        .agg(F.count_if("trusted").alias("trusted"), F.count_if("raw").alias("raw"))
+        .collect()
+    )
+    log_ratios = [0.0] * buckets
+    n_trusted, n_raw = sum(row.trusted for row in counts), sum(row.raw for row in counts)
+    for row in counts if n_trusted and n_raw else ():
+        log_ratios[row.bucket] = math.log((row.trusted + smoothing) / (row.raw * n_trusted / n_raw + smoothing))
+    return log_ratios
 
 
 def judge_quality(
@@ -106,7 +119,8 @@ def _repeat_words(words: Column, hashes: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, no: Column) -> Column:
-            return (window["text"] == F.get(ordered, no - 1)["text"]) | (window["text"] == F.get(ordered, no + 1)["text"])
+            before, after = F.get(ordered, no - 1), F.get(ordered, no + 1)
+            return (window["text"] == before["text"]) | (window["text"] == after["text"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

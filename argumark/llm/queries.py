@@ -14,11 +14,10 @@ from argumark.llm.languages import fit_language_model, identify_languages
 from argumark.llm.licenses import scan_licenses
 from argumark.llm.line_templates import drop_recurring_lines
 from argumark.llm.quality_classifier import score_quality
-from argumark.llm.quality_rules import fit_log_ratios, judge_quality
+from argumark.llm.quality_rules import fit_log_ratios, judge_quality, mark_trusted
 from argumark.llm.simhash import group_near_duplicates
 from argumark.llm.substrings import remove_repeated_passages
 from argumark.llm.url_filters import ALLOW, BLOCK, judge_urls
-from argumark.operators.pruning import pruned_to
 
 URL_RULES = (
     {"host": "org", "path": "/", "verdict": ALLOW},
@@ -36,11 +35,10 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and whether it is kept, with the documents labelled as good for the trusted target."""
-    docs, ids = _texts(spark, data_dir), inputs.trusted_ids(spark, data_dir)
-    trusted = pruned_to(docs, ids, ["doc_id"]).join(ids, "doc_id", "left_semi")
+    docs = _texts(spark, data_dir)
+    log_ratios = fit_log_ratios(mark_trusted(docs, inputs.trusted_ids(spark, data_dir)), F.col("trusted"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = judge_quality(docs, fit_log_ratios(trusted, docs))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
+    return judge_quality(docs, log_ratios).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ import struct
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from argumark.llm.quality_rules import fit_log_ratios, judge_quality
+from argumark.llm.quality_rules import fit_log_ratios, judge_quality, mark_trusted
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, by_id, frame, prose, records, with_clashing_columns, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,7 +63,7 @@ def test_ratio_is_the_mean_over_two_smoothed_multinomials(spark):
         return math.log(in_target / ((raw[bucket] + extra) / (raw.total() + 64 * extra)))
 
     docs = frame(spark, rows)
-    judged = by_id(judge_quality(docs, fit_log_ratios(frame(spark, trusted), docs, buckets=64, smoothing=2)))
+    judged = by_id(judge_quality(docs, fit_log_ratios(docs, F.col("doc_id") % 3 == 1, buckets=64, smoothing=2)))
     for no, text in rows:
         buckets = plain_buckets(text, 64)
         assert judged[no]["log_ratio"] == pytest.approx(sum(map(log_ratio, buckets)) / len(buckets))
@@ -72,12 +73,23 @@ def test_junk_that_passes_the_base_rules_goes_and_untrusted_prose_stays(spark):
     clean = [(no, prose(no, 120)) for no in range(400)]
     junk = [(no, " | ".join(words(no, 60))) for no in range(400, 450)]
     docs = frame(spark, clean + junk)
-    judged = records(judge_quality(docs, fit_log_ratios(frame(spark, clean[:150]), docs)))
+    judged = records(judge_quality(docs, fit_log_ratios(docs, F.col("doc_id") < 150)))
     assert not any(row["base_failed"] for row in judged)
     assert {row["doc_id"] for row in judged if row["kept"]} == set(range(400))
 
 
 def test_without_trusted_words_every_ratio_is_zero(spark):
     empty, odd = frame(spark, []), with_clashing_columns(frame(spark, ODD_ROWS))
-    assert fit_log_ratios(empty, odd, buckets=8) == fit_log_ratios(odd, empty, buckets=8) == [0.0] * 8
+    always, never = F.lit(True), F.lit(None).cast("boolean")
+    for docs, trusted, raw in ((empty, always, always), (odd, never, always), (odd, always, never)):
+        assert fit_log_ratios(docs, trusted, raw, buckets=8) == [0.0] * 8
     assert records(judge_quality(empty, [0.0])) == []
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [0, 10])
+def test_trusted_rows_are_marked_once_with_or_without_a_broadcast(spark, max_broadcast_ids):
+    docs = frame(spark, ODD_ROWS[:8]).withColumn("trusted", F.lit("mine"))
+    ids = frame(spark, [(104,), (104,), (None,), (999,)], "doc_id bigint")
+    marked = records(mark_trusted(docs, ids, max_broadcast_ids))
+    assert len(marked) == 8
+    assert all(row["trusted"] is (row["doc_id"] == 104) for row in marked)
