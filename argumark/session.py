@@ -7,8 +7,10 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# A heavy stage gets at least one task for each this many bytes of the files that it reads.
+# A heavy stage gets at least one task for each this many bytes of the files that it reads. Beyond the limit the
+# tasks grow instead, as several operators gather or broadcast a few values per task.
 BYTES_PER_TASK = 32 << 20
+MAX_DERIVED_TASKS = 100_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -74,7 +76,7 @@ def task_count(spark: SparkSession) -> int:
 
 def tasks_for(rows: DataFrame) -> int:
     """``task_count``, or more if the largest file table or materialized result behind ``rows`` calls for it."""
-    tasks = task_count(rows.sparkSession)
+    tasks = 1
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     for leaf in map(leaves.apply, range(leaves.size())):
         kind = leaf.nodeName()
@@ -82,7 +84,7 @@ def tasks_for(rows: DataFrame) -> int:
             tasks = max(tasks, math.ceil(leaf.relation().sizeInBytes() / BYTES_PER_TASK))
         elif kind == "LogicalRDD":
             tasks = max(tasks, leaf.rdd().getNumPartitions())
-    return tasks
+    return max(task_count(rows.sparkSession), min(tasks, MAX_DERIVED_TASKS))
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
