@@ -22,8 +22,9 @@ from argumark.session import tasks_for
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# The ranges' bounds come from this many keys per task, cut to this length. They affect the balance, never the result.
-_KEYS_PER_TASK = 32
+# The bounds of the ranges come from a sample of keys, cut short. They affect the balance, never the result.
+_MAX_RANGES = 20_000
+_KEYS_PER_RANGE = 32
 _BOUND_BYTES = 128
 
 
@@ -74,7 +75,7 @@ def _reversed_host() -> Column:
 
 def _range_bounds(keys: DataFrame) -> list[bytes]:
     """Keys that cut the sort order into one range of a like size per task."""
-    wanted = tasks_for(keys) * _KEYS_PER_TASK
+    wanted = min(tasks_for(keys), _MAX_RANGES) * _KEYS_PER_RANGE
     draw = F.xxhash64("key")
     sample = (
         keys.where(F.pmod(draw, F.lit(max(keys.count() // (2 * wanted), 1))) == 0)
@@ -82,7 +83,7 @@ def _range_bounds(keys: DataFrame) -> list[bytes]:
         .orderBy("draw")
         .limit(wanted)
     )
-    return sorted(set(sorted(bytes(row.key) for row in sample.collect())[_KEYS_PER_TASK::_KEYS_PER_TASK]))
+    return sorted(set(sorted(bytes(row.key) for row in sample.collect())[_KEYS_PER_RANGE::_KEYS_PER_RANGE]))
 
 
 @dataclass
