@@ -14,16 +14,17 @@ from itertools import accumulate
 import ahocorasick
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from argumark.llm.batches import per_text
-from argumark.llm.rows import attach, whole_text
+from argumark.llm.batches import arrow_type_of, per_slice, per_text
+from argumark.llm.rows import attach, pack, row_key, unpack, whole_text
 from argumark.llm.spans import merge_spans
+from argumark.session import stored
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_SPANS = pa.list_(pa.struct(dict.fromkeys(("start", "end", "first_word", "end_word"), pa.int64())))
 
 
 def find_contamination(
@@ -31,7 +32,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    max_benchmark_bytes: int = 4 << 20,
+    bytes_per_scan: int = 1 << 20,
 ) -> DataFrame:
     """Add what each document has in common with the items of ``benchmark``.
 
@@ -40,33 +41,60 @@ def find_contamination(
 
     - ``n_words``, ``n_hit``: the document's words, and those inside any occurrence;
     - ``item_ids``: the distinct items that occur, sorted. An item with a null id hits words but is not listed;
-    - ``spans``: the runs of hit words as code point offsets into the original text, from 0 and without ``end``;
+    - ``spans``: the runs of hit words as code point offsets into the original text and as word numbers, all from 0
+      and without their end;
     - ``contaminated``: whether any word is hit.
 
     A null or empty text has no words, and an empty benchmark hits none. Each row is judged alone, whatever its
-    length. Every Python worker holds the automaton, at up to 60 bytes per benchmark byte and window word, so a
-    benchmark above ``max_benchmark_bytes`` is refused before it is fetched: scan for its suites one after another.
+    length. Every Python worker holds the automaton, at up to 60 bytes per benchmark byte and window word. A benchmark
+    of more than ``bytes_per_scan`` is therefore dealt into parts that get a scan each, with the same result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
     texts = benchmark.select("item_id", F.explode(F.array(*map(whole_text, fields))).alias("text"))
     texts = texts.where(F.col("text") != "").withColumn("text", F.col("text").cast("binary")).distinct()
-    if (texts.agg(F.sum(F.length("text"))).first()[0] or 0) > max_benchmark_bytes:
-        raise ValueError(f"The benchmark has more than {max_benchmark_bytes:,} bytes of text.")
-    table = texts.toArrow()
-    items = docs.sparkSession.sparkContext.broadcast([(row["item_id"], row["text"]) for row in table.to_pylist()])
     result = pa.struct(
         {
             "n_words": pa.int64(),
             "n_hit": pa.int64(),
-            "item_ids": pa.list_(table["item_id"].type),
+            "item_ids": pa.list_(arrow_type_of(texts, "item_id")),
             "spans": _SPANS,
             "contaminated": pa.bool_(),
         }
     )
-    return attach(
-        docs, per_text("find_contamination", lambda text: _scan(text, _automaton(items, window)), result, whole_text())
-    )
+    first, *others = (_scan_column(part, window, result) for part in _parts(texts, bytes_per_scan))
+    return _scan_in_turn(docs, first, others, result) if others else attach(docs, first)
+
+
+def _scan_in_turn(docs: DataFrame, first: Column, others: Sequence[Column], result: pa.StructType) -> DataFrame:
+    """Store the first scan's results and the others' hits, and give each document the merger of its own."""
+
+    def merge(lists: pa.ListArray) -> pa.Array:
+        return pa.array(map(_merge, lists.to_pylist()), result)
+
+    key = row_key().alias("key")
+    found = stored(docs.select(key, first.alias("found")), "scan")
+    for scan in others:
+        found = found.union(stored(docs.select(key, scan.alias("found")).where("found.contaminated"), "hits"))
+    scans = found.groupBy("key").agg(F.collect_set("found").alias("scans"))
+    merged = scans.select("key", per_slice("merge_scans", merge, result, F.col("scans")).alias("found"))
+    joined = pack(docs, key=row_key()).join(merged, "key")
+    return unpack(joined, **{field.name: F.col("found")[field.name] for field in result})
+
+
+def _parts(texts: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """``texts`` dealt into parts that each have ``max_bytes`` at most beside their longest text."""
+    size, n_parts = F.sum(F.length("text")) - F.max(F.length("text")), 1
+    while True:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+        if texts.groupBy(part).agg(size.alias("size")).where(F.col("size") > max_bytes).isEmpty():
+            return [texts.where(part == number) for number in range(n_parts)]
+        n_parts *= 2
+
+
+def _scan_column(texts: DataFrame, window: int, result: pa.DataType) -> Column:
+    items = texts.sparkSession.sparkContext.broadcast([(row.item_id, bytes(row.text)) for row in texts.collect()])
+    return per_text("find_contamination", lambda text: _scan(text, _automaton(items, window)), result, whole_text())
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -106,6 +134,21 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
         len(words),
         sum(end - start for start, end in hit),
         sorted(frozenset().union(*{item_ids for _, (_, item_ids) in matches})),
-        [(places[start][0], places[end - 1][1]) for start, end in hit],
+        [(places[start][0], places[end - 1][1], start, end) for start, end in hit],
         True,
     )
+
+
+def _merge(scans: list[dict]) -> tuple:
+    """What one scan would have found, from the results of several over the same text."""
+    spans = [span for scan in scans for span in scan["spans"]]
+    starts = {span["first_word"]: span["start"] for span in spans}
+    ends = {span["end_word"]: span["end"] for span in spans}
+    hit = merge_spans((span["first_word"], span["end_word"]) for span in spans)
+    return (
+        scans[0]["n_words"],
+        sum(end - start for start, end in hit),
+        sorted({item_id for scan in scans for item_id in scan["item_ids"]}),
+        [(starts[start], ends[end], start, end) for start, end in hit],
+        bool(hit),
+    )

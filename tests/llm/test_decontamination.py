@@ -26,7 +26,8 @@ def plain_hits(text: str | None, items: list[tuple], window: int) -> tuple[set[i
     return hit, sorted(found - {None})
 
 
-def test_hits_equal_trying_every_window_also_on_odd_rows(spark):
+@pytest.mark.parametrize("bytes_per_scan", [1 << 20, 100])
+def test_hits_equal_trying_every_window_also_on_odd_rows(spark, bytes_per_scan):
     generator = random.Random(1)
 
     def text(most: int) -> str:
@@ -36,7 +37,7 @@ def test_hits_equal_trying_every_window_also_on_odd_rows(spark):
     items += [items[0], (22, LONG_TEXT[-200:])]
     rows = [*((no, text(60)) for no in range(80)), *ODD_ROWS]
     docs, benchmark = with_clashing_columns(frame(spark, rows)), with_clashing_columns(frame(spark, items, ITEMS))
-    found = records(find_contamination(docs, benchmark, window=4))
+    found = records(find_contamination(docs, benchmark, window=4, bytes_per_scan=bytes_per_scan))
     assert_passed_through(found, rows, replaced=["n_words", "spans"])
     for row in found:
         own, (hit, item_ids) = normal_words(row["text"]), plain_hits(row["text"], items, 4)
@@ -54,9 +55,7 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
     assert (row["n_hit"], row["item_ids"]) == (6, ["q1"])
 
 
-def test_empty_tables_and_a_benchmark_that_is_too_large(spark):
+def test_empty_tables(spark):
     docs, benchmark = frame(spark, [(1, "a b")]), frame(spark, [(1, "a b")], ITEMS)
     assert records(find_contamination(frame(spark, []), benchmark)) == []
     assert by_id(find_contamination(docs, frame(spark, [], ITEMS)))[1]["contaminated"] is False
-    with pytest.raises(ValueError, match="bytes"):
-        find_contamination(docs, benchmark, max_benchmark_bytes=2)
