@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_type
 
-from argumark.functions.arrow import narrowed
+from argumark.functions.arrow import narrowed, offsets_of
 from argumark.shipping import ship_package
 
 # A slice holds about this many bytes or list elements, and at least one row.
@@ -38,7 +38,7 @@ def per_text(name: str, step: Callable[[bytes], object], result: pa.DataType, te
     """``step`` over the UTF-8 bytes of each non-null ``text``."""
 
     def apply(texts: pa.BinaryArray) -> pa.Array:
-        return pa.array([step(data) for data in texts.to_pylist()], result)
+        return pa.array([step(data) for data in values_of(texts)], result)
 
     return per_slice(name, apply, result, text.cast("binary"))
 
@@ -53,11 +53,22 @@ def arrow_type_of(rows: DataFrame, name: str) -> pa.DataType:
     return to_arrow_type(rows.select(name).schema[0].dataType)
 
 
+def values_of(array: pa.Array) -> list:
+    """``array.to_pylist()``, but some twenty times as fast for texts, whole numbers and lists of them."""
+    kind = array.type
+    if pa.types.is_binary(kind) or pa.types.is_string(kind) or (pa.types.is_integer(kind) and not array.null_count):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_list(kind) and not array.null_count:
+        items, offsets = values_of(array.flatten()), offsets_of(array.value_lengths().to_numpy())
+        return [items[start:end] for start, end in pairwise(offsets.tolist())]
+    return array.to_pylist()
+
+
 def rows_of(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
     """The values of the named columns, row by row."""
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            yield from zip(*(batch[name].slice(start, _ROWS_AT_ONCE).to_pylist() for name in names), strict=True)
+            yield from zip(*(values_of(batch[name].slice(start, _ROWS_AT_ONCE)) for name in names), strict=True)
 
 
 def to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:

@@ -10,7 +10,7 @@ import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from argumark.functions.arrow import offsets_of, struct_array
-from argumark.llm.batches import per_slice
+from argumark.functions.arrow import offsets_of
+from argumark.llm.batches import per_slice, values_of
 from argumark.llm.rows import attach, pack, unpack, whole_text
 
 _PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
@@ -30,15 +30,15 @@ BYTE_TO_CHAR = {byte: chr(byte) for byte in _PRINTABLE} | {
 }
 CHAR_TO_BYTE = {char: byte for byte, char in BYTE_TO_CHAR.items()}
 
-_MAY_START_WHITE_SPACE = np.isin(range(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
+_STARTS_VISIBLE = ~np.isin(range(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
 # Each Python worker remembers the ids of this many chunks, of this many bytes at most.
 _REMEMBERED_CHUNKS = 400_000
 _REMEMBERED_BYTES = 24
-_CHUNKS_PER_CALL = 4_096
+_CHUNKS_PER_CALL = 256
 _INTEGERS = pa.list_(pa.int32())
-_ENCODED = pa.struct(
-    {"n_tokens": pa.int64(), "token_ids": _INTEGERS, "token_starts": _INTEGERS, "token_ends": _INTEGERS}
-)
+_TOKENS = {"n_tokens": pa.int64(), "token_ids": _INTEGERS, "packed_ids": pa.binary()}
+_OFFSETS = {"token_starts": _INTEGERS, "token_ends": _INTEGERS}
+_ROUND_TRIP = {"decoded_bytes": pa.binary()}
 
 
 @dataclass(frozen=True)
@@ -70,16 +70,28 @@ def load_ranks(path: str) -> Vocabulary:
     return Vocabulary(tokenizer.to_str())
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens``, ``token_ids``, and each token's place as ``token_starts`` and ``token_ends``.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True, round_trip: bool = False) -> DataFrame:
+    """Add ``n_tokens``, ``token_ids``, and the same as ``packed_ids``: little-endian 32-bit integers.
 
-    Places are code point offsets into the text, from 0 and without the end. A token that holds only some bytes of
-    a character covers that whole character. A null or empty text has no tokens, and bytes that are not UTF-8 are
-    read as U+FFFD. Each row is encoded alone and whole, whatever its length.
+    With ``offsets``, ``token_starts`` and ``token_ends`` give each token's place in code points, from 0 and without
+    the end. A token that holds only some bytes of a character covers that whole character. With ``round_trip``, the
+    ids are decoded again into ``decoded_bytes`` by the same Python worker, where ``decode_tokens`` would start another.
+
+    A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Each row is encoded alone
+    and whole, whatever its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    fields = _TOKENS | (_OFFSETS if offsets else {}) | (_ROUND_TRIP if round_trip else {})
+
+    def encode(texts: pa.BinaryArray) -> pa.StructArray:
+        ids, decoder = _encoder(shared.value).encode(texts), _decoder(shared.value)
+        columns = [ids.value_lengths().cast(pa.int64()), ids, _cut(ids.values.to_numpy(), ids.offsets.to_numpy())]
+        columns += decoder.places(ids, texts) if offsets else []
+        columns += [decoder.decode(ids)] if round_trip else []
+        return pa.StructArray.from_arrays(columns, list(fields))
+
     text = F.make_valid_utf8(whole_text()).cast("binary")
-    return attach(docs, per_slice("encode_texts", lambda texts: _codec(shared.value).encode(texts), _ENCODED, text))
+    return attach(docs, per_slice("encode_texts", encode, pa.struct(fields), text))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -91,7 +103,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     ids = F.coalesce("token_ids", F.array().cast("array<int>"))
-    data = per_slice("decode_tokens", lambda lists: _codec(shared.value).decode(lists), pa.binary(), ids)
+    data = per_slice("decode_tokens", lambda lists: _decoder(shared.value).decode(lists), pa.binary(), ids)
     return unpack(
         pack(rows, data=data), decoded_bytes=F.col("data"), decoded_text=F.make_valid_utf8(F.col("data").cast("string"))
     )
@@ -109,73 +121,103 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
+def _is_cut(byte: np.ndarray | int, following: np.ndarray | int) -> np.ndarray:
+    """No match of the split pattern spans the gap before a space that a visible character follows."""
+    return _STARTS_VISIBLE[following] & (byte == ord(" "))
+
+
 def _bytes_of(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The values' bytes one after another, and the offsets between them."""
     data = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b"")[0].as_buffer()
     return np.frombuffer(data, np.uint8), offsets_of(pc.binary_length(values).to_numpy())
 
 
-class _Codec:
-    """A vocabulary made ready for use in one Python worker."""
+def _cut(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``values`` between each two ``offsets``, without a copy."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+class _Decoder:
+    """The bytes of each token, from its spelling and the reversed byte table."""
 
     def __init__(self, vocabulary: Vocabulary):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._remembered: dict[bytes, bytes] = {}
         spellings = json.loads(vocabulary.definition)["model"]["vocab"]
         tokens = {number: bytes(map(CHAR_TO_BYTE.get, spelling)) for spelling, number in spellings.items()}
         self._unknown = max(tokens) + 1
         replacement = "\N{REPLACEMENT CHARACTER}".encode()
         self._tokens = pa.array([tokens.get(number, replacement) for number in range(self._unknown + 1)])
-        self._token_bytes = pc.binary_length(self._tokens).to_numpy()
-
-    def encode(self, texts: pa.BinaryArray) -> pa.StructArray:
-        """No match of the split pattern spans the gap before a space that a visible character follows.
+        self._sizes = pc.binary_length(self._tokens).to_numpy()
 
-        So the texts are cut into chunks there, and only the distinct chunks go through the library.
-        """
-        data, text_offsets = _bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_WHITE_SPACE[data[1:]]
-        is_cut[text_offsets - 1] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        distinct = chunks.dictionary_encode()
-        chunk_ids = self._ids_of(distinct.dictionary.to_pylist()).take(distinct.indices)
-        ids, bounds = chunk_ids.flatten(), chunk_ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-
-        starts_char = (data & 0xC0) != 0x80
-        chars_before, token_offsets = offsets_of(starts_char), offsets_of(self._token_bytes[ids.to_numpy()])
-        places, origins = chars_before[token_offsets], chars_before[text_offsets[:-1]].repeat(np.diff(bounds))
-        starts = places[:-1] - ~starts_char[token_offsets[:-1]] - origins
-        return struct_array(
-            n_tokens=np.diff(bounds).astype(np.int64),
-            token_ids=pa.ListArray.from_arrays(bounds, ids),
-            token_starts=pa.ListArray.from_arrays(bounds, starts.astype(np.int32)),
-            token_ends=pa.ListArray.from_arrays(bounds, (places[1:] - origins).astype(np.int32)),
-        )
+    def byte_offsets(self, ids: np.ndarray) -> np.ndarray:
+        return offsets_of(self._sizes[ids])
 
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown))
         return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lists.value_lengths().to_numpy()), tokens), b"")
 
+    def places(self, lists: pa.ListArray, texts: pa.BinaryArray) -> list[pa.ListArray]:
+        """Where each token starts and ends in the text that it was encoded from, in code points."""
+        data, text_offsets = _bytes_of(texts)
+        starts_char, token_offsets = (data & 0xC0) != 0x80, self.byte_offsets(lists.values.to_numpy())
+        chars_so_far = np.cumsum(np.append(False, starts_char), dtype=np.int32)
+        origins = chars_so_far[text_offsets[:-1]].repeat(lists.value_lengths().to_numpy())
+        starts, ends = chars_so_far[1:][token_offsets[:-1]] - 1, chars_so_far[token_offsets[1:]]
+        return [pa.ListArray.from_arrays(lists.offsets, places - origins) for places in (starts, ends)]
+
+
+class _Encoder:
+    """The library's tokenizer, and the ids of the chunks that this Python worker has met."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._decoder = Tokenizer.from_str(vocabulary.definition), _decoder(vocabulary)
+        self._remembered: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """Cut the texts into chunks, mostly words, and send only the distinct new ones through the library."""
+        data, text_offsets = _bytes_of(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = _is_cut(data[:-1], data[1:])
+        is_cut[text_offsets - 1] = False
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = _cut(data, cuts).dictionary_encode()
+        chunk_ids = self._ids_of(values_of(chunks.dictionary)).take(chunks.indices)
+        return pa.ListArray.from_arrays(chunk_ids.offsets.take(cuts.searchsorted(text_offsets)), chunk_ids.flatten())
+
     def _ids_of(self, chunks: list[bytes]) -> pa.ListArray:
         packed = list(map(self._remembered.get, chunks))
         new = [number for number, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), _CHUNKS_PER_CALL):
-            numbers = new[start : start + _CHUNKS_PER_CALL]
-            texts = [chunks[number].decode() for number in numbers]
-            for number, encoding in zip(numbers, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[number] = np.array(encoding.ids, np.int32).tobytes()
-                if len(self._remembered) < _REMEMBERED_CHUNKS and len(chunks[number]) <= _REMEMBERED_BYTES:
-                    self._remembered[chunks[number]] = packed[number]
+        for number, ids in zip(new, self._tokenize([chunks[number] for number in new]), strict=True):
+            packed[number] = ids
+            if len(self._remembered) < _REMEMBERED_CHUNKS and len(chunks[number]) <= _REMEMBERED_BYTES:
+                self._remembered[chunks[number]] = ids
         data, offsets = _bytes_of(pa.array(packed, pa.binary()))
         return pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))
 
+    def _tokenize(self, chunks: list[bytes]) -> list[bytes]:
+        """Each chunk's packed ids. A chunk that starts at a cut can follow any other, so many share one call."""
+        firsts = [
+            number
+            for number, chunk in enumerate(chunks)
+            if number % _CHUNKS_PER_CALL == 0 or len(chunk) < 2 or not _is_cut(chunk[0], chunk[1])
+        ]
+        texts = (b"".join(chunks[start:end]).decode() for start, end in pairwise([*firsts, len(chunks)]))
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        bounds = self._decoder.byte_offsets(ids).searchsorted(offsets_of(np.fromiter(map(len, chunks), int)))
+        data = ids.tobytes()
+        return [data[start:end] for start, end in pairwise((bounds * ids.itemsize).tolist())]
+
+
+@lru_cache(maxsize=2)
+def _decoder(vocabulary: Vocabulary) -> _Decoder:
+    return _Decoder(vocabulary)
+
 
 @lru_cache(maxsize=2)
-def _codec(vocabulary: Vocabulary) -> _Codec:
-    return _Codec(vocabulary)
+def _encoder(vocabulary: Vocabulary) -> _Encoder:
+    return _Encoder(vocabulary)

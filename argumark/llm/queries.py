@@ -1,14 +1,11 @@
 """Each operator applied to the whole tables of a data folder, as a function of ``(spark, data_dir)``."""
 
-import hashlib
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from argumark.llm import inputs
-from argumark.llm.batches import per_slice
-from argumark.llm.byte_bpe import decode_tokens, encode_texts
+from argumark.llm.byte_bpe import encode_texts
 from argumark.llm.decontamination import find_contamination
 from argumark.llm.languages import fit_language_model, identify_languages
 from argumark.llm.licenses import scan_licenses
@@ -72,19 +69,12 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, digests of its ids and of what they decode to, and the characters they cover."""
-    vocabulary = inputs.default_vocabulary()
-    encoded = encode_texts(_texts(spark, data_dir), vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        "token_ids",
-        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long").alias("chars_covered"),
-    )
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_texts(_texts(spark, data_dir), inputs.default_vocabulary(), round_trip=True).select(
         "doc_id",
         "n_tokens",
-        per_slice("digest_ids", _id_digests, pa.string(), F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "chars_covered",
+        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).cast("long").alias("chars_covered"),
     )
 
 
@@ -114,8 +104,3 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.read_input(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _id_digests(lists: pa.ListArray) -> pa.Array:
-    """SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
