@@ -49,7 +49,7 @@ def nearest_examples(
     and all are while no type has more than ``cell_rows`` examples. A query gets fewer only if there are no more.
     """
     ship_package(queries.sparkSession)
-    placed, levels = build_cells(_without_spare_copies(_at_root(examples), count), cell_rows)
+    placed, levels = build_cells(_without_spare_copies(_at_root(examples), count), max(cell_rows, 2 * count))
     queries = materialize(_at_root(queries))
     beam = measure_beam(queries, placed, levels, count, recall) if levels else 1
     # The cells in the beam may hold the query's own essay alone, so a few examples of each type join every cell.
@@ -79,7 +79,9 @@ def measure_beam(queries: DataFrame, placed: DataFrame, levels: Sequence[DataFra
 
 
 def _at_root(rows: DataFrame) -> DataFrame:
-    typed = rows.where(F.col("discourse_type").isin(*DISCOURSE_TYPES)).withColumn("needs", F.lit(1))
+    """The rows that have a known type and a finite vector, each in the one cell of its type."""
+    finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+    typed = rows.where(F.col("discourse_type").isin(*DISCOURSE_TYPES) & finite).withColumn("needs", F.lit(1))
     return typed.select(*_CARRIED, F.col("discourse_type").alias("cell"))
 
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         # Tests run many small plans once each, which the quick compiler alone serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
+        # Some tests send classes of their own to the Python workers.
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[4,2]", settings)
