@@ -5,36 +5,49 @@ turn every component into a star around its smallest node, in a few steps even f
 minimum per node, aggregated before its shuffle, and a join that adaptive execution splits at a hub.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from argumark.session import stored
 
+# The graph is far smaller than its corpus, so its steps are sized by it and not by the session's partitions.
+_EDGES_PER_TASK = 500_000
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node, root`` for each node that can reach a smaller one over ``links``, a table of two non-null columns."""
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = stored(edges.where(F.col("node") != F.col("root")).distinct(), "links")
+    tasks = max(math.ceil(edges.count() / _EDGES_PER_TASK), links.sparkSession.sparkContext.defaultParallelism)
+
+    def store(rows: DataFrame) -> DataFrame:
+        return stored(rows.coalesce(tasks), "links")
+
     while not _is_forest_of_stars(edges):
-        edges = stored(_small_star(stored(_large_star(edges), "links")), "links")
+        edges = store(_small_star(store(_large_star(edges, store)), store))
     return edges
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return stored(edges.groupBy("node").agg(F.min("root").alias("least")), "neighbours")
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    least = _least_neighbours(edges).withColumnRenamed("node", "root")
+    least = store(_least_neighbours(edges)).withColumnRenamed("node", "root")
     return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = edges.join(store(_least_neighbours(edges)), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -15,11 +15,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from argumark.llm.batches import Batches, map_batches
+from argumark.llm.expressions import constant, let
 from argumark.session import stored
 
 _AGREEING_GROUPS = 3
@@ -56,20 +57,18 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, part_size: int = 2_0
 
 def _cell_members(fingerprints: DataFrame, radius: int) -> DataFrame:
     """``cell, fingerprint`` for each cell of each fingerprint."""
-    fingerprint = F.col("fingerprint")
-    to_zero = F.bit_count(fingerprint)
-    differences = {
-        f"difference_{number}": F.bit_count(fingerprint.bitwiseXOR(F.lit(pivot).cast("long"))) - to_zero
-        for number, pivot in enumerate(_LOCAL_PIVOTS.view(np.int64).tolist())
-    }
-    n_groups = radius + _AGREEING_GROUPS
-    groups = [F.xxhash64(F.lit(first), *list(differences)[first::n_groups]) for first in range(n_groups)]
-    choices = combinations([F.col("groups")[number] for number in range(n_groups)], _AGREEING_GROUPS)
-    return (
-        fingerprints.withColumns(differences)
-        .select(fingerprint, F.array(*groups).alias("groups"))
-        .select(F.explode(F.array(*(F.xxhash64(*choice) for choice in choices))).alias("cell"), fingerprint)
-    )
+    fingerprint, n_groups = F.col("fingerprint"), radius + _AGREEING_GROUPS
+    pivots = [_LOCAL_PIVOTS.view(np.int64)[first::n_groups].tolist() for first in range(n_groups)]
+    choices = constant(list(combinations(range(n_groups), _AGREEING_GROUPS)), "array<array<int>>")
+
+    def differences(group: Column) -> Column:
+        return F.transform(group, lambda pivot: F.bit_count(fingerprint.bitwiseXOR(pivot)) - F.bit_count(fingerprint))
+
+    def cells(groups: Column) -> Column:
+        return F.transform(choices, lambda choice: F.xxhash64(choice, F.transform(choice, lambda no: groups[no])))
+
+    groups = F.transform(constant(pivots, "array<array<bigint>>"), lambda group: F.xxhash64(differences(group)))
+    return fingerprints.select(F.explode(let(groups, cells)).alias("cell"), fingerprint)
 
 
 def _link_tiles(radius: int, batches: Batches) -> Batches:
