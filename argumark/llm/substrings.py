@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from argumark.llm.batches import arrow_type_of, map_batches, rows_of, to_batches
+from argumark.llm.batches import Batches, arrow_type_of, map_batches, rows_of, to_batches
 from argumark.llm.rows import row_key, whole_text
 from argumark.llm.spans import Span, merge_spans
 from argumark.session import stored, tasks_for
@@ -34,8 +34,14 @@ from argumark.session import stored, tasks_for
 # A shard is closed at the first new route after this many pieces. Small automata stay in the processor's cache.
 _SHARD_PIECES = 32
 _PIECE_WINDOWS = 64
+# A task combines equal pieces until it holds about this much memory.
+_COMBINED_BYTES = 32 << 20
+_BYTES_PER_PIECE, _BYTES_PER_PLACE = 250, 100
 
+# A document's key and a word's number in it.
 Place = tuple[bytes, int]
+# A piece's route, which is missing if its anchor is crowded, its text, and the places where it starts.
+Piece = tuple[int | None, bytes, list[Place]]
 
 _ANCHORS = pa.schema({"key": pa.binary(), "anchors": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())})
 _PIECES = pa.schema(
@@ -73,13 +79,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowded_above: i
             F.collect_set(F.when(F.col("total") > crowded_above, F.col("anchor"))).alias("crowded"),
         )
     )
-    # In key order, a retried task forms the same batches and so routes its pieces as its first attempt did.
+    # In key order, a retried task combines and routes its pieces just as its first attempt did.
     suspected = texts.join(suspects.hint("merge"), "key").sortWithinPartitions("key")
-    pieces = map_batches(suspected, partial(_cut_pieces, window), _PIECES)
+    pieces = map_batches(suspected, partial(_route_pieces, window), _PIECES)
     shards = pieces.repartition(tasks_for(docs), "route").sortWithinPartitions("route")
-    covered = (
-        map_batches(shards, partial(_locate, window), _OCCURRENCES).groupBy("key").agg(F.collect_set("span").alias("spans"))
-    )
+    occurrences = map_batches(shards, partial(_locate, window), _OCCURRENCES)
+    covered = occurrences.groupBy("key").agg(F.collect_set("span").alias("spans"))
     results = pa.schema({"doc_id": arrow_type_of(texts, "doc_id"), **_RESULTS})
     cleaned = map_batches(texts.join(covered.hint("merge"), "key", "left"), partial(_remove, results), results)
     return cleaned.withColumn("text", F.col("text").cast("string"))
@@ -98,7 +103,7 @@ def _anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     return sliding_window_view(ngrams, len(words) - window + 1).min(axis=0), ngrams
 
 
-def _list_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_anchors(window: int, batches: Batches) -> Batches:
     """Each document's distinct anchors, and how often their n-grams occur in it."""
 
     def listed() -> Iterator[tuple]:
@@ -111,43 +116,63 @@ def _list_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     return to_batches(listed(), _ANCHORS)
 
 
-def _cut_pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces with a recurring anchor, equal ones of a batch combined into one row."""
-    for batch in batches:
-        pieces = defaultdict(list)
-        for key, text, recurring, crowded in rows_of([batch], "key", "text", "recurring", "crowded"):
-            words, recurring, crowded = text.split(), set(recurring), set(crowded)
-            anchors, _ = _anchors(words, window)
-            changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-            for first, end in pairwise([0, *changes.tolist(), len(anchors)]):
-                if (anchor := int(anchors[first])) in recurring:
-                    for start in range(first, end, _PIECE_WINDOWS):
-                        piece = b" ".join(words[start : min(start + _PIECE_WINDOWS, end) + window - 1])
-                        pieces[piece, None if anchor in crowded else anchor].append((key, start))
-        routed = (_route(piece, anchor, places, window) for (piece, anchor), places in pieces.items())
-        yield from to_batches(chain.from_iterable(routed), _PIECES)
+def _route_pieces(window: int, batches: Batches) -> Batches:
+    pieces = _combined(_split_crowded(_combined(_cut(window, batches)), window))
+    rows = ((route, text, [key for key, _ in places], [at for _, at in places]) for route, text, places in pieces)
+    return to_batches(rows, _PIECES)
 
 
-def _route(piece: bytes, anchor: int | None, places: list[Place], window: int) -> Iterator[tuple]:
-    """A piece's rows; ``anchor`` is missing if it is crowded.
+def _cut(window: int, batches: Batches) -> Iterator[Piece]:
+    """The documents' pieces that have a recurring anchor."""
+    for key, text, recurring, crowded in rows_of(batches, "key", "text", "recurring", "crowded"):
+        words, recurring, crowded = text.split(), set(recurring), set(crowded)
+        anchors, _ = _anchors(words, window)
+        changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+        for first, end in pairwise([0, *changes.tolist(), len(anchors)]):
+            if (anchor := int(anchors[first])) in recurring:
+                for start in range(first, end, _PIECE_WINDOWS):
+                    piece = b" ".join(words[start : min(start + _PIECE_WINDOWS, end) + window - 1])
+                    yield None if anchor in crowded else anchor, piece, [(key, start)]
 
-    A piece with several places proves its own recurrence, so they go to a shard picked by the first of them, and
-    its home gets only the text. However often a passage is copied, its home sees one row per batch.
-    """
-    keys, starts = zip(*places, strict=True)
-    if len(places) > 1:
-        yield xxh3_64_intdigest(keys[0], starts[0]) >> 1, piece, keys, starts
-        keys, starts = (), ()
-    if anchor is not None:
-        yield anchor, piece, keys, starts
-        return
-    words = piece.split()
-    for offset in range(len(words) - window + 1):
-        single = b" ".join(words[offset : offset + window])
-        yield xxh3_64_intdigest(single) >> 1, single, keys, [start + offset for start in starts]
 
+def _combined(pieces: Iterator[Piece]) -> Iterator[Piece]:
+    """Equal pieces as one, as far as memory allows.
 
-def _locate(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A piece with several places proves its own recurrence, so they go to a shard picked by the first of them, and
+    its own route gets only the text. So the copies of a passage never meet in one task, however many they are.
+    """
+    while True:
+        held, size = defaultdict(list), 0
+        for route, text, places in pieces:
+            # A text without places stands for copies elsewhere, which merging it into a single place would hide.
+            entry = route, text, bool(places)
+            size += _BYTES_PER_PLACE * len(places) + (0 if entry in held else _BYTES_PER_PIECE + len(text))
+            held[entry] += places
+            if size > _COMBINED_BYTES:
+                break
+        if not held:
+            return
+        for (route, text, _), places in held.items():
+            if len(places) > 1 and (elsewhere := xxh3_64_intdigest(*places[0]) >> 1) != route:
+                yield elsewhere, text, places
+                yield route, text, []
+            else:
+                yield route, text, places
+
+
+def _split_crowded(pieces: Iterator[Piece], window: int) -> Iterator[Piece]:
+    """Replace each piece without a route by its single windows, routed by their whole text."""
+    for route, text, places in pieces:
+        if route is not None:
+            yield route, text, places
+            continue
+        words = text.split()
+        for offset in range(len(words) - window + 1):
+            single = b" ".join(words[offset : offset + window])
+            yield xxh3_64_intdigest(single) >> 1, single, [(key, start + offset) for key, start in places]
+
+
+def _locate(window: int, batches: Batches) -> Batches:
     """Gather pieces, which come sorted by route, into shards of whole routes, and search each shard."""
 
     def occurrences() -> Iterator[tuple]:
@@ -191,7 +216,7 @@ def _recurring_passages(copies: dict[str, int], window: int) -> Iterator[str]:
             yield from (piece[start:end] for start, end in spans)
 
 
-def _remove(results: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _remove(results: pa.Schema, batches: Batches) -> Batches:
     def cleaned(doc_id: object, text: bytes, spans: Iterable[list[int]] | None) -> tuple:
         words, removed = text.split(), merge_spans(spans or ())
         gaps = pairwise([(0, 0), *removed, (len(words), len(words))])
