@@ -1,13 +1,16 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton, in one scan and without a shuffle.
 
 Questions, answers and documents are normalised alike: A-Z become lower case, and words are the runs of ASCII
-letters, digits and non-ASCII characters. The automaton holds every window of consecutive benchmark words between
-two spaces, so it matches whole words only, whatever punctuation and spacing a document puts between them.
+letters, digits and non-ASCII characters. The automaton holds phrases of benchmark words between two spaces, so it
+matches whole words only, whatever punctuation and spacing a document puts between them.
+
+A pattern per window would store each word as often as a window is long. The phrases are half a window long instead,
+and spaced so that every window holds one of them whole. A match is then extended to its windows word for word.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
 
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from argumark.llm.batches import arrow_type_of, per_slice, per_text
 from argumark.llm.rows import attach, pack, row_key, unpack, whole_text
-from argumark.llm.spans import merge_spans
+from argumark.llm.spans import Span, merge_spans
 from argumark.session import stored
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -32,7 +35,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    bytes_per_scan: int = 1 << 20,
+    bytes_per_scan: int = 6 << 20,
 ) -> DataFrame:
     """Add what each document has in common with the items of ``benchmark``.
 
@@ -46,7 +49,7 @@ def find_contamination(
     - ``contaminated``: whether any word is hit.
 
     A null or empty text has no words, and an empty benchmark hits none. Each row is judged alone, whatever its
-    length. Every Python worker holds the automaton, at up to 60 bytes per benchmark byte and window word. A benchmark
+    length. Every Python worker holds the automaton, at about 60 bytes per byte of the benchmark. A benchmark
     of more than ``bytes_per_scan`` is therefore dealt into parts that get a scan each, with the same result.
     """
     if window < 1:
@@ -94,7 +97,7 @@ def _parts(texts: DataFrame, max_bytes: int) -> list[DataFrame]:
 
 def _scan_column(texts: DataFrame, window: int, result: pa.DataType) -> Column:
     items = texts.sparkSession.sparkContext.broadcast([(row.item_id, bytes(row.text)) for row in texts.collect()])
-    return per_text("find_contamination", lambda text: _scan(text, _automaton(items, window)), result, whole_text())
+    return per_text("find_contamination", lambda text: _scan(text, _compiled(items, window)), result, whole_text())
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -106,34 +109,62 @@ def _spaced(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
+class _Windows:
+    """The windows of some benchmark texts, and the automaton that finds them."""
+
+    def __init__(self, items: Sequence[tuple[object, bytes]], window: int):
+        self._window, self._phrase_words = window, (window + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._item_ids: dict[str, list] = {}
+        for item_id, text in items:
+            if words := _words(text):
+                self._add(item_id, words)
+        self._automaton.make_automaton()
+
+    def occurrences(self, words: list[bytes]) -> tuple[list[Span], set]:
+        """Where windows occur in a document's ``words``, and the ids of the items that have them."""
+        texts = ((span, _spaced(words[slice(*span)])) for span in set(self._around_phrases(words)))
+        found = {span: text for span, text in texts if text in self._item_ids}
+        return list(found), {item_id for text in set(found.values()) for item_id in self._item_ids[text]} - {None}
+
+    def _add(self, item_id: object, words: list[bytes]) -> None:
+        for start in range(max(len(words) - self._window + 1, 1)):
+            self._item_ids.setdefault(_spaced(words[start : start + self._window]), []).append(item_id)
+        size = len(words) if len(words) < self._window else self._phrase_words
+        for start in range(0, len(words) - size + 1, self._window - size + 1):
+            self._automaton.add_word(_spaced(words[start : start + size]), size)
+
+    def _around_phrases(self, words: list[bytes]) -> Iterator[Span]:
+        """Each phrase that the automaton finds, and the windows that hold it."""
+        matches = list(self._automaton.iter(_spaced(words))) if self._item_ids else []
+        # A match ends on the space after its last word.
+        spaces = list(accumulate(len(word) + 1 for word in words)) if matches else []
+        for space, size in matches:
+            end = bisect_right(spaces, space)
+            yield end - size, end
+            if size == self._phrase_words:
+                starts = range(max(end - self._window, 0), min(end - size, len(words) - self._window) + 1)
+                yield from ((start, start + self._window) for start in starts)
+
+
 @lru_cache(maxsize=1)
-def _automaton(items: Broadcast, window: int) -> ahocorasick.Automaton:
-    """Windows to their number of words and their items; built once per Python worker."""
-    owners = defaultdict(set)
-    for item_id, text in items.value:
-        words = _words(text)
-        for start in range(max(len(words) - window + 1, 1) if words else 0):
-            owners[_spaced(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for phrase, item_ids in owners.items():
-        automaton.add_word(phrase, (phrase.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
+def _compiled(items: Broadcast, window: int) -> _Windows:
+    """Built once per Python worker."""
+    return _Windows(items.value, window)
+
+
+def _scan(text: bytes, windows: _Windows) -> tuple:
     words = _words(text)
-    matches = list(automaton.iter(_spaced(words))) if len(automaton) else []
-    if not matches:
+    spans, item_ids = windows.occurrences(words)
+    if not spans:
         return len(words), 0, [], [], False
-    # A match ends on the space after its last word, and the original text has the same words in the same order.
-    words_before = {space: count for count, space in enumerate(accumulate(len(word) + 1 for word in words), 1)}
-    hit = merge_spans((words_before[space] - size, words_before[space]) for space, (size, _) in matches)
+    hit = merge_spans(spans)
+    # The original text has the same words in the same order.
     places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
     return (
         len(words),
         sum(end - start for start, end in hit),
-        sorted(frozenset().union(*{item_ids for _, (_, item_ids) in matches})),
+        sorted(item_ids),
         [(places[start][0], places[end - 1][1], start, end) for start, end in hit],
         True,
     )

@@ -4,7 +4,16 @@ import re
 import pytest
 
 from argumark.llm.decontamination import find_contamination
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_passed_through, by_id, frame, records, with_clashing_columns
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_ROWS,
+    assert_passed_through,
+    by_id,
+    frame,
+    records,
+    with_clashing_columns,
+    words,
+)
 
 ITEMS = "item_id bigint, text string"
 
@@ -47,6 +56,28 @@ def test_hits_equal_trying_every_window_also_on_odd_rows(spark, bytes_per_scan):
         assert in_spans == [own[place] for place in sorted(hit)]
 
 
+@pytest.mark.parametrize("window", [1, 5, 10])
+def test_a_window_is_found_wherever_it_lies_in_its_item_and_one_word_less_is_not(spark, window):
+    item = [f"w{no}" for no in range(27)]
+    items = [(0, " ".join(item)), *((size, " ".join([f"s{size}"] * size)) for size in range(1, 12))]
+    passages = [item[start : start + size] for start in range(27) for size in (window - 1, window, window + 1)]
+    passages += [[f"s{size}"] * (size + more) for size in range(1, 12) for more in (-1, 0, 1)]
+    texts = [" ".join([*margin, *passage, *margin]) for passage in passages for margin in ([], ["x"] * 7)]
+    benchmark = frame(spark, items, ITEMS)
+    for row in records(find_contamination(frame(spark, list(enumerate(texts))), benchmark, window=window)):
+        hit, item_ids = plain_hits(row["text"], items, window)
+        assert (row["n_hit"], row["item_ids"]) == (len(hit), item_ids)
+
+
+def test_a_benchmark_of_thousands_of_items_needs_one_scan_and_no_shuffle(spark, tmp_path, capsys):
+    items = [(no, " ".join(words(no, 40))) for no in range(5_000)]
+    frame(spark, [(1, items[4_321][1])]).write.parquet(str(tmp_path / "docs"))
+    found = find_contamination(spark.read.parquet(str(tmp_path / "docs")), frame(spark, items, ITEMS))
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert [(row["n_hit"], row["item_ids"]) for row in records(found)] == [(40, [4_321])]
+
+
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     benchmark = frame(spark, [("q1", "Which river is longest?", "the Nile")], "item_id string, q string, a string")
     text = "😀 Über: WHICH  river,\nis longest -- The Nile! Not the Niles."
