@@ -18,7 +18,7 @@ from argumark.operators.skew import salted_join
 from argumark.operators.templates import append_tables
 from argumark.plans.corpus import write_predictions
 from argumark.schemas import RESULT_SUFFIX, SCORE_FIELDS, SCORED_COLUMNS, SCORES
-from argumark.session import collect_bounded, materialize, scratch_folder, tasks_for
+from argumark.session import collect_bounded, materialize, scratch_folder, stored, tasks_for
 from argumark.sources.csv_files import titled_scores, write_csv_partitions
 from argumark.sources.folders import write_text_files
 from argumark.sources.outputs import Output
@@ -86,7 +86,7 @@ def resume_corpus_scoring(
     """
     store, columns = output / "store", ("pos", "essay_id", "discourse_id", "status", *SCORES)
     known = store.read(SCORE_STORE).where(F.col("model") == model.name)
-    rows = materialize(_with_known_scores(discourses, essays, result_files, known))
+    rows = stored(_with_known_scores(discourses, essays, result_files, known), "resume-rows")
     is_due = F.col("discourse_text").isNotNull()
     rows_per_commit = rows_per_commit or ROWS_PER_TASK_AND_COMMIT * tasks_for(discourses)
     commits = [
