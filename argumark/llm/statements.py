@@ -10,11 +10,15 @@ WITH texts AS (
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS size, array_to_string(words[start:start + 9], ' ') AS phrase
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 8, 2))) AS start FROM texts WHERE is_item AND len(words) > 0)
+), runs AS (
+    SELECT doc_id, start,
+           list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM (SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start
+          FROM texts WHERE NOT is_item)
 ), phrases AS (
-    SELECT id AS doc_id, unnest(flatten([
-        [{'start': start, 'phrase': array_to_string(words[start:start + size - 1], ' ')}
-         FOR start IN range(1, len(words) - size + 2)] FOR size IN sizes]), recursive := true)
-    FROM (SELECT *, (SELECT list(DISTINCT size) FROM windows) AS sizes FROM texts WHERE NOT is_item)
+    SELECT doc_id, start, array_to_string(run[:size], ' ') AS phrase
+    FROM runs JOIN (SELECT DISTINCT size, split_part(phrase, ' ', 1) AS first_word FROM windows) ON run[1] = first_word
+    WHERE len(run) >= size
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items
@@ -47,17 +51,19 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rul
 REPEATED_WINDOWS_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM texts
 ), windows AS (
-    SELECT doc_id, unnest([{'start': start, 'phrase': array_to_string(words[start:start + 34], ' ')}
-                           FOR start IN range(1, len(words) - 33)], recursive := true)
-    FROM texts
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER following_words AS phrase
+    FROM places
+    WINDOW following_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    QUALIFY place + 34 <= n_words
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 35)) AS place
     FROM (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY phrase) > 1)
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    ANTI JOIN removed USING (doc_id, place)
+    FROM places ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
