@@ -1,9 +1,8 @@
 """Removing repeated passages with sharded Aho-Corasick automata.
 
 Recurring passages grow with the corpus, so no task can hold them all, and running every document through every
-shard would take quadratic time. Instead a window's own words decide its shard. Its *anchor* is the least hash of
-its short word n-grams, so equal windows have equal anchors, and neighbouring windows mostly share theirs
-(Schleimer et al., 2003, "Winnowing").
+shard would take quadratic time. Instead a window's own words decide its shard, through its *anchor*: a hash that
+equal windows always share, and neighbouring ones mostly (see ``anchors``).
 
 1. All documents are streamed for their anchors. A window whose anchor occurs once in the corpus cannot recur.
 2. The documents are cut into *pieces*, runs of windows with one recurring anchor, which go to that anchor's shard.
@@ -13,19 +12,18 @@ its short word n-grams, so equal windows have equal anchors, and neighbouring wi
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from functools import cache, partial
+from collections.abc import Iterator
+from functools import partial
 from itertools import chain, count, groupby, pairwise
 from operator import itemgetter
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from argumark.llm.anchors import anchored_runs, count_anchors, in_blocks
 from argumark.llm.batches import Batches, arrow_type_of, map_batches, rows_of, to_batches
 from argumark.llm.rows import row_key, whole_text
 from argumark.llm.spans import Span, merge_spans
@@ -86,34 +84,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowded_above: i
     occurrences = map_batches(shards, partial(_locate, window), _OCCURRENCES)
     covered = occurrences.groupBy("key").agg(F.collect_set("span").alias("spans"))
     results = pa.schema({"doc_id": arrow_type_of(texts, "doc_id"), **_RESULTS})
-    cleaned = map_batches(texts.join(covered.hint("merge"), "key", "left"), partial(_remove, results), results)
+    marked = texts.join(covered.hint("merge"), "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    cleaned = map_batches(marked, partial(_remove, results), results)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-@cache
-def _multipliers(window: int) -> np.ndarray:
-    """Odd numbers that mix word hashes into the hash of an n-gram, which is about a third of a window long."""
-    return np.array([xxh3_64_intdigest(str(place).encode()) | 1 for place in range(max(window // 3, 1))], np.uint64)
-
-
-def _anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window, and the hash of each n-gram."""
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    ngrams = np.convolve(hashes, _multipliers(window), "valid").view(np.int64)
-    return sliding_window_view(ngrams, len(words) - window + 1).min(axis=0), ngrams
-
-
 def _list_anchors(window: int, batches: Batches) -> Batches:
-    """Each document's distinct anchors, and how often their n-grams occur in it."""
-
-    def listed() -> Iterator[tuple]:
-        for key, text in rows_of(batches, "key", "text"):
-            if len(words := text.split()) >= window:
-                anchors, ngrams = _anchors(words, window)
-                anchors, ngrams = np.unique(anchors), np.sort(ngrams)
-                yield key, anchors, ngrams.searchsorted(anchors, "right") - ngrams.searchsorted(anchors)
-
-    return to_batches(listed(), _ANCHORS)
+    """Each document's anchors, and at how many places they stand in it."""
+    for texts, keys in in_blocks(rows_of(batches, "text", "key"), window):
+        anchors, counts, offsets = count_anchors(texts, window)
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (anchors, counts))
+        yield pa.record_batch([list(keys), *lists], schema=_ANCHORS)
 
 
 def _route_pieces(window: int, batches: Batches) -> Batches:
@@ -124,15 +105,15 @@ def _route_pieces(window: int, batches: Batches) -> Batches:
 
 def _cut(window: int, batches: Batches) -> Iterator[Piece]:
     """The documents' pieces that have a recurring anchor."""
-    for key, text, recurring, crowded in rows_of(batches, "key", "text", "recurring", "crowded"):
-        words, recurring, crowded = text.split(), set(recurring), set(crowded)
-        anchors, _ = _anchors(words, window)
-        changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-        for first, end in pairwise([0, *changes.tolist(), len(anchors)]):
-            if (anchor := int(anchors[first])) in recurring:
+    for texts, *others in in_blocks(rows_of(batches, "text", "key", "recurring", "crowded"), window):
+        for words, runs, key, recurring, crowded in zip(texts, anchored_runs(texts, window), *others, strict=True):
+            routes = {anchor: anchor for anchor in recurring} | dict.fromkeys(crowded)
+            for anchor, first, end in runs:
+                if anchor not in routes:
+                    continue
                 for start in range(first, end, _PIECE_WINDOWS):
                     piece = b" ".join(words[start : min(start + _PIECE_WINDOWS, end) + window - 1])
-                    yield None if anchor in crowded else anchor, piece, [(key, start)]
+                    yield routes[anchor], piece, [(key, start)]
 
 
 def _combined(pieces: Iterator[Piece]) -> Iterator[Piece]:
@@ -217,8 +198,11 @@ def _recurring_passages(copies: dict[str, int], window: int) -> Iterator[str]:
 
 
 def _remove(results: pa.Schema, batches: Batches) -> Batches:
-    def cleaned(doc_id: object, text: bytes, spans: Iterable[list[int]] | None) -> tuple:
-        words, removed = text.split(), merge_spans(spans or ())
+    def cleaned(doc_id: object, text: bytes, spans: list[list[int]]) -> tuple:
+        words = text.split()
+        if not spans:
+            return doc_id, b" ".join(words), len(words), 0, []
+        removed = merge_spans(spans)
         gaps = pairwise([(0, 0), *removed, (len(words), len(words))])
         kept = list(chain.from_iterable(words[start:end] for (_, start), (end, _) in gaps))
         return doc_id, b" ".join(kept), len(words), len(words) - len(kept), removed
