@@ -22,7 +22,10 @@ MAX_TEMPLATE_CHARS = 2_000_000
 _MAX_GAP = 8
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _WORDINGS = "array<struct<license string, terms string, text string>>"
-_COMPILED = "array<struct<license string, terms string, bigrams array<bigint>, least int, most int>>"
+_COMPILED = (
+    "array<struct<license string, terms string, wording array<bigint>, bigrams array<bigint>, one_sentence boolean, "
+    "least int, most int>>"
+)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
@@ -32,6 +35,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     sentences, and its stretches of licence wording. Case, punctuation, line breaks and the spelling of "licence" do
     not count. A passage is given the template of the highest coefficient, if that is ``threshold`` or more.
 
+    Licences that follow each other form one stretch, so a window of each template's length also slides over the
+    stretches. Only where text and template are both a single sentence on one line are they compared as they stand.
+
     ``licenses`` lists all licences found, sorted. ``license``, ``terms`` and ``dice`` describe the match that shares
     the most bigrams; ties go to the higher coefficient, then to the last identifier. Without a match, as for a null
     or empty text, these three are null and the list is empty. Each row is judged alone, whatever its length.
@@ -46,10 +52,15 @@ def _matches(text: Column, bigrams: Column, compiled: list[dict], threshold: flo
     """The best template of each passage that has one. A text with no template in reach is not cut into passages."""
     vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})
 
+    def compared(candidates: Column, stretches: Column) -> Column:
+        best = F.transform(_passages(text, bigrams, stretches), lambda passage: _best(passage, candidates))
+        longer = F.filter(candidates, lambda template: ~template["one_sentence"])
+        windows = _windows(stretches, F.when(_one_sentence(text), longer).otherwise(candidates), threshold)
+        return F.concat(F.filter(best, lambda match: match["dice"] >= threshold), _side_by_side(windows)["match"])
+
     def among(candidates: Column, known: Column) -> Column:
-        best = F.transform(_passages(text, bigrams, known), lambda passage: _best(passage, candidates))
-        good_enough = F.filter(best, lambda match: match["dice"] >= threshold)
-        return F.when(F.size(candidates) > 0, good_enough).otherwise(F.array())
+        matches = let(_stretches(bigrams, known), lambda stretches: compared(candidates, stretches))
+        return F.when(F.size(candidates) > 0, matches).otherwise(F.array())
 
     def given(known: Column) -> Column:
         shared = F.array_distinct(F.transform(known, lambda place: bigrams[place]))
@@ -73,6 +84,10 @@ def _bigrams(text: Column) -> Column:
     return let(hashes_of(words_of(normal, r"[^\p{L}\p{N}]+")), lambda words: windows_of(words, 2, F.xxhash64))
 
 
+def _one_sentence(text: Column) -> Column:
+    return ~text.rlike(_SENTENCE_END)
+
+
 def _compile(spark: SparkSession, templates: Sequence[Template], threshold: float) -> list[dict]:
     """Each template's bigrams, by the expression that documents go through, and the sizes that can match them."""
     if not 0 < threshold <= 1:
@@ -83,7 +98,8 @@ def _compile(spark: SparkSession, templates: Sequence[Template], threshold: floa
     rows = (
         spark.range(1, numPartitions=1)
         .select(F.inline(wordings))
-        .select("license", "terms", F.array_distinct(_bigrams(whole_text())).alias("bigrams"))
+        .withColumns({"wording": _bigrams(whole_text()), "one_sentence": _one_sentence(whole_text())})
+        .select("license", "terms", "wording", F.array_distinct("wording").alias("bigrams"), "one_sentence")
         .collect()
     )
     ratio = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
@@ -103,29 +119,96 @@ def _within_reach(templates: Column, bigrams: Column) -> Column:
     )
 
 
-def _passages(text: Column, bigrams: Column, known: Column) -> Column:
-    """The bigram sets to compare. ``known`` lists the places in ``bigrams`` of those that some template has."""
+def _stretches(bigrams: Column, known: Column) -> Column:
+    """``start, bigrams`` of each run of licence wording. ``known`` lists the places of the bigrams of any template."""
     starts = F.filter(known, lambda place, no: F.coalesce(place - F.get(known, no - 1) > _MAX_GAP + 1, F.lit(True)))
     ends = F.filter(known, lambda place, no: F.coalesce(F.get(known, no + 1) - place > _MAX_GAP + 1, F.lit(True)))
-    stretches = F.zip_with(starts, ends, lambda start, end: F.slice(bigrams, start + 1, end - start + 1))
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice(bigrams, start + 1, end - start + 1).alias("bigrams"))
+
+    return F.zip_with(starts, ends, stretch)
+
+
+def _passages(text: Column, bigrams: Column, stretches: Column) -> Column:
+    """The bigram sets to compare with all templates."""
     parts = F.array_union(F.split(text, "\n"), F.split(text, _SENTENCE_END))
-    passages = F.concat(F.array(bigrams), stretches, F.transform(parts, _bigrams))
+    passages = F.concat(F.array(bigrams), stretches["bigrams"], F.transform(parts, _bigrams))
     return F.transform(passages, lambda passage: F.array_distinct(passage))
 
 
-def _best(passage: Column, templates: Column) -> Column:
-    """``dice, shared, license, terms`` of the closest template of a fitting size; null if there is none."""
-
-    def compare(template: Column) -> Column:
-        return let(
-            F.size(F.array_intersect(passage, template["bigrams"])),
-            lambda shared: F.struct(
-                (2 * shared / (F.size(passage) + F.size(template["bigrams"]))).alias("dice"),
-                shared.alias("shared"),
-                template["license"].alias("license"),
-                template["terms"].alias("terms"),
-            ),
-        )
+def _windows(stretches: Column, templates: Column, threshold: float) -> Column:
+    """``fit, match, start, end`` of every window of a template's length that matches it, within any stretch."""
+
+    def slide(template: Column, stretch: Column) -> Column:
+        length = F.size(template["wording"])
+
+        def judged(window: Column, start: Column) -> Column:
+            fit, end = _fit(window, template["wording"]), start + F.size(window)
+            return let(
+                let(F.array_distinct(window), lambda passage: _compare(passage, template)),
+                lambda match: F.when(
+                    match["dice"] >= threshold,
+                    F.struct(fit.alias("fit"), match.alias("match"), start.alias("start"), end.alias("end")),
+                ),
+            )
+
+        def at(step: Column) -> Column:
+            window = F.slice(stretch["bigrams"], step + 1, length)
+            return let(window, lambda bound: judged(bound, stretch["start"] + step))
+
+        steps = F.sequence(F.lit(0), F.greatest(F.size(stretch["bigrams"]) - length, F.lit(0)))
+        return F.filter(F.transform(steps, at), lambda window: window.isNotNull())
+
+    def of_template(template: Column) -> Column:
+        long_enough = F.filter(stretches, lambda stretch: F.size(stretch["bigrams"]) >= template["least"])
+        return F.flatten(F.transform(long_enough, lambda stretch: slide(template, stretch)))
+
+    return F.flatten(F.transform(templates, of_template))
 
+
+def _fit(window: Column, wording: Column) -> Column:
+    """How much of each half of ``wording`` lies in the same half of ``window``.
+
+    The coefficient ignores order, so it rates the end of one licence with the start of the next like a whole one.
+    """
+    half = F.ceil(F.size(wording) / 2).cast("int")
+
+    def share(start: Column) -> Column:
+        wanted = F.array_distinct(F.slice(wording, start, half))
+        return F.size(F.array_intersect(F.slice(window, start, half), wanted)) / F.size(wanted)
+
+    return share(F.lit(1)) + share(F.size(wording) - half + 1)
+
+
+def _side_by_side(windows: Column) -> Column:
+    """The windows from the best fit down, without those that lie half or more within the ones already taken."""
+
+    def take(taken: Column, window: Column) -> Column:
+        def add_overlap(total: Column, other: Column) -> Column:
+            overlap = F.least(window["end"], other["end"]) - F.greatest(window["start"], other["start"])
+            return total + F.greatest(overlap, F.lit(0))
+
+        is_free = 2 * F.aggregate(taken, F.lit(0), add_overlap) < window["end"] - window["start"]
+        return F.when(is_free, F.concat(taken, F.array(window))).otherwise(taken)
+
+    return let(F.sort_array(windows, asc=False), lambda ranked: F.aggregate(ranked, F.slice(ranked, 1, 0), take))
+
+
+def _best(passage: Column, templates: Column) -> Column:
+    """The match with the closest template of a fitting size; null if there is none."""
     fitting = F.filter(templates, lambda template: F.size(passage).between(template["least"], template["most"]))
-    return F.array_max(F.transform(fitting, compare))
+    return F.array_max(F.transform(fitting, lambda template: _compare(passage, template)))
+
+
+def _compare(passage: Column, template: Column) -> Column:
+    """The match ``dice, shared, license, terms`` of a set of bigrams with a template."""
+    return let(
+        F.size(F.array_intersect(passage, template["bigrams"])),
+        lambda shared: F.struct(
+            (2 * shared / (F.size(passage) + F.size(template["bigrams"]))).alias("dice"),
+            shared.alias("shared"),
+            template["license"].alias("license"),
+            template["terms"].alias("terms"),
+        ),
+    )

@@ -1,5 +1,7 @@
 import random
 import re
+import textwrap
+from itertools import product
 
 import pytest
 
@@ -22,6 +24,18 @@ def test_every_template_is_found_inside_other_text(spark):
         assert found[no]["dice"] > 0.98
 
 
+@pytest.mark.parametrize("between", ["\n\n", "\n\nCopyright 2031 Example Works\n\n"])
+def test_licences_that_follow_each_other_are_all_found(spark, between):
+    # The notices files and their copyright holder are made up for the test.
+    longest = {each.license: each.text for each in sorted(TEMPLATES, key=lambda each: len(each.text))}
+    names = "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "LGPL-3.0", "CC-BY-NC-4.0"
+    files = [*product(names, repeat=2), names, ("BSD-3-Clause",) * 3]
+    texts = [between.join(textwrap.fill(longest[name], 50) for name in file) for file in files]
+    found = by_id(scan_licenses(frame(spark, list(enumerate(texts)))))
+    wrong = {file: found[no]["licenses"] for no, file in enumerate(files) if found[no]["licenses"] != sorted(set(file))}
+    assert len(wrong) == 0, wrong
+
+
 def test_case_spelling_and_line_breaks_do_not_count(spark):
     rows = [
         (1, f"{prose(1)}\n * LICENCED under the apache\n * licence -- version 2.0\n{prose(2)}"),
