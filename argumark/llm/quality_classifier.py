@@ -4,6 +4,9 @@ Unlabelled text is a mixture of good and bad, so its loss as "bad", less the goo
 of the loss on bad text. Training keeps that estimate from falling below zero (Kiryo et al., 2017, "Positive-Unlabeled
 Learning with Non-Negative Risk Estimator"). The good share, or class prior, is estimated from the texts that look
 most like the trusted ones (Garg et al., 2021, "Mixture Proportion Estimation and PU Learning").
+
+Every unlabelled text is measured once. The prior and the risk are sums over all these measures, and Newton's method
+keeps the passes over them few.
 """
 
 import string
@@ -16,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from argumark.llm.batches import per_text
+from argumark.llm.batches import Batches, map_batches, per_text
 from argumark.llm.rows import pack, unpack, whole_text
-from argumark.llm.sampling import sample_texts
+from argumark.session import stored, task_count
 
 # The kinds of characters whose share of a text is measured.
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " \t", "\n", ".,;:", "!?", "#*$%&@^~", "|\\/_=+", "<>{}[]")
@@ -29,8 +32,16 @@ _LEAST_DEVIATION = 0.01
 # The measures of a text of this length are so noisy that they count half.
 _SHORT_BYTES = 100
 _MIN_EXAMPLES = 2
-_STEPS = 300
 _WEIGHT_DECAY = 1e-4
+_SEPARATION_DECAY = 0.01
+# A descent ends when a step gains less than this.
+_TOLERANCE = 1e-7
+_ROWS_AT_ONCE = 4_096
+
+# A vector that adds up over texts, from their measures and the half, 0 or 1, that each belongs to.
+Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# The sum of a statistic over all unlabelled texts.
+Total = Callable[[Statistic], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -53,27 +64,23 @@ class QualityModel:
         return float(_sigmoid(_features(measure_text(text)[None], self.mean, self.deviation) @ self.weights)[0])
 
 
-def fit_quality_model(
-    trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 5_000, max_bytes: int = 24 << 20
-) -> QualityModel:
-    """Fit a model on at most ``max_rows`` whole texts and ``max_bytes`` bytes of each of the two tables.
+def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 5_000) -> QualityModel:
+    """Fit a model on all ``unlabelled`` texts and at most ``max_rows`` ``trusted`` ones, of any length.
 
     ``unlabelled`` should be the corpus as it comes, and may include the trusted rows. Texts without words teach
     nothing. With fewer than two others on either side there is no evidence against any text, and the model says so.
     """
-    samples = (sample_texts(docs, F.lit("text"), max_rows, max_bytes).get("text", []) for docs in (trusted, unlabelled))
-    good, mixed = (np.array([measure_text(text) for text in texts if text.strip()]) for texts in samples)
-    return fit_on_measures(good, mixed)
+    drawn = _measured(trusted).distinct().orderBy("draw").limit(max_rows)
+    good = np.array(drawn.toArrow()["measures"].to_pylist())
+    if len(good) < _MIN_EXAMPLES:
+        return QualityModel()
+    mixed = stored(_measured(unlabelled), "quality-measures").coalesce(task_count(unlabelled.sparkSession))
+    return _fit(good, mixed.count(), lambda statistic: _total(mixed, statistic))
 
 
 def fit_on_measures(good: np.ndarray, mixed: np.ndarray) -> QualityModel:
     """The model for trusted and unlabelled texts, given as rows of ``measure_text``."""
-    if min(len(good), len(mixed)) < _MIN_EXAMPLES:
-        return QualityModel()
-    mean, deviation = good.mean(axis=0), np.maximum(good.std(axis=0), _LEAST_DEVIATION)
-    positives, unlabelled = _features(good, mean, deviation), _features(mixed, mean, deviation)
-    prior = _estimate_prior(positives, unlabelled)
-    return QualityModel(prior, mean, deviation, _minimise_risk(positives, unlabelled, prior))
+    return _fit(good, len(mixed), lambda statistic: statistic(mixed, np.arange(len(mixed)) % 2))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
@@ -102,6 +109,43 @@ def measure_text(text: bytes) -> np.ndarray:
     return np.array([*shares, *repetition, np.log(len(text) / len(words)), len(text) / (len(text) + _SHORT_BYTES)])
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """The ``measures`` of each text with words, and a hash to ``draw`` it by, whatever the partitioning."""
+    measures = per_text("measure_text", measure_text, pa.list_(pa.float64()), whole_text())
+    with_words = docs.where(whole_text().rlike(r"\S"))
+    return with_words.select(F.xxhash64("doc_id", "text").alias("draw"), measures.alias("measures"))
+
+
+def _total(measured: DataFrame, statistic: Statistic) -> np.ndarray:
+    """The sum of ``statistic`` over all rows of ``_measured``. Each task returns one vector."""
+    schema = pa.schema({"total": pa.binary()})
+
+    def add_up(batches: Batches) -> Batches:
+        total = 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                rows = batch.slice(start, _ROWS_AT_ONCE)
+                measures = rows["measures"].flatten().to_numpy().reshape(rows.num_rows, -1)
+                total = total + statistic(measures, rows["draw"].to_numpy() % 2)
+        if np.ndim(total):
+            yield pa.record_batch([[total.astype(float).tobytes()]], schema=schema)
+
+    return sum(np.frombuffer(row.total) for row in map_batches(measured, add_up, schema).collect())
+
+
+def _fit(good: np.ndarray, n_mixed: int, total: Total) -> QualityModel:
+    if min(len(good), n_mixed) < _MIN_EXAMPLES:
+        return QualityModel()
+    mean, deviation = good.mean(axis=0), np.maximum(good.std(axis=0), _LEAST_DEVIATION)
+
+    def over_features(statistic: Statistic) -> np.ndarray:
+        return total(lambda measures, halves: statistic(_features(measures, mean, deviation), halves))
+
+    positives = _features(good, mean, deviation)
+    prior = _estimate_prior(positives, over_features)
+    return QualityModel(prior, mean, deviation, _minimise_risk(positives, over_features, prior))
+
+
 def _features(measures: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> np.ndarray:
     """A constant, and ramps from 0 to 1 beyond each knot on both sides of each measure's mean."""
     distances = ((measures - mean) / deviation)[:, :-1] * measures[:, -1:]
@@ -113,51 +157,100 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, decay: float) -> np.ndarray:
-    """Gradient descent with momentum from zero; all weights but the constant's decay."""
-    weights, velocity = np.zeros(size), np.zeros(size)
-    for _ in range(_STEPS):
-        velocity = 0.9 * velocity - gradient(weights) - decay * weights * (np.arange(size) > 0)
-        weights = weights + velocity
-    return weights
+def _loss_sums(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """In one vector: the number of rows, and the sums of their logistic loss as "bad", its slope and its curvature."""
+    logits = rows @ weights
+    scores = _sigmoid(logits)
+    scaled = rows * np.sqrt(scores * (1 - scores))[:, None]
+    return np.concatenate([[len(rows), np.logaddexp(0, logits).sum()], scores @ rows, (scaled.T @ scaled).ravel()])
+
 
+def _mean_loss(sums: np.ndarray) -> np.ndarray:
+    return sums[1:] / max(sums[0], 1)
 
-def _estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+
+def _penalty(weights: np.ndarray, decay: float) -> np.ndarray:
+    """The decay of all weights but the constant's, laid out like a mean loss."""
+    decays = decay * (np.arange(len(weights)) > 0)
+    return np.concatenate([[decays @ weights**2 / 2], decays * weights, np.diag(decays).ravel()])
+
+
+def _derivatives(loss: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    return loss[1 : size + 1], loss[size + 1 :].reshape(size, size)
+
+
+def _newton_step(loss: np.ndarray, size: int) -> np.ndarray:
+    slope, curvature = _derivatives(loss, size)
+    return -np.linalg.solve(curvature + _TOLERANCE * np.eye(size), slope)
+
+
+def _descend(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], weights: np.ndarray) -> np.ndarray:
+    """Follow the steps that ``evaluate`` gives with each loss, and halve any that would raise it."""
+    loss, step = evaluate(weights)
+    while True:
+        next_loss, next_step = evaluate(weights + step)
+        if not abs(loss - next_loss) > _TOLERANCE:
+            return weights + step
+        if next_loss < loss:
+            weights, loss, step = weights + step, next_loss, next_step
+        else:
+            step = step / 2
+
+
+def _estimate_prior(positives: np.ndarray, total: Total) -> float:
     """Above a score that bad text does not reach, unlabelled text is rarer than trusted text by just the prior.
 
     The scores come from telling the two sets apart, each half by a model of the other. Of all such scores, the
     one with the least upper confidence bound on that ratio is taken.
     """
+    size, own_halves = positives.shape[1], np.arange(len(positives)) % 2
 
-    def separate(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            return (_sigmoid(mixed @ weights) @ mixed / len(mixed) - _sigmoid(-good @ weights) @ good / len(good)) / 2
+    def separate(models: np.ndarray) -> tuple[float, np.ndarray]:
+        def sums(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+            return np.concatenate([_loss_sums(rows[halves != half], models[half]) for half in range(2)])
 
-        return _descend(gradient, good.shape[1], decay=0.01)
+        sides = zip(sums(-positives, own_halves).reshape(2, -1), total(sums).reshape(2, -1), models, strict=True)
+        losses = [
+            (_mean_loss(good) + _mean_loss(mixed)) / 2 + _penalty(own, _SEPARATION_DECAY) for good, mixed, own in sides
+        ]
+        return sum(loss[0] for loss in losses), np.array([_newton_step(loss, size) for loss in losses])
 
-    models = [separate(positives[1 - half :: 2], unlabelled[1 - half :: 2]) for half in range(2)]
-    good, mixed = (
-        np.sort(np.concatenate([rows[half::2] @ models[half] for half in range(2)])) for rows in (positives, unlabelled)
-    )
-    good_above, mixed_above = (1 - np.searchsorted(scores, good) / len(scores) for scores in (good, mixed))
-    slack = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (good, mixed))
+    models = _descend(separate, np.zeros((2, size)))
+
+    def scores(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        # Rounding lets equal texts tie, whichever batches they are scored in.
+        return np.choose(halves, models @ rows.T).round(9)
+
+    good = np.sort(scores(positives, own_halves))
+
+    def histogram(rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(good, scores(rows, halves), side="right"), minlength=len(good) + 1)
+
+    counts = total(histogram)
+    good_above, mixed_above = 1 - np.searchsorted(good, good) / len(good), 1 - counts.cumsum()[:-1] / counts.sum()
+    slack = sum(np.sqrt(np.log(40) / (2 * n_texts)) for n_texts in (len(good), counts.sum()))
     best = np.argmin((mixed_above + slack) / good_above)
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
 
 
-def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def _minimise_risk(positives: np.ndarray, total: Total, prior: float) -> np.ndarray:
     """Descend ``prior * loss on good + max(0, estimated loss on bad)`` under the logistic loss.
 
-    Where the estimate is negative the model has begun to learn the sample by heart, and the step raises it instead.
+    Where the estimate is negative the model has begun to learn the sample by heart. So a step counts the largest
+    share of the estimate, found by bisection, with which it is not expected to fall below zero.
     """
-
-    def loss_as_bad(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = rows @ weights
-        return np.logaddexp(0, logits).mean(), _sigmoid(logits) @ rows / len(rows)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        (good, good_slope), (mixed, mixed_slope) = loss_as_bad(positives, weights), loss_as_bad(unlabelled, weights)
-        bad, bad_slope = mixed - prior * good, mixed_slope - prior * good_slope
-        return prior * (good_slope - positives.mean(axis=0)) + bad_slope if bad >= 0 else -bad_slope
-
-    return _descend(gradient, positives.shape[1], _WEIGHT_DECAY)
+    size = positives.shape[1]
+
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        good = prior * _mean_loss(_loss_sums(-positives, weights)) + _penalty(weights, _WEIGHT_DECAY)
+        mixed = _mean_loss(total(lambda rows, _: _loss_sums(rows, weights)))
+        bad = mixed - prior * _mean_loss(_loss_sums(positives, weights))
+        slope, curvature = _derivatives(bad, size)
+        low, high = 0.0, 1.0
+        while high - low > _TOLERANCE:
+            share = (low + high) / 2
+            step = _newton_step(good + share * bad, size)
+            low, high = (share, high) if bad[0] + step @ (slope + curvature @ step / 2) >= 0 else (low, share)
+        return good[0] + max(bad[0], 0), step
+
+    return _descend(evaluate, np.zeros(size))

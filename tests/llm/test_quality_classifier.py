@@ -41,6 +41,16 @@ def test_the_prior_is_estimated_and_good_text_stays(prior):
     assert np.mean([model.score(text.encode()) >= 0.7 for _, text in mixture(5_000, 200, 1)]) >= 0.98
 
 
+def test_every_unlabelled_text_enters_the_fit(spark):
+    # One text in 12,000 is junk, and no trusted text is like it, so each such text must leave its mark.
+    good = [(no, prose(no % 100)) for no in range(12_000)]
+    trusted = frame(spark, good[:100])
+    unseen = fit_quality_model(trusted, frame(spark, good)).score(junk(0).encode())
+    for doc_id in (20_000, 20_001):
+        model = fit_quality_model(trusted, frame(spark, [*good, (doc_id, junk(0))]))
+        assert model.score(junk(0).encode()) < unseen - 0.01
+
+
 def test_junk_at_the_end_of_a_long_text_counts(quality_model):
     assert quality_model.score(f"{prose(1, 80)} {' | '.join(words(2, 20_000))}".encode()) < 0.5
 
