@@ -8,14 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from argumark.queries.statements import expand
-from argumark.schemas import TABLES
 
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        for table in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
         return connection.sql(expand(sql)).to_arrow_table()
 
 
