@@ -21,7 +21,7 @@ _ROWS_AT_ONCE = 1_024
 Batches = Iterator[pa.RecordBatch]
 
 
-def per_slice(name: str, step: Callable[[pa.Array], pa.Array], result: pa.DataType, values: Column) -> Column:
+def per_slice(name: str, step: Callable[[pa.Array], pa.Array], result: pa.DataType, values: Column | str) -> Column:
     """``step`` over slices of the non-null binary or list column ``values``; plans call the step ``name``."""
     ship_package(SparkSession.active())
 

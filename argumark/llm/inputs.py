@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from argumark.llm.byte_bpe import Vocabulary, load_ranks
-from argumark.llm.quality_classifier import QualityModel, fit_quality_model
+from argumark.llm.quality_classifier import MAX_TRUSTED_ROWS, QualityModel, fit_quality_model
+from argumark.llm.sampling import draw_by_id
 from argumark.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -15,18 +16,18 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``documents``, ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) or ``pages`` (page_id, url)."""
+    """One of the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
 def held_out_of_languages() -> Column:
-    """The fifth of the documents whose language is never learned from."""
-    return _fold(5) == 0
+    """The fifth of the documents whose language is never learned from, and those without an id."""
+    return _in_fold(0, 5)
 
 
 def held_out_of_quality() -> Column:
-    """The quarter of the documents whose quality label the classifier never learns from."""
-    return _fold(4) == 2
+    """The quarter of the documents whose quality label the classifier never learns from, and those without an id."""
+    return _in_fold(2, 4)
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +35,15 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
 
 
+def quality_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good documents that the classifier learns from: a bounded draw of those that are not held out."""
+    ids = trusted_ids(spark, data_dir).where(~held_out_of_quality())
+    return draw_by_id(read_input(spark, data_dir, "documents"), ids, MAX_TRUSTED_ROWS)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier of the folder's good documents against all its documents. No bad label is read."""
-    docs = read_input(spark, data_dir, "documents")
-    trusted = docs.join(trusted_ids(spark, data_dir).where(~held_out_of_quality()), "doc_id", "left_semi")
-    return fit_quality_model(trusted, docs)
+    return fit_quality_model(quality_examples(spark, data_dir), read_input(spark, data_dir, "documents"))
 
 
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -49,5 +54,5 @@ def default_vocabulary(folder: str | None = None) -> Vocabulary:
     return load_ranks(str(Path(folder, VOCABULARY_FILE)))
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(True))

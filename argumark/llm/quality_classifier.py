@@ -5,38 +5,53 @@ of the loss on bad text. Training keeps that estimate from falling below zero (K
 Learning with Non-Negative Risk Estimator"). The good share, or class prior, is estimated from the texts that look
 most like the trusted ones (Garg et al., 2021, "Mixture Proportion Estimation and PU Learning").
 
-Every unlabelled text is measured once. The prior and the risk are sums over all these measures, and Newton's method
-keeps the passes over them few.
+A text is measured by its characters, its repetition, its length, and how unlikely its wording is among the trusted
+texts. Every unlabelled text is measured once. The prior and the risk are sums over all these measures, and Newton's
+method keeps the passes over them few.
 """
 
+import math
 import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from argumark.llm.batches import Batches, map_batches, per_text
+from argumark.llm.batches import per_slice, per_text, values_of
+from argumark.llm.lexicon import ORDERS, Lexicon, fit_lexicon
 from argumark.llm.rows import pack, unpack, whole_text
-from argumark.session import stored, task_count
+from argumark.llm.sampling import draw_rows
+from argumark.session import stored
+from argumark.training.solver import sum_batches
+
+MAX_TRUSTED_ROWS = 5_000
+THRESHOLD = 0.7
+WEIGHT_DECAY = 1e-4
 
 # The kinds of characters whose share of a text is measured.
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " \t", "\n", ".,;:", "!?", "#*$%&@^~", "|\\/_=+", "<>{}[]")
 _KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte in range(256)], float)
+# The measures of a text's form come first, then those of its wording, and last the logarithm of its length.
+_N_FORM = len(_CHARACTER_KINDS) + 5
+_N_MEASURES = _N_FORM + len(ORDERS) + 1
 # A measure starts to count as unusual at each of these distances from the trusted mean, in standard deviations.
 _KNOTS = np.array([1.0, 3.0, 6.0])
 _LEAST_DEVIATION = 0.01
-# The measures of a text of this length are so noisy that they count half.
-_SHORT_BYTES = 100
+# The form of a text of the first length is so noisy that it counts half. Wording shows in far fewer bytes.
+_SHORT_BYTES, _SHORT_WORDING_BYTES = 100, 20
+_PRESUMED_WEIGHT = -8.0
 _MIN_EXAMPLES = 2
-_WEIGHT_DECAY = 1e-4
 _SEPARATION_DECAY = 0.01
 # A descent ends when a step gains less than this.
 _TOLERANCE = 1e-7
+_MAX_PASSES = 200
 _ROWS_AT_ONCE = 4_096
+_MEASURED_ROWS_PER_TASK = 250_000
 
 # A vector that adds up over texts, from their measures and the half, 0 or 1, that each belongs to.
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -51,53 +66,69 @@ class QualityModel:
     ``prior`` is the estimated share of good text in the unlabelled corpus. Without ``weights``, all text is good.
     """
 
+    lexicon: Lexicon
     prior: float = 1.0
     mean: np.ndarray | None = None
     deviation: np.ndarray | None = None
     weights: np.ndarray | None = None
 
-    def score(self, text: bytes) -> float:
-        if not text.strip():
-            return 0.0
+    def scores(self, measures: np.ndarray) -> np.ndarray:
+        """One score for each row of ``measure_text``. A matrix product would let it depend on the row's batch."""
+        has_words = ~np.isnan(measures[:, 0])
         if self.weights is None:
-            return 1.0
-        return float(_sigmoid(_features(measure_text(text)[None], self.mean, self.deviation) @ self.weights)[0])
+            return has_words.astype(float)
+        logits = (features(measures, self.mean, self.deviation) * self.weights).sum(axis=1)
+        return np.where(has_words, _sigmoid(logits), 0)
+
+    def score_texts(self, texts: list[bytes]) -> np.ndarray:
+        return self.scores(np.reshape([measure_text(self.lexicon, text) for text in texts], (-1, _N_MEASURES)))
 
 
-def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 5_000) -> QualityModel:
+def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_rows: int = MAX_TRUSTED_ROWS) -> QualityModel:
     """Fit a model on all ``unlabelled`` texts and at most ``max_rows`` ``trusted`` ones, of any length.
 
-    ``unlabelled`` should be the corpus as it comes, and may include the trusted rows. Texts without words teach
-    nothing. With fewer than two others on either side there is no evidence against any text, and the model says so.
+    ``unlabelled`` should be the corpus as it comes, and may include the trusted rows. A repeated row counts once
+    among the trusted texts, and each time among the unlabelled. Texts without words teach nothing. With fewer than
+    two others on either side there is no evidence against any text, and the model says so.
     """
-    drawn = _measured(trusted).distinct().orderBy("draw").limit(max_rows)
-    good = np.array(drawn.toArrow()["measures"].to_pylist())
-    if len(good) < _MIN_EXAMPLES:
-        return QualityModel()
-    mixed = stored(_measured(unlabelled), "quality-measures").coalesce(task_count(unlabelled.sparkSession))
-    return _fit(good, mixed.count(), lambda statistic: _total(mixed, statistic))
+    return _fit_on_corpus(trusted, unlabelled, max_rows)[0]
 
 
-def fit_on_measures(good: np.ndarray, mixed: np.ndarray) -> QualityModel:
-    """The model for trusted and unlabelled texts, given as rows of ``measure_text``."""
-    return _fit(good, len(mixed), lambda statistic: statistic(mixed, np.arange(len(mixed)) % 2))
-
-
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, from 0 for bad to 1 for good, and whether it is ``accepted``: ``threshold`` or more.
 
     The score depends on the whole text and on nothing else. A text that is null or has no words scores 0.
     """
-    score = per_text("score_quality", model.score, pa.float64(), whole_text())
+
+    def step(texts: pa.BinaryArray) -> pa.Array:
+        return pa.array(model.score_texts(values_of(texts)))
+
+    score = per_slice("score_quality", step, pa.float64(), whole_text().cast("binary"))
     return unpack(pack(docs, score=score), score=F.col("score"), accepted=F.col("score") >= threshold)
 
 
-def measure_text(text: bytes) -> np.ndarray:
-    """Measures of a text with words that depend little on its language and topic: its characters and repetition.
+def fit_and_score(
+    trusted: DataFrame, docs: DataFrame, max_rows: int = MAX_TRUSTED_ROWS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """``doc_id, score, accepted`` of each row of ``docs`` under the model fitted on it. Each text is read once."""
+    model, measured = _fit_on_corpus(trusted, docs, max_rows)
+    score = per_slice("score_measures", lambda rows: pa.array(model.scores(_matrix(rows))), pa.float64(), "measures")
+    return measured.select("doc_id", score.alias("score")).withColumn("accepted", F.col("score") >= threshold)
 
-    They are followed by how far they can be relied on, which grows with the text from 0 towards 1.
+
+def fit_on_measures(lexicon: Lexicon, good: np.ndarray, mixed: np.ndarray) -> QualityModel:
+    """The model for trusted and unlabelled texts, given as rows of ``measure_text``."""
+    return _fit(lexicon, good, len(mixed), lambda statistic: statistic(mixed, np.arange(len(mixed)) % 2))
+
+
+def measure_text(lexicon: Lexicon, text: bytes) -> np.ndarray:
+    """The shares of its kinds of characters, its repetition and word length, its surprisals, and its log length.
+
+    All are NaN for a text without words.
     """
     words, lines = text.split(), [line for line in text.splitlines() if line]
+    if not words:
+        return np.full(_N_MEASURES, np.nan)
     counts, triples = Counter(words), max(len(words) - 2, 0)
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KIND_OF_BYTE / len(text)
     repetition = (
@@ -106,51 +137,73 @@ def measure_text(text: bytes) -> np.ndarray:
         (triples - len(set(zip(words, words[1:], words[2:], strict=False)))) / max(triples, 1),
         1 - sum(map(len, set(lines))) / sum(map(len, lines)),
     )
-    return np.array([*shares, *repetition, np.log(len(text) / len(words)), len(text) / (len(text) + _SHORT_BYTES)])
+    word_length = math.log(len(text) / len(words))
+    return np.array([*shares, *repetition, word_length, *lexicon.surprisals(text), math.log(len(text))])
+
 
+def features(measures: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> np.ndarray:
+    """A constant, and ramps from 0 to 1 beyond each knot, first above and then below each measure's mean."""
+    distances, n_bytes = (measures - mean) / deviation, np.exp(measures[:, -1:])
+    distances[:, :_N_FORM] *= n_bytes / (n_bytes + _SHORT_BYTES)
+    distances[:, _N_FORM:-1] *= np.sqrt(n_bytes / (n_bytes + _SHORT_WORDING_BYTES))
+    ramps = (np.hstack([distances, -distances])[:, :, None] / _KNOTS - 1).clip(0, 1)
+    return np.hstack([np.ones((len(measures), 1)), ramps.reshape(len(measures), 2 * _N_MEASURES * len(_KNOTS))])
+
+
+def presumed_weights() -> np.ndarray:
+    """What the weights decay towards.
+
+    Until the data shows otherwise, a text is bad if its wording is far less likely than that of trusted texts, or if it
+    is far shorter.
+    """
+    ramps = np.zeros((2, _N_MEASURES, len(_KNOTS)))
+    ramps[0, _N_FORM:-1, 1:] = ramps[1, -1, 1:] = _PRESUMED_WEIGHT
+    return np.append(0.0, ramps)
+
+
+def _fit_on_corpus(trusted: DataFrame, unlabelled: DataFrame, max_rows: int) -> tuple[QualityModel, DataFrame]:
+    """The model, and the stored measures of all unlabelled rows."""
+    examples = stored(draw_rows(trusted.where(whole_text().rlike(r"\S")), max_rows), "trusted-texts")
+    lexicon = fit_lexicon(examples)
+    good = _matrix(_measured(examples, lexicon).toArrow().sort_by("draw")["measures"].combine_chunks())
+    measured = stored(_measured(unlabelled, lexicon), "quality-measures")
+    mixed = measured.where(~F.isnan(F.col("measures")[0]))
+    n_mixed, cores = mixed.count(), mixed.sparkSession.sparkContext.defaultParallelism
+    mixed = mixed.select("draw", "measures").coalesce(max(n_mixed // _MEASURED_ROWS_PER_TASK, cores))
+    return _fit(lexicon, good, n_mixed, partial(_total, mixed)), measured
 
-def _measured(docs: DataFrame) -> DataFrame:
-    """The ``measures`` of each text with words, and a hash to ``draw`` it by, whatever the partitioning."""
-    measures = per_text("measure_text", measure_text, pa.list_(pa.float64()), whole_text())
-    with_words = docs.where(whole_text().rlike(r"\S"))
-    return with_words.select(F.xxhash64("doc_id", "text").alias("draw"), measures.alias("measures"))
+
+def _measured(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The ``measures`` of each row, and a hash to ``draw`` it by, whatever the partitioning."""
+    measures = per_text("measure_text", partial(measure_text, lexicon), pa.list_(pa.float64()), whole_text())
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), measures.alias("measures"))
+
+
+def _matrix(measures: pa.ListArray) -> np.ndarray:
+    return measures.flatten().to_numpy().reshape(-1, _N_MEASURES)
 
 
 def _total(measured: DataFrame, statistic: Statistic) -> np.ndarray:
-    """The sum of ``statistic`` over all rows of ``_measured``. Each task returns one vector."""
-    schema = pa.schema({"total": pa.binary()})
+    """The sum of ``statistic`` over all rows of ``_measured``, added up by Spark."""
 
-    def add_up(batches: Batches) -> Batches:
-        total = 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                rows = batch.slice(start, _ROWS_AT_ONCE)
-                measures = rows["measures"].flatten().to_numpy().reshape(rows.num_rows, -1)
-                total = total + statistic(measures, rows["draw"].to_numpy() % 2)
-        if np.ndim(total):
-            yield pa.record_batch([[total.astype(float).tobytes()]], schema=schema)
+    def add_up(batch: pa.RecordBatch) -> np.ndarray:
+        slices = (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, batch.num_rows, _ROWS_AT_ONCE))
+        return sum(statistic(_matrix(rows["measures"]), rows["draw"].to_numpy() % 2) for rows in slices)
 
-    return sum(np.frombuffer(row.total) for row in map_batches(measured, add_up, schema).collect())
+    return sum_batches(measured, add_up, len(statistic(np.zeros((1, _N_MEASURES)), np.zeros(1, int))))
 
 
-def _fit(good: np.ndarray, n_mixed: int, total: Total) -> QualityModel:
+def _fit(lexicon: Lexicon, good: np.ndarray, n_mixed: int, total: Total) -> QualityModel:
     if min(len(good), n_mixed) < _MIN_EXAMPLES:
-        return QualityModel()
+        return QualityModel(lexicon)
     mean, deviation = good.mean(axis=0), np.maximum(good.std(axis=0), _LEAST_DEVIATION)
 
     def over_features(statistic: Statistic) -> np.ndarray:
-        return total(lambda measures, halves: statistic(_features(measures, mean, deviation), halves))
+        return total(lambda measures, halves: statistic(features(measures, mean, deviation), halves))
 
-    positives = _features(good, mean, deviation)
+    positives = features(good, mean, deviation)
     prior = _estimate_prior(positives, over_features)
-    return QualityModel(prior, mean, deviation, _minimise_risk(positives, over_features, prior))
-
-
-def _features(measures: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> np.ndarray:
-    """A constant, and ramps from 0 to 1 beyond each knot on both sides of each measure's mean."""
-    distances = ((measures - mean) / deviation)[:, :-1] * measures[:, -1:]
-    ramps = (np.hstack([distances, -distances])[:, :, None] / _KNOTS - 1).clip(0, 1)
-    return np.hstack([np.ones((len(measures), 1)), ramps.reshape(len(measures), -1)])
+    return QualityModel(lexicon, prior, mean, deviation, _minimise_risk(positives, over_features, prior))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -187,7 +240,7 @@ def _newton_step(loss: np.ndarray, size: int) -> np.ndarray:
 def _descend(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], weights: np.ndarray) -> np.ndarray:
     """Follow the steps that ``evaluate`` gives with each loss, and halve any that would raise it."""
     loss, step = evaluate(weights)
-    while True:
+    for _ in range(_MAX_PASSES):
         next_loss, next_step = evaluate(weights + step)
         if not abs(loss - next_loss) > _TOLERANCE:
             return weights + step
@@ -195,6 +248,7 @@ def _descend(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], weights
             weights, loss, step = weights + step, next_loss, next_step
         else:
             step = step / 2
+    raise RuntimeError(f"The fit did not settle within {_MAX_PASSES} passes.")
 
 
 def _estimate_prior(positives: np.ndarray, total: Total) -> float:
@@ -242,7 +296,8 @@ def _minimise_risk(positives: np.ndarray, total: Total, prior: float) -> np.ndar
     size = positives.shape[1]
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        good = prior * _mean_loss(_loss_sums(-positives, weights)) + _penalty(weights, _WEIGHT_DECAY)
+        decay = _penalty(weights - presumed_weights(), WEIGHT_DECAY)
+        good = prior * _mean_loss(_loss_sums(-positives, weights)) + decay
         mixed = _mean_loss(total(lambda rows, _: _loss_sums(rows, weights)))
         bad = mixed - prior * _mean_loss(_loss_sums(positives, weights))
         slope, curvature = _derivatives(bad, size)

@@ -10,7 +10,7 @@ from argumark.llm.decontamination import find_contamination
 from argumark.llm.languages import fit_language_model, identify_languages
 from argumark.llm.licenses import scan_licenses
 from argumark.llm.line_templates import drop_recurring_lines
-from argumark.llm.quality_classifier import score_quality
+from argumark.llm.quality_classifier import fit_and_score
 from argumark.llm.quality_rules import fit_log_ratios, judge_quality, mark_trusted
 from argumark.llm.simhash import group_near_duplicates
 from argumark.llm.substrings import remove_repeated_passages
@@ -80,7 +80,7 @@ def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and 1 if that is at least 0.7."""
-    scored = score_quality(_texts(spark, data_dir), inputs.quality_model(spark, data_dir))
+    scored = fit_and_score(inputs.quality_examples(spark, data_dir), _texts(spark, data_dir))
     held_out = inputs.held_out_of_quality().alias("held_out")
     return scored.select("doc_id", held_out, "score", F.col("accepted").cast("int").alias("predicted"))
 

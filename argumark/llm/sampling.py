@@ -10,6 +10,19 @@ MAX_CLASSES = 1_000
 _DRAWS = 1 << 53
 
 
+def draw_rows(docs: DataFrame, max_rows: int) -> DataFrame:
+    """``doc_id, text`` of the ``max_rows`` different rows with the least hashes. No other text is shuffled."""
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    least = rows.select("draw").distinct().orderBy("draw").limit(max_rows)
+    return rows.join(F.broadcast(least), "draw", "left_semi").drop("draw").distinct()
+
+
+def draw_by_id(docs: DataFrame, ids: DataFrame, max_ids: int) -> DataFrame:
+    """The rows of ``docs`` for at most ``max_ids`` of the ``doc_id`` values in ``ids``. Only ids are shuffled."""
+    present = ids.select("doc_id").distinct().join(docs.select("doc_id").distinct().hint("merge"), "doc_id")
+    return docs.join(F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_ids)), "doc_id", "left_semi")
+
+
 def sample_texts(docs: DataFrame, label: Column, max_rows: int, max_bytes: int) -> dict[str, list[bytes]]:
     """Whole, non-empty texts by ``label``: at most ``max_rows`` and ``max_bytes`` in all, in equal shares.
 

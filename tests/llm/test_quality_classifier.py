@@ -1,16 +1,47 @@
+import math
+import random
+import string
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from argumark.llm.lexicon import count_ngrams, fit_lexicon, half_of, lexicon_of, ngram_buckets
 from argumark.llm.quality_classifier import (
+    WEIGHT_DECAY,
     QualityModel,
+    features,
+    fit_and_score,
     fit_on_measures,
     fit_quality_model,
     measure_text,
+    presumed_weights,
     score_quality,
 )
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, by_id, frame, prose, records, with_clashing_columns, words
 
 
+def score(model: QualityModel, text: str) -> float:
+    return model.score_texts([text.encode()])[0]
+
+
+def fitted(trusted: list[str], unlabelled: list[str]) -> tuple[QualityModel, np.ndarray, np.ndarray]:
+    """A model fitted without Spark, and the measures of its two sides."""
+    lexicon = lexicon_of(count_ngrams([text.encode() for text in trusted]))
+    good, mixed = (np.array([measure_text(lexicon, text.encode()) for text in side]) for side in (trusted, unlabelled))
+    return fit_on_measures(lexicon, good, mixed), good, mixed
+
+
+def scrambled(seed: int) -> str:
+    """Deliberately spoilt text, made up for the test: prose with each small letter replaced at random."""
+    generator = random.Random(seed)
+    return "".join(generator.choice(string.ascii_lowercase) if char.islower() else char for char in prose(seed, 70))
+
+
+def stub(seed: int) -> str:
+    return " ".join(words(seed, 1 + seed % 3))
+
+
 def junk(seed: int) -> str:
     """Deliberately spoilt text, made up for the test: a menu, shouting, or one word over and over."""
     own = words(seed, 40 + seed % 50)
@@ -22,10 +53,12 @@ def mixture(start: int, count: int, prior: float) -> list[tuple[int, str]]:
     return [(no, prose(no, 40 + no % 50) if no < good_until else junk(no)) for no in range(start, start + count)]
 
 
+SIDES = [*mixture(0, 300, 1), *ODD_ROWS[:7]], [*mixture(1_000, 600, 0.8), *ODD_ROWS]
+
+
 @pytest.fixture(scope="module")
 def quality_model(spark) -> QualityModel:
-    trusted, unlabelled = [*mixture(0, 300, 1), *ODD_ROWS[:7]], [*mixture(1_000, 600, 0.8), *ODD_ROWS]
-    return fit_quality_model(*(with_clashing_columns(frame(spark, rows)) for rows in (trusted, unlabelled)))
+    return fit_quality_model(*(with_clashing_columns(frame(spark, rows)) for rows in SIDES))
 
 
 def test_unseen_junk_is_rejected_without_any_bad_label(spark, quality_model):
@@ -35,24 +68,74 @@ def test_unseen_junk_is_rejected_without_any_bad_label(spark, quality_model):
 
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9, 1.0])
 def test_the_prior_is_estimated_and_good_text_stays(prior):
-    sides = mixture(0, 800, 1), mixture(1_000, 1_500, prior)
-    model = fit_on_measures(*(np.array([measure_text(text.encode()) for _, text in rows]) for rows in sides))
+    model, _, _ = fitted(*([text for _, text in rows] for rows in (mixture(0, 800, 1), mixture(1_000, 1_500, prior))))
     assert model.prior == pytest.approx(prior, abs=0.04)
-    assert np.mean([model.score(text.encode()) >= 0.7 for _, text in mixture(5_000, 200, 1)]) >= 0.98
+    assert np.mean([score(model, text) >= 0.7 for _, text in mixture(5_000, 200, 1)]) >= 0.98
+
+
+@pytest.mark.parametrize("n_spoilt", [0, 60])
+def test_scrambled_letters_and_stubs_are_rejected(n_spoilt):
+    trusted, unlabelled = ([text for _, text in rows] for rows in (mixture(0, 400, 1), mixture(1_000, 800, 0.8)))
+    model, _, _ = fitted(trusted, unlabelled + [spoil(no) for no in range(n_spoilt) for spoil in (scrambled, stub)])
+    unseen = [spoil(no) for no in range(100, 200) for spoil in (scrambled, stub)] + ["x", "asdf qwer", "404 not found"]
+    assert max(score(model, text) for text in unseen) < 0.7
+    assert np.mean([score(model, text) >= 0.7 for _, text in mixture(5_000, 200, 1)]) >= 0.98
+
+
+def test_no_other_weights_have_a_lower_non_negative_risk():
+    model, *sides = fitted(*([text for _, text in rows] for rows in (mixture(0, 200, 1), mixture(1_000, 400, 0.7))))
+    good, mixed = (features(measures, model.mean, model.deviation) for measures in sides)
+
+    def risk(weights: np.ndarray) -> float:
+        def loss(rows: np.ndarray, label: int) -> float:
+            return sum(math.log1p(math.exp(-label * logit)) for logit in rows @ weights) / len(rows)
+
+        decay = WEIGHT_DECAY / 2 * np.sum((weights - presumed_weights())[1:] ** 2)
+        return model.prior * loss(good, 1) + max(loss(mixed, -1) - model.prior * loss(good, -1), 0) + decay
+
+    directions = np.vstack([np.eye(len(model.weights)), np.random.default_rng(0).normal(size=(50, len(model.weights)))])
+    others = [model.weights + length * direction for direction in directions for length in (-0.3, -0.02, 0.02, 0.3)]
+    assert risk(model.weights) <= min(map(risk, others)) + 1e-5
+
+
+def test_surprisal_is_the_mean_cost_under_the_other_half_of_the_trusted_texts(spark):
+    texts = [prose(no).encode() for no in range(40)]
+    lexicon = fit_lexicon(frame(spark, [(no, text.decode()) for no, text in enumerate(texts)]))
+    for text in texts[:4]:
+        for order, buckets in enumerate(ngram_buckets(text)):
+            others = (other for other in texts if half_of(other) != half_of(text))
+            counts = Counter(bucket for other in others for bucket in ngram_buckets(other)[order].tolist())
+            total = counts.total() + 0.1 * lexicon.costs.shape[-1]
+            costs = [-math.log((counts[bucket] + 0.1) / total) for bucket in buckets.tolist()]
+            assert lexicon.surprisals(text)[order] == pytest.approx(sum(costs) / len(costs))
+
+
+def test_a_repeated_row_counts_once_if_trusted_and_each_time_if_unlabelled(spark):
+    trusted, unlabelled = mixture(0, 200, 1), mixture(1_000, 400, 0.8)
+    repeated = trusted + trusted[:1] * 200, unlabelled + unlabelled[-1:] * 400
+    model = fit_quality_model(*(frame(spark, rows) for rows in repeated))
+    np.testing.assert_allclose(model.mean, fitted([text for _, text in trusted], [prose(0)] * 2)[0].mean)
+    assert model.prior == pytest.approx(0.4, abs=0.04)
+
+
+def test_scores_from_the_stored_measures_equal_those_from_the_texts(spark, quality_model):
+    trusted, unlabelled = (frame(spark, rows) for rows in SIDES)
+    expected = records(score_quality(unlabelled, quality_model).drop("text").orderBy("doc_id", "score"))
+    assert records(fit_and_score(trusted, unlabelled).orderBy("doc_id", "score")) == list(map(pytest.approx, expected))
 
 
 def test_every_unlabelled_text_enters_the_fit(spark):
     # One text in 12,000 is junk, and no trusted text is like it, so each such text must leave its mark.
     good = [(no, prose(no % 100)) for no in range(12_000)]
     trusted = frame(spark, good[:100])
-    unseen = fit_quality_model(trusted, frame(spark, good)).score(junk(0).encode())
+    unseen = score(fit_quality_model(trusted, frame(spark, good)), junk(0))
     for doc_id in (20_000, 20_001):
         model = fit_quality_model(trusted, frame(spark, [*good, (doc_id, junk(0))]))
-        assert model.score(junk(0).encode()) < unseen - 0.01
+        assert score(model, junk(0)) < unseen - 0.01
 
 
 def test_junk_at_the_end_of_a_long_text_counts(quality_model):
-    assert quality_model.score(f"{prose(1, 80)} {' | '.join(words(2, 20_000))}".encode()) < 0.5
+    assert score(quality_model, f"{prose(1, 80)} {' | '.join(words(2, 20_000))}") < 0.5
 
 
 def test_odd_rows_and_clashing_columns(spark, quality_model):
