@@ -8,8 +8,10 @@ from argumark.llm import inputs
 from argumark.llm.byte_bpe import encode_texts
 from argumark.llm.decontamination import find_contamination
 from argumark.llm.languages import fit_language_model, identify_languages
+from argumark.llm.lexical_search import search_documents
 from argumark.llm.licenses import scan_licenses
 from argumark.llm.line_templates import drop_recurring_lines
+from argumark.llm.main_text import extract_main_text, fit_token_weights
 from argumark.llm.quality_classifier import fit_and_score
 from argumark.llm.quality_rules import fit_log_ratios, judge_quality, mark_trusted
 from argumark.llm.simhash import group_near_duplicates
@@ -102,5 +104,16 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_recurring_lines(_texts(spark, data_dir))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, by token weights that are learned from the pages that mark their article."""
+    pages = inputs.read_input(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_token_weights(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that score highest for each benchmark item."""
+    return search_documents(_texts(spark, data_dir), inputs.read_input(spark, data_dir, "benchmark"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.read_input(spark, data_dir, "documents").select("doc_id", "text")

@@ -70,3 +70,30 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
        sha256(coalesce(text, '')) AS kept_sha256
 FROM texts LEFT JOIN kept USING (doc_id)
 """
+
+BEST_DOCUMENTS_SQL = r"""
+WITH counts AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (SELECT is_item, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM (SELECT DISTINCT true AS is_item, item_id AS id, text FROM benchmark
+                UNION ALL SELECT false, doc_id, text FROM documents))
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+           (sum(tf) OVER (PARTITION BY id))::BIGINT AS length,
+           count(DISTINCT id) OVER () AS n_docs, (sum(tf) OVER ())::BIGINT AS n_terms
+    FROM counts WHERE NOT is_item
+), scores AS (
+    SELECT items.id AS item_id, doc_id,
+           sum(items.tf * floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * postings.tf // (1000 * postings.tf + 12 * (75 + 25 * length * n_docs // n_terms)))
+           )::BIGINT AS score
+    FROM counts AS items JOIN postings USING (term) WHERE is_item
+    GROUP BY items.id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 20
+"""

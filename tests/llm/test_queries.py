@@ -6,16 +6,15 @@ import struct
 import zlib
 from statistics import mean
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from argumark.llm import queries, statements
 from argumark.llm.byte_bpe import encode_texts
-from argumark.llm.inputs import default_vocabulary, read_input
-from tests.comparison import assert_same_rows
-from tests.llm.corpus import by_id, records
+from argumark.llm.inputs import default_vocabulary, held_out_of_languages, held_out_of_quality, read_input
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpus import by_id, frame, records
 
 
 @pytest.fixture(scope="module")
@@ -34,13 +33,11 @@ def column(folder: str, table: str, name: str) -> dict:
         pytest.param(queries.benchmark_decontamination, statements.BENCHMARK_HITS_SQL, id="decontamination"),
         pytest.param(queries.url_filter, statements.URL_VERDICTS_SQL, id="urls"),
         pytest.param(queries.substring_dedup, statements.REPEATED_WINDOWS_SQL, id="substrings"),
+        pytest.param(queries.lexical_search, statements.BEST_DOCUMENTS_SQL, id="search"),
     ],
 )
 def test_query_matches_its_sql(spark, folder, query, sql):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        assert_same_rows(query(spark, folder), connection.sql(sql).to_arrow_table())
+    assert_same_rows(query(spark, folder), run_sql(folder, sql))
 
 
 @pytest.mark.parametrize("query", [queries.license_scan, queries.quality_rules, queries.line_dedup])
@@ -53,9 +50,18 @@ def test_query_runs_without_python_steps(spark, data_root, monkeypatch, capsys,
     assert sorted(by_id(result)) == sorted(column(data_root / "sf0.001", "documents", "doc_id"))
 
 
-def test_quality_rules_keep_good_documents_and_drop_bad_ones(spark, folder):
-    judged, labels = by_id(queries.quality_rules(spark, folder)), column(folder, "labels", "quality")
-    assert mean(judged[no]["kept"] == label for no, label in labels.items() if not judged[no]["base_failed"]) > 0.95
+def test_quality_rules_tell_good_from_bad_among_labels_that_they_have_not_seen(spark, folder, tmp_path):
+    labels = pq.read_table(f"{folder}/labels.parquet")
+    pq.write_table(labels[::2], tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
+    judged = by_id(queries.quality_rules(spark, str(tmp_path)))
+    unseen = [row for row in labels[1::2].to_pylist() if not judged[row["doc_id"]]["base_failed"]]
+    assert mean(judged[row["doc_id"]]["kept"] == row["quality"] for row in unseen) > 0.95
+
+
+def test_a_document_without_an_id_is_held_out(spark):
+    folds = frame(spark, [(None, "text")]).select(held_out_of_languages(), held_out_of_quality())
+    assert tuple(folds.first()) == (True, True)
 
 
 def test_languages_of_held_out_documents(spark, folder):
