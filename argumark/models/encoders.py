@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from argumark.models.tokens import TokenBatch
 
@@ -18,6 +19,9 @@ class Encoder(ABC):
     def states(self, inputs: TokenBatch) -> np.ndarray:
         """A ``width`` by ``len(inputs.ids)`` matrix, for at most ``batch_size`` inputs. Padding has no column."""
 
+    def ship(self, spark: SparkSession) -> None:
+        """Send the files that the encoder needs to the executors, before a job uses it. Most need none."""
+
     def pool(self, inputs: TokenBatch) -> np.ndarray:
         """One row per input: the mean of its states."""
         pooled = np.empty((len(inputs), self.width))

@@ -12,15 +12,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from argumark.models.devices import CPU, DeviceError, require_device, task_provider
 from argumark.models.encoders import Encoder
 from argumark.models.model import Checkpoint, Head, Model, digest
 from argumark.models.tokenizers import SpecialTokens, Tokenizer
 from argumark.models.tokens import TokenBatch
 from argumark.schemas import HEAD_CLASSES, MAX_LENGTH
+from argumark.shipping import ship_file
 from argumark.sources.outputs import Output
-from argumark.sources.storage import Storage, read_bytes, task_file_system
+from argumark.sources.storage import Storage, file_digest, read_bytes, read_chunks
 
 BATCH_SIZE = 16
 CONFIG_FILE = "config.json"
@@ -67,16 +70,16 @@ class SentencePieceTokenizer(Tokenizer):
 class OnnxEncoder(Encoder):
     """An ONNX graph from ``input_ids`` and ``attention_mask`` to the last hidden states, its first output.
 
-    Only the URI travels with a job. Each Python worker loads the graph when it first needs it, and keeps it.
+    The graph is known by the digest of its file. Each executor fetches that file once, and its Python workers load it
+    from their own disk onto ``device`` when they first need it.
     """
 
-    def __init__(self, uri: str, width: int, pad_id: int, batch_size: int = BATCH_SIZE):
+    def __init__(self, uri: str, width: int, pad_id: int, batch_size: int = BATCH_SIZE, device: str = CPU):
         super().__init__(width, batch_size)
-        system, path = task_file_system(uri)
-        file = system.get_file_info(path)
-        if not file.is_file:
-            raise FileNotFoundError(uri)
-        self.uri, self.revision, self.pad_id = uri, f"{file.size}-{file.mtime_ns}", pad_id
+        self.uri, self.digest, self.pad_id, self.device = uri, file_digest(uri), pad_id, device
+
+    def ship(self, spark: SparkSession) -> None:
+        ship_file(spark, self.digest, read_chunks(self.uri))
 
     def pool(self, inputs: TokenBatch) -> np.ndarray:
         """A batch is padded to its longest input, so inputs of a like length are batched together."""
@@ -85,7 +88,8 @@ class OnnxEncoder(Encoder):
         return super().pool(by_length)[np.argsort(order)]
 
     def states(self, inputs: TokenBatch) -> np.ndarray:
-        session = _onnx_session(self.uri, self.revision)
+        provider, options = task_provider(self.device)
+        session = _onnx_session(SparkFiles.get(self.digest), provider, **options)
         ids, mask = inputs.padded(self.pad_id)
         tensors = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
         hidden = session.run(None, {wanted.name: tensors[wanted.name] for wanted in session.get_inputs()})[0]
@@ -101,13 +105,15 @@ def load_pretrained(
     classes: Sequence[str] = HEAD_CLASSES,
     max_length: int = MAX_LENGTH,
     batch_size: int = BATCH_SIZE,
+    device: str = CPU,
 ) -> Model:
-    """A model from files that all executors can reach.
+    """A model that runs on ``device``, which must be available, and is named after the content of its files.
 
     ``tokenizer_file`` is a ``tokenizers`` definition if it ends in ``.json``, else a SentencePiece model.
     Each checkpoint folder holds ``encoder.onnx`` and its head: ``head.json`` with ``weights`` and ``bias``, or
     ``head.npz`` with ``weight`` and ``bias``. ``classes`` is the order of the heads' rows.
     """
+    require_device(spark, device)
     kind = JsonTokenizer if tokenizer_file.endswith(".json") else SentencePieceTokenizer
     special = special or SpecialTokens()
     definition = read_bytes(Storage(spark, tokenizer_file).uri(tokenizer_file))
@@ -116,14 +122,15 @@ def load_pretrained(
         storage = Storage(spark, folder)
         head = Head(*(np.array(values, np.float64) for values in _read_head(storage, folder)), tuple(classes))
         graph = storage.uri(f"{folder}/encoder.onnx")
-        checkpoints.append(Checkpoint(OnnxEncoder(graph, head.weights.shape[1], tokenizer.pad_id, batch_size), head))
-    parts = [(part.encoder.uri, part.encoder.revision, part.head.weights, part.head.bias) for part in checkpoints]
+        encoder = OnnxEncoder(graph, head.weights.shape[1], tokenizer.pad_id, batch_size, device)
+        checkpoints.append(Checkpoint(encoder, head))
+    parts = [(part.encoder.digest, part.head.weights, part.head.bias) for part in checkpoints]
     name = digest(np.frombuffer(definition, np.uint8), special, list(classes), max_length, parts)
     return Model(name, tokenizer, tuple(checkpoints), max_length)
 
 
 def load_model_folder(
-    spark: SparkSession, folder: str, *, max_length: int | None = None, batch_size: int = BATCH_SIZE
+    spark: SparkSession, folder: str, *, max_length: int | None = None, batch_size: int = BATCH_SIZE, device: str = CPU
 ) -> Model:
     """The model of a folder with ``config.json``, ``tokenizer.json`` or ``tokenizer.model``, and each ``fold_<k>``.
 
@@ -141,6 +148,7 @@ def load_model_folder(
         classes=config.get("labels", HEAD_CLASSES),
         max_length=max_length or config.get("max_length", MAX_LENGTH),
         batch_size=batch_size,
+        device=device,
     )
 
 
@@ -166,11 +174,14 @@ def _read_head(storage: Storage, folder: str) -> tuple:
 
 
 @lru_cache(maxsize=8)
-def _onnx_session(uri: str, revision: str):
-    """``revision`` only keys the cache, so that a worker notices when the file was exported again."""
+def _onnx_session(path: str, provider: str, **provider_options: str):
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
     # Spark sets this variable to the cores that one task may use.
     options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", "1"))
-    return onnxruntime.InferenceSession(read_bytes(uri), options, providers=["CPUExecutionProvider"])
+    session = onnxruntime.InferenceSession(path, options, providers=[(provider, provider_options)])
+    # The runtime falls back to the CPU without an error, on which a job meant for GPUs would run for days.
+    if provider not in session.get_providers():
+        raise DeviceError(f"{provider} could not be started.")
+    return session

@@ -188,6 +188,8 @@ def _broadcast(model: Model) -> Broadcast:
     spark = SparkSession.active()
     context, shared = _broadcasts.get(model, (None, None))
     if context is not spark.sparkContext:
+        for checkpoint in model.checkpoints:
+            checkpoint.encoder.ship(spark)
         shared = spark.sparkContext.broadcast(model)
         _broadcasts[model] = spark.sparkContext, shared
     return shared

@@ -1,9 +1,11 @@
-"""Sending this package to the executors, so that it need not be installed there."""
+"""Sending this package and a model's files to the executors, so that neither need be installed there."""
 
+import hashlib
 import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterable
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -11,7 +13,7 @@ from pathlib import Path
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-_shipped_to = weakref.WeakSet()
+_shipped = weakref.WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -19,16 +21,37 @@ def ship_package(spark: SparkSession) -> None:
     """Make the package importable in the Python workers, once per Spark context."""
     context = spark.sparkContext
     with _lock:
-        if context in _shipped_to:
+        if __package__ in _shipped.setdefault(context, set()):
             return
-        # Spark serves the archive to the executors from the application's own folder, for as long as it runs.
-        name = f"{__package__}-{uuid.uuid4().hex}"
-        path = Path(SparkFiles.getRootDirectory(), name, f"{name}.zip")
-        path.parent.mkdir()
+        path = _served_path(f"{__package__}-{uuid.uuid4().hex}.zip")
         with zipfile.ZipFile(path, "w") as archive:
             _add_modules(archive, resources.files(__package__), __package__)
         context.addPyFile(str(path))
-        _shipped_to.add(context)
+        _shipped[context].add(__package__)
+
+
+def ship_file(spark: SparkSession, digest: str, chunks: Iterable[bytes]) -> None:
+    """Have each executor fetch the content with this SHA-256 once, for its tasks to open ``SparkFiles.get(digest)``."""
+    context, found = spark.sparkContext, hashlib.sha256()
+    with _lock:
+        if digest in _shipped.setdefault(context, set()):
+            return
+        path = _served_path(digest)
+        with path.open("wb") as file:
+            for chunk in chunks:
+                found.update(chunk)
+                file.write(chunk)
+        if found.hexdigest() != digest:
+            raise ValueError("A file of the model has changed since it was loaded. Load the model again.")
+        context.addFile(str(path))
+        _shipped[context].add(digest)
+
+
+def _served_path(name: str) -> Path:
+    """Spark serves files to the executors from the application's own folder, for as long as it runs."""
+    folder = Path(SparkFiles.getRootDirectory(), f"{__package__}-{uuid.uuid4().hex}")
+    folder.mkdir()
+    return folder / name
 
 
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:

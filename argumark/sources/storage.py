@@ -1,11 +1,15 @@
 """Small file operations on whatever file system a path belongs to."""
 
+import hashlib
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 4 << 20
+
 
 class Storage:
     """The Hadoop file system of ``root``, with the session's configuration and credentials."""
@@ -19,6 +23,10 @@ class Storage:
         """The absolute URI of ``path``, which means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def qualified(self, path: str) -> str:
+        """Like ``uri``, but without escapes, as Spark takes paths."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -35,6 +43,8 @@ class Storage:
 
     def holds(self, folder: str, suffix: str) -> bool:
         """Whether the first data file of ``folder``, which has files of one kind, ends in ``suffix``."""
+        if not self.exists(folder):
+            return False
         entries = self._system.listStatusIterator(self._path(folder))
         while entries.hasNext():
             name = entries.next().getPath().getName()
@@ -42,6 +52,13 @@ class Storage:
                 return name.endswith(suffix)
         return False
 
+    def read_bytes(self, path: str) -> bytes:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)
@@ -57,8 +74,19 @@ def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def read_bytes(uri: str) -> bytes:
-    """The content of one file, read from Python."""
+def read_chunks(uri: str) -> Iterator[bytes]:
+    """The content of one file, read from Python a few megabytes at a time."""
     system, path = task_file_system(uri)
     with system.open_input_stream(path, compression=None) as stream:
-        return stream.read()
+        yield from iter(lambda: stream.read(_CHUNK_BYTES), b"")
+
+
+def read_bytes(uri: str) -> bytes:
+    return b"".join(read_chunks(uri))
+
+
+def file_digest(uri: str) -> str:
+    digest = hashlib.sha256()
+    for chunk in read_chunks(uri):
+        digest.update(chunk)
+    return digest.hexdigest()
