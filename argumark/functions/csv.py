@@ -38,14 +38,20 @@ class _File(NamedTuple):
     bad_record_no: int | None = None
 
 
-def read_records(lines: Iterable[str]) -> Iterator[Record]:
-    """The header and then the records of a file, given as lines that keep their line ends."""
+def read_records(lines: Iterable[str], max_chars: int = sys.maxsize) -> Iterator[Record]:
+    """The header and then the records of a file, given as lines that keep their line ends.
+
+    A record is held whole, so one of more than ``max_chars`` characters is an ``OverflowError``.
+    """
     csv.field_size_limit(sys.maxsize)
     taken, exhausted = [], False
 
     def feed() -> Iterator[str]:
         nonlocal exhausted
+        n_chars = 0
         for number, line in enumerate(lines):
+            if (n_chars := len(line) + (n_chars if taken else 0)) > max_chars:
+                raise OverflowError(f"the record from line {number + 1 - len(taken)} exceeds {max_chars:,} characters")
             taken.append(line if number else line.removeprefix("\N{BYTE ORDER MARK}"))
             yield taken[-1]
         exhausted = True

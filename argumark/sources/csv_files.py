@@ -2,6 +2,7 @@
 
 Every file is read by its own header with the one parser of ``functions.csv``, and every record is accounted for.
 A quoted value may span lines, so one task streams through each file; deliver a large corpus as many files.
+A task holds only a batch of records at a time, and refuses one that is too large for that.
 """
 
 import io
@@ -26,6 +27,8 @@ from argumark.sources.storage import Storage, task_file_system
 # Standard CSV doubles its quotes and keeps outer white space; Spark's defaults do neither.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MAX_HEADERS = 1_000
+# A quote that is never closed makes the rest of its file one record, which takes some ten bytes per character.
+MAX_RECORD_CHARS = 64 << 20
 _RECORDS_PER_BATCH = 2_048
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -135,7 +138,7 @@ def _column_names(files: DataFrame) -> list[str]:
 
     def header_of(source: str, path: str) -> list[str]:
         with _open_file(source, path) as lines:
-            first = next(read_records(lines), None)
+            first = next(read_records(lines, MAX_RECORD_CHARS), None)
         return [] if first is None or first.open_quote else list(map(_printable, first.fields))
 
     @F.arrow_udf("array<string>")
@@ -158,7 +161,10 @@ def _records(
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         for file, *location in zip(*batch.to_pydict().values(), strict=True):
             with open_text(*location) as lines:
-                yield from ((file, *row) for row in _judge_records(lines, names, required))
+                try:
+                    yield from ((file, *row) for row in _judge_records(lines, names, required))
+                except OverflowError as error:
+                    raise CsvError(f"In file {file}, {error}. Is a quote left open?") from None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +178,7 @@ def _records(
 
 
 def _judge_records(lines: Iterable[str], names: Sequence[str], required: Sequence[str]) -> Iterator[tuple]:
-    for record_no, (fields, source, open_quote) in enumerate(read_records(lines)):
+    for record_no, (fields, source, open_quote) in enumerate(read_records(lines, MAX_RECORD_CHARS)):
         if open_quote:
             status = "open_quote"
         elif record_no == 0:
