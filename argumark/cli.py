@@ -136,8 +136,20 @@ def score_submissions(spark: SparkSession, args: Arguments) -> None:
 
 def follow_submissions(spark: SparkSession, args: Arguments) -> None:
     """Score typed essays as they arrive, exactly once across restarts."""
-    output, settings = Output(spark, args.output), StreamSettings(args.interval)
-    stream_submissions(args.source, _model(spark, args), output, args.stream_checkpoint, settings).awaitTermination()
+    model, settings = _model(spark, args), StreamSettings(args.interval)
+    stream_submissions(spark, args.source, model, args.output, args.stream_checkpoint, settings).awaitTermination()
+
+
+def segment_essays(spark: SparkSession, args: Arguments) -> None:
+    """Learn from hand-cut essays where discourses begin, and cut all essays into a CSV that is ready to score."""
+    segmentation.segment_essay_files(spark, args.discourses, args.essays, args.output)
+
+
+def cut_essays(spark: SparkSession, args: Arguments) -> None:
+    """Cut new essays with the models that segment-essays has saved."""
+    output, segmenters = Output(spark, args.output), segmentation.load_segmenters(Output(spark, args.segmenters))
+    files = folders.read_essay_files(spark, args.essays, output / "undecodable_essays")
+    segmentation.write_passages(segmentation.cut_essays(essays_from_files(files), segmenters), output)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from argumark.functions.text import separated, unify_line_ends, without_suffix
 from argumark.operators.ordering import BLOCK_BITS, collect_in_order
-from argumark.operators.skew import salted_join
+from argumark.operators.skew import bucketed_join, salted_join
 from argumark.schemas import ESSAY_SUFFIX
 
+_LARGE_ESSAY_ROWS = 1_000
+
 
 def essays_from_files(files: DataFrame) -> DataFrame:
     """``essay_id, essay_text, modified_at`` of each file named ``<essay_id>.txt``, with LF line ends."""
@@ -52,6 +54,11 @@ def attach_essays(discourses: DataFrame, essays: DataFrame, how: str = "left") -
     return salted_join(discourses, essays, ["essay_id"], "pos", how)
 
 
+def attach_stored_essays(discourses: DataFrame, essays: DataFrame, how: str = "left") -> DataFrame:
+    """``attach_essays`` for ``essays`` that are bucketed by their id. None is shuffled but those of very many rows."""
+    return bucketed_join(discourses, essays, "essay_id", how, _LARGE_ESSAY_ROWS)
+
+
 def attach_to_texts(discourses: DataFrame, essays: DataFrame, how: str = "inner") -> DataFrame:
     """``attach_essays`` for the rows ``with_text``. Filtering last keeps the search for large essays off the texts."""
     return with_text(attach_essays(in_essays(discourses), essays, how))

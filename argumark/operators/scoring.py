@@ -61,6 +61,11 @@ def scorable(discourses: DataFrame, essays: DataFrame, model: Model, *, keep: Se
     return attach_to_texts(discourses, essay_contexts(named_by(essays, discourses), model, keep=keep))
 
 
+def with_contexts(discourses: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
+    """Every discourse with the ``context`` of its essay; null if it has none."""
+    return attach_essays(discourses, essay_contexts(named_by(essays, discourses), model).select("essay_id", "context"))
+
+
 def with_scores(rows: DataFrame, model: Model) -> DataFrame:
     """Trade the ``context`` of each row for its three scores."""
     return with_fields(rows, inference.scores(model)).drop("context")
@@ -68,13 +73,12 @@ def with_scores(rows: DataFrame, model: Model) -> DataFrame:
 
 def score_discourses(discourses: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
     """Every discourse with its ``status`` (no_essay, no_text or scored) and its scores, null unless scored."""
-    rows = attach_essays(discourses, essay_contexts(named_by(essays, discourses), model).select("essay_id", "context"))
     status = (
         F.when(F.col("context").isNull(), "no_essay")
         .when(F.col("discourse_text").isNull(), "no_text")
         .otherwise("scored")
     )
-    return with_scores(rows.withColumn("status", status), model)
+    return with_scores(with_contexts(discourses, essays, model).withColumn("status", status), model)
 
 
 def score_with_fallback(discourses: DataFrame, essays: DataFrame, model: Model) -> DataFrame:
@@ -88,20 +92,25 @@ def score_with_fallback(discourses: DataFrame, essays: DataFrame, model: Model)
     return with_scores(attach_to_texts(discourses, append_tables(*kinds)), model)
 
 
-def score_nested(essays: DataFrame, key: Sequence[str], model: Model) -> DataFrame:
-    """Score essays that hold their ``essay_text`` and their ``entries``: one or more structs with a ``discourse_text``.
+def nested_contexts(essays: DataFrame, key: Sequence[str], model: Model) -> DataFrame:
+    """Flatten essays that hold their ``essay_text`` and their ``entries``: structs with a ``discourse_text``.
 
-    Gives one row per entry: the essay's other columns, the entry's fields and the scores. There is no join,
-    so streams can use it too. The entries of a long essay are spread over all tasks.
+    Gives one row per entry, or one of nulls for null entries: the essay's other columns, its ``context`` and the
+    entry's fields. There is no join, so streams can use it too. The entries of a long essay are spread over all tasks.
     """
     carried = [name for name in essays.columns if name not in ("essay_text", "entries")]
     runs = (
         with_fields(essays, inference.encoded_essay(model, "essay_text"))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(ENTRIES_PER_RUN))))
+        .withColumn("_start", F.explode_outer(F.sequence(F.lit(1), F.array_size("entries"), F.lit(ENTRIES_PER_RUN))))
         .select(*carried, "context", "_start", F.slice("entries", "_start", ENTRIES_PER_RUN).alias("entries"))
         .repartition(tasks_for(essays), *key, "_start")
     )
-    return with_scores(runs.select(*carried, "context", F.inline_outer("entries")), model)
+    return runs.select(*carried, "context", F.inline_outer("entries"))
+
+
+def score_nested(essays: DataFrame, key: Sequence[str], model: Model) -> DataFrame:
+    """The rows of ``nested_contexts`` with their scores."""
+    return with_scores(nested_contexts(essays, key, model), model)
 
 
 def score_documents(documents: DataFrame, model: Model) -> DataFrame:

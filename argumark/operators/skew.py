@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from argumark.session import tasks_for
+from argumark.sources.bucketed import MAX_LISTED_KEYS
 
 TASK = "_task"
 # The list of hot keys has this many places per task. A key that misses it is as small a fraction of a task.
@@ -58,6 +59,23 @@ def salted_join(
     return left.join(right.hint("merge"), [*keys, TASK], how).drop(TASK)
 
 
+def bucketed_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, rows_per_task: int) -> DataFrame:
+    """Like ``salted_join``, for a ``lookup`` that is bucketed by ``key`` and stays where it is.
+
+    ``rows`` go to the lookup's buckets. Those of the most frequent keys with more than ``rows_per_task`` are salted
+    instead, and only these keys' lookup rows are read a second time, from their own buckets, and copied to them.
+    """
+    frequent = rows.groupBy(key).count().where(F.col("count") > rows_per_task)
+    hot_keys = [value for value, _ in frequent.orderBy(F.desc("count"), key).take(MAX_LISTED_KEYS)]
+    if not hot_keys:
+        return rows.join(lookup.hint("merge"), key, how)
+    is_listed = F.col(key).isin([value for value in hot_keys if value is not None])
+    is_hot = F.when(F.col(key).isNull(), None in hot_keys).otherwise(is_listed)
+    hot_rows = rows.where(is_hot).withColumn("_row", F.xxhash64("*"))
+    salted = salted_join(hot_rows, lookup.where(is_listed), [key], "_row", how).drop("_row")
+    return rows.where(~is_hot).join(lookup.hint("merge"), key, how).unionByName(salted)
+
+
 def spread_over_cores(table: DataFrame, key: str) -> DataFrame:
     """Shuffle a freshly read table by its unique ``key`` if its few row groups would leave most cores idle."""
     cores = table.sparkSession.sparkContext.defaultParallelism

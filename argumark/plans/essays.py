@@ -1,7 +1,5 @@
 """Jobs that keep essay texts: importing them, rebuilding lost ones, and storing those that users send in."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from argumark.operators.essays import (
     attach_essays,
     essays_from_files,
     missing_essays,
+    named_by,
     orphans,
     with_text,
 )
@@ -18,19 +17,41 @@ from argumark.operators.ordering import last_per_key
 from argumark.operators.submissions import parse_submissions, submission_essays, without_redeliveries
 from argumark.operators.uploads import DEFAULT_RULES, UploadRules, upload_essays, validate_uploads
 from argumark.schemas import ESSAY_SUFFIX, SEPARATOR
-from argumark.session import materialize
-from argumark.sources.bucketed import BucketedTable
+from argumark.session import materialize, tasks_for
+from argumark.sources.bucketed import BucketedTable, bucketed_table, stored_buckets
 from argumark.sources.folders import write_text_files
 from argumark.sources.outputs import Output
 
-ESSAY_WRITES = "essay_id string, essay_text string, origin string, origin_id bigint, received_at timestamp"
+_ESSAYS = "essay_id string, essay_text string, n_chars bigint, modified_at timestamp"
+_WRITES = "essay_id string, origin string, origin_id bigint"
+_VERSIONS = f"{_WRITES}, essay_text string, received_at timestamp"
+# On a tie an upload wins, as it sorts last, and then the greater id.
+_WRITE_ORDER = ("received_at", "origin", "origin_id")
+
+
+def import_essay_files(files: DataFrame, output: Output) -> BucketedTable:
+    """Turn many small essay files into the one table ``essays``, bucketed by id, with a bucket per task's worth.
+
+    This is the only time that the essays are shuffled; see ``read_stored_essays``.
+    """
+    essays = essays_from_files(files).withColumn("n_chars", F.length("essay_text").cast("long"))
+
+    def table_in(folder: str) -> BucketedTable:
+        return bucketed_table(output.spark, f"{folder}/texts", "essay_id", _ESSAYS, tasks_for(files))
 
+    return table_in((output / "essays").commit(lambda folder: table_in(folder).append(essays)))
 
-def import_essay_files(files: DataFrame, output: Output) -> DataFrame:
-    """Turn many small essay files into the one table ``essays``, which later jobs read far faster."""
-    n_chars = F.length("essay_text").cast("long").alias("n_chars")
-    essays = essays_from_files(files).select("essay_id", "essay_text", n_chars, "modified_at")
-    return (output / "essays").replace(essays)
+
+def read_stored_essays(discourses: DataFrame, folder: str) -> DataFrame | None:
+    """The essays that ``discourses`` need, if ``folder`` is a version of imported essays or holds an essay store.
+
+    A join or grouping by ``essay_id`` leaves them unshuffled, and for a few essays only their buckets are read.
+    """
+    spark, path = discourses.sparkSession, f"{folder}/texts"
+    if not stored_buckets(spark, path):
+        return None
+    essays = bucketed_table(spark, path, "essay_id").read(discourses)
+    return _last_versions(essays) if "received_at" in essays.columns else essays
 
 
 def export_essays(essays: DataFrame, output: Output, *, full: bool = True) -> str:
@@ -69,35 +90,46 @@ def build_model_text(discourses: DataFrame, essays: DataFrame, output: Output, s
 
 
 def upsert_essay_store(
-    submissions: DataFrame, uploads: DataFrame, output: Output, rules: UploadRules = DEFAULT_RULES, buckets: int = 64
+    submissions: DataFrame,
+    uploads: DataFrame,
+    output: Output,
+    rules: UploadRules = DEFAULT_RULES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Load the essays of valid submissions and accepted uploads into ``store``, and return ``read_essay_store``.
 
-    The store only collects writes, so loads may come in any order, overlap, stop or be repeated. A load reads back
-    just the buckets of its own essays, and adds the current text of just those essays to ``essay_files``.
+    The store only collects each load's writes and last texts, so loads may come in any order, overlap, stop or be
+    repeated. A load shuffles no stored text, and adds the current text of just its own essays to ``essay_files``.
     """
 
-    def writes(essays: DataFrame, origin: str) -> DataFrame:
+    def written(essays: DataFrame, origin: str) -> DataFrame:
         origin_id = F.col(f"{origin}_id").alias("origin_id")
         return essays.select("essay_id", "essay_text", F.lit(origin).alias("origin"), origin_id, "received_at")
 
-    typed = writes(submission_essays(parse_submissions(without_redeliveries(submissions))), "submission")
-    uploaded = writes(upload_essays(validate_uploads(uploads, rules)), "upload")
-    loaded, store = materialize(typed.union(uploaded)), replace(_store(output), buckets=buckets)
-    store.append(loaded)
-    export_essays(_last_writes(store.read(matching=loaded)), output / "essay_files", full=False)
+    typed = written(submission_essays(parse_submissions(without_redeliveries(submissions))), "submission")
+    loaded = materialize(typed.union(written(upload_essays(validate_uploads(uploads, rules)), "upload")))
+    texts, writes = _store(output, buckets or tasks_for(loaded))
+    texts.append(_last_versions(loaded))
+    writes.append(loaded)
+    export_essays(_last_versions(named_by(texts.read(loaded), loaded)), output / "essay_files", full=False)
     return read_essay_store(output)
 
 
 def read_essay_store(output: Output) -> DataFrame:
-    """Each essay's last write and its ``n_writes``. On a tie an upload wins, as it sorts last, then the greater id."""
-    return _last_writes(_store(output).read())
-
-
-def _store(output: Output) -> BucketedTable:
-    return BucketedTable(output.spark, f"{output.path}/store", ESSAY_WRITES, "essay_id")
+    """Each essay's last write and its ``n_writes``. On a tie an upload wins, and then the greater id."""
+    texts, writes = _store(output)
+    counts = writes.read().distinct().groupBy("essay_id").agg(F.count("*").alias("n_writes"))
+    current = _last_versions(texts.read()).join(counts.hint("merge"), "essay_id")
+    return current.select("essay_id", "essay_text", "origin", "origin_id", "received_at", "n_writes")
+
+
+def _store(output: Output, buckets: int | None = None) -> tuple[BucketedTable, BucketedTable]:
+    """The writes are bucketed by their own id, which spreads those of a busy essay."""
+    return (
+        bucketed_table(output.spark, f"{output.path}/store/texts", "essay_id", _VERSIONS, buckets),
+        bucketed_table(output.spark, f"{output.path}/store/writes", "origin_id", _WRITES, buckets),
+    )
 
 
-def _last_writes(writes: DataFrame) -> DataFrame:
-    once = writes.dropDuplicates(["essay_id", "origin", "origin_id"])
-    return last_per_key(once, ["essay_id"], ["received_at", "origin", "origin_id"], F.count("*").alias("n_writes"))
+def _last_versions(versions: DataFrame) -> DataFrame:
+    return last_per_key(versions, ["essay_id"], _WRITE_ORDER)

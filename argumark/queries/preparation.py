@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from argumark.operators import identifiers, templates
-from argumark.operators.essays import assemble_essays, attach_essays, essay_manifest
+from argumark.operators.essays import assemble_essays, attach_stored_essays, essay_manifest
 from argumark.plans import essays, exports, ingest
 from argumark.queries.data import DataFolder
 from argumark.schemas import DISCOURSE_COLUMNS, LABEL
@@ -19,14 +19,16 @@ def ingest_corpus_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_essay_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The essay files as one essay table."""
+    """The essay files as one essay table, bucketed by id."""
     data = DataFolder(spark, data_dir)
-    return essays.import_essay_files(data["essay_files"], data.output())
+    return essays.import_essay_files(data["essay_files"], data.output()).read()
 
 
 def attach_essay_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each discourse with the whole text of its essay; null where there is none."""
-    attached = attach_essays(*DataFolder(spark, data_dir).corpus())
+    """Each discourse with the whole text of its essay from the imported table; null where there is none."""
+    data = DataFolder(spark, data_dir)
+    imported, discourses = essays.import_essay_files(data["essay_files"], data.output()), data["discourses"]
+    attached = attach_stored_essays(discourses, imported.read(discourses))
     return attached.select("pos", *DISCOURSE_COLUMNS, "essay_text")
 
 

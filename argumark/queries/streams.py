@@ -6,64 +6,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from argumark.queries.data import DataFolder
-from argumark.sources.outputs import Output
+from argumark.session import scratch_folder
 from argumark.streaming import corpus, results, sessions, submissions, uploads
+from argumark.streaming.runner import StreamChain
 
 
 def stream_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed essays scored as they arrive, exactly once."""
     data = DataFolder(spark, data_dir)
-    output = _drain(data, submissions.stream_submissions, data.source("submissions"), data.first_fold())
-    return submissions.read_scored_entries(output)
+    folder = _drain(data, submissions.stream_submissions, data.source("submissions"), data.first_fold())
+    return submissions.read_scored_entries(spark, folder)
 
 
 def stream_latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of each typed essay's latest revision."""
     data = DataFolder(spark, data_dir)
-    output = _drain(data, submissions.stream_latest_submissions, data.source("submissions"), data.first_fold())
-    return submissions.read_latest_submissions(output)
+    folder = _drain(data, submissions.stream_latest_submissions, data.source("submissions"), data.first_fold())
+    return submissions.read_latest_submissions(spark, folder)
 
 
 def stream_hourly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and ratings of typed essays per hour and discourse type."""
     data = DataFolder(spark, data_dir)
-    output = _drain(data, submissions.stream_hourly_scores, data.source("submissions"), data.first_fold())
-    return submissions.read_hourly_scores(output)
+    folder = _drain(data, submissions.stream_hourly_scores, data.source("submissions"), data.first_fold())
+    return submissions.read_hourly_scores(spark, folder)
 
 
 def stream_revision_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed essay's submissions grouped into sittings."""
     data = DataFolder(spark, data_dir)
-    return sessions.read_revision_sessions(_drain(data, sessions.stream_revision_sessions, data.source("submissions")))
+    folder = _drain(data, sessions.stream_revision_sessions, data.source("submissions"))
+    return sessions.read_revision_sessions(spark, folder)
 
 
 def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of uploads that were validated and scored as they arrived."""
     data = DataFolder(spark, data_dir)
-    return uploads.read_ledger(_drain(data, uploads.stream_uploads, data.source("uploads"), data.first_fold()))
+    folder = _drain(data, uploads.stream_uploads, data.source("uploads"), data.first_fold())
+    return uploads.read_ledger(spark, folder)
 
 
 def stream_result_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each essay's current result file, merged as the files are written."""
     data = DataFolder(spark, data_dir)
-    return results.read_current_records(_drain(data, results.stream_result_upserts, data.source("result_files")))
+    folder = _drain(data, results.stream_result_upserts, data.source("result_files"))
+    return results.read_current_records(spark, folder)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the corpus each run has finished, hour by hour."""
     data = DataFolder(spark, data_dir)
-    output = _drain(data, results.stream_run_progress, data.source("result_files"), data["discourses"])
-    return results.read_run_progress(output)
+    folder = _drain(data, results.stream_run_progress, data.source("result_files"), data["discourses"])
+    return results.read_run_progress(spark, folder)
 
 
 def stream_corpus_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus scored while its discourses and essay files arrive."""
     data = DataFolder(spark, data_dir)
     sources = data.source("discourses"), data.source("essay_files")
-    return corpus.read_corpus_scores(_drain(data, corpus.stream_corpus_scoring, *sources, data.first_fold()))
+    folder = _drain(data, corpus.stream_corpus_scoring, *sources, data.first_fold())
+    return corpus.read_corpus_scores(spark, folder)
 
 
-def _drain(data: DataFolder, job: Callable[..., StreamingQuery], *inputs: object) -> Output:
-    output = data.output()
-    job(*inputs, output, (output / "checkpoint").path).awaitTermination()
-    return output
+def _drain(data: DataFolder, job: Callable[..., StreamingQuery | StreamChain], *inputs: object) -> str:
+    folder = scratch_folder(data.spark, "stream")
+    job(data.spark, *inputs, folder, f"{folder}/checkpoint").awaitTermination()
+    return folder

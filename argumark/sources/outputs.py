@@ -7,7 +7,7 @@ Every write goes to a new folder, which counts only once it holds ``_SUCCESS``::
     predictions/20300102-093000-000000-part    adds to what is there
 
 So a job that stops midway leaves the earlier content as it was, and can simply be run again. A folder is named
-after the UTC time of its write or after a stream's batch, so a write never looks at the earlier ones.
+after the UTC time of its write, so a write never looks at the earlier ones.
 An output has one writer at a time. Clearing superseded folders is left to a retention policy.
 """
 
@@ -15,7 +15,6 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,19 +24,15 @@ from argumark.sources.storage import Storage
 _MARKER = "_SUCCESS"
 # Tells an output from a plain folder of files, without listing either.
 _SIGN = "_VERSIONED"
-_VERSION_NAME = re.compile(r"([0-9-]+|batch-.+)-(full|part)")
+_VERSION_NAME = re.compile(r"[0-9-]+-(full|part)")
 
 
 @dataclass(frozen=True)
 class Output:
-    """A versioned dataset at ``path``; ``output / "name"`` is the dataset in a subfolder.
-
-    With a ``batch`` label, a write that this batch has already committed is skipped, as a replay requires.
-    """
+    """A versioned dataset at ``path``; ``output / "name"`` is the dataset in a subfolder."""
 
     spark: SparkSession
     path: str
-    batch: str | None = None
 
     def __truediv__(self, name: str) -> "Output":
         return replace(self, path=f"{self.path}/{name}")
@@ -45,13 +40,7 @@ class Output:
     def commit(self, write: Callable[[str], None], *, full: bool = True) -> str:
         """Have ``write`` fill a new version's folder, publish it and return the folder."""
         storage = Storage(self.spark, self.path)
-        for attempt in count(1):
-            label = f"batch-{self.batch}-{attempt}" if self.batch else f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
-            folder = f"{self.path}/{label}-{'full' if full else 'part'}"
-            if not storage.exists(folder):
-                break
-            if self.batch and storage.exists(f"{folder}/{_MARKER}"):
-                return folder
+        folder = f"{self.path}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{'full' if full else 'part'}"
         write(folder)
         for marker in (f"{self.path}/{_SIGN}", f"{folder}/{_MARKER}"):
             if not storage.exists(marker):

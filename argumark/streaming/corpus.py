@@ -2,23 +2,24 @@
 
 Either may come first, by any margin. A stream-stream join would therefore keep every discourse in its state for
 ever, and all of one essay in one task. Here only the essays and the discourses that come early are kept, in two
-tables of which a batch reads just the buckets of its own essays.
+bucketed tables, of which a small batch reads just the buckets of its own essays.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from argumark.models.model import Model
-from argumark.operators.essays import attach_essays, essays_from_files, with_text
+from argumark.operators.essays import attach_essays, essays_from_files, named_by, with_text
 from argumark.operators.ordering import last_per_key
 from argumark.operators.scoring import essay_contexts, with_scores
 from argumark.operators.templates import append_tables
-from argumark.schemas import SCORE_FIELDS, SCORES
+from argumark.schemas import SCORE_FIELDS
 from argumark.session import materialize
-from argumark.sources.bucketed import BucketedTable
-from argumark.sources.outputs import Output
-from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, start
+from argumark.sources.bucketed import BucketedTable, bucketed_table
+from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, for_each_batch
 
 _ROW = ("pos", "essay_id", "discourse_id", "discourse_text")
 _EARLY = "pos bigint, essay_id string, discourse_id string, discourse_text string, batch string"
@@ -26,11 +27,18 @@ _SCORED = f"pos bigint, essay_id string, discourse_id string, {SCORE_FIELDS}"
 _CONTEXTS = "essay_id string, context binary, batch string"
 
 
+class _Tables(NamedTuple):
+    early: BucketedTable
+    known: BucketedTable
+    scores: BucketedTable
+
+
 def stream_corpus_scoring(
+    spark: SparkSession,
     discourse_source: str,
     essay_source: str,
     model: Model,
-    output: Output,
+    folder: str,
     checkpoint: str,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
@@ -39,48 +47,51 @@ def stream_corpus_scoring(
     The sources receive files in the layouts of the ``discourses`` and ``essay_files`` tables. An essay that is
     delivered again in a later batch is ignored. Essays are kept tokenized, so a restart must use the same tokenizer.
     """
-    discourses = with_text(follow(output.spark, discourse_source, "discourses", settings))
-    essays = essays_from_files(follow(output.spark, essay_source, "essay_files", settings))
+    discourses = with_text(follow(spark, discourse_source, "discourses", settings))
+    essays = essays_from_files(follow(spark, essay_source, "essay_files", settings))
     contexts = essay_contexts(essays, model, keep=["modified_at"]).select("essay_id", "context", "modified_at")
+    tables = _open_tables(spark, folder, settings.buckets)
 
-    def handle(arrivals: DataFrame, output: Output) -> None:
-        is_essay = F.col("pos").isNull()
+    def handle(batch: DataFrame, label: str) -> None:
+        arrivals, is_essay = materialize(batch), F.col("pos").isNull()
         files = arrivals.where(is_essay).select(*contexts.columns)
         delivered = last_per_key(files, ["essay_id"], ["modified_at", "context"]).drop("modified_at")
-        _match(arrivals.where(~is_essay).select(*_ROW), delivered, model, output, settings.buckets)
+        _match(arrivals.where(~is_essay).select(*_ROW), delivered, label, model, tables)
 
-    return start(append_tables(discourses.select(*_ROW), contexts), handle, output, checkpoint, settings)
+    return for_each_batch(append_tables(discourses.select(*_ROW), contexts), handle, checkpoint, settings)
 
 
-def read_corpus_scores(output: Output) -> DataFrame:
-    return (output / "scores").read(_SCORED)
+def read_corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per scored discourse. The table is bucketed by ``pos``, so dropping a replay's rows shuffles nothing."""
+    return _open_tables(spark, folder).scores.read().dropDuplicates(["pos"])
 
 
-def read_waiting(output: Output) -> DataFrame:
+def read_waiting(spark: SparkSession, folder: str) -> DataFrame:
     """The discourses whose essay file has not arrived yet."""
-    early, known = _tables(output, DEFAULT_SETTINGS.buckets)
-    return early.read().join(known.read(), "essay_id", "left_anti").select(*_ROW).distinct()
+    early, known, _ = _open_tables(spark, folder)
+    return attach_essays(early.read(), known.read().select("essay_id"), "left_anti").select(*_ROW).distinct()
 
 
-def _tables(output: Output, buckets: int) -> tuple[BucketedTable, BucketedTable]:
-    return (
-        BucketedTable(output.spark, f"{output.path}/early", _EARLY, "essay_id", buckets),
-        BucketedTable(output.spark, f"{output.path}/contexts", _CONTEXTS, "essay_id", buckets),
+def _open_tables(spark: SparkSession, folder: str, buckets: int | None = None) -> _Tables:
+    return _Tables(
+        bucketed_table(spark, f"{folder}/early", "essay_id", _EARLY, buckets),
+        bucketed_table(spark, f"{folder}/contexts", "essay_id", _CONTEXTS, buckets),
+        bucketed_table(spark, f"{folder}/scores", "pos", _SCORED, buckets),
     )
 
 
-def _match(new_rows: DataFrame, delivered: DataFrame, model: Model, output: Output, buckets: int) -> None:
+def _match(new_rows: DataFrame, delivered: DataFrame, label: str, model: Model, tables: _Tables) -> None:
     """Score a batch's discourses whose essay is known, and the earlier ones that its essays release.
 
     Stored rows carry their batch's label, so a replay leaves out what its first attempt wrote and decides alike.
     """
-    early, known = _tables(output, buckets)
-    label, is_new = F.lit(output.batch), F.col("batch") == output.batch
-    named = new_rows.select("essay_id").union(delivered.select("essay_id"))
-    either = known.read(named).where(~is_new).unionByName(delivered.withColumn("batch", label))
+    is_new, named = F.col("batch") == label, new_rows.select("essay_id").union(delivered.select("essay_id"))
+    earlier = named_by(tables.known.read(named), named).where(~is_new)
+    either = earlier.unionByName(delivered.withColumn("batch", F.lit(label)))
     contexts = materialize(last_per_key(either, ["essay_id"], [~is_new]))
-    released = early.read(contexts.where(is_new)).where(~is_new).select(*_ROW).distinct()
-    scored = with_scores(attach_essays(released.union(new_rows), contexts.drop("batch"), "inner"), model)
-    (output / "scores").append(scored.select("pos", "essay_id", "discourse_id", *SCORES))
-    known.append(contexts.where(is_new))
-    early.append(attach_essays(new_rows, contexts, "left_anti").withColumn("batch", label))
+    arrived = contexts.where(is_new)
+    released = attach_essays(tables.early.read(arrived).where(~is_new), arrived.select("essay_id"), "left_semi")
+    due = released.select(*_ROW).distinct().union(new_rows)
+    tables.scores.append(with_scores(attach_essays(due, contexts.drop("batch"), "inner"), model))
+    tables.known.append(arrived)
+    tables.early.append(attach_essays(new_rows, contexts, "left_anti").withColumn("batch", F.lit(label)))

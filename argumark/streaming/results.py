@@ -3,19 +3,19 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from argumark.functions.times import utc_hour
 from argumark.operators import results
+from argumark.operators.csv_content import well_formed
 from argumark.operators.essays import essay_manifest
 from argumark.operators.ordering import last_per_key
-from argumark.schemas import SCORES
+from argumark.schemas import SCORES, TABLES
 from argumark.session import materialize
-from argumark.sources.outputs import Output
-from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, start
+from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, append_rows, follow, log_changes, read_rows
 
 _CURRENT_FILES = (
     "essay_id string, run_id bigint, write_id bigint, written_at timestamp, "
@@ -24,30 +24,39 @@ _CURRENT_FILES = (
 )
 # An essay is counted (+1) or no longer counted (-1) at a time, in microseconds.
 _CORRECTIONS = "run_id bigint, n_rows bigint, at bigint, sign bigint"
-_PROGRESS = "run_id bigint, hour_start timestamp, n_essays bigint, n_rows bigint"
+_PROGRESS = "batch string, run_id bigint, hour_start timestamp, n_essays bigint, n_rows bigint"
+_CORPUS_SIZES = "started_at timestamp, n_essays bigint"
+_MALFORMED = f"{TABLES['result_files']}, problem string, bad_record_no bigint"
 
 
 def stream_result_upserts(
-    source: str, output: Output, checkpoint: str, settings: StreamSettings = DEFAULT_SETTINGS
+    spark: SparkSession, source: str, folder: str, checkpoint: str, settings: StreamSettings = DEFAULT_SETTINGS
 ) -> StreamingQuery:
-    """Keep each essay's latest well-formed file, for ``read_current_records``. Malformed ones go to ``quarantine``."""
+    """Take each essay's files exactly once, for ``read_current_records`` or else ``read_malformed_files``."""
+    parsed = results.parse_result_files(follow(spark, source, "result_files", settings))
+    outcome = F.when(~well_formed(), "quarantine").when(F.col("essay_id").isNotNull(), "results")
+    files = parsed.withColumn("outcome", outcome).dropna(subset="outcome")
+    return append_rows(files, f"{folder}/files", checkpoint, settings)
 
-    def handle(parsed: DataFrame, output: Output) -> None:
-        (output / "quarantine").append(results.malformed_results(parsed))
-        (output / "current").append(results.latest_results(parsed))
 
-    files = follow(output.spark, source, "result_files", settings)
-    return start(results.parse_result_files(files), handle, output, checkpoint, settings)
+def read_malformed_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_rows(spark, f"{folder}/files", _MALFORMED, "quarantine")
 
 
-def read_current_records(output: Output) -> DataFrame:
-    files = last_per_key((output / "current").read(_CURRENT_FILES), ["essay_id"], results.WRITE_ORDER)
-    records = results.result_records(files)
+def read_current_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of each essay's latest well-formed file."""
+    files = read_rows(spark, f"{folder}/files", _CURRENT_FILES, "results")
+    records = results.result_records(last_per_key(files, ["essay_id"], results.WRITE_ORDER))
     return records.select("essay_id", "record_no", "write_id", "run_id", "discourse_id", *SCORES)
 
 
 def stream_run_progress(
-    source: str, discourses: DataFrame, output: Output, checkpoint: str, settings: StreamSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str,
+    discourses: DataFrame,
+    folder: str,
+    checkpoint: str,
+    settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
     """Keep, for ``read_run_progress``, how many essays each run finished in each UTC hour and how many remain.
 
@@ -56,14 +65,15 @@ def stream_run_progress(
     per run and essay, and a batch appends only its changes per hour.
     """
     sizes = materialize(essay_manifest(discourses).select("essay_id", "n_rows"))
-    (output / "corpus").replace(sizes.select(F.count("*").alias("n_essays")))
+    size = sizes.select(F.current_timestamp().alias("started_at"), F.count("*").alias("n_essays"))
+    size.write.parquet(f"{folder}/corpus", mode="append")
 
-    def handle(corrections: DataFrame, output: Output) -> None:
+    def per_hour(corrections: DataFrame) -> DataFrame:
         hours = corrections.groupBy("run_id", utc_hour(F.timestamp_micros("at")).alias("hour_start"))
         changes = F.sum("sign").alias("n_essays"), F.sum(F.col("sign") * F.col("n_rows")).alias("n_rows")
-        (output / "progress").append(hours.agg(*changes))
+        return hours.agg(*changes)
 
-    files = results.essay_results(results.parse_result_files(follow(output.spark, source, "result_files", settings)))
+    files = results.essay_results(results.parse_result_files(follow(spark, source, "result_files", settings)))
     corrections = (
         files.where(results.all_complete())
         .withColumns({"at": F.unix_micros("written_at"), "n_rows": F.size("records").cast("long")})
@@ -72,16 +82,16 @@ def stream_run_progress(
         .groupBy("run_id", "essay_id", "n_rows")
         .applyInPandasWithState(_correct_finish, _CORRECTIONS, "at bigint", "update", GroupStateTimeout.NoTimeout)
     )
-    return start(corrections, handle, output, checkpoint, settings)
+    return log_changes(corrections, per_hour, f"{folder}/progress", checkpoint, settings)
 
 
-def read_run_progress(output: Output) -> DataFrame:
+def read_run_progress(spark: SparkSession, folder: str) -> DataFrame:
     """``run_id, hour_start, n_essays, n_rows, essays_left`` for each hour in which a run finished an essay."""
-    in_corpus = (output / "corpus").read("n_essays bigint").scalar()
+    in_corpus = read_rows(spark, f"{folder}/corpus", _CORPUS_SIZES).agg(F.max_by("n_essays", "started_at")).scalar()
     so_far = F.sum("n_essays").over(Window.partitionBy("run_id").orderBy("hour_start"))
     return (
-        (output / "progress")
-        .read(_PROGRESS)
+        read_rows(spark, f"{folder}/progress", _PROGRESS)
+        .distinct()
         .groupBy("run_id", "hour_start")
         .agg(F.sum("n_essays").alias("n_essays"), F.sum("n_rows").alias("n_rows"))
         .where(F.col("n_essays") > 0)

@@ -1,72 +1,127 @@
-"""What all streaming jobs share: how files are followed and how micro-batches are committed."""
+"""What all streaming jobs share: how files are followed, and how results are kept.
+
+Rows that are only ever added go to Spark's file sink, whose commit log shows each micro-batch whole and once. Results
+that later input can change are kept as a log of changes in plain Parquet. A batch that is replayed after a stop may
+add its changes again, so such a log is read in a way that a repeated row does not affect.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from argumark.schemas import TABLES
 from argumark.session import task_count
-from argumark.sources.outputs import Output
+from argumark.sources.storage import Storage
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # By default Spark passes over a file that is a week older than the newest one, as those of a backfill are.
 _ANY_AGE = "36500d"
+_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
 class StreamSettings:
     """Without an ``interval``, such as ``"1 minute"``, a job works off the files that are there and stops.
 
-    Tables in which a job looks keys up have this many ``buckets``, which must stay the same across restarts.
+    New tables in which a job looks keys up get this many ``buckets``, by default one per task.
     """
 
     interval: str | None = None
     max_batch_bytes: int = 64 << 30
     file_format: str = "parquet"
-    buckets: int = 64
+    buckets: int | None = None
 
 
 DEFAULT_SETTINGS = StreamSettings()
 
 
+@dataclass(frozen=True)
+class StreamChain:
+    """Streams of which each follows the table of the one before. They are awaited and stopped like one."""
+
+    queries: tuple[StreamingQuery, ...]
+
+    def awaitTermination(self) -> None:
+        """Wait for all to end. If one fails, stop the others and raise its error."""
+        try:
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 def follow(spark: SparkSession, source: str, table: str, settings: StreamSettings) -> DataFrame:
     """The files that arrive at ``source``, read with the schema of ``table``, however old they are."""
     reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", settings.max_batch_bytes)
     return reader.option("maxFileAge", _ANY_AGE).format(settings.file_format).load(source)
 
 
-def start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, Output], None],
-    output: Output,
-    checkpoint: str,
-    settings: StreamSettings,
-) -> StreamingQuery:
-    """Call ``handle`` with the new or changed rows of each micro-batch and with ``output`` labelled for that batch.
+def follow_commits(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows that ``append_rows`` commits to ``table``. Those of one commit come in one batch."""
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE).parquet(table)
 
-    Spark replays a batch that was interrupted; the label makes the replay skip the writes that had been committed.
+
+def append_rows(stream: DataFrame, table: str, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
+    """Add each row to ``table`` exactly once, in the folder of its ``outcome``. One commit covers all outcomes.
+
+    The sink would take the batches of a new checkpoint for replays and drop them, so that is an error.
     """
+    spark = stream.sparkSession
+    has_commits = Storage(spark, table).holds(f"{table}/_spark_metadata", "")
+    if has_commits and not Storage(spark, checkpoint).holds(f"{checkpoint}/offsets", ""):
+        raise ValueError(f"{table} was written under another checkpoint. Give that one, or a new output folder.")
+    writer = stream.writeStream.format("parquet").option("path", table).partitionBy("outcome")
+    return _start(spark, writer, checkpoint, settings)
+
+
+def log_changes(
+    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Add what ``reduce`` makes of each batch's new or changed rows to ``table``, with the label of the ``batch``."""
+
+    def handle(rows: DataFrame, label: str) -> None:
+        reduce(rows).withColumn("batch", F.lit(label)).write.parquet(table, mode="append")
+
+    return for_each_batch(stream, handle, checkpoint, settings)
+
+
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Call ``handle`` with the new or changed rows of each micro-batch, and with a label that its replay shares."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
-            # Stateful steps commit their state only when the batch is computed, even if no write needs it.
-            batch.count()
-            handle(batch, replace(output, batch=f"{query_id}-{batch_id:09d}"))
-        finally:
-            batch.unpersist()
+        handle(batch, f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    return _start(stream.sparkSession, writer, checkpoint, settings)
+
+
+def read_rows(spark: SparkSession, table: str, schema: str, outcome: str | None = None) -> DataFrame:
+    """The columns of ``schema`` that a stream has written to ``table`` so far; of one ``outcome`` only, if given."""
+    if not Storage(spark, table).exists(table):
+        return spark.createDataFrame([], schema).limit(0)
+    if outcome is None:
+        return spark.read.schema(schema).parquet(table)
+    rows = spark.read.schema(f"{schema}, outcome string").parquet(table)
+    return rows.where(F.col("outcome") == outcome).drop("outcome")
+
 
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: StreamSettings) -> StreamingQuery:
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     # No input is ever too late for these jobs, so their state never expires and does not belong on the heap.
-    defaults = {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": str(task_count(stream.sparkSession))}
-    with _with_defaults(stream.sparkSession, defaults):
-        return writer.trigger(**trigger).start()
+    with _with_defaults(spark, {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager

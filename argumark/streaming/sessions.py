@@ -5,14 +5,13 @@ extend a session or join two, so each batch appends the sessions of its own subm
 meet. A batch neither reads nor rewrites what came before it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from argumark.functions.times import MINUTE_MICROS, period_start
 from argumark.operators.submissions import parse_submissions, valid, without_redeliveries
-from argumark.sources.outputs import Output
-from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, start
+from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, log_changes, read_rows
 
 _SESSION_COLUMNS = ("essay_id", "started_at", "ended_at", "n_submissions", "last_submission_id")
 # A submission up to ``open_until``, in microseconds, would continue the session.
@@ -23,21 +22,25 @@ _SESSIONS = (
 
 
 def stream_revision_sessions(
-    source: str, output: Output, checkpoint: str, settings: StreamSettings = DEFAULT_SETTINGS, gap_minutes: int = 30
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    checkpoint: str,
+    settings: StreamSettings = DEFAULT_SETTINGS,
+    gap_minutes: int = 30,
 ) -> StreamingQuery:
     """Keep the sessions for ``read_revision_sessions``. A pause of more than ``gap_minutes`` starts a new one."""
-    gap = gap_minutes * MINUTE_MICROS
 
-    def handle(submissions: DataFrame, output: Output) -> None:
-        (output / "sessions").append(_merge_spans(_spans(submissions, gap)))
+    def sessions_of(submissions: DataFrame) -> DataFrame:
+        return _merge_spans(_spans(submissions, gap_minutes * MINUTE_MICROS))
 
-    parsed = parse_submissions(follow(output.spark, source, "submissions", settings))
+    parsed = parse_submissions(follow(spark, source, "submissions", settings))
     submissions = without_redeliveries(parsed.where(valid()).select("submission_id", "essay_id", "received_at"))
-    return start(submissions, handle, output, checkpoint, settings)
+    return log_changes(submissions, sessions_of, f"{folder}/sessions", checkpoint, settings)
 
 
-def read_revision_sessions(output: Output) -> DataFrame:
-    return _merge_spans((output / "sessions").read(_SESSIONS)).select(*_SESSION_COLUMNS)
+def read_revision_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return _merge_spans(read_rows(spark, f"{folder}/sessions", _SESSIONS).distinct()).select(*_SESSION_COLUMNS)
 
 
 def _spans(submissions: DataFrame, gap: int) -> DataFrame:

@@ -3,31 +3,35 @@
 No job has a watermark: a submission counts however late it comes, and a redelivery never does.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from argumark.functions.ids import is_packed
 from argumark.functions.scores import top_class
-from argumark.functions.text import known_type_or_other
+from argumark.functions.text import known_type_or_other, separated
 from argumark.functions.times import utc_hour
 from argumark.models.model import Model
 from argumark.operators.ordering import collect_in_order, last_per_key
+from argumark.operators.scoring import score_nested
 from argumark.operators.staging import computed_once
 from argumark.operators.submissions import (
-    HASHED_IDS,
-    hashed_ids,
-    invalid_submissions,
+    id_collision,
     parse_submissions,
-    require_distinct_ids,
     score_entries,
     valid,
+    with_new_ids,
+    without_near_redeliveries,
     without_redeliveries,
 )
 from argumark.schemas import SCORE_FIELDS, SCORES
-from argumark.sources.bucketed import BucketedTable
-from argumark.sources.outputs import Output
-from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, start
+from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, append_rows, follow, log_changes, read_rows
 
+_INVALID = "submission_id bigint, received_at timestamp, error string, body string"
 _SCORED_ENTRIES = (
     "submission_id bigint, entry_no bigint, received_at timestamp, essay_id string, "
     f"discourse_id string, discourse_text string, {SCORE_FIELDS}"
@@ -41,58 +45,79 @@ _HOURLY = (
     "n_ineffective bigint, mean_effective double"
 )
 _REVISION_ORDER = ("received_at", "submission_id")
+_LEAST_ENTRY_BYTES = len('{"discourse":0}')
 
 
 def stream_submissions(
-    source: str, model: Model, output: Output, checkpoint: str, settings: StreamSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str,
+    model: Model,
+    folder: str,
+    checkpoint: str,
+    settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Score each valid submission exactly once, for ``read_scored_entries``. Invalid ones go to ``quarantine``."""
+    """Take each submission exactly once, for ``read_scored_entries`` or else ``read_invalid_submissions``.
+
+    The stream remembers the id of each submission. Where the ids of its entries may be hashes, it remembers those
+    instead, and stops before it would commit one for a second entry.
+    """
+    deliveries = follow(spark, source, "submissions", settings)
+    most_entries = F.coalesce(F.octet_length("body"), F.lit(0)) / _LEAST_ENTRY_BYTES
+    is_spelt_out = is_packed(F.col("submission_id"), most_entries)
+    spelt_out = _outcomes(without_redeliveries(deliveries.where(is_spelt_out)), model)
+    hashed = _outcomes(without_near_redeliveries(deliveries.where(~is_spelt_out)), model)
+    first_claims = hashed.groupBy("discourse_id").applyInPandasWithState(
+        _claim_id, hashed.schema, "submission_id bigint, entry_no bigint", "append", GroupStateTimeout.NoTimeout
+    )
+    return append_rows(spelt_out.union(first_claims), f"{folder}/entries", checkpoint, settings)
 
-    def handle(parsed: DataFrame, output: Output) -> None:
-        if not (hashed := hashed_ids(parsed)).isEmpty():
-            path = f"{output.path}/hashed_ids"
-            issued = BucketedTable(output.spark, path, HASHED_IDS, "discourse_id", settings.buckets)
-            require_distinct_ids(issued.read(matching=hashed).unionByName(hashed))
-            issued.append(hashed)
-        (output / "quarantine").append(invalid_submissions(parsed))
-        (output / "scores").append(score_entries(parsed, model))
 
-    deliveries = follow(output.spark, source, "submissions", settings)
-    return start(parse_submissions(without_redeliveries(deliveries)), handle, output, checkpoint, settings)
+def read_scored_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_rows(spark, f"{folder}/entries", _SCORED_ENTRIES, "scores")
 
 
-def read_scored_entries(output: Output) -> DataFrame:
-    return (output / "scores").read(_SCORED_ENTRIES)
+def read_invalid_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_rows(spark, f"{folder}/entries", _INVALID, "quarantine")
 
 
 def stream_latest_submissions(
-    source: str, model: Model, output: Output, checkpoint: str, settings: StreamSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str,
+    model: Model,
+    folder: str,
+    checkpoint: str,
+    settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
     """Keep the scores of each essay's latest revision, for ``read_latest_submissions``.
 
     Only a batch's last revision of an essay is scored. Reading prefers the newest one, so no state is needed.
     """
 
-    def handle(revisions: DataFrame, output: Output) -> None:
+    def score_last(revisions: DataFrame) -> DataFrame:
         scored = score_entries(last_per_key(revisions, ["essay_id"], _REVISION_ORDER), model)
         entries = collect_in_order(F.struct("entry_no", "discourse_text", *SCORES), "entry_no").alias("entries")
-        (output / "latest").append(scored.groupBy("essay_id", "submission_id", "received_at").agg(entries))
+        return scored.groupBy("essay_id", "submission_id", "received_at").agg(entries)
 
-    parsed = parse_submissions(follow(output.spark, source, "submissions", settings))
-    return start(parsed.where(valid()), handle, output, checkpoint, settings)
+    parsed = parse_submissions(follow(spark, source, "submissions", settings))
+    return log_changes(parsed.where(valid()), score_last, f"{folder}/latest", checkpoint, settings)
 
 
-def read_latest_submissions(output: Output) -> DataFrame:
-    latest = last_per_key((output / "latest").read(_LATEST), ["essay_id"], _REVISION_ORDER)
+def read_latest_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    latest = last_per_key(read_rows(spark, f"{folder}/latest", _LATEST), ["essay_id"], _REVISION_ORDER)
     entries = latest.select("essay_id", *_REVISION_ORDER, F.inline("entries"))
     return entries.select("essay_id", "entry_no", "submission_id", "received_at", "discourse_text", *SCORES)
 
 
 def stream_hourly_scores(
-    source: str, model: Model, output: Output, checkpoint: str, settings: StreamSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str,
+    model: Model,
+    folder: str,
+    checkpoint: str,
+    settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
     """Keep the volume and ratings per UTC hour and discourse type, for ``read_hourly_scores``."""
-    parsed = parse_submissions(without_redeliveries(follow(output.spark, source, "submissions", settings)))
+    parsed = parse_submissions(without_redeliveries(follow(spark, source, "submissions", settings)))
     hourly = (
         score_entries(_with_type_groups(parsed), model)
         .groupBy(utc_hour("received_at").alias("hour_start"), "type_group")
@@ -103,12 +128,30 @@ def stream_hourly_scores(
             F.avg("effective").alias("mean_effective"),
         )
     )
-    return start(hourly, lambda hours, output: (output / "hourly").append(hours), output, checkpoint, settings)
+    return log_changes(hourly, lambda hours: hours.repartition(1), f"{folder}/hourly", checkpoint, settings)
 
 
-def read_hourly_scores(output: Output) -> DataFrame:
+def read_hourly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """An hour's count of entries grows with every update, so the row with the greatest count is the current one."""
-    return last_per_key((output / "hourly").read(_HOURLY), ["hour_start", "type_group"], ["n_entries"])
+    return last_per_key(read_rows(spark, f"{folder}/hourly", _HOURLY), ["hour_start", "type_group"], ["n_entries"])
+
+
+def _outcomes(deliveries: DataFrame, model: Model) -> DataFrame:
+    """A row for each entry of a valid submission, and one with the number 0 for an invalid one."""
+    parsed = parse_submissions(deliveries).withColumn("essay_text", separated("entries.discourse_text"))
+    rows = with_new_ids(score_nested(parsed, ["submission_id"], model).fillna({"entry_no": 0}))
+    return rows.withColumn("outcome", F.when(valid(), "scores").otherwise("quarantine"))
+
+
+def _claim_id(key: tuple, claims: Iterator[pd.DataFrame], holder: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on the first row with a discourse id. Any later one must be a redelivery of the same entry."""
+    for rows in claims:
+        for entry in set(zip(rows["submission_id"].tolist(), rows["entry_no"].tolist(), strict=True)):
+            if not holder.exists:
+                holder.update(entry)
+                yield rows.head(1)
+            elif tuple(holder.get) != entry:
+                raise id_collision(key[0], holder.get[0], entry[0])
 
 
 def _with_type_groups(parsed: DataFrame) -> DataFrame:

@@ -1,49 +1,73 @@
 """A stream of uploaded CSV files. ``source`` receives files in the layout of the ``uploads`` table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from argumark.functions.scores import mean_scores
 from argumark.models.model import Model
 from argumark.operators.uploads import (
     DEFAULT_RULES,
     UploadRules,
-    rejected_uploads,
+    accepted,
     score_upload_essays,
-    upload_essays,
+    split_into_essays,
     validate_uploads,
 )
-from argumark.sources.outputs import Output
-from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, follow, start
-
-_LEDGER = (
-    "upload_id bigint, received_at timestamp, verdict string, n_scored bigint, "
-    "mean_ineffective double, mean_adequate double, mean_effective double"
+from argumark.schemas import SCORE_FIELDS
+from argumark.streaming.runner import (
+    DEFAULT_SETTINGS,
+    StreamChain,
+    StreamSettings,
+    append_rows,
+    follow,
+    follow_commits,
+    log_changes,
+    read_rows,
 )
 
+_UPLOAD = "upload_id bigint, received_at timestamp, verdict string"
+_SCORED = f"upload_id bigint, record_no bigint, out_pos bigint, essay_id string, discourse_id string, {SCORE_FIELDS}"
+_LEDGER = f"{_UPLOAD}, n_scored bigint, mean_ineffective double, mean_adequate double, mean_effective double"
+
 
 def stream_uploads(
+    spark: SparkSession,
     source: str,
     model: Model,
-    output: Output,
+    folder: str,
     checkpoint: str,
     settings: StreamSettings = DEFAULT_SETTINGS,
     rules: UploadRules = DEFAULT_RULES,
-) -> StreamingQuery:
-    """Append accepted uploads to ``scores`` and rejected ones to ``quarantine``, and enter each in ``read_ledger``."""
+) -> StreamChain:
+    """Score or reject each upload exactly once, for ``read_scored_records`` and ``read_rejected_uploads``.
+
+    A second stream follows these commits and enters each upload in ``read_ledger``.
+    """
+    about = "file_name", "verdict", "content"
+    essays = split_into_essays(validate_uploads(follow(spark, source, "uploads", settings), rules), about)
+    outcome = F.when(~accepted(), "quarantine").when(F.col("essay_id").isNull(), "no_essays").otherwise("scores")
+    rows = score_upload_essays(essays, model, keep=["received_at", *about]).withColumn("outcome", outcome)
+    scoring = append_rows(rows, f"{folder}/records", f"{checkpoint}/records", settings)
+    if not settings.interval:
+        scoring.awaitTermination()
+    committed = follow_commits(spark, f"{folder}/records", f"{_UPLOAD}, {SCORE_FIELDS}, outcome string")
+    ledger = log_changes(committed, _ledger_entries, f"{folder}/ledger", f"{checkpoint}/ledger", settings)
+    return StreamChain((scoring, ledger))
+
 
-    def handle(validated: DataFrame, output: Output) -> None:
-        (output / "quarantine").append(rejected_uploads(validated))
-        scored = (output / "scores").append(score_upload_essays(upload_essays(validated), model))
-        totals = scored.groupBy("upload_id").agg(F.count("effective").alias("n_scored"), *mean_scores())
-        entries = validated.select("upload_id", "received_at", "verdict").join(totals, "upload_id", "left")
-        (output / "ledger").append(entries.fillna(0, ["n_scored"]))
+def read_scored_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_rows(spark, f"{folder}/records", _SCORED, "scores")
 
-    uploads = follow(output.spark, source, "uploads", settings)
-    return start(validate_uploads(uploads, rules), handle, output, checkpoint, settings)
 
+def read_rejected_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_rows(spark, f"{folder}/records", f"{_UPLOAD}, file_name string, content string", "quarantine")
 
-def read_ledger(output: Output) -> DataFrame:
+
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each upload. An upload appears here only after its scores have been committed."""
-    return (output / "ledger").read(_LEDGER)
+    return read_rows(spark, f"{folder}/ledger", _LEDGER).dropDuplicates(["upload_id"])
+
+
+def _ledger_entries(records: DataFrame) -> DataFrame:
+    uploads = records.groupBy("upload_id", "received_at", "verdict")
+    return uploads.agg(F.count("effective").alias("n_scored"), *mean_scores())

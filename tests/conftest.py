@@ -5,6 +5,7 @@ import pytest
 from argumark.models.model import Model
 from argumark.queries.data import DataFolder
 from argumark.session import build_session
+from argumark.sources.bucketed import BucketedTable
 from argumark.sources.outputs import Output
 from tests.plain import PlainModel
 from tests.samples import folder_from_environment, write_awkward_tables
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         # Some tests send classes of their own to the Python workers.
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -85,3 +87,21 @@ def fail_commit(monkeypatch):
         monkeypatch.setattr(Output, "commit", failing)
 
     return arm
+
+
+@pytest.fixture
+def fail_append(monkeypatch):
+    """``fail_append(n)`` makes a job stop right after the n-th next append to a bucketed table."""
+    append = BucketedTable.append
+
+    def arm(attempt: int) -> None:
+        countdown = iter(range(attempt - 1, -1, -1))
+
+        def append_then_stop(self, rows) -> None:
+            append(self, rows)
+            if next(countdown, None) == 0:
+                raise OSError("stopped for the test")
+
+        monkeypatch.setattr(BucketedTable, "append", append_then_stop)
+
+    return arm

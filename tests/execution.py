@@ -28,8 +28,8 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
 
 
-def tasks_per_job(spark: SparkSession, action: Callable[[], object]) -> list[int]:
-    """Run ``action``, and count the tasks of each of its jobs."""
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action``, and count the jobs that it starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -37,6 +37,4 @@ def tasks_per_job(spark: SparkSession, action: Callable[[], object]) -> list[int
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup(group)))
-    return [sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage) for job in jobs]
+    return len(context.statusTracker().getJobIdsForGroup(group))

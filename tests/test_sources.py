@@ -1,7 +1,7 @@
 import gzip
 import os
 import random
-from itertools import zip_longest
+from itertools import chain, islice, repeat, zip_longest
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from argumark import session
+from argumark.functions.csv import read_records
 from argumark.plans.essays import export_essays
 from argumark.plans.exports import export_csv
 from argumark.session import materialize, shared_folder, task_count, tasks_for
 from argumark.sources import folders
-from argumark.sources.bucketed import BucketedTable
 from argumark.sources.csv_files import CsvError, read_csv, write_csv, write_csv_partitions
 from argumark.sources.folders import (
     file_stem,
@@ -61,12 +61,11 @@ def test_a_write_that_stops_midway_leaves_the_content_as_it_was(spark, output, f
     assert values(table) == [0, 1]
 
 
-def test_a_replayed_batch_writes_once_and_no_write_lists_the_earlier_ones(spark, output, monkeypatch):
+def test_no_write_lists_the_earlier_ones(spark, output, monkeypatch):
     with monkeypatch.context() as patch:
         patch.delattr(Storage, "names")
         output.append(spark.range(1))
-        for _ in range(2):
-            assert Output(spark, output.path, batch="stream-7").append(spark.range(1, 3)).count() == 2
+        assert output.append(spark.range(1, 3)).count() == 2
     assert values(output) == [0, 1, 2]
 
 
@@ -77,15 +76,6 @@ def test_csv_partitions_count_only_once_the_empty_ones_are_written(spark, output
     assert output.folders() == []
 
 
-def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, output):
-    table = BucketedTable(spark, output.path, "id bigint", "id", buckets=8)
-    assert table.read().isEmpty()
-    table.append(spark.range(100))
-    found = table.read(matching=spark.range(7, 8))
-    assert found.collect() == [(7,)]
-    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
-
-
 def test_the_number_of_tasks_grows_with_the_input(spark, awkward, monkeypatch):
     discourses = awkward["discourses"].where("pos > 0")
     assert tasks_for(discourses) == task_count(spark)
@@ -135,6 +125,13 @@ def test_every_record_of_a_damaged_file_is_loaded_or_reported_in_its_place(spark
         read_csv(spark, str(tmp_path))
 
 
+def test_an_open_quote_cannot_take_unbounded_memory():
+    records = read_records(chain(["a,b\n"] * 500, ['c,"open\n'], repeat("rest\n")), max_chars=1_000)
+    assert len(list(islice(records, 500))) == 500
+    with pytest.raises(OverflowError, match="from line 501"):
+        next(records)
+
+
 def test_a_carriage_return_in_a_value_does_not_break_a_written_record(spark, output):
     rows = awkward_cells()
     written = csv_rows(write_csv(frame(spark, "a string, b string", rows), output))

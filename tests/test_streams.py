@@ -1,149 +1,203 @@
-"""Each stream gets its table in shuffled deliveries, is restarted between them, and fails once between two commits.
+"""Each stream gets its table in shuffled deliveries. It fails within a batch, replays a batch, and is restarted.
 
 The last delivery is dated a month before the others, as the files of a backfill are.
 """
 
 import os
 import random
+import shutil
 import time
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from argumark.functions import ids
 from argumark.operators.essays import with_text
+from argumark.operators.results import malformed_results, parse_result_files
 from argumark.queries.statements import statement
-from argumark.sources.bucketed import BucketedTable
+from argumark.sources.outputs import Output
+from argumark.sources.storage import Storage
 from argumark.streaming import corpus, results, sessions, submissions, uploads
-from argumark.streaming.runner import StreamSettings
+from argumark.streaming.runner import StreamSettings, append_rows, follow, read_rows
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import RESULT_HEADER, at, body, frame
+from tests.samples import RESULT_HEADER, UPLOAD_HEADER, at, body, frame
 
-FILE_BY_FILE = StreamSettings(max_batch_bytes=1, buckets=4)
+FILE_BY_FILE = StreamSettings(max_batch_bytes=1)
 
 
 @pytest.fixture
-def feed(awkward, tmp_path, output, fail_commit):
-    def deliver(table: str, share: int) -> None:
-        rows = pq.read_table(f"{awkward.path}/{table}.parquet")
+def folder(output, monkeypatch) -> str:
+    """Where a stream writes, which it must do without the versioned outputs of the batch jobs."""
+    monkeypatch.delattr(Output, "commit")
+    return output.path
+
+
+@pytest.fixture
+def feed(spark, awkward, tmp_path, folder):
+    def deliver(table: str, share: int) -> Path:
+        rows, file = pq.read_table(f"{awkward.path}/{table}.parquet"), tmp_path / table / f"{share}.parquet"
         order = random.Random(table).sample(range(rows.num_rows), rows.num_rows)
-        (tmp_path / table).mkdir(exist_ok=True)
-        pq.write_table(rows.take(order[share::3]), tmp_path / table / f"{share}.parquet")
+        file.parent.mkdir(exist_ok=True)
+        pq.write_table(rows.take(order[share::3]), file)
+        return file
 
-    def run(job, tables: list[str], *inputs, failing_at: str) -> None:
-        def drain() -> None:
+    def run(job, tables: list[str], *inputs, damaged: bool = True) -> None:
+        def drain(checkpoint: str) -> None:
             sources = (str(tmp_path / table) for table in tables)
-            job(*sources, *inputs, output, str(tmp_path / "checkpoint"), FILE_BY_FILE).awaitTermination()
+            job(spark, *sources, *inputs, folder, str(tmp_path / checkpoint), FILE_BY_FILE).awaitTermination()
+
+        def last_commit(parent: str, names: list[str]) -> list[str]:
+            last = max(filter(str.isdigit, names), default="") if Path(parent).name == "commits" else ""
+            return [last, f".{last}.crc"]
 
         for table in tables:
             deliver(table, 0)
-            deliver(table, 1)
-        fail_commit(failing_at, 2)
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            drain()
+            second = deliver(table, 1)
+        if damaged:
+            second.write_bytes(b"Damaged for the test, so that the second batch fails.")
+        with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE|stopped for the test"):
+            drain("checkpoint")
+        deliver(tables[-1], 1)
+        drain("checkpoint")
+        # This is the checkpoint of a stream that was stopped after its last batch's writes, and so replays them.
+        shutil.copytree(tmp_path / "checkpoint", tmp_path / "stopped", ignore=last_commit)
+        drain("stopped")
         for table in tables:
-            deliver(table, 2)
-            os.utime(tmp_path / table / "2.parquet", (0, time.time() - 30 * 86_400))
-        drain()
+            os.utime(deliver(table, 2), (0, time.time() - 30 * 86_400))
+        drain("stopped")
 
     return run
 
 
 @pytest.fixture
-def expect(awkward):
-    return lambda rows, name: assert_same_rows(rows, run_sql(awkward.path, statement(name)))
+def expect(spark, awkward, folder):
+    return lambda read, name: assert_same_rows(read(spark, folder), run_sql(awkward.path, statement(name)))
 
 
-def test_submissions_are_scored_exactly_once(feed, expect, awkward, model, output):
-    feed(submissions.stream_submissions, ["submissions"], model, failing_at="scores")
-    scored = submissions.read_scored_entries(output)
-    expect(scored, "stream_submissions")
-    handled = scored.select("submission_id").distinct().union((output / "quarantine").read().select("submission_id"))
+def test_submissions_are_scored_exactly_once(spark, feed, expect, awkward, model, folder):
+    feed(submissions.stream_submissions, ["submissions"], model)
+    committed = next(Path(folder).glob("entries/outcome=scores/*.parquet"))
+    shutil.copy(committed, committed.with_name("part-of-a-failed-attempt.parquet"))
+    expect(submissions.read_scored_entries, "stream_submissions")
+    scored = submissions.read_scored_entries(spark, folder).select("submission_id").distinct()
+    handled = scored.union(submissions.read_invalid_submissions(spark, folder).select("submission_id"))
     assert_same_rows(handled, awkward["submissions"].select("submission_id").distinct())
 
 
-def test_the_latest_revision_wins_whenever_it_arrives(feed, expect, model, output):
-    feed(submissions.stream_latest_submissions, ["submissions"], model, failing_at="latest")
-    expect(submissions.read_latest_submissions(output), "stream_latest_submissions")
+def test_the_latest_revision_wins_whenever_it_arrives(feed, expect, model):
+    feed(submissions.stream_latest_submissions, ["submissions"], model)
+    expect(submissions.read_latest_submissions, "stream_latest_submissions")
 
 
-def test_late_submissions_count_in_their_own_hour(feed, expect, model, output):
-    feed(submissions.stream_hourly_scores, ["submissions"], model, failing_at="hourly")
-    expect(submissions.read_hourly_scores(output), "stream_hourly_scores")
+def test_late_submissions_count_in_their_own_hour(feed, expect, model):
+    feed(submissions.stream_hourly_scores, ["submissions"], model)
+    expect(submissions.read_hourly_scores, "stream_hourly_scores")
 
 
-def test_sessions_do_not_depend_on_the_order_of_arrival(feed, expect, output):
-    feed(sessions.stream_revision_sessions, ["submissions"], failing_at="sessions")
-    expect(sessions.read_revision_sessions(output), "stream_revision_sessions")
+def test_sessions_do_not_depend_on_the_order_of_arrival(feed, expect):
+    feed(sessions.stream_revision_sessions, ["submissions"])
+    expect(sessions.read_revision_sessions, "stream_revision_sessions")
 
 
-def test_every_upload_enters_the_ledger_once(feed, expect, model, output):
-    feed(uploads.stream_uploads, ["uploads"], model, failing_at="ledger")
-    ledger = uploads.read_ledger(output)
-    expect(ledger, "stream_uploads")
-    expect((output / "scores").read(), "score_uploads")
-    assert (output / "quarantine").read().count() == ledger.where("verdict <> 'accepted'").count()
+def test_every_upload_enters_the_ledger_once(spark, feed, expect, model, folder):
+    feed(uploads.stream_uploads, ["uploads"], model)
+    expect(uploads.read_ledger, "stream_uploads")
+    expect(uploads.read_scored_records, "score_uploads")
+    rejected = uploads.read_rejected_uploads(spark, folder).dropna().select("upload_id", "verdict")
+    assert_same_rows(rejected, uploads.read_ledger(spark, folder).where("verdict <> 'accepted'")[rejected.columns])
 
 
-def test_the_latest_result_file_wins_whenever_it_arrives(feed, expect, output):
-    feed(results.stream_result_upserts, ["result_files"], failing_at="current")
-    expect(results.read_current_records(output), "stream_result_upserts")
+def test_the_ledger_follows_the_scores_while_both_streams_keep_running(spark, model, folder, tmp_path):
+    (source := tmp_path / "source").mkdir()
+    chain = uploads.stream_uploads(spark, str(source), model, folder, f"{folder}/progress", StreamSettings("0 seconds"))
+    try:
+        upload = (1, "a.csv", at(0), UPLOAD_HEADER + "d,e,people,Lead\nd,f,study,Claim\n")
+        frame(spark, "uploads", [upload]).write.parquet(str(source), "append")
+        for query in chain.queries:
+            query.processAllAvailable()
+    finally:
+        chain.stop()
+    assert uploads.read_ledger(spark, folder).select("verdict", "n_scored").collect() == [("accepted", 2)]
 
 
-def test_progress_does_not_depend_on_the_order_of_arrival(feed, expect, awkward, output):
-    feed(results.stream_run_progress, ["result_files"], awkward["discourses"], failing_at="progress")
-    expect(results.read_run_progress(output), "stream_run_progress")
+def test_the_latest_result_file_wins_whenever_it_arrives(spark, feed, expect, awkward, folder):
+    feed(results.stream_result_upserts, ["result_files"])
+    expect(results.read_current_records, "stream_result_upserts")
+    malformed = malformed_results(parse_result_files(awkward["result_files"]))
+    assert_same_rows(results.read_malformed_files(spark, folder), malformed)
 
 
-@pytest.mark.parametrize("failing_at", ["scores", "early"])
-def test_discourses_wait_for_their_essays(feed, expect, awkward, model, output, monkeypatch, failing_at):
-    append = BucketedTable.append
+def test_progress_does_not_depend_on_the_order_of_arrival(feed, expect, awkward):
+    feed(results.stream_run_progress, ["result_files"], awkward["discourses"])
+    expect(results.read_run_progress, "stream_run_progress")
 
-    def append_then_commit(table: BucketedTable, rows) -> None:
-        """Gives the batch a place to fail after it has added its rows to a table."""
-        append(table, rows)
-        (output / "written" / os.path.basename(table.path)).commit(lambda folder: None)
 
-    monkeypatch.setattr(BucketedTable, "append", append_then_commit)
-    feed(corpus.stream_corpus_scoring, ["discourses", "essay_files"], model, failing_at=failing_at)
-    expect(corpus.read_corpus_scores(output), "stream_corpus_scoring")
+@pytest.mark.parametrize("failing_append", [4, 5])
+def test_discourses_wait_for_their_essays(spark, feed, expect, awkward, model, folder, fail_append, failing_append):
+    fail_append(failing_append)
+    feed(corpus.stream_corpus_scoring, ["discourses", "essay_files"], model, damaged=False)
+    expect(corpus.read_corpus_scores, "stream_corpus_scoring")
     orphans = with_text(awkward["discourses"]).join(awkward.essays(), "essay_id", "anti")
-    assert_same_rows(corpus.read_waiting(output), orphans.drop("discourse_type"))
+    assert_same_rows(corpus.read_waiting(spark, folder), orphans.drop("discourse_type"))
 
 
-def test_a_hashed_id_that_an_earlier_batch_gave_out_stops_the_stream(spark, model, output, tmp_path, monkeypatch):
+def test_a_read_after_two_hundred_batches_makes_no_call_per_batch(spark, folder, tmp_path, monkeypatch):
+    (source := tmp_path / "source").mkdir()
+    for number in range(200):
+        pq.write_table(pa.table({"doc_id": [number]}), source / f"{number}.parquet")
+    stream = follow(spark, str(source), "documents", FILE_BY_FILE).withColumn("outcome", F.lit("kept"))
+    query = append_rows(stream, folder, str(tmp_path / "checkpoint"), FILE_BY_FILE)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 199
+    with pytest.raises(ValueError, match="another checkpoint"):
+        append_rows(stream, folder, str(tmp_path / "new checkpoint"), FILE_BY_FILE)
+
+    calls = []
+    monkeypatch.setattr(Storage, "exists", lambda storage, path: not calls.append(path))
+    monkeypatch.delattr(Storage, "names")
+    assert sorted(read_rows(spark, folder, "doc_id bigint", "kept").collect()) == [(number,) for number in range(200)]
+    assert calls == [folder]
+
+
+def test_a_hashed_id_that_an_earlier_batch_gave_out_stops_the_stream(spark, model, folder, tmp_path, monkeypatch):
     def deliver(submission_id: int) -> None:
         source = str(tmp_path / "source")
         frame(spark, "submissions", [(submission_id, at(0), body("e", "a"))]).write.parquet(source, "append")
-        submissions.stream_submissions(source, model, output, str(tmp_path / "checkpoint")).awaitTermination()
+        submissions.stream_submissions(spark, source, model, folder, str(tmp_path / "checkpoint")).awaitTermination()
 
     monkeypatch.setattr(ids, "_HASHED", 1)
     deliver(-1)
+    deliver(-1)
     with pytest.raises(StreamingQueryException, match="would share the discourse id"):
         deliver(-2)
+    assert [row.submission_id for row in submissions.read_scored_entries(spark, folder).collect()] == [-1]
 
 
-def test_a_late_submission_joins_two_sessions(spark, output, tmp_path):
+def test_a_late_submission_joins_two_sessions(spark, folder, tmp_path):
     def deliver(*minutes: int) -> list[tuple]:
         source = str(tmp_path / "source")
         frame(spark, "submissions", [(n, at(n), body("e", "a")) for n in minutes]).write.parquet(source, "append")
-        sessions.stream_revision_sessions(source, output, str(tmp_path / "checkpoint")).awaitTermination()
-        return sorted(sessions.read_revision_sessions(output).select("last_submission_id", "n_submissions").collect())
+        sessions.stream_revision_sessions(spark, source, folder, str(tmp_path / "checkpoint")).awaitTermination()
+        found = sessions.read_revision_sessions(spark, folder)
+        return sorted(found.select("last_submission_id", "n_submissions").collect())
 
     assert deliver(10, 70, 101) == [(10, 1), (70, 1), (101, 1)]
     assert deliver(40, 70) == [(70, 3), (101, 1)]
 
 
-def test_a_late_file_moves_its_essay_to_an_earlier_hour(spark, output, tmp_path):
+def test_a_late_file_moves_its_essay_to_an_earlier_hour(spark, folder, tmp_path):
     discourses = frame(spark, "discourses", [(1, "d", "a"), (2, "d", "b")])
 
     def deliver(minute: int) -> list[tuple]:
         source = str(tmp_path / "source")
         file = (minute, 1, "a_sample.csv", at(minute), RESULT_HEADER + "x,1,0,0")
         frame(spark, "result_files", [file]).write.parquet(source, "append")
-        results.stream_run_progress(source, discourses, output, str(tmp_path / "checkpoint")).awaitTermination()
-        return [tuple(row.values()) for row in results.read_run_progress(output).toArrow().to_pylist()]
+        results.stream_run_progress(spark, source, discourses, folder, str(tmp_path / "checkpoint")).awaitTermination()
+        return [tuple(row.values()) for row in results.read_run_progress(spark, folder).toArrow().to_pylist()]
 
     assert deliver(130) == [(1, at(120), 1, 1, 1)]
     assert deliver(59) == [(1, at(0), 1, 1, 1)]
