@@ -20,7 +20,7 @@ from argumark.operators.ordering import number_rows
 from argumark.schemas import CLASSES, SCORES
 from argumark.session import collect_bounded, stored
 from argumark.shipping import ship_package
-from argumark.sources.folders import list_files
+from argumark.sources.listing import list_files
 from argumark.sources.outputs import Output
 from argumark.sources.storage import Storage, task_file_system
 

@@ -7,34 +7,29 @@ A file that is not UTF-8 fails the job. Given a ``report``, the readers list it
 """
 
 import hashlib
-import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from argumark.functions.arrow import arrow_column
 from argumark.functions.text import unify_line_ends, without_suffix
+from argumark.operators.ordering import last_per_key
 from argumark.operators.staging import with_fields
 from argumark.schemas import ESSAY_SUFFIX, RESULT_SUFFIX
-from argumark.session import materialize, stored, tasks_for
+from argumark.session import stored, tasks_for
 from argumark.shipping import ship_package
+from argumark.sources.listing import Paths, existing_uris, list_files, number_files
 from argumark.sources.outputs import Output
 from argumark.sources.storage import Storage, task_file_system
 
-Paths = str | Sequence[str]
-
-_TIME = pa.timestamp("us", "UTC")
-_LISTING = pa.struct({"source": pa.string(), "path": pa.string(), "file_name": pa.string(), "modified_at": _TIME})
-_FOUND = pa.struct({"path": pa.string(), "modified_at": _TIME, "content": pa.binary()})
-_NAMES_PER_BATCH = 10_000
+_FOUND = pa.struct({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()})
 
 # A stem that starts with the first mark is an escaped key. One with the second is the digest of a key that is too
 # long for a name, which then stands in a file of the same stem with the ending _KEY_SUFFIX.
@@ -46,26 +41,19 @@ _MAX_STEM_BYTES = 200
 _MAX_NAME_BYTES = 255
 
 
-def list_files(spark: SparkSession, paths: Paths, suffix: str = "") -> DataFrame:
-    """``source, path, file_name, modified_at`` of the given files and of those in the given folders, dealt to tasks."""
-    ship_package(spark)
-    listing = materialize(
-        spark.createDataFrame(pa.table({"source": pa.array(_uris(spark, paths), pa.string())}))
-        .mapInArrow(_list_files, "source string, path string, file_name string, modified_at timestamp")
-        .where(F.col("file_name").endswith(suffix))
-    )
-    return listing.repartition(tasks_for(listing), "path")
-
-
-def read_text_files(spark: SparkSession, paths: Paths, suffix: str = "", report: Output | None = None) -> DataFrame:
-    """``list_files`` with each file's ``content``."""
+def read_text_files(listing: DataFrame, report: Output | None = None) -> DataFrame:
+    """The rows of ``list_files`` with each file's ``content``."""
     content = arrow_column("read_files", _read_files, "binary", "source", "path")
-    return _decoded(list_files(spark, paths, suffix).withColumn("content", content), report)
+    return _decoded(listing.repartition(tasks_for(listing), "path").withColumn("content", content), report)
 
 
 def read_essay_files(spark: SparkSession, paths: Paths, report: Output | None = None) -> DataFrame:
-    """All files named ``<essay_id>.txt``, in the layout of the ``essay_files`` table."""
-    return read_text_files(spark, paths, ESSAY_SUFFIX, report).drop("source", "path")
+    """All files named ``<essay_id>.txt``, in subfolders too, in the layout of the ``essay_files`` table.
+
+    Of several files with one name the newest counts, and on a tie the last by path.
+    """
+    listing = last_per_key(list_files(spark, paths, ESSAY_SUFFIX, nested=True), ["file_name"], ["modified_at", "path"])
+    return read_text_files(listing, report).drop("source", "path")
 
 
 def read_named_essays(rows: DataFrame, folders: Paths, report: Output | None = None) -> DataFrame:
@@ -75,7 +63,7 @@ def read_named_essays(rows: DataFrame, folders: Paths, report: Output | None = N
     the id itself, unless that would lead out of the folder.
     """
     spark = rows.sparkSession
-    uris = _uris(spark, folders)
+    uris = existing_uris(spark, folders)
 
     def fetch(essay_ids: pa.Array) -> pa.Array:
         return pa.array([_fetch(uris, essay_id, ESSAY_SUFFIX) for essay_id in essay_ids.to_pylist()], _FOUND)
@@ -88,14 +76,18 @@ def read_named_essays(rows: DataFrame, folders: Paths, report: Output | None = N
 
 def read_upload_files(spark: SparkSession, paths: Paths, report: Output | None = None) -> DataFrame:
     """CSV files in the layout of the ``uploads`` table. An unchanged file keeps its id between runs."""
-    files = read_text_files(spark, paths, ".csv", report).withColumn("upload_id", _file_id())
+    files = read_text_files(list_files(spark, paths, ".csv"), report).withColumn("upload_id", _file_id())
     return files.select("upload_id", "file_name", F.col("modified_at").alias("received_at"), "content")
 
 
-def read_submission_files(spark: SparkSession, paths: Paths, report: Output | None = None) -> DataFrame:
-    """JSON files with one typed essay each, in the layout of the ``submissions`` table."""
-    files = read_text_files(spark, paths, ".json", report).withColumn("submission_id", _file_id())
-    return files.select("submission_id", F.col("modified_at").alias("received_at"), F.col("content").alias("body"))
+def read_submission_files(spark: SparkSession, paths: Paths, register: str, report: Output | None = None) -> DataFrame:
+    """JSON files with one typed essay each, in the layout of the ``submissions`` table.
+
+    A file's ``submission_id`` is its number in the lasting ``register``. These are small enough to be spelt out in the
+    ids of its entries, which therefore cannot collide, and stay the same when the file is read again.
+    """
+    files = read_text_files(number_files(list_files(spark, paths, ".json"), register), report)
+    return files.select("file_no", "modified_at", "content").toDF("submission_id", "received_at", "body")
 
 
 def read_result_files(spark: SparkSession, paths: Paths, run_id: int, report: Output | None = None) -> DataFrame:
@@ -103,7 +95,7 @@ def read_result_files(spark: SparkSession, paths: Paths, run_id: int, report: Ou
 
     Where ``file_stem`` escaped an essay's id, ``file_name`` has the exact id again.
     """
-    files, stem = read_text_files(spark, paths, ".csv", report), without_suffix("file_name", RESULT_SUFFIX)
+    files, stem = read_text_files(list_files(spark, paths, ".csv"), report), without_suffix("file_name", RESULT_SUFFIX)
     essay_id = arrow_column("key_of", _keys_of, "string", F.when(stem.startswith(_ESCAPED), stem), "source", "path")
     return files.withColumn("essay_id", essay_id).select(
         _file_id().alias("write_id"),
@@ -155,16 +147,6 @@ def file_stem(key: str) -> str:
     return _DIGESTED + hashlib.sha256(key.encode()).hexdigest()
 
 
-def _uris(spark: SparkSession, paths: Paths) -> list[str]:
-    uris = []
-    for path in [paths] if isinstance(paths, str) else paths:
-        storage = Storage(spark, path)
-        if not storage.exists(path):
-            raise FileNotFoundError(path)
-        uris.append(storage.uri(path))
-    return uris
-
-
 def _file_id() -> Column:
     return F.shiftrightunsigned(F.xxhash64("path", "modified_at"), 1)
 
@@ -180,31 +162,6 @@ def _decoded(files: DataFrame, report: Output | None) -> DataFrame:
     return files.where(F.col("content").isNotNull())
 
 
-def _entries(source: str) -> Iterator[fs.FileInfo]:
-    system, path = task_file_system(source)
-    target = system.get_file_info(path)
-    if target.is_file:
-        yield target
-    elif isinstance(system, fs.LocalFileSystem):
-        # Arrow returns a listing only as a whole; on a mounted file system it can be streamed.
-        with os.scandir(path) as entries:
-            yield from (system.get_file_info(entry.path) for entry in entries)
-    else:
-        yield from system.get_file_info(fs.FileSelector(path))
-
-
-def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sources = chain.from_iterable(batch["source"].to_pylist() for batch in batches)
-    files = (
-        (source, entry.path, entry.base_name, entry.mtime)
-        for source in sources
-        for entry in _entries(source)
-        if entry.is_file
-    )
-    while some := list(islice(files, _NAMES_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(some, _LISTING))
-
-
 def _read(source: str, path: str) -> bytes:
     with task_file_system(source)[0].open_input_stream(path, compression=None) as stream:
         return stream.read()
