@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from argumark.cli import main
-from argumark.plans.corpus import CorpusError, read_essays
+from argumark.plans.accounting import RunAccount, read_report
+from argumark.plans.corpus import CorpusError, read_essays, score_corpus
 from argumark.plans.embeddings import pool_encoder_outputs
 from argumark.plans.essays import build_model_text, rebuild_missing_essays
 from argumark.plans.exports import fetch_chunk, read_manifest
@@ -15,6 +16,7 @@ from argumark.schemas import CLASSES
 from argumark.sources.csv_files import CsvError
 from argumark.sources.folders import file_stem
 from tests.comparison import run_sql
+from tests.execution import count_jobs
 from tests.plain import csv_rows
 from tests.samples import RESULT_HEADER, UPLOAD_HEADER, body
 
@@ -63,6 +65,20 @@ def test_a_corpus_is_scored_in_essay_order_and_a_rerun_replaces_the_result(run,
     assert (output / "quarantine").read().isEmpty()
 
 
+def test_a_run_accounts_for_its_rows_without_a_job_of_its_own(spark, awkward, model, output, monkeypatch):
+    def n_jobs(name: str) -> int:
+        return count_jobs(spark, lambda: score_corpus(*awkward.corpus(), model, output / name))
+
+    counted, report = n_jobs("counted"), read_report(output / "counted")
+    reasons = dict((output / "counted" / "quarantine").read().groupBy("reason").count().collect())
+    assert report["rows_read"] == report["rows_scored"] + report["rows_quarantined"] == awkward["discourses"].count()
+    assert report["rows_written"] == len(csv_rows((output / "counted" / "predictions").latest())) - 1
+    assert len(reasons) == 3 and reasons.items() < report.items()
+    assert sum(reasons.values()) == report["rows_quarantined"]
+    monkeypatch.setattr(RunAccount, "count", lambda account, rows, **conditions: rows)
+    assert n_jobs("plain") == counted
+
+
 @pytest.mark.parametrize(("row", "message"), [("d,lost,a,Claim", "essay 'lost'"), ("d,000123,,Claim", "Row 4 has no")])
 def test_strict_mode_fails_before_anything_is_written(run, output, row, message):
     with pytest.raises(CorpusError, match=message):
