@@ -5,6 +5,7 @@ Each function wraps one vectorized step in an Arrow UDF. Those that rate a disco
 Token states never leave the UDF: only pooled vectors and scores do.
 """
 
+import hashlib
 import weakref
 from collections.abc import Callable, Sequence
 
@@ -115,6 +116,26 @@ def scores(model: Model, context: Column | str = "context") -> Column:
     return discourse_udf(model, score, SCORE_STRUCT, context)
 
 
+def keyed_input(model: Model) -> Column:
+    """A struct of the model ``input`` as packed ids, and 128 bits of their SHA-256 as its ``cache_key``."""
+
+    def key_input(model: Model, inputs: TokenBatch) -> pa.Array:
+        packed = inputs.pack(model.tokenizer.dtype)
+        keys = (hashlib.sha256(ids).hexdigest()[:32] for ids in packed.to_numpy(zero_copy_only=False))
+        return struct_array(cache_key=pa.array(keys, pa.string()), input=packed)
+
+    return discourse_udf(model, key_input, "cache_key string, input binary")
+
+
+def input_scores(model: Model) -> Column:
+    """``scores`` for the column ``input`` of ``keyed_input``."""
+
+    def score_inputs(model: Model, packed: pa.Array) -> pa.Array:
+        return score_array(model.scores(TokenBatch.unpack(packed, model.tokenizer.dtype)))
+
+    return model_udf(model, score_inputs, SCORE_STRUCT, "input")
+
+
 def fold_scores(model: Model) -> Column:
     """An array with each checkpoint's struct of scores. The text is tokenized once for all of them."""
 

@@ -67,8 +67,8 @@ def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str)
     return restart_numbers(number_rows(rows, [group, *order], name), group, name)
 
 
-def number_by_pos(rows: DataFrame, group: str, name: str, per_group: DataFrame | None = None) -> DataFrame:
-    """Number the rows of each non-null ``group`` from 1 by ``pos``, and add the columns of ``per_group``, if given.
+def number_by_pos(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Number the rows of each non-null ``group`` from 1 by ``pos``.
 
     Each block of positions numbers its own rows, after those of the group's earlier blocks. That spreads a large
     group over many tasks without a sort of the whole table.
@@ -76,7 +76,6 @@ def number_by_pos(rows: DataFrame, group: str, name: str, per_group: DataFrame |
     blocked = rows.withColumn("_block", F.shiftright("pos", BLOCK_BITS))
     before = F.sum("count").over(Window.partitionBy(group).orderBy("_block")) - F.col("count")
     blocks = blocked.groupBy(group, "_block").count().select(group, "_block", before.alias("_before"))
-    blocks = blocks if per_group is None else blocks.join(per_group.hint("merge"), group, "left")
     place = F.row_number().over(Window.partitionBy(group, "_block").orderBy("pos"))
     joined = blocked.join(blocks.hint("merge"), [group, "_block"])
     return joined.withColumn(name, F.col("_before") + place).drop("_block", "_before")

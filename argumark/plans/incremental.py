@@ -1,32 +1,25 @@
 """Jobs around stored results: writing them per essay, merging them, finishing a stopped run, following edits."""
 
-import math
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from argumark.functions.csv import format_line
 from argumark.functions.scores import score_columns
 from argumark.models.model import Model
 from argumark.operators import results
-from argumark.operators.essays import attach_essays, in_essays
+from argumark.operators.essays import in_essays
 from argumark.operators.ordering import in_order, number_by_pos, number_rows, restart_numbers
 from argumark.operators.pruning import pruned_to
-from argumark.operators.scoring import essay_contexts, scorable, score_discourses, with_scores
+from argumark.operators.score_cache import KEY, ScoreCache
+from argumark.operators.scoring import scorable, score_discourses, with_contexts, with_scores
 from argumark.operators.skew import salted_join
 from argumark.operators.templates import append_tables
 from argumark.plans.corpus import write_predictions
 from argumark.schemas import RESULT_SUFFIX, SCORE_FIELDS, SCORED_COLUMNS, SCORES
-from argumark.session import collect_bounded, materialize, scratch_folder, stored, tasks_for
+from argumark.session import collect_bounded, materialize, stored
 from argumark.sources.csv_files import titled_scores, write_csv_partitions
 from argumark.sources.folders import write_text_files
 from argumark.sources.outputs import Output
-from argumark.sources.storage import Storage
-
-SCORE_STORE = f"model string, pos bigint, input_digest binary, essay_id string, discourse_id string, {SCORE_FIELDS}"
-# Unless told otherwise, a resumed run commits its new scores whenever each task has scored about this many rows.
-ROWS_PER_TASK_AND_COMMIT = 10_000
 
 # An essay's current rows are those of its greatest version, in the order of ``place``.
 # A row without a place only records a version, so that an essay can be left with no rows.
@@ -77,26 +70,21 @@ def resume_corpus_scoring(
     output: Output,
     *,
     rows_per_commit: int | None = None,
+    cache_path: str | None = None,
 ) -> DataFrame:
     """Finish a stopped run: each row's ``status`` is ``reused`` (from ``result_files``), ``scored`` or ``unscorable``.
 
-    New scores go to the lasting ``store`` in commits of about ``rows_per_commit`` rows, so this job can be stopped
-    and resumed in turn. A stored score counts only for the same model, ``pos``, essay id, text and essay text, so
-    a row that was edited or has moved is scored again. Also writes the merged ``predictions`` (CSV).
+    New scores go to the ``ScoreCache`` at ``cache_path``, by default ``cache`` in the output, in commits of about
+    ``rows_per_commit``, so this job can be stopped and resumed in turn. They are found again by what the model reads,
+    so a row that has moved or has another id costs nothing. Also writes the merged ``predictions`` (CSV).
     """
-    store, columns = output / "store", ("pos", "essay_id", "discourse_id", "status", *SCORES)
-    known = store.read(SCORE_STORE).where(F.col("model") == model.name)
-    rows = stored(_with_known_scores(discourses, essays, result_files, known), "resume-rows")
-    is_due = F.col("discourse_text").isNotNull()
-    rows_per_commit = rows_per_commit or ROWS_PER_TASK_AND_COMMIT * tasks_for(discourses)
-    commits = [
-        store.commit(scored.withColumn("model", F.lit(model.name)).select(*known.columns).write.parquet, full=False)
-        for scored in _scored_in_shares(rows.where(is_due).drop(*SCORES), essays, model, rows_per_commit)
-    ]
-    merged = rows.where(~is_due).select(*columns)
-    if commits:
-        fresh = output.spark.read.schema(SCORE_STORE).parquet(*commits).withColumn("status", F.lit("scored"))
-        merged = merged.union(fresh.select(*columns))
+    rows = stored(_with_reused_scores(discourses, result_files), "resume-rows")
+    is_done, ids = F.col("reused").isNotNull(), ("pos", "essay_id", "discourse_id")
+    cache = ScoreCache(output.spark, cache_path or (output / "cache").path, model)
+    fresh, _ = cache.score(with_contexts(rows.where(~is_done).drop("reused"), essays, model), rows_per_commit)
+    status = F.when(F.col(KEY).isNull(), "unscorable").otherwise("scored").alias("status")
+    done = rows.where(is_done).select(*ids, F.lit("reused").alias("status"), "reused.*")
+    merged = materialize(done.union(fresh.select(*ids, status, *SCORES)))
     write_predictions(in_order(merged, ["essay_id", "pos"]), output / "predictions")
     return merged
 
@@ -160,49 +148,14 @@ def _due_essays(essays: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def _with_known_scores(
-    discourses: DataFrame, essays: DataFrame, result_files: DataFrame, known: DataFrame
-) -> DataFrame:
-    """Each row's final ``status`` and the scores that it already has. Only rows that are due keep their text."""
-
-    def scores_as(name: str) -> Column:
-        return F.struct(*SCORES).alias(name)
-
-    digests = essays.select("essay_id", F.md5("essay_text").alias("essay_digest"))
-    rows = number_by_pos(in_essays(discourses).select("pos", *SCORED_COLUMNS), "essay_id", "record_no", digests)
-    whole_input = F.concat("essay_digest", F.md5("essay_id"), "discourse_text")
-    rows = rows.withColumn("input_digest", F.unhex(F.md5(whole_input)))
+def _with_reused_scores(discourses: DataFrame, result_files: DataFrame) -> DataFrame:
+    """Each row with its scores in ``result_files`` as ``reused``, if any. Only the others keep their text."""
+    rows = number_by_pos(in_essays(discourses).select("pos", *SCORED_COLUMNS), "essay_id", "record_no")
     records = results.result_records(results.latest_results(results.parse_result_files(result_files)))
     place = ["essay_id", "record_no", "discourse_id"]
-    status = F.when(F.col("reused").isNotNull(), "reused").when(F.col("input_digest").isNotNull(), "scored")
+    reused = records.where(results.complete()).select(*place, F.struct(*SCORES).alias("reused"))
     return (
-        rows.join(records.where(results.complete()).select(*place, scores_as("reused")).hint("merge"), place, "left")
-        .join(known.select("pos", "input_digest", scores_as("stored")), ["pos", "input_digest"], "left")
-        .withColumns({"status": status.otherwise("unscorable"), "scores": F.coalesce("reused", "stored")})
-        .withColumn("is_due", F.col("scores").isNull() & F.col("input_digest").isNotNull())
-        .withColumn("discourse_text", F.when(F.col("is_due"), F.col("discourse_text")))
-        .select("pos", *SCORED_COLUMNS, "input_digest", "status", "scores.*")
+        rows.join(reused.hint("merge"), place, "left")
+        .withColumn("discourse_text", F.when(F.col("reused").isNull(), F.col("discourse_text")))
+        .select("pos", *SCORED_COLUMNS, "reused")
     )
-
-
-def _scored_in_shares(due: DataFrame, essays: DataFrame, model: Model, rows_per_share: int) -> Iterator[DataFrame]:
-    """The rows ``due`` with their scores, in non-empty shares that are laid out so that each reads only its own."""
-    spark, n_shares = due.sparkSession, math.ceil(due.count() / rows_per_share)
-    if n_shares == 1:
-        yield with_scores(scorable(due, essays, model), model)
-    if n_shares <= 1:
-        return
-    folder = scratch_folder(spark, "resume")
-
-    def laid_out(rows: DataFrame, name: str) -> DataFrame:
-        rows.hint("rebalance", "share").write.partitionBy("share").parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    # An essay's neighbouring rows stay together, while a large essay is spread over all shares.
-    share = F.pmod(F.xxhash64("essay_id", F.floor(F.col("pos") / rows_per_share)), F.lit(n_shares))
-    due = laid_out(due.withColumn("share", share), "discourses")
-    needed = essays.join(due.select("essay_id", "share").distinct(), "essay_id")
-    contexts = laid_out(essay_contexts(needed, model, keep=["share"]), "contexts")
-    for name in sorted(Storage(spark, folder).names(f"{folder}/discourses")):
-        if name.startswith("share="):
-            yield with_scores(attach_essays(due.where(name), contexts.where(name).drop("share"), "inner"), model)

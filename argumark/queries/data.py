@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from argumark.models.model import Model
+from argumark.models.pretrained import load_model_folder, unpack_model_files
 from argumark.models.store import load_model
 from argumark.operators.essays import essays_from_files
 from argumark.session import scratch_folder
@@ -45,6 +46,10 @@ class DataFolder:
         """The first checkpoint alone, which everyday scoring uses."""
         return self.ensemble().folds(0)
 
+    def pretrained(self) -> Model:
+        """The transformer checkpoints of the table ``pretrained_files``."""
+        return load_model_folder(self.spark, unpack_model_files(self["pretrained_files"], self.output()))
+
     def encoders(self) -> Model:
         """Tokenizer and encoders, without the heads."""
         return load_model(self.spark, self.path, with_heads=False)

@@ -2,18 +2,24 @@
 
 import json
 import os
+import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from argumark.models.encoders import Encoder
+from argumark.models.model import Model
+from argumark.models.tokens import TokenBatch
 from argumark.schemas import DISCOURSE_TYPES, TABLES
 
 UPLOAD_HEADER = "discourse_id,essay_id,discourse_text,discourse_type\n"
@@ -64,6 +70,24 @@ def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow(rows, schema))
 
 
+class _CountingEncoder(Encoder):
+    def __init__(self, inner: Encoder, n_inputs: Accumulator):
+        super().__init__(inner.width, inner.batch_size)
+        self.inner, self.n_inputs = inner, pickle.dumps(n_inputs)
+
+    def states(self, inputs: TokenBatch):
+        # A worker keeps the model between tasks, while an accumulator counts only for the task that unpickled it.
+        pickle.loads(self.n_inputs).add(len(inputs))
+        return self.inner.states(inputs)
+
+
+def counting(spark: SparkSession, model: Model) -> tuple[Model, Accumulator]:
+    """The same model of one checkpoint, and the number of inputs that it has read on the executors."""
+    n_inputs, (checkpoint,) = spark.sparkContext.accumulator(0), model.checkpoints
+    counted = replace(checkpoint, encoder=_CountingEncoder(checkpoint.encoder, n_inputs))
+    return replace(model, checkpoints=(counted,)), n_inputs
+
+
 @contextmanager
 def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in options}

@@ -7,13 +7,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.resource import ResourceInformation
+from pyspark.sql import functions as F
 
 from argumark.cli import main
+from argumark.models.devices import DeviceError, provider_for
 from argumark.models.pretrained import JsonTokenizer, SentencePieceTokenizer, load_pretrained
 from argumark.models.tokenizers import SpecialTokens
+from argumark.operators.inference import text_vector
 from argumark.operators.scoring import assembled_contexts, essay_contexts, score_discourses
 from argumark.queries.corpus import score_corpus_pretrained
 from argumark.queries.statements import statement
+from argumark.queries.stored_results import cache_scores_by_content
 from argumark.schemas import CLASSES, SCORES
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain import csv_rows, normalized
@@ -23,6 +28,8 @@ tokenizers = pytest.importorskip("tokenizers")
 sentencepiece = pytest.importorskip("sentencepiece")
 pytest.importorskip("onnxruntime")
 
+MODEL_TEXTS_SQL = """WITH @essays SELECT pos, discourse_text || ' </s> ' || essay_text AS text
+                     FROM discourses JOIN essays USING (essay_id) WHERE text IS NOT NULL"""
 END = "<|endoftext|>"
 SPECIAL = {
     "byte_bpe_50k.json": SpecialTokens(END, END, END, END),
@@ -144,9 +151,7 @@ def test_a_model_folder_scores_as_its_transformers_do_one_text_at_a_time(spark,
     files = dict(awkward["pretrained_files"].select("file_name", "content").collect())
     tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
     tokenizer.enable_truncation(512)
-    sql = """WITH @essays SELECT pos, discourse_text || ' </s> ' || essay_text AS text
-             FROM discourses JOIN essays USING (essay_id) WHERE text IS NOT NULL ORDER BY pos LIMIT 30"""
-    rows = run_sql(awkward.path, sql).to_pylist()
+    rows = run_sql(awkward.path, f"{MODEL_TEXTS_SQL} ORDER BY pos LIMIT 30").to_pylist()
     expected = np.zeros((len(rows), 3))
     for fold in range(3):
         weights = {name: np.array(values) for name, values in json.loads(files[f"fold_{fold}/encoder.json"]).items()}
@@ -154,3 +159,54 @@ def test_a_model_folder_scores_as_its_transformers_do_one_text_at_a_time(spark,
         pooled = np.array([transformer_states(weights, tokenizer.encode(row["text"]).ids).mean(0) for row in rows])
         expected += normalized(pooled @ np.array(head["weights"]).T + head["bias"])[:, [2, 0, 1]] / 3
     np.testing.assert_allclose([scores[row["pos"]] for row in rows], expected, atol=1e-5)
+
+
+def test_cached_scores_are_those_of_the_first_transformer_and_keys_those_of_its_inputs(spark, awkward):
+    passages = cache_scores_by_content(spark, awkward.path).where("route = 'corpus'")
+    passages = passages.withColumnRenamed("source_id", "pos")
+    scored = score_discourses(*awkward.corpus(), awkward.pretrained().folds(0)).where("status = 'scored'")
+    assert_same_rows(passages.select("pos", *SCORES), scored.select("pos", *SCORES), tolerance=1e-5)
+    definition = awkward["pretrained_files"].where("file_name = 'tokenizer.json'").first().content
+    tokenizer, keys = tokenizers.Tokenizer.from_buffer(definition), dict(passages.select("pos", "cache_key").collect())
+    tokenizer.enable_truncation(512)
+    rows = run_sql(awkward.path, MODEL_TEXTS_SQL).to_pylist()
+    pairs = {(keys[row["pos"]], tuple(tokenizer.encode(row["text"]).ids)) for row in rows}
+    assert len(pairs) == len({key for key, _ in pairs}) == len({ids for _, ids in pairs}) < len(rows)
+
+
+def exported(spark, folder: Path, seed: int, **options):
+    """A model whose graph and head are made up from ``seed``."""
+    name, random = "piece_bpe_32k.model", np.random.default_rng(seed)
+    folder.mkdir(exist_ok=True)
+    (folder / "encoder.onnx").write_bytes(lookup_graph(random.normal(size=(32_000, 2)).astype(np.float32)))
+    np.savez(folder / "head.npz", weight=np.eye(3, 2), bias=np.zeros(3))
+    return load_pretrained(spark, str(tokenizer_file(name)), [str(folder)], special=SPECIAL[name], **options)
+
+
+def test_a_graph_is_known_by_its_content_and_workers_load_their_executors_copy(spark, tmp_path):
+    def embed(model) -> list:
+        return spark.range(8, numPartitions=4).select(text_vector(model, F.hex("id"))).collect()
+
+    model, copy = exported(spark, tmp_path / "one", 7), exported(spark, tmp_path / "copy", 7, device="cpu")
+    model.checkpoints[0].encoder.ship(spark)
+    replaced = exported(spark, tmp_path / "one", 8)
+    assert model.name == copy.name != replaced.name
+    (tmp_path / "one" / "encoder.onnx").write_bytes(b"")
+    assert embed(model) == embed(copy)
+    with pytest.raises(ValueError, match="has changed since it was loaded"):
+        embed(replaced)
+
+
+def test_a_task_uses_the_gpu_that_spark_gave_it():
+    resources = {"gpu": ResourceInformation("gpu", ["3"])}
+    assert provider_for("cuda", resources) == ("CUDAExecutionProvider", {"device_id": "3"})
+    assert provider_for("rocm:1", {}) == ("ROCMExecutionProvider", {"device_id": "1"})
+    assert provider_for("cpu", resources) == ("CPUExecutionProvider", {})
+
+
+@pytest.mark.parametrize(("device", "message"), [("abacus", "unknown"), ("cuda", "no GPU"), ("rocm:0", "unavailable")])
+def test_a_device_that_cannot_be_used_fails_before_anything_is_read_or_written(spark, output, device, message):
+    inputs = "--discourses=none", "--essays=none", "--tokenizer=none", "--checkpoints=none"
+    with pytest.raises(DeviceError, match=message):
+        main(["score-corpus", *inputs, f"--output={output.path}", f"--device={device}"])
+    assert not Path(output.path).exists()
