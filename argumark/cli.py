@@ -1,16 +1,20 @@
 """The command line: ``python -m argumark <command> --help``."""
 
 import argparse
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from argumark.models.devices import CPU, PROVIDERS, DeviceError
 from argumark.models.model import Model
 from argumark.models.pretrained import BATCH_SIZE, CONFIG_FILE, load_model_folder, load_pretrained
 from argumark.models.store import load_model
 from argumark.models.tokenizers import SpecialTokens
+from argumark.operators.essays import essays_from_files
 from argumark.operators.uploads import DEFAULT_RULES, UploadRules
-from argumark.plans import corpus, exports, incremental, ingest, submissions, uploads
+from argumark.plans import cached, corpus, essays, exports, incremental, ingest, submissions, uploads
+from argumark.plans.accounting import read_report
 from argumark.queries.catalog import QUERIES
 from argumark.schemas import CLASSES, DISCOURSE_COLUMNS, HEAD_CLASSES, MAX_LENGTH, TABLES
 from argumark.session import build_session
@@ -20,6 +24,7 @@ from argumark.sources.storage import Storage
 from argumark.sources.tables import current_paths, read_if_parquet
 from argumark.streaming.runner import StreamSettings
 from argumark.streaming.submissions import stream_submissions
+from argumark.training import segmentation
 
 Arguments = argparse.Namespace
 
@@ -27,11 +32,13 @@ _OPTIONS = {
     "discourses": {"required": True, "help": "a discourse CSV, a folder of them, or a Parquet table with pos"},
     "csv": {"required": True, "help": "a discourse CSV, a folder of them, or an uploads table ending in .parquet"},
     "rated": {"required": True, "help": "a discourse CSV with human ratings"},
-    "essays": {"required": True, "nargs": "+", "help": "folders of <essay_id>.txt files, or a Parquet table of essays"},
+    "essays": {"required": True, "nargs": "+", "help": "folders of <essay_id>.txt files, or a table of essays"},
+    "segmenters": {"required": True, "help": "the output of segment-essays"},
     "chunks": {"required": True, "help": "the output of split-corpus"},
     "essay-ids": {"nargs": "+", "help": "score only these chunks"},
     "share": {"type": int, "nargs": 2, "default": (1, 1), "metavar": ("K", "N"), "help": "score the K-th of N shares"},
     "rows-per-commit": {"type": int, "help": "how many new scores a stop can lose (default: 10,000 per task)"},
+    "cache": {"required": True, "help": "the folder of a lasting score cache, which any models and jobs may share"},
     "template": {"required": True, "help": "the answer sheet to fill, as CSV"},
     "results": {"required": True, "nargs": "+", "help": "<essay_id>_sample.csv files, or folders of them"},
     "run-id": {"type": int, "default": 1, "help": "the run that wrote the result files"},
@@ -51,6 +58,7 @@ _OPTIONS = {
     "classes": {"nargs": 3, "choices": CLASSES, "default": HEAD_CLASSES, "help": "with --tokenizer: the heads' order"},
     "batch-size": {"type": int, "default": BATCH_SIZE, "help": "inputs per call of a pretrained encoder"},
     "folds": {"type": int, "nargs": "+", "help": "the checkpoints to blend (default: the first; all in an ensemble)"},
+    "device": {"default": CPU, "help": f"where a pretrained encoder runs: {', '.join(PROVIDERS)}, or as in cuda:0"},
     "max-length": {"type": int, "help": f"positions per model input (default: the model's own, or {MAX_LENGTH})"},
     "strict": {"action": "store_true", "help": "fail on a faulty row instead of reporting it"},
     "essay-limit": {"type": int, "default": DEFAULT_RULES.essay_limit, "help": "essays allowed per upload"},
@@ -60,18 +68,20 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "a folder of <table>.parquet"},
 }
-_MODEL = "model tokenizer checkpoints special-tokens classes batch-size folds max-length"
+_MODEL = "model tokenizer checkpoints special-tokens classes batch-size folds max-length device"
 
 
 def score_corpus(spark: SparkSession, args: Arguments) -> None:
     """Score a corpus into one CSV, ordered by essay."""
     corpus.score_corpus_files(spark, args.discourses, args.essays, _model(spark, args), args.output, strict=args.strict)
+    _print_report(spark, args)
 
 
 def score_ensemble(spark: SparkSession, args: Arguments) -> None:
     """Fill an answer sheet with the blended scores of several checkpoints."""
     model = _model(spark, args, all_folds=True)
     corpus.score_corpus_ensemble_files(spark, args.discourses, args.essays, args.template, model, args.output)
+    _print_report(spark, args)
 
 
 def score_table(spark: SparkSession, args: Arguments) -> None:
@@ -86,7 +96,31 @@ def resume(spark: SparkSession, args: Arguments) -> None:
     discourses, essays = corpus.read_corpus(spark, args.discourses, args.essays, output)
     corpus.quarantine_broken(discourses, output)
     inputs = discourses, essays, _result_files(spark, args), _model(spark, args)
-    incremental.resume_corpus_scoring(*inputs, output, rows_per_commit=args.rows_per_commit)
+    incremental.resume_corpus_scoring(*inputs, output, rows_per_commit=args.rows_per_commit, cache_path=args.cache)
+
+
+def score_cached(spark: SparkSession, args: Arguments) -> None:
+    """Score a corpus, uploads or typed essays, and run the model only on inputs that the cache lacks."""
+    if bool(args.discourses) != bool(args.essays):
+        raise ValueError("A corpus needs both --discourses and --essays.")
+    model, output = _model(spark, args), Output(spark, args.output)
+    cached.score_through_cache(
+        model,
+        args.cache,
+        output,
+        corpus=args.discourses and corpus.read_corpus(spark, args.discourses, args.essays, output),
+        uploads=args.uploads and _uploads(spark, args),
+        submissions=args.submissions and _submissions(spark, args),
+        rules=UploadRules(args.essay_limit),
+        inputs_per_commit=args.rows_per_commit,
+    )
+    _print_report(spark, args)
+
+
+def import_essays(spark: SparkSession, args: Arguments) -> None:
+    """Turn folders of essay files, flat or in shards, into a bucketed table that --essays takes."""
+    output = Output(spark, args.output)
+    essays.import_essay_files(folders.read_essay_files(spark, args.essays, output / "undecodable_essays"), output)
 
 
 def ingest_corpus(spark: SparkSession, args: Arguments) -> None:
@@ -124,14 +158,14 @@ def build_load_corpus(spark: SparkSession, args: Arguments) -> None:
 
 def score_uploads(spark: SparkSession, args: Arguments) -> None:
     """Validate uploaded CSV files and score the accepted ones."""
-    table = _table_or_files(spark, args, args.uploads, "uploads", folders.read_upload_files)
-    uploads.score_uploads(table, _model(spark, args), Output(spark, args.output), UploadRules(args.essay_limit))
+    model, output = _model(spark, args), Output(spark, args.output)
+    uploads.score_uploads(_uploads(spark, args), model, output, UploadRules(args.essay_limit))
 
 
 def score_submissions(spark: SparkSession, args: Arguments) -> None:
     """Score typed essays from their JSON."""
-    table = _table_or_files(spark, args, args.submissions, "submissions", folders.read_submission_files)
-    submissions.score_submissions(table, _model(spark, args), Output(spark, args.output))
+    model, output = _model(spark, args), Output(spark, args.output)
+    submissions.score_submissions(_submissions(spark, args), model, output)
 
 
 def follow_submissions(spark: SparkSession, args: Arguments) -> None:
@@ -157,11 +191,14 @@ def query(spark: SparkSession, args: Arguments) -> None:
     (Output(spark, args.output) / args.name).replace(QUERIES[args.name](spark, args.data))
 
 
+# The options of each command; one that ends in a question mark is optional there.
 _COMMANDS = {
     score_corpus: f"discourses essays output strict {_MODEL}",
     score_ensemble: f"discourses essays template output {_MODEL}",
     score_table: f"discourses essays template output strict {_MODEL}",
-    resume: f"discourses essays results run-id output rows-per-commit {_MODEL}",
+    resume: f"discourses essays results run-id output cache? rows-per-commit {_MODEL}",
+    score_cached: f"discourses? essays? uploads? submissions? cache output essay-limit rows-per-commit {_MODEL}",
+    import_essays: "essays output",
     ingest_corpus: "csv output strict",
     split_corpus: "discourses output strict",
     score_chunks: f"chunks essay-ids share essays output {_MODEL}",
@@ -170,6 +207,8 @@ _COMMANDS = {
     score_uploads: f"uploads essay-limit output {_MODEL}",
     score_submissions: f"submissions output {_MODEL}",
     follow_submissions: f"source output stream-checkpoint interval {_MODEL}",
+    segment_essays: "discourses essays output",
+    cut_essays: "segmenters essays output",
     query: "name data output",
 }
 
@@ -182,7 +221,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options.split():
-            subparser.add_argument(f"--{option}", **_OPTIONS[option])
+            settings = _OPTIONS[option.rstrip("?")] | ({"required": False} if option.endswith("?") else {})
+            subparser.add_argument(f"--{option.rstrip('?')}", **settings)
     args = parser.parse_args(argv)
     if "model" in args and bool(args.model) == bool(args.tokenizer and args.checkpoints):
         parser.error("give either --model, or --tokenizer with --checkpoints")
@@ -190,14 +230,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _model(spark: SparkSession, args: Arguments, *, all_folds: bool = False) -> Model:
-    max_length = args.max_length or MAX_LENGTH
+    max_length, running = args.max_length or MAX_LENGTH, {"batch_size": args.batch_size, "device": args.device}
     if not args.model:
         options = {"special": SpecialTokens(*args.special_tokens), "classes": args.classes, "max_length": max_length}
-        model = load_pretrained(spark, args.tokenizer, args.checkpoints, batch_size=args.batch_size, **options)
+        model = load_pretrained(spark, args.tokenizer, args.checkpoints, **options, **running)
     elif Storage(spark, args.model).exists(f"{args.model}/{CONFIG_FILE}"):
-        model = load_model_folder(spark, args.model, max_length=args.max_length, batch_size=args.batch_size)
-    else:
+        model = load_model_folder(spark, args.model, max_length=args.max_length, **running)
+    elif args.device == CPU:
         model = load_model(spark, args.model, max_length=max_length)
+    else:
+        raise DeviceError("An embedding model runs on the CPU only.")
     if args.folds:
         return model.folds(*args.folds)
     return model if all_folds else model.folds(0)
@@ -208,7 +250,18 @@ def _result_files(spark: SparkSession, args: Arguments) -> DataFrame:
     return folders.read_result_files(spark, current_paths(spark, args.results), args.run_id, report)
 
 
-def _table_or_files(spark: SparkSession, args: Arguments, path: str, table: str, read_files: Callable) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(TABLES[table]).parquet(path)
-    return read_files(spark, path, Output(spark, args.output) / f"undecodable_{table}")
+def _uploads(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.uploads.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(TABLES["uploads"]).parquet(args.uploads)
+    return folders.read_upload_files(spark, args.uploads, Output(spark, args.output) / "undecodable_uploads")
+
+
+def _submissions(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.submissions.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(TABLES["submissions"]).parquet(args.submissions)
+    report = Output(spark, args.output) / "undecodable_submissions"
+    return folders.read_submission_files(spark, args.submissions, f"{args.output}/submission_files", report)
+
+
+def _print_report(spark: SparkSession, args: Arguments) -> None:
+    print(json.dumps(read_report(Output(spark, args.output))))

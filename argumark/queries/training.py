@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from argumark.queries.data import DataFolder
-from argumark.training import calibration, discourse_types, heads, topics
+from argumark.training import calibration, discourse_types, heads, segmentation, topics
 
 
 def fit_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,9 @@ def cluster_essays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The essays grouped into eight topics."""
     data = DataFolder(spark, data_dir)
     return topics.cluster_essays(data.essays(), data.encoders().folds(0), data.output())
+
+
+def segment_essays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every essay cut into passages, by a model that has learnt from the hand-cut essays of the other folds."""
+    data = DataFolder(spark, data_dir)
+    return segmentation.segment_essays(*data.corpus(), data.output())
