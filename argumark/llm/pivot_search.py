@@ -8,6 +8,9 @@ The table also says which rows have to meet. Beside random pivots it has the zer
 bits each. The distance to such a pivot, less that to zero, depends on those two bits alone, so a flipped bit changes
 one of these 32 differences. With the differences in ``radius + 3`` groups, close fingerprints agree in three whole
 groups. Each choice of three groups gives a fingerprint one *cell*, and close fingerprints share a cell.
+
+At a radius of 2 a cell's key holds about 26 bits. Beyond some hundred million fingerprints, cells therefore fill by
+chance, and the work per fingerprint grows with their number: about 150 cell mates per cell at ten billion.
 """
 
 from functools import partial

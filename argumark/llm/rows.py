@@ -33,10 +33,10 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def row_key() -> Column:
+def row_key(text: str = "text") -> Column:
     """Sixteen bytes that identify a document even where ids are null or repeated.
 
     Copies under different ids get different keys, so a join on the key spreads a group of copies over all tasks.
     """
-    identity = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\n"), whole_text())
+    identity = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\n"), whole_text(text))
     return F.coalesce(F.unhex(F.md5(identity)), F.lit(b""))

@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 from argumark.llm.batches import per_text
 from argumark.llm.components import smallest_reachable
 from argumark.llm.pivot_search import link_fingerprints
+from argumark.llm.prefilter import key_filter
 from argumark.llm.rows import pack, row_key, unpack, whole_text
 from argumark.session import stored
 
@@ -28,7 +29,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     A-Z are read as lower case and words end at ASCII white space. A bit of the 64-bit ``fingerprint`` is set if it is
     set in the XXH64 of more than half of the text's shingles, repeats included. A text shorter than a shingle is
-    one shingle. A text that is null or has no words has the fingerprint 0, which is linked like any other.
+    one shingle, and a text of any length is hashed whole. A text that is null or has no words has the fingerprint 0,
+    which is linked like any other.
 
     Fingerprints are linked at ``max_distance`` differing bits or fewer, and no link is missed. ``component_id`` is the
     smallest id that can be reached over links; it is null only if all those ids are. Repeated rows are returned again.
@@ -42,30 +44,37 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each group of ``group_near_duplicates``, with all its columns: that of the smallest id.
 
     Null ids come last. Among rows with the same id, a digest of the text decides, and then the other columns.
+    The choice is made on keys, and a document that is alone in its group is hardly ever shuffled.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    leaders = grouped.where(F.col("key") == F.col("leader.key")).select("key").distinct()
-    return unpack(
-        pack(docs, key=row_key())
+    grouped = _grouped(docs, shingle_words, max_distance).where(F.col("n_rows") > 1)
+    goes = (F.col("key") != F.col("leader.key")).alias("goes")
+    shared = stored(grouped.select("doc_id", "key", goes), "near-duplicates")
+    in_groups, rows = key_filter(shared, "doc_id"), pack(docs, doc_id=F.col("doc_id"))
+    leaders = (
+        in_groups.likely(rows)
+        .select("row", row_key("row.text").alias("key"))
         .groupBy("key")
         .agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-        .join(leaders.hint("merge"), "key")
+        .join(shared.where("goes").select("key").distinct().hint("merge"), "key", "left_anti")
     )
+    return unpack(in_groups.others(rows).select("row").union(leaders.select("row")))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``doc_id``, ``key`` and ``fingerprint``, and its group's first row as the struct ``leader``."""
+    """Each row's ``doc_id``, ``key`` and ``fingerprint``, and its group's ``n_rows`` and first row, ``leader``."""
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
     fingerprint = per_text("simhash", partial(_fingerprint, shingle_words), pa.int64(), whole_text())
     rows = stored(docs.select("doc_id", row_key().alias("key"), fingerprint.alias("fingerprint")), "fingerprints")
     rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "key")
-    nodes = stored(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct-fingerprints")
+    nodes = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_copies"))
+    nodes = stored(nodes, "distinct-fingerprints")
     roots = smallest_reachable(link_fingerprints(nodes.select("fingerprint"), max_distance))
     rooted = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = stored(rooted.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
-    return rows.join(stored(rooted.join(leaders, "root").select("fingerprint", "leader"), "groups"), "fingerprint")
+    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("n_copies").alias("n_rows"))
+    groups = rooted.join(stored(leaders, "leaders"), "root").select("fingerprint", "leader", "n_rows")
+    return rows.join(stored(groups, "groups"), "fingerprint")
 
 
 def _fingerprint(shingle_words: int, text: bytes) -> int:

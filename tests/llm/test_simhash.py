@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 from argumark.llm.components import smallest_reachable
 from argumark.llm.pivot_search import link_fingerprints
 from argumark.llm.simhash import drop_near_duplicates, group_near_duplicates
+from tests.execution import rows_shuffled
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, frame, prose, records, with_clashing_columns, words
 
 
@@ -85,5 +86,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_passed_through(kept, [(101, None), (2, prose(1)), ODD_ROWS[3], ODD_ROWS[5], ODD_ROWS[7]], replaced=[])
 
 
+def test_documents_that_are_alone_stay_out_of_the_shuffle(spark):
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "concat('text number ', least(id, 4900)) AS text")
+    kept = drop_near_duplicates(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(4_901))
+    assert 100 <= rows_shuffled(kept, "row") < 400
+
+
 def test_an_empty_table(spark):
     assert records(group_near_duplicates(frame(spark, []))) == []
