@@ -1,14 +1,20 @@
 """The wording of common licences and licence notices, under their SPDX identifiers."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a ``license``; ``terms`` says in a word what the licence asks of those who reuse the text."""
+    """One wording of a ``license``; ``terms`` says in a word what the licence asks of those who reuse the text.
+
+    Notices of different licences share most of their words. So a match must have the ``required`` phrases, which name
+    the licence and its version in two words or more.
+    """
 
     license: str
     terms: str
     text: str
+    required: tuple[str, ...] = ()
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -49,30 +55,56 @@ BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 language governing permissions and limitations under the License."""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
 as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version. """
 _GNU_DISCLAIMER = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You
 should have received a copy of the {name} along with this program."""
-_GNU_WORDINGS = (
-    "This work is licensed under the {name}, version {version}.",
-    _GNU_HEADER,
-    _GNU_HEADER + _GNU_DISCLAIMER,
+# The ways in which a notice of one sentence names its licence.
+_NOTICES = (
+    "licensed under {}",
+    "released under {}",
+    "distributed under {}",
+    "available under {}",
+    "under the terms of {}",
 )
-_GNU_LICENSES = (
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+_TAG = "SPDX-License-Identifier: {}"
+# The ways to give a licence with its version, by its full and by its short name.
+_FULL_FORMS = ("the {name}, version {version}", "the {name} v{version}", "the {name} {version}")
+_SHORT_FORMS = ("{short} {version}", "the {short} {version}", "the {short} v{version}", "the {short}v{version}")
+
+# Identifier, terms and name of the licences without a version. A GNU notice that gives none allows any version.
+_UNVERSIONED = (
+    ("MIT", "permissive", "the MIT License"),
+    ("MIT", "permissive", "MIT License"),
+    ("ISC", "permissive", "the ISC License"),
+    ("BSD-2-Clause", "permissive", "the BSD 2-Clause"),
+    ("BSD-3-Clause", "permissive", "the BSD 3-Clause"),
+    ("Unlicense", "permissive", "the Unlicense"),
+    ("GPL-1.0-or-later", "copyleft", "the GPL"),
+    ("GPL-1.0-or-later", "copyleft", "the GNU General Public License"),
+    ("LGPL-2.0-or-later", "copyleft", "the LGPL"),
+    ("LGPL-2.0-or-later", "copyleft", "the GNU Lesser General Public License"),
+    ("AGPL-1.0-or-later", "copyleft", "the AGPL"),
 )
-_COMMONS_WORDINGS = (
-    "Licensed under CC {code} 4.0.",
-    "This work is licensed under CC {code} 4.0.",
-    "This work is licensed under a Creative Commons {name} 4.0 International License.",
+# Identifier, terms, name, short name and version of the others.
+_VERSIONED = (
+    ("Apache-1.1", "permissive", "Apache License", "Apache", "1.1"),
+    ("Apache-2.0", "permissive", "Apache License", "Apache", "2.0"),
+    ("BSL-1.0", "permissive", "Boost Software License", "Boost", "1.0"),
+    ("MPL-2.0", "copyleft", "Mozilla Public License", "MPL", "2.0"),
+    ("EPL-2.0", "copyleft", "Eclipse Public License", "EPL", "2.0"),
+    ("GPL-2.0", "copyleft", "GNU General Public License", "GPL", "2"),
+    ("GPL-3.0", "copyleft", "GNU General Public License", "GPL", "3"),
+    ("LGPL-2.1", "copyleft", "GNU Lesser General Public License", "LGPL", "2.1"),
+    ("LGPL-3.0", "copyleft", "GNU Lesser General Public License", "LGPL", "3"),
+    ("AGPL-3.0", "copyleft", "GNU Affero General Public License", "AGPL", "3"),
+    ("BUSL-1.1", "restricted", "Business Source License", "BUSL", "1.1"),
 )
-_COMMONS_LICENSES = (
+# Code, name and terms of the Creative Commons licences.
+_COMMONS = (
     ("BY", "Attribution", "permissive"),
     ("BY-SA", "Attribution-ShareAlike", "copyleft"),
     ("BY-ND", "Attribution-NoDerivatives", "restricted"),
@@ -81,29 +113,43 @@ _COMMONS_LICENSES = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 )
 
+
+def _names() -> Iterator[tuple[str, str, str]]:
+    """Identifier, terms and each name by which a notice may call a licence."""
+    yield from _UNVERSIONED
+    for identifier, terms, name, short, version in _VERSIONED:
+        for form in _FULL_FORMS + _SHORT_FORMS:
+            yield identifier, terms, form.format(name=name, short=short, version=version)
+    for code, name, terms in _COMMONS:
+        yield f"CC-{code}-4.0", terms, f"CC {code} 4.0"
+        yield f"CC-{code}-4.0", terms, f"a Creative Commons {name} 4.0"
+        yield f"CC-{code}-4.0", terms, f"the Creative Commons {name} 4.0"
+
+
+def _notices() -> Iterator[Template]:
+    for identifier, terms, name in _names():
+        yield from (Template(identifier, terms, notice.format(name), (name,)) for notice in _NOTICES)
+    for identifier, terms in {identifier: terms for identifier, terms, _ in _names()}.items():
+        yield Template(identifier, terms, _TAG.format(identifier), (_TAG.format(identifier),))
+
+
+def _gnu_headers() -> Iterator[Template]:
+    for identifier, terms, name, _, version in _VERSIONED:
+        for wording in (_GNU_HEADER, _GNU_HEADER + _GNU_DISCLAIMER) if name.startswith("GNU") else ():
+            yield Template(identifier, terms, wording.format(name=name, version=version), (name, f"version {version}"))
+
+
 TEMPLATES = (
-    Template("MIT", "permissive", "Released under the MIT License."),
-    Template("MIT", "permissive", "Licensed under the MIT License."),
-    Template("MIT", "permissive", "This project is licensed under the MIT License."),
     Template("MIT", "permissive", _MIT),
     Template("MIT", "permissive", _MIT + _MIT_DISCLAIMER),
     Template("ISC", "permissive", _ISC),
     Template("BSD-2-Clause", "permissive", _BSD_CLAUSES + _BSD_DISCLAIMER),
     Template("BSD-3-Clause", "permissive", _BSD_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
-    Template("Apache-2.0", "permissive", "Licensed under the Apache License, Version 2.0."),
-    Template("Apache-2.0", "permissive", _APACHE_HEADER),
-    Template("MPL-2.0", "copyleft", _MOZILLA_HEADER),
-    *(
-        Template(identifier, "copyleft", wording.format(name=name, version=version))
-        for identifier, name, version in _GNU_LICENSES
-        for wording in _GNU_WORDINGS
-    ),
-    *(
-        Template(f"CC-{code}-4.0", terms, wording.format(code=code, name=name))
-        for code, name, terms in _COMMONS_LICENSES
-        for wording in _COMMONS_WORDINGS
-    ),
-    Template("CC0-1.0", "permissive", "This work is marked with CC0 1.0 Universal."),
-    Template("Unlicense", "permissive", "This is free and unencumbered software released into the public domain."),
+    Template("Apache-2.0", "permissive", _APACHE_HEADER, ("Apache License, Version 2.0",)),
+    Template("MPL-2.0", "copyleft", _MOZILLA_HEADER, ("Mozilla Public License, v. 2.0",)),
+    Template("CC0-1.0", "permissive", "This work is marked with CC0 1.0 Universal.", ("CC0 1.0",)),
+    Template("Unlicense", "permissive", _UNLICENSE, ("unencumbered software",)),
     Template("LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved."),
+    *_gnu_headers(),
+    *_notices(),
 )

@@ -18,12 +18,13 @@ from argumark.llm.rows import attach, whole_text
 
 # The templates travel inside the plan, so their length is limited.
 MAX_TEMPLATE_CHARS = 2_000_000
-# A stretch of licence wording runs on across this many foreign bigrams, such as those of a holder's name.
-_MAX_GAP = 8
-_SENTENCE_END = r"(?<=[.!?])\s+|\n"
-_WORDINGS = "array<struct<license string, terms string, text string>>"
+# A stretch of a template's wording runs on across this many foreign bigrams, such as those of a holder's name.
+MAX_GAP = 8
+# A template is laid over the text where this many of its bigrams are in place, or a quarter of those of a short one.
+MIN_IN_PLACE = 4
+_WORDINGS = "array<struct<license string, terms string, text string, required array<string>>>"
 _COMPILED = (
-    "array<struct<license string, terms string, wording array<bigint>, bigrams array<bigint>, one_sentence boolean, "
+    "array<struct<license string, terms string, wording array<bigint>, bigrams array<bigint>, required array<bigint>, "
     "least int, most int>>"
 )
 
@@ -31,46 +32,21 @@ _COMPILED = (
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Add the licences whose wording a document holds.
 
-    A notice is usually a small part of its document, so the passages compared are the whole text, its lines, its
-    sentences, and its stretches of licence wording. Case, punctuation, line breaks and the spelling of "licence" do
-    not count. A passage is given the template of the highest coefficient, if that is ``threshold`` or more.
-
-    Licences that follow each other form one stretch, so a window of each template's length also slides over the
-    stretches. Only where text and template are both a single sentence on one line are they compared as they stand.
+    Case, punctuation, line breaks and the spelling of "licence" do not count. A notice is usually a small part of its
+    document, so each template is compared with passages: the stretches of its own bigrams, and the windows of its own
+    length that its bigrams point to, which part licences that follow each other. A passage matches if it has all of
+    the template's required phrases and a coefficient of ``threshold`` or more. Of matches that mostly overlap, the one
+    with the most shared bigrams less unshared ones counts.
 
     ``licenses`` lists all licences found, sorted. ``license``, ``terms`` and ``dice`` describe the match that shares
     the most bigrams; ties go to the higher coefficient, then to the last identifier. Without a match, as for a null
     or empty text, these three are null and the list is empty. Each row is judged alone, whatever its length.
     """
     compiled = _compile(docs.sparkSession, templates, threshold)
-    text = whole_text()
-    matches = let(_bigrams(text), lambda bigrams: _matches(text, bigrams, compiled, threshold))
+    matches = let(_bigrams(whole_text()), lambda bigrams: _side_by_side(_matches(bigrams, compiled, threshold)))
     return attach(docs, let(matches, _summary))
 
 
-def _matches(text: Column, bigrams: Column, compiled: list[dict], threshold: float) -> Column:
-    """The best template of each passage that has one. A text with no template in reach is not cut into passages."""
-    vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})
-
-    def compared(candidates: Column, stretches: Column) -> Column:
-        best = F.transform(_passages(text, bigrams, stretches), lambda passage: _best(passage, candidates))
-        longer = F.filter(candidates, lambda template: ~template["one_sentence"])
-        windows = _windows(stretches, F.when(_one_sentence(text), longer).otherwise(candidates), threshold)
-        return F.concat(F.filter(best, lambda match: match["dice"] >= threshold), _side_by_side(windows)["match"])
-
-    def among(candidates: Column, known: Column) -> Column:
-        matches = let(_stretches(bigrams, known), lambda stretches: compared(candidates, stretches))
-        return F.when(F.size(candidates) > 0, matches).otherwise(F.array())
-
-    def given(known: Column) -> Column:
-        shared = F.array_distinct(F.transform(known, lambda place: bigrams[place]))
-        in_reach = let(shared, lambda own: _within_reach(constant(compiled, _COMPILED), own))
-        return let(in_reach, lambda candidates: among(candidates, known))
-
-    places = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(vocabulary), place))
-    return let(F.filter(places, lambda place: place.isNotNull()), given)
-
-
 def _summary(matches: Column) -> Column:
     order = "shared", "dice", "license", "terms"
     longest = F.array_max(F.transform(matches, lambda match: F.struct(*(match[name].alias(name) for name in order))))
@@ -84,22 +60,17 @@ def _bigrams(text: Column) -> Column:
     return let(hashes_of(words_of(normal, r"[^\p{L}\p{N}]+")), lambda words: windows_of(words, 2, F.xxhash64))
 
 
-def _one_sentence(text: Column) -> Column:
-    return ~text.rlike(_SENTENCE_END)
-
-
 def _compile(spark: SparkSession, templates: Sequence[Template], threshold: float) -> list[dict]:
     """Each template's bigrams, by the expression that documents go through, and the sizes that can match them."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     if sum(len(template.text or "") for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS:,} characters.")
-    wordings = constant([each._asdict() for each in templates], _WORDINGS)
     rows = (
         spark.range(1, numPartitions=1)
-        .select(F.inline(wordings))
-        .withColumns({"wording": _bigrams(whole_text()), "one_sentence": _one_sentence(whole_text())})
-        .select("license", "terms", "wording", F.array_distinct("wording").alias("bigrams"), "one_sentence")
+        .select(F.inline(constant([each._asdict() for each in templates], _WORDINGS)))
+        .withColumns({"wording": _bigrams(whole_text()), "required": F.flatten(F.transform("required", _bigrams))})
+        .select("license", "terms", "wording", F.array_distinct("wording").alias("bigrams"), "required")
         .collect()
     )
     ratio = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
@@ -110,105 +81,121 @@ def _compile(spark: SparkSession, templates: Sequence[Template], threshold: floa
     ]
 
 
-def _within_reach(templates: Column, bigrams: Column) -> Column:
-    """The templates of which a document with these bigrams holds enough for any of its passages to match."""
-    return F.filter(
-        templates,
-        lambda template: (F.size(bigrams) >= template["least"])
-        & (F.size(F.array_intersect(template["bigrams"], bigrams)) >= template["least"]),
-    )
+def _matches(bigrams: Column, compiled: list[dict], threshold: float) -> Column:
+    """All matches of the templates of which the document holds enough for any of its passages to match."""
+    vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})
 
+    def in_reach(own: Column) -> Column:
+        return F.filter(
+            constant(compiled, _COMPILED),
+            lambda template: (F.size(own) >= template["least"])
+            & _has_required(own, template)
+            & (F.size(F.array_intersect(template["bigrams"], own)) >= template["least"]),
+        )
 
-def _stretches(bigrams: Column, known: Column) -> Column:
-    """``start, bigrams`` of each run of licence wording. ``known`` lists the places of the bigrams of any template."""
-    starts = F.filter(known, lambda place, no: F.coalesce(place - F.get(known, no - 1) > _MAX_GAP + 1, F.lit(True)))
-    ends = F.filter(known, lambda place, no: F.coalesce(F.get(known, no + 1) - place > _MAX_GAP + 1, F.lit(True)))
+    def given(known: Column) -> Column:
+        def of_template(template: Column) -> Column:
+            passages = _passages(bigrams, known, template)
+            compared = F.transform(passages, lambda passage: _compare(bigrams, passage, template))
+            return F.filter(compared, lambda match: match["dice"] >= threshold)
 
-    def stretch(start: Column, end: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice(bigrams, start + 1, end - start + 1).alias("bigrams"))
+        candidates = let(F.array_distinct(F.transform(known, lambda place: bigrams[place])), in_reach)
+        return F.flatten(F.transform(candidates, of_template))
 
-    return F.zip_with(starts, ends, stretch)
+    places = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(vocabulary), place))
+    return let(F.filter(places, lambda place: place.isNotNull()), given)
 
 
-def _passages(text: Column, bigrams: Column, stretches: Column) -> Column:
-    """The bigram sets to compare with all templates."""
-    parts = F.array_union(F.split(text, "\n"), F.split(text, _SENTENCE_END))
-    passages = F.concat(F.array(bigrams), stretches["bigrams"], F.transform(parts, _bigrams))
-    return F.transform(passages, lambda passage: F.array_distinct(passage))
+def _has_required(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["required"], lambda bigram: F.array_contains(bigrams, bigram))
 
 
-def _windows(stretches: Column, templates: Column, threshold: float) -> Column:
-    """``fit, match, start, end`` of every window of a template's length that matches it, within any stretch."""
+def _passages(bigrams: Column, known: Column, template: Column) -> Column:
+    """The ``first`` and ``last`` place of each passage to compare with ``template``. Both have one of its bigrams.
 
-    def slide(template: Column, stretch: Column) -> Column:
-        length = F.size(template["wording"])
+    ``known`` lists the places of the bigrams of any template. A bigram's place, less its first place in the wording,
+    is the offset that it points to.
+    """
+    length = F.size(template["wording"])
 
-        def judged(window: Column, start: Column) -> Column:
-            fit, end = _fit(window, template["wording"]), start + F.size(window)
-            return let(
-                let(F.array_distinct(window), lambda passage: _compare(passage, template)),
-                lambda match: F.when(
-                    match["dice"] >= threshold,
-                    F.struct(fit.alias("fit"), match.alias("match"), start.alias("start"), end.alias("end")),
-                ),
-            )
+    def pointing(place: Column) -> Column:
+        own_place = F.array_position(template["wording"], bigrams[place]).cast("int") - 1
+        return F.struct(place.alias("place"), (place - own_place).alias("offset"))
 
-        def at(step: Column) -> Column:
-            window = F.slice(stretch["bigrams"], step + 1, length)
-            return let(window, lambda bound: judged(bound, stretch["start"] + step))
+    def from_hits(hits: Column) -> Column:
+        stretches = F.filter(
+            let(hits["place"], _stretches),
+            lambda stretch: stretch["last"] - stretch["first"] < 2 * length,
+        )
+        offsets = let(F.sort_array(hits["offset"]), lambda ordered: _agreed(ordered, length))
+        return F.array_distinct(F.concat(stretches, F.transform(offsets, lambda at: _window(bigrams, at, template))))
 
-        steps = F.sequence(F.lit(0), F.greatest(F.size(stretch["bigrams"]) - length, F.lit(0)))
-        return F.filter(F.transform(steps, at), lambda window: window.isNotNull())
+    return let(F.filter(F.transform(known, pointing), lambda hit: hit["offset"] <= hit["place"]), from_hits)
 
-    def of_template(template: Column) -> Column:
-        long_enough = F.filter(stretches, lambda stretch: F.size(stretch["bigrams"]) >= template["least"])
-        return F.flatten(F.transform(long_enough, lambda stretch: slide(template, stretch)))
 
-    return F.flatten(F.transform(templates, of_template))
+def _stretches(places: Column) -> Column:
+    firsts = F.filter(places, lambda place, no: F.coalesce(place - F.get(places, no - 1) > MAX_GAP + 1, F.lit(True)))
+    lasts = F.filter(places, lambda place, no: F.coalesce(F.get(places, no + 1) - place > MAX_GAP + 1, F.lit(True)))
+    return F.zip_with(firsts, lasts, _passage)
 
 
-def _fit(window: Column, wording: Column) -> Column:
-    """How much of each half of ``wording`` lies in the same half of ``window``.
+def _agreed(offsets: Column, length: Column) -> Column:
+    """Those of the sorted ``offsets`` that enough bigrams point to."""
+    votes = F.least(F.ceil(length / 4).cast("int"), F.lit(MIN_IN_PLACE))
+    return F.array_distinct(F.filter(offsets, lambda offset, no: F.get(offsets, no + votes - 1) == offset))
 
-    The coefficient ignores order, so it rates the end of one licence with the start of the next like a whole one.
-    """
-    half = F.ceil(F.size(wording) / 2).cast("int")
 
-    def share(start: Column) -> Column:
-        wanted = F.array_distinct(F.slice(wording, start, half))
-        return F.size(F.array_intersect(F.slice(window, start, half), wanted)) / F.size(wanted)
+def _window(bigrams: Column, offset: Column, template: Column) -> Column:
+    """What the template covers at ``offset``, without foreign bigrams at its ends."""
+    start = F.greatest(offset, F.lit(0))
 
-    return share(F.lit(1)) + share(F.size(wording) - half + 1)
+    def trimmed(window: Column) -> Column:
+        def n_foreign(side: Column) -> Column:
+            return F.array_position(side, F.array_intersect(side, template["bigrams"])[0]).cast("int") - 1
 
+        return _passage(start + n_foreign(window), start + F.size(window) - 1 - let(F.reverse(window), n_foreign))
 
-def _side_by_side(windows: Column) -> Column:
-    """The windows from the best fit down, without those that lie half or more within the ones already taken."""
+    return let(F.slice(bigrams, start + 1, offset + F.size(template["wording"]) - start), trimmed)
 
-    def take(taken: Column, window: Column) -> Column:
-        def add_overlap(total: Column, other: Column) -> Column:
-            overlap = F.least(window["end"], other["end"]) - F.greatest(window["start"], other["start"])
-            return total + F.greatest(overlap, F.lit(0))
 
-        is_free = 2 * F.aggregate(taken, F.lit(0), add_overlap) < window["end"] - window["start"]
-        return F.when(is_free, F.concat(taken, F.array(window))).otherwise(taken)
+def _passage(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))
 
-    return let(F.sort_array(windows, asc=False), lambda ranked: F.aggregate(ranked, F.slice(ranked, 1, 0), take))
 
+def _compare(bigrams: Column, passage: Column, template: Column) -> Column:
+    """The match of a passage with a template, best first when sorted down; null outside the size bounds."""
+    length = passage["last"] - passage["first"] + 1
 
-def _best(passage: Column, templates: Column) -> Column:
-    """The match with the closest template of a fitting size; null if there is none."""
-    fitting = F.filter(templates, lambda template: F.size(passage).between(template["least"], template["most"]))
-    return F.array_max(F.transform(fitting, lambda template: _compare(passage, template)))
+    def judged(own: Column) -> Column:
+        sizes = F.size(own) + F.size(template["bigrams"])
+        match = let(
+            F.size(F.array_intersect(own, template["bigrams"])),
+            lambda shared: F.struct(
+                (3 * shared - sizes).alias("margin"),
+                shared.alias("shared"),
+                (2 * shared / sizes).alias("dice"),
+                template["license"].alias("license"),
+                template["terms"].alias("terms"),
+                passage.alias("passage"),
+            ),
+        )
+        return F.when(F.size(own).between(template["least"], template["most"]) & _has_required(own, template), match)
 
+    own_bigrams = F.array_distinct(F.slice(bigrams, passage["first"] + 1, length))
+    return F.when(length >= template["least"], let(own_bigrams, judged))
 
-def _compare(passage: Column, template: Column) -> Column:
-    """The match ``dice, shared, license, terms`` of a set of bigrams with a template."""
-    return let(
-        F.size(F.array_intersect(passage, template["bigrams"])),
-        lambda shared: F.struct(
-            (2 * shared / (F.size(passage) + F.size(template["bigrams"]))).alias("dice"),
-            shared.alias("shared"),
-            template["license"].alias("license"),
-            template["terms"].alias("terms"),
-        ),
-    )
+
+def _side_by_side(matches: Column) -> Column:
+    """The matches from the best down, without those that lie half or more within the ones already taken."""
+
+    def take(taken: Column, match: Column) -> Column:
+        first, last = match["passage"]["first"], match["passage"]["last"]
+
+        def add_overlap(total: Column, other: Column) -> Column:
+            overlap = F.least(last, other["passage"]["last"]) - F.greatest(first, other["passage"]["first"]) + 1
+            return total + F.greatest(overlap, F.lit(0))
+
+        is_free = 2 * F.aggregate(taken, F.lit(0), add_overlap) <= last - first
+        return F.when(is_free, F.concat(taken, F.array(match))).otherwise(taken)
+
+    return let(F.sort_array(matches, asc=False), lambda ranked: F.aggregate(ranked, F.slice(ranked, 1, 0), take))

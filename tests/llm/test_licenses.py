@@ -1,18 +1,51 @@
 import random
 import re
 import textwrap
+from collections import Counter
 from itertools import product
 
 import pytest
 
 from argumark.llm.license_templates import TEMPLATES, Template
-from argumark.llm.licenses import MAX_TEMPLATE_CHARS, scan_licenses
+from argumark.llm.licenses import MAX_GAP, MAX_TEMPLATE_CHARS, MIN_IN_PLACE, scan_licenses
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, by_id, frame, prose, records, with_clashing_columns
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
+def bigrams(text: str) -> list[tuple[str, str]]:
     words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:], strict=False))
+    return list(zip(words, words[1:], strict=False))
+
+
+def plain_passages(own: list, wording: list) -> set[tuple[int, int]]:
+    hits = [place for place, bigram in enumerate(own) if bigram in wording]
+    stretches = []
+    for place in hits:
+        if not stretches or place - stretches[-1][-1] > MAX_GAP + 1:
+            stretches.append([])
+        stretches[-1].append(place)
+    votes = Counter(place - wording.index(own[place]) for place in hits)
+    offsets = [offset for offset, count in votes.items() if count >= min(len(wording) / 4, MIN_IN_PLACE)]
+    windows = [[place for place in hits if offset <= place < offset + len(wording)] for offset in offsets]
+    return {(run[0], run[-1]) for run in stretches + windows if run[-1] - run[0] < 2 * len(wording)}
+
+
+def plain_scan(text: str, templates: list[Template], threshold: float) -> dict:
+    """Every passage against its template, with no size bound."""
+    own, matches, taken = bigrams(text), [], []
+    for template in templates:
+        wanted, required = set(bigrams(template.text)), {pair for each in template.required for pair in bigrams(each)}
+        for first, last in plain_passages(own, bigrams(template.text)):
+            found = set(own[first : last + 1])
+            shared = len(found & wanted)
+            if (dice := 2 * shared / (len(found) + len(wanted))) >= threshold and required <= found:
+                matches.append((shared - len(found ^ wanted), (shared, dice, template.license), first, last))
+    covered = Counter()
+    for _, match, first, last in sorted(matches, reverse=True):
+        if 2 * sum(covered[place] for place in range(first, last + 1)) < last + 1 - first:
+            covered.update(range(first, last + 1))
+            taken.append(match)
+    _, dice, name = max(taken, default=(0, None, None))
+    return {"license": name, "dice": dice, "licenses": sorted({match[2] for match in taken})}
 
 
 def test_every_template_is_found_inside_other_text(spark):
@@ -48,16 +81,70 @@ def test_case_spelling_and_line_breaks_do_not_count(spark):
     assert (found[3]["license"], found[3]["licenses"]) == (None, [])
 
 
+@pytest.mark.parametrize("ending", ["", "\n"])
+def test_a_notice_gets_only_the_licence_and_version_that_it_names(spark, ending):
+    notices = {
+        "This project is licensed under the GPL License.": ["GPL-1.0-or-later"],
+        "This project is licensed under the AGPL-3.0 License.": ["AGPL-3.0"],
+        "This project is licensed under the Business Source License 1.1.": ["BUSL-1.1"],
+        "This project is licensed under the Apache 2.0 License.": ["Apache-2.0"],
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under the Example Works License.": [],
+        "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 1.0.": [],
+        "Licensed under CC BY-NC 3.0.": [],
+        "Distributed under the terms of the GPLv2.": ["GPL-2.0"],
+        "// SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1"],
+        "Code released under the MIT License, text licensed under CC BY-NC 4.0, all rights reserved": [
+            "CC-BY-NC-4.0",
+            "LicenseRef-All-Rights-Reserved",
+            "MIT",
+        ],
+    }
+    found = records(scan_licenses(frame(spark, [(no, text + ending) for no, text in enumerate(notices)])))
+    assert {row["text"].strip(): row["licenses"] for row in found} == notices
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_size_bounds_lose_no_match_of_comparing_all_templates(spark, threshold):
     generator = random.Random(1)
-    texts = [" ".join(generator.choices("abcd", k=generator.randint(1, 14))) for _ in range(300)]
-    templates = [Template(f"L{no}", "permissive", text) for no, text in enumerate(texts[:30])]
+    wordings = [generator.choices("abcdef", k=generator.randint(1, 24)) for _ in range(30)]
+    templates = [
+        Template(f"L{no}", "permissive", " ".join(own), (" ".join(own[:2]),) * (no % 2))
+        for no, own in enumerate(wordings)
+    ]
+
+    def edited(own: list[str]) -> list[str]:
+        return [each for word in own for each in generator.choices([[word], [], [word, "x"]], [18, 1, 1])[0]]
+
+    joined = ([word for own in generator.choices(wordings, k=no % 5) for word in edited(own)] for no in range(300))
+    texts = ["".join(word + generator.choice([" ", " ", ". ", "\n"]) for word in own) for own in joined]
     found = by_id(scan_licenses(frame(spark, list(enumerate(texts))), templates, threshold))
+    assert sum(len(row["licenses"]) > 1 for row in found.values()) > 30
     for no, text in enumerate(texts):
-        own, others = bigrams(text), filter(None, (bigrams(template.text) for template in templates))
-        best = max(2 * len(own & other) / (len(own) + len(other)) for other in others)
-        assert found[no]["dice"] == (best if best >= threshold else None)
+        expected = plain_scan(text, templates, threshold)
+        assert {name: found[no][name] for name in expected} == expected
+
+
+def test_the_offsets_that_bigrams_point_to_find_what_sliding_over_every_offset_finds(spark):
+    generator = random.Random(2)
+    template = max(TEMPLATES, key=lambda each: len(each.text))
+    wording, filler = bigrams(template.text), template.text.split()
+
+    def edited(rate: float) -> str:
+        edits = (generator.choices([word, "", f"{word} x", "y"], [1 - rate, *[rate / 3] * 3])[0] for word in filler)
+        return " ".join([*generator.choices(filler, k=300), *edits, *generator.choices(filler, k=300)])
+
+    def slides_to_a_match(text: str) -> bool:
+        own = bigrams(text)
+        windows = (set(own[start : start + len(wording)]) for start in range(len(own)))
+        return any(2 * len(window & set(wording)) >= 0.8 * (len(window) + len(set(wording))) for window in windows)
+
+    texts = [edited(no / 300) for no in range(60)]
+    found = by_id(scan_licenses(frame(spark, list(enumerate(texts))), [template]))
+    expected = [no for no, text in enumerate(texts) if slides_to_a_match(text)]
+    assert 20 < len(expected) < 60
+    assert all(found[no]["license"] for no in expected)
 
 
 def test_a_tie_goes_to_the_last_identifier(spark):
