@@ -2,7 +2,8 @@
 
 Word unigrams and bigrams are hashed into a fixed number of buckets. Counting them gives one multinomial for the
 trusted target and one for the raw corpus (Xie et al., 2023, "Data Selection for Language Models via Importance
-Resampling"). Everything runs in built-in functions, and only the buckets' counts are shuffled.
+Resampling"). Everything runs in built-in functions. The buckets' counts are shuffled, and of the texts only those
+that are likely to be trusted.
 """
 
 import math
@@ -12,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from argumark.llm.expressions import constant, hashes_of, let, windows_of, words_of
-from argumark.llm.rows import attach, whole_text
+from argumark.llm.prefilter import key_filter
+from argumark.llm.rows import attach, pack, unpack, whole_text
+from argumark.session import stored
 
 # One number per bucket is gathered and travels inside the plan, so the buckets are limited.
 MAX_BUCKETS = 1 << 20
@@ -20,14 +23,18 @@ REPEAT_WINDOW = 5
 _SYMBOLS = r"[#*$%&|<>]+"
 
 
-def mark_trusted(docs: DataFrame, ids: DataFrame, max_broadcast_ids: int = 1_000_000) -> DataFrame:
+def mark_trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Add ``trusted``: whether ``ids`` has the row's ``doc_id``, which a null id never is.
 
-    The ids are counted first. Up to ``max_broadcast_ids`` are broadcast; only for more are the documents shuffled.
+    The plan is the same for any number of ids. A filter of bounded size settles nearly all untrusted rows where they
+    are read, and only the rest are joined.
     """
-    marks = ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marks = F.broadcast(marks) if ids.count() <= max_broadcast_ids else marks.hint("merge")
-    return docs.drop("trusted").join(marks, "doc_id", "left").fillna({"trusted": False})
+    doc_id = F.col("doc_id").try_cast(docs.select("doc_id").schema[0].dataType)
+    marks = stored(ids.select(doc_id.alias("doc_id")).dropna().distinct(), "trusted-ids")
+    marked, rows = key_filter(marks, "doc_id"), pack(docs, doc_id=F.col("doc_id"))
+    joined = marked.likely(rows).join(marks.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left")
+    both = joined.unionByName(marked.others(rows), allowMissingColumns=True)
+    return unpack(both, trusted=F.col("trusted").isNotNull())
 
 
 def fit_log_ratios(

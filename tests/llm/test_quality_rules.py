@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from argumark.llm.quality_rules import fit_log_ratios, judge_quality, mark_trusted
+from tests.execution import rows_shuffled
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, by_id, frame, prose, records, with_clashing_columns, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,10 +87,18 @@ def test_without_trusted_words_every_ratio_is_zero(spark):
     assert records(judge_quality(empty, [0.0])) == []
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [0, 10])
-def test_trusted_rows_are_marked_once_with_or_without_a_broadcast(spark, max_broadcast_ids):
-    docs = frame(spark, ODD_ROWS[:8]).withColumn("trusted", F.lit("mine"))
-    ids = frame(spark, [(104,), (104,), (None,), (999,)], "doc_id bigint")
-    marked = records(mark_trusted(docs, ids, max_broadcast_ids))
-    assert len(marked) == 8
+@pytest.mark.parametrize("id_type", ["bigint", "int"])
+def test_trusted_rows_are_marked_once(spark, id_type):
+    docs = with_clashing_columns(frame(spark, ODD_ROWS)).withColumn("trusted", F.lit("mine"))
+    ids = frame(spark, [(104,), (104,), (None,), (999,)], f"doc_id {id_type}")
+    marked = records(mark_trusted(docs, ids))
+    assert_passed_through(marked, ODD_ROWS, replaced=[])
     assert all(row["trusted"] is (row["doc_id"] == 104) for row in marked)
+    assert [row["trusted"] for row in records(mark_trusted(docs, ids.limit(0)))] == [False] * len(ODD_ROWS)
+
+
+def test_untrusted_texts_stay_out_of_the_shuffle(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.md5(F.col("id").cast("string")).alias("text"))
+    marked = mark_trusted(docs, docs.where(F.col("doc_id") < 2_000))
+    assert sorted((row.doc_id, row.trusted) for row in marked.collect()) == [(no, no < 2_000) for no in range(20_000)]
+    assert 2_000 <= rows_shuffled(marked, "row") < 2_000 + 0.05 * 18_000
