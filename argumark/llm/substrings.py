@@ -6,13 +6,15 @@ equal windows always share, and neighbouring ones mostly (see ``anchors``).
 
 1. All documents are streamed for their anchors. A window whose anchor occurs once in the corpus cannot recur.
 2. The documents are cut into *pieces*, runs of windows with one recurring anchor, which go to that anchor's shard.
-3. A shard confirms its recurring passages word for word, compiles them into an automaton, and streams its pieces
-   through it to locate every occurrence. Hashes only route the text, so a collision never removes a word.
-4. The occurrences go back to their documents, where the covered words are removed.
+3. A shard confirms its recurring passages by counting windows word for word. That tells what recurs, but not where.
+4. It compiles the passages into an automaton, and streams its pieces through it to locate every occurrence.
+5. The occurrences go back to their documents, where the covered words are removed.
+
+Hashes only route the text, so a collision never removes a word.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, count, groupby, pairwise
 from operator import itemgetter
@@ -57,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowded_above: i
     are judged on the input. Each row of ``docs`` gives ``doc_id``, the kept words joined by single spaces as ``text``,
     ``n_words``, ``n_removed``, and the ``removed`` spans of word numbers, from 0 and without ``end``. Other columns
     are left behind. A null text has no words, a text shorter than a window is kept, and a repeated row is a copy
-    like any other. Ids may be null or repeated.
+    like any other. Ids may be null or repeated. A very long text is searched whole, in pieces spread over the shards.
 
     The windows of an anchor that occurs more than ``crowded_above`` times are routed one by one, by their whole
     text. That bounds the shards and does not change the result.
@@ -89,6 +91,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, crowded_above: i
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
+def recurring_passages(texts: Sequence[str], window: int) -> Iterator[str]:
+    """Passages made of the runs of ``window`` characters that ``texts`` have twice or more, each run in one passage.
+
+    They follow from counts alone. Two runs are joined if neither ever occurs without the other beside it, so a
+    passage occurs whole wherever one of its runs does, and an automaton needs one pattern for all of them.
+    """
+    runs, links = (
+        Counter([text[at : at + size] for text in texts for at in range(len(text) - size + 1)])
+        for size in (window, window + 1)
+    )
+    following = {link[:-1]: link[1:] for link, times in links.items() if 1 < times == runs[link[:-1]] == runs[link[1:]]}
+    for run in {run for run, times in runs.items() if times > 1}.difference(following.values()):
+        passage = run
+        while run := following.get(run):
+            passage += run[-1]
+        yield passage
+
+
 def _list_anchors(window: int, batches: Batches) -> Batches:
     """Each document's anchors, and at how many places they stand in it."""
     for texts, keys in in_blocks(rows_of(batches, "text", "key"), window):
@@ -174,8 +194,9 @@ def _search_shard(copies: Counter, places: dict[bytes, list[Place]], window: int
     """Every occurrence of the shard's recurring passages. Each distinct word is spelled as one character."""
     letters = defaultdict(map(chr, count(1)).__next__)
     spelled = {piece: "".join(map(letters.__getitem__, piece.split())) for piece in copies}
+    repeated = (spelled[piece] for piece, n_copies in copies.items() if n_copies > 1)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for passage in _recurring_passages({spelled[piece]: copies[piece] for piece in copies}, window):
+    for passage in recurring_passages([*spelled.values(), *repeated], window):
         automaton.add_word(passage)
     if not len(automaton):
         return
@@ -185,18 +206,6 @@ def _search_shard(copies: Counter, places: dict[bytes, list[Place]], window: int
             yield from ((key, (start + first, start + end)) for key, start in own_places)
 
 
-def _recurring_passages(copies: dict[str, int], window: int) -> Iterator[str]:
-    """The longest passages of the pieces in which every word lies in a window that occurs twice or more."""
-    windows = {piece: [piece[at : at + window] for at in range(len(piece) - window + 1)] for piece in copies}
-    seen = Counter(chain.from_iterable(windows.values()))
-    for piece, own in windows.items():
-        if copies[piece] > 1:
-            yield piece
-        else:
-            spans = merge_spans((at, at + window) for at, text in enumerate(own) if seen[text] > 1)
-            yield from (piece[start:end] for start, end in spans)
-
-
 def _remove(results: pa.Schema, batches: Batches) -> Batches:
     def cleaned(doc_id: object, text: bytes, spans: list[list[int]]) -> tuple:
         words = text.split()

@@ -2,8 +2,10 @@ import random
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from argumark.llm.substrings import remove_repeated_passages
+from argumark.llm.substrings import recurring_passages, remove_repeated_passages
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, frame, records, with_clashing_columns, words
 
 
@@ -23,6 +25,24 @@ def assert_equals_counting_every_window(results: list[dict], rows: list[tuple],
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
+def runs_of(texts: list[str], size: int) -> Counter:
+    return Counter(text[at : at + size] for text in texts for at in range(len(text) - size + 1))
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abc", max_size=25), max_size=6), st.integers(1, 5))
+def test_each_recurring_window_is_in_one_passage_that_occurs_as_often(texts, window):
+    passages, counts = list(recurring_passages(texts, window)), runs_of(texts, window)
+    assert runs_of(passages, window) == Counter(run for run in counts if counts[run] > 1)
+    for passage in passages:
+        assert {counts[run] for run in runs_of([passage], window)} == {runs_of(texts, len(passage))[passage]}
+
+
+def test_a_passage_ends_where_a_part_of_it_also_occurs_alone():
+    assert list(recurring_passages(["1abcdef2", "3abcdef4"], 3)) == ["abcdef"]
+    assert sorted(recurring_passages(["1abcdef2", "3abcdef4", "5cdef"], 3)) == ["abcd", "cdef"]
+
+
 @pytest.mark.parametrize(("window", "alphabet", "crowded_above"), [(1, 3_000, 256), (7, 4, 256), (12, 2, 3)])
 def test_random_texts_with_many_chance_repeats(spark, window, alphabet, crowded_above):
     generator = random.Random(window)
