@@ -1,3 +1,6 @@
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -24,6 +27,36 @@ def language_model(spark) -> LanguageModel:
     return fit_language_model(labelled, steps_per_language=300)
 
 
+def plain_buckets(text: str) -> list[int]:
+    """The bucket of every run of two to four characters of each word, with a space on either side of the word."""
+    buckets = []
+    for word in (f" {word} " for word in re.findall(r"[^\x00-\x60\x7B-\x7F]+", text.lower())):
+        for subword in (word[at : at + size] for size in (2, 3, 4) for at in range(len(word) - size + 1)):
+            code = 0
+            for character in subword:
+                code = (code ^ ord(character)) * 0x9E3779B1 % 2**32
+            buckets.append(code >> 15)
+    return buckets
+
+
+@pytest.mark.parametrize(("lang", "n_words"), [("north", 1), ("south", 40), ("east", 15_000)])
+def test_logits_equal_a_plain_mean_of_subword_embeddings(language_model, lang, n_words):
+    text = f"{prose('plain', n_words, lang)} -- A1b, 😀"
+    buckets = plain_buckets(text)
+    logits = language_model.embeddings[buckets].astype(float).mean(axis=0) @ language_model.head
+    # Without calibration and at this sharpness, no score is so near 0 or 1 that it hides an error in the logits.
+    sharpness = 1 / np.abs(logits).max()
+    weights = np.exp(sharpness * logits)
+    best, score, *_ = replace(language_model, sharpness=sharpness, growth=0.0).predict(text.encode())
+    assert best == language_model.languages[logits.argmax()]
+    assert score == pytest.approx(weights.max() / weights.sum(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(language_model):
+    undecided = replace(language_model, head=np.zeros_like(language_model.head))
+    assert undecided.predict(prose(1).encode())[:2] == (min(SYLLABLES), pytest.approx(1 / 3))
+
+
 def test_unseen_texts_are_identified_whether_short_or_long(spark, language_model):
     languages = [*SYLLABLES] * 40
     rows = [(no, prose(f"unseen {no}", 3 + no, lang)) for no, lang in enumerate(languages)]
