@@ -64,12 +64,14 @@ def stream_submissions(
     deliveries = follow(spark, source, "submissions", settings)
     most_entries = F.coalesce(F.octet_length("body"), F.lit(0)) / _LEAST_ENTRY_BYTES
     is_spelt_out = is_packed(F.col("submission_id"), most_entries)
-    spelt_out = _outcomes(without_redeliveries(deliveries.where(is_spelt_out)), model)
-    hashed = _outcomes(without_near_redeliveries(deliveries.where(~is_spelt_out)), model)
+    spelt_out = _entry_rows(without_redeliveries(deliveries.where(is_spelt_out)), model)
+    hashed = _entry_rows(without_near_redeliveries(deliveries.where(~is_spelt_out)), model)
     first_claims = hashed.groupBy("discourse_id").applyInPandasWithState(
         _claim_id, hashed.schema, "submission_id bigint, entry_no bigint", "append", GroupStateTimeout.NoTimeout
     )
-    return append_rows(spelt_out.union(first_claims), f"{folder}/entries", checkpoint, settings)
+    # The sink cannot sort the rows of a Python state step unless a projection comes between them.
+    rows = spelt_out.union(first_claims).withColumn("outcome", F.when(valid(), "scores").otherwise("quarantine"))
+    return append_rows(rows, f"{folder}/entries", checkpoint, settings)
 
 
 def read_scored_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,11 +138,10 @@ def read_hourly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return last_per_key(read_rows(spark, f"{folder}/hourly", _HOURLY), ["hour_start", "type_group"], ["n_entries"])
 
 
-def _outcomes(deliveries: DataFrame, model: Model) -> DataFrame:
+def _entry_rows(deliveries: DataFrame, model: Model) -> DataFrame:
     """A row for each entry of a valid submission, and one with the number 0 for an invalid one."""
     parsed = parse_submissions(deliveries).withColumn("essay_text", separated("entries.discourse_text"))
-    rows = with_new_ids(score_nested(parsed, ["submission_id"], model).fillna({"entry_no": 0}))
-    return rows.withColumn("outcome", F.when(valid(), "scores").otherwise("quarantine"))
+    return with_new_ids(score_nested(parsed, ["submission_id"], model).fillna({"entry_no": 0}))
 
 
 def _claim_id(key: tuple, claims: Iterator[pd.DataFrame], holder: GroupState) -> Iterator[pd.DataFrame]:

@@ -163,6 +163,20 @@ def test_a_read_after_two_hundred_batches_makes_no_call_per_batch(spark, folder,
     assert calls == [folder]
 
 
+def test_submissions_with_hashed_ids_are_taken_once_whether_valid_or_not(spark, model, folder, tmp_path):
+    source, large = str(tmp_path / "source"), 2**62 + 1
+    rows = [(no, at(0), body("e", "a", "b")) for no in (-1, 7, large)] + [(-3, at(0), "{"), (large + 2, at(0), None)]
+    for _ in range(2):
+        frame(spark, "submissions", rows * 2).write.parquet(source, "append")
+        submissions.stream_submissions(spark, source, model, folder, str(tmp_path / "checkpoint")).awaitTermination()
+    scored = submissions.read_scored_entries(spark, folder).collect()
+    assert sorted(row[:2] for row in scored) == [(no, entry_no) for no in (-1, 7, large) for entry_no in (1, 2)]
+    assert len({row.discourse_id for row in scored}) == 6
+    assert len({(row.entry_no, row.received_at, row.discourse_text, round(row.effective, 9)) for row in scored}) == 2
+    invalid = submissions.read_invalid_submissions(spark, folder).collect()
+    assert sorted((row.submission_id, row.body) for row in invalid) == [(-3, "{"), (large + 2, None)]
+
+
 def test_a_hashed_id_that_an_earlier_batch_gave_out_stops_the_stream(spark, model, folder, tmp_path, monkeypatch):
     def deliver(submission_id: int) -> None:
         source = str(tmp_path / "source")
