@@ -167,15 +167,17 @@ def test_a_load_corpus_repeats_the_rated_table_and_appends_by_name(run, output):
         run("build-load-corpus", rated=unrated, discourses=unrated)
 
 
-def test_result_files_in_a_folder_are_merged_and_resumed_from(run, output, tmp_path):
+def test_result_files_in_a_folder_are_merged_and_resumed_from(spark, run, output, tmp_path):
     folder = tmp_path / "results"
     folder.mkdir()
     (folder / "000123_sample.csv").write_text("Effective,discourse_id,Adequate,Ineffective\n0.5,d1,0.3,0.2\n")
     run("merge-results", "--results", str(folder), "--run-id", "4")
     assert csv_rows((output / "final").latest("run_id=4"))[1:] == [["d1", "0.2", "0.3", "0.5"]]
     run("resume", "--results", str(folder), discourses=UPLOAD_HEADER + SCORABLE)
-    assert csv_rows((output / "predictions").latest())[1] == ["d1", "0.2", "0.3", "0.5"]
-    assert sorted(row.pos for row in (output / "store").read().collect()) == [1, 3]
+    _, reused, *scored = csv_rows((output / "predictions").latest())
+    cached = spark.read.parquet((output / "cache").path, recursiveFileLookup=True).collect()
+    assert (reused, len(scored)) == (["d1", "0.2", "0.3", "0.5"], 2)
+    assert sorted(row.effective for row in cached) == sorted(float(row[3]) for row in scored)
 
 
 def test_uploads_and_submissions_can_come_as_files(run, output, tmp_path):
