@@ -41,7 +41,8 @@ _N_FORM = len(_CHARACTER_KINDS) + 5
 _N_MEASURES = _N_FORM + len(ORDERS) + 1
 # A measure starts to count as unusual at each of these distances from the trusted mean, in standard deviations.
 _KNOTS = np.array([1.0, 3.0, 6.0])
-_LEAST_DEVIATION = 0.01
+# Trusted texts are often cut to one size, which must not turn every somewhat shorter text into a stub.
+_LEAST_DEVIATIONS = np.append(np.full(_N_MEASURES - 1, 0.01), 0.3)
 # The form of a text of the first length is so noisy that it counts half. Wording shows in far fewer bytes.
 _SHORT_BYTES, _SHORT_WORDING_BYTES = 100, 20
 _PRESUMED_WEIGHT = -8.0
@@ -196,7 +197,7 @@ def _total(measured: DataFrame, statistic: Statistic) -> np.ndarray:
 def _fit(lexicon: Lexicon, good: np.ndarray, n_mixed: int, total: Total) -> QualityModel:
     if min(len(good), n_mixed) < _MIN_EXAMPLES:
         return QualityModel(lexicon)
-    mean, deviation = good.mean(axis=0), np.maximum(good.std(axis=0), _LEAST_DEVIATION)
+    mean, deviation = good.mean(axis=0), np.maximum(good.std(axis=0), _LEAST_DEVIATIONS)
 
     def over_features(statistic: Statistic) -> np.ndarray:
         return total(lambda measures, halves: statistic(features(measures, mean, deviation), halves))
