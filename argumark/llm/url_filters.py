@@ -37,7 +37,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ``rules`` has ``host, path, verdict``. A rule fits its host and all subdomains where the path starts with its
     own; a null path is empty. Of the fitting rules the longest wins, written as host and path in ``rule``; ties go
     to the longer host, then to ``block``. Without one, ``rule`` is null and the verdict is ``default``. Rules without
-    a host, or with a verdict other than ``allow`` and ``block``, are ignored. Repeated pages are judged again.
+    a host, or with a verdict other than ``allow`` and ``block``, are ignored. Repeated pages are judged again, and
+    hosts and paths of any length are compared whole.
     """
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
     # No host has a slash, so what follows it only spreads the pages of one host over as many ranges as they fill.
