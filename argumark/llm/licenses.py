@@ -6,6 +6,7 @@ These size bounds prune the templates twice without losing a match: for a docume
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -25,7 +26,7 @@ MIN_IN_PLACE = 4
 _WORDINGS = "array<struct<license string, terms string, text string, required array<string>>>"
 _COMPILED = (
     "array<struct<license string, terms string, wording array<bigint>, bigrams array<bigint>, required array<bigint>, "
-    "least int, most int>>"
+    "rarest bigint, least int, most int>>"
 )
 
 
@@ -74,8 +75,14 @@ def _compile(spark: SparkSession, templates: Sequence[Template], threshold: floa
         .collect()
     )
     ratio = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
+    n_templates = Counter(bigram for row in rows for bigram in row.bigrams)
     return [
-        {**row.asDict(), "least": math.ceil(len(row.bigrams) * ratio), "most": math.floor(len(row.bigrams) / ratio)}
+        {
+            **row.asDict(),
+            "rarest": min(row.required, key=n_templates.__getitem__, default=None),
+            "least": math.ceil(len(row.bigrams) * ratio),
+            "most": math.floor(len(row.bigrams) / ratio),
+        }
         for row in rows
         if row.bigrams
     ]
@@ -93,17 +100,37 @@ def _matches(bigrams: Column, compiled: list[dict], threshold: float) -> Column:
             & (F.size(F.array_intersect(template["bigrams"], own)) >= template["least"]),
         )
 
-    def given(known: Column) -> Column:
+    def given(places: Column, known: Column) -> Column:
         def of_template(template: Column) -> Column:
-            passages = _passages(bigrams, known, template)
+            passages = _passages(bigrams, _near_required(bigrams, places, known, template), template)
             compared = F.transform(passages, lambda passage: _compare(bigrams, passage, template))
             return F.filter(compared, lambda match: match["dice"] >= threshold)
 
         candidates = let(F.array_distinct(F.transform(known, lambda place: bigrams[place])), in_reach)
         return F.flatten(F.transform(candidates, of_template))
 
-    places = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(vocabulary), place))
-    return let(F.filter(places, lambda place: place.isNotNull()), given)
+    def from_places(places: Column) -> Column:
+        return let(F.filter(places, lambda place: place.isNotNull()), lambda known: given(places, known))
+
+    return let(F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(vocabulary), place)), from_places)
+
+
+def _near_required(bigrams: Column, places: Column, known: Column, template: Column) -> Column:
+    """The ``known`` places that can shape a passage with the template's rarest required bigram; all if it has none.
+
+    ``places`` has each known place at its own index, and null elsewhere.
+    """
+    reach = 2 * F.size(template["wording"]) + MAX_GAP + 1
+
+    def around(marks: Column) -> Column:
+        def beyond_the_last(mark: Column, no: Column) -> Column:
+            start = F.greatest(mark - reach, F.get(marks, no - 1) + reach + 1, F.lit(0))
+            return F.slice(places, start + 1, mark + reach + 1 - start)
+
+        return F.filter(F.flatten(F.transform(marks, beyond_the_last)), lambda place: place.isNotNull())
+
+    marks = F.filter(known, lambda place: bigrams[place] == template["rarest"])
+    return F.when(template["rarest"].isNull(), known).otherwise(let(marks, around))
 
 
 def _has_required(bigrams: Column, template: Column) -> Column:
@@ -113,8 +140,8 @@ def _has_required(bigrams: Column, template: Column) -> Column:
 def _passages(bigrams: Column, known: Column, template: Column) -> Column:
     """The ``first`` and ``last`` place of each passage to compare with ``template``. Both have one of its bigrams.
 
-    ``known`` lists the places of the bigrams of any template. A bigram's place, less its first place in the wording,
-    is the offset that it points to.
+    ``known`` lists the places to look at, in order. A bigram's place, less its first place in the wording, is the
+    offset that it points to.
     """
     length = F.size(template["wording"])
 
