@@ -8,7 +8,7 @@ from argumark.functions.scores import score_columns
 from argumark.models.model import Model
 from argumark.operators import results
 from argumark.operators.essays import in_essays
-from argumark.operators.ordering import in_order, number_by_pos, number_rows, restart_numbers
+from argumark.operators.ordering import in_order, last_per_key, number_by_pos, number_rows, restart_numbers
 from argumark.operators.pruning import pruned_to
 from argumark.operators.score_cache import KEY, ScoreCache
 from argumark.operators.scoring import scorable, score_discourses, with_contexts, with_scores
@@ -19,14 +19,12 @@ from argumark.schemas import RESULT_SUFFIX, SCORE_FIELDS, SCORED_COLUMNS, SCORES
 from argumark.session import collect_bounded, materialize, stored
 from argumark.sources.csv_files import titled_scores, write_csv_partitions
 from argumark.sources.folders import write_text_files
+from argumark.sources.loads import LOAD_ID, add_load, read_loads
 from argumark.sources.outputs import Output
 
-# An essay's current rows are those of its greatest version, in the order of ``place``.
-# A row without a place only records a version, so that an essay can be left with no rows.
-RESULT_TABLE = (
-    "essay_id string, version struct<as_of timestamp, write_id bigint>, "
-    f"place bigint, discourse_id string, {SCORE_FIELDS}"
-)
+# An essay's current rows are those of its greatest version, in the order of ``place``. A version may have none.
+_VERSIONS = "essay_id string, version struct<as_of timestamp, write_id bigint>"
+_VERSIONED_ROWS = f"{_VERSIONS}, place bigint, discourse_id string, {SCORE_FIELDS}"
 
 _MAX_RUNS = 100_000
 
@@ -94,32 +92,34 @@ def rescore_changed_essays(
 ) -> DataFrame:
     """Score the essays that have no result yet (``new``) or were edited after their last one (``changed``).
 
-    One commit brings the lasting table ``results`` up to date, with the result files that it has not seen and the
-    new scores; read it with ``current_results``. Returns the rows that were scored, so none on a second run.
+    The lasting table ``results`` gains the result files that it has not seen and the new scores; read it with
+    ``current_results``. Rows are written first and count only once their version is entered, so a run that stops at
+    any point leaves each essay wholly old or wholly new. Returns the rows that were scored, so none on a second run.
     """
     table = output / "results"
-    known = _versions(table.read(RESULT_TABLE))
+    known = _versions(read_loads(table / "versions", _VERSIONS))
     unseen = materialize(_newer_files(result_files, known))
     due = materialize(_due_essays(essays, _versions(unseen.select("essay_id", "version").union(known))))
     due_texts = pruned_to(essays, due).join(due, "essay_id")
     scored = with_scores(scorable(pruned_to(discourses, due), due_texts, model, keep=("reason", "version")), model)
     scored = materialize(scored.select("pos", "essay_id", "discourse_id", "reason", *SCORES, "version"))
-    changes = append_tables(
-        scored.withColumnRenamed("pos", "place").drop("reason"),
-        due.where(F.col("reason") == "changed").select("essay_id", "version"),
-        results.result_records(unseen).withColumnRenamed("record_no", "place"),
-        unseen.drop("records"),
-    )
-    if not changes.isEmpty():
-        table.append(changes)
+    changed = due.where(F.col("reason") == "changed")
+    versions = append_tables(*(rows.select("essay_id", "version") for rows in (scored, changed, unseen)))
+    if not versions.isEmpty():
+        new_rows = append_tables(
+            scored.withColumnRenamed("pos", "place").drop("reason"),
+            results.result_records(unseen).withColumnRenamed("record_no", "place"),
+        )
+        load_id = add_load(new_rows, table / "rows")
+        add_load(versions.distinct(), table / "versions", load_id)
     return scored.drop("version")
 
 
 def current_results(output: Output) -> DataFrame:
     """The table that ``rescore_changed_essays`` keeps: ``essay_id, place, discourse_id`` and the scores."""
-    rows = (output / "results").read(RESULT_TABLE)
-    placed = salted_join(rows.where(F.col("place").isNotNull()), _versions(rows), ["essay_id"], "place")
-    return placed.where(F.col("version") >= F.col("current")).drop("version", "current")
+    table, order = output / "results", ["version", LOAD_ID]
+    current = last_per_key(read_loads(table / "versions", _VERSIONS), ["essay_id"], order)
+    return salted_join(read_loads(table / "rows", _VERSIONED_ROWS), current, ["essay_id", *order], "place").drop(*order)
 
 
 def _versions(rows: DataFrame) -> DataFrame:

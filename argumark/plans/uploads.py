@@ -1,7 +1,7 @@
 """Jobs over uploaded CSV files, given as the ``uploads`` table or by ``sources.folders.read_upload_files``.
 
 Every job writes the uploads that it turns away to ``quarantine``. A load adds to the tables and leaves the other
-uploads' rows alone; ``Output.read_latest("upload_id")`` shows an upload that was loaded again only once.
+uploads' rows alone; ``read_last_loads(table, "upload_id")`` shows an upload that was loaded again only once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,7 @@ from argumark.schemas import CLASSES, DISCOURSE_COLUMNS
 from argumark.session import materialize
 from argumark.sources.csv_files import titled_scores
 from argumark.sources.folders import write_text_files
+from argumark.sources.loads import add_load
 from argumark.sources.outputs import Output
 
 
@@ -36,14 +37,14 @@ def scan_upload_rows(uploads: DataFrame, output: Output) -> DataFrame:
     """The records of all well-formed uploads as one table, whatever their headers and without further checks."""
     parsed = parse_csv_content(uploads, DISCOURSE_COLUMNS)
     parsed = materialize(parsed.withColumn("content", F.when(~well_formed(), F.col("content"))))
-    (output / "quarantine").append(parsed.where(~well_formed()).drop("header", "records"))
+    add_load(parsed.where(~well_formed()).drop("header", "records"), output / "quarantine")
     return upload_records(parsed.where(well_formed()))
 
 
 def admit_uploads(uploads: DataFrame, output: Output, rules: UploadRules = DEFAULT_RULES) -> DataFrame:
     """Give each upload its verdict, and write the records of the accepted ones to ``records``."""
     validated = _admit(uploads, output, rules)
-    (output / "records").append(upload_records(validated))
+    add_load(upload_records(validated), output / "records")
     return validated.select("upload_id", "file_name", "verdict", "n_records", "n_essays")
 
 
@@ -54,7 +55,7 @@ def score_uploads(uploads: DataFrame, model: Model, output: Output, rules: Uploa
     """
     validated = _admit(uploads, output, rules)
     essays = upload_essays(validated)
-    (output / "essays").append(essays.select("upload_id", "essay_id", "essay_text"))
+    add_load(essays.select("upload_id", "essay_id", "essay_text"), output / "essays")
     scored = materialize(score_upload_essays(essays, model))
 
     line = format_line([F.col("discourse_id"), *score_columns()])
@@ -77,7 +78,7 @@ def upload_responses(uploads: DataFrame, model: Model, output: Output, rules: Up
 
 def _admit(uploads: DataFrame, output: Output, rules: UploadRules) -> DataFrame:
     validated = materialize(validate_uploads(uploads, rules))
-    (output / "quarantine").append(rejected_uploads(validated))
+    add_load(rejected_uploads(validated), output / "quarantine")
     return validated
 
 

@@ -18,6 +18,7 @@ from argumark.operators.scoring import scorable, with_scores
 from argumark.operators.submissions import parse_submissions
 from argumark.operators.uploads import DEFAULT_RULES, UploadRules, validate_uploads
 from argumark.session import materialize
+from argumark.sources.loads import add_load, read_loads
 from argumark.sources.outputs import Output
 
 # 2**15 registers give a standard error of about 0.6% in at most 32 kB per day.
@@ -57,10 +58,10 @@ def daily_essays(
     sketch = F.hll_sketch_agg(F.xxhash64("essay_id"), _SKETCH_BITS).alias("sketch")
     seen = typed.union(uploaded).where(F.col("essay_id").isNotNull())
     sketches = output / "daily_sketches"
-    sketches.append(seen.groupBy(utc_day("received_at").alias("seen_on")).agg(sketch))
+    add_load(seen.groupBy(utc_day("received_at").alias("seen_on")).agg(sketch), sketches)
     that_day = F.when(F.col("days_ago") == 0, F.col("sketch"))
     return (
-        sketches.read(_SKETCHES)
+        read_loads(sketches, _SKETCHES)
         .withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy(F.date_add("seen_on", "days_ago").alias("seen_on"))
         .agg(_distinct_in(that_day).alias("essays_day"), _distinct_in("sketch").alias("essays_week"))
@@ -70,7 +71,7 @@ def daily_essays(
 
 def essays_between(output: Output, first_day: date, last_day: date) -> int:
     """Estimate the distinct essays of a range of days from the sketches that ``daily_essays`` wrote."""
-    days = (output / "daily_sketches").read(_SKETCHES).where(F.col("seen_on").between(first_day, last_day))
+    days = read_loads(output / "daily_sketches", _SKETCHES).where(F.col("seen_on").between(first_day, last_day))
     return days.agg(_distinct_in("sketch")).first()[0]
 
 

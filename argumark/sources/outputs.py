@@ -4,11 +4,13 @@ Every write goes to a new folder, which counts only once it holds ``_SUCCESS``::
 
     predictions/20300101-080000-000000-full    superseded by the next
     predictions/20300102-080000-000000-full    replaces everything before it
-    predictions/20300102-093000-000000-part    adds to what is there
+    predictions/20300102-093000-000000-part    replaces only the files of the same names
 
 So a job that stops midway leaves the earlier content as it was, and can simply be run again. A folder is named
 after the UTC time of its write, so a write never looks at the earlier ones.
 An output has one writer at a time. Clearing superseded folders is left to a retention policy.
+
+Tables that grow by rows are not versioned; see ``sources.loads``.
 """
 
 import re
@@ -16,8 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from argumark.sources.storage import Storage
 
@@ -27,6 +28,11 @@ _SIGN = "_VERSIONED"
 _VERSION_NAME = re.compile(r"[0-9-]+-(full|part)")
 
 
+def time_label() -> str:
+    """The UTC time as part of a file name. Later labels sort after earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+
+
 @dataclass(frozen=True)
 class Output:
     """A versioned dataset at ``path``; ``output / "name"`` is the dataset in a subfolder."""
@@ -40,7 +46,7 @@ class Output:
     def commit(self, write: Callable[[str], None], *, full: bool = True) -> str:
         """Have ``write`` fill a new version's folder, publish it and return the folder."""
         storage = Storage(self.spark, self.path)
-        folder = f"{self.path}/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{'full' if full else 'part'}"
+        folder = f"{self.path}/{time_label()}-{'full' if full else 'part'}"
         write(folder)
         for marker in (f"{self.path}/{_SIGN}", f"{folder}/{_MARKER}"):
             if not storage.exists(marker):
@@ -55,25 +61,9 @@ class Output:
         """Make ``rows`` the whole content, as Parquet, and return them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self.commit(rows.write.parquet))
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the content, as Parquet, and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self.commit(rows.write.parquet, full=False))
-
-    def read(self, schema: str | None = None) -> DataFrame:
-        """The current Parquet content. Given a ``schema``, an output that was never written reads as empty."""
-        folders = self.folders()
-        if folders:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
-        if schema is None:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
-        return self.spark.createDataFrame([], schema).limit(0)
-
-    def read_latest(self, key: str) -> DataFrame:
-        """For each ``key``, such as an upload's id, the rows of the newest version that has any."""
-        version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_version")))
-        ranked = self.read().withColumn("_version", version).withColumn("_rank", rank)
-        return ranked.where(F.col("_rank") == 1).drop("_version", "_rank")
+    def read(self) -> DataFrame:
+        """What the last ``replace`` wrote."""
+        return self.spark.read.parquet(self.latest())
 
     def folders(self) -> list[str]:
         """The folders that make up the current content, newest first."""

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from argumark.schemas import TABLES
 from argumark.session import task_count
+from argumark.sources.loads import read_or_empty
 from argumark.sources.storage import Storage
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -109,12 +110,9 @@ def for_each_batch(
 
 def read_rows(spark: SparkSession, table: str, schema: str, outcome: str | None = None) -> DataFrame:
     """The columns of ``schema`` that a stream has written to ``table`` so far; of one ``outcome`` only, if given."""
-    if not Storage(spark, table).exists(table):
-        return spark.createDataFrame([], schema).limit(0)
     if outcome is None:
-        return spark.read.schema(schema).parquet(table)
-    rows = spark.read.schema(f"{schema}, outcome string").parquet(table)
-    return rows.where(F.col("outcome") == outcome).drop("outcome")
+        return read_or_empty(spark, table, schema)
+    return read_or_empty(spark, table, f"{schema}, outcome string").where(F.col("outcome") == outcome).drop("outcome")
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: StreamSettings) -> StreamingQuery:

@@ -30,7 +30,7 @@ from tests.samples import AWKWARD_TEXTS, at, frame
 
 
 def values(output: Output) -> list[int]:
-    return sorted(row.id for row in output.read("id bigint").collect())
+    return sorted(row.id for row in output.read().collect())
 
 
 def awkward_cells() -> list[tuple]:
@@ -42,11 +42,13 @@ def awkward_cells() -> list[tuple]:
 
 
 def test_an_output_is_replaced_or_added_to_and_nothing_is_deleted(spark, output):
-    assert values(output) == []
-    output.append(spark.range(0, 1))
+    with pytest.raises(FileNotFoundError):
+        output.read()
+    output.commit(spark.range(0, 1).write.parquet, full=False)
     output.replace(spark.range(1, 2))
-    output.append(spark.range(2, 3))
-    assert values(output) == [1, 2]
+    assert values(output) == [1]
+    output.commit(spark.range(2, 3).write.parquet, full=False)
+    assert sorted(spark.read.parquet(*output.folders()).collect()) == [(1,), (2,)]
     assert [folder.name[-4:] for folder in sorted(Path(output.path).glob("*/"))] == ["part", "full", "part"]
 
 
@@ -64,9 +66,9 @@ def test_a_write_that_stops_midway_leaves_the_content_as_it_was(spark, output, f
 def test_no_write_lists_the_earlier_ones(spark, output, monkeypatch):
     with monkeypatch.context() as patch:
         patch.delattr(Storage, "names")
-        output.append(spark.range(1))
-        assert output.append(spark.range(1, 3)).count() == 2
-    assert values(output) == [0, 1, 2]
+        output.replace(spark.range(1))
+        assert output.replace(spark.range(1, 3)).count() == 2
+    assert values(output) == [1, 2]
 
 
 def test_csv_partitions_count_only_once_the_empty_ones_are_written(spark, output, monkeypatch):

@@ -9,6 +9,7 @@ from argumark.operators.csv_content import parse_csv_content
 from argumark.operators.uploads import UploadRules
 from argumark.plans.uploads import admit_uploads, scan_upload_rows, score_uploads, upload_responses
 from argumark.schemas import CLASSES
+from argumark.sources.loads import read_last_loads, read_loads
 from tests.plain import csv_rows, plain_csv
 from tests.samples import UPLOAD_HEADER, at, frame
 
@@ -53,9 +54,9 @@ def test_a_field_may_be_megabytes_long(spark):
 
 def test_admission_stores_accepted_records_and_quarantines_the_rest(uploads, output):
     admit_uploads(uploads, output)
-    assert [row.upload_id for row in (output / "records").read().collect()] == [1] * 5
+    assert [row.upload_id for row in read_loads(output / "records").collect()] == [1] * 5
     verdicts = {3: "malformed", 4: "missing_columns", 5: "invalid_types", 6: "too_many_essays"}
-    quarantined = (output / "quarantine").read().select("upload_id", "verdict", "content").collect()
+    quarantined = read_loads(output / "quarantine").select("upload_id", "verdict", "content").collect()
     assert sorted(quarantined) == [(number, verdict, CONTENTS[number]) for number, verdict in verdicts.items()]
 
 
@@ -66,14 +67,16 @@ def test_the_limit_and_the_types_are_parameters(uploads, output):
 
 def test_scanning_quarantines_only_malformed_files(uploads, output):
     scan_upload_rows(uploads, output)
-    assert (output / "quarantine").read().select("content", "problem").collect() == [(CONTENTS[3], "open_quote")]
+    assert read_loads(output / "quarantine").select("content", "problem").collect() == [(CONTENTS[3], "open_quote")]
 
 
 def test_each_upload_gets_a_result_file_that_later_uploads_leave_alone(uploads, model, plain, output):
     score_uploads(uploads.where("upload_id <> 2"), model, output)
     score_uploads(uploads.where("upload_id IN (2, 3)"), model, output)
-    assert sorted((output / "essays").read().collect()) == [(1, "y", "study\n"), (1, "z", "people\nnever\n")]
-    assert sorted(row.upload_id for row in (output / "quarantine").read_latest("upload_id").collect()) == [3, 4, 5, 6]
+    essays = read_loads(output / "essays").drop("load_id")
+    assert sorted(essays.collect()) == [(1, "y", "study\n"), (1, "z", "people\nnever\n")]
+    quarantined = read_last_loads(output / "quarantine", "upload_id")
+    assert sorted(row.upload_id for row in quarantined.collect()) == [3, 4, 5, 6]
     header, *records = csv_rows((output / "results").latest("1.csv"))
     assert [record[0] for record in records] == ["c", "a,1", "", "e"]
     assert list(map(float, records[1][1:])) == pytest.approx(plain.scores("people", "people\nnever\n"))
