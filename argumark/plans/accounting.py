@@ -15,19 +15,29 @@ class RunAccount:
     def __init__(self):
         self._observations = []
 
-    def count(self, rows: DataFrame, **conditions: Column | bool) -> DataFrame:
-        """``rows``, which under each name count those that meet its condition when they are written.
+    def count(self, rows: DataFrame, **amounts: Column | bool) -> DataFrame:
+        """``rows``, which add up each named amount when they are written. A condition counts the rows that meet it.
 
         Write the result as it is. Spark counts the tasks of a last stage once, however often they are retried.
         """
         self._observations.append(observation := Observation())
-        return rows.observe(observation, *(F.count_if(F.lit(met)).alias(name) for name, met in conditions.items()))
+        return rows.observe(observation, *totals_of(**amounts))
 
     def totals(self) -> dict[str, int]:
         """All counts. This waits until every counted table has been written."""
         return {name: total for observation in self._observations for name, total in observation.get.items()}
 
 
+def totals_of(**amounts: Column | bool) -> list[Column]:
+    """An aggregate for each named amount or condition. Nulls add nothing, and no rows give 0."""
+    return [F.coalesce(F.sum(F.lit(amount).cast("long")), F.lit(0)).alias(name) for name, amount in amounts.items()]
+
+
+def by_value(column: str, *values: str) -> dict[str, Column]:
+    """The conditions that count each of the ``values`` of ``column`` under its own name."""
+    return {value: F.col(column) == value for value in values}
+
+
 def write_report(counts: dict[str, int], output: Output) -> None:
     """Publish ``counts`` as the ``report`` of a run, which is its last write."""
     content = json.dumps(counts, indent=2).encode()

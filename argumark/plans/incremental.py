@@ -14,6 +14,7 @@ from argumark.operators.score_cache import KEY, ScoreCache
 from argumark.operators.scoring import scorable, score_discourses, with_contexts, with_scores
 from argumark.operators.skew import salted_join
 from argumark.operators.templates import append_tables
+from argumark.plans.accounting import RunAccount, write_report
 from argumark.plans.corpus import write_predictions
 from argumark.schemas import RESULT_SUFFIX, SCORE_FIELDS, SCORED_COLUMNS, SCORES
 from argumark.session import collect_bounded, materialize, stored
@@ -74,16 +75,20 @@ def resume_corpus_scoring(
 
     New scores go to the ``ScoreCache`` at ``cache_path``, by default ``cache`` in the output, in commits of about
     ``rows_per_commit``, so this job can be stopped and resumed in turn. They are found again by what the model reads,
-    so a row that has moved or has another id costs nothing. Also writes the merged ``predictions`` (CSV).
+    so a row that has moved or has another id costs nothing. Also writes the merged ``predictions`` (CSV), and a
+    ``report`` of the rows of each status and of the ``new_inputs`` that the model had to read for them.
     """
     rows = stored(_with_reused_scores(discourses, result_files), "resume-rows")
     is_done, ids = F.col("reused").isNotNull(), ("pos", "essay_id", "discourse_id")
     cache = ScoreCache(output.spark, cache_path or (output / "cache").path, model)
-    fresh, _ = cache.score(with_contexts(rows.where(~is_done).drop("reused"), essays, model), rows_per_commit)
+    fresh, n_new = cache.score(with_contexts(rows.where(~is_done).drop("reused"), essays, model), rows_per_commit)
     status = F.when(F.col(KEY).isNull(), "unscorable").otherwise("scored").alias("status")
     done = rows.where(is_done).select(*ids, F.lit("reused").alias("status"), "reused.*")
-    merged = materialize(done.union(fresh.select(*ids, status, *SCORES)))
-    write_predictions(in_order(merged, ["essay_id", "pos"]), output / "predictions")
+    account, merged = RunAccount(), materialize(done.union(fresh.select(*ids, status, *SCORES)))
+    statuses = {f"rows_{name}": F.col("status") == name for name in ("reused", "scored", "unscorable")}
+    ordered = account.count(in_order(merged, ["essay_id", "pos"]), rows_written=True, **statuses)
+    write_predictions(ordered, output / "predictions")
+    write_report(account.totals() | {"new_inputs": n_new}, output)
     return merged
 
 

@@ -1,4 +1,8 @@
-"""Jobs over typed essays, given as the ``submissions`` table. Every job writes the invalid ones to ``quarantine``."""
+"""Jobs over typed essays, given as the ``submissions`` table.
+
+Every job writes the invalid ones to ``quarantine``, and a ``report``. That counts the submissions, redeliveries once,
+by their error, and the entries that were read and written.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +18,10 @@ from argumark.operators.submissions import (
     score_entries,
     submission_entries,
     submission_essays,
+    valid,
     without_redeliveries,
 )
+from argumark.plans.accounting import RunAccount, by_value, write_report
 from argumark.schemas import DISCOURSE_COLUMNS, SCORES
 from argumark.session import materialize
 from argumark.sources.csv_files import titled_scores, write_csv
@@ -26,7 +32,9 @@ _ENTRY_KEY = ("submission_id", "entry_no")
 
 def scan_submissions(submissions: DataFrame, output: Output) -> DataFrame:
     """Flatten the valid submissions into the standard discourse columns, one row per entry."""
-    return submission_entries(_admit(submissions, output)).select(*_ENTRY_KEY, "received_at", *DISCOURSE_COLUMNS)
+    parsed, account = _admit(submissions, output)
+    write_report(account.totals(), output)
+    return submission_entries(parsed).select(*_ENTRY_KEY, "received_at", *DISCOURSE_COLUMNS)
 
 
 def score_submissions(submissions: DataFrame, model: Model, output: Output) -> DataFrame:
@@ -34,29 +42,35 @@ def score_submissions(submissions: DataFrame, model: Model, output: Output) -> D
 
     Writes ``discourses`` (the entries under their new ids), ``essays`` (the contexts) and ``predictions`` (CSV).
     """
-    parsed = _admit(submissions, output)
+    parsed, account = _admit(submissions, output)
     require_distinct_ids(hashed_ids(parsed))
     (output / "essays").replace(submission_essays(parsed).select("submission_id", "essay_id", "essay_text"))
     scored = materialize(score_entries(parsed, model))
     (output / "discourses").replace(scored.select(*_ENTRY_KEY, *DISCOURSE_COLUMNS))
     predictions = in_order(scored, _ENTRY_KEY).select("discourse_id", "discourse_text", *titled_scores())
-    write_csv(predictions, output / "predictions")
+    write_csv(account.count(predictions, rows_written=True), output / "predictions")
+    write_report(account.totals(), output)
     return scored.select(*_ENTRY_KEY, "essay_id", "discourse_id", "discourse_text", *SCORES)
 
 
 def submission_responses(submissions: DataFrame, model: Model, output: Output) -> DataFrame:
     """Answer each submission with its scored entries or the reason why it failed, and write ``responses``."""
-    parsed = _admit(submissions, output)
+    parsed, account = _admit(submissions, output)
     require_distinct_ids(hashed_ids(parsed))
     row = F.struct("discourse_id", "discourse_text", *titled_scores())
     rows = score_entries(parsed, model).groupBy("submission_id").agg(collect_in_order(row, "entry_no").alias("rows"))
     answered = with_response(parsed.join(rows, "submission_id", "left"), "essay_id")
-    responses = materialize(answered.select("submission_id", "status", "essay_id", "error", "n_rows", "response"))
+    responses = answered.select("submission_id", "status", "essay_id", "error", "n_rows", "response")
+    responses = materialize(account.count(responses, rows_written=F.col("n_rows")))
     write_responses(responses, "submission_id", output / "responses")
+    write_report(account.totals(), output)
     return responses
 
 
-def _admit(submissions: DataFrame, output: Output) -> DataFrame:
-    parsed = materialize(parse_submissions(without_redeliveries(submissions)))
-    (output / "quarantine").replace(invalid_submissions(parsed))
-    return parsed
+def _admit(submissions: DataFrame, output: Output) -> tuple[DataFrame, RunAccount]:
+    account, parsed = RunAccount(), parse_submissions(without_redeliveries(submissions))
+    n_entries = F.when(valid(), F.array_size("entries"))
+    parsed = materialize(account.count(parsed, submissions_read=True, submissions_valid=valid(), rows_read=n_entries))
+    errors = by_value("error", "invalid_json", "no_essay_id", "no_entries", "bad_entry")
+    (output / "quarantine").replace(account.count(invalid_submissions(parsed), submissions_invalid=True, **errors))
+    return parsed, account

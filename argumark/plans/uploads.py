@@ -2,6 +2,9 @@
 
 Every job writes the uploads that it turns away to ``quarantine``. A load adds to the tables and leaves the other
 uploads' rows alone; ``read_last_loads(table, "upload_id")`` shows an upload that was loaded again only once.
+
+The jobs that admit uploads also write a ``report``. It counts the uploads by verdict, and accounts for every record of
+the accepted ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +28,8 @@ from argumark.operators.uploads import (
     upload_records,
     validate_uploads,
 )
-from argumark.schemas import CLASSES, DISCOURSE_COLUMNS
+from argumark.plans.accounting import RunAccount, by_value, write_report
+from argumark.schemas import CLASSES, DISCOURSE_COLUMNS, SCORES
 from argumark.session import materialize
 from argumark.sources.csv_files import titled_scores
 from argumark.sources.folders import write_text_files
@@ -43,8 +47,9 @@ def scan_upload_rows(uploads: DataFrame, output: Output) -> DataFrame:
 
 def admit_uploads(uploads: DataFrame, output: Output, rules: UploadRules = DEFAULT_RULES) -> DataFrame:
     """Give each upload its verdict, and write the records of the accepted ones to ``records``."""
-    validated = _admit(uploads, output, rules)
-    add_load(upload_records(validated), output / "records")
+    validated, account = _admit(uploads, output, rules)
+    add_load(account.count(upload_records(validated), rows_written=True), output / "records")
+    write_report(account.totals(), output)
     return validated.select("upload_id", "file_name", "verdict", "n_records", "n_essays")
 
 
@@ -53,33 +58,48 @@ def score_uploads(uploads: DataFrame, model: Model, output: Output, rules: Uploa
 
     Writes those contexts to ``essays``, and each upload's CSV to ``(output / "results").latest("<upload_id>.csv")``.
     """
-    validated = _admit(uploads, output, rules)
+    validated, account = _admit(uploads, output, rules)
     essays = upload_essays(validated)
     add_load(essays.select("upload_id", "essay_id", "essay_text"), output / "essays")
-    scored = materialize(score_upload_essays(essays, model))
+    has_scores = F.col(SCORES[0]).isNotNull()
+    scored = materialize(account.count(score_upload_essays(essays, model), rows_scored=has_scores, rows_written=True))
 
     line = format_line([F.col("discourse_id"), *score_columns()])
     lines = F.array_prepend(F.coalesce("rows", F.array()), ",".join(["discourse_id", *CLASSES]))
     files = _with_rows(validated.where(accepted()), scored, line).withColumn("csv", terminated(lines))
     write_text_files(files, "upload_id", "csv", ".csv", output / "results", full=False)
+    write_report(account.totals(), output)
     return scored
 
 
 def upload_responses(uploads: DataFrame, model: Model, output: Output, rules: UploadRules = DEFAULT_RULES) -> DataFrame:
     """Answer each upload with its scored rows or the reason for its rejection, and write ``responses``."""
-    validated = _admit(uploads, output, rules)
+    validated, account = _admit(uploads, output, rules)
     scored = score_upload_essays(upload_essays(validated), model)
     verdicts = validated.select("upload_id", rejection_message(rules).alias("error"))
     answered = with_response(_with_rows(verdicts, scored, F.struct("discourse_id", *titled_scores())))
-    responses = materialize(answered.select("upload_id", "status", "error", "n_rows", "response"))
+    responses = answered.select("upload_id", "status", "error", "n_rows", "response")
+    responses = materialize(account.count(responses, rows_written=F.col("n_rows")))
     write_responses(responses, "upload_id", output / "responses")
+    write_report(account.totals(), output)
     return responses
 
 
-def _admit(uploads: DataFrame, output: Output, rules: UploadRules) -> DataFrame:
-    validated = materialize(validate_uploads(uploads, rules))
-    add_load(rejected_uploads(validated), output / "quarantine")
-    return validated
+def _admit(uploads: DataFrame, output: Output, rules: UploadRules) -> tuple[DataFrame, RunAccount]:
+    account = RunAccount()
+    textless = F.filter("records", lambda record: record["essay_id"].isNotNull() & record["discourse_text"].isNull())
+    validated = account.count(
+        validate_uploads(uploads, rules),
+        uploads_read=True,
+        uploads_accepted=accepted(),
+        rows_read=F.array_size("records"),
+        no_essay_id=F.array_size(F.filter("records.essay_id", F.isnull)),
+        no_text=F.array_size(textless),
+    )
+    validated = materialize(validated)
+    verdicts = by_value("verdict", "malformed", "missing_columns", "invalid_types", "too_many_essays")
+    add_load(account.count(rejected_uploads(validated), uploads_rejected=True, **verdicts), output / "quarantine")
+    return validated, account
 
 
 def _with_rows(uploads: DataFrame, scored: DataFrame, row: Column) -> DataFrame:

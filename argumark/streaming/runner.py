@@ -9,15 +9,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from argumark.plans.accounting import totals_of
 from argumark.schemas import TABLES
 from argumark.session import task_count
 from argumark.sources.loads import read_or_empty
 from argumark.sources.storage import Storage
 
+COUNTS = "counts"
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # By default Spark passes over a file that is a week older than the newest one, as those of a backfill are.
@@ -67,6 +70,11 @@ def follow(spark: SparkSession, source: str, table: str, settings: StreamSetting
     return reader.option("maxFileAge", _ANY_AGE).format(settings.file_format).load(source)
 
 
+def with_counts(stream: DataFrame, **amounts: Column | bool) -> DataFrame:
+    """Have each micro-batch add up the named amounts or conditions, in ``observedMetrics[COUNTS]`` of its progress."""
+    return stream.observe(COUNTS, *totals_of(**amounts))
+
+
 def follow_commits(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The rows that ``append_rows`` commits to ``table``. Those of one commit come in one batch."""
     return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE).parquet(table)

@@ -29,7 +29,15 @@ from argumark.operators.submissions import (
     without_redeliveries,
 )
 from argumark.schemas import SCORE_FIELDS, SCORES
-from argumark.streaming.runner import DEFAULT_SETTINGS, StreamSettings, append_rows, follow, log_changes, read_rows
+from argumark.streaming.runner import (
+    DEFAULT_SETTINGS,
+    StreamSettings,
+    append_rows,
+    follow,
+    log_changes,
+    read_rows,
+    with_counts,
+)
 
 _INVALID = "submission_id bigint, received_at timestamp, error string, body string"
 _SCORED_ENTRIES = (
@@ -59,7 +67,8 @@ def stream_submissions(
     """Take each submission exactly once, for ``read_scored_entries`` or else ``read_invalid_submissions``.
 
     The stream remembers the id of each submission. Where the ids of its entries may be hashes, it remembers those
-    instead, and stops before it would commit one for a second entry.
+    instead, and stops before it would commit one for a second entry. Each batch's progress counts the new submissions,
+    valid and invalid, and the entries that were scored.
     """
     deliveries = follow(spark, source, "submissions", settings)
     most_entries = F.coalesce(F.octet_length("body"), F.lit(0)) / _LEAST_ENTRY_BYTES
@@ -71,6 +80,8 @@ def stream_submissions(
     )
     # The sink cannot sort the rows of a Python state step unless a projection comes between them.
     rows = spelt_out.union(first_claims).withColumn("outcome", F.when(valid(), "scores").otherwise("quarantine"))
+    is_first = F.col("entry_no") == 1
+    rows = with_counts(rows, submissions_valid=is_first, submissions_invalid=~valid(), rows_scored=valid())
     return append_rows(rows, f"{folder}/entries", checkpoint, settings)
 
 
