@@ -21,15 +21,17 @@ from pyspark.sql import functions as F
 
 from argumark.llm import markup
 from argumark.llm.batches import Batches, map_batches, per_text, rows_of, to_batches
-from argumark.llm.markup import ARTICLE, BESIDE, FURNITURE, INTERRUPTION, LINK_WORDS, UNMARKED, WORDS, Token
+from argumark.llm.markup import ARTICLE, BESIDE, FURNITURE, INTERRUPTION, LINK_WORDS, LOOSE_WORDS, RUNS, UNMARKED, Token
 from argumark.llm.rows import attach, whole_text
 from argumark.training.solver import sum_batches
 
 # A token's zone and name.
 Kind = tuple[str, str]
 
-_NAMES = (WORDS, LINK_WORDS, INTERRUPTION, markup.OTHER, *sorted(markup.BLOCKS | markup.INLINE))
+_NAMES = (*RUNS, INTERRUPTION, markup.OTHER, *sorted(markup.BLOCKS | markup.INLINE))
 _BREAKS = markup.BLOCKS | {INTERRUPTION}
+# The kinds of tag in whose place a page without any mark has a plain ``div``.
+_DIVS_WITHOUT_MARKS = ((FURNITURE, "div"), *product((ARTICLE, BESIDE, FURNITURE), sorted(markup.NAMED_CONTAINERS)))
 # A page whose best region is worth less than half a sure word has no main text.
 _LEAST_SCORE = 0.5
 # What is presumed of a kind counts as much as this many labelled tokens.
@@ -44,7 +46,8 @@ def fit_token_weights(pages: DataFrame, label: str | None = None) -> dict[Kind,
 
     The column ``label``, if given, has a page's known main text. A page without one labels itself if it marks its
     article, as with ``<article>`` or ``<main>``; other pages teach nothing. What a marked page teaches is also put
-    down for pages without a mark. A kind that no labelled page has keeps a presumed weight.
+    down for pages without a mark, with a ``div`` in place of each container that says what it holds. So the scan
+    learns to find an article by plain tags and words alone. A kind that no labelled page has keeps a presumed weight.
 
     The known texts also settle how much tags count against words: by the least of a few factors with which the
     fewest words are misjudged.
@@ -65,7 +68,7 @@ def token_weights(counts: Mapping[Kind, tuple[int, int]], tag_factor: float = 1)
     for zone, name in product((ARTICLE, BESIDE, UNMARKED, FURNITURE), _NAMES):
         n_main, n_all = counts.get((zone, name), (0, 0))
         share = (n_main + _PRESUMED_TOKENS * _presumed_share(zone, name)) / (n_all + _PRESUMED_TOKENS)
-        weights[zone, name] = share if name in (WORDS, LINK_WORDS) else tag_factor * math.log(share)
+        weights[zone, name] = share if name in RUNS else tag_factor * math.log(share)
     return weights
 
 
@@ -99,10 +102,10 @@ def _page() -> Column:
 def _presumed_share(zone: str, name: str) -> float:
     if zone in (BESIDE, FURNITURE):
         return 0.001
-    if zone == ARTICLE or name == WORDS:
+    if zone == ARTICLE:
         return 0.99
-    if name == LINK_WORDS:
-        return 0.1
+    if name in RUNS:
+        return 0.1 if name == LINK_WORDS else 0.99
     if name in markup.CONTAINERS or name == INTERRUPTION:
         return 0.03
     return 0.7 if name in markup.TEXT_BLOCKS else 0.9
@@ -129,6 +132,8 @@ def _count_kinds(batches: Batches) -> Batches:
     for counts in (in_main, in_all):
         for zone, name in product((ARTICLE, BESIDE), _NAMES):
             counts[UNMARKED, name] += counts[zone, name]
+        counts[UNMARKED, "div"] += sum(counts[kind] for kind in _DIVS_WITHOUT_MARKS)
+        counts[UNMARKED, LOOSE_WORDS] += counts[FURNITURE, LOOSE_WORDS]
     return to_batches(((*kind, in_main[kind], n_all) for kind, n_all in in_all.items() if n_all), _COUNTS)
 
 

@@ -12,8 +12,10 @@ from typing import NamedTuple
 # none, or in page furniture such as menus and adverts.
 ARTICLE, BESIDE, UNMARKED, FURNITURE = "article", "beside", "unmarked", "furniture"
 _TEXT_ZONES = ARTICLE, UNMARKED
-# A token is named after its element, or else as text, an unlisted element, or furniture in the midst of the text.
-WORDS, LINK_WORDS, OTHER, INTERRUPTION = "#words", "#link-words", "#other", "#interruption"
+# Words are loose if they lie directly in a container, while most of the page's text is in paragraphs and the like.
+WORDS, LOOSE_WORDS, LINK_WORDS = RUNS = "#words", "#loose-words", "#link-words"
+# A tag is named after its element, or else as an unlisted element, or as furniture in the midst of the text.
+OTHER, INTERRUPTION = "#other", "#interruption"
 
 # HTML elements by how they break a text.
 TEXT_BLOCKS = frozenset("blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary td th tr".split())
@@ -36,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 _NEVER_FURNITURE = frozenset("html body main h1".split())
+# The containers whose name says what they hold.
+NAMED_CONTAINERS = (CONTAINERS & _FURNITURE_ELEMENTS) | {"article", "main"}
 
 # Whatever is left open at the end of the page runs to that end, so no part of the page is searched twice.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -95,9 +99,12 @@ class _Stack:
     def holds(self, name: str) -> bool:
         return bool(self.places[name])
 
+    def innermost_block(self) -> str:
+        return self.elements[self.elements[-1].block].name
+
     def make_room_for(self, name: str) -> None:
         while name in BLOCKS:
-            block = self.elements[self.elements[-1].block].name
+            block = self.innermost_block()
             if block != "p" and block not in _ENDS.get(name, ()):
                 return
             self.close(block)
@@ -119,12 +126,20 @@ def tokenize(page: str) -> list[Token]:
     landmarks = [_Landmark()]
     placed = list(_read(page, landmarks))
     _settle_zones(landmarks)
-    return _with_interruptions([Token(landmark.zone, name, size, text) for landmark, name, size, text in placed])
+    tokens = [Token(landmark.zone, name, size, text) for landmark, name, size, text in placed]
+    if _n_words(tokens, LOOSE_WORDS) >= _n_words(tokens, WORDS):
+        tokens = [token._replace(name=WORDS) if token.name == LOOSE_WORDS else token for token in tokens]
+    return _with_interruptions(tokens)
+
+
+def _n_words(tokens: list[Token], run: str) -> int:
+    return sum(size for zone, name, size, _ in tokens if name == run and zone in _TEXT_ZONES)
 
 
 def _with_interruptions(tokens: list[Token]) -> list[Token]:
     """Make one tag of each piece of furniture that has running text on both sides."""
-    text = [no for no, (zone, name, size, _) in enumerate(tokens) if name == WORDS and size and zone in _TEXT_ZONES]
+    running = WORDS, LOOSE_WORDS
+    text = [no for no, (zone, name, size, _) in enumerate(tokens) if name in running and size and zone in _TEXT_ZONES]
     if not text:
         return tokens
     interruption, between = Token(tokens[text[0]].zone, INTERRUPTION, 1, ""), []
@@ -139,9 +154,11 @@ def _read(page: str, landmarks: list[_Landmark]) -> Iterator[tuple[_Landmark, st
 
     def run_of(source: str) -> tuple[_Landmark, str, int, str]:
         text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
-        landmark, n_words, in_link = stack.elements[-1].landmark, len(text.split()), stack.holds("a")
-        landmark.n_words += 0 if in_link else n_words
-        return landmark, LINK_WORDS if in_link else WORDS, n_words, text
+        landmark, n_words = stack.elements[-1].landmark, len(text.split())
+        if stack.holds("a"):
+            return landmark, LINK_WORDS, n_words, text
+        landmark.n_words += n_words
+        return landmark, WORDS if stack.innermost_block() in TEXT_BLOCKS else LOOSE_WORDS, n_words, text
 
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from argumark.llm.main_text import best_region, extract_main_text, fit_token_weights, token_weights
-from argumark.llm.markup import ARTICLE, FURNITURE, LINK_WORDS, UNMARKED, WORDS, tokenize
+from argumark.llm.markup import ARTICLE, FURNITURE, RUNS, UNMARKED, WORDS, tokenize
 from argumark.llm.queries import html_extraction
 from tests.llm.corpus import CLASHING_NAMES, LONG_TEXT, frame, prose, records, with_clashing_columns
 
@@ -37,6 +37,8 @@ LAYOUTS = [
     "<div>" + BODY.replace("<ul>", f"<div class='slot ad-wide'>{MENU}</div><div hidden>{OTHER}</div><ul>") + "</div>",
     "<ARTICLE>" + BODY.replace("<h1>A headline</h1>", "<header class=entry-header><h1>A headline</h1></header>"),
     f"<title>{OTHER}</title><!-- <p>{OTHER} --><script>a = '</p>{OTHER}'</SCRIPT >{BODY}<style>{OTHER}",
+    f"<div>{MENU}</div><div>{MAIN.replace(' One', '<br>One')}</div><div class=comments>{COMMENTS}</div>",
+    "<div>" + BODY.replace("<h1>A headline</h1>", "A headline") + "</div>",
 ]
 
 
@@ -78,7 +80,7 @@ def test_the_sample_pages_give_their_articles(spark, data_root, sample_pages):
 @pytest.mark.parametrize("fitted", [False, True])
 def test_layouts_that_the_weights_have_not_seen(spark, sample_pages, fitted):
     weights = fit_token_weights(frame(spark, sample_pages if fitted else [], LABELLED))
-    assert all((weight > 0) == (name in (WORDS, LINK_WORDS)) and weight for (_, name), weight in weights.items())
+    assert all((weight > 0) == (name in RUNS) and weight for (_, name), weight in weights.items())
     assert texts_of(spark, LAYOUTS, weights) == [MAIN] * len(LAYOUTS)
 
 
@@ -95,6 +97,16 @@ def test_labels_teach_the_weights_for_pages_without_any_mark(spark, sample_pages
     assert mean(map(overlap, learned, wanted)) > 0.98
 
 
+def test_marked_pages_teach_the_scan_to_find_articles_in_unseen_pages_of_plain_divs(spark, sample_pages):
+    marks = re.compile(r'(</?)(?:article|nav|footer|div class="ad")')
+    pages, wanted = zip(*((marks.sub(r"\1div", page), text) for _, page, text in sample_pages[1::2]), strict=True)
+    assert {token.zone for page in pages for token in tokenize(page)} == {UNMARKED}
+    learned = fit_token_weights(frame(spark, sample_pages[::2], LABELLED).drop("known"))
+    presumed_texts, learned_texts = (texts_of(spark, pages, weights) for weights in (token_weights({}), learned))
+    assert mean(map(str.__eq__, presumed_texts, wanted)) < 0.1
+    assert mean(map(str.__eq__, learned_texts, wanted)) > 0.9
+
+
 def test_weights_are_the_smoothed_shares_of_main_text(spark):
     marked = "<nav><p>a b</p></nav><article><p>c d e</p></article><p>f</p>"
     weights = fit_token_weights(frame(spark, [(1, marked), (1, marked), (2, "<p>no label</p>"), (3, None)], PAGES))
