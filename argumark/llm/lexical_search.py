@@ -56,7 +56,7 @@ def search_documents(docs: DataFrame, items: DataFrame, top: int = 20) -> DataFr
 
 
 def search_index(
-    index: DataFrame, items: DataFrame, top: int = 20, stages: int = 3, bundle_items: int = 128
+    index: DataFrame, items: DataFrame, top: int = 20, stages: int = 3, bundle_items: int = 512
 ) -> DataFrame:
     """``item_id, rank, doc_id, score`` of the ``top`` documents of a stored ``index_documents`` for each item.
 
@@ -67,12 +67,16 @@ def search_index(
 
     ``items`` has ``item_id, text``, and other columns are ignored. The different texts of one id, null included, are
     one item. An item whose text is null or has no term gets no row. Texts of any length count whole.
+
+    A term's postings are shuffled once for each bundle that asks for it, and a task holds a score for each item of a
+    bundle and document of a block. So ``bundle_items`` trades shuffle for memory: 32 MB of scores by default.
     """
     if min(top, stages, bundle_items) < 1:
         raise ValueError("There must be at least one result, one stage and one item per bundle.")
     ship_package(index.sparkSession)
     n_docs, n_terms = _corpus_size(index)
     numbered = number_rows(items.select("item_id").distinct(), ["item_id"], "item_no")
+    bundle_items = min(bundle_items, max(numbered.count(), 1))
     uses = stored(_term_uses(index, items, numbered, n_docs, stages, bundle_items), "term-uses")
     asked, group, tasks = _asked_postings(index, uses), ("bundle", "block"), tasks_for(index)
     best = pa.schema({"item_no": pa.int64(), "doc_id": arrow_type_of(index, "doc_ids").value_type, "score": pa.int64()})

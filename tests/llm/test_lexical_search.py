@@ -8,7 +8,7 @@ from argumark.llm import lexical_search
 from argumark.llm.lexical_search import search_documents, search_index
 from argumark.llm.postings import index_documents
 from argumark.session import stored
-from tests.execution import operators
+from tests.execution import operators, rows_shuffled
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, frame, prose, records, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -58,6 +58,14 @@ def test_any_number_of_stages_bundles_and_blocks_ranks_like_scoring_every_pair(
     assert len(operators(ranked, "FlatMapCoGroupsInArrow")) == stages
 
 
+def test_hundreds_of_items_share_one_shuffle_of_the_postings(spark):
+    docs, items = [(no, prose(no, 12)) for no in range(20)], [(no, prose(no % 20, 12)) for no in range(300)]
+    index = stored(index_documents(frame(spark, docs)), "index")
+    ranked = search_index(index, frame(spark, items, ITEMS), top=2, stages=1)
+    assert as_tuples(ranked) == plain_search(docs, items, 2)
+    assert rows_shuffled(ranked, "counts") == index.count()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     items = [*ODD_ROWS, (1, "ÜNÏ Ünï code İ 中文 12"), (2, "unheard"), (3, LONG_TEXT[-200:])]
     sides = (with_clashing_columns(side) for side in (frame(spark, ODD_ROWS), frame(spark, items, ITEMS)))
