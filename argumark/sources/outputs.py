@@ -1,13 +1,13 @@
 """Job outputs that change atomically and never delete anything.
 
-Every write goes to a new folder, which counts only once it holds ``_SUCCESS``::
+Every write goes to a new folder, which counts only once an empty file ``_<folder>.done`` lies beside it::
 
     predictions/20300101-080000-000000-full    superseded by the next
     predictions/20300102-080000-000000-full    replaces everything before it
     predictions/20300102-093000-000000-part    replaces only the files of the same names
 
 So a job that stops midway leaves the earlier content as it was, and can simply be run again. A folder is named
-after the UTC time of its write, so a write never looks at the earlier ones.
+after the UTC time of its write, so a write never looks at the earlier ones, and one listing tells which are current.
 An output has one writer at a time. Clearing superseded folders is left to a retention policy.
 
 Tables that grow by rows are not versioned; see ``sources.loads``.
@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from argumark.sources.storage import Storage
 
-_MARKER = "_SUCCESS"
 # Tells an output from a plain folder of files, without listing either.
 _SIGN = "_VERSIONED"
-_VERSION_NAME = re.compile(r"[0-9-]+-(full|part)")
+_MARKER = re.compile(r"_([0-9-]+-(?:full|part))\.done")
 
 
 def time_label() -> str:
@@ -45,12 +44,10 @@ class Output:
 
     def commit(self, write: Callable[[str], None], *, full: bool = True) -> str:
         """Have ``write`` fill a new version's folder, publish it and return the folder."""
-        storage = Storage(self.spark, self.path)
-        folder = f"{self.path}/{time_label()}-{'full' if full else 'part'}"
-        write(folder)
-        for marker in (f"{self.path}/{_SIGN}", f"{folder}/{_MARKER}"):
-            if not storage.exists(marker):
-                storage.write_bytes(marker, b"")
+        storage, version = Storage(self.spark, self.path), f"{time_label()}-{'full' if full else 'part'}"
+        write(folder := f"{self.path}/{version}")
+        for marker in (_SIGN, f"_{version}.done"):
+            storage.touch(f"{self.path}/{marker}")
         return folder
 
     def exists(self) -> bool:
@@ -67,13 +64,11 @@ class Output:
 
     def folders(self) -> list[str]:
         """The folders that make up the current content, newest first."""
-        storage = Storage(self.spark, self.path)
-        current = []
-        for name in sorted(filter(_VERSION_NAME.fullmatch, storage.names(self.path)), reverse=True):
-            if storage.exists(f"{self.path}/{name}/{_MARKER}"):
-                current.append(f"{self.path}/{name}")
-                if name.endswith("-full"):
-                    break
+        names, current = Storage(self.spark, self.path).names(self.path), []
+        for marker in filter(None, map(_MARKER.fullmatch, sorted(names, reverse=True))):
+            current.append(f"{self.path}/{marker[1]}")
+            if marker[1].endswith("-full"):
+                break
         return current
 
     def latest(self, name: str = "") -> str:

@@ -59,6 +59,10 @@ class Storage:
         finally:
             stream.close()
 
+    def touch(self, path: str) -> None:
+        """Create an empty file, unless there is one of that name."""
+        self._system.createNewFile(self._path(path))
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)

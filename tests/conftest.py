@@ -78,7 +78,7 @@ def fail_commit(monkeypatch):
 
         def failing(self, write, **options):
             def write_then_stop(folder: str) -> None:
-                write(f"{folder}/unfinished")
+                write(folder)
                 raise OSError("stopped for the test")
 
             stops = self.path.endswith(f"/{name}") and next(countdown, None) == 0

@@ -71,6 +71,15 @@ def test_no_write_lists_the_earlier_ones(spark, output, monkeypatch):
     assert values(output) == [1, 2]
 
 
+def test_one_listing_finds_the_current_versions_however_many_there_are(output, monkeypatch):
+    written = [output.commit(os.makedirs, full=no == 10) for no in range(200)]
+    os.makedirs(f"{output.path}/29990101-000000-000000-full")
+    probed = []
+    monkeypatch.setattr(Storage, "exists", lambda storage, path: not probed.append(path))
+    assert output.folders() == written[:9:-1]
+    assert probed == [output.path]
+
+
 def test_csv_partitions_count_only_once_the_empty_ones_are_written(spark, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Storage, "names")
