@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from argumark.functions.arrow import arrow_column
 from argumark.operators.ordering import number_rows
 from argumark.session import materialize, stored, tasks_for
 from argumark.shipping import ship_package
@@ -37,8 +38,10 @@ _NO_SHARD = r"\A(\.|_temporary\z)"
 def list_files(spark: SparkSession, paths: Paths, suffix: str = "", *, nested: bool = False) -> DataFrame:
     """``source, path, file_name, modified_at`` of the given files and of those in the given folders, dealt to tasks.
 
-    With ``nested``, the subfolders are walked level by level, and the folders of a level are dealt to all tasks. One
-    folder is always one task's work, so shard millions of files into subfolders. Links to folders are not followed.
+    With ``nested``, the subfolders are walked level by level, and the folders of a level are dealt to all tasks. Links
+    to folders are not followed. One task streams the names of one folder, so shard many millions of files. Where their
+    times take a call per file, as on a mounted file system, all tasks share these calls; a file that has gone by then
+    is left out.
     """
     ship_package(spark)
     sources = pa.array(existing_uris(spark, paths), pa.string())
@@ -50,7 +53,11 @@ def list_files(spark: SparkSession, paths: Paths, suffix: str = "", *, nested: b
             break
         folders = folders.repartition(tasks_for(folders), "path")
     files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder") & F.col("file_name").endswith(suffix))
-    return files.drop("is_folder").repartition(tasks_for(files), "path")
+    dealt = files.drop("is_folder").repartition(tasks_for(files), "path")
+    undated = F.when(F.col("modified_at").isNull(), F.col("path"))
+    looked_up = arrow_column("modification_times", _modification_times, "timestamp", "source", undated)
+    dated = dealt.withColumn("modified_at", F.coalesce("modified_at", looked_up))
+    return materialize(dated.dropna(subset="modified_at"))
 
 
 def number_files(files: DataFrame, register_path: str) -> DataFrame:
@@ -77,28 +84,29 @@ def existing_uris(spark: SparkSession, paths: Paths) -> list[str]:
     return uris
 
 
-def _entries(source: str, path: str | None) -> Iterator[fs.FileInfo]:
-    """What lies at ``path`` on the file system of ``source``, or without one at ``source`` itself."""
+def _entries(source: str, path: str | None) -> Iterator[tuple]:
+    """The files and folders at ``path`` on the file system of ``source``, or without one at ``source`` itself."""
     system, root = task_file_system(source)
     target = system.get_file_info(path or root)
-    if target.is_file:
-        yield target
-    elif isinstance(system, fs.LocalFileSystem):
-        # Arrow returns a listing only as a whole; on a mounted file system it can be streamed.
+    if isinstance(system, fs.LocalFileSystem) and not target.is_file:
+        # Arrow would ask for each file's time, and return the listing only as a whole.
         with os.scandir(target.path) as entries:
-            real = (entry for entry in entries if not (entry.is_symlink() and entry.is_dir()))
-            yield from (system.get_file_info(entry.path) for entry in real)
-    else:
-        yield from system.get_file_info(fs.FileSelector(target.path))
+            for entry in entries:
+                if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                    yield source, entry.path, entry.name, None, not entry.is_file()
+        return
+    for entry in [target] if target.is_file else system.get_file_info(fs.FileSelector(target.path)):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield source, entry.path, entry.base_name, entry.mtime, not entry.is_file
 
 
 def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (
-        (folder["source"], entry.path, entry.base_name, entry.mtime, not entry.is_file)
-        for batch in batches
-        for folder in batch.to_pylist()
-        for entry in _entries(**folder)
-        if entry.type in (fs.FileType.File, fs.FileType.Directory)
-    )
+    entries = (entry for batch in batches for folder in batch.to_pylist() for entry in _entries(**folder))
     while some := list(islice(entries, _NAMES_PER_BATCH)):
         yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY))
+
+
+def _modification_times(sources: pa.Array, paths: pa.Array) -> pa.Array:
+    files = zip(sources.to_pylist(), paths.to_pylist(), strict=True)
+    times = (task_file_system(source)[0].get_file_info(path).mtime for source, path in files)
+    return pa.array(times, _ENTRY.field("modified_at").type)

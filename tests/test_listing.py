@@ -34,8 +34,30 @@ def test_several_tasks_list_a_sharded_folder_and_give_the_flat_folders_table(spa
     levels = []
     monkeypatch.setattr(listing, "materialize", lambda rows: levels.append(materialize(rows)) or levels[-1])
     list_files(spark, str(nested), nested=True)
-    listers = [level.select(F.spark_partition_id()).distinct().count() for level in levels]
-    assert len(listers) == 4 and listers[0] == 1 and min(listers[1:]) > 2
+    *listers, daters = [level.select(F.spark_partition_id()).distinct().count() for level in levels]
+    assert len(listers) == 4 and listers[0] == 1 and min(*listers[1:], daters) > 2
+
+
+def test_the_task_that_lists_a_flat_folder_leaves_the_times_to_all_tasks(spark, tmp_path, monkeypatch):
+    for number in range(60):
+        write(tmp_path / f"{number}.txt", "word", number)
+    (tmp_path / "linked.txt").symlink_to(tmp_path / "7.txt")
+    (tmp_path / "dangling.txt").symlink_to(tmp_path / "absent")
+    os.mkfifo(tmp_path / "pipe.txt")
+    steps = []
+
+    def keep_and_lose_a_file(rows):
+        steps.append(materialize(rows))
+        (tmp_path / "0.txt").unlink(missing_ok=True)
+        return steps[-1]
+
+    monkeypatch.setattr(listing, "materialize", keep_and_lose_a_file)
+    files = list_files(spark, str(tmp_path))
+    assert steps[0].agg(F.count("*"), F.count("modified_at")).first() == (61, 0)
+    assert files.select(F.spark_partition_id()).distinct().count() > 2
+    minutes = {f"{number}.txt": number for number in range(1, 60)} | {"linked.txt": 7}
+    found = dict(files.select("file_name", F.unix_seconds("modified_at")).collect())
+    assert found == {name: at(minute).timestamp() for name, minute in minutes.items()}
 
 
 def test_submission_files_get_dense_numbers_that_last(spark, tmp_path, fail_append):
