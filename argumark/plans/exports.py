@@ -10,6 +10,7 @@ from argumark.operators.essays import in_essays
 from argumark.operators.ordering import in_order, number_rows
 from argumark.operators.skew import salted_join
 from argumark.operators.templates import combine_tables, drop_label, null_template, quoted, zero_template
+from argumark.plans.accounting import RunAccount, write_report
 from argumark.plans.corpus import write_predictions
 from argumark.schemas import DISCOURSE_COLUMNS, SCORE_FIELDS, SCORES, TABLES
 from argumark.sources.csv_files import read_csv, write_csv
@@ -29,18 +30,21 @@ def split_corpus_by_essay(discourses: DataFrame, output: Output) -> DataFrame:
 
     A chunk is a run of rows in the sorted ``chunks`` and ``templates`` tables, and ``manifest`` says where it lies.
     ``fetch_chunk`` thus reads one essay alone, although there are no billions of tiny files and no id is a path.
+    The ``report`` counts the essays and rows written, as that of ``merge_result_files`` will once all are scored.
     """
     rows = number_rows(in_essays(discourses).select("pos", *DISCOURSE_COLUMNS), ["essay_id", "pos"], "export_pos")
     chunks = rows.withColumn("shard", _shard(F.col("export_pos"))).sortWithinPartitions("shard", "export_pos")
     manifest = rows.groupBy("essay_id").agg(F.min("export_pos").alias("chunk_start"), F.count("*").alias("chunk_rows"))
+    account = RunAccount()
 
     def write(folder: str) -> None:
-        chunks.write.partitionBy("shard").parquet(f"{folder}/chunks")
+        account.count(chunks, rows_written=True).write.partitionBy("shard").parquet(f"{folder}/chunks")
         templates = null_template(chunks, keep=("shard", "export_pos", "essay_id", "discourse_id"))
         templates.write.partitionBy("shard").parquet(f"{folder}/templates")
-        manifest.orderBy("essay_id").write.parquet(f"{folder}/manifest")
+        account.count(manifest.orderBy("essay_id"), essays_written=True).write.parquet(f"{folder}/manifest")
 
     output.commit(write)
+    write_report(account.totals(), output)
     return read_chunks(output)
 
 

@@ -7,6 +7,7 @@ from argumark.functions.csv import format_line
 from argumark.functions.scores import score_columns
 from argumark.models.model import Model
 from argumark.operators import results
+from argumark.operators.csv_content import well_formed
 from argumark.operators.essays import in_essays
 from argumark.operators.ordering import in_order, last_per_key, number_by_pos, number_rows, restart_numbers
 from argumark.operators.pruning import pruned_to
@@ -14,7 +15,7 @@ from argumark.operators.score_cache import KEY, ScoreCache
 from argumark.operators.scoring import scorable, score_discourses, with_contexts, with_scores
 from argumark.operators.skew import salted_join
 from argumark.operators.templates import append_tables
-from argumark.plans.accounting import RunAccount, write_report
+from argumark.plans.accounting import RunAccount, by_value, write_report
 from argumark.plans.corpus import write_predictions
 from argumark.schemas import RESULT_SUFFIX, SCORE_FIELDS, SCORED_COLUMNS, SCORES
 from argumark.session import collect_bounded, materialize, stored
@@ -34,29 +35,46 @@ def score_chunks(chunks: DataFrame, essays: DataFrame, model: Model, result_file
     """Write each chunk's filled template as ``<essay_id>_sample.csv``, with null scores for rows that are not scorable.
 
     ``chunks`` are any rows of ``exports.select_chunks``. The files go to a new version of ``result_files``, which is
-    returned; they supersede the earlier files of the same essays and no others.
+    returned; they supersede the earlier files of the same essays and no others. The ``report`` counts the rows of this
+    call by status. The scores are stored before they are sorted into files, so a lost executor costs no model time.
     """
-    scored = score_discourses(chunks.select("pos", *SCORED_COLUMNS), essays, model)
+    account, scored = RunAccount(), score_discourses(chunks.select("pos", *SCORED_COLUMNS), essays, model)
+    statuses = {"rows_scored": F.col("status") == "scored", **by_value("status", "no_essay", "no_text")}
+    scored = materialize(account.count(scored.drop("discourse_text"), rows_read=True, **statuses))
     line = F.concat(format_line([F.col("discourse_id"), *score_columns()]), F.lit("\n"))
     header = ",".join(results.RESULT_COLUMNS) + "\n"
-    return write_text_files(
+    folder = write_text_files(
         scored, "essay_id", line, RESULT_SUFFIX, result_files, order=["pos"], header=header, full=False
     )
+    write_report(account.totals(), result_files)
+    return folder
 
 
 def merge_result_files(result_files: DataFrame, output: Output) -> DataFrame:
     """Merge each run's latest file per essay into one table, ordered by essay and record.
 
     Writes ``quarantine`` and, per run, the CSV folder ``(output / "final").latest("run_id=<id>")``.
-    The folders of runs that are not in ``result_files`` stay as they are.
+    The folders of runs that are not in ``result_files`` stay as they are. The ``report`` counts the files read as
+    usable, malformed or named after no essay, and over all runs the essays and rows written and the incomplete rows.
     """
-    parsed = materialize(results.parse_result_files(result_files))
+    account, is_named = RunAccount(), F.col("essay_id").isNotNull()
+    parsed = account.count(
+        results.parse_result_files(result_files),
+        files_read=True,
+        files_usable=well_formed() & is_named,
+        files_malformed=~well_formed(),
+        other_name=well_formed() & ~is_named,
+    )
+    parsed = materialize(parsed)
     (output / "quarantine").replace(results.malformed_results(parsed))
     files = results.latest_results(parsed, ("run_id", "essay_id")).drop(*results.WRITE_ORDER)
     ordered = number_rows(results.result_records(files), ["run_id", "essay_id", "record_no"], "out_pos")
-    final = ordered.sortWithinPartitions("run_id", "out_pos").select("run_id", "discourse_id", *titled_scores())
+    written = {"essays_written": F.col("record_no") == 1, "rows_written": True, "rows_incomplete": ~results.complete()}
+    final = account.count(ordered, **written).sortWithinPartitions("run_id", "out_pos")
+    final = final.select("run_id", "discourse_id", *titled_scores())
     runs = collect_bounded(result_files.select("run_id").distinct(), _MAX_RUNS, "The list of runs")
     write_csv_partitions(final, output / "final", "run_id", runs["run_id"].to_pylist())
+    write_report(account.totals(), output)
     merged = restart_numbers(ordered, "run_id", "out_pos")
     return merged.select("run_id", "out_pos", "essay_id", "record_no", "discourse_id", *SCORES)
 

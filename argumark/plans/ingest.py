@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from argumark.plans.accounting import RunAccount, by_value, write_report
 from argumark.schemas import DISCOURSE_COLUMNS, SCORED_COLUMNS
 from argumark.sources import csv_files
 from argumark.sources.outputs import Output
@@ -13,8 +14,8 @@ def ingest_corpus_csv(source: DataFrame | str, output: Output, *, strict: bool =
 
     Returns one row per record: its ``file`` (the upload's id or the path), ``record_no``, ``pos`` over all files, the
     ``status`` of ``csv_files.records_of_files``, and either the discourse columns or its source text as ``raw_record``.
-    Writes the loaded records to the table ``discourses`` and the others to ``quarantine``. With ``strict`` the first
-    of those others is an error, and nothing is written.
+    Writes the loaded records to the table ``discourses``, the others to ``quarantine``, and a ``report`` that counts
+    them by status. With ``strict`` the first of those others is an error, and nothing is written.
     """
     if isinstance(source, str):
         files = csv_files.list_csv_files(output.spark, source)
@@ -25,6 +26,10 @@ def ingest_corpus_csv(source: DataFrame | str, output: Output, *, strict: bool =
     rows = csv_files.number_records(records).select("file", "record_no", "pos", "status", *fields, "raw_record")
     if strict:
         csv_files.require_loaded(rows)
-    (output / "quarantine").replace(rows.where(~csv_files.loaded()).drop(*DISCOURSE_COLUMNS))
-    (output / "discourses").replace(rows.where(csv_files.loaded()).select("pos", *DISCOURSE_COLUMNS))
+    account, defects = RunAccount(), by_value("status", "open_quote", "long_record", "missing_columns", "not_utf8")
+    broken = account.count(rows, rows_read=True).where(~csv_files.loaded()).drop(*DISCOURSE_COLUMNS)
+    loaded = rows.where(csv_files.loaded()).select("pos", *DISCOURSE_COLUMNS)
+    (output / "quarantine").replace(account.count(broken, rows_quarantined=True, **defects))
+    (output / "discourses").replace(account.count(loaded, rows_written=True))
+    write_report(account.totals(), output)
     return rows

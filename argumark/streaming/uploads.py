@@ -23,6 +23,7 @@ from argumark.streaming.runner import (
     follow_commits,
     log_changes,
     read_rows,
+    with_counts,
 )
 
 _UPLOAD = "upload_id bigint, received_at timestamp, verdict string"
@@ -41,12 +42,20 @@ def stream_uploads(
 ) -> StreamChain:
     """Score or reject each upload exactly once, for ``read_scored_records`` and ``read_rejected_uploads``.
 
-    A second stream follows these commits and enters each upload in ``read_ledger``.
+    Each batch's progress counts the uploads that were accepted and rejected, and the records that were scored or had
+    no text. A second stream follows these commits and enters each upload in ``read_ledger``.
     """
     about = "file_name", "verdict", "content"
     essays = split_into_essays(validate_uploads(follow(spark, source, "uploads", settings), rules), about)
     outcome = F.when(~accepted(), "quarantine").when(F.col("essay_id").isNull(), "no_essays").otherwise("scores")
     rows = score_upload_essays(essays, model, keep=["received_at", *about]).withColumn("outcome", outcome)
+    rows = with_counts(
+        rows,
+        uploads_accepted=(F.col("outcome") == "no_essays") | (F.col("out_pos") == 1),
+        uploads_rejected=~accepted(),
+        rows_scored=F.col("effective").isNotNull(),
+        no_text=(F.col("outcome") == "scores") & F.col("effective").isNull(),
+    )
     scoring = append_rows(rows, f"{folder}/records", f"{checkpoint}/records", settings)
     if not settings.interval:
         scoring.awaitTermination()

@@ -6,12 +6,17 @@ import pytest
 from argumark.cli import main
 from argumark.plans.accounting import RunAccount, read_report
 from argumark.plans.corpus import score_table
-from argumark.plans.incremental import resume_corpus_scoring
+from argumark.plans.exports import select_chunks, split_corpus_by_essay
+from argumark.plans.incremental import merge_result_files, resume_corpus_scoring, score_chunks
+from argumark.plans.ingest import ingest_corpus_csv
 from argumark.plans.submissions import score_submissions, submission_responses
 from argumark.plans.uploads import admit_uploads, score_uploads, upload_responses
 from argumark.queries.statements import statement
+from argumark.sources.folders import read_result_files
+from argumark.sources.tables import table_as_source
 from argumark.streaming.runner import COUNTS
 from argumark.streaming.submissions import stream_submissions
+from argumark.streaming.uploads import stream_uploads
 from tests.comparison import run_sql
 from tests.execution import count_jobs
 from tests.plain import csv_rows
@@ -44,6 +49,47 @@ def test_a_resumed_run_tells_what_it_reused_and_what_the_model_read(awkward, mod
     assert reports == [rows, rows | {"new_inputs": 0}]
 
 
+def test_the_reports_of_split_score_and_merge_agree_only_once_every_share_is_scored(spark, awkward, model, output):
+    split, results, merged = output / "split", output / "results", output / "merged"
+    split_corpus_by_essay(awkward["discourses"], split)
+    essays, scored = tally(awkward, "score_corpus", "essay_id"), Counter()
+    assert read_report(split) == {"essays_written": len(essays), "rows_written": essays.total()}
+    for number in (1, 2):
+        score_chunks(select_chunks(split, share=(number, 2)), awkward.essays(), model, results)
+        scored.update(read_report(results))
+        merge_result_files(read_result_files(spark, results.folders(), run_id=1), merged)
+        report = read_report(merged)
+        assert report["rows_written"] == scored["rows_read"] == scored["rows_scored"] + report["rows_incomplete"]
+        assert (read_report(split).items() < report.items()) == (number == 2)
+    statuses = tally(awkward, "score_corpus", "status")
+    assert scored["rows_scored"] == statuses.pop("scored") and statuses.items() < scored.items()
+
+
+def test_a_merge_accounts_for_every_file(awkward, output):
+    merge_result_files(awkward["result_files"], output)
+    report = read_report(output)
+    assert report["files_read"] == awkward["result_files"].count()
+    assert report["files_read"] == report["files_usable"] + report["files_malformed"] + report["other_name"]
+    assert report["files_malformed"] == (output / "quarantine").read().count() > 0
+    assert report["rows_written"] == tally(awkward, "merge_result_files", "run_id").total()
+
+
+def test_an_ingest_counts_the_records_by_status(awkward, output):
+    ingest_corpus_csv(awkward["uploads"], output)
+    report, statuses = read_report(output), tally(awkward, "ingest_corpus_csv", "status")
+    assert (report["rows_read"], report["rows_written"]) == (statuses.total(), statuses.pop("loaded"))
+    assert report["rows_quarantined"] == statuses.total() > 0 and statuses.items() < report.items()
+
+
+def test_the_stages_report_zeros_for_no_input(awkward, model, output):
+    ingest_corpus_csv(awkward["uploads"].limit(0), output / "ingest")
+    split_corpus_by_essay(awkward["discourses"].where("essay_id IS NULL"), output / "split")
+    score_chunks(select_chunks(output / "split"), awkward.essays(), model, output / "score")
+    merge_result_files(awkward["result_files"].limit(0), output / "merge")
+    reports = [read_report(output / stage) for stage in ("ingest", "split", "score", "merge")]
+    assert [list(report.values()) for report in reports] == [[0] * n_counts for n_counts in (7, 2, 4, 7)]
+
+
 def test_admission_counts_the_uploads_by_verdict_without_a_job_of_its_own(spark, awkward, output, monkeypatch):
     counted = count_jobs(spark, lambda: admit_uploads(awkward["uploads"], output))
     report, verdicts = read_report(output), tally(awkward, "admit_uploads", "verdict")
@@ -99,3 +145,12 @@ def test_a_stream_counts_what_each_batch_adds_and_no_redelivery(spark, model, ou
         {"submissions_valid": 2, "submissions_invalid": 1, "rows_scored": 3},
         {"submissions_valid": 1, "submissions_invalid": 0, "rows_scored": 1},
     ]
+
+
+def test_the_upload_stream_counts_like_the_batch_job(spark, awkward, model, output, tmp_path):
+    source = table_as_source(awkward.path, "uploads")
+    chain = stream_uploads(spark, source, model, str(tmp_path / "stream"), str(tmp_path / "checkpoint"))
+    chain.awaitTermination()
+    score_uploads(awkward["uploads"], model, output)
+    counts = chain.queries[0].lastProgress.observedMetrics[COUNTS].asDict()
+    assert min(counts.values()) > 0 and counts.items() < read_report(output).items()
