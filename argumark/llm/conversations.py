@@ -22,11 +22,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from argumark.llm.batches import Batches, map_batches, rows_of, to_batches
-from argumark.llm.rows import whole_text
+from argumark.llm.turns import short_digest, turn_digest
 from argumark.llm.zfast import SYMBOL_BYTES, ZFastTrie, depth_of, prefix, symbol
 from argumark.operators.ordering import BLOCK_BITS
 from argumark.session import stored
@@ -80,20 +80,6 @@ class _Totals:
         self.saved_tokens += child.saved_tokens
 
 
-def ordered_turns() -> Column:
-    """An aggregate: a conversation's rows as an array of ``role, text``, with null read as empty.
-
-    They are ordered by ``turn``, null first, and on a tie by role and text. A repeated row is a turn of its own.
-    """
-    said = F.struct(whole_text("role").alias("role"), whole_text().alias("text"))
-    return F.sort_array(F.collect_list(F.struct("turn", said.alias("said"))))["said"]
-
-
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """``conv_id, turns`` from one row per turn. A conversation must fit in one value."""
-    return rows.groupBy("conv_id").agg(ordered_turns().alias("turns"))
-
-
 def build_prefix_trie(conversations: DataFrame, trunk_level: int = 8) -> PrefixTrie:
     """The trie of ``conversations``, which have a whole number ``conv_id`` and ``turns``, an array of ``role, text``.
 
@@ -103,7 +89,13 @@ def build_prefix_trie(conversations: DataFrame, trunk_level: int = 8) -> PrefixT
 
     One in ``2 ** trunk_level`` different conversations is drawn for the trunk, or fewer if it would be too large.
     """
-    paths = stored(_paths(conversations), "conversation-paths")
+    digested = conversations.select("conv_id", F.transform("turns", turn_digest).alias("turns"))
+    return trie_of_digests(digested, trunk_level)
+
+
+def trie_of_digests(digested: DataFrame, trunk_level: int = 8) -> PrefixTrie:
+    """``build_prefix_trie`` for the result of ``turns.gather_digests``, which spares a table of turns its shuffle."""
+    paths = stored(_paths(digested), "conversation-paths")
     distinct = paths.groupBy("path", "sizes").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
     trunk = paths.sparkSession.sparkContext.broadcast(_draw_trunk(paths, trunk_level))
     routed = map_batches(distinct, partial(_route, trunk), _ROUTED).repartition("branch").sortWithinPartitions("branch")
@@ -118,7 +110,7 @@ def build_prefix_trie(conversations: DataFrame, trunk_level: int = 8) -> PrefixT
         .join(F.broadcast(parents), "parent_id", "left")
         .withColumn("parent_conv_id", F.coalesce("parent_conv_id", "trunk_conv_id"))
     )
-    ends = paths.select("conv_id", F.unhex(_digest(F.col("path"))).alias("node_id"))
+    ends = paths.select("conv_id", short_digest(F.col("path")).alias("node_id"))
     return PrefixTrie(trunk_nodes.union(branch_nodes.select(*_NODES.names)), ends)
 
 
@@ -149,26 +141,17 @@ def digest_ends(ends: DataFrame) -> DataFrame:
     return map_batches(in_order, lambda batches: to_batches(digests(batches), schema), schema)
 
 
-def _digest(value: Column) -> Column:
-    return F.substring(F.sha2(value, 256), 1, 2 * SYMBOL_BYTES)
-
-
 def _node_id(path: bytes) -> bytes:
     return hashlib.sha256(path).digest()[:SYMBOL_BYTES]
 
 
-def _paths(conversations: DataFrame) -> DataFrame:
+def _paths(digested: DataFrame) -> DataFrame:
     """Each conversation's ``path``, and the ``sizes`` of its texts."""
-
-    def turn_digest(turn: Column) -> Column:
-        role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
-        return _digest(F.concat_ws(":", F.length(role), role, text))
-
     turns = F.coalesce("turns", F.array())
-    return conversations.where(F.col("conv_id").isNotNull()).select(
+    return digested.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long"),
-        F.unhex(F.array_join(F.transform(turns, turn_digest), "")).alias("path"),
-        F.transform(turns, lambda turn: F.coalesce(F.length(turn["text"]), F.lit(0))).alias("sizes"),
+        F.unhex(F.array_join(F.transform(turns["digest"], lambda digest: F.hex(digest)), "")).alias("path"),
+        turns["size"].alias("sizes"),
     )
 
 

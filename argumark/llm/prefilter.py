@@ -35,13 +35,19 @@ class KeyFilter:
         """The rows that ``likely`` leaves out."""
         return self._where(rows, ~self._passes())
 
+    def flagged(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with the column ``name`` true for those that ``likely`` keeps."""
+        return self._with_words(rows).withColumn(name, self._passes()).drop(_BLOCK, *_WORDS)
+
     def _passes(self) -> Column:
         bits = zip(_WORDS, _bits(self.key), strict=True)
         return reduce(and_, (F.coalesce(word, F.lit(0)).bitwiseAND(bit) != 0 for word, bit in bits))
 
     def _where(self, rows: DataFrame, condition: Column) -> DataFrame:
-        joined = rows.join(F.broadcast(self.blocks), _block(self.key, self.n_blocks) == F.col(_BLOCK), "left")
-        return joined.where(condition).drop(_BLOCK, *_WORDS)
+        return self._with_words(rows).where(condition).drop(_BLOCK, *_WORDS)
+
+    def _with_words(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.blocks), _block(self.key, self.n_blocks) == F.col(_BLOCK), "left")
 
 
 def key_filter(keys: DataFrame, key: str, max_blocks: int = MAX_BLOCKS) -> KeyFilter:

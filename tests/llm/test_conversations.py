@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from argumark.llm import conversations
-from argumark.llm.conversations import build_prefix_trie, digest_ends, gather_turns, with_last_turns
+from argumark.llm.conversations import build_prefix_trie, digest_ends, trie_of_digests, with_last_turns
+from argumark.llm.turns import digest_rows, gather_digests, gather_turns
 from argumark.llm.zfast import SYMBOL_BYTES, ZFastTrie, prefix, two_fattest
 from tests.llm.corpus import LONG_TEXT, frame, records, with_clashing_columns
 
@@ -114,6 +115,21 @@ def test_a_common_opening_is_in_the_trunk_so_that_branches_stay_small(spark, mon
     assert branches.groupBy("branch").count().agg(F.max("count")).first()[0] == 1
 
 
+def test_only_tied_turns_take_their_text_into_the_shuffle_and_are_ordered_by_it(spark):
+    rows = [(no, turn, "user", f"{turn} of {no % 3}") for no in range(400) for turn in range(3)]
+    rows += [(no, 1, role, text) for no in range(0, 400, 40) for role in ("user", "bot") for text in "z0"]
+    table = frame(spark, rows, ROWS)
+    assert 50 <= digest_rows(table).where("ranked.said IS NOT NULL").count() < 120
+    chats = [(no, [row[2:] for row in sorted(row for row in rows if row[0] == no)]) for no in range(400)]
+    assert rows_of_trie(trie_of_digests(gather_digests(table))) == plain_trie(chats)
+
+
+def test_one_conversation_may_have_a_third_of_all_turns(spark):
+    columns = "if(id < 30000, 0, id div 3) AS conv_id", "id AS turn", "'user' AS role", "repeat('ab', 50) AS text"
+    nodes = trie_of_digests(gather_digests(spark.range(90_000).selectExpr(*columns))).nodes
+    assert nodes.agg(F.count("*"), F.max("depth"), F.max("saved_tokens")).first() == (30_001, 30_000, 3 * 20_000 * 100)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, 1, "user", LONG_TEXT), (1, None, None, None), (2, 0, "", ""), (2, 5, "user", LONG_TEXT + "!")]
     rows += [(3, 0, "user", "b"), (3, 0, "user", "a"), (3, 0, "user", "a"), (None, 0, "user", "lost")]
@@ -124,9 +140,12 @@ def test_odd_rows_and_clashing_columns(spark):
     turnless = spark.range(2).select(F.lit(5), F.lit(None))
     trie = build_prefix_trie(with_clashing_columns(gathered.union(turnless)))
     assert rows_of_trie(trie) == plain_trie(chats)
+    digested = gather_digests(frame(spark, rows, ROWS).selectExpr("*", "1 AS said", "2 AS place", "3 AS ranked"))
+    assert rows_of_trie(trie_of_digests(digested.union(turnless))) == plain_trie(chats)
     texts = {(row["conv_id"], row["depth"]): row["text"] for row in records(with_last_turns(trie.nodes, gathered))}
     assert (texts[1, 0], texts[1, 2], texts[3, 3]) == (None, LONG_TEXT, "b")
 
 
 def test_an_empty_table_has_no_node(spark):
     assert not rows_of_trie(build_prefix_trie(gather_turns(frame(spark, [], ROWS))))
+    assert not rows_of_trie(trie_of_digests(gather_digests(frame(spark, [], ROWS))))

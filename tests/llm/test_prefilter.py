@@ -12,6 +12,8 @@ def test_no_key_is_missed_and_few_others_pass_unless_the_filter_is_full(spark, m
     likely, others = ({row["id"] for row in records(side)} for side in (wanted.likely(rows), wanted.others(rows)))
     assert set(range(0, 20_000, 10)) <= likely and len(likely) <= most_passing
     assert others == set(range(20_000)) - likely
+    flags = {row["id"]: row["passes"] for row in records(wanted.flagged(rows, "passes"))}
+    assert flags == {no: no in likely for no in range(20_000)}
     assert wanted.blocks.count() <= max_blocks
 
 
