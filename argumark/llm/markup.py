@@ -38,6 +38,10 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 _NEVER_FURNITURE = frozenset("html body main h1".split())
+# The marks that a wrapper of the whole page may have too, as in ``<form>`` and ``content-sidebar-wrap``.
+_LAYOUT_MARKS = frozenset("form sidebar".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TABLE_HEADS = frozenset("th thead".split())
 # The containers whose name says what they hold.
 NAMED_CONTAINERS = (CONTAINERS & _FURNITURE_ELEMENTS) | {"article", "main"}
 
@@ -54,8 +58,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Classes such as ``has-sidebar`` and ``tag-social`` describe an element without saying what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
+# Classes such as ``has-sidebar``, ``tag-social`` and ``comments-open`` describe an element without saying what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S*|\b\w++-(?:open|closed|enabled|disabled)\b")
 _WORD_IN_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
@@ -77,6 +81,7 @@ class _Landmark:
 
     parent: "_Landmark | None" = None
     claim: str | None = None
+    may_be_layout: bool = False
     has_headline: bool = False
     n_words: int = 0
     zone: str = UNMARKED
@@ -173,9 +178,9 @@ def _read(page: str, landmarks: list[_Landmark]) -> Iterator[tuple[_Landmark, st
         elif name not in _VOID and not (name not in INLINE and markup["attributes"].endswith("/")):
             stack.make_room_for(name)
             landmark = inner = stack.elements[-1].landmark
-            if claim := _claim(name, markup["attributes"], stack.holds("article")):
-                landmarks.append(inner := _Landmark(landmark, claim))
-                landmark = inner if claim == FURNITURE else landmark
+            if claimant := _claimant(name, markup["attributes"], stack):
+                landmarks.append(inner := claimant)
+                landmark = inner if inner.claim == FURNITURE else landmark
             inner.has_headline |= name == "h1"
             stack.open(name, inner)
         yield landmark, name if name in BLOCKS or name in INLINE else OTHER, 1, ""
@@ -183,37 +188,66 @@ def _read(page: str, landmarks: list[_Landmark]) -> Iterator[tuple[_Landmark, st
         yield run_of(page[position:])
 
 
-def _claim(name: str, source: str, in_article: bool) -> str | None:
+def _claimant(name: str, source: str, stack: _Stack) -> _Landmark | None:
     """What an element says that it is. Within an article, a header is its headline and another article a comment."""
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)} if source else {}
-    marks = {name} & _FURNITURE_ELEMENTS
+    parent, in_article = stack.elements[-1].landmark, stack.holds("article")
+    marks, names = {name} & _FURNITURE_ELEMENTS, ""
     if attributes and name not in _NEVER_FURNITURE:
-        names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
+        names = _telling_names(name, attributes, stack)
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, _WORD_IN_NAME.findall(names)))
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-            return FURNITURE
+            return _Landmark(parent, FURNITURE)
     if (name == "article" or marks - {"header"}) if in_article else marks:
-        return FURNITURE
+        return _Landmark(parent, FURNITURE, marks <= _LAYOUT_MARKS and marks.isdisjoint(names.lower().split()))
     if name in ("article", "main") or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
-        return None if in_article else ARTICLE
+        return None if in_article else _Landmark(parent, ARTICLE)
     return None
 
 
-def _settle_zones(landmarks: list[_Landmark]) -> None:
-    """Believe the claims that the page bears out. ``landmarks`` are in page order, so parents come first.
+def _telling_names(name: str, attributes: dict[str, str], stack: _Stack) -> str:
+    """The class, id and role. In code and table heads they only set a style, and a heading's id repeats its words."""
+    if name in _TABLE_HEADS or (name in INLINE and (stack.holds("pre") or stack.holds("code"))):
+        return ""
+    in_heading = (stack.innermost_block() if name in INLINE else name) in _HEADINGS
+    keys = ("class", "role") if in_heading else ("class", "id", "role")
+    return _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key, "") for key in keys))
+
 
-    Furniture with a headline and most of the page's words is a mere wrapper. The article is the largest claimant, or
-    one inside it that has its headline or, for want of one, most of its words. A small one without is a teaser.
+def _unwrap(landmarks: list[_Landmark]) -> None:
+    """Take the claim from furniture that is a mere wrapper, and pass each landmark's text on to those around it.
+
+    A wrapper has a headline and most of the page's words. Or it may be layout, holds other landmarks, and has several
+    times the words of a page that shows no article outside its furniture.
     """
-    page, n_words = landmarks[0], sum(landmark.n_words for landmark in landmarks)
+    _mark_furniture(landmarks)
+    free = [landmark for landmark in landmarks if landmark.zone != FURNITURE]
+    n_words, n_free = (sum(landmark.n_words for landmark in some) for some in (landmarks, free))
+    shows_article = any(landmark.claim == ARTICLE or landmark.has_headline for landmark in free)
+    holders = set() if shows_article else {landmark.parent for landmark in landmarks}
     for landmark in reversed(landmarks[1:]):
-        if landmark.claim == FURNITURE and landmark.has_headline and 2 * landmark.n_words > n_words:
+        is_layout = landmark.may_be_layout and landmark in holders and landmark.n_words > 4 * n_free
+        if landmark.claim == FURNITURE and (is_layout or (landmark.has_headline and 2 * landmark.n_words > n_words)):
             landmark.claim = None
         if landmark.claim != FURNITURE:
             landmark.parent.n_words += landmark.n_words
             landmark.parent.has_headline |= landmark.has_headline
+
+
+def _mark_furniture(landmarks: list[_Landmark]) -> None:
     for landmark in landmarks[1:]:
         landmark.zone = FURNITURE if landmark.claim == FURNITURE else landmark.parent.zone
+
+
+def _settle_zones(landmarks: list[_Landmark]) -> None:
+    """Believe the claims that the page bears out. ``landmarks`` are in page order, so parents come first.
+
+    The article is the largest claimant outside the furniture, or one inside it that has its headline or, for want of
+    one, most of its words. A small one without is a teaser.
+    """
+    page = landmarks[0]
+    _unwrap(landmarks)
+    _mark_furniture(landmarks)
     claimants = [
         landmark
         for landmark in landmarks

@@ -24,6 +24,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{no}">Section {no}</a>' for no in range(
 FIRST, SECOND, THIRD, OTHER = (prose(no, 45) for no in range(4))
 BODY = f"<h1>A headline</h1><p>{FIRST} <a href='/x?a>b'>A link</a>.<p>{SECOND}</p><ul><li>One<li>Two</ul><p>{THIRD}"
 MAIN = f"A headline {FIRST} A link. {SECOND} One Two {THIRD}"
+WITHOUT_H1 = BODY.replace("h1>", "h2>")
 COMMENTS = f"<p>{OTHER}</p>" * 9
 LAYOUTS = [
     f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article>{COMMENTS}</main><aside>{OTHER}</aside>",
@@ -39,6 +40,13 @@ LAYOUTS = [
     f"<title>{OTHER}</title><!-- <p>{OTHER} --><script>a = '</p>{OTHER}'</SCRIPT >{BODY}<style>{OTHER}",
     f"<div>{MENU}</div><div>{MAIN.replace(' One', '<br>One')}</div><div class=comments>{COMMENTS}</div>",
     "<div>" + BODY.replace("<h1>A headline</h1>", "A headline") + "</div>",
+    f"<article class='post comments-open'>{WITHOUT_H1}</article><div><p>{OTHER}</div>",
+    f"<div class='layout sidebar-right'><article>{WITHOUT_H1}</article><div class=sidebar>{COMMENTS}</div></div>",
+    f"<form id=page><div class=content-sidebar-wrap><nav>{MENU}</nav><div>{WITHOUT_H1}</div></div></form>",
+    f"<div class=sidebar-layout><article>{BODY}</article><div id=comments>{COMMENTS}</div></div>",
+    f"<div>{WITHOUT_H1}</div><div class=sidebar><nav>{MENU}</nav>{COMMENTS * 2}</div>",
+    f"<div>{BODY}</div><div class=sidebar-right><nav>{MENU}</nav>{COMMENTS * 2}</div>",
+    f"<div>{WITHOUT_H1}</div><section id=comment-list><article>{COMMENTS * 2}</article></section>",
 ]
 
 
@@ -127,6 +135,18 @@ def test_references_white_space_inline_tags_and_ties(spark):
     assert texts_of(spark, list(pages), token_weights({})) == list(pages.values())
 
 
+def test_names_that_repeat_a_heading_or_style_code_and_tables_mark_no_furniture(spark):
+    parts = {
+        "<h2 id=related-work>Related work</h2>": "Related work ",
+        "<h2><span id=Market_share>Market share</span></h2>": "Market share ",
+        "<pre>x = 1 <span class='token comment'># one</span></pre>": "x = 1 # one ",
+        "<table><tr><th class=header>Year<tr><td>2031</table>": "Year 2031 ",
+        "<h3 class=share-title>Tell your friends</h3>": "",
+    }
+    pages = [f"<main><p>{FIRST}</p>{part}<p>{SECOND}</main>" for part in parts]
+    assert texts_of(spark, pages, token_weights({})) == [f"{FIRST} {text}{SECOND}" for text in parts.values()]
+
+
 @pytest.mark.parametrize("part", ["<a ", "<div>x", "<b><nav></b>", "<!--", "<script ", "<p a='", "</i>", "<", "&#1"])
 def test_broken_markup_takes_linear_time(part):
     started = time.process_time()
