@@ -6,7 +6,7 @@ These size bounds prune the templates twice without losing a match: for a docume
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -89,25 +89,36 @@ def _compile(spark: SparkSession, templates: Sequence[Template], threshold: floa
 
 
 def _matches(bigrams: Column, compiled: list[dict], threshold: float) -> Column:
-    """All matches of the templates of which the document holds enough for any of its passages to match."""
-    vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})
+    """All matches of the templates of which the document holds enough for any of its passages to match.
 
-    def in_reach(own: Column) -> Column:
+    A template with required phrases is looked up by its rarest bigram, so most documents never meet it.
+    """
+    vocabulary, by_rarest = sorted({bigram for each in compiled for bigram in each["bigrams"]}), defaultdict(list)
+    for each in compiled:
+        by_rarest[each["rarest"]].append(each)
+    unnamed = constant(by_rarest.pop(None, []), _COMPILED)
+    named = constant(by_rarest, f"map<string, {_COMPILED}>")
+
+    def in_reach(own: Column, marks: Column) -> Column:
         return F.filter(
-            constant(compiled, _COMPILED),
+            F.concat(unnamed, F.flatten(F.transform(F.map_keys(marks), lambda bigram: named[bigram.cast("string")]))),
             lambda template: (F.size(own) >= template["least"])
             & _has_required(own, template)
             & (F.size(F.array_intersect(template["bigrams"], own)) >= template["least"]),
         )
 
     def given(places: Column, known: Column) -> Column:
-        def of_template(template: Column) -> Column:
-            passages = _passages(bigrams, _near_required(bigrams, places, known, template), template)
+        def of_template(marks: Column, template: Column) -> Column:
+            passages = _passages(bigrams, _near_required(places, known, marks, template), template)
             compared = F.transform(passages, lambda passage: _compare(bigrams, passage, template))
             return F.filter(compared, lambda match: match["dice"] >= threshold)
 
-        candidates = let(F.array_distinct(F.transform(known, lambda place: bigrams[place])), in_reach)
-        return F.flatten(F.transform(candidates, of_template))
+        def from_marks(marks: Column) -> Column:
+            distinct = F.array_distinct(F.transform(known, lambda place: bigrams[place]))
+            candidates = let(distinct, lambda own: in_reach(own, marks))
+            return F.flatten(F.transform(candidates, lambda template: of_template(marks, template)))
+
+        return let(_marks(bigrams, known, sorted(by_rarest)), from_marks)
 
     def from_places(places: Column) -> Column:
         return let(F.filter(places, lambda place: place.isNotNull()), lambda known: given(places, known))
@@ -115,22 +126,34 @@ def _matches(bigrams: Column, compiled: list[dict], threshold: float) -> Column:
     return let(F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(vocabulary), place)), from_places)
 
 
-def _near_required(bigrams: Column, places: Column, known: Column, template: Column) -> Column:
+def _marks(bigrams: Column, known: Column, rarest: list[int]) -> Column:
+    """A map from each of the ``rarest`` bigrams that the text has to its places. Many templates share one."""
+
+    def by_bigram(marked: Column) -> Column:
+        def places_of(bigram: Column) -> Column:
+            return F.struct(bigram, F.filter(marked, lambda place: bigrams[place] == bigram))
+
+        present = F.array_distinct(F.transform(marked, lambda place: bigrams[place]))
+        return F.map_from_entries(F.transform(present, places_of))
+
+    return let(F.filter(known, lambda place: bigrams[place].isin(rarest)), by_bigram)
+
+
+def _near_required(places: Column, known: Column, marks: Column, template: Column) -> Column:
     """The ``known`` places that can shape a passage with the template's rarest required bigram; all if it has none.
 
     ``places`` has each known place at its own index, and null elsewhere.
     """
     reach = 2 * F.size(template["wording"]) + MAX_GAP + 1
 
-    def around(marks: Column) -> Column:
+    def around(own: Column) -> Column:
         def beyond_the_last(mark: Column, no: Column) -> Column:
-            start = F.greatest(mark - reach, F.get(marks, no - 1) + reach + 1, F.lit(0))
+            start = F.greatest(mark - reach, F.get(own, no - 1) + reach + 1, F.lit(0))
             return F.slice(places, start + 1, mark + reach + 1 - start)
 
-        return F.filter(F.flatten(F.transform(marks, beyond_the_last)), lambda place: place.isNotNull())
+        return F.filter(F.flatten(F.transform(own, beyond_the_last)), lambda place: place.isNotNull())
 
-    marks = F.filter(known, lambda place: bigrams[place] == template["rarest"])
-    return F.when(template["rarest"].isNull(), known).otherwise(let(marks, around))
+    return F.when(template["rarest"].isNull(), known).otherwise(let(marks[template["rarest"]], around))
 
 
 def _has_required(bigrams: Column, template: Column) -> Column:
@@ -213,6 +236,28 @@ def _compare(bigrams: Column, passage: Column, template: Column) -> Column:
 
 
 def _side_by_side(matches: Column) -> Column:
+    """The matches that count. Each cluster is settled alone, so a long list of notices takes linear time."""
+    ordered = F.sort_array(F.transform(matches, lambda match: match["passage"].withField("match", match)))
+    return F.flatten(F.transform(let(ordered, _clusters), lambda cluster: _best_first(cluster["match"])))
+
+
+def _clusters(passages: Column) -> Column:
+    """The sorted ``passages``, cut wherever one starts after all before it have ended."""
+
+    def ends(lasts: Column) -> Column:
+        def end_after(last: Column, no: Column) -> Column:
+            return F.when(F.coalesce(F.get(passages, no + 1)["first"] > last, F.lit(True)), no + 1)
+
+        return F.filter(F.transform(lasts, end_after), lambda end: end.isNotNull())
+
+    def cut(at: Column) -> Column:
+        starts = F.slice(F.concat(F.array(F.lit(0)), at), 1, F.size(at))
+        return F.zip_with(starts, at, lambda start, end: F.slice(passages, start + 1, end - start))
+
+    return let(let(F.sort_array(passages["last"]), ends), cut)
+
+
+def _best_first(matches: Column) -> Column:
     """The matches from the best down, without those that lie half or more within the ones already taken."""
 
     def take(taken: Column, match: Column) -> Column:

@@ -69,6 +69,15 @@ def test_licences_that_follow_each_other_are_all_found(spark, between):
     assert len(wrong) == 0, wrong
 
 
+def test_a_long_list_of_notices_gives_what_comparing_all_templates_gives(spark):
+    generator = random.Random(3)
+    lists = ["\n".join(each.text for each in generator.choices(TEMPLATES, k=count)) for count in (5, 10, 20, 40, 300)]
+    found = by_id(scan_licenses(frame(spark, list(enumerate(lists)))))
+    for no, text in enumerate(lists):
+        expected = plain_scan(text, TEMPLATES, 0.8)
+        assert {name: found[no][name] for name in expected} == expected
+
+
 def test_case_spelling_and_line_breaks_do_not_count(spark):
     rows = [
         (1, f"{prose(1)}\n * LICENCED under the apache\n * licence -- version 2.0\n{prose(2)}"),
