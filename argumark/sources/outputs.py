@@ -46,7 +46,7 @@ class Output:
         """Have ``write`` fill a new version's folder, publish it and return the folder."""
         storage, version = Storage(self.spark, self.path), f"{time_label()}-{'full' if full else 'part'}"
         write(folder := f"{self.path}/{version}")
-        for marker in (_SIGN, f"_{version}.done"):
+        for marker in (_SIGN, f"{version}/_SUCCESS", f"_{version}.done"):
             storage.touch(f"{self.path}/{marker}")
         return folder
 

@@ -80,6 +80,10 @@ def test_one_listing_finds_the_current_versions_however_many_there_are(output, m
     assert probed == [output.path]
 
 
+def test_a_version_without_any_file_still_has_its_folder(output):
+    assert Path(output.commit(lambda folder: None)).is_dir()
+
+
 def test_csv_partitions_count_only_once_the_empty_ones_are_written(spark, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Storage, "names")
