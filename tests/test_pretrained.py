@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,22 @@ def test_a_json_tokenizer_gives_the_ids_of_the_one_model_text(name):
         assert framed(tokenizer, discourse, essay) == [tokenizer.start_id, *whole[:510], tokenizer.separator_id]
 
 
+@pytest.mark.parametrize("scheme", ["always", "first"])
+def test_words_are_encoded_once_each_only_where_that_gives_the_ids_of_whole_texts(scheme):
+    special, steps = SpecialTokens("<pad>", "<s>", "</s>", "<unk>"), tokenizers.pre_tokenizers
+    pieces = [(piece, -1.0) for piece in (*special, *"▁abcers", "▁car", "ar")]
+    library = tokenizers.Tokenizer(tokenizers.models.Unigram(pieces, unk_id=3))
+    at_white_space = steps.Split(tokenizers.Regex(r"[ \t\r\n]+"), "removed")
+    library.pre_tokenizer = steps.Sequence([at_white_space, steps.Metaspace(prepend_scheme=scheme)])
+    library.add_special_tokens(list(special))
+    texts = [*AWKWARD_TEXTS, " a</s>b\r\n</s>\tcar▁s a\xa0b\x0bc 中 文 ", "ab" * 40, *["cars are scarce"] * 500]
+    tokenizer = JsonTokenizer(library.to_str().encode(), special)
+    tokenizer._backend = Mock(wraps=tokenizer._backend)
+    assert tokenizer.encode(pa.array(texts)).to_lists().to_pylist() == [library.encode(text).ids for text in texts]
+    assert (tokenizer._backend.encode.call_count < 100) == (scheme == "always")
+    assert len(tokenizer.encode(pa.array([], pa.string()))) == 0
+
+
 def test_a_sentence_piece_tokenizer_puts_one_separator_between_the_sides():
     name = "piece_bpe_32k.model"
     tokenizer = SentencePieceTokenizer(tokenizer_file(name).read_bytes(), SPECIAL[name])

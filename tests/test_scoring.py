@@ -15,12 +15,13 @@ from argumark.models.encoders import EmbeddingEncoder
 from argumark.models.model import Checkpoint, Head
 from argumark.models.tokenizers import WordTokenizer
 from argumark.models.tokens import TokenBatch
+from argumark.operators import scoring
 from argumark.operators.scoring import scorable, score_discourses, with_cascade_scores, with_scores
 from argumark.plans.corpus import score_corpus, score_table
 from argumark.queries.statements import statement
 from argumark.schemas import SCORE_FIELDS, SCORES
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import AWKWARD_TEXTS, configured, frame, prose
+from tests.samples import AWKWARD_TEXTS, configured, counting, frame, prose
 
 ESSAYS = {"short": prose(30), "long": prose(900, 1), "empty": ""}
 PAIRS = [(essay_id, text) for essay_id in ESSAYS for text in AWKWARD_TEXTS]
@@ -136,3 +137,30 @@ def test_softmax_survives_large_logits_and_classes_get_their_names(spark):
 def test_a_tie_at_nine_decimals_goes_to_the_earlier_class(spark):
     rows = frame(spark, SCORE_FIELDS, [(0.4, 0.4 + 1e-12, 0.2), (0.2, 0.4, 0.4), (0.2, 0.4, 0.4 + 1e-9), ()])
     assert [row[0] for row in rows.select(top_class()).collect()] == ["Ineffective", "Adequate", "Effective", None]
+
+
+def costly(spark, model):
+    """``counting``, for a model that says of itself that it is costly."""
+    counted, n_inputs = counting(spark, model)
+    counted.checkpoints[0].encoder.is_costly = True
+    return counted, n_inputs
+
+
+def test_a_costly_model_reads_the_scattered_copies_in_a_large_essay_once(spark, corpus, model):
+    discourses = frame(spark, "discourses", [(pos, "d", "short", prose(1 + pos % 50)) for pos in range(1_500)])
+    counted, n_inputs = costly(spark, model)
+    scores = scores_of((discourses, corpus[1]), counted)
+    assert n_inputs.value == 50
+    np.testing.assert_array_equal(scores, scores_of((discourses, corpus[1]), model))
+
+
+def test_a_costly_model_gets_short_tasks_in_whole_waves_and_very_many_copies_are_spread(
+    spark, corpus, model, tmp_path, monkeypatch
+):
+    path = tmp_path / "discourses.parquet"
+    pq.write_table(frame(spark, "discourses", [(pos, "d", "short", "people") for pos in range(50_000)]).toArrow(), path)
+    monkeypatch.setattr(scoring, "COSTLY_BYTES_PER_TASK", path.stat().st_size / 8.5)
+    scored = score_discourses(spark.read.parquet(str(path)), corpus[1], costly(spark, model)[0])
+    sizes = scored.select("pos").rdd.glom().map(len).collect()
+    assert len(sizes) == 3 * spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 50_000 > 2 * max(sizes)
