@@ -5,18 +5,19 @@ plainly values are masked; the first level then branches on a line's token count
 Within a leaf, a line joins a template that it is similar enough to, and the fields in which they differ become
 variable.
 
-A leaf grows with the corpus, so its lines are compared only within *cells*: a cell has the lines of a leaf that agree
-in one short run of tokens. A line has one run more than it may have variable fields, up to twelve, so the lines of
-a template share the cell of a run that is constant.
+A leaf grows with the corpus, so its lines are compared within *cells*: a cell has the lines of a leaf that agree in
+one short run of tokens. With one run more than a line may have variable fields, the lines of a template share the cell
+of a run that is constant.
+
+A quick search settles most lines. It deals a large cell into parts, and tries twelve runs of a long line. The lines
+that it may have kept from their template then meet all of their partners in an exact similarity join.
 
 Lines are parsed once and kept as hashes. Those whose leaf or cell is rare are left where they are read, and every
 count is aggregated before its shuffle. The texts are shuffled once, to meet the numbers of their dropped lines.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from argumark.llm.expressions import let, words_of
 from argumark.llm.prefilter import key_filter
 from argumark.llm.rows import pack, row_key, unpack, whole_text
+from argumark.llm.similar_lines import partners_of, ranked_lines
 from argumark.operators.ordering import top_per_group
 from argumark.operators.staging import computed_once
 from argumark.session import stored
@@ -34,7 +36,7 @@ WILDCARD = "<*>"
 _VALUE = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
 # A line without any of these characters has no value, and no white space but spaces.
 _SPECIAL = r"[0-9@/\x09-\x0D]"
-_MAX_RUNS = 12
+_QUICK_RUNS = 12
 _RUN_TOKENS = 3
 # A larger cell is dealt into parts of about this many different lines.
 _PART_SHAPES = 48
@@ -52,6 +54,10 @@ class _Tree:
         share = Fraction(self.similarity).limit_denominator()
         return F.ceil(F.size(fields).cast("long") * share.numerator / share.denominator)
 
+    def n_runs(self, fields: Column) -> Column:
+        """So many runs that one of them has no variable field."""
+        return F.size(fields) - self.least_constant(fields) + 1
+
     def recurs(self, texts: Column) -> Column:
         return F.size(texts) >= self.min_docs
 
@@ -80,7 +86,7 @@ def drop_recurring_lines(
     lines = key_filter(leaves, "leaf").likely(lines)
     drop = F.struct("line_no", "variable", (F.col("text_id") == F.col("first_text")).alias("is_first"))
     drops = (
-        lines.join(stored(_recurring_shapes(lines, tree), "line-templates").hint("merge"), "shape")
+        lines.join(_recurring_shapes(lines, tree).hint("merge"), "shape")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(drop)).alias("drops"))
     )
@@ -121,22 +127,50 @@ def _parse(docs: DataFrame, tree: _Tree) -> DataFrame:
 
 def _recurring_shapes(lines: DataFrame, tree: _Tree) -> DataFrame:
     """Each ``shape`` with a recurring template, the places of its ``variable`` fields, and its ``first_text``."""
-    in_cells = _with_cells(lines, tree)
-    counts = F.count("*").alias("n_lines"), (F.min("shape") != F.max("shape")).alias("varies")
-    cells = stored(in_cells.groupBy("cell").agg(*counts).where(F.col("n_lines") >= tree.min_docs), "line-cells")
-    shapes = stored(_shapes(key_filter(cells, "cell").likely(in_cells), tree), "line-shapes")
-    constant = F.array().cast("array<int>").alias("variable")
-    repeated = shapes.where(tree.recurs(F.col("texts"))).select("shape", "first", constant)
-    generalised = _generalise(key_filter(cells.where("varies"), "cell").likely(_with_cells(shapes, tree)), tree)
+    quick_runs = F.least(tree.n_runs(F.col("fields")), F.lit(_QUICK_RUNS))
+    in_cells = _with_cells(lines, quick_runs, tree)
+    cells = stored(_frequent_cells(in_cells, tree), "line-cells")
+    long_shapes = stored(_long_shapes(lines, tree), "long-lines")
+    likely = key_filter(cells, "cell").likely(in_cells).drop("cell")
+    shapes = stored(_shapes(likely.unionByName(key_filter(long_shapes, "shape").likely(lines)), tree), "line-shapes")
+    members = key_filter(cells.where("varies"), "cell").likely(_with_cells(shapes, quick_runs, tree))
+    sizes = stored(_cell_sizes(members, tree), "line-cell-sizes")
+    repeated = shapes.where(tree.recurs(F.col("texts"))).select("shape", "first", _no_places().alias("variable"))
+    matches = _best(repeated, _judge_parts(_in_parts(members, sizes), tree))
+    matches = _completed(matches, stored(_parted(shapes, members, sizes, long_shapes), "parted-lines"), tree)
+    return matches.select("shape", "variable", F.col("first.text_id").alias("first_text"))
+
+
+def _no_places() -> Column:
+    return F.array().cast("array<int>")
+
+
+def _best(matches: DataFrame, more: DataFrame) -> DataFrame:
+    """Of two tables of ``shape, first, variable``, each shape's earliest ``first`` and most general template."""
     most_general = F.min_by("variable", F.struct(-F.size("variable"), "variable")).alias("variable")
-    matches = reduce(DataFrame.unionByName, generalised, repeated)
-    return matches.groupBy("shape").agg(most_general, F.min("first")["text_id"].alias("first_text"))
+    best = matches.unionByName(more).groupBy("shape").agg(F.min("first").alias("first"), most_general)
+    return stored(best, "line-matches")
+
+
+def _frequent_cells(in_cells: DataFrame, tree: _Tree) -> DataFrame:
+    """Each ``cell`` with enough lines for a template, and whether their wording ``varies``."""
+    counts = F.count("*").alias("n_lines"), (F.min("shape") != F.max("shape")).alias("varies")
+    return in_cells.groupBy("cell").agg(*counts).where(F.col("n_lines") >= tree.min_docs)
+
+
+def _long_shapes(lines: DataFrame, tree: _Tree) -> DataFrame:
+    """Each ``shape`` that has more runs than the quick search tries, and shares one with enough other lines."""
+    n_runs = tree.n_runs(F.col("fields"))
+    in_cells = _with_cells(lines.where(n_runs > _QUICK_RUNS), n_runs, tree).select("cell", "shape")
+    frequent = in_cells.groupBy("cell").count().where(F.col("count") >= tree.min_docs).select("cell")
+    in_cells = stored(key_filter(stored(frequent, "long-line-runs"), "cell").likely(in_cells), "long-line-members")
+    cells = stored(_frequent_cells(in_cells, tree).where("varies"), "long-line-cells")
+    return in_cells.join(cells.hint("merge"), "cell", "left_semi").select("shape").distinct()
 
 
-def _with_cells(lines: DataFrame, tree: _Tree) -> DataFrame:
+def _with_cells(lines: DataFrame, n_runs: Column, tree: _Tree) -> DataFrame:
     """A row for each ``cell`` of each line. The runs are spread evenly over the tokens after the leading ones."""
     fields = F.col("fields")
-    n_runs = F.least(F.size(fields) - tree.least_constant(fields) + 1, F.lit(_MAX_RUNS))
     n_free = F.greatest(F.size(fields) - tree.leading_tokens, F.lit(0))
 
     def cell(run: Column) -> Column:
@@ -157,46 +191,35 @@ def _shapes(lines: DataFrame, tree: _Tree) -> DataFrame:
     return earliest.groupBy(*shape).agg(F.min(rank).alias("first"), F.collect_list("text_id").alias("texts"))
 
 
-def _generalise(members: DataFrame, tree: _Tree) -> Iterator[DataFrame]:
-    """Tables of ``shape, first, variable`` for the lines that fit a recurring template of one of their cells.
-
-    A large cell is searched in parts, which could hide a rare template among a common one. So the lines that are left
-    of parts that had a template are searched again, together, until no more are found.
-    """
-    while True:
-        judged = stored(_judge_parts(_in_parts(members, tree), tree), "line-matches")
-        yield judged.select(F.inline("matches"))
-        members = judged.select("cell", F.inline("left_over"))
-        if members.isEmpty():
-            return
-
-
-def _in_parts(members: DataFrame, tree: _Tree) -> DataFrame:
-    """The ``lines`` of each part of each cell, the most repeated first. The cell's earliest line is in all parts."""
+def _cell_sizes(members: DataFrame, tree: _Tree) -> DataFrame:
+    """Each ``cell`` that could hold a template, with its ``earliest`` shape and its ``n_parts``."""
     earliest = F.min_by("shape", F.struct("first", "shape")).alias("earliest")
-    sizes = (
+    return (
         members.groupBy("cell")
         .agg(F.count("*").alias("n_shapes"), F.sum(F.size("texts")).alias("n_texts"), earliest)
         .where((F.col("n_shapes") > 1) & (F.col("n_texts") >= tree.min_docs))
         .select("cell", "earliest", F.ceil(F.col("n_shapes") / _PART_SHAPES).alias("n_parts"))
     )
+
+
+def _in_parts(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The ``lines`` of each part of each cell, the most repeated first. The cell's earliest line is in all parts.
+
+    Parts find a common template at a linear cost. What they keep apart is brought together by ``_completed``.
+    """
     draw, n_parts = F.xxhash64("cell", "shape"), F.col("n_parts")
     parts = F.when(F.col("shape") == F.col("earliest"), F.sequence(F.lit(0), n_parts - 1))
     line = F.struct(-F.size("texts"), draw, F.struct("shape", "fields", "texts", "first").alias("line"))
     return (
-        members.join(stored(sizes, "line-cell-sizes").hint("merge"), "cell")
+        members.join(sizes.hint("merge"), "cell")
         .withColumn("part", F.explode(parts.otherwise(F.array(F.pmod(draw, n_parts)))))
         .groupBy(F.xxhash64("cell", "part"))
-        .agg(
-            F.first("cell").alias("cell"),
-            F.first(n_parts > 1).alias("is_split"),
-            F.sort_array(F.collect_list(line))["line"].alias("lines"),
-        )
+        .agg(F.sort_array(F.collect_list(line))["line"].alias("lines"))
     )
 
 
 def _judge_parts(parts: DataFrame, tree: _Tree) -> DataFrame:
-    """Each part's ``matches`` with its recurring templates, and the lines that are ``left_over`` to search again."""
+    """``shape, first, variable`` for the lines that fit a recurring template of their part."""
     lines, templates = F.col("lines"), F.col("templates")
 
     def matches(template: Column) -> Column:
@@ -210,16 +233,76 @@ def _judge_parts(parts: DataFrame, tree: _Tree) -> DataFrame:
 
         return let(F.filter(lines, lambda line: _fits(line, template, tree)), of_own)
 
-    unmatched = F.filter(lines, lambda line: ~F.exists(templates, lambda template: _fits(line, template, tree)))
-    return (
-        computed_once(parts, templates=_recurring_templates(lines, tree))
-        .where(F.size(templates) > 0)
-        .select(
-            "cell",
-            F.flatten(F.transform(templates, matches)).alias("matches"),
-            F.when(F.col("is_split"), unmatched).alias("left_over"),
+    judged = computed_once(parts, templates=_recurring_templates(lines, tree))
+    return judged.select(F.inline(F.flatten(F.transform(templates, matches))))
+
+
+def _parted(shapes: DataFrame, members: DataFrame, sizes: DataFrame, long_shapes: DataFrame) -> DataFrame:
+    """The shapes that may not have met all their partners: those of split cells, and the long ones."""
+    split = sizes.where(F.col("n_parts") > 1)
+    in_split = key_filter(split, "cell").likely(members).join(split.hint("merge"), "cell", "left_semi")
+    return shapes.join(in_split.select("shape").union(long_shapes).distinct().hint("merge"), "shape", "left_semi")
+
+
+def _completed(matches: DataFrame, parted: DataFrame, tree: _Tree) -> DataFrame:
+    """``matches`` after every unsettled line of ``parted`` has been compared with all of its partners.
+
+    Lines with the same core fit one another. They are settled first, as cells, so that their pairs are never listed.
+    """
+    if parted.isEmpty():
+        return matches
+    parted = parted.withColumn("least", tree.least_constant(F.col("fields")).cast("int"))
+    ranked = stored(ranked_lines(parted, tree.min_docs), "ranked-lines")
+    by_core = _unsettled(ranked, matches).withColumnRenamed("core", "cell")
+    matches = _best(matches, _judge_parts(_in_parts(by_core, stored(_cell_sizes(by_core, tree), "line-cores")), tree))
+    starts = stored(_unsettled(ranked, matches), "unsettled-lines")
+    partners = stored(partners_of(starts, ranked).select("start", "shape", "first", "texts", "differ"), "line-partners")
+    own = _fitting(partners, _grown_templates(starts, partners, tree))
+    firsts = stored(own.groupBy("start").agg(F.min("first").alias("first")), "line-firsts")
+    return _best(matches, own.drop("first").join(firsts.hint("merge"), "start").select("shape", "first", "variable"))
+
+
+def _unsettled(lines: DataFrame, matches: DataFrame) -> DataFrame:
+    """The lines that have no template, or seem to be the first of theirs; these have its ``variable`` places."""
+    found = matches.select("shape", "variable", F.col("first").alias("found")).hint("merge")
+    return lines.join(found, "shape", "left").where(F.coalesce("found", "first") == F.col("first")).drop("found")
+
+
+def _grown_templates(starts: DataFrame, partners: DataFrame, tree: _Tree) -> DataFrame:
+    """The recurring template of each ``start`` that has one: its ``variable`` places, and ``room`` for how many.
+
+    A line without one takes in one partner after another, each with a new text. It widens its template in a way that
+    enough partners share to make it recur, or else as little as it can. Partners are never gathered in a row.
+    """
+    room = (F.size("fields") - F.col("least")).alias("room")
+    templates = starts.select(F.col("shape").alias("start"), room, "variable", F.col("texts").alias("holders"))
+    recurring = templates.where(F.col("variable").isNotNull())
+    growing = templates.where(F.col("variable").isNull()).withColumn("variable", _no_places())
+    support = F.size("holders") + F.col("n_partners") - 1
+    preference = F.struct(support < tree.min_docs, F.size("variable"), -support, "variable")
+    choice = F.min_by(F.struct("variable", "holders"), preference)
+    most_texts = F.max_by("holders", F.struct(F.size("holders"), "holders"))
+    while not growing.isEmpty():
+        wider = (
+            _fitting(partners, growing)
+            .where(F.size(F.array_except("texts", "holders")) > 0)
+            .withColumn("holders", F.sort_array(F.array_union("holders", "texts")))
+            .groupBy("start", "room", "variable")
+            .agg(F.count("*").alias("n_partners"), most_texts.alias("holders"))
+            .groupBy("start", "room")
+            .agg(choice.alias("choice"))
         )
-    )
+        wider = stored(wider.select("start", "room", "choice.*"), "line-templates")
+        recurring = recurring.unionByName(wider.where(tree.recurs(F.col("holders"))))
+        growing = wider.where(~tree.recurs(F.col("holders")))
+    return recurring
+
+
+def _fitting(partners: DataFrame, templates: DataFrame) -> DataFrame:
+    """The partners that fit the template of their ``start``, with the places that are ``variable`` if they join it."""
+    joined = partners.join(templates.hint("merge"), "start")
+    joined = joined.withColumn("variable", F.sort_array(F.array_union("variable", "differ")))
+    return joined.where(F.size("variable") <= F.col("room"))
 
 
 def _recurring_templates(lines: Column, tree: _Tree) -> Column:

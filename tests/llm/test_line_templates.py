@@ -130,6 +130,29 @@ def test_a_rare_template_is_found_in_the_cell_of_a_common_one(spark):
     assert templates_of(spark, list(lines)) == [wording.format("<*>", "<*>") for wording in lines.values()]
 
 
+def test_a_rare_template_is_found_among_many_unrelated_lines_of_its_cell(spark):
+    # The bylines are made up for the test. All end in the template's only run of constant tokens.
+    wording, pairs = "Posted by {} near {} using the mobile app", product(values("x", 50), values("y", 40))
+    others = [f"Posted by {x}{y} {y}{x} {x}-{y} {y}-{x} the mobile app" for x, y in pairs]
+    lines = [*others, *(wording.format(name, f"{name}ton") for name in NAMES[:5])]
+    assert templates_of(spark, lines) == [None] * len(others) + [wording.format("<*>", "<*>")] * 5
+
+
+def test_a_large_cell_of_chance_templates_gives_what_a_plain_search_does(spark):
+    # The bylines are made up for the test. Their words are all about equally common, so none tells a template.
+    generator, pool = random.Random(2), values("w", 14)
+    lines = [["Posted", "by", *generator.choices(pool, k=4), "the", "mobile", "app"] for _ in range(400)]
+    found = {no for no, template in enumerate(templates_of(spark, list(map(" ".join, lines)))) if template}
+    assert 0 < len(found) < len(lines)
+    assert found == plain_search(lines)
+
+
+def test_a_long_template_is_found_wherever_its_variable_fields_lie(spark):
+    # The line is made up for the test. Each twelfth of it starts with a variable field.
+    wording = " ".join("<*>" if no % 5 == 2 else word for no, word in enumerate(words("long", 62)))
+    assert templates_of(spark, [wording.replace("<*>", name) for name in NAMES]) == [wording] * len(NAMES)
+
+
 def test_a_tie_goes_to_the_template_whose_wildcard_comes_first(spark):
     lines = ["a b c d", *(f"a b {name} d" for name in NAMES), *(f"a b c {name}" for name in NAMES)]
     assert templates_of(spark, lines) == ["a b <*> d"] * 7 + ["a b c <*>"] * 6
