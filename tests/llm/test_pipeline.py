@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 import corpus_pipeline
@@ -54,3 +56,14 @@ def test_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, name,
     assert result.dtypes[:5] == docs.dtypes[:5]
     assert sorted((row["doc_id"] for row in records(result)), key=repr) == kept_ids
     assert records(stage(spark, frame(spark, [], DOCUMENTS), folder)) == []
+
+
+def test_rare_and_common_boilerplate_survives_once_among_many_lines_that_end_alike(spark):
+    # The bylines are made up for the test. The earliest of them belongs to no template.
+    names = ["".join(letters) for letters in product("abcdefgh", repeat=3)]
+    others = [f"Posted by {name}a {name}b {name}c {name}d the mobile app" for name in names]
+    common = [f"Posted by {name} in {name}ton via the mobile app" for name in names]
+    rare = [f"Posted by {name}s near {name}ham using the mobile app" for name in names[:5]]
+    docs = frame(spark, [(no, text, None, None, None) for no, text in enumerate(others + common + rare)], DOCUMENTS)
+    kept = [row["text"] for row in records(corpus_pipeline.strip_boilerplate(spark, docs, ""))]
+    assert sorted(kept) == sorted([*others, common[0], rare[0]])
