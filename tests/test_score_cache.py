@@ -3,6 +3,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from argumark.cli import main
 from argumark.operators.score_cache import ScoreCache
@@ -10,6 +11,8 @@ from argumark.plans.accounting import read_report
 from argumark.plans.cached import PASSAGE_KEY, score_through_cache
 from argumark.queries.statements import statement
 from argumark.schemas import SCORES
+from argumark.session import materialize
+from argumark.sources.bucketed import BucketedTable
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import UPLOAD_HEADER, body, counting, frame, prose
 
@@ -79,6 +82,20 @@ def test_inputs_are_equal_if_their_tokens_are_after_cutting_and_models_share_not
         assert read_report(output)["rows_newly_scored"] == 3
 
 
+def test_a_commit_leaves_no_core_idle_when_the_input_calls_for_one_task_more(spark, model, output, monkeypatch):
+    cores, append, tasks = spark.sparkContext.defaultParallelism, BucketedTable.append, []
+
+    def watched(self, rows) -> None:
+        tasks.append(rows.rdd.getNumPartitions())
+        append(self, rows)
+
+    monkeypatch.setattr(BucketedTable, "append", watched)
+    text = F.repeat(F.lit("people "), F.col("id").cast("int")).alias("discourse_text")
+    rows = materialize(spark.range(100, numPartitions=cores + 1).select(text, F.lit(b"").alias("context")))
+    assert ScoreCache(spark, output.path, model).score(rows, inputs_per_commit=50).n_new == 100
+    assert tasks == [2 * cores] * 2
+
+
 def test_the_routes_share_one_cache_on_the_command_line(spark, awkward, output, tmp_path, capsys):
     (tmp_path / "upload.csv").write_text(UPLOAD_HEADER + "d,e,people,Lead\n")
     (tmp_path / "typed.json").write_text(body("other", "people"))
