@@ -21,6 +21,7 @@ from argumark.plans.corpus import score_corpus, score_table
 from argumark.queries.statements import statement
 from argumark.schemas import SCORE_FIELDS, SCORES
 from tests.comparison import assert_same_rows, run_sql
+from tests.execution import rows_shuffled
 from tests.samples import AWKWARD_TEXTS, configured, counting, frame, prose
 
 ESSAYS = {"short": prose(30), "long": prose(900, 1), "empty": ""}
@@ -164,3 +165,11 @@ def test_a_costly_model_gets_short_tasks_in_whole_waves_and_very_many_copies_are
     sizes = scored.select("pos").rdd.glom().map(len).collect()
     assert len(sizes) == 3 * spark.sparkContext.defaultParallelism
     assert sum(sizes) == 50_000 > 2 * max(sizes)
+
+
+def test_windows_are_scored_without_shuffling_a_page_for_each_discourse(spark, model):
+    essays = frame(spark, "essay_id string, essay_text string", [("long", prose(5_000)), ("short", prose(30))])
+    discourses = frame(spark, "discourses", [(pos, "d", ("long", "short")[pos % 2], prose(9)) for pos in range(200)])
+    scored = scoring.score_windows(discourses, essays, model)
+    assert [row.n_windows for row in sorted(scored.collect())] == [10, 1] * 100
+    assert rows_shuffled(scored, "context") == 3 + 1
