@@ -9,8 +9,10 @@ A leaf grows with the corpus, so its lines are compared within *cells*: a cell h
 one short run of tokens. With one run more than a line may have variable fields, the lines of a template share the cell
 of a run that is constant.
 
-A quick search settles most lines. It deals a large cell into parts, and tries twelve runs of a long line. The lines
-that it may have kept from their template then meet all of their partners in an exact similarity join.
+A quick search settles most lines, by finding them a recurring template that has an earlier text. It deals a large cell
+into parts, tries twelve runs of a long line, and grows templates greedily. All other lines then meet all of their
+partners in an exact similarity join, and every template that they could form with them is tried if need be. So the
+quick search only saves work: it has no say in which lines are dropped or survive.
 
 Lines are parsed once and kept as hashes. Those whose leaf or cell is rare are left where they are read, and every
 count is aggregated before its shuffle. The texts are shuffled once, to meet the numbers of their dropped lines.
@@ -26,6 +28,7 @@ from argumark.llm.expressions import let, words_of
 from argumark.llm.prefilter import key_filter
 from argumark.llm.rows import pack, row_key, unpack, whole_text
 from argumark.llm.similar_lines import partners_of, ranked_lines
+from argumark.llm.template_search import fitting, search_templates
 from argumark.operators.ordering import top_per_group
 from argumark.operators.staging import computed_once
 from argumark.session import stored
@@ -54,9 +57,13 @@ class _Tree:
         share = Fraction(self.similarity).limit_denominator()
         return F.ceil(F.size(fields).cast("long") * share.numerator / share.denominator)
 
+    def room(self, fields: Column) -> Column:
+        """How many of a line's ``fields`` may be variable."""
+        return F.size(fields) - self.least_constant(fields)
+
     def n_runs(self, fields: Column) -> Column:
         """So many runs that one of them has no variable field."""
-        return F.size(fields) - self.least_constant(fields) + 1
+        return self.room(fields) + 1
 
     def recurs(self, texts: Column) -> Column:
         return F.size(texts) >= self.min_docs
@@ -71,12 +78,12 @@ def drop_recurring_lines(
     of their tokens. Texts with the same tokens in the same lines, repeated rows among them, count as one, so copying
     alone drops nothing.
 
-    A text that would lose more than the share ``max_loss`` of its characters keeps the lines that it is the first to
-    have: by the smallest ``doc_id`` of its copies, with null ids last. So an article with many edited copies survives
-    once. With 0 every template survives once, and with 1 none does.
+    A text that would lose more than the share ``max_loss`` of its characters keeps the lines whose templates it is the
+    first to have: by the smallest ``doc_id`` of its copies, with null ids last. So an article with many edited copies
+    survives once. With 0 every template survives once, and with 1 none does.
 
     Adds ``n_lines``, ``n_dropped`` and ``dropped``, with each dropped line's ``line_no`` (from 0) and ``template``.
-    Of several templates, that with the most wildcards is shown; a tie goes to the one whose wildcards come first.
+    Of the templates found, that with the most wildcards is shown; a tie goes to the one whose wildcards come first.
     The other lines stay as they are, blank ones always. Lines that have no letter outside their values are compared
     unmasked. A null text stays null and has no lines. Ids may be null or repeated, and lines of any length count.
     """
@@ -137,7 +144,7 @@ def _recurring_shapes(lines: DataFrame, tree: _Tree) -> DataFrame:
     sizes = stored(_cell_sizes(members, tree), "line-cell-sizes")
     repeated = shapes.where(tree.recurs(F.col("texts"))).select("shape", "first", _no_places().alias("variable"))
     matches = _best(repeated, _judge_parts(_in_parts(members, sizes), tree))
-    matches = _completed(matches, stored(_parted(shapes, members, sizes, long_shapes), "parted-lines"), tree)
+    matches = _completed(matches, stored(_comparable(shapes, members, sizes, long_shapes), "comparable-lines"), tree)
     return matches.select("shape", "variable", F.col("first.text_id").alias("first_text"))
 
 
@@ -205,7 +212,8 @@ def _cell_sizes(members: DataFrame, tree: _Tree) -> DataFrame:
 def _in_parts(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """The ``lines`` of each part of each cell, the most repeated first. The cell's earliest line is in all parts.
 
-    Parts find a common template at a linear cost. What they keep apart is brought together by ``_completed``.
+    Parts find a common template at a linear cost, but never rule one out: ``_completed`` decides exactly about each
+    line that they do not settle.
     """
     draw, n_parts = F.xxhash64("cell", "shape"), F.col("n_parts")
     parts = F.when(F.col("shape") == F.col("earliest"), F.sequence(F.lit(0), n_parts - 1))
@@ -219,47 +227,53 @@ def _in_parts(members: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _judge_parts(parts: DataFrame, tree: _Tree) -> DataFrame:
-    """``shape, first, variable`` for the lines that fit a recurring template of their part."""
+    """``shape, first, variable`` for the lines that fit a recurring template of their part.
+
+    ``first`` is the earliest of the lines for which the template has room along with this one.
+    """
     lines, templates = F.col("lines"), F.col("templates")
 
+    def with_first(match: Column, own: Column) -> Column:
+        def earlier(first: Column, other: Column) -> Column:
+            together = F.size(F.array_union(match["variable"], other["variable"])) <= F.col("room")
+            return F.when((other["first"] < first) & together, other["first"]).otherwise(first)
+
+        return match.withField("first", F.aggregate(own, match["first"], earlier))
+
     def matches(template: Column) -> Column:
-        def match(line: Column, first: Column) -> Column:
+        def match(line: Column) -> Column:
             places = F.sequence(F.lit(0), F.size(line["fields"]) - 1)
             variable = F.filter(places, lambda no: ~template["fields"][no].eqNullSafe(line["fields"][no]))
-            return F.struct(line["shape"].alias("shape"), first.alias("first"), variable.alias("variable"))
-
-        def of_own(own: Column) -> Column:
-            return let(F.array_min(own["first"]), lambda first: F.transform(own, lambda line: match(line, first)))
+            return F.struct(line["shape"].alias("shape"), line["first"].alias("first"), variable.alias("variable"))
 
-        return let(F.filter(lines, lambda line: _fits(line, template, tree)), of_own)
+        own = F.transform(F.filter(lines, lambda line: _fits(line, template, tree)), match)
+        return let(own, lambda own: F.transform(own, lambda one: with_first(one, own)))
 
-    judged = computed_once(parts, templates=_recurring_templates(lines, tree))
+    judged = computed_once(parts, templates=_recurring_templates(lines, tree), room=tree.room(lines[0]["fields"]))
     return judged.select(F.inline(F.flatten(F.transform(templates, matches))))
 
 
-def _parted(shapes: DataFrame, members: DataFrame, sizes: DataFrame, long_shapes: DataFrame) -> DataFrame:
-    """The shapes that may not have met all their partners: those of split cells, and the long ones."""
-    split = sizes.where(F.col("n_parts") > 1)
-    in_split = key_filter(split, "cell").likely(members).join(split.hint("merge"), "cell", "left_semi")
-    return shapes.join(in_split.select("shape").union(long_shapes).distinct().hint("merge"), "shape", "left_semi")
+def _comparable(shapes: DataFrame, members: DataFrame, sizes: DataFrame, long_shapes: DataFrame) -> DataFrame:
+    """The shapes that could share a template with others. Those of split cells and the long ones are ``parted``."""
+    in_cells = members.join(sizes.hint("merge"), "cell").select("shape", (F.col("n_parts") > 1).alias("parted"))
+    flags = in_cells.unionByName(long_shapes.withColumn("parted", F.lit(True)))
+    return shapes.join(flags.groupBy("shape").agg(F.max("parted").alias("parted")).hint("merge"), "shape")
 
 
-def _completed(matches: DataFrame, parted: DataFrame, tree: _Tree) -> DataFrame:
-    """``matches`` after every unsettled line of ``parted`` has been compared with all of its partners.
+def _completed(matches: DataFrame, comparable: DataFrame, tree: _Tree) -> DataFrame:
+    """``matches`` after every unsettled line of ``comparable`` has been searched exactly, among all of its partners.
 
     Lines with the same core fit one another. They are settled first, as cells, so that their pairs are never listed.
     """
-    if parted.isEmpty():
+    if comparable.isEmpty():
         return matches
-    parted = parted.withColumn("least", tree.least_constant(F.col("fields")).cast("int"))
-    ranked = stored(ranked_lines(parted, tree.min_docs), "ranked-lines")
-    by_core = _unsettled(ranked, matches).withColumnRenamed("core", "cell")
+    comparable = comparable.withColumn("least", tree.least_constant(F.col("fields")).cast("int"))
+    ranked = stored(ranked_lines(comparable, tree.min_docs), "ranked-lines")
+    by_core = _unsettled(ranked.where("parted"), matches).withColumnRenamed("core", "cell")
     matches = _best(matches, _judge_parts(_in_parts(by_core, stored(_cell_sizes(by_core, tree), "line-cores")), tree))
     starts = stored(_unsettled(ranked, matches), "unsettled-lines")
     partners = stored(partners_of(starts, ranked).select("start", "shape", "first", "texts", "differ"), "line-partners")
-    own = _fitting(partners, _grown_templates(starts, partners, tree))
-    firsts = stored(own.groupBy("start").agg(F.min("first").alias("first")), "line-firsts")
-    return _best(matches, own.drop("first").join(firsts.hint("merge"), "start").select("shape", "first", "variable"))
+    return _best(matches, _exact_matches(starts, partners, tree))
 
 
 def _unsettled(lines: DataFrame, matches: DataFrame) -> DataFrame:
@@ -268,41 +282,30 @@ def _unsettled(lines: DataFrame, matches: DataFrame) -> DataFrame:
     return lines.join(found, "shape", "left").where(F.coalesce("found", "first") == F.col("first")).drop("found")
 
 
-def _grown_templates(starts: DataFrame, partners: DataFrame, tree: _Tree) -> DataFrame:
-    """The recurring template of each ``start`` that has one: its ``variable`` places, and ``room`` for how many.
+def _exact_matches(starts: DataFrame, partners: DataFrame, tree: _Tree) -> DataFrame:
+    """``shape, first, variable`` that tell of each start whether it has a template, and one with an earlier text.
 
-    A line without one takes in one partner after another, each with a new text. It widens its template in a way that
-    enough partners share to make it recur, or else as little as it can. Partners are never gathered in a row.
+    Partners learn of the templates that they fit and have not met in a part.
     """
-    room = (F.size("fields") - F.col("least")).alias("room")
-    templates = starts.select(F.col("shape").alias("start"), room, "variable", F.col("texts").alias("holders"))
-    recurring = templates.where(F.col("variable").isNotNull())
-    growing = templates.where(F.col("variable").isNull()).withColumn("variable", _no_places())
-    support = F.size("holders") + F.col("n_partners") - 1
-    preference = F.struct(support < tree.min_docs, F.size("variable"), -support, "variable")
-    choice = F.min_by(F.struct("variable", "holders"), preference)
-    most_texts = F.max_by("holders", F.struct(F.size("holders"), "holders"))
-    while not growing.isEmpty():
-        wider = (
-            _fitting(partners, growing)
-            .where(F.size(F.array_except("texts", "holders")) > 0)
-            .withColumn("holders", F.sort_array(F.array_union("holders", "texts")))
-            .groupBy("start", "room", "variable")
-            .agg(F.count("*").alias("n_partners"), most_texts.alias("holders"))
-            .groupBy("start", "room")
-            .agg(choice.alias("choice"))
-        )
-        wider = stored(wider.select("start", "room", "choice.*"), "line-templates")
-        recurring = recurring.unionByName(wider.where(tree.recurs(F.col("holders"))))
-        growing = wider.where(~tree.recurs(F.col("holders")))
-    return recurring
 
+    def searches(lines: DataFrame, variable: Column, needs_earlier: bool = False) -> DataFrame:
+        return lines.select(
+            F.col("shape").alias("start"),
+            F.lit(needs_earlier).alias("needs_earlier"),
+            tree.room(F.col("fields")).alias("room"),
+            variable.alias("variable"),
+            F.col("texts").alias("holders"),
+            F.col("first").alias("earliest"),
+        )
 
-def _fitting(partners: DataFrame, templates: DataFrame) -> DataFrame:
-    """The partners that fit the template of their ``start``, with the places that are ``variable`` if they join it."""
-    joined = partners.join(templates.hint("merge"), "start")
-    joined = joined.withColumn("variable", F.sort_array(F.array_union("variable", "differ")))
-    return joined.where(F.size("variable") <= F.col("room"))
+    variable, needs_earlier = F.col("variable"), F.col("needs_earlier")
+    for_any = searches(starts.where(variable.isNull()), _no_places())
+    for_earlier = searches(starts, _no_places(), needs_earlier=True)
+    found = search_templates(for_any.unionByName(for_earlier), partners, tree.min_docs)
+    known = searches(starts.where(F.col("parted") & variable.isNotNull()), variable)
+    own = fitting(partners.join(known.unionByName(found.where(~needs_earlier)).hint("merge"), "start"))
+    later = found.where(needs_earlier).select("start", "earliest", _no_places())
+    return own.select("shape", "first", "variable").union(later)
 
 
 def _recurring_templates(lines: Column, tree: _Tree) -> Column:

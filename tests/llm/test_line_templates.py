@@ -5,7 +5,9 @@ from itertools import product
 
 import pytest
 
+from argumark.llm import line_templates
 from argumark.llm.line_templates import drop_recurring_lines
+from tests.llm.bylines import chance_bylines, every_template, misleading_bylines
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, by_id, frame, prose, records, with_clashing_columns, words
 
 NAMES = ("ada", "bo", "cy", "di", "ed", "flo")
@@ -147,6 +149,21 @@ def test_a_large_cell_of_chance_templates_gives_what_a_plain_search_does(spark):
     assert found == plain_search(lines)
 
 
+def test_a_template_is_found_in_a_large_cell_although_each_of_its_lines_has_a_closer_partner(spark):
+    own, closer, unrelated = misleading_bylines()
+    expected = ["Posted by <*> near <*> on <*> using our app"] * len(own) + [None] * len(closer)
+    assert templates_of(spark, own + closer + unrelated) == expected + [None] * len(unrelated)
+
+
+@pytest.mark.parametrize("part_shapes", [3, 48, 1_000])
+def test_the_same_lines_are_dropped_however_a_cell_is_dealt(spark, monkeypatch, part_shapes):
+    monkeypatch.setattr(line_templates, "_PART_SHAPES", part_shapes)
+    lines = chance_bylines()
+    found = {no for no, template in enumerate(templates_of(spark, lines)) if template}
+    assert 0 < len(found) < len(lines)
+    assert found == set().union(*every_template(lines))
+
+
 def test_a_long_template_is_found_wherever_its_variable_fields_lie(spark):
     # The line is made up for the test. Each twelfth of it starts with a variable field.
     wording = " ".join("<*>" if no % 5 == 2 else word for no, word in enumerate(words("long", 62)))
