@@ -1,9 +1,10 @@
-from itertools import product
+from itertools import chain, product
 
 import pytest
 
 import corpus_pipeline
 from argumark.llm.inputs import DOCUMENT_COLUMNS
+from tests.llm.bylines import chance_bylines, every_template, misleading_bylines
 from tests.llm.corpus import ODD_ROWS, by_id, frame, prose, records, with_clashing_columns, words
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -67,3 +68,12 @@ def test_rare_and_common_boilerplate_survives_once_among_many_lines_that_end_ali
     docs = frame(spark, [(no, text, None, None, None) for no, text in enumerate(others + common + rare)], DOCUMENTS)
     kept = [row["text"] for row in records(corpus_pipeline.strip_boilerplate(spark, docs, ""))]
     assert sorted(kept) == sorted([*others, common[0], rare[0]])
+
+
+@pytest.mark.parametrize("lines", [list(chain(*misleading_bylines())), chance_bylines()], ids=["misleading", "chance"])
+def test_a_line_of_a_large_cell_survives_only_if_none_of_its_templates_has_an_earlier_one(spark, lines):
+    later = {no for own in every_template(lines) for no in own[1:]}
+    docs = frame(spark, [(no, text, None, None, None) for no, text in enumerate(lines)], DOCUMENTS)
+    kept = {no: row["text"] for no, row in by_id(corpus_pipeline.strip_boilerplate(spark, docs, "")).items()}
+    assert later
+    assert kept == {no: text for no, text in enumerate(lines) if no not in later}
