@@ -18,7 +18,7 @@ from argumark.operators.templates import append_tables
 from argumark.plans.accounting import RunAccount, by_value, write_report
 from argumark.plans.corpus import write_predictions
 from argumark.schemas import RESULT_SUFFIX, SCORE_FIELDS, SCORED_COLUMNS, SCORES
-from argumark.session import collect_bounded, materialize, stored
+from argumark.session import collect_bounded, materialize, stored_apart
 from argumark.sources.csv_files import titled_scores, write_csv_partitions
 from argumark.sources.folders import write_text_files
 from argumark.sources.loads import LOAD_ID, add_load, read_loads
@@ -96,12 +96,12 @@ def resume_corpus_scoring(
     so a row that has moved or has another id costs nothing. Also writes the merged ``predictions`` (CSV), and a
     ``report`` of the rows of each status and of the ``new_inputs`` that the model had to read for them.
     """
-    rows = stored(_with_reused_scores(discourses, result_files), "resume-rows")
     is_done, ids = F.col("reused").isNotNull(), ("pos", "essay_id", "discourse_id")
+    done, pending = stored_apart(_with_reused_scores(discourses, result_files), is_done, "resume-rows")
     cache = ScoreCache(output.spark, cache_path or (output / "cache").path, model)
-    fresh, n_new = cache.score(with_contexts(rows.where(~is_done).drop("reused"), essays, model), rows_per_commit)
+    fresh, n_new = cache.score(with_contexts(pending.drop("reused"), essays, model), rows_per_commit)
     status = F.when(F.col(KEY).isNull(), "unscorable").otherwise("scored").alias("status")
-    done = rows.where(is_done).select(*ids, F.lit("reused").alias("status"), "reused.*")
+    done = done.select(*ids, F.lit("reused").alias("status"), "reused.*")
     account, merged = RunAccount(), materialize(done.union(fresh.select(*ids, status, *SCORES)))
     statuses = {f"rows_{name}": F.col("status") == name for name in ("reused", "scored", "unscorable")}
     ordered = account.count(in_order(merged, ["essay_id", "pos"]), rows_written=True, **statuses)

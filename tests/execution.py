@@ -30,6 +30,17 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
 
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run ``action``, and count the jobs that it starts."""
+    return len(_jobs(spark, action))
+
+
+def stage_totals(spark: SparkSession, action: Callable[[], object], metric: str) -> list[int]:
+    """Run ``action``, and give a ``metric`` such as ``inputRecords`` for each of its stages."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for job in _jobs(spark, action) for stage in tracker.getJobInfo(job).stageIds}
+    return [getattr(store.lastStageAttempt(stage), metric)() for stage in sorted(stages)]
+
+
+def _jobs(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -37,4 +48,4 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from argumark.cli import main
+from argumark.operators import score_cache
 from argumark.operators.score_cache import ScoreCache
 from argumark.plans.accounting import read_report
 from argumark.plans.cached import PASSAGE_KEY, score_through_cache
@@ -14,6 +15,7 @@ from argumark.schemas import SCORES
 from argumark.session import materialize
 from argumark.sources.bucketed import BucketedTable
 from tests.comparison import assert_same_rows, run_sql
+from tests.execution import stage_totals
 from tests.samples import UPLOAD_HEADER, body, counting, frame, prose
 
 ESSAYS = "essay_id string, essay_text string"
@@ -96,6 +98,18 @@ def test_a_commit_leaves_no_core_idle_when_the_input_calls_for_one_task_more(spa
     assert tasks == [2 * cores] * 2
 
 
+def test_one_pass_counts_the_inputs_and_finds_the_common_ones(spark, model, output, monkeypatch):
+    texts = ["people"] * 60 + [None] * 30 + ["study"] * 9 + [""]
+    rows = frame(spark, "discourse_text string, context binary", [(text, b"") for text in texts])
+    read = stage_totals(spark, lambda: ScoreCache(spark, (output / "first").path, model).score(rows), "inputRecords")
+    assert sum(count >= 70 for count in read) == 2
+    monkeypatch.setattr(score_cache, "_USES_PER_TASK", 20)
+    scored, n_new = ScoreCache(spark, (output / "second").path, model).score(rows)
+    assert n_new == 3
+    uses = Counter(row.effective for row in scored.collect())
+    assert uses.pop(None) == 30 and sorted(uses.values()) == [1, 9, 60]
+
+
 def test_the_routes_share_one_cache_on_the_command_line(spark, awkward, output, tmp_path, capsys):
     (tmp_path / "upload.csv").write_text(UPLOAD_HEADER + "d,e,people,Lead\n")
     (tmp_path / "typed.json").write_text(body("other", "people"))
