revision_progress: shuffle the entries' texts only once

Symptom: Comparing revisions shuffled 70.5 MB for 9 MB of input.
Evidence: After the 16 MB that remove redeliveries, all texts and contexts were dealt out again for scoring (25 MB), and hexadecimal digests of the texts went through four more shuffles (24 MB).
Fix: Submissions are parsed once and scored where removing redeliveries left them, unless they have over 128 entries or the model is costly; the comparison takes binary digests from the parsed submissions through one join and one grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 359 s, shuffle 0.63 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 374 -> 73 MB; at 6 GB of input CPU 781 -> 701 s, shuffle 4.35 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 157 -> 136 MB; with hot keys, at 1 GB of input CPU 360 -> 325 s, shuffle 0.63 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 374 -> 73 MB.

@@ -108,25 +108,33 @@ def score_with_fallback(discourses: DataFrame, essays: DataFrame, model: Model)
     return with_scores(attach_to_texts(discourses, append_tables(*kinds)), model)
 
 
-def nested_contexts(essays: DataFrame, key: Sequence[str], model: Model) -> DataFrame:
+def nested_contexts(essays: DataFrame, key: Sequence[str], model: Model, *, in_place: bool = False) -> DataFrame:
     """Flatten essays that hold their ``essay_text`` and their ``entries``: structs with a ``discourse_text``.
 
     Gives one row per entry, or one of nulls for null entries: the essay's other columns, its ``context`` and the
     entry's fields. There is no join, so streams can use it too. The entries of a long essay are spread over all tasks.
+
+    ``in_place`` is for materialized essays that a shuffle has spread already. They are read twice, and only those of
+    more than one run are shuffled again. For a costly model all of them are, as it needs shorter tasks.
     """
     carried = [name for name in essays.columns if name not in ("essay_text", "entries")]
+    columns = *carried, "context", F.inline_outer("entries")
+    if in_place and not model.is_costly:
+        is_long = (F.array_size("entries") > ENTRIES_PER_RUN).eqNullSafe(True)
+        short = with_fields(essays.where(~is_long), inference.encoded_essay(model, "essay_text"))
+        return short.select(*columns).union(nested_contexts(essays.where(is_long), key, model))
     runs = (
         with_fields(essays, inference.encoded_essay(model, "essay_text"))
         .withColumn("_start", F.explode_outer(F.sequence(F.lit(1), F.array_size("entries"), F.lit(ENTRIES_PER_RUN))))
         .select(*carried, "context", "_start", F.slice("entries", "_start", ENTRIES_PER_RUN).alias("entries"))
         .repartition(tasks_for(essays), *key, "_start")
     )
-    return runs.select(*carried, "context", F.inline_outer("entries"))
+    return runs.select(*columns)
 
 
-def score_nested(essays: DataFrame, key: Sequence[str], model: Model) -> DataFrame:
+def score_nested(essays: DataFrame, key: Sequence[str], model: Model, *, in_place: bool = False) -> DataFrame:
     """The rows of ``nested_contexts`` with their scores."""
-    return with_scores(nested_contexts(essays, key, model), model)
+    return with_scores(nested_contexts(essays, key, model, in_place=in_place), model)
 
 
 def score_documents(documents: DataFrame, model: Model) -> DataFrame:

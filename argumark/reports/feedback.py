@@ -9,7 +9,12 @@ from argumark.models.model import Model
 from argumark.operators.ordering import number_within, top_per_group, with_total_below
 from argumark.operators.scoring import scorable, with_scores
 from argumark.operators.skew import salted_join
-from argumark.operators.submissions import parse_submissions, score_entries, without_redeliveries
+from argumark.operators.submissions import (
+    parse_submissions,
+    score_entries,
+    submission_entries,
+    without_redeliveries,
+)
 from argumark.schemas import DISCOURSE_TYPES, SCORES
 from argumark.session import materialize
 
@@ -72,14 +77,11 @@ def review_queue(discourses: DataFrame, essays: DataFrame, model: Model, per_typ
 
 def revision_progress(submissions: DataFrame, model: Model) -> DataFrame:
     """Each valid submission against its essay's revision before: its mean Effective score and its new entries."""
-    revision = ("submission_id", "essay_id", "received_at")
-    texts = materialize(
-        score_entries(parse_submissions(without_redeliveries(submissions)), model)
-        .groupBy(*revision, text_digest("discourse_text").alias("text"))
-        .agg(F.count("*").alias("n_entries"), F.sum("effective").alias("effective"))
-    )
-    totals = texts.groupBy(*revision).agg(
-        F.sum("n_entries").alias("n_entries"), (F.sum("effective") / F.sum("n_entries")).alias("mean_effective")
+    parsed = materialize(parse_submissions(without_redeliveries(submissions)).drop("body"))
+    totals = (
+        score_entries(parsed, model, in_place=True)
+        .groupBy("submission_id", "essay_id", "received_at")
+        .agg(F.count("*").alias("n_entries"), F.avg("effective").alias("mean_effective"))
     )
     revisions = number_within(totals, "essay_id", ["received_at", "submission_id"], "revision_no")
     previous = revisions.select(
@@ -89,13 +91,7 @@ def revision_progress(submissions: DataFrame, model: Model) -> DataFrame:
         F.col("mean_effective").alias("previous_mean_effective"),
     )
     revisions = materialize(revisions.join(previous, ["essay_id", "revision_no"], "left"))
-    kept = (
-        texts.join(revisions.select("submission_id", "previous_id"), "submission_id")
-        .join(texts.select(F.col("submission_id").alias("previous_id"), "text"), ["previous_id", "text"], "left_semi")
-        .groupBy("submission_id")
-        .agg(F.sum("n_entries").alias("n_kept"))
-    )
-    return revisions.join(kept, "submission_id", "left").select(
+    return revisions.join(_kept_entries(parsed, revisions), "submission_id", "left").select(
         "submission_id",
         "essay_id",
         "revision_no",
@@ -104,3 +100,22 @@ def revision_progress(submissions: DataFrame, model: Model) -> DataFrame:
         "mean_effective",
         "previous_mean_effective",
     )
+
+
+def _kept_entries(parsed: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per ``submission_id``, as ``n_kept``: how many of its entries have a text that its ``previous_id`` has too."""
+    texts = submission_entries(parsed).select(
+        F.col("submission_id").alias("source_id"), F.unhex(text_digest("discourse_text")).alias("text")
+    )
+    compared = revisions.dropna(subset="previous_id").select(
+        "submission_id", F.explode(F.array("submission_id", "previous_id")).alias("source_id")
+    )
+    is_own = F.col("source_id") == F.col("submission_id")
+    return (
+        texts.join(compared, "source_id")
+        .groupBy("submission_id", "text")
+        .agg(F.count_if(is_own).alias("n_own"), F.bool_or(~is_own).alias("in_previous"))
+        .where("in_previous")
+        .groupBy("submission_id")
+        .agg(F.sum("n_own").alias("n_kept"))
+    )
