@@ -45,7 +45,7 @@ def score_submissions(submissions: DataFrame, model: Model, output: Output) -> D
     parsed, account = _admit(submissions, output)
     require_distinct_ids(hashed_ids(parsed))
     (output / "essays").replace(submission_essays(parsed).select("submission_id", "essay_id", "essay_text"))
-    scored = materialize(score_entries(parsed, model))
+    scored = materialize(score_entries(parsed, model, in_place=True))
     (output / "discourses").replace(scored.select(*_ENTRY_KEY, *DISCOURSE_COLUMNS))
     predictions = in_order(scored, _ENTRY_KEY).select("discourse_id", "discourse_text", *titled_scores())
     write_csv(account.count(predictions, rows_written=True), output / "predictions")
